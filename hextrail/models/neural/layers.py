@@ -1,0 +1,148 @@
+"""The few layers that the networks are made of.
+
+A layer takes the named weights and its input. It returns its output and a function that takes the
+output's gradient, adds to the named gradients, and returns the input's gradient.
+"""
+
+import math
+from collections.abc import Callable
+from itertools import pairwise
+
+import numpy as np
+
+Weights = dict[str, np.ndarray]
+Backward = Callable[[np.ndarray, Weights], np.ndarray | None]
+Layer = Callable[[Weights, np.ndarray], tuple[np.ndarray, Backward]]
+
+
+def chain(*layers: Layer) -> Layer:
+    def forward(weights, x):
+        backwards = []
+        for layer in layers:
+            x, backward = layer(weights, x)
+            backwards.append(backward)
+
+        def backward(gradient, gradients):
+            while backwards:
+                gradient = backwards.pop()(gradient, gradients)
+            return gradient
+
+        return x, backward
+
+    return forward
+
+
+def residual(*layers: Layer) -> Layer:
+    def forward(weights, x):
+        y, backward = chain(*layers)(weights, x)
+        return x + y, lambda gradient, gradients: gradient + backward(gradient, gradients)
+
+    return forward
+
+
+def add_rows(name: str, rows: np.ndarray) -> Layer:
+    """Add the given rows of a table. Several rows per input are laid side by side."""
+
+    def forward(weights, x):
+        def backward(gradient, gradients):
+            np.add.at(gradients[name], rows, gradient.reshape(*rows.shape, -1))
+            return gradient
+
+        return x + weights[name][rows].reshape(len(rows), -1), backward
+
+    return forward
+
+
+def keep_rows(rows: np.ndarray) -> Layer:
+    def forward(_, x):
+        def backward(gradient, _):
+            spread = np.zeros_like(x)
+            spread[rows] = gradient
+            return spread
+
+        return x[rows], backward
+
+    return forward
+
+
+def dense(name: str) -> Layer:
+    def forward(weights, x):
+        def backward(gradient, gradients):
+            gradients[f"{name}.matrix"] += x.T @ gradient
+            gradients[f"{name}.bias"] += gradient.sum(axis=0)
+            return gradient @ weights[f"{name}.matrix"].T
+
+        return x @ weights[f"{name}.matrix"] + weights[f"{name}.bias"], backward
+
+    return forward
+
+
+def layer_norm(name: str) -> Layer:
+    def forward(weights, x):
+        spread = np.sqrt(x.var(axis=1, keepdims=True) + 1e-12)
+        unit = (x - x.mean(axis=1, keepdims=True)) / spread
+
+        def backward(gradient, gradients):
+            gradients[f"{name}.scale"] += (gradient * unit).sum(axis=0)
+            gradients[f"{name}.bias"] += gradient.sum(axis=0)
+            scaled = gradient * weights[f"{name}.scale"]
+            along_unit = (scaled * unit).mean(axis=1, keepdims=True)
+            return (scaled - scaled.mean(axis=1, keepdims=True) - unit * along_unit) / spread
+
+        return unit * weights[f"{name}.scale"] + weights[f"{name}.bias"], backward
+
+    return forward
+
+
+def gelu(_: Weights, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """In its usual tanh form (Hendrycks and Gimpel, 2016)."""
+    slope, cubic = math.sqrt(2 / math.pi), 0.044715
+    gate = 0.5 + 0.5 * np.tanh(slope * x * (1 + cubic * x * x))
+
+    def backward(gradient, _):
+        return gradient * (gate + 2 * slope * x * gate * (1 - gate) * (1 + 3 * cubic * x * x))
+
+    return x * gate, backward
+
+
+def dropout(rate: float, rng: np.random.Generator | None) -> Layer:
+    """Does nothing without ``rng``, which is how networks are run for scoring."""
+
+    def forward(_, x):
+        kept = 1.0 if rng is None else (rng.random(x.shape, np.float32) >= rate) / np.float32(1 - rate)
+        return x * kept, lambda gradient, _: gradient * kept
+
+    return forward
+
+
+def softmax(logits: np.ndarray) -> np.ndarray:
+    shares = logits - logits.max(axis=-1, keepdims=True)
+    # Shares this small change no sum, but as subnormal floats they would slow every product down.
+    np.exp(np.maximum(shares, -50.0, out=shares), out=shares)
+    shares /= shares.sum(axis=-1, keepdims=True)
+    return shares
+
+
+def self_attention(offsets: np.ndarray, n_heads: int) -> Layer:
+    """Attention within each sequence. Input rows are a position's query, key and value side by side."""
+
+    def forward(_, x):
+        queries, keys, values = packed = x.reshape(len(x), 3, n_heads, -1).transpose(1, 2, 0, 3)
+        scale = queries.shape[-1] ** -0.5
+        spans = [np.s_[:, start:end] for start, end in pairwise(offsets)]
+        attention = [softmax(queries[span] @ keys[span].mT * scale) for span in spans]
+
+        def backward(gradient, _):
+            by_head = gradient.reshape(len(x), n_heads, -1).transpose(1, 0, 2)
+            of_queries, of_keys, of_values = of_packed = np.empty(packed.shape, x.dtype)
+            for span, shares in zip(spans, attention, strict=True):
+                of_shares = by_head[span] @ values[span].mT
+                of_scores = shares * (of_shares - (of_shares * shares).sum(axis=-1, keepdims=True)) * scale
+                of_queries[span], of_keys[span] = of_scores @ keys[span], of_scores.mT @ queries[span]
+                of_values[span] = shares.mT @ by_head[span]
+            return of_packed.transpose(2, 0, 1, 3).reshape(x.shape)
+
+        mixed = np.concatenate([shares @ values[span] for span, shares in zip(spans, attention, strict=True)], axis=1)
+        return mixed.transpose(1, 0, 2).reshape(len(x), -1), backward
+
+    return forward

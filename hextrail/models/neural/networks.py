@@ -1,0 +1,206 @@
+"""Network shapes. Each turns ids into one state per hidden position, which is then compared with
+every token's own embedding to give the probabilities.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar, NamedTuple
+
+import numpy as np
+
+from hextrail.functions.tokens import END_ID, START_ID
+from hextrail.models.neural.layers import (
+    Backward,
+    Layer,
+    Weights,
+    add_rows,
+    chain,
+    dense,
+    dropout,
+    gelu,
+    keep_rows,
+    layer_norm,
+    residual,
+    self_attention,
+    softmax,
+)
+
+Shapes = dict[str, tuple[int, ...]]
+
+
+class Batch(NamedTuple):
+    """Sequences laid end to end, which needs no padding, and the places among them to predict."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+    targets: np.ndarray
+
+
+@dataclass(frozen=True)
+class Network(ABC):
+    """All weights are one flat vector, so they can be optimised, averaged and stored alike."""
+
+    kind: ClassVar[str]
+    vocab_size: int
+
+    @property
+    def max_len(self) -> int | None:
+        return None
+
+    @abstractmethod
+    def shapes(self) -> Shapes:
+        """The shape of each named weight, ``tokens`` and ``tokens.bias`` among them."""
+
+    @abstractmethod
+    def layers(self, batch: Batch, rng: np.random.Generator | None) -> list[Layer]:
+        """The layers that lead from nothing to the states of the batch's targets."""
+
+    @abstractmethod
+    def initial_spread(self, name: str) -> float:
+        """The standard deviation of a matrix's first values."""
+
+    @property
+    def n_parameters(self) -> int:
+        return sum(map(math.prod, self.shapes().values()))
+
+    def named(self, flat: np.ndarray) -> Weights:
+        """Views of the flat vector, by name."""
+        shapes = self.shapes()
+        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
+        return {name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts, strict=True)}
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        rng, flat = np.random.default_rng(seed), np.zeros(self.n_parameters, np.float32)
+        for name, values in self.named(flat).items():
+            if values.ndim == 2:
+                values += rng.standard_normal(values.shape, np.float32) * self.initial_spread(name)
+            elif name.endswith(".scale"):
+                values += 1
+        return flat
+
+    def states(
+        self, weights: Weights, batch: Batch, rng: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, Backward]:
+        return chain(*self.layers(batch, rng))(weights, 0)
+
+    def add_gradients(
+        self, weights: Weights, gradients: Weights, batch: Batch, labels: np.ndarray, rng: np.random.Generator | None
+    ) -> float:
+        """Add the gradients of the summed cross-entropy at the batch's targets, and return that sum."""
+        states, backward = self.states(weights, batch, rng)
+        errors = softmax(states @ weights["tokens"].T + weights["tokens.bias"])
+        at_labels = np.arange(len(labels)), labels
+        loss = -np.log(errors[at_labels]).sum()
+        errors[at_labels] -= 1
+        gradients["tokens"] += errors.T @ states
+        gradients["tokens.bias"] += errors.sum(axis=0)
+        backward(errors @ weights["tokens"], gradients)
+        return float(loss)
+
+    def _token_shapes(self, width: int) -> Shapes:
+        return {"tokens": (self.vocab_size, width), "tokens.bias": (self.vocab_size,)}
+
+
+def _dense_shapes(name: str, n_in: int, n_out: int) -> Shapes:
+    return {f"{name}.matrix": (n_in, n_out), f"{name}.bias": (n_out,)}
+
+
+def _norm_shapes(name: str, width: int) -> Shapes:
+    return {f"{name}.scale": (width,), f"{name}.bias": (width,)}
+
+
+@dataclass(frozen=True)
+class WindowNetwork(Network):
+    """A small network over the ``radius`` ids on each side of a position.
+
+    It never reads the position itself, so one pass scores all positions as if each alone were hidden.
+    """
+
+    kind = "neural"
+    radius: int = 2
+    width: int = 32
+    hidden_width: int = 128
+
+    def shapes(self) -> Shapes:
+        window = 2 * self.radius * self.width
+        return {
+            **self._token_shapes(self.width),
+            **_dense_shapes("expand", window, self.hidden_width),
+            **_dense_shapes("contract", self.hidden_width, window),
+            **_dense_shapes("head", window, self.width),
+        }
+
+    def initial_spread(self, name: str) -> float:
+        return 0.02 if name == "head.matrix" else 0.1
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """The head starts near the sum of the neighbours' embeddings, which favours those same cells."""
+        flat = super().initial_weights(seed)
+        self.named(flat)["head.matrix"] += np.tile(np.eye(self.width), (2 * self.radius, 1)) / self.radius
+        return flat
+
+    def layers(self, batch: Batch, rng: np.random.Generator | None) -> list[Layer]:
+        places = batch.targets[:, None] + np.r_[-self.radius : 0, 1 : self.radius + 1]
+        sequence = np.searchsorted(batch.offsets, batch.targets, side="right")[:, None] - 1
+        window = np.select(
+            [places < batch.offsets[sequence], places >= batch.offsets[sequence + 1]],
+            [START_ID, END_ID],
+            batch.ids.take(places, mode="clip"),
+        )
+        return [add_rows("tokens", window), residual(dense("expand"), gelu, dense("contract")), dense("head")]
+
+
+@dataclass(frozen=True)
+class Bert(Network):
+    """A transformer encoder with a masked-token head (Devlin et al., 2019)."""
+
+    kind = "bert"
+    first_position: ClassVar[int] = 0
+    n_layers: int = 6
+    width: int = 768
+    n_heads: int = 12
+    n_positions: int = 512
+    dropout_rate: float = 0.1
+
+    @property
+    def max_len(self) -> int:
+        return self.n_positions - self.first_position
+
+    def shapes(self) -> Shapes:
+        width = self.width
+        shapes = {**self._token_shapes(width), "positions": (self.n_positions, width), **_norm_shapes("norm", width)}
+        for layer in range(self.n_layers):
+            shapes |= _dense_shapes(f"{layer}.attend", width, 3 * width) | _dense_shapes(f"{layer}.mix", width, width)
+            shapes |= _dense_shapes(f"{layer}.expand", width, 4 * width)
+            shapes |= _dense_shapes(f"{layer}.contract", 4 * width, width)
+            shapes |= _norm_shapes(f"{layer}.mix_norm", width) | _norm_shapes(f"{layer}.norm", width)
+        return shapes | _dense_shapes("head", width, width) | _norm_shapes("head_norm", width)
+
+    def initial_spread(self, name: str) -> float:
+        return 0.02
+
+    def layers(self, batch: Batch, rng: np.random.Generator | None) -> list[Layer]:
+        positions = np.arange(len(batch.ids)) - np.repeat(batch.offsets[:-1], np.diff(batch.offsets))
+        drop, attention = dropout(self.dropout_rate, rng), self_attention(batch.offsets, self.n_heads)
+        layers = [add_rows("tokens", batch.ids), add_rows("positions", positions + self.first_position)]
+        layers += [layer_norm("norm"), drop]
+        for layer in range(self.n_layers):
+            layers += [
+                residual(dense(f"{layer}.attend"), attention, dense(f"{layer}.mix"), drop),
+                layer_norm(f"{layer}.mix_norm"),
+                residual(dense(f"{layer}.expand"), gelu, dense(f"{layer}.contract"), drop),
+                layer_norm(f"{layer}.norm"),
+            ]
+        return [*layers, keep_rows(batch.targets), dense("head"), gelu, layer_norm("head_norm")]
+
+
+@dataclass(frozen=True)
+class Roberta(Bert):
+    """The same encoder with its positions counted from 2 (Liu et al., 2019)."""
+
+    kind = "roberta"
+    first_position = 2
+
+
+NETWORKS: dict[str, type[Network]] = {network.kind: network for network in (WindowNetwork, Bert, Roberta)}

@@ -1,0 +1,42 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This application's own folder below ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder. On a cluster that would be a
+    different folder on every machine, so there the setting is required.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hextrail-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing else uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stored(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Write ``rows`` as a Parquet table, by default in the shared folder, and read that table.
+
+    Unlike a checkpoint, the result has true size statistics and lets scans skip columns.
+    """
+    path = path or new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
