@@ -18,6 +18,15 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def computed_together(*columns: Column | str) -> Column:
+    """The columns as a one-row generator, for a ``select`` in the middle of long arithmetic.
+
+    Besides what ``computed_once`` does, it starts a new method in the generated code. The JVM never
+    compiles a method of over 8,000 bytes, which then runs ten times slower.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def neighbour(array: Column | str, offset: int | Column, position: str = "pos") -> Column:
     """The element ``offset`` places after ``position``; null past either end."""
     return F.get(array, F.col(position) + offset)

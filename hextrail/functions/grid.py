@@ -123,7 +123,7 @@ class HexGrid:
 
     def is_cell_name(self, text: str) -> Column:
         """Whether the text is exactly the name of a cell of this grid."""
-        return self.name(Hex.named(text)).eqNullSafe(F.col(text))
+        return F.coalesce(self.name(Hex.named(text)) == F.col(text), F.lit(False))
 
     def centre(self, cell: Hex) -> Point:
         edge = self._edge

@@ -8,18 +8,19 @@ VALID, EMPTY, INVALID = "valid", "empty", "invalid"
 # Which number of a pair is the longitude and which the latitude.
 AXIS_ORDERS = {"lonlat": (0, 1), "latlon": (1, 0)}
 
-# ``from_json`` forgives nulls, NaN, lone values and trailing text, so the shape is checked first.
-# The quantifiers are possessive: matching takes linear time and no stack, however long the trip.
-_SPACE = r"[ \t\n\r]*+"
-_NUMBER = rf"{_SPACE}-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+{_SPACE}"
-_POINT = rf"{_SPACE}\[{_NUMBER}(?:,{_NUMBER})++\]{_SPACE}"
-_POLYLINE = rf"\A{_SPACE}\[{_POINT}(?:,{_POINT})*+\]{_SPACE}\z"
+# ``from_json`` is strict about numbers and commas, but forgives nulls, NaN, lone values and trailing
+# text. This pattern rules those out. Its quantifiers are possessive, so matching takes linear time
+# and no stack, however long the trip.
+_SPACE = r" \t\n\r"
+_NUMERIC = rf"-+.0123456789eE{_SPACE}"
+_POINT = rf"\[[{_NUMERIC}]*+,[{_NUMERIC},]*+\]"
+_POLYLINE = rf"\A[{_SPACE}]*+\[(?:[{_SPACE},]*+{_POINT})++[{_SPACE}]*+\][{_SPACE}]*+\z"
 _ONLY_BRACKETS = r"\A[\[\]]*+\z"
 
 
 def is_on_earth(lon: Column, lat: Column) -> Column:
     """Whether both coordinates are in range. NaN is out of range; a null gives null or false."""
-    return lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0)
+    return (F.abs(lon) <= 180.0) & (F.abs(lat) <= 90.0)
 
 
 def points_of(polyline: Column, axis_order: str = "lonlat") -> Column:

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hextrail.functions.arrays import computed_together
 from hextrail.functions.grid import DEFAULT_RESOLUTION, Point
 
 # H3's published orientation of the icosahedron. For faces 0 to 19, in radians: the latitude and
@@ -132,11 +133,11 @@ class WorldGrid:
             raise ValueError(f"Resolution must be 0 to {_MAX_RESOLUTION}, not {self.resolution!r}")
 
     def with_cell(self, rows: DataFrame, point: Point, name: str) -> DataFrame:
-        """Add the cell of one point per row. All steps run in one generated function."""
+        """Add the cell of one point per row. This form is compiled, and so is the faster of the two."""
         state = rows.select("*", *point.aliased("h3_"))
         for step in self._steps():
             fields = [f"{formula.replace('s.', 'h3_')} AS h3_{field}" for field, formula in step.items()]
-            state = state.selectExpr(*(f"`{column}`" for column in rows.columns), *fields)
+            state = state.select(computed_together(*rows.columns, *map(F.expr, fields)))
         return state.withColumnRenamed("h3_cell", name)
 
     def cells_of(self, points: str) -> Column:

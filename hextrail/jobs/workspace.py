@@ -1,5 +1,6 @@
 """The settings of a run, and the one directory through which its stages hand over their results."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,7 +17,7 @@ from hextrail.sources import files
 GRIDS = ("planar", "h3")
 
 
-def check_choice(what: str, value: str, choices) -> None:
+def check_choice(what: str, value: str, choices: Collection[str]) -> None:
     if value not in choices:
         raise ValueError(f"Unknown {what} {value!r}; choose from {', '.join(choices)}")
 

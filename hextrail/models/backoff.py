@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import each_element
 from hextrail.functions.tokens import is_cell_id
-from hextrail.operators.joins import lookup_side
+from hextrail.operators.joins import asked_for, lookup_side
 from hextrail.operators.ranking import top_per_group
+from hextrail.sources.scratch import checkpoint
 
 Levels = Sequence[Sequence[str]]
 
@@ -35,34 +36,47 @@ def count_contexts(counted: DataFrame, levels: Levels, by: Sequence[str] = ()) -
     return contexts.groupBy(*by, *CONTEXT_KEY, "token_id").agg(F.sum("n").alias("n"))
 
 
-def shortlist(counts: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Each context's ``k`` commonest ids, with ``rank_no`` and the context's ``n_total``.
+def shortlist(counts: DataFrame, k: int, by: Sequence[str] = (), min_total: int | None = None) -> DataFrame:
+    """Each context's ``k`` commonest ids, with their ``rank_no``.
 
     These are enough for the best ``k`` over all levels: fewer than ``k`` of a level's ids can
-    already have been found at lower ones.
+    already have been found at lower ones. ``min_total`` adds each context's ``n_total``, and leaves
+    out those that were seen less often, except for the empty one.
     """
     keys = [*by, *CONTEXT_KEY]
+    listed = top_per_group(counts, keys, [F.desc("n"), "token_id"], k)
+    if min_total is None:
+        return listed
     totals = counts.groupBy(*keys).agg(F.sum("n").alias("n_total"))
-    return top_per_group(counts, keys, [F.desc("n"), "token_id"], k).join(totals.hint("merge"), keys)
-
-
-class CandidateIndex:
-    """A shortlist, computed once and ready to be joined with any number of questions."""
-
-    def __init__(self, listed: DataFrame, levels: Levels, by: Sequence[str] = ()):
-        self._levels, self._keys = levels, [*by, *CONTEXT_KEY]
-        salts = F.sequence(F.lit(0), F.lit(_SALTS - 1)).cast("array<string>")
-        names = F.when(F.col("context") == NO_CONTEXT, salts).otherwise(F.array("context"))
-        candidate = F.struct("backoff_level", "rank_no", "token_id", "n", "n_total").alias("candidate")
-        self._lookup = lookup_side(listed.withColumn("context", F.explode(names)).select(*self._keys, candidate))
-
-    def with_candidates(self, questions: DataFrame) -> DataFrame:
-        """Add to distinct rows their ``candidates`` of all levels, best first. Ids may repeat."""
-        salt = F.pmod(F.hash(*questions.columns), F.lit(_SALTS)).cast("string")
-        return (
-            with_each_context(questions, self._levels)
-            .withColumn("context", F.when(F.col("context") == NO_CONTEXT, salt).otherwise(F.col("context")))
-            .join(self._lookup, self._keys, "left")
-            .groupBy(*questions.columns)
-            .agg(F.sort_array(F.collect_list("candidate")).alias("candidates"))
-        )
+    enough = totals.where((F.col("n_total") >= min_total) | (F.col("context") == NO_CONTEXT))
+    return listed.join(enough.hint("merge"), keys)
+
+
+def with_candidates(
+    questions: DataFrame,
+    counts: DataFrame,
+    levels: Levels,
+    k: int,
+    by: Sequence[str] = (),
+    min_total: int | None = None,
+) -> DataFrame:
+    """Add to distinct rows the ``candidates`` from their contexts' shortlists, best first. Ids may repeat."""
+    keys = [*by, *CONTEXT_KEY]
+    asked = with_each_context(checkpoint(questions), levels)
+    listed = shortlist(checkpoint(asked_for(counts, asked, keys)), k, by, min_total)
+
+    is_empty = F.col("context") == NO_CONTEXT
+    all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1)).cast("array<string>")
+    own_salt = F.pmod(F.hash(*questions.columns), F.lit(_SALTS)).cast("string")
+    lookup = listed.select(
+        *by,
+        "backoff_level",
+        F.explode(F.when(is_empty, all_salts).otherwise(F.array("context"))).alias("context"),
+        F.struct("backoff_level", "rank_no", *listed.drop(*keys, "rank_no").columns).alias("candidate"),
+    )
+    return (
+        asked.withColumn("context", F.when(is_empty, own_salt).otherwise(F.col("context")))
+        .join(lookup_side(lookup), keys, "left")
+        .groupBy(*questions.columns)
+        .agg(F.sort_array(F.collect_list("candidate")).alias("candidates"))
+    )

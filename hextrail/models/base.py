@@ -13,7 +13,6 @@ from hextrail.operators.vocabulary import Vocabulary
 class MaskModel(Protocol):
     """A fitted model that ranks cells for hidden positions."""
 
-    kind: str
     # How many leading tokens of a sequence the model can read; ``None`` if there is no limit.
     max_len: int | None
 
@@ -24,6 +23,12 @@ class MaskModel(Protocol):
         ``rank_no``, ``token_id`` and ``score`` are added. Ties go to the lowest id.
         """
 
+
+class StorableModel(MaskModel, Protocol):
+    """A model that can be saved, and loaded again by its ``kind``."""
+
+    kind: str
+
     def write(self, folder: str) -> dict[str, Any]:
         """Write the model's tables below ``folder``, and return the settings needed to read them."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import each_element, neighbour
 from hextrail.functions.tokens import END_ID, START_ID
-from hextrail.models.backoff import CONTEXT_KEY, NO_CONTEXT, CandidateIndex, count_contexts, shortlist
+from hextrail.models.backoff import CONTEXT_KEY, count_contexts, shortlist, with_candidates
 from hextrail.models.base import carried_columns
 from hextrail.operators.joins import with_group_total
 
@@ -67,7 +67,6 @@ class ContextModel:
         self.counts = counts
         self.first_level = first_level
         self.min_total = min_total
-        self._indexes: dict[int, CandidateIndex] = {}
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "ContextModel":
@@ -86,10 +85,9 @@ class ContextModel:
         """All counts, each with its context's ``n_total``."""
         return with_group_total(self.counts, CONTEXT_KEY, "n", "n_total")
 
-    def shortlist(self, k: int) -> DataFrame:
-        """The ``k`` commonest ids of each context that qualifies."""
-        listed = shortlist(self.counts.where(F.col("backoff_level") >= self.first_level), k)
-        return listed.where((F.col("n_total") >= self.min_total) | (F.col("context") == NO_CONTEXT))
+    def best_guesses(self) -> DataFrame:
+        """The commonest id of each context that qualifies."""
+        return shortlist(self._levels_in_use(), 1, min_total=self.min_total if self.min_total > 1 else None)
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
         """See ``MaskModel``. ``score`` is the id's share of its context, at ``backoff_level``."""
@@ -97,12 +95,10 @@ class ContextModel:
 
     def rank_neighbourhoods(self, rows: DataFrame, k: int) -> DataFrame:
         """The ``k`` best ids for each row, each at its lowest level; a null id if nothing was counted."""
-        if k not in self._indexes:
-            self._indexes[k] = CandidateIndex(self.shortlist(k), LEVELS)
         first_mentions = F.filter(
             "candidates", lambda entry, pos: F.array_position("candidates.token_id", entry["token_id"]) == pos + 1
         )
-        answered = self._indexes[k].with_candidates(rows)
+        answered = with_candidates(rows, self._levels_in_use(), LEVELS, k, min_total=self.min_total)
         return answered.select(*rows.columns, each_element(F.slice(first_mentions, 1, k), "best", "place")).select(
             *rows.columns,
             (F.col("place") + 1).alias("rank_no"),
@@ -111,3 +107,6 @@ class ContextModel:
             "best.n",
             (F.col("best.n") / F.col("best.n_total")).alias("score"),
         )
+
+    def _levels_in_use(self) -> DataFrame:
+        return self.counts.where(F.col("backoff_level") >= self.first_level)

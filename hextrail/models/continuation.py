@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hextrail.functions.arrays import each_element, neighbour
 from hextrail.functions.draws import is_held_out
 from hextrail.functions.tokens import START_ID
-from hextrail.models.backoff import CandidateIndex, count_contexts, shortlist
+from hextrail.models.backoff import count_contexts, with_candidates
 from hextrail.operators.joins import for_each
 
 # Four points are one minute of driving.
@@ -39,19 +39,18 @@ class ContinuationModel:
         weight = F.when(F.col("pos") == n_visible - 1, n_visible).otherwise(1)
         positions = examples.select("ids", each_element("ids", "id")).where(F.col("pos") < n_visible)
         counted = (
-            positions.groupBy(*_history(), *(neighbour("ids", step).alias(f"id_{step}") for step in self._steps))
+            for_each(positions.select("ids", "pos", *_history()), "steps_ahead", self._steps)
+            .groupBy(*_LAGS, "steps_ahead", neighbour("ids", F.col("steps_ahead")).alias("token_id"))
             .agg(F.sum(weight).alias("n"))
-            .select("*", each_element(F.array(*(f"id_{step}" for step in self._steps)), "token_id"))
-            .withColumn("steps_ahead", F.col("pos") + 1)
         )
-        by = ["steps_ahead"]
-        self._index = CandidateIndex(shortlist(count_contexts(counted, _LEVELS, by), 1, by), _LEVELS, by)
+        self.counts = count_contexts(counted, _LEVELS, by=["steps_ahead"])
 
     def predict(self, beginnings: DataFrame) -> DataFrame:
         """``pred_id`` for each ``steps_ahead`` after the end of ``ids``. The other columns identify a row."""
         carried = [name for name in beginnings.columns if name != "ids"]
         histories = beginnings.withColumn("pos", F.size("ids") - 1).select(*carried, *_history())
-        answered = self._index.with_candidates(for_each(histories, "steps_ahead", self._steps))
+        questions = for_each(histories, "steps_ahead", self._steps)
+        answered = with_candidates(questions, self.counts, _LEVELS, 1, by=["steps_ahead"])
         return answered.select(*carried, "steps_ahead", F.get("candidates.token_id", 0).alias("pred_id"))
 
 

@@ -1,0 +1,46 @@
+"""Bulk scoring with a masked language model from another framework, such as a PyTorch or ONNX checkpoint."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hextrail.functions.tokens import EVALUATION_LENGTH, PAD_ID
+from hextrail.models.neural.scoring import each_mask, flatten, in_batches, mask_schema, rank_logits, with_score
+from hextrail.operators.sampling import BATCH_SIZE
+
+# Takes padded ``input_ids``, their ``attention_mask``, and the row and the position of each mask.
+# Returns one row of logits per mask, with a column for each id from 0.
+Scorer = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class ExternalModel:
+    """A ``MaskModel`` whose ``load`` runs once in each task, so its weights are never shipped by Spark."""
+
+    load: Callable[[], Scorer]
+    max_len: int = EVALUATION_LENGTH
+    batch_size: int = BATCH_SIZE
+
+    def rank(self, masked: DataFrame, k: int) -> DataFrame:
+        """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""
+        load, batch_size = self.load, self.batch_size
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            scorer = load()
+            for rows in in_batches(batches, batch_size):
+                (ids, offsets), (positions, mask_offsets) = flatten(rows["ids"]), flatten(rows["mask_positions"])
+                lengths = np.diff(offsets)
+                is_token = np.arange(lengths.max()) < lengths[:, None]
+                padded = np.full(is_token.shape, PAD_ID)
+                padded[is_token] = ids
+                mask_rows = np.repeat(np.arange(len(rows)), np.diff(mask_offsets))
+                logits = np.array(scorer(padded, is_token.astype(np.int64), mask_rows, positions))
+                yield rank_logits(each_mask(rows), logits, np.arange(logits.shape[1]), k)
+
+        # Sequences of like length share a batch, so that little of it is padding.
+        by_length = masked.where(F.size("mask_positions") > 0).sortWithinPartitions(F.size("ids"))
+        return with_score(by_length.mapInArrow(score, mask_schema(masked)))

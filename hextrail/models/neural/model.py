@@ -10,7 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.models.neural.networks import NETWORKS, Batch, Network
-from hextrail.models.neural.scoring import OutputLayer, each_mask, flatten, mask_schema, rank_states, with_score
+from hextrail.models.neural.scoring import (
+    OutputLayer,
+    each_mask,
+    flatten,
+    in_batches,
+    mask_schema,
+    rank_states,
+    with_score,
+)
 
 # Every task holds one copy of the weights, 800 MB at this limit, and four while training.
 MAX_PARAMETERS = 200_000_000
@@ -70,12 +78,10 @@ class NetworkModel:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights = network.named(shared_weights.value)
             output = OutputLayer(np.arange(network.vocab_size), weights["tokens"], weights["tokens.bias"])
-            for batch in batches:
-                for start in range(0, len(batch), _SEQUENCES_PER_PASS):
-                    rows = batch.slice(start, _SEQUENCES_PER_PASS)
-                    (ids, offsets), (positions, mask_offsets) = flatten(rows["ids"]), flatten(rows["mask_positions"])
-                    targets = positions + np.repeat(offsets[:-1], np.diff(mask_offsets))
-                    states, _ = network.states(weights, Batch(ids, offsets, targets))
-                    yield rank_states(each_mask(rows), states, output, k)
+            for rows in in_batches(batches, _SEQUENCES_PER_PASS):
+                (ids, offsets), (positions, mask_offsets) = flatten(rows["ids"]), flatten(rows["mask_positions"])
+                targets = positions + np.repeat(offsets[:-1], np.diff(mask_offsets))
+                states, _ = network.states(weights, Batch(ids, offsets, targets))
+                yield rank_states(each_mask(rows), states, output, k)
 
         return with_score(masked.where(F.size("mask_positions") > 0).mapInArrow(score, mask_schema(masked)))

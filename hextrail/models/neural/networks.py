@@ -178,7 +178,8 @@ class Bert(Network):
         return shapes | _dense_shapes("head", width, width) | _norm_shapes("head_norm", width)
 
     def initial_spread(self, name: str) -> float:
-        return 0.02
+        """BERT's 0.02 at its own width. Narrower networks need more to get going."""
+        return 0.02 * math.sqrt(768 / self.width)
 
     def layers(self, batch: Batch, rng: np.random.Generator | None) -> list[Layer]:
         positions = np.arange(len(batch.ids)) - np.repeat(batch.offsets[:-1], np.diff(batch.offsets))

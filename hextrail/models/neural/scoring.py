@@ -1,5 +1,6 @@
 """From states to ranked cells inside a task, so that only the best few scores ever leave it."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,8 +30,20 @@ def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
 
 
+def in_batches(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a stream of rows into batches of ``size``; only the last may be short."""
+    rest = None
+    for more in rows:
+        rest = more if rest is None else pa.concat_batches([rest, more])
+        while len(rest) >= size:
+            yield rest.slice(0, size)
+            rest = rest.slice(size)
+    if rest:
+        yield rest
+
+
 def mask_schema(masked: DataFrame, fields: str = _RANK_FIELDS) -> StructType:
-    """The schema of ``each_mask`` rows with further fields, by default those that ``rank_states`` adds."""
+    """The schema of ``each_mask`` rows with further fields, by default those that ``rank_logits`` adds."""
     added = StructType.fromDDL(f"mask_pos int, {fields}")
     return StructType([*masked.select(*carried_columns(masked)).schema, *added])
 
@@ -42,31 +55,35 @@ def each_mask(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def rank_states(masks: pa.RecordBatch, states: np.ndarray, layer: OutputLayer, k: int) -> pa.RecordBatch:
-    """Each mask's ``k`` best cell ids and logits, and the log of the sum over all tokens' ``exp(logit)``."""
-    n_specials = np.searchsorted(layer.ids, FIRST_CELL_ID)
-    k = min(k, len(layer.ids) - n_specials)
-    best, best_logits = np.empty((len(states), k), np.int64), np.empty((len(states), k))
-    log_totals = np.empty(len(states))
-    block_size = max(1, _LOGITS_PER_BLOCK // len(layer.ids))
-    for start in range(0, len(states), block_size):
-        block = slice(start, start + block_size)
-        logits = states[block] @ layer.embeddings.T + layer.bias
-        peaks = logits.max(axis=1, keepdims=True)
-        log_totals[block] = peaks[:, 0] + np.log(np.exp(logits - peaks).sum(axis=1))
-        of_cells, rows = logits[:, n_specials:], np.arange(len(logits))
-        for rank in range(k):
-            best[block, rank] = winners = of_cells.argmax(axis=1)
-            best_logits[block, rank] = of_cells[rows, winners]
-            of_cells[rows, winners] = -np.inf
-    ranked = masks.take(np.repeat(np.arange(len(states)), k))
-    for name, values in {
-        "rank_no": np.tile(np.arange(1, k + 1, dtype=np.int32), len(states)),
-        "token_id": layer.ids[n_specials + best.ravel()],
+    """``rank_logits`` for one state per mask, a few masks at a time so that their logits stay in cache."""
+    size = max(1, _LOGITS_PER_BLOCK // len(layer.ids))
+    blocks = (slice(start, start + size) for start in range(0, len(states), size))
+    return pa.concat_batches(
+        [rank_logits(masks[block], states[block] @ layer.embeddings.T + layer.bias, layer.ids, k) for block in blocks]
+    )
+
+
+def rank_logits(masks: pa.RecordBatch, logits: np.ndarray, ids: np.ndarray, k: int) -> pa.RecordBatch:
+    """Each mask's ``k`` best cell ids and logits, and the log of the sum over all ids' ``exp(logit)``.
+
+    ``logits`` has a row per mask and a column for each of the ascending ``ids``, and is overwritten.
+    """
+    peaks = logits.max(axis=1, keepdims=True)
+    log_totals = peaks[:, 0] + np.log(np.exp(logits - peaks).sum(axis=1), dtype=np.float64)
+    n_specials = np.searchsorted(ids, FIRST_CELL_ID)
+    of_cells, rows, k = logits[:, n_specials:], np.arange(len(logits)), min(k, len(ids) - n_specials)
+    best, best_logits = np.empty((len(rows), k), np.int64), np.empty((len(rows), k))
+    for rank in range(k):
+        best[:, rank] = winners = of_cells.argmax(axis=1)
+        best_logits[:, rank] = of_cells[rows, winners]
+        of_cells[rows, winners] = -np.inf
+    added = {
+        "rank_no": np.tile(np.arange(1, k + 1, dtype=np.int32), len(rows)),
+        "token_id": ids[n_specials + best.ravel()],
         "logit": best_logits.ravel(),
         "log_total": np.repeat(log_totals, k),
-    }.items():
-        ranked = ranked.append_column(name, pa.array(values))
-    return ranked
+    }
+    return pa.record_batch([*masks.take(np.repeat(rows, k)).columns, *added.values()], [*masks.column_names, *added])
 
 
 def with_score(ranked: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hextrail.functions.draws import DEFAULT_SEED, as_index, draw
 from hextrail.models.neural.model import CHUNK_SCHEMA, NetworkModel, check_size, from_chunks, to_chunks
 from hextrail.models.neural.networks import Batch, Network
-from hextrail.models.neural.scoring import flatten
+from hextrail.models.neural.scoring import flatten, in_batches
 from hextrail.operators.masking import IGNORED_LABEL, corrupt
 from hextrail.operators.sampling import BATCH_SIZE
 from hextrail.operators.vocabulary import Vocabulary
@@ -167,29 +167,21 @@ def _run_cycle(
         shard = TaskContext.get().partitionId()
         weights = shared_weights.value.copy()
         rng = np.random.default_rng([recipe.seed, cycle_no, shard])
-        totals = _take_steps(network, weights, _in_batches(rows, recipe.batch_size), rng)
+        totals = _take_steps(network, weights, in_batches(rows, recipe.batch_size), rng)
         yield from to_chunks(weights, **totals, shard=shard)
 
     trained = corrupted.mapInArrow(train_shard, f"{_CYCLE_SCHEMA}, shard bigint")
     return trained.groupBy("chunk_no").applyInArrow(_average_chunk, _CYCLE_SCHEMA)
 
 
-def _in_batches(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of rows into batches of ``size``; only the last may be short."""
-    rest = None
-    for more in rows:
-        rest = more if rest is None else pa.concat_batches([rest, more])
-        while len(rest) >= size:
-            yield rest.slice(0, size)
-            rest = rest.slice(size)
-    if rest:
-        yield rest
-
-
 def _take_steps(
     network: Network, flat: np.ndarray, batches: Iterator[pa.RecordBatch], rng: np.random.Generator
 ) -> dict[str, float]:
-    """One step of Adam with a clipped gradient per batch, changing ``flat`` in place."""
+    """One step of Adam with a clipped gradient per batch, changing ``flat`` in place.
+
+    Adam's moments start from nothing in each cycle, so its first steps are too noisy to take in full.
+    The mean is therefore left biased towards 0, which serves as a short warm-up.
+    """
     gradient, mean, square = np.zeros((3, len(flat)), flat.dtype)
     weights, gradients = network.named(flat), network.named(gradient)
     n_steps, n_sequences, n_picked, loss = 0, 0, 0, 0.0
@@ -205,8 +197,8 @@ def _take_steps(
         gradient /= max(len(targets), np.linalg.norm(gradient) / _MAX_GRADIENT_NORM)
         mean += (1 - _MEAN_DECAY) * (gradient - mean)
         square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-        unbias = math.sqrt(1 - _SQUARE_DECAY**n_steps) / (1 - _MEAN_DECAY**n_steps)
-        flat -= rows["learning_rate"][0].as_py() * unbias * mean / (np.sqrt(square) + 1e-8)
+        step_size = rows["learning_rate"][0].as_py() * math.sqrt(1 - _SQUARE_DECAY**n_steps)
+        flat -= step_size * mean / (np.sqrt(square) + 1e-8)
     return {"n_sequences": n_sequences, "n_picked": n_picked, "total_loss": loss}
 
 

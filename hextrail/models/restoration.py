@@ -10,12 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.functions.arrays import collect_in_order, each_element, neighbour
+from hextrail.functions.arrays import collect_in_order, computed_together, neighbour
 from hextrail.functions.draws import is_held_out
-from hextrail.functions.grid import DEFAULT_GRID, HexGrid, Point
-from hextrail.operators.joins import for_each
+from hextrail.functions.grid import DEFAULT_GRID, METRES_PER_DEGREE, HexGrid, Point
+from hextrail.operators.joins import asked_for, for_each, lookup_side
 from hextrail.operators.trip_shapes import SPIKE_METRES
-from hextrail.sources.scratch import stored
+from hextrail.sources.scratch import checkpoint
 
 # Every eighth point is one point per two minutes.
 STRIDE = 8
@@ -59,7 +59,7 @@ def cut_stretches(trips: DataFrame, stride: int, every: int) -> DataFrame:
 
 
 class DeviationModel:
-    """Summed deviations from the straight line, per pair of cells and offset within a stretch."""
+    """How far stretches stray from the straight line, at each offset from their western end."""
 
     def __init__(
         self,
@@ -69,34 +69,41 @@ class DeviationModel:
         grid: HexGrid = DEFAULT_GRID,
     ):
         """Learn from every stretch of fully sampled trips that holds no spike."""
-        self._resolutions, self._grid = resolutions, grid
-        deviations, distances = {}, []
-        for index in range(1, stride):
-            offset = _from_west(F.least(F.lit(index), "span"))
-            point, on_line = Point.of(neighbour("points", offset)), _on_line(offset)
-            deviations |= {f"lon_{index}": point.lon - on_line.lon, f"lat_{index}": point.lat - on_line.lat}
-            distances.append(grid.distance(point, on_line))
+        self._offsets, self._resolutions, self._grid = range(1, stride), resolutions, grid
         stretches = _oriented(cut_stretches(trips.select("points"), stride, every=1))
-        clean = stretches.withColumns(deviations).where(F.array_max(F.array(*distances)) <= SPIKE_METRES)
-        sums = [F.array(*(F.sum(f"{axis}_{index}") for index in range(1, stride))).alias(axis) for axis in _AXES]
-        evidence = F.struct(F.count("*").alias("n"), *sums).alias("evidence")
-        self._table = stored(self._keyed(clean).groupBy(*_KEY).agg(evidence))
+        inner = F.slice("points", F.col("pos") + 2, F.col("span") - 1)
+        from_west = F.when(F.col("eastward"), inner).otherwise(F.reverse(inner))
+        stretches = stretches.select(computed_together("span", "west", "east", from_west.alias("inner")))
+
+        def deviations(axis: str) -> Column:
+            on_line = f"west.{axis} + (east.{axis} - west.{axis}) / span"
+            each = (F.expr(f"get(inner, {offset - 1}).{axis} - ({on_line} * {offset})") for offset in self._offsets)
+            return F.array(*each).alias(axis)
+
+        measured = stretches.select(computed_together("span", "west", "east", *map(deviations, _AXES)))
+        widest = F.greatest(*(F.abs(extreme(axis)) for axis in _AXES for extreme in (F.array_min, F.array_max)))
+        self._stretches = measured.where(widest <= SPIKE_METRES / METRES_PER_DEGREE)
 
     def restore(self, stretches: DataFrame) -> DataFrame:
         """``lon`` and ``lat`` for each inner ``offset`` of distinct stretches, from their ends alone."""
-        oriented = _oriented(stretches)
+        asked = self._keyed(checkpoint(_oriented(stretches)))
+        sums = [F.array(*(F.sum(F.get(axis, offset - 1)) for offset in self._offsets)).alias(axis) for axis in _AXES]
+        evidence = (
+            asked_for(self._keyed(self._stretches), asked, _KEY)
+            .groupBy(*_KEY)
+            .agg(F.struct(F.count("*").alias("n"), *sums).alias("evidence"))
+        )
         informed = (
-            self._keyed(oriented)
-            .join(self._table, _KEY, "left")
+            asked.join(lookup_side(evidence), _KEY, "left")
             .groupBy(*stretches.columns, "eastward")
             .agg(F.array_compact(collect_in_order("evidence", "resolution")).alias("coarse_to_fine"))
         )
         offset = F.col("offset")
 
         def deviation(axis: str) -> Column:
-            def refine(estimate: Column, evidence: Column) -> Column:
-                total = F.element_at(evidence[axis], _from_west(offset))
-                return (total + estimate * _PRIOR_WEIGHT) / (evidence["n"] + _PRIOR_WEIGHT)
+            def refine(estimate: Column, finer: Column) -> Column:
+                total = F.element_at(finer[axis], _from_west(offset))
+                return (total + estimate * _PRIOR_WEIGHT) / (finer["n"] + _PRIOR_WEIGHT)
 
             return F.aggregate("coarse_to_fine", F.lit(0.0), refine)
 

@@ -25,8 +25,9 @@ _FILL_COLUMNS = ["request_id", "mask_pos", "round_no", "token_id", "backoff_leve
 
 def fill_stepwise(model: ContextModel, requests: DataFrame) -> DataFrame:
     """For each mask of encoded requests: its ``token_id``, its level, and its turn ``round_no``, from 1."""
-    guesses = checkpoint(model.shortlist(1).select("backoff_level", "context", "n", "token_id"))
-    return _fill_in_tasks(guesses, requests) if fits_broadcast(guesses) else _fill_by_joins(model, requests)
+    guesses = checkpoint(model.best_guesses().select("backoff_level", "context", "n", "token_id"))
+    fill = _fill_in_tasks if fits_broadcast(guesses) else _fill_by_joins
+    return fill(guesses, requests)
 
 
 def _fill_in_tasks(guesses: DataFrame, requests: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def _surest_first(ids: list[int], masks: list[int], by_context: dict) -> Iterato
             heapq.heappush(queue, current[near])
 
 
-def _fill_by_joins(model: ContextModel, requests: DataFrame) -> DataFrame:
+def _fill_by_joins(guesses: DataFrame, requests: DataFrame) -> DataFrame:
     """Masks out of each other's reach form independent clusters, and each step fills one per cluster.
 
     A request's turns are worked out at the end. Always taking the surest head of several queues is
@@ -93,7 +94,7 @@ def _fill_by_joins(model: ContextModel, requests: DataFrame) -> DataFrame:
         for name, offset in NEIGHBOUR_OFFSETS.items()
     }
     for step in count():
-        guessed = model.rank_neighbourhoods(unfilled, 1).withColumns(
+        guessed = ContextModel(guesses).rank_neighbourhoods(unfilled, 1).withColumns(
             {"surest": F.min(doubt).over(cluster), "step": F.lit(step)}
         )
         guessed = stored(guessed, f"{folder}/{step}")
@@ -105,7 +106,7 @@ def _fill_by_joins(model: ContextModel, requests: DataFrame) -> DataFrame:
     return (
         spark.read.schema(guessed.schema)
         .parquet(f"{folder}/*")
-        .where(to_surest == 0)
+        .where((to_surest == 0) & F.col("token_id").isNotNull())
         .withColumn("least_sure", F.max("surest").over(cluster.orderBy("step")))
         .withColumn("round_no", turn)
         .select(*_FILL_COLUMNS)

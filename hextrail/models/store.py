@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from hextrail.functions.draws import DEFAULT_SEED
-from hextrail.models.base import MaskModel
+from hextrail.models.base import StorableModel
 from hextrail.models.context import ContextModel
 from hextrail.models.neural.encoder import SavedEncoder
 from hextrail.models.neural.model import NetworkModel
@@ -27,7 +27,7 @@ def check_trainable(kind: str) -> None:
 
 def fit_model(
     kind: str, examples: DataFrame, vocabulary: Vocabulary, progress_folder: str, seed: int = DEFAULT_SEED
-) -> MaskModel:
+) -> StorableModel:
     """Fit a model of the default shape on ``ids``. Networks save their progress as they go."""
     check_trainable(kind)
     if kind == ContextModel.kind:
@@ -37,7 +37,7 @@ def fit_model(
     return model
 
 
-def save_model(model: MaskModel, vocabulary: Vocabulary, folder: str) -> None:
+def save_model(model: StorableModel, vocabulary: Vocabulary, folder: str) -> None:
     """Write the model. It counts as unfinished, and cannot be loaded, until all its tables are there."""
     spark, description = vocabulary.table.sparkSession, f"{folder}/model.json"
     files.write_json(spark, description, {"kind": model.kind, "settings": None})
@@ -45,7 +45,7 @@ def save_model(model: MaskModel, vocabulary: Vocabulary, folder: str) -> None:
     files.write_json(spark, description, {"kind": model.kind, "settings": model.write(folder)})
 
 
-def load_model(spark: SparkSession, folder: str, kind: str | None = None) -> tuple[MaskModel, Vocabulary]:
+def load_model(spark: SparkSession, folder: str, kind: str | None = None) -> tuple[StorableModel, Vocabulary]:
     """The model saved in ``folder``, which must be of ``kind`` if that is given, and its vocabulary."""
     saved = files.read_json(spark, files.require(spark, f"{folder}/model.json", "saved model"))
     if saved["settings"] is None:

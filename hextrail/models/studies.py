@@ -13,13 +13,7 @@ from hextrail.functions.draws import is_held_out
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
 from hextrail.functions.numbers import sum_or_zero
 from hextrail.functions.tokens import is_cell_id
-from hextrail.models.backoff import (
-    CONTEXT_KEY,
-    CandidateIndex,
-    count_contexts,
-    shortlist,
-    with_each_context,
-)
+from hextrail.models.backoff import CONTEXT_KEY, count_contexts, with_candidates, with_each_context
 from hextrail.models.context import LEVELS, ContextModel, count_neighbourhoods
 from hextrail.operators.corpus import token_positions
 from hextrail.operators.joins import for_each, lookup_side, with_all_settings
@@ -49,11 +43,10 @@ def cross_validate(examples: DataFrame, n_folds: int = 5) -> DataFrame:
         .select(*CONTEXT_KEY, "token_id", each_element("by_fold", "n", "fold_no"))
         .where(F.col("n") > 0)
     )
-    index = CandidateIndex(shortlist(counts, 5, by=["fold_no"]), LEVELS, by=["fold_no"])
     top_five = F.slice(F.array_distinct("candidates.token_id"), 1, 5)
     rank = F.col("rank")
     return (
-        index.with_candidates(counted)
+        with_candidates(counted, counts, LEVELS, 5, by=["fold_no"])
         .withColumn("rank", F.array_position(top_five, F.col("token_id")))
         .groupBy("fold_no")
         .agg(
@@ -73,8 +66,8 @@ def tune(
     Ties go to the higher settings, which need the smaller model.
     """
     counted = checkpoint(count_neighbourhoods(examples, is_held_out("seq_id").alias("is_held_out")))
-    fitted = ContextModel(count_contexts(counted.where(~F.col("is_held_out")), LEVELS))
-    held_out = CandidateIndex(fitted.shortlist(1), LEVELS).with_candidates(counted.where("is_held_out"))
+    counts = count_contexts(counted.where(~F.col("is_held_out")), LEVELS)
+    held_out = with_candidates(counted.where("is_held_out"), counts, LEVELS, 1, min_total=min(min_totals))
 
     def qualifies(candidate: Column) -> Column:
         level = candidate["backoff_level"]
@@ -91,10 +84,10 @@ def tune(
     results |= {(level, total): (n_scored, n_correct) for level, total, n_scored, n_correct in scores.collect()}
     best = max(results, key=lambda settings: (results[settings], settings))
     report = examples.sparkSession.createDataFrame(
-        [(*settings, *counts, settings == best) for settings, counts in results.items()],
+        [(*settings, *result, settings == best) for settings, result in results.items()],
         "first_level int, min_total int, n_scored bigint, n_correct bigint, is_best boolean",
     )
-    return report, ContextModel(fitted.counts, *best)
+    return report, ContextModel(counts, *best)
 
 
 def score_baselines(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:

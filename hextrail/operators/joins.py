@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from hextrail.sources.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.hextrail.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 1_000_000
+_DEFAULT_BROADCAST_ROWS = 2_000_000
+# Up to this size, building a broadcast hash table takes less time than a shuffle join would.
+_BROADCAST_JOIN_ROWS = 250_000
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -24,12 +26,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Prepare a narrow, derived table for a join with facts whose keys may be skewed.
 
-    Within the broadcast limit it is broadcast, and the facts are not shuffled at all. Beyond the
-    limit it is joined by shuffle, where adaptive execution splits hot keys. Spark does that only
-    if neither side is aggregated in the join's own stage, which the checkpoint ensures.
+    It is counted, and if small broadcast, so that the facts are not shuffled at all. Otherwise it
+    is joined by shuffle, where adaptive execution splits hot keys. Spark does that only if neither
+    side is aggregated in the join's own stage, which the checkpoint ensures.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+    is_small = rows.count() <= min(broadcast_limit(rows), _BROADCAST_JOIN_ROWS)
+    return F.broadcast(rows) if is_small else rows.hint("merge")
+
+
+def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The facts whose keys occur in ``questions``. With few questions, Spark drops the others at the source."""
+    return facts.join(lookup_side(questions.select(*keys).distinct()), list(keys), "left_semi")
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, total: str) -> DataFrame:

@@ -107,7 +107,8 @@ def _search_in_tasks(edges: DataFrame, wanted: DataFrame, exact_length: bool) ->
         for batch in batches:
             sources, targets = cells.get_indexer(batch["from_cell"]), cells.get_indexer(batch["to_cell"])
             limits = batch["n_moves"].to_numpy()
-            found = []
+            off_graph_stays = batch[(sources < 0) & (batch["from_cell"] == batch["to_cell"]) & (not exact_length)]
+            found = [(*stay, 0.0, []) for stay in off_graph_stays.itertuples(index=False)]
             for source in np.unique(sources[(sources >= 0) & (targets >= 0)]):
                 rows = np.flatnonzero((sources == source) & (targets >= 0))
                 for index, cost, via in _paths_from(graph, source, targets[rows], limits[rows], exact_length):

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import computed_once, neighbour
@@ -19,8 +19,14 @@ DAILY_SKETCH_SCHEMA = "resolution int, trip_date date, sketch binary"
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is off by about one rank in 10,000.
+_QUANTILE_SKETCH_SIZE = 32_768
+
+
+def _merge_group(rows: DataFrame) -> Column:
+    """Sketches are merged within these groups first, so that no task merges one from every input split."""
+    n_groups = math.isqrt(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (F.spark_partition_id() % n_groups).alias("group")
 
 
 def daily_cell_sketches(
@@ -52,7 +58,7 @@ def cell_growth(sketches: DataFrame) -> DataFrame:
 def trip_quantiles(
     trips: DataFrame, per_mille: Sequence[int] = QUANTILES_PER_MILLE, grid: HexGrid = DEFAULT_GRID
 ) -> DataFrame:
-    """Quantiles of hop distance, trip length and point count, each within 0.01% in rank."""
+    """Quantiles of hop distance, trip length and point count, each within about 0.01% in rank."""
     measures = F.create_map(
         F.lit("hop_m"),
         F.col("hops"),
@@ -61,13 +67,16 @@ def trip_quantiles(
         F.lit("n_points"),
         F.array(F.size("hops") + 1.0),
     )
-    estimates = F.percentile_approx("value", [mille / 1000 for mille in per_mille], _QUANTILE_ACCURACY)
+    shares = F.lit([mille / 1000 for mille in per_mille])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), shares)
     return (
         trips.select(hop_lengths("points", grid).alias("hops"))
         .select(F.explode(measures).alias("measure_name", "values"))
-        .select("measure_name", F.explode("values").alias("value"))
+        .select("measure_name", _merge_group(trips), F.explode("values").alias("value"))
+        .groupBy("measure_name", "group")
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("measure_name")
-        .agg(F.count("*").alias("n_values"), F.map_from_arrays(F.lit(list(per_mille)), estimates).alias("estimates"))
+        .agg(F.sum("n").alias("n_values"), F.map_from_arrays(F.lit(list(per_mille)), estimates).alias("estimates"))
         .select("measure_name", "n_values", F.explode("estimates").alias("per_mille", "estimate"))
         .select("measure_name", "per_mille", "n_values", "estimate")
     )
@@ -77,16 +86,14 @@ def heavy_triples(sequences: DataFrame, one_in: int = 1000) -> DataFrame:
     """The token triples that make up at least one in ``one_in`` of all, with estimated counts.
 
     A frequent-items sketch of ``10 * one_in`` counters never underestimates, and overestimates by
-    less than half of the threshold. Sketches are merged in two steps, so that no task has to
-    merge one from every input split.
+    less than half of the threshold.
     """
     n_counters = 10 * one_in
-    n_groups = math.isqrt(int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     triples = (
         token_positions(sequences)
         .where(F.col("pos") >= 2)
         .select(
-            (F.spark_partition_id() % n_groups).alias("group"),
+            _merge_group(sequences),
             F.concat_ws(" ", neighbour("tokens", -2), neighbour("tokens", -1), "token").alias("triple"),
         )
     )

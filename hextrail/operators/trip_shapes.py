@@ -6,7 +6,7 @@ All take valid trips with ``points``. Only the flows need a shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.functions.arrays import computed_once
+from hextrail.functions.arrays import computed_once, computed_together
 from hextrail.functions.clock import SECONDS_PER_POINT, seconds
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
 from hextrail.functions.tokens import MASK_TOKEN, sequence_text
@@ -84,17 +84,18 @@ def mask_spikes(trips: DataFrame, limit_m: float = SPIKE_METRES, grid: HexGrid =
 def find_jumps(trips: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """One row per two consecutive points whose cells are not neighbours, at the earlier ``pos``."""
     start, end = Point.of("point"), Point.of("next_point")
+    carried = [*trips.drop("points").columns, "pos"]
+    ends = [*grid.locate(start).aliased("from_"), *grid.locate(end).aliased("to_")]
     hops = trip_points(trips, next_point=1).select(
-        "*", *grid.locate(start).aliased("from_"), *grid.locate(end).aliased("to_")
+        computed_together(*carried, *ends, grid.distance(start, end).alias("distance_m"))
     )
     source, target = Hex.columns("from_"), Hex.columns("to_")
     return hops.select(
-        *(name for name in trips.columns if name != "points"),
-        "pos",
+        *carried,
         grid.name(source).alias("from_cell"),
         grid.name(target).alias("to_cell"),
         source.steps_to(target).alias("n_steps"),
-        grid.distance(start, end).alias("distance_m"),
+        "distance_m",
     ).where(F.col("n_steps") >= 2)
 
 

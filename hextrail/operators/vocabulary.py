@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from hextrail.functions.arrays import collect_in_order, first_elements
+from hextrail.functions.arrays import collect_in_order, computed_once, first_elements
 from hextrail.functions.tokens import (
     SPECIAL_TOKENS,
     UNKNOWN_ID,
@@ -102,17 +102,20 @@ class Vocabulary:
         return rows.join(tokens, token_id, "left").select(*rows.columns, F.coalesce(token, fallback).alias(token))
 
     def keep_known(self, rows: DataFrame, *tokens: str) -> DataFrame:
-        """The rows in which each of the given columns holds a known cell."""
+        """The rows in which each of the given columns holds a known cell.
+
+        These are inner joins, because Catalyst would move a semi join below the counting of ``rows``.
+        """
         known = rows
         for token in tokens:
-            known = known.join(self.cells.select(F.col("token").alias(token)), token, "left_semi")
+            known = known.join(self.cells.select(F.col("token").alias(token)), token)
         return known.select(*rows.columns)
 
     def encode_texts(
         self, rows: DataFrame, text: str = "trajectory_sequence", max_len: int | None = None
     ) -> DataFrame:
         """The rows that have tokens, with their count ``n_tokens`` and the first ``max_len`` ``ids``."""
-        split = rows.where(has_tokens(text)).withColumn("tokens", tokens_of(text))
+        split = rows.where(has_tokens(text)).withColumn("tokens", computed_once(tokens_of(text)))
         kept = split.withColumns({"n_tokens": F.size("tokens"), "tokens": first_elements("tokens", max_len)})
         return self.encode_arrays(kept, "tokens").drop("tokens")
 

@@ -7,7 +7,7 @@ from hextrail.functions.arrays import first_elements
 from hextrail.functions.draws import is_held_out
 from hextrail.functions.tokens import EVALUATION_LENGTH, TRAINING_LENGTH
 from hextrail.models import studies
-from hextrail.models.base import predict
+from hextrail.models.base import StorableModel, predict
 from hextrail.models.context import ContextModel
 from hextrail.models.continuation import backtest_endings
 from hextrail.models.embeddings import learn_embeddings
@@ -23,7 +23,7 @@ from hextrail.plans.inputs import corpus, distinct_valid_trips, encoded_corpus,
 from hextrail.sources.scratch import new_folder, stored
 
 
-def _fit_and_reload(kind: str, examples: DataFrame, vocabulary: Vocabulary, output_dir: str | None):
+def _fit_and_reload(kind: str, examples: DataFrame, vocabulary: Vocabulary, output_dir: str | None) -> StorableModel:
     """Fit and save a model, and return it as a separate run would load it."""
     spark = examples.sparkSession
     folder = output_dir or new_folder(spark, "model")

@@ -1,8 +1,13 @@
-"""What must come back from a round trip through the stages' exchange files, in DuckDB SQL."""
+"""What must come back from a round trip through the stages' exchange files, in DuckDB SQL.
 
-TRIP_POLYLINES = "SELECT trip_id, polyline FROM trips"
+CSV files hold one record per line, so line breaks inside a value come back as tabs.
+"""
 
-ALL_SEQUENCES = "SELECT seq_id, trajectory_sequence FROM cell_sequences"
+_ON_ONE_LINE = "translate({0}, chr(10) || chr(13), chr(9) || chr(9)) AS {0}"
+
+TRIP_POLYLINES = f"SELECT trip_id, {_ON_ONE_LINE.format('polyline')} FROM trips"
+
+ALL_SEQUENCES = f"SELECT seq_id, {_ON_ONE_LINE.format('trajectory_sequence')} FROM cell_sequences"
 
 SEQUENCES_WITH_TOKENS = f"{ALL_SEQUENCES} WHERE trajectory_sequence <> ''"
 

@@ -1,14 +1,17 @@
 """Headed CSV files of trips and of cell sequences."""
 
 import csv
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hextrail.operators.joins import lookup_side
 from hextrail.sources import files
+from hextrail.sources.scratch import checkpoint
 
 # RFC 4180: quotes are doubled, and white space belongs to the field.
 _DIALECT = {
@@ -18,6 +21,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _ONLY_CSV = {"pathGlobFilter": "*.csv"}
 # With a null marker that never occurs, a quoted empty field stays an empty string.
 _READ_OPTIONS = {**_DIALECT, **_ONLY_CSV, "nullValue": "\0"}
@@ -56,6 +60,28 @@ def read_sequences_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, "trajectory_sequence", ["seq_id", "trip_id"])
 
 
+def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every file in a folder, with ``file_name`` and ``line_no`` from 1, for ingestion.
+
+    A large file is read in blocks by many tasks. A line's number is its place in its block plus
+    the lines of the blocks before it.
+    """
+    block = ["file_name", "file_block_start"]
+    lines = checkpoint(
+        spark.read.text(files.require(spark, folder, "uploads")).select(
+            *(f"_metadata.{name}" for name in block), "value", F.monotonically_increasing_id().alias("line_order")
+        )
+    )
+    n_before = F.sum("n").over(Window.partitionBy("file_name").orderBy("file_block_start")) - F.col("n")
+    offsets = (
+        lines.groupBy(*block)
+        .agg(F.count("*").alias("n"), F.min("line_order").alias("first_order"))
+        .select(*block, (n_before - F.col("first_order") + 1).alias("offset"))
+    )
+    line_no = (F.col("line_order") + F.col("offset")).alias("line_no")
+    return lines.join(lookup_side(offsets), block).select(line_no, "file_name", F.col("value").alias("line_text"))
+
+
 def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[str] = ()) -> DataFrame:
     """All rows of the ``*.csv`` files at ``path``, as text, finding columns by name in each file.
 
@@ -95,5 +121,5 @@ def _files_by_header(spark: SparkSession, path: str, required: str) -> dict[str,
     for header, file_path in headers.collect():
         if header is None:
             raise ValueError(f"{file_path} has no column {required!r}")
-        layouts.setdefault(header, []).append(file_path)
+        layouts.setdefault(header, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", file_path))
     return layouts

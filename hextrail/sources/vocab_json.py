@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterator
 from itertools import batched
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.operators.vocabulary import Vocabulary
@@ -12,6 +12,7 @@ from hextrail.sources import files
 from hextrail.sources.scratch import checkpoint
 
 _ENTRIES_PER_WRITE = 10_000
+_ESCAPED_COMMA = r"\u002c"
 
 
 def write_vocab_json(vocabulary: Vocabulary, path: str) -> None:
@@ -28,7 +29,7 @@ def write_vocab_json(vocabulary: Vocabulary, path: str) -> None:
 
 
 def _quoted(token: str) -> str:
-    return json.dumps(token).replace(",", r",")
+    return json.dumps(token).replace(",", _ESCAPED_COMMA)
 
 
 def read_vocab_json(spark: SparkSession, path: str) -> Vocabulary:
@@ -40,8 +41,12 @@ def read_vocab_json(spark: SparkSession, path: str) -> Vocabulary:
     pieces = spark.read.text(files.require(spark, path, "vocabulary"), lineSep=",")
     member = F.regexp_replace("value", r"\A\s*\{|\}\s*\z", "")
     entry = F.from_json(F.concat(F.lit("{"), member, F.lit("}")), "map<string, bigint>")
+    braces = Observation()
+    pieces = pieces.observe(braces, F.count_if(F.col("value").rlike(r"\}\s*\z")).alias("n_closing"))
     table = checkpoint(pieces.select(F.explode_outer(entry).alias("token", "token_id")))
     try:
+        if braces.get["n_closing"] != 1:
+            raise ValueError("It is cut off, or holds more than one object")
         return Vocabulary(table).validated()
     except ValueError as error:
         raise ValueError(f"{path} is not a usable JSON object of token to id. {error}") from error
