@@ -134,23 +134,22 @@ class WorldGrid:
 
     def with_cell(self, rows: DataFrame, point: Point, name: str) -> DataFrame:
         """Add the cell of one point per row. This form is compiled, and so is the faster of the two."""
-        state = rows.select("*", *point.aliased("h3_"))
+        state = rows.withColumn("s", F.struct(*point.aliased()))
         for step in self._steps():
-            fields = [f"{formula.replace('s.', 'h3_')} AS h3_{field}" for field, formula in step.items()]
-            state = state.select(computed_together(*rows.columns, *map(F.expr, fields)))
-        return state.withColumnRenamed("h3_cell", name)
+            state = state.select(computed_together(*rows.columns, F.expr(step).alias("s")))
+        return state.select(*rows.columns, F.col("s.cell").alias(name))
 
     def cells_of(self, points: str) -> Column:
         """The cell of each point of an array, in order."""
-        state = points
+        states = points
         for step in self._steps():
-            fields = ", ".join(f"{formula} AS {field}" for field, formula in step.items())
-            state = f"transform({state}, s -> struct({fields}))"
-        return F.expr(state)["cell"]
+            states = f"transform({states}, s -> {step})"
+        return F.expr(states)["cell"]
 
-    def _steps(self) -> list[dict[str, str]]:
-        """The calculation as a list of steps, each naming SQL formulas over the step ``s`` before it."""
-        return [*self._to_lattice(), *map(self._to_parent, range(self.resolution, 0, -1)), *self._to_index()]
+    def _steps(self) -> list[str]:
+        """The calculation in steps, each a SQL struct of formulas over the struct ``s`` before it."""
+        steps = [*self._to_lattice(), *map(self._to_parent, range(self.resolution, 0, -1)), *self._to_index()]
+        return [f"struct({', '.join(f'{formula} AS {field}' for field, formula in step.items())})" for step in steps]
 
     def _to_lattice(self) -> list[dict[str, str]]:
         """From ``lon`` and ``lat`` to the nearest ``face``, and to the nearest lattice point on it."""
@@ -190,13 +189,16 @@ class WorldGrid:
 
     def _to_parent(self, level: int) -> dict[str, str]:
         """Go up one resolution, noting in three bits of ``path`` which child the cell was."""
-        a, b, w_remainder = ("3 * s.a - s.b", "s.a + 2 * s.b", 2) if level % 2 else ("2 * s.a + s.b", "3 * s.b - s.a", 4)
+        if level % 2:
+            seven_a, seven_b, w_remainder = "3 * s.a - s.b", "s.a + 2 * s.b", 2
+        else:
+            seven_a, seven_b, w_remainder = "2 * s.a + s.b", "3 * s.b - s.a", 4
         by_remainder = {(a + w_remainder * b) % 7: direction for direction, (a, b) in enumerate(_UNITS)}
         noted = [by_remainder.get(remainder, _CENTRE) << self._shift(level) for remainder in range(7)]
         return {
             "face": "s.face",
-            "a": f"floor(({a} + 3) / 7D)",
-            "b": f"floor(({b} + 3) / 7D)",
+            "a": f"floor(({seven_a} + 3) / 7D)",
+            "b": f"floor(({seven_b} + 3) / 7D)",
             "path": f"s.path + {_constant(noted, 'bigint')}[pmod(s.a + {w_remainder} * s.b, 7)]",
         }
 
@@ -205,7 +207,8 @@ class WorldGrid:
         shifts = [self._shift(level) for level in range(1, self.resolution + 1)]
         directions = [f"(shiftright(s.path, {shift}) & 7)" for shift in shifts]
         leading = f"coalesce({''.join(f'nullif({direction}, {_CENTRE}), ' for direction in directions)}0)"
-        base = f"{_constant(_base_cells(), 'struct<number: bigint, turns: array<int>>')}[s.face * 25 + s.a * 5 + s.b + 12]"
+        base_cells = _constant(_base_cells(), "struct<number: bigint, turns: array<int>>")
+        base = f"{base_cells}[s.face * 25 + (s.a + 2) * 5 + (s.b + 2)]"
         turned = [digit for turn in range(6) for digit in (*_DIGITS[turn:], *_DIGITS[:turn], 0)]
         digits = "".join(
             f" | shiftleft({_constant(turned, 'bigint')}[s.turn * 7 + {direction}], {shift})"

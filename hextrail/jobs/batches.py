@@ -8,7 +8,7 @@ from hextrail.functions.tokens import PAD_ID, TRAINING_LENGTH, has_tokens
 from hextrail.operators.masking import IGNORED_LABEL, corrupt
 from hextrail.operators.sampling import EVAL, TEST, TRAIN, assign_splits, deal_batches, pad_to_batch_width
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import stored
+from hextrail.scratch import checkpoint, stored
 
 
 def export_batches(
@@ -27,9 +27,11 @@ def export_batches(
         padded = pad_to_batch_width(corrupted, {"input_ids": PAD_ID, "labels": IGNORED_LABEL})
         return padded.select("seq_id", "n_ids", "batch_id", "input_ids", "labels", "attention_mask")
 
-    splits = {name: examples.where(F.col("split_name") == name) for name in (TRAIN, EVAL, TEST)}
-    return {
-        TRAIN: stored(batches(splits[TRAIN]), f"{folder}/{TRAIN}"),
-        EVAL: stored(batches(splits[EVAL]), f"{folder}/{EVAL}"),
-        TEST: stored(splits[TEST].select("seq_id", "n_ids", "trajectory_sequence"), f"{folder}/{TEST}"),
+    split_name = F.col("split_name")
+    held_out = checkpoint(examples.where(split_name != TRAIN))
+    splits = {
+        TRAIN: batches(examples.where(split_name == TRAIN)),
+        EVAL: batches(held_out.where(split_name == EVAL)),
+        TEST: held_out.where(split_name == TEST).select("seq_id", "n_ids", "trajectory_sequence"),
     }
+    return {name: stored(rows, f"{folder}/{name}") for name, rows in splits.items()}

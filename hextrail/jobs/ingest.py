@@ -9,7 +9,7 @@ from hextrail.functions.csv_fields import field_value, fields_of
 from hextrail.functions.polylines import EMPTY, INVALID
 from hextrail.operators.joins import lookup_side
 from hextrail.operators.trips import parse_trips
-from hextrail.sources.scratch import stored
+from hextrail.scratch import stored
 from hextrail.sources.stored_table import StoredTable
 
 MALFORMED = "malformed"

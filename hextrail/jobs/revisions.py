@@ -7,7 +7,7 @@ from hextrail.functions.grid import DEFAULT_GRID, HexGrid
 from hextrail.operators.corpus import token_positions
 from hextrail.operators.ranking import first_per_group
 from hextrail.operators.trips import parse_trips, valid_trips, with_sequence
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 from hextrail.sources.stored_table import StoredTable
 
 _SEQUENCES = "trip_id bigint, revised_at timestamp_ntz, revision_id bigint, trajectory_sequence string"

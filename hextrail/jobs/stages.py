@@ -2,7 +2,7 @@
 
 from typing import Any
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hextrail.functions.tokens import EVALUATION_LENGTH, SPECIAL_TOKENS, TRAINING_LENGTH, has_tokens
@@ -16,8 +16,9 @@ from hextrail.operators.sampling import TRAIN, assign_splits
 from hextrail.operators.trip_reports import length_summary, trip_counts
 from hextrail.operators.trips import parse_trips, with_sequence, with_unique_key
 from hextrail.operators.vocabulary import Vocabulary
+from hextrail.scratch import stored
 from hextrail.sources.csv_files import read_sequences_csv, read_trips_csv, write_csv
-from hextrail.sources.scratch import stored
+from hextrail.sources.files import Editions
 from hextrail.sources.splits import read_splits, write_splits
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
 
@@ -31,7 +32,7 @@ def preprocess(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     figures = Observation()
     observed = parsed.observe(figures, *trip_counts(F.col("status")), *length_summary(F.array_size("points")))
     sequences = with_sequence(observed.where(F.col("points").isNotNull()), settings.cell_grid())
-    written = write_csv(sequences.select("trip_id", "trajectory_sequence"), workspace.sequences)
+    written = write_csv(sequences.select("trip_id", "trajectory_sequence"), workspace.sequences, mode="overwrite")
 
     vocabulary = Vocabulary.build(count_tokens(written).withColumnRenamed("token", "cell"))
     write_vocab_json(vocabulary, workspace.vocabulary)
@@ -60,5 +61,11 @@ def evaluate(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     examples = vocabulary.encode_texts(held_out, max_len=EVALUATION_LENGTH).select("seq_id", "ids")
     masked = hide_id(examples, random_position(F.size("ids"), seed=settings.seed))
     predictions = vocabulary.decode(predict(model, masked), "pred_id", "pred_cell")
-    columns = ["seq_id", "mask_pos", "label_id", "pred_id", "pred_cell", "score"]
-    return weighted_metrics(stored(predictions.select(*columns), workspace.predictions)).first().asDict()
+    with Editions(workspace.spark, workspace.predictions).new() as path:
+        written = stored(predictions.select("seq_id", "mask_pos", "label_id", "pred_id", "pred_cell", "score"), path)
+    return weighted_metrics(written).first().asDict()
+
+
+def read_predictions(workspace: Workspace) -> DataFrame:
+    """The hidden position, label and prediction of each sequence in the latest evaluation."""
+    return workspace.spark.read.parquet(Editions(workspace.spark, workspace.predictions).current("predictions"))

@@ -13,7 +13,7 @@ from hextrail.functions.arrays import each_element
 from hextrail.functions.tokens import is_cell_id
 from hextrail.operators.joins import asked_for, lookup_side
 from hextrail.operators.ranking import top_per_group
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 Levels = Sequence[Sequence[str]]
 

@@ -78,7 +78,7 @@ class ContextModel:
         return cls(spark.read.schema(_COUNTS_SCHEMA).parquet(f"{folder}/counts"), **settings)
 
     def write(self, folder: str) -> dict[str, Any]:
-        self.counts.write.parquet(f"{folder}/counts", mode="overwrite")
+        self.counts.write.parquet(f"{folder}/counts")
         return {"first_level": self.first_level, "min_total": self.min_total}
 
     def counts_with_totals(self) -> DataFrame:

@@ -11,7 +11,7 @@ from hextrail.functions.arrays import each_element, neighbour
 from hextrail.functions.draws import DEFAULT_SEED, as_fraction, draw, redraw
 from hextrail.functions.tokens import is_cell_id
 from hextrail.operators.joins import for_each
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 
 def learn_embeddings(

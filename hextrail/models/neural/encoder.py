@@ -24,7 +24,7 @@ from hextrail.models.neural.scoring import OutputLayer, each_mask, flatten, mask
 from hextrail.operators.joins import broadcast_limit
 from hextrail.operators.ranking import top_per_group
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint, new_folder
+from hextrail.scratch import checkpoint, new_folder
 from hextrail.sources.tables import Tables
 
 _MAX_MATRIX_ROWS = 16_384
@@ -51,8 +51,8 @@ class SavedEncoder:
 
     def write(self, folder: str) -> dict[str, Any]:
         tables = Tables(self._tokens.sparkSession, folder)
-        self._tokens.write.parquet(tables.path("encoder_tokens"), mode="overwrite")
-        self._matrix_rows.write.parquet(tables.path("encoder_matrices"), mode="overwrite")
+        self._tokens.write.parquet(tables.path("encoder_tokens"))
+        self._matrix_rows.write.parquet(tables.path("encoder_matrices"))
         return {}
 
     def checked_against(self, vocabulary: Vocabulary) -> "SavedEncoder":
@@ -155,8 +155,9 @@ def _broadcast_layer(tokens: DataFrame) -> Broadcast:
 
 def _rank_stored_states(states: DataFrame, shared_layer: Broadcast, k: int, schema: StructType) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layer = OutputLayer(*shared_layer.value)
         for rows in batches:
-            yield rank_states(rows.drop_columns("state"), _as_matrix(rows["state"]), OutputLayer(*shared_layer.value), k)
+            yield rank_states(rows.drop_columns("state"), _as_matrix(rows["state"]), layer, k)
 
     return states.mapInArrow(score, schema)
 

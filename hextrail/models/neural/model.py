@@ -65,7 +65,7 @@ class NetworkModel:
         return cls(network, spark.read.schema(CHUNK_SCHEMA).parquet(f"{folder}/weights"))
 
     def write(self, folder: str) -> dict[str, Any]:
-        self._chunks.write.parquet(f"{folder}/weights", mode="overwrite")
+        self._chunks.write.parquet(f"{folder}/weights")
         return {"network": self.kind, "shape": asdict(self.network), "n_parameters": self.network.n_parameters}
 
     def weights(self) -> np.ndarray:

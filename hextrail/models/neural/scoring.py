@@ -69,7 +69,8 @@ def rank_logits(masks: pa.RecordBatch, logits: np.ndarray, ids: np.ndarray, k: i
     ``logits`` has a row per mask and a column for each of the ascending ``ids``, and is overwritten.
     """
     peaks = logits.max(axis=1, keepdims=True)
-    log_totals = peaks[:, 0] + np.log(np.exp(logits - peaks).sum(axis=1), dtype=np.float64)
+    odds = logits - peaks
+    log_totals = peaks[:, 0] + np.log(np.exp(odds, out=odds).sum(axis=1), dtype=np.float64)
     n_specials = np.searchsorted(ids, FIRST_CELL_ID)
     of_cells, rows, k = logits[:, n_specials:], np.arange(len(logits)), min(k, len(ids) - n_specials)
     best, best_logits = np.empty((len(rows), k), np.int64), np.empty((len(rows), k))

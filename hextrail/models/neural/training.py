@@ -15,7 +15,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.functions.draws import DEFAULT_SEED, as_index, draw
@@ -25,8 +25,8 @@ from hextrail.models.neural.scoring import flatten, in_batches
 from hextrail.operators.masking import IGNORED_LABEL, corrupt
 from hextrail.operators.sampling import BATCH_SIZE
 from hextrail.operators.vocabulary import Vocabulary
+from hextrail.scratch import stored
 from hextrail.sources import files
-from hextrail.sources.scratch import stored
 
 _LOG = logging.getLogger(__name__)
 
@@ -38,20 +38,25 @@ _CYCLE_SCHEMA = f"{CHUNK_SCHEMA}, n_sequences bigint, n_picked bigint, total_los
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. Between two averagings, a shard takes ``min_steps`` to ``max_steps`` batches."""
+    """How to train. Between two averagings, a shard takes ``min_steps`` to ``max_steps`` batches.
+
+    ``learning_rate`` is that of a single shard, and falls linearly to 0. More shards take fewer
+    steps in a row, so the rate is multiplied by their number, up to ``max_rate_factor``.
+    """
 
     epochs: int
     learning_rate: float
     min_steps: int
     max_steps: int
     max_shards: int = 1024
+    max_rate_factor: int = 1
     batch_size: int = BATCH_SIZE
     cycles_per_save: int = 1
     seed: int = DEFAULT_SEED
 
 
-WINDOW_RECIPE = Recipe(epochs=2, learning_rate=0.01, min_steps=48, max_steps=512)
-TRANSFORMER_RECIPE = Recipe(epochs=1, learning_rate=5e-5, min_steps=4, max_steps=64)
+WINDOW_RECIPE = Recipe(epochs=2, learning_rate=0.01, min_steps=48, max_steps=512, max_rate_factor=2)
+TRANSFORMER_RECIPE = Recipe(epochs=1, learning_rate=5e-5, min_steps=4, max_steps=64, max_rate_factor=8)
 
 
 class CycleReport(NamedTuple):
@@ -71,7 +76,6 @@ class _Progress:
     task: dict[str, Any]
     n_shards: int
     cycles_per_epoch: int
-    n_saves: int
     history: list[CycleReport]
 
 
@@ -80,8 +84,8 @@ def train(
 ) -> tuple[NetworkModel, list[CycleReport]]:
     """Train from random weights on ``ids``, each with a unique ``seq_id``.
 
-    Saves alternate between two places below ``folder``. If one of them is from the same network,
-    recipe and examples, training goes on from the later, and ends as it would have without a stop.
+    Progress is saved below ``folder``, where a run keeps its last two saves. If the latest is from the
+    same network, recipe and examples, training goes on from it, and ends as it would have without a stop.
     """
     check_size(network)
     spark = examples.sparkSession
@@ -89,14 +93,14 @@ def train(
     n_examples, digest = examples.agg(F.count("*"), F.bit_xor(F.xxhash64("seq_id", "ids"))).first()
     task = {"kind": network.kind, **asdict(network), **asdict(recipe), "n_examples": n_examples, "digest": digest}
 
-    if progress := _latest_progress(spark, folder, task):
-        chunks = spark.read.schema(CHUNK_SCHEMA).parquet(_save_path(folder, progress.n_saves - 1))
+    saves = files.Editions(spark, folder, keep=_SAVES_KEPT)
+    progress = _Progress(**files.read_json(spark, f"{saves.current()}/progress.json")) if saves.exists() else None
+    if progress and progress.task == task:
+        _LOG.info("Resuming after %d cycles", len(progress.history))
+        chunks = spark.read.schema(CHUNK_SCHEMA).parquet(f"{saves.current()}/weights")
         weights = from_chunks(chunks.toArrow(), network)
-        _LOG.info("Resuming after cycle %d", len(progress.history))
     else:
-        n_batches = max(1, math.ceil(n_examples / recipe.batch_size))
-        n_shards = max(1, min(n_batches // recipe.min_steps, spark.sparkContext.defaultParallelism, recipe.max_shards))
-        progress = _Progress(task, n_shards, math.ceil(n_batches / (n_shards * recipe.max_steps)), 0, [])
+        progress = _first_progress(task, recipe, spark.sparkContext.defaultParallelism)
         weights = network.initial_weights(recipe.seed)
 
     n_cycles = recipe.epochs * progress.cycles_per_epoch
@@ -104,29 +108,22 @@ def train(
     for cycle_no in range(len(progress.history), n_cycles):
         shared_weights = spark.sparkContext.broadcast(weights)
         chunks = _run_cycle(network, shared_weights, parts, vocabulary, recipe, progress, cycle_no)
-        is_save = (cycle_no + 1) % recipe.cycles_per_save == 0 or cycle_no + 1 == n_cycles
-        path = _save_path(folder, progress.n_saves)
-        if is_save:
-            chunks = stored(chunks, path)
-        averaged = chunks.toArrow()
+        if (cycle_no + 1) % recipe.cycles_per_save == 0 or cycle_no + 1 == n_cycles:
+            with saves.new() as path:
+                chunks = stored(chunks, f"{path}/weights")
+                weights = _finish_cycle(chunks, network, progress)
+                files.write_json(spark, f"{path}/progress.json", asdict(progress))
+        else:
+            weights = _finish_cycle(chunks, network, progress)
         shared_weights.destroy()
-        weights = from_chunks(averaged, network)
-        progress.history.append(_report(averaged, cycle_no, cycle_no // progress.cycles_per_epoch))
-        _LOG.info("Finished %s of %d", progress.history[-1], n_cycles)
-        if is_save:
-            progress.n_saves += 1
-            files.write_json(spark, f"{path}/_progress.json", asdict(progress))
     return NetworkModel(network, chunks), [CycleReport(*report) for report in progress.history]
 
 
-def _save_path(folder: str, save_no: int) -> str:
-    return f"{folder}/save-{save_no % _SAVES_KEPT}"
-
-
-def _latest_progress(spark: SparkSession, folder: str, task: dict[str, Any]) -> _Progress | None:
-    paths = [f"{_save_path(folder, save_no)}/_progress.json" for save_no in range(_SAVES_KEPT)]
-    saves = [_Progress(**files.read_json(spark, path)) for path in paths if files.exists(spark, path)]
-    return max((save for save in saves if save.task == task), key=lambda save: save.n_saves, default=None)
+def _first_progress(task: dict[str, Any], recipe: Recipe, cores: int) -> _Progress:
+    """As many shards as there are cores with enough to do, and as few cycles as those can manage."""
+    n_batches = max(1, math.ceil(task["n_examples"] / recipe.batch_size))
+    n_shards = max(1, min(n_batches // recipe.min_steps, cores, recipe.max_shards))
+    return _Progress(task, n_shards, math.ceil(n_batches / (n_shards * recipe.max_steps)), [])
 
 
 def _in_parts(examples: DataFrame, n_parts: int, seed: int) -> DataFrame:
@@ -135,9 +132,15 @@ def _in_parts(examples: DataFrame, n_parts: int, seed: int) -> DataFrame:
     return parts if n_parts == 1 else stored(parts.hint("rebalance", "part"), partition_by="part")
 
 
-def _report(averaged: pa.Table, cycle_no: int, epoch: int) -> CycleReport:
+def _finish_cycle(chunks: DataFrame, network: Network, progress: _Progress) -> np.ndarray:
+    """Fetch a cycle's averaged weights, and add its report to the history."""
+    averaged, cycle_no = chunks.toArrow(), len(progress.history)
     n_sequences, n_picked, loss = (averaged[name][0].as_py() for name in ("n_sequences", "n_picked", "total_loss"))
-    return CycleReport(cycle_no, epoch, n_sequences, n_picked, loss / n_picked if n_picked else None)
+    mean_loss = loss / n_picked if n_picked else None
+    report = CycleReport(cycle_no, cycle_no // progress.cycles_per_epoch, n_sequences, n_picked, mean_loss)
+    progress.history.append(report)
+    _LOG.info("Finished %s", report)
+    return from_chunks(averaged, network)
 
 
 def _run_cycle(
@@ -159,8 +162,9 @@ def _run_cycle(
     )
     # The draws are uniform, so a row's draw also tells how much of the cycle lies before it.
     share_done = (cycle_no + 0.5 + F.col("order") / 2.0**64) / n_cycles
+    peak_rate = recipe.learning_rate * min(progress.n_shards, recipe.max_rate_factor)
     corrupted = corrupt(shards, vocabulary, seed=recipe.seed, epoch=epoch).select(
-        "input_ids", "labels", ((1.0 - share_done) * recipe.learning_rate).alias("learning_rate")
+        "input_ids", "labels", ((1.0 - share_done) * peak_rate).alias("learning_rate")
     )
 
     def train_shard(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

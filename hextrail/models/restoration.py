@@ -15,7 +15,7 @@ from hextrail.functions.draws import is_held_out
 from hextrail.functions.grid import DEFAULT_GRID, METRES_PER_DEGREE, HexGrid, Point
 from hextrail.operators.joins import asked_for, for_each, lookup_side
 from hextrail.operators.trip_shapes import SPIKE_METRES
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 # Every eighth point is one point per two minutes.
 STRIDE = 8

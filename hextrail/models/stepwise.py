@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from hextrail.functions.tokens import END_ID, START_ID
 from hextrail.models.context import LEVELS, NEIGHBOUR_OFFSETS, ContextModel, mask_neighbourhoods
 from hextrail.operators.joins import fits_broadcast
-from hextrail.sources.scratch import checkpoint, new_folder, stored
+from hextrail.scratch import checkpoint, new_folder, stored
 
 _REACH = max(NEIGHBOUR_OFFSETS.values())
+_LEVEL_PLACES = [[_REACH + NEIGHBOUR_OFFSETS[name] for name in level] for level in LEVELS]
 _FILLS = "request_id bigint, mask_pos int, round_no int, token_id bigint, backoff_level int"
 _FILL_COLUMNS = ["request_id", "mask_pos", "round_no", "token_id", "backoff_level"]
 
@@ -55,8 +56,8 @@ def _surest_first(ids: list[int], masks: list[int], by_context: dict) -> Iterato
     padded = [START_ID] * _REACH + ids + [END_ID] * _REACH
 
     def guess(pos: int) -> tuple[int, int, int, int] | None:
-        for level, names in enumerate(LEVELS):
-            context = " ".join(str(padded[_REACH + pos + NEIGHBOUR_OFFSETS[name]]) for name in names)
+        for level, places in enumerate(_LEVEL_PLACES):
+            context = " ".join([str(padded[pos + place]) for place in places])
             if found := by_context.get((level, context)):
                 return level, -found[0], pos, found[1]
         return None

@@ -38,19 +38,18 @@ def fit_model(
 
 
 def save_model(model: StorableModel, vocabulary: Vocabulary, folder: str) -> None:
-    """Write the model. It counts as unfinished, and cannot be loaded, until all its tables are there."""
-    spark, description = vocabulary.table.sparkSession, f"{folder}/model.json"
-    files.write_json(spark, description, {"kind": model.kind, "settings": None})
-    vocabulary.table.write.parquet(f"{folder}/vocabulary", mode="overwrite")
-    files.write_json(spark, description, {"kind": model.kind, "settings": model.write(folder)})
+    """Write the model as the folder's new edition. Jobs that have loaded an earlier one can run on."""
+    spark = vocabulary.table.sparkSession
+    with files.Editions(spark, folder).new() as path:
+        vocabulary.table.write.parquet(f"{path}/vocabulary")
+        files.write_json(spark, f"{path}/model.json", {"kind": model.kind, "settings": model.write(path)})
 
 
 def load_model(spark: SparkSession, folder: str, kind: str | None = None) -> tuple[StorableModel, Vocabulary]:
-    """The model saved in ``folder``, which must be of ``kind`` if that is given, and its vocabulary."""
-    saved = files.read_json(spark, files.require(spark, f"{folder}/model.json", "saved model"))
-    if saved["settings"] is None:
-        raise FileNotFoundError(f"No saved model at {folder}: saving it was not finished")
+    """The model last saved in ``folder``, which must be of ``kind`` if that is given, and its vocabulary."""
+    path = files.Editions(spark, folder).current("saved model")
+    saved = files.read_json(spark, files.require(spark, f"{path}/model.json", "saved model"))
     if saved["kind"] not in _READERS or kind not in (None, saved["kind"]):
         raise ValueError(f"{folder} holds a model of kind {saved['kind']!r}, not {kind or ' or '.join(_READERS)}")
-    vocabulary = Vocabulary(spark.read.schema(SCHEMAS["saved_vocab"]).parquet(f"{folder}/vocabulary"))
-    return _READERS[saved["kind"]].read(spark, folder, saved["settings"]), vocabulary
+    tokens = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(files.require(spark, f"{path}/vocabulary", "vocabulary"))
+    return _READERS[saved["kind"]].read(spark, path, saved["settings"]), Vocabulary(tokens)

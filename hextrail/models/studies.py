@@ -20,7 +20,7 @@ from hextrail.operators.joins import for_each, lookup_side, with_all_settings
 from hextrail.operators.ranking import exact_median, first_per_group
 from hextrail.operators.trips import trip_points
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 
 def _positions_where(condition: Column) -> Column:

@@ -15,6 +15,7 @@ from hextrail.operators.metrics import confusion_counts, with_each_class
 
 # Replicate 0 keeps the observed counts, and so gives the metrics' exact values.
 _OBSERVED = 0
+_GROUPS_PER_PARTITION = 4
 _PARTIAL_SUMS = "model_name string, replicate int, n_scored bigint, accuracy double, weighted_f1 double"
 
 
@@ -22,7 +23,7 @@ def bootstrap_intervals(
     log: DataFrame, confidence: float = 0.95, replicates: int = 1000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Per model and metric: its exact value and the central ``confidence`` interval around it."""
-    n_groups = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_groups = _GROUPS_PER_PARTITION * int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     count_seed = F.xxhash64(F.lit(seed), "model_name", "label_id", "pred_id")
     counts = with_each_class(confusion_counts(log, "model_name")).select(
         "model_name",
@@ -38,7 +39,7 @@ def bootstrap_intervals(
         return _resample_classes(classes, replicates)
 
     values = (
-        counts.repartition(n_groups, "model_name", "class_group")
+        counts.repartition(log.sparkSession.sparkContext.defaultParallelism, "model_name", "class_group")
         .groupBy("model_name", "class_group")
         .applyInPandas(resample, _PARTIAL_SUMS)
         .unpivot(["model_name", "replicate", "n_scored"], ["accuracy", "weighted_f1"], "metric", "mass")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
 from hextrail.operators.joins import lookup_side, with_group_total
 from hextrail.operators.trips import trip_points
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 _FIRST_TILE_BITS = 8
 _GROWTH_BITS = 4

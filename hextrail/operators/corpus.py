@@ -14,7 +14,7 @@ from hextrail.functions.numbers import sum_or_zero
 from hextrail.functions.tokens import has_tokens, tokens_of
 from hextrail.operators.joins import for_each, with_all_settings, with_group_total
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 LENGTH_LIMITS = (64, 128, 256, 500)
 

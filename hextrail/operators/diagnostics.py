@@ -13,7 +13,7 @@ from hextrail.functions.tokens import TRAINING_LENGTH
 from hextrail.operators.metrics import confusion_counts, is_right
 from hextrail.operators.ranking import percentiles_from_counts, top_per_group
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 SCORE_BINS = 10
 POSITION_BAND = 32

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.hextrail.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 2_000_000

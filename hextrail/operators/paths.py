@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hextrail.operators.joins import fits_broadcast
 from hextrail.operators.ranking import first_per_group
-from hextrail.sources.scratch import checkpoint, new_folder, stored
+from hextrail.scratch import checkpoint, new_folder, stored
 
 ANY_LENGTH = 2**31 - 1
 PATH_KEY = ["from_cell", "to_cell", "n_moves"]
@@ -71,8 +71,8 @@ def _search_by_joins(edges: DataFrame, wanted: DataFrame, exact_length: bool) ->
         trails = spark.read.schema(layer.schema).parquet(f"{folder}/*")
 
     length = F.size("trail")
-    fitting = wanted.join(trails, ends).where(length == F.col("n_moves") if exact_length else length <= F.col("n_moves"))
-    best = first_per_group(fitting, PATH_KEY, ["cost", length])
+    fits = length == F.col("n_moves") if exact_length else length <= F.col("n_moves")
+    best = first_per_group(wanted.join(trails, ends).where(fits), PATH_KEY, ["cost", length])
     return best.select(*PATH_KEY, "cost", F.slice("trail", 2, length).alias("via"))
 
 
@@ -157,7 +157,9 @@ def _one_move_on(graph: _Graph, nodes: np.ndarray, costs: np.ndarray) -> tuple[n
     degrees = graph.offsets[nodes + 1] - graph.offsets[nodes]
     parents = np.repeat(np.arange(len(nodes)), degrees)
     edges = np.arange(len(parents)) + (graph.offsets[nodes + 1] - np.cumsum(degrees))[parents]
-    heads, totals = graph.heads[edges], costs[parents] + graph.costs[edges]
-    order = np.lexsort((totals, heads))
-    cheapest = order[np.diff(heads[order], prepend=-1) != 0]
-    return heads[cheapest], totals[cheapest], parents[cheapest]
+    reached, slots = np.unique(graph.heads[edges], return_inverse=True)
+    totals, least = costs[parents] + graph.costs[edges], np.full(len(reached), np.inf)
+    np.minimum.at(least, slots, totals)
+    is_least, best_parents = totals == least[slots], np.empty(len(reached), np.int64)
+    best_parents[slots[is_least]] = parents[is_least]
+    return reached, least, best_parents

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hextrail.operators.joins import lookup_side
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the lowest 33 bits.
 _PLACE_BITS = 33
@@ -54,7 +54,7 @@ class RandomOrder:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self._bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
         self._drawn, self._key = drawn, key
-        self._draws = checkpoint(rows.select(drawn.alias("drawn"), F.col(key).alias("key")))
+        self._draws = rows.select(drawn.alias("drawn"), F.col(key).alias("key"))
         self._starts = _bucket_starts(self._draws, self._bucket(F.col("drawn")))
 
     @property

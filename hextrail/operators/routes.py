@@ -11,7 +11,7 @@ from hextrail.operators.joins import lookup_side
 from hextrail.operators.paths import ANY_LENGTH, PATH_KEY, cheapest_paths
 from hextrail.operators.tracks import instant_in_gap, interpolate_gaps
 from hextrail.operators.trip_shapes import find_jumps
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 # Spikes and lost points leave rare but very long moves in a corpus. Each cell that a move skips
 # costs more than an ordinary move does, so that those are never taken as short cuts.

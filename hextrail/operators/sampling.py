@@ -12,6 +12,7 @@ from hextrail.functions.arrays import pad_right
 from hextrail.functions.draws import DEFAULT_SEED, draw
 from hextrail.functions.numbers import whole_quotient
 from hextrail.operators.ranking import RandomOrder
+from hextrail.scratch import checkpoint
 
 TRAIN, EVAL, TEST = "train", "eval", "test"
 
@@ -38,7 +39,7 @@ def assign_splits(
 
     The two borders are found on the keys alone; the rows themselves are not shuffled.
     """
-    order = RandomOrder(rows, draw(seed, "split", key), key)
+    order = RandomOrder(checkpoint(rows.select(key)), draw(seed, "split", key), key)
     n_holdout = math.ceil(order.size * holdout_share)
     n_test = math.ceil(n_holdout * test_share)
     in_test, in_holdout = order.among_first(n_test, n_holdout)

@@ -10,7 +10,7 @@ from hextrail.functions.tokens import is_cell_id, sequence_text
 from hextrail.operators.corpus import token_positions, with_tokens
 from hextrail.operators.joins import fits_broadcast, lookup_side
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint, stored
+from hextrail.scratch import checkpoint, stored
 
 _SHORTEST_SUBROUTE = 3
 _FIRST_PASS_LENGTH = 6

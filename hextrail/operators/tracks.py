@@ -14,7 +14,7 @@ from hextrail.functions.polylines import is_on_earth, point_text
 from hextrail.functions.tokens import sequence_text
 from hextrail.operators.joins import lookup_side
 from hextrail.operators.ranking import percentiles_from_counts
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 # A silence of more than 30 seconds is a gap; one of more than ten minutes is too long to fill.
 GAP_SECONDS = 30

@@ -13,7 +13,7 @@ from hextrail.functions.tokens import SPECIAL_TOKENS, UNKNOWN_ID
 from hextrail.operators.joins import for_each, with_all_settings, with_group_total
 from hextrail.operators.trips import count_cells, trip_points
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 SWEPT_RESOLUTIONS = (7, 8, 9, 10, 11)
 

@@ -12,7 +12,7 @@ from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
 from hextrail.functions.tokens import MASK_TOKEN, sequence_text
 from hextrail.operators.ranking import percentiles_from_counts
 from hextrail.operators.trips import trip_points
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 # 750 metres from one point to the next is 180 km/h.
 SPIKE_METRES = 750.0

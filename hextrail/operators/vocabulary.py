@@ -18,7 +18,7 @@ from hextrail.functions.tokens import (
 )
 from hextrail.operators.joins import broadcast_limit
 from hextrail.operators.ranking import number_in_order
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 
 # A vocabulary of up to this many tokens is sent along with the plan, as a constant.
 _MAX_INLINE_TOKENS = 100_000

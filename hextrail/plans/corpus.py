@@ -13,8 +13,8 @@ from hextrail.operators.sampling import assign_splits, deal_batches, pad_to_batc
 from hextrail.operators.sketches import heavy_triples
 from hextrail.operators.subroutes import shared_subroutes
 from hextrail.plans.inputs import corpus, encoded_corpus, saved_vocabulary
+from hextrail.scratch import new_folder
 from hextrail.sources import files
-from hextrail.sources.scratch import new_folder
 from hextrail.sources.splits import write_splits
 
 

@@ -21,7 +21,8 @@ WHERE elapsed < duration_s
 SIGNAL_LOSS_BY_CELL = f"""
 WITH {TRACKS},
 usual AS (
-    SELECT trip_id, list(duration_s ORDER BY duration_s)[(count(*) + 1) // 2] AS usual_s FROM track_hops GROUP BY trip_id)
+    SELECT trip_id, list(duration_s ORDER BY duration_s)[(count(*) + 1) // 2] AS usual_s
+    FROM track_hops GROUP BY trip_id)
 SELECT cell, count(*) AS n_hops, count(*) FILTER (is_loss) AS n_losses, n_losses / n_hops AS loss_share,
        sum(duration_s) FILTER (is_loss) AS lost_seconds, count(DISTINCT taxi_id) FILTER (is_loss) AS n_taxis
 FROM (SELECT *, duration_s > 2 * usual_s AS is_loss FROM track_hops JOIN usual USING (trip_id))

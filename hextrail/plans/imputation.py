@@ -10,8 +10,8 @@ from hextrail.operators.corpus import count_pairs
 from hextrail.operators.masking import enclosed_spans, encode_requests
 from hextrail.operators.routes import decode_spans, densify
 from hextrail.operators.subroutes import fill_from_history
-from hextrail.plans.inputs import corpus, distinct_valid_trips, encoded_corpus, requests, saved_vocabulary
-from hextrail.sources.scratch import new_folder, stored
+from hextrail.plans.inputs import corpus, distinct_valid_trips, encoded_corpus, output_path, requests, saved_vocabulary
+from hextrail.scratch import stored
 
 
 def _known_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def impute_masked(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Store each request with every mask replaced by its likeliest cell."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)
     filled = fill_requests(ContextModel.fit(examples), vocabulary, requests(spark, tables_dir))
-    return stored(filled, f"{output_dir or new_folder(spark, 'imputed')}/filled_sequences")
+    return stored(filled, output_path(spark, output_dir, "filled_sequences"))
 
 
 def fill_masks_stepwise(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,4 +64,4 @@ def decode_mask_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def densify_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each trip with the likeliest chain of cells inserted wherever it skips some."""
     dense = densify(distinct_valid_trips(spark, tables_dir), _known_pairs(spark, tables_dir))
-    return stored(dense, f"{output_dir or new_folder(spark, 'dense')}/dense_sequences")
+    return stored(dense, output_path(spark, output_dir, "dense_sequences"))

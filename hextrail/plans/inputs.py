@@ -1,13 +1,19 @@
-"""The inputs that several plans start from."""
+"""The inputs that several plans start from, and where their outputs go."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hextrail.operators.tracks import track_hops, track_points
 from hextrail.operators.trips import valid_trips
 from hextrail.operators.vocabulary import Vocabulary
+from hextrail.scratch import new_folder
 from hextrail.sources.tables import Tables
 
 
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """``name`` below ``output_dir``, or without one a new folder in the shared scratch space."""
+    return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
+
+
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).read("trips")
 

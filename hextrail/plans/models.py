@@ -19,8 +19,8 @@ from hextrail.operators.masking import hide_id, random_position
 from hextrail.operators.metrics import weighted_metrics
 from hextrail.operators.sampling import TRAIN, assign_splits
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.plans.inputs import corpus, distinct_valid_trips, encoded_corpus, saved_vocabulary
-from hextrail.sources.scratch import new_folder, stored
+from hextrail.plans.inputs import corpus, distinct_valid_trips, encoded_corpus, output_path, saved_vocabulary
+from hextrail.scratch import new_folder, stored
 
 
 def _fit_and_reload(kind: str, examples: DataFrame, vocabulary: Vocabulary, output_dir: str | None) -> StorableModel:
@@ -93,7 +93,7 @@ def learn_cell_embeddings(spark: SparkSession, tables_dir: str, output_dir: str
     """Learn and store a vector for each cell from the company that it keeps in trips."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)
     vectors = vocabulary.decode(learn_embeddings(examples), "token_id", "cell").select("cell", "n_tokens", "embedding")
-    return stored(vectors, f"{output_dir or new_folder(spark, 'embeddings')}/embeddings")
+    return stored(vectors, output_path(spark, output_dir, "embeddings"))
 
 
 def restore_thinned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def tune_context_model(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Try context widths and least evidence on held-out sequences, and save the best model."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)
     report, best = studies.tune(examples)
-    save_model(best, vocabulary, f"{output_dir or new_folder(spark, 'model')}/model")
+    save_model(best, vocabulary, output_path(spark, output_dir, "model"))
     return report
 
 

@@ -56,7 +56,8 @@ GROUP BY first_level, min_total
 
 BASELINE_ACCURACY = f"""
 WITH {TOKENS},
-commonest AS (SELECT token_id FROM tokens WHERE token_id >= 5 GROUP BY token_id ORDER BY count(*) DESC, token_id LIMIT 1),
+commonest AS (
+    SELECT token_id FROM tokens WHERE token_id >= 5 GROUP BY token_id ORDER BY count(*) DESC, token_id LIMIT 1),
 guessed AS (
     SELECT seq_id, token_id, unnest(['previous', 'next', 'commonest']) AS baseline, unnest(guesses) AS guess_id
     FROM (SELECT *, [lag(token_id) OVER w, lead(token_id) OVER w, (SELECT * FROM commonest)] AS guesses

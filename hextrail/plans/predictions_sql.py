@@ -12,7 +12,8 @@ FROM log LEFT JOIN saved_vocab l ON l.token_id = label_id LEFT JOIN saved_vocab
 PER_CLASS_METRICS = f"""
 WITH {LOG},
 labels AS (
-    SELECT model_name, label_id AS token_id, count(*) AS support, count(*) FILTER (is_right) AS hits FROM log GROUP BY ALL),
+    SELECT model_name, label_id AS token_id, count(*) AS support, count(*) FILTER (is_right) AS hits
+    FROM log GROUP BY ALL),
 guesses AS (SELECT model_name, pred_id AS token_id, count(*) AS guessed FROM log WHERE pred_id IS NOT NULL GROUP BY ALL)
 SELECT model_name, token_id, coalesce(token, '[UNK]') AS token, coalesce(support, 0) AS n_labelled,
        coalesce(guessed, 0) AS n_predicted, coalesce(hits, 0) AS n_correct,
@@ -47,7 +48,8 @@ located AS (
 
 TOP_CONFUSIONS = f"""
 WITH {_LOG_WITH_CELLS}
-SELECT model_name, (row_number() OVER (PARTITION BY model_name ORDER BY count(*) DESC, label_id, pred_id))::INT AS rank_no,
+SELECT model_name,
+       (row_number() OVER (PARTITION BY model_name ORDER BY count(*) DESC, label_id, pred_id))::INT AS rank_no,
        label_cell, pred_cell, count(*) AS n_errors, n_steps, count(*) / n_labelled AS label_share
 FROM located WHERE label_cell <> pred_cell
 GROUP BY model_name, label_id, pred_id, label_cell, pred_cell, n_steps, n_labelled
@@ -80,7 +82,8 @@ WITH {LOG}
 SELECT model_name, score_bin, count(*) AS n_scored, avg(score) AS mean_score, avg(is_right::INT) AS accuracy,
        sum(count(*)) OVER accepted / sum(count(*)) OVER (PARTITION BY model_name) AS accepted_share,
        sum(sum(is_right::INT)) OVER accepted / sum(count(*)) OVER accepted AS accepted_accuracy
-FROM (SELECT *, least(floor(10 * score), 9)::INT AS score_bin FROM log WHERE pred_id IS NOT NULL AND score BETWEEN 0 AND 1)
+FROM (SELECT *, least(floor(10 * score), 9)::INT AS score_bin
+      FROM log WHERE pred_id IS NOT NULL AND score BETWEEN 0 AND 1)
 GROUP BY model_name, score_bin
 WINDOW accepted AS (PARTITION BY model_name ORDER BY score_bin DESC)
 """

@@ -1,6 +1,6 @@
 """Plans that export tables into a workspace, as the files that the stages exchange, and run the stages.
 
-``output_dir`` is the workspace, so the command line can carry on from any of them.
+``output_dir`` is the workspace, so the command line can carry on with the next stage.
 """
 
 from typing import Any
@@ -11,15 +11,18 @@ from pyspark.sql.types import StructType
 
 from hextrail.functions.tokens import TRAINING_LENGTH, has_tokens
 from hextrail.jobs.runner import ALL, EVALUATION, PREPROCESSING, PRETRAINING, run
+from hextrail.jobs.stages import read_predictions
 from hextrail.jobs.workspace import Workspace
 from hextrail.models.base import predict
 from hextrail.models.store import load_model
 from hextrail.operators.masking import hide_id
 from hextrail.operators.metrics import METRIC_NAMES
 from hextrail.operators.sampling import EVAL, TEST, assign_splits
-from hextrail.plans.inputs import corpus, raw_trips, saved_vocabulary
+from hextrail.operators.trips import count_cells
+from hextrail.operators.vocabulary import Vocabulary
+from hextrail.plans.inputs import corpus, raw_trips, saved_vocabulary, valid_rows
+from hextrail.scratch import new_folder
 from hextrail.sources import csv_files
-from hextrail.sources.scratch import new_folder
 from hextrail.sources.splits import read_splits, write_splits
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
 
@@ -28,12 +31,12 @@ _SPLIT_FIGURES = "n_train bigint, n_eval bigint, n_test bigint"
 _METRIC_FIGURES = ", ".join(f"{name} double" for name in METRIC_NAMES)
 
 
-def _workspace(spark: SparkSession, output_dir: str | None) -> Workspace:
-    return Workspace(spark, output_dir or new_folder(spark, "workspace"))
+def _workspace(spark: SparkSession, output_dir: str | None, trips: str | None = None) -> Workspace:
+    return Workspace(spark, output_dir or new_folder(spark, "workspace"), trips)
 
 
 def _workspace_with_trips(spark: SparkSession, tables_dir: str, output_dir: str | None) -> Workspace:
-    workspace = _workspace(spark, output_dir)
+    workspace = _workspace(spark, output_dir, trips=new_folder(spark, "trips"))
     csv_files.write_csv(raw_trips(spark, tables_dir), workspace.trips)
     return workspace
 
@@ -67,9 +70,9 @@ def read_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def vocab_store(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the saved vocabulary as one JSON object; the tokens and ids that loading it gives."""
+    """Write the export's vocabulary as one JSON object; the tokens and ids that loading it gives."""
     path = _workspace(spark, output_dir).vocabulary
-    write_vocab_json(saved_vocabulary(spark, tables_dir), path)
+    write_vocab_json(Vocabulary.build(count_cells(valid_rows(spark, tables_dir))), path)
     return read_vocab_json(spark, path).table
 
 
@@ -122,7 +125,7 @@ def _evaluated(spark: SparkSession, tables_dir: str, output_dir: str | None) ->
 def evaluate(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run training and evaluation on the corpus; the cell imputed for each test sequence."""
     workspace, _ = _evaluated(spark, tables_dir, output_dir)
-    return spark.read.parquet(workspace.predictions).withColumn("seq_id", F.col("seq_id").cast("bigint"))
+    return read_predictions(workspace).withColumn("seq_id", F.col("seq_id").cast("bigint"))
 
 
 def evaluate_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 CSV files hold one record per line, so line breaks inside a value come back as tabs.
 """
 
+from hextrail.plans.trips_sql import BUILD_VOCAB
+
 _ON_ONE_LINE = "translate({0}, chr(10) || chr(13), chr(9) || chr(9)) AS {0}"
 
 TRIP_POLYLINES = f"SELECT trip_id, {_ON_ONE_LINE.format('polyline')} FROM trips"
@@ -11,4 +13,4 @@ ALL_SEQUENCES = f"SELECT seq_id, {_ON_ONE_LINE.format('trajectory_sequence')} FR
 
 SEQUENCES_WITH_TOKENS = f"{ALL_SEQUENCES} WHERE trajectory_sequence <> ''"
 
-SAVED_VOCABULARY = "SELECT token, token_id FROM saved_vocab"
+EXPORT_VOCABULARY = f"SELECT token, token_id FROM ({BUILD_VOCAB})"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hextrail.models.context import ContextModel
 from hextrail.models.store import save_model
 from hextrail.plans.inputs import encoded_corpus, saved_vocabulary
-from hextrail.sources.scratch import new_folder
+from hextrail.scratch import new_folder
 from hextrail.sources.tables import Tables
 from hextrail.streaming.models import context_model_job, fill_masks_job, prediction_metrics_job
 from hextrail.streaming.pings import cell_counts_job, sessions_job, track_gaps_job, unknown_cells_job

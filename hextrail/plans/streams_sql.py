@@ -20,7 +20,8 @@ TAXI_SESSIONS = f"""
 WITH {PINGS},
 marked AS (
     SELECT *, ts > lag(ts) OVER (PARTITION BY taxi_id ORDER BY ts) + INTERVAL 300 SECONDS AS opens_session FROM pings)
-SELECT taxi_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_pings, count(*) FILTER (NOT is_usable) AS n_unusable
+SELECT taxi_id, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS n_pings,
+       count(*) FILTER (NOT is_usable) AS n_unusable
 FROM (SELECT *, count(*) FILTER (opens_session) OVER (PARTITION BY taxi_id ORDER BY ts) AS session_no FROM marked)
 GROUP BY taxi_id, session_no
 """

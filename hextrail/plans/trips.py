@@ -14,8 +14,8 @@ from hextrail.operators.components import cell_components
 from hextrail.operators.corpus import count_tokens
 from hextrail.operators.trips import cell_visits, count_cells, parse_trips, trip_points, with_sequence, with_unique_key
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.plans.inputs import corpus, distinct_valid_trips, raw_trips, saved_vocabulary, valid_rows
-from hextrail.sources.scratch import new_folder, stored
+from hextrail.plans.inputs import corpus, distinct_valid_trips, output_path, raw_trips, saved_vocabulary, valid_rows
+from hextrail.scratch import new_folder, stored
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import Tables
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
@@ -88,7 +88,7 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_vocab(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the special tokens and every visited cell a dense id, and save that as a table."""
     vocabulary = Vocabulary.build(cell_counts(spark, tables_dir))
-    saved = stored(vocabulary.table, f"{output_dir or new_folder(spark, 'vocab')}/vocabulary")
+    saved = stored(vocabulary.table, output_path(spark, output_dir, "vocabulary"))
     return saved.withColumn("is_special", ~is_cell_id("token_id"))
 
 
@@ -129,7 +129,7 @@ def approx_vocab_growth(spark: SparkSession, tables_dir: str, output_dir: str |
 
     The daily sketches are added to those in ``output_dir``, so a new day needs no older trips.
     """
-    table = StoredTable(spark, f"{output_dir or new_folder(spark, 'growth')}/sketches", sketches.DAILY_SKETCH_SCHEMA)
+    table = StoredTable(spark, output_path(spark, output_dir, "sketches"), sketches.DAILY_SKETCH_SCHEMA)
     table.commit(table.next_version(), sketches.daily_cell_sketches(valid_rows(spark, tables_dir)))
     return sketches.cell_growth(table.read())
 

@@ -153,7 +153,8 @@ WITH lines AS (
                   [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
                    FOR field IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
     FROM trip_csv_lines WHERE file_name LIKE '%.csv'),
-headers AS (SELECT file_name, line_text AS header, [lower(name) FOR name IN fields] AS names FROM lines WHERE line_no = 1),
+headers AS (
+    SELECT file_name, line_text AS header, [lower(name) FOR name IN fields] AS names FROM lines WHERE line_no = 1),
 records AS (
     SELECT file_name, line_no, coalesce(len(fields) = len(names), false) AS is_well_formed,
            if(is_well_formed, fields[list_position(names, 'trip_id')], NULL) AS given_id,

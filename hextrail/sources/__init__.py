@@ -1 +1 @@
-"""Reading and writing: input tables, exchange files, stored tables and shared scratch space."""
+"""Reading and writing: input tables, exchange files and stored tables."""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hextrail.operators.joins import lookup_side
+from hextrail.scratch import checkpoint
 from hextrail.sources import files
-from hextrail.sources.scratch import checkpoint
 
 # RFC 4180: quotes are doubled, and white space belongs to the field.
 _DIALECT = {
@@ -27,8 +27,8 @@ _ONLY_CSV = {"pathGlobFilter": "*.csv"}
 _READ_OPTIONS = {**_DIALECT, **_ONLY_CSV, "nullValue": "\0"}
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Overwrite ``folder`` with headed CSV parts, and return the rows as they are in those.
+def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a folder of headed CSV parts, and return the rows as they are in those.
 
     Line breaks inside a value become tabs. Both are plain white space in polylines and sequences,
     and files with one record per line can be split between tasks.
@@ -38,7 +38,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
         for name, kind in rows.dtypes
         if kind == "string"
     }
-    rows.withColumns(on_one_line).write.options(**_DIALECT).csv(folder, mode="overwrite")
+    rows.withColumns(on_one_line).write.options(**_DIALECT).csv(folder, mode=mode)
     return read_written_csv(rows.sparkSession, folder, rows.schema)
 
 

@@ -1,8 +1,10 @@
-"""Small files and folder listings on whatever file system the session uses."""
+"""Small files, folder listings and editions of a result, on whatever file system the session uses."""
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -69,3 +71,34 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
+
+
+class Editions:
+    """A result that is made again and again, each time in a new folder that ``current.json`` then names.
+
+    The edition before stays readable while the next is written, and if that is stopped. With
+    ``keep``, this object removes all but that many of the editions that it made itself.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, keep: int | None = None):
+        self._spark, self._folder, self._keep = spark, folder, keep
+        self._pointer = f"{folder}/current.json"
+        self._made_here: list[str] = []
+
+    def exists(self) -> bool:
+        return exists(self._spark, self._pointer)
+
+    def current(self, what: str = "result") -> str:
+        """The folder of the latest finished edition, or a ``FileNotFoundError`` that names ``what``."""
+        return f"{self._folder}/{read_json(self._spark, require(self._spark, self._pointer, what))}"
+
+    @contextmanager
+    def new(self) -> Iterator[str]:
+        """A folder to write to, which becomes the current edition if the block ends without an error."""
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        yield f"{self._folder}/{name}"
+        write_json(self._spark, self._pointer, name)
+        self._made_here.append(f"{self._folder}/{name}")
+        if self._keep is not None and len(self._made_here) > self._keep:
+            file_system, oldest = _resolve(self._spark, self._made_here.pop(0))
+            file_system.delete(oldest, True)

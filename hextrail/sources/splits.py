@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hextrail.sources import files
-from hextrail.sources.scratch import stored
+from hextrail.scratch import stored
+from hextrail.sources.files import Editions
 
 _SCHEMA = "seq_id string, trajectory_sequence string, split_name string"
 
 
 def write_splits(sequences: DataFrame, folder: str) -> DataFrame:
-    """Store sequences under their ``split_name``, unmasked, and return the stored rows.
+    """Store sequences by ``split_name``, unmasked, as the folder's new edition, and return those rows.
 
     ``seq_id`` is stored as text, since sequences that came without one have a digest for it.
     """
     rows = sequences.select(F.col("seq_id").cast("string"), "trajectory_sequence", "split_name")
-    return stored(rows, folder, partition_by="split_name")
+    with Editions(rows.sparkSession, folder).new() as path:
+        return stored(rows, path, partition_by="split_name")
 
 
 def read_splits(spark: SparkSession, folder: str, *names: str) -> DataFrame:
     """The named splits, or all of them. A split may be empty."""
-    rows = spark.read.schema(_SCHEMA).parquet(files.require(spark, folder, "saved splits"))
+    rows = spark.read.schema(_SCHEMA).parquet(Editions(spark, folder).current("saved splits"))
     return rows.where(F.col("split_name").isin(*names)) if names else rows

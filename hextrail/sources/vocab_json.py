@@ -8,8 +8,8 @@ from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.operators.vocabulary import Vocabulary
+from hextrail.scratch import checkpoint
 from hextrail.sources import files
-from hextrail.sources.scratch import checkpoint
 
 _ENTRIES_PER_WRITE = 10_000
 _ESCAPED_COMMA = r"\u002c"

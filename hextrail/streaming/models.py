@@ -9,7 +9,7 @@ from hextrail.models.context import neighbourhoods
 from hextrail.models.store import load_model
 from hextrail.operators.metrics import is_right
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import IDENTITY
 from hextrail.streaming.runtime import StreamJob

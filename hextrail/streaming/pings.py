@@ -9,7 +9,7 @@ from hextrail.operators.intervals import to_intervals, unite_intervals
 from hextrail.operators.ranking import top_per_group
 from hextrail.operators.tracks import GAP_SECONDS, is_usable, track_pings
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import IDENTITY
 from hextrail.streaming.runtime import StreamJob

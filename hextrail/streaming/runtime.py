@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hextrail.sources import files
+from hextrail.sources.files import Editions
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import SCHEMAS, Tables
 
+_MAX_FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -47,15 +49,17 @@ class StreamJob:
 
 
 def replay(tables: Tables, name: str, folder: str, n_batches: int = 3) -> DataFrame:
-    """A table as a stream of about ``n_batches`` batches, to backfill a job from history.
+    """A table as a stream of about ``n_batches`` batches, or more if it is huge, to backfill a job.
 
     A table of enough files is streamed from where it lies. Another is first cut up below ``folder``.
     """
     spark, path, rows = tables.spark, tables.path(name), tables.scan(name)
-    if len(rows.inputFiles()) < n_batches:
-        path = f"{folder}/replay"
-        if not files.exists(spark, f"{path}/_SUCCESS"):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(path, mode="overwrite")
-        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    files_per_batch = math.ceil(len(rows.inputFiles()) / n_batches)
+    n_files = len(rows.inputFiles())
+    if n_files < n_batches:
+        pieces = Editions(spark, f"{folder}/replay")
+        if not pieces.exists():
+            with pieces.new() as draft:
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(draft)
+        path = pieces.current()
+    files_per_batch = min(max(1, n_files // n_batches), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

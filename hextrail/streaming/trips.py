@@ -9,7 +9,7 @@ from hextrail.functions.polylines import INVALID
 from hextrail.functions.tokens import TRAINING_LENGTH, UNKNOWN_ID
 from hextrail.operators.trips import parse_trips, with_sequence
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.sources.scratch import checkpoint
+from hextrail.scratch import checkpoint
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import IDENTITY, SCHEMAS
 from hextrail.streaming.runtime import StreamJob

@@ -23,7 +23,7 @@ SQL_OF = {
     stages.read_trips_csv: stages_sql.TRIP_POLYLINES,
     stages.write_sequences: stages_sql.ALL_SEQUENCES,
     stages.read_sequences: stages_sql.SEQUENCES_WITH_TOKENS,
-    stages.vocab_store: stages_sql.SAVED_VOCABULARY,
+    stages.vocab_store: stages_sql.EXPORT_VOCABULARY,
     stages.preprocess_trips: trips_sql.CELLS_TO_SEQUENCE,
     trips.parse_polylines: trips_sql.PARSE_POLYLINES,
     trips.drop_empty_trips: trips_sql.DROP_EMPTY_TRIPS,

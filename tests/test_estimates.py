@@ -18,7 +18,8 @@ def _assert_growth_is_close(rows, tables: str) -> None:
     days = sql_rows(
         tables,
         f"""WITH {trip_points(DISTINCT_TRIPS, "[9, 11, 13]")}
-        SELECT resolution, start_ts::DATE, list(cell) FROM points WHERE start_ts IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""",
+        SELECT resolution, start_ts::DATE, list(cell)
+        FROM points WHERE start_ts IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2""",
     )
     seen = defaultdict(set)
     for row, (resolution, day, cells) in zip(sorted(rows), days, strict=True):
@@ -58,9 +59,8 @@ def test_quantiles_are_close_in_rank(spark, tables):
 @pytest.mark.parametrize("folder", ["awkward_tables", "large_tables"])
 def test_all_heavy_triples_and_no_light_ones_are_reported(spark, request, folder):
     tables = request.getfixturevalue(folder)
-    exact = Counter(
-        tuple(tokens[pos : pos + 3]) for tokens in brute_force.sequences(tables).values() for pos in range(len(tokens) - 2)
-    )
+    texts = brute_force.sequences(tables).values()
+    exact = Counter(tuple(tokens[pos : pos + 3]) for tokens in texts for pos in range(len(tokens) - 2))
     total = exact.total()
     reported = {row[:3]: row for row in corpus.approx_heavy_contexts(spark, tables).collect()}
     assert {triple for triple, n in exact.items() if n >= total / 1000} <= reported.keys()

@@ -43,15 +43,15 @@ def test_the_tuned_model_is_saved_with_its_settings_and_scores_as_reported(spark
     assert (model.first_level, model.min_total) == (best.first_level, best.min_total) != (0, 1)
 
     examples, _ = inputs.encoded_corpus(spark, awkward_tables)
-    held_out = examples.where(is_held_out("seq_id")).withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1))
-    ids = brute_force.encoded(awkward_tables)
-    assert best.n_correct == sum(row.pred_id == ids[row.seq_id][row.mask_pos] for row in predict(model, held_out).collect())
+    everywhere = examples.withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1))
+    rows, ids = predict(model, everywhere.where(is_held_out("seq_id"))).collect(), brute_force.encoded(awkward_tables)
+    assert best.n_correct == sum(row.pred_id == ids[row.seq_id][row.mask_pos] for row in rows)
 
 
 def test_embeddings_put_neighbouring_cells_close_together(spark, city_tables, tmp_path):
     rows = models.learn_cell_embeddings(spark, city_tables, str(tmp_path)).collect()
-    known = brute_force.known_cells(city_tables)
-    counts = Counter(token for tokens in brute_force.sequences(city_tables).values() for token in tokens if token in known)
+    known, texts = brute_force.known_cells(city_tables), brute_force.sequences(city_tables).values()
+    counts = Counter(token for tokens in texts for token in tokens if token in known)
     assert {row.cell: row.n_tokens for row in rows} == counts
     assert spark.read.parquet(f"{tmp_path}/embeddings").count() == len(counts)
 

@@ -38,7 +38,8 @@ def test_gradients_match_finite_differences(network):
 
     weights = _shaken_weights(network)
     nudges = np.eye(len(weights)) * 1e-5
-    slopes = [(loss_and_gradient(weights + nudge)[0] - loss_and_gradient(weights - nudge)[0]) / 2e-5 for nudge in nudges]
+    above, below = (np.array([loss_and_gradient(weights + sign * nudge)[0] for nudge in nudges]) for sign in (1, -1))
+    slopes = (above - below) / 2e-5
     assert np.allclose(loss_and_gradient(weights)[1], slopes, atol=1e-6)
 
 
@@ -89,7 +90,7 @@ def test_a_stopped_training_resumes_to_the_same_weights(spark, awkward_tables, t
     assert attempts == [0, 1, 2, 3, 3]
     assert resumed_history == history
     assert np.array_equal(resumed.weights(), unstopped.weights())
-    assert len(list((tmp_path / "stopped").iterdir())) == 2
+    assert len(list(tmp_path.glob("unstopped/*/progress.json"))) == 2
 
     train(network, examples.where("seq_id > 55"), vocabulary, replace(recipe, epochs=1), f"{tmp_path}/stopped")
     assert attempts[-1] == 0, "saves of another training must not be resumed"
@@ -98,7 +99,7 @@ def test_a_stopped_training_resumes_to_the_same_weights(spark, awkward_tables, t
 def test_a_small_transformer_learns_and_survives_saving(spark, awkward_tables, tmp_path):
     vocabulary = inputs.saved_vocabulary(spark, awkward_tables)
     # Made-up trips that each stand in one cell, so a hidden cell can be read off any other position.
-    examples = spark.range(2000).select(F.col("id").alias("seq_id"), F.array_repeat(F.col("id") % 10 + 5, 8).alias("ids"))
+    examples = spark.range(2000).toDF("seq_id").withColumn("ids", F.array_repeat(F.col("seq_id") % 10 + 5, 8))
     network = Roberta(vocabulary.size, n_layers=1, width=16, n_heads=2, n_positions=16)
     recipe = Recipe(epochs=2, learning_rate=0.01, min_steps=60, max_steps=500, batch_size=16)
     model, history = train(network, examples, vocabulary, recipe, f"{tmp_path}/training")
@@ -114,7 +115,8 @@ def test_the_full_size_transformer_is_trained_and_saved(spark, awkward_tables, t
     rows = models.pretrain_transformer(spark, awkward_tables, str(tmp_path)).collect()
     ids = brute_force.encoded(awkward_tables)
     assert sorted(row.split_name for row in rows) == ["eval"] * 4 + ["test"] * 2
-    assert all(row.label_id == ids[row.seq_id][row.mask_pos] and row.pred_id >= 5 and 0 < row.score <= 1 for row in rows)
+    assert all(row.label_id == ids[row.seq_id][row.mask_pos] for row in rows)
+    assert all(row.pred_id >= 5 and 0 < row.score <= 1 for row in rows)
     model, vocabulary = load_model(spark, f"{tmp_path}/model", "bert")
     assert model.network == Bert(vocabulary.size, n_layers=6, width=768, n_heads=12, n_positions=512)
 
@@ -131,7 +133,8 @@ def _encoder_answers(tables: str) -> list[tuple]:
     for request_id, ids in brute_force.encoded(tables, brute_force.requests(tables)).items():
         for pos in (pos for pos, token_id in enumerate(ids[:500]) if token_id == 4):
             ranked, chances = apply(ids[:500], pos)
-            answers += [(request_id, pos, n, tokens[best], float(chances[best])) for n, best in enumerate(ranked[:5], 1)]
+            for rank_no, best in enumerate(ranked[:5], 1):
+                answers.append((request_id, pos, rank_no, tokens[best], float(chances[best])))
     return answers
 
 
@@ -152,7 +155,8 @@ def test_an_outside_model_is_scored_in_padded_batches(spark, awkward_tables):
 
     vocabulary = inputs.saved_vocabulary(spark, awkward_tables)
     ranked = rank_cells(ExternalModel(lambda: logits, batch_size=8), vocabulary, inputs.requests(spark, awkward_tables))
-    assert_same_rows(ranked.select("request_id", "mask_pos", "rank_no", "cell", "score"), _encoder_answers(awkward_tables))
+    answers = ranked.select("request_id", "mask_pos", "rank_no", "cell", "score")
+    assert_same_rows(answers, _encoder_answers(awkward_tables))
 
 
 def test_the_saved_encoder_is_measured_on_every_sequence(spark, tables):
@@ -163,7 +167,8 @@ def test_the_saved_encoder_is_measured_on_every_sequence(spark, tables):
         labels.append(ids[pos])
         ids[pos] = 4
         predictions.append(apply(ids, pos)[0][0])
-    assert_same_rows(models.evaluate_saved_encoder(spark, tables), [(len(labels), *brute_force.metrics(labels, predictions))])
+    expected = (len(labels), *brute_force.metrics(labels, predictions))
+    assert_same_rows(models.evaluate_saved_encoder(spark, tables), [expected])
 
 
 @pytest.mark.parametrize(
@@ -177,7 +182,8 @@ def test_the_saved_encoder_is_measured_on_every_sequence(spark, tables):
     ],
 )
 def test_encoder_weights_that_do_not_fit_are_rejected(spark, awkward_tables, table, damage):
-    rows = {name: Tables(spark, awkward_tables).read(name) for name in ("encoder_tokens", "encoder_matrices", "saved_vocab")}
+    folder = Tables(spark, awkward_tables)
+    rows = {name: folder.read(name) for name in ("encoder_tokens", "encoder_matrices", "saved_vocab")}
     rows[table] = damage(rows[table])
     with pytest.raises(ValueError, match="embedding|Matrix"):
         SavedEncoder(rows["encoder_tokens"], rows["encoder_matrices"]).checked_against(Vocabulary(rows["saved_vocab"]))

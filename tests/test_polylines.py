@@ -7,8 +7,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from hextrail.operators.trips import parse_trips, valid_trips, with_unique_key
+from hextrail.plans.trips import select_polyline
 from tests.awkward_tables import ODD_POLYLINES
-from tests.support import assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def _by_the_json_module(text: str | None) -> tuple[str, list | None]:
@@ -69,8 +70,8 @@ def test_strict_parsing_fails_on_invalid_but_not_on_empty_polylines(spark):
         parse_trips(_trips(spark, ["[[1]]"]), strict=True).collect()
 
 
-def test_derived_keys_are_unique_and_independent_of_row_order(spark):
-    texts = ["[]", "[]", None, None, "", "[[1,2]]", "[]"]
-    keyed = with_unique_key(_trips(spark, texts), "key")
-    assert len({row.key for row in keyed.collect()}) == len(texts)
-    assert_same_rows(keyed, with_unique_key(_trips(spark, texts[::-1]).repartition(3), "key"))
+def test_derived_keys_are_unique_and_independent_of_row_order(spark, awkward_tables):
+    keyed = select_polyline(spark, awkward_tables)
+    assert_matches_sql(keyed.drop("trip_key"), awkward_tables, "SELECT trip_id, polyline FROM trips")
+    assert keyed.select("trip_key").distinct().count() == keyed.count()
+    assert_same_rows(keyed, with_unique_key(keyed.drop("trip_key").repartition(3), "trip_key"))

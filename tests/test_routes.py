@@ -37,7 +37,7 @@ def test_both_searches_find_cheapest_paths(spark, request, by_joins, exact_lengt
         request.getfixturevalue("tiny_broadcasts")
     rng = random.Random(5)
     # Free cycles, a dead end, a cell that nothing leads to, and one that is not in the graph.
-    costs = {cell: {other: rng.choice([0.0, 0.5, 1.0, 4.0]) for other in rng.sample("abcdefg", 2)} for cell in "abcdefh"}
+    costs = {cell: {to: rng.choice([0.0, 0.5, 1.0, 4.0]) for to in rng.sample("abcdefg", 2)} for cell in "abcdefh"}
     edges = [(source, target, cost) for source, targets in costs.items() for target, cost in targets.items()]
     wanted = list(product("abcdefghz", "abcdefghz", [1, 2, 4] if exact_length else [1, 2, ANY_LENGTH]))
     paths = cheapest_paths(
@@ -75,7 +75,8 @@ def test_spans_get_the_likeliest_filling_of_their_length(spark, tables):
 
 
 def test_jumps_are_closed_by_cheapest_chains(spark, tables):
-    costs = brute_force.move_costs({pair: n for pair, n in _known_pairs(tables).items() if brute_force.steps(*pair) == 1})
+    moves = {pair: n for pair, n in _known_pairs(tables).items() if brute_force.steps(*pair) == 1}
+    costs = brute_force.move_costs(moves)
     plain, least_costs = dict(sql_rows(tables, CELLS_TO_SEQUENCE)), cache(partial(brute_force.least_costs, costs))
     rows = imputation.densify_trips(spark, tables).collect()
     assert sorted(row.trip_id for row in rows) == sorted(plain)
@@ -93,7 +94,8 @@ def test_jumps_are_closed_by_cheapest_chains(spark, tables):
             at = end
         closed = [cost for cost in chain_costs if cost is not None]
         assert dense[at:] == cells[-1:]
-        assert (row.n_jumps, row.n_closed, row.total_cost) == (len(chain_costs), len(closed), pytest.approx(sum(closed)))
+        assert (row.n_jumps, row.n_closed) == (len(chain_costs), len(closed))
+        assert row.total_cost == pytest.approx(sum(closed))
 
 
 def test_every_instant_of_a_gap_gets_a_point_and_tracks_are_stored_whole(spark, tables, tmp_path):

@@ -89,7 +89,7 @@ def test_each_split_is_stored_to_be_read_alone(spark, awkward_tables, tmp_path):
     assert sorted((row.seq_id, row.n_tokens) for row in rows) == sorted((key, len(s)) for key, s in sequences.items())
     assert files.read_json(spark, f"{tmp_path}/split_sizes.json") == {"n_train": 95, "n_eval": 4, "n_test": 2}
     in_test = {(str(row.seq_id), " ".join(sequences[row.seq_id])) for row in rows if row.split_name == "test"}
-    assert set(as_tuples(spark.read.parquet(f"{tmp_path}/splits/split_name=test"))) == in_test
+    assert set(as_tuples(spark.read.parquet(f"{tmp_path}/splits/*/split_name=test"))) == in_test
     assert read_splits(spark, f"{tmp_path}/splits", "test", "eval").count() == 6
 
 
@@ -112,7 +112,8 @@ def test_exported_batches_are_split_corrupted_and_padded(spark, tables, tmp_path
     sequences = brute_force.sequences(tables)
     by_split = {name: [row for row in rows if row.split_name == name] for name in ("train", "eval", "test")}
     n_held_out = math.ceil(len(sequences) / 20)
-    assert sorted((row.seq_id, row.n_ids) for row in rows) == sorted((k, min(len(s), 128)) for k, s in sequences.items())
+    lengths = sorted((key, min(len(tokens), 128)) for key, tokens in sequences.items())
+    assert sorted((row.seq_id, row.n_ids) for row in rows) == lengths
     assert (len(by_split["train"]), len(by_split["test"])) == (len(sequences) - n_held_out, math.ceil(n_held_out / 5))
     for name in ("train", "eval"):
         _assert_padded_batches(by_split[name], {"input_ids": 0, "labels": -100})

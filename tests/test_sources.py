@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from hextrail.functions.tokens import SPECIAL_TOKENS
 from hextrail.operators.vocabulary import Vocabulary
+from hextrail.scratch import shared_folder
 from hextrail.sources import files
 from hextrail.sources.csv_files import read_sequences_csv, read_trips_csv, read_upload_lines, write_csv
-from hextrail.sources.scratch import shared_folder
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
 from tests.support import as_tuples, assert_same_rows
@@ -49,7 +49,10 @@ def test_a_line_break_in_a_value_does_not_make_a_new_row(spark, tmp_path):
 
 
 def test_files_that_span_many_tasks_keep_their_header_and_line_numbers(spark, tmp_path):
-    uploads = {"a.csv": ["POLYLINE,TRIP_ID", "", *(f"[],{n}" for n in range(900))], "b.csv": ["trip_id,polyline", "900,[]"]}
+    uploads = {
+        "a.csv": ["POLYLINE,TRIP_ID", "", *(f"[],{n}" for n in range(900))],
+        "b.csv": ["trip_id,polyline", "900,[]"],
+    }
     for name, lines in uploads.items():
         (tmp_path / name).write_text("\n".join(lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -63,11 +66,12 @@ def test_files_that_span_many_tasks_keep_their_header_and_line_numbers(spark, tm
 
 def test_a_vocabulary_file_is_plain_json_in_both_directions(spark, tmp_path):
     entries = {**SPECIALS, "8928308280fffff": 9, '{"雨": 1}': 6, " ": 5}
-    (tmp_path / "vocab.txt").write_text(json.dumps(entries))
-    extended = read_vocab_json(spark, str(tmp_path / "vocab.txt")).extend(spark.createDataFrame([("a,b",), (" ",)], ["cell"]))
-    write_vocab_json(extended, str(tmp_path / "vocab.txt"))
-    assert json.loads((tmp_path / "vocab.txt").read_text()) == {**entries, "a,b": 10}
-    assert dict(read_vocab_json(spark, str(tmp_path / "vocab.txt")).entries()) == {**entries, "a,b": 10}
+    (tmp_path / "vocab.json").write_text(json.dumps(entries))
+    cells = spark.createDataFrame([("a,b",), (" ",)], ["cell"])
+    extended = read_vocab_json(spark, str(tmp_path / "vocab.json")).extend(cells)
+    write_vocab_json(extended, str(tmp_path / "vocab.json"))
+    assert json.loads((tmp_path / "vocab.json").read_text()) == {**entries, "a,b": 10}
+    assert dict(read_vocab_json(spark, str(tmp_path / "vocab.json")).entries()) == {**entries, "a,b": 10}
 
 
 @pytest.mark.parametrize(
@@ -93,7 +97,8 @@ def test_a_vocabulary_of_no_cells_still_has_the_specials(spark):
 def test_a_stored_table_upserts_deletes_and_compacts(spark, tmp_path):
     table, expected, versions = StoredTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_folders=3), {}, []
     assert table.read().count() == 0
-    for version, (written, deleted) in enumerate([((0, 5), (0, 0)), ((3, 7), (0, 4)), ((0, 1), (6, 9)), ((9, 9), (4, 5))] * 2):
+    id_ranges = [((0, 5), (0, 0)), ((3, 7), (0, 4)), ((0, 1), (6, 9)), ((9, 9), (4, 5))]
+    for version, (written, deleted) in enumerate(id_ranges * 2):
         table.commit(version, spark.range(*written).withColumn("value", F.lit(version)), spark.range(*deleted))
         expected = {key: value for key, value in expected.items() if key not in range(*deleted)}
         expected |= dict.fromkeys(range(*written), version)
@@ -119,6 +124,21 @@ def test_a_commit_happens_completely_and_once(spark, tmp_path, monkeypatch):
     assert_same_rows(table.read(), spark.range(4))
 
 
+def test_an_edition_counts_once_finished_and_only_own_ones_are_pruned(spark, tmp_path):
+    def write(editions: files.Editions, value: int) -> None:
+        with editions.new() as path:
+            files.write_json(spark, f"{path}/value.json", value)
+
+    write(files.Editions(spark, str(tmp_path)), 0)
+    editions = files.Editions(spark, str(tmp_path), keep=2)
+    for value in (1, 2, 3):
+        write(editions, value)
+    with pytest.raises(InterruptedError), editions.new():
+        raise InterruptedError
+    assert files.read_json(spark, f"{editions.current()}/value.json") == 3
+    assert sorted(json.loads(path.read_text()) for path in tmp_path.glob("*/value.json")) == [0, 2, 3]
+
+
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})

@@ -12,9 +12,9 @@ from hextrail.jobs import stages as stage_functions
 from hextrail.jobs.runner import run
 from hextrail.jobs.workspace import Settings, Workspace
 from hextrail.models.store import load_model
-from hextrail.plans import feed, stages
+from hextrail.plans import feed, inputs, stages
 from hextrail.plans.trips_sql import CELL_COUNTS, CELLS_TO_SEQUENCE, CORPUS_STATS
-from hextrail.sources.csv_files import read_sequences_csv
+from hextrail.sources.csv_files import read_sequences_csv, write_csv
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, sql_rows
 
@@ -53,8 +53,9 @@ def test_training_sees_only_the_beginnings_of_the_train_split(spark, large_table
 
 
 def test_evaluation_reports_the_metrics_of_its_written_predictions(spark, city_tables, tmp_path):
+    workspace = Workspace(spark, str(tmp_path))
     report = stages.evaluate_model(spark, city_tables, str(tmp_path)).first()
-    rows, ids = spark.read.parquet(f"{tmp_path}/predictions").collect(), brute_force.encoded(city_tables)
+    rows, ids = stage_functions.read_predictions(workspace).collect(), brute_force.encoded(city_tables)
     in_test = stages.holdout_store(spark, city_tables).collect()
     assert sorted(int(row.seq_id) for row in rows) == sorted(row.seq_id for row in in_test)
     assert all(row.mask_pos < 500 and row.label_id == ids[int(row.seq_id)][row.mask_pos] for row in rows)
@@ -62,7 +63,15 @@ def test_evaluation_reports_the_metrics_of_its_written_predictions(spark, city_t
     assert report == pytest.approx((len(rows), *metrics))
     assert json.loads((tmp_path / "reports/evaluation.json").read_text())["figures"]["accuracy"] == report.accuracy
     with pytest.raises(ValueError, match="kind 'context', not neural"):
-        run("evaluation", Workspace(spark, str(tmp_path)), Settings(model="neural"))
+        run("evaluation", workspace, Settings(model="neural"))
+
+
+def test_blank_and_odd_sequences_are_split_and_evaluated_like_any_other(spark, awkward_tables):
+    assert stages.pretrain(spark, awkward_tables).collect() == [(95, 4, 2)]
+    rows, ids = stages.evaluate(spark, awkward_tables).collect(), brute_force.encoded(awkward_tables)
+    assert [row.label_id for row in rows] == [ids[row.seq_id][row.mask_pos] for row in rows]
+    assert [row.pred_id for row in rows] == [brute_force.vocabulary(awkward_tables)[row.pred_cell] for row in rows]
+    assert len(rows) == 2
 
 
 def test_all_stages_restart_at_the_first_unfinished_one(spark, awkward_tables, tmp_path, monkeypatch):
@@ -70,9 +79,10 @@ def test_all_stages_restart_at_the_first_unfinished_one(spark, awkward_tables, t
         raise InterruptedError
 
     workspace = Workspace(spark, str(tmp_path))
+    write_csv(inputs.raw_trips(spark, awkward_tables), workspace.trips)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(stage_functions, "save_model", stop)
-        stages.run_all_stages(spark, awkward_tables, str(tmp_path))
+        run("all", workspace)
     stopped = _run_ids(workspace)
     with pytest.raises(RuntimeError, match="pretraining was stopped"):
         run("evaluation", workspace)
@@ -94,7 +104,8 @@ def test_bad_choices_and_missing_files_fail_clearly(spark, tmp_path):
         run("everything", workspace)
     with pytest.raises(ValueError, match="Unknown model kind"):
         Settings(model="forest")
-    for mode, missing in (("evaluation", "saved model"), ("pretraining", "vocabulary"), ("preprocessing", "trip files")):
+    needs = {"evaluation": "saved model", "pretraining": "vocabulary", "preprocessing": "trip files"}
+    for mode, missing in needs.items():
         with pytest.raises(FileNotFoundError, match=f"No {missing} at"):
             run(mode, workspace)
 
@@ -103,9 +114,9 @@ def test_the_command_line_runs_a_network_on_world_cells_without_trip_ids(spark,
     monkeypatch.setattr("hextrail.__main__.build_session", lambda: spark)
     # Made-up trips, with the latitude first.
     polyline = json.dumps([[37.775938728915946, -122.41795063018799]] * 9)
-    (tmp_path / "train.csv").write_text("CALL_TYPE,POLYLINE\n" + f'A,"{polyline}"\n' * 40 + "B,[]\n")
+    (tmp_path / "export.csv").write_text("CALL_TYPE,POLYLINE\n" + f'A,"{polyline}"\n' * 40 + "B,[]\n")
     options = ["--grid", "h3", "--axis-order", "latlon", "--model", "neural", "--seed", "0"]
-    main([str(tmp_path / "work"), "--trips", str(tmp_path / "train.csv"), *options])
+    main([str(tmp_path / "work"), "--trips", str(tmp_path / "export.csv"), *options])
     figures = json.loads(capsys.readouterr().out)
     assert [figures[name] for name in ("n_trips", "n_empty", "n_train", "n_test", "accuracy")] == [41, 1, 38, 1, 1.0]
     assert json.loads((tmp_path / "work/vocab.json").read_text())["8928308280fffff"] == 5

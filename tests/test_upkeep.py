@@ -20,7 +20,7 @@ def test_uploads_are_typed_keyed_and_loaded_once(spark, awkward_tables, tmp_path
 
     trips = {row.trip_key: row for row in store.trips.read().collect()}
     assert [trips[key].note for key in ("1", "2", "3")] == ["two bags, one dog", 'said "left"', "a\\"]
-    typed = [(trips[key].taxi_id, trips[key].start_ts, trips[key].missing_data) for key in ("quoted.csv:2", "quoted.csv:3")]
+    typed = [(row.taxi_id, row.start_ts, row.missing_data) for row in (trips["quoted.csv:2"], trips["quoted.csv:3"])]
     assert typed == [(7, datetime(2025, 3, 9, 2, 30), True), (None, None, None)]
     reasons = {row.line_text: (row.status, row.reason) for row in store.quarantine.read().collect()}
     assert reasons['6,x"y,[]'] == reasons['8,,"[[1,2'] == ("malformed", "a quote is misplaced or stays open")
