@@ -1,5 +1,7 @@
 """Cell sequences as text: their tokens, and the special tokens that every vocabulary starts with."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,11 @@ def has_words(text: str) -> Column:
     return F.col(text).rlike(r"\S")
 
 
+def around_masks(text: Column | str) -> Column:
+    """The text before, between and after its masks: one more piece than it has masks."""
+    return F.split(text, rf"(?<![^ ]){re.escape(MASK_TOKEN)}(?![^ ])")
+
+
 def sequence_text(tokens: Column | str) -> Column:
     """Tokens separated by single spaces."""
     return F.array_join(tokens, " ")

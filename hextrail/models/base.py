@@ -5,7 +5,8 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.functions.tokens import MASK_TOKEN, sequence_text, tokens_of
+from hextrail.functions.arrays import collect_in_order
+from hextrail.functions.tokens import MASK_TOKEN, around_masks
 from hextrail.operators.masking import encode_requests
 from hextrail.operators.vocabulary import Vocabulary
 
@@ -50,23 +51,23 @@ def rank_cells(model: MaskModel, vocabulary: Vocabulary, requests: DataFrame, k:
 
 
 def fill_requests(model: MaskModel, vocabulary: Vocabulary, requests: DataFrame) -> DataFrame:
-    """Each distinct request's text with every mask replaced by its likeliest cell, if there is one."""
-    fills = (
-        rank_cells(model, vocabulary, requests, 1)
-        .groupBy("request_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("mask_pos", "cell"))).alias("fills"))
-    )
+    """Each distinct request's text with every mask replaced by its likeliest cell.
+
+    Masks beyond the model's ``max_len`` stay, and so do all if the model knows no cell.
+    """
+    best = rank_cells(model, vocabulary, requests, 1)
+    fills = best.groupBy("request_id").agg(collect_in_order("cell", "mask_pos").alias("fills"))
 
-    def filled(token: Column, pos: Column) -> Column:
-        return F.coalesce(F.when(token == MASK_TOKEN, F.col("fills")[pos]), token)
+    def with_mask_before(piece: Column, index: Column) -> Column:
+        fill = F.coalesce(F.get("fills", index - 1), F.lit(MASK_TOKEN))
+        return F.when(index > 0, F.concat(fill, piece)).otherwise(piece)
 
-    n_masks = F.array_size("tokens") - F.array_size(F.array_remove("tokens", MASK_TOKEN))
     return (
         requests.join(fills, "request_id", "left")
-        .withColumn("tokens", tokens_of("masked_sequence"))
+        .withColumn("pieces", around_masks("masked_sequence"))
         .select(
             "request_id",
-            F.coalesce(n_masks, F.lit(0)).alias("n_masks"),
-            F.coalesce(sequence_text(F.transform("tokens", filled)), "masked_sequence").alias("filled_sequence"),
+            F.coalesce(F.array_size("pieces") - 1, F.lit(0)).alias("n_masks"),
+            F.array_join(F.transform("pieces", with_mask_before), "").alias("filled_sequence"),
         )
     )

@@ -155,9 +155,7 @@ def score_by_reach(examples: DataFrame, vocabulary: Vocabulary, reaches: Sequenc
 def score_by_resolution(
     trips: DataFrame, resolutions: Sequence[int] = (8, 9, 10), grid: HexGrid = DEFAULT_GRID
 ) -> DataFrame:
-    """Per resolution: held-out accuracy, and median error in metres, of guessing a point's cell
-    from the cells of the points before and after it.
-    """
+    """Per resolution: held-out accuracy and median error of guessing a cell from the one before and after."""
     grid = grid.at(F.col("resolution"))
     inner = trip_points(trips.select("trip_id", "points"), before=-1, after=1).dropna(subset=["before", "after"])
     located = for_each(inner, "resolution", resolutions).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hextrail.functions.arrays import collect_in_order, computed_once, each_element, neighbour
+from hextrail.functions.arrays import computed_once, each_element, neighbour
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
 from hextrail.functions.tokens import sequence_text
 from hextrail.operators.corpus import with_probability
@@ -46,6 +46,11 @@ def densify(trips: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID) ->
     jumps = checkpoint(find_jumps(trips, grid).select("trip_id", "pos", "from_cell", "to_cell"))
     jumps = jumps.withColumn("n_moves", F.lit(ANY_LENGTH))
     chains = cheapest_paths(_with_cost(pairs.where(_steps() == 1)), jumps)
+
+    def placed(place: Column, text: Column) -> Column:
+        return F.struct(place.alias("place"), text.alias("text"))
+
+    chain = placed(F.col("pos") * 2 + 1, sequence_text("via"))
     repairs = (
         jumps.join(chains, ["from_cell", "to_cell"], "left")
         .groupBy("trip_id")
@@ -53,12 +58,11 @@ def densify(trips: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID) ->
             F.count("*").cast("int").alias("n_jumps"),
             F.count("cost").cast("int").alias("n_closed"),
             F.sum("cost").alias("total_cost"),
-            F.map_from_entries(collect_in_order(F.struct("pos", "via"), "pos")).alias("inserts"),
+            F.collect_list(F.when(F.col("via").isNotNull(), chain)).alias("chains"),
         )
     )
-    dense = F.transform(
-        "points", lambda point, pos: F.concat_ws(" ", grid.cell_of(Point.of(point)), F.col("inserts")[pos])
-    )
+    cells = F.transform("points", lambda point, pos: placed(pos * 2, grid.cell_of(Point.of(point))))
+    dense = F.sort_array(F.concat(cells, F.coalesce("chains", F.array())))["text"]
     return (
         trips.join(repairs, "trip_id", "left")
         .fillna(0, ["n_jumps", "n_closed", "total_cost"])

@@ -100,6 +100,7 @@ def heavy_triples(sequences: DataFrame, one_in: int = 1000) -> DataFrame:
     partial = triples.groupBy("group").agg(
         F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(triple, {n_counters})").alias("sketch")
     )
+    # Grouping by a constant gives no row for an empty corpus, which has no sketch to estimate from.
     merged = partial.groupBy(F.lit(True)).agg(
         F.sum("n").alias("n_triples"), F.expr(f"approx_top_k_combine(sketch, {n_counters})").alias("sketch")
     )

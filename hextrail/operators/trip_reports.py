@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.functions.arrays import computed_once
+from hextrail.functions.arrays import computed_once, computed_together
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
 from hextrail.functions.numbers import ratio_or_zero, sum_or_zero
 from hextrail.functions.polylines import EMPTY, INVALID
@@ -104,6 +104,22 @@ def coverage_by_day(trips: DataFrame, vocabulary: Vocabulary, grid: HexGrid = DE
     return report.withColumn("unknown_share", F.col("n_unknown_points") / F.col("n_points"))
 
 
+def find_swapped_axes(trips: DataFrame, vocabulary: Vocabulary, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+    """The valid trips that have more points in known cells when read with the latitude first."""
+    swapped = F.transform("points", lambda point: grid.cell_of(Point(point["lat"], point["lon"])))
+    both_readings = F.concat(grid.cells_of("points"), swapped).alias("cells")
+    n_points = F.col("n_points")
+
+    def n_known(first: Column) -> Column:
+        return F.size(F.array_remove(F.slice("ids", first, n_points), UNKNOWN_ID))
+
+    counts = computed_together(
+        "trip_id", n_points, n_known(F.lit(1)).alias("n_known"), n_known(n_points + 1).alias("n_known_if_swapped")
+    )
+    readings = trips.select("trip_id", F.size("points").alias("n_points"), both_readings)
+    return vocabulary.encode_arrays(readings, "cells").select(counts).where("n_known_if_swapped > n_known")
+
+
 def drift_by_week(trips: DataFrame, token_counts: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Per week: the total variation distance between its cell shares and a corpus's token shares.
 

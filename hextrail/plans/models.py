@@ -1,5 +1,7 @@
 """Plans that fit models on the tables and measure them on held-out data."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,6 +91,20 @@ def evaluate_saved_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighted_metrics(predict(encoder, masked)).drop("n_failed")
 
 
+def compare_model_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four metrics of the context model, the window network and the saved encoder on the same masks."""
+    examples, vocabulary = encoded_corpus(spark, tables_dir, EVALUATION_LENGTH)
+    training = _for_training(examples.where(~is_held_out("seq_id")))
+    models = [
+        ContextModel.fit(training),
+        fit_model(WindowNetwork.kind, training, vocabulary, new_folder(spark, "training")),
+        SavedEncoder.read(spark, tables_dir).checked_against(vocabulary),
+    ]
+    masked = hide_id(examples.where(is_held_out("seq_id")), random_position(F.size("ids")))
+    logs = [predict(model, masked).select(F.lit(model.kind).alias("kind"), "label_id", "pred_id") for model in models]
+    return weighted_metrics(reduce(DataFrame.unionByName, logs), "kind").drop("n_failed")
+
+
 def learn_cell_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store a vector for each cell from the company that it keeps in trips."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)

@@ -156,6 +156,11 @@ def detect_cell_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jumps.select("trip_id", "pos", "from_cell", "to_cell", "n_steps", "distance_m", flagged).distinct()
 
 
+def detect_swapped_axes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips that were most likely logged with the latitude first, and would add stray cells."""
+    return trip_reports.find_swapped_axes(valid_rows(spark, tables_dir), saved_vocabulary(spark, tables_dir)).distinct()
+
+
 def detect_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where and how long taxis stand still for three minutes or more."""
     return trip_shapes.find_stops(valid_rows(spark, tables_dir)).distinct()

@@ -1,6 +1,6 @@
 """What the plans over the raw trip export return, in DuckDB SQL."""
 
-from hextrail.plans.inputs_sql import ALL_ROWS, DISTINCT_TRIPS, TOKENS, TRIP_HOPS, parsed, trip_points
+from hextrail.plans.inputs_sql import ALL_ROWS, DISTINCT_TRIPS, TOKENS, TRIP_HOPS, located, parsed, trip_points
 
 PARSE_POLYLINES = f"""
 SELECT trip_id, status,
@@ -118,6 +118,16 @@ SELECT trip_id, pos, cell AS from_cell, next_cell AS to_cell, n_steps, hop_m AS
 FROM hops WHERE n_steps >= 2
 """
 
+DETECT_SWAPPED_AXES = f"""
+WITH {trip_points(DISTINCT_TRIPS)},
+swapped AS {located("(SELECT trip_id, pos, point[2] AS lon, point[1] AS lat FROM points)")}
+SELECT trip_id, length AS n_points, count(given.token)::INT AS n_known, count(other.token)::INT AS n_known_if_swapped
+FROM points JOIN swapped USING (trip_id, pos)
+LEFT JOIN saved_vocab given ON given.token = points.cell
+LEFT JOIN saved_vocab other ON other.token = swapped.cell
+GROUP BY trip_id, length HAVING n_known_if_swapped > n_known
+"""
+
 DETECT_STOPS = f"""
 WITH {trip_points(DISTINCT_TRIPS)}
 SELECT trip_id, min(pos) AS start_pos, cell, count(*)::INT AS n_points, start_ts + to_seconds(15 * min(pos)) AS stop_ts

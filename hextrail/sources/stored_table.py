@@ -22,15 +22,15 @@ _VERSION, _DELETED = "commit_version", "commit_deletes"
 class StoredTable:
     """Rows are appended, or, if the table has a ``key``, replace earlier rows with that key.
 
-    Once a version would span more than ``max_folders`` folders, its commit also rewrites the rows
-    of the earlier ones, so reads stay cheap however long a stream runs.
+    Every ``merge_every`` commits are merged into one folder, as many of those into a larger one, and
+    so on. Reads then stay cheap however long a stream runs, and a row is rewritten only a few times.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
-    max_folders: int = 32
+    merge_every: int = 16
 
     def latest_version(self) -> int | None:
         names = files.list_names(self.spark, f"{self.path}/versions")
@@ -59,7 +59,8 @@ class StoredTable:
     def commit(self, version: int, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Add or replace ``rows`` and delete ``deleted_keys``, unless ``version`` exists already.
 
-        A key that is both deleted and among ``rows`` is kept.
+        Columns are matched by name, and those that ``rows`` lacks are null. A key that is both
+        deleted and among ``rows`` is kept.
         """
         latest = self.latest_version()
         if latest is not None and version <= latest:
@@ -68,12 +69,20 @@ class StoredTable:
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
-        written = self._write(version, changes)
-        folders = [*self._folders(latest), written]
-        if self.key and len(folders) > self.max_folders:
-            folders = [self._write(version, self._rows(folders).withColumn(_DELETED, F.lit(False)))]
+        written = self._write(version, changes.withColumn(_VERSION, F.lit(version)))
+        folders = self._merged(version, [*self._folders(latest), written])
         files.write_json(self.spark, self._listing_path(version), {"written": written, "folders": folders})
 
+    def _merged(self, version: int, folders: list[str]) -> list[str]:
+        """The folders, with the last ones merged if this version completes a group of commits."""
+        n_folders, group_size = 1, self.merge_every
+        while (version + 1) % group_size == 0:
+            n_folders, group_size = n_folders + self.merge_every - 1, group_size * self.merge_every
+        if n_folders == 1:
+            return folders
+        older, changes = folders[:-n_folders], self._newest(self._scan(folders[-n_folders:]))
+        return [*older, self._write(version, changes if older else changes.where(~F.col(_DELETED)))]
+
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
 
@@ -85,8 +94,7 @@ class StoredTable:
 
     def _write(self, version: int, changes: DataFrame) -> str:
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        stamped = changes.withColumn(_VERSION, F.lit(version))
-        stamped.to(self._scan([]).schema).write.parquet(f"{self.path}/data/{folder}")
+        changes.to(self._scan([]).schema).write.parquet(f"{self.path}/data/{folder}")
         return folder
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -98,9 +106,11 @@ class StoredTable:
             return self._live(self._scan(folders))
         # The first folder holds the bulk of the table, so only the later changes are sorted.
         base, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        newest = first_per_group(changes, self.key, [F.desc(_VERSION), _DELETED])
         untouched = base.join(changes, list(self.key), "left_anti")
-        return self._live(newest.unionByName(untouched))
+        return self._live(self._newest(changes).unionByName(untouched))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return first_per_group(changes, self.key, [F.desc(_VERSION), _DELETED]) if self.key else changes
 
     @staticmethod
     def _live(changes: DataFrame) -> DataFrame:

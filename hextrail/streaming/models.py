@@ -11,8 +11,7 @@ from hextrail.operators.metrics import is_right
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import checkpoint
 from hextrail.sources.stored_table import StoredTable
-from hextrail.sources.tables import IDENTITY
-from hextrail.streaming.runtime import StreamJob
+from hextrail.streaming.runtime import StreamJob, once_each
 
 _CONTEXT = ["left_id", "right_id"]
 _COUNTS = "left_id bigint, right_id bigint, token_id bigint, n bigint"
@@ -59,13 +58,13 @@ def fill_masks_job(requests: DataFrame, model_folder: str, folder: str) -> Strea
     def on_batch(batch: DataFrame, version: int) -> None:
         answers.commit(version, rank_cells(model, vocabulary, batch, 1))
 
-    return StreamJob(requests.dropDuplicates(IDENTITY["mask_requests"]), folder, answers, on_batch)
+    return StreamJob(once_each(requests, "mask_requests"), folder, answers, on_batch)
 
 
 def prediction_metrics_job(log: DataFrame, folder: str, period: str = "6 hours", every: str = "1 hour") -> StreamJob:
     """Keep each served model's accuracy and failures over sliding periods."""
     metrics = (
-        log.dropDuplicates(IDENTITY["prediction_log"])
+        once_each(log, "prediction_log")
         .groupBy("model_name", F.window("logged_at", period, every)["start"].alias("period_start"))
         .agg(
             F.count("*").alias("n_scored"),

@@ -11,8 +11,7 @@ from hextrail.operators.tracks import GAP_SECONDS, is_usable, track_pings
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import checkpoint
 from hextrail.sources.stored_table import StoredTable
-from hextrail.sources.tables import IDENTITY
-from hextrail.streaming.runtime import StreamJob
+from hextrail.streaming.runtime import StreamJob, once_each
 
 SESSION_GAP_SECONDS = 300
 CONFIRMING_TAXIS = 3
@@ -26,14 +25,10 @@ _SIGHTINGS = "cell string, taxi_id bigint, first_ts timestamp_ntz, n_pings bigin
 _ALERTS = "cell string, first_ts timestamp_ntz, confirmed_ts timestamp_ntz, n_pings bigint, n_taxis bigint"
 
 
-def _once_each(pings: DataFrame) -> DataFrame:
-    return pings.dropDuplicates(IDENTITY["gps_pings"])
-
-
 def cell_counts_job(pings: DataFrame, folder: str, grid: HexGrid = DEFAULT_GRID) -> StreamJob:
     """Keep the usable pings, and the vacant ones among them, counted per hour and cell."""
     counts = (
-        _once_each(pings.where(is_usable()))
+        once_each(pings.where(is_usable()), "gps_pings")
         .groupBy(slot_start("ts", 3600).alias("hour_start"), grid.cell_of(Point.columns()).alias("cell"))
         .agg(F.count("*").alias("n_pings"), F.count_if(F.col("trip_id").isNull()).alias("n_vacant"))
     )
@@ -55,7 +50,7 @@ def sessions_job(pings: DataFrame, folder: str, gap_seconds: int = SESSION_GAP_S
         united = unite_intervals(touched.unionByName(arrived), "taxi_id", gap_seconds, *totals)
         table.commit(version, united, deleted_keys=touched)
 
-    return StreamJob(_once_each(pings), folder, table, on_batch)
+    return StreamJob(once_each(pings, "gps_pings"), folder, table, on_batch)
 
 
 def track_gaps_job(
@@ -125,4 +120,4 @@ def unknown_cells_job(
 
     located = pings.where(is_usable()).withColumn("cell", grid.cell_of(Point.columns()))
     unknown = located.join(vocabulary.table, F.col("cell") == F.col("token"), "left_anti")
-    return StreamJob(_once_each(unknown), folder, alerts, on_batch)
+    return StreamJob(once_each(unknown, "gps_pings"), folder, alerts, on_batch)

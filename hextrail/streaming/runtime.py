@@ -1,15 +1,16 @@
 """What all streaming jobs share: starting them, resuming them, and replaying a table through them."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hextrail.sources.files import Editions
 from hextrail.sources.stored_table import StoredTable
-from hextrail.sources.tables import SCHEMAS, Tables
+from hextrail.sources.tables import IDENTITY, SCHEMAS, Tables
 
 _MAX_FILES_PER_BATCH = 10_000
 
@@ -48,6 +49,21 @@ class StreamJob:
             self.table.commit(batch_no, batch)
 
 
+def once_each(rows: DataFrame, table: str) -> DataFrame:
+    """A stream of a table's rows without their repeats, however late those come.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. So copies that arrive close
+    together are dropped before the shuffle, and a device stuck on one message cannot stall the job.
+    """
+    key = IDENTITY[table]
+
+    def drop_close_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(drop_close_copies, rows.schema).dropDuplicates(key)
+
+
 def replay(tables: Tables, name: str, folder: str, n_batches: int = 3) -> DataFrame:
     """A table as a stream of about ``n_batches`` batches, or more if it is huge, to backfill a job.
 

@@ -11,8 +11,8 @@ from hextrail.operators.trips import parse_trips, with_sequence
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import checkpoint
 from hextrail.sources.stored_table import StoredTable
-from hextrail.sources.tables import IDENTITY, SCHEMAS
-from hextrail.streaming.runtime import StreamJob
+from hextrail.sources.tables import SCHEMAS
+from hextrail.streaming.runtime import StreamJob, once_each
 
 _SEQUENCES = "trip_id bigint, trajectory_sequence string, input_ids array<bigint>, n_unknown int"
 
@@ -35,4 +35,4 @@ def preprocessing_job(trips: DataFrame, vocabulary: Vocabulary, folder: str, gri
         )
         sequences.commit(version, encoded)
 
-    return StreamJob(trips.dropDuplicates(IDENTITY["trips"]), folder, sequences, on_batch)
+    return StreamJob(once_each(trips, "trips"), folder, sequences, on_batch)

@@ -86,18 +86,24 @@ def contexts(ids: list[int], pos: int) -> list[tuple]:
     return [(0, far_left, left, right, far_right), (1, left, right), (2, left), (3, right), (4,)]
 
 
-def stepwise_fills(tables: str) -> list[tuple]:
+def context_guesser(examples: list[list[int]]):
+    """A function from ids and a position to the guess there: level, negated count, position and id."""
     counts = defaultdict(Counter)
-    for ids in encoded(tables).values():
+    for ids in examples:
         for pos, token_id in enumerate(ids):
             for context in contexts(ids, pos) if token_id >= 5 else ():
                 counts[context][token_id] += 1
-    tokens = {token_id: token for token, token_id in vocabulary(tables).items()}
 
     def guess(ids: list[int], pos: int) -> tuple:
         context = next(context for context in contexts(ids, pos) if context in counts)
         return min((context[0], -n, pos, token_id) for token_id, n in counts[context].items())
 
+    return guess
+
+
+def stepwise_fills(tables: str) -> list[tuple]:
+    guess = context_guesser(list(encoded(tables).values()))
+    tokens = {token_id: token for token, token_id in vocabulary(tables).items()}
     fills = []
     for request_id, ids in encoded(tables, requests(tables)).items():
         for turn in range(1, ids.count(4) + 1):

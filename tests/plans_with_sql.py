@@ -43,6 +43,7 @@ SQL_OF = {
     trips.trip_measures: trips_sql.TRIP_MEASURES,
     trips.mask_gps_spikes: trips_sql.MASK_GPS_SPIKES,
     trips.detect_cell_jumps: trips_sql.DETECT_CELL_JUMPS,
+    trips.detect_swapped_axes: trips_sql.DETECT_SWAPPED_AXES,
     trips.detect_stops: trips_sql.DETECT_STOPS,
     trips.origin_destination_flows: trips_sql.ORIGIN_DESTINATION_FLOWS,
     trips.cell_graph_components: trips_sql.CELL_GRAPH_COMPONENTS,
@@ -65,6 +66,7 @@ SQL_OF = {
     models.accuracy_by_resolution: models_sql.ACCURACY_BY_RESOLUTION,
     imputation.fill_mask_topk: imputation_sql.FILL_MASK_TOPK,
     imputation.impute_masked: imputation_sql.IMPUTE_MASKED,
+    imputation.repair_gps_spikes: imputation_sql.REPAIR_GPS_SPIKES,
     imputation.fill_spans_from_history: imputation_sql.FILL_SPANS_FROM_HISTORY,
     predictions.decode_ids: predictions_sql.DECODE_IDS,
     predictions.prediction_metrics: predictions_sql.PREDICTION_METRICS,

@@ -14,6 +14,7 @@ from hextrail.models.context import ContextModel
 from hextrail.models.continuation import backtest_endings
 from hextrail.models.restoration import backtest_thinning
 from hextrail.models.store import load_model
+from hextrail.operators.masking import hide_id, random_position
 from hextrail.plans import imputation, inputs, models
 from hextrail.plans.inputs_sql import DISTINCT_TRIPS, parsed
 from tests import brute_force
@@ -48,6 +49,21 @@ def test_the_tuned_model_is_saved_with_its_settings_and_scores_as_reported(spark
     assert best.n_correct == sum(row.pred_id == ids[row.seq_id][row.mask_pos] for row in rows)
 
 
+def test_model_kinds_are_compared_on_the_same_masks(spark, city_tables):
+    report = {row.kind: row[1:] for row in models.compare_model_kinds(spark, city_tables).collect()}
+    examples, _ = inputs.encoded_corpus(spark, city_tables, 500)
+    masked = hide_id(examples.where(is_held_out("seq_id")), random_position(F.size("ids"))).collect()
+    training = [ids[:128] for key, ids in brute_force.encoded(city_tables).items() if key % 20]
+    guess = brute_force.context_guesser(training)
+    encode, labels = brute_force.saved_encoder(city_tables), [row.label_id for row in masked]
+    for kind, predictions in {
+        "context": [guess(row.ids, *row.mask_positions)[-1] for row in masked],
+        "encoder": [encode(row.ids, *row.mask_positions)[0][0] for row in masked],
+    }.items():
+        assert report[kind] == pytest.approx((len(labels), *brute_force.metrics(labels, predictions)))
+    assert report["neural"][0] == len(labels) and report["neural"][1] > 0.4
+
+
 def test_embeddings_put_neighbouring_cells_close_together(spark, city_tables, tmp_path):
     rows = models.learn_cell_embeddings(spark, city_tables, str(tmp_path)).collect()
     known, texts = brute_force.known_cells(city_tables), brute_force.sequences(city_tables).values()

@@ -95,7 +95,7 @@ def test_a_vocabulary_of_no_cells_still_has_the_specials(spark):
 
 
 def test_a_stored_table_upserts_deletes_and_compacts(spark, tmp_path):
-    table, expected, versions = StoredTable(spark, str(tmp_path), "id bigint, value int", ["id"], max_folders=3), {}, []
+    table, expected, versions = StoredTable(spark, str(tmp_path), "id bigint, value int", ["id"], merge_every=2), {}, []
     assert table.read().count() == 0
     id_ranges = [((0, 5), (0, 0)), ((3, 7), (0, 4)), ((0, 1), (6, 9)), ((9, 9), (4, 5))]
     for version, (written, deleted) in enumerate(id_ranges * 2):
@@ -105,11 +105,11 @@ def test_a_stored_table_upserts_deletes_and_compacts(spark, tmp_path):
         versions.append(list(expected.items()))
     for version, rows in enumerate(versions):
         assert_same_rows(table.read(version), rows)
-    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) <= 3
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 1
 
 
 def test_a_commit_happens_completely_and_once(spark, tmp_path, monkeypatch):
-    table = StoredTable(spark, str(tmp_path), "id bigint")
+    table = StoredTable(spark, str(tmp_path), "id bigint", merge_every=2)
     table.commit(0, spark.range(2))
 
     def stop(*_):
