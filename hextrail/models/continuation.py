@@ -16,31 +16,35 @@ from hextrail.operators.joins import for_each
 # Four points are one minute of driving.
 HORIZON = 4
 
-# How far back each id of the context lies. Together they tell place, heading and pace.
-_LAGS = {"last_id": 0, "recent_id": 2, "earlier_id": 5}
-_LEVELS = (("last_id", "recent_id", "earlier_id"), ("last_id", "recent_id"), ("last_id",), ("recent_id",), ())
+_HISTORY = ("last_id", "came_from_id")
+_LEVELS = (_HISTORY, ("last_id",), ("came_from_id",), ())
+# A taxi that has been in its cell for longer than this many points counts as coming from there.
+_LOOK_BACK = 8
+# Trips end differently from how they pass through, by slowing down and turning off the main road. So
+# a real ending weighs about as much as all other positions of a typical trip together.
+_ENDING_WEIGHT = 40
 
 
 def _history() -> list[Column]:
-    return [F.coalesce(neighbour("ids", -lag), F.lit(START_ID)).alias(name) for name, lag in _LAGS.items()]
+    """Where the taxi is at ``pos``, and the other cell that it was in before, which tells its heading."""
+    last = neighbour("ids", 0)
+    earlier = (F.coalesce(neighbour("ids", -lag), F.lit(START_ID)) for lag in range(1, _LOOK_BACK + 1))
+    came_from = F.coalesce(*(F.nullif(token_id, last) for token_id in earlier), last)
+    return [last.alias("last_id"), came_from.alias("came_from_id")]
 
 
 class ContinuationModel:
-    """The commonest cell id ``steps_ahead`` places after each recent history."""
+    """The commonest cell id ``steps_ahead`` places after each cell and heading."""
 
     def __init__(self, examples: DataFrame, horizon: int = HORIZON):
-        """Learn from every position of ``ids``.
-
-        Trips end differently from how they pass through, by slowing down and turning off the main
-        road, so a trip's real ending weighs as much as all its other positions together.
-        """
+        """Learn from every position of ``ids`` that has ``horizon`` more after it."""
         self._steps = range(1, horizon + 1)
-        n_visible = F.size("ids") - horizon
-        weight = F.when(F.col("pos") == n_visible - 1, n_visible).otherwise(1)
-        positions = examples.select("ids", each_element("ids", "id")).where(F.col("pos") < n_visible)
+        n_later = F.size("ids") - 1 - F.col("pos")
+        weight = F.when(n_later == horizon, _ENDING_WEIGHT).otherwise(1)
+        positions = examples.select("ids", each_element("ids", "id")).where(n_later >= horizon)
         counted = (
             for_each(positions.select("ids", "pos", *_history()), "steps_ahead", self._steps)
-            .groupBy(*_LAGS, "steps_ahead", neighbour("ids", F.col("steps_ahead")).alias("token_id"))
+            .groupBy(*_HISTORY, "steps_ahead", neighbour("ids", F.col("steps_ahead")).alias("token_id"))
             .agg(F.sum(weight).alias("n"))
         )
         self.counts = count_contexts(counted, _LEVELS, by=["steps_ahead"])

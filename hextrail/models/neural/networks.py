@@ -187,13 +187,13 @@ class Bert(Network):
         layers = [add_rows("tokens", batch.ids), add_rows("positions", positions + self.first_position)]
         layers += [layer_norm("norm"), drop]
         for layer in range(self.n_layers):
-            layers += [
-                residual(dense(f"{layer}.attend"), attention, dense(f"{layer}.mix"), drop),
-                layer_norm(f"{layer}.mix_norm"),
-                residual(dense(f"{layer}.expand"), gelu, dense(f"{layer}.contract"), drop),
-                layer_norm(f"{layer}.norm"),
-            ]
-        return [*layers, keep_rows(batch.targets), dense("head"), gelu, layer_norm("head_norm")]
+            layers.append(residual(dense(f"{layer}.attend"), attention, dense(f"{layer}.mix"), drop))
+            if layer == self.n_layers - 1:
+                # After the last attention, no position affects another any more.
+                layers.append(keep_rows(batch.targets))
+            feed_forward = residual(dense(f"{layer}.expand"), gelu, dense(f"{layer}.contract"), drop)
+            layers += [layer_norm(f"{layer}.mix_norm"), feed_forward, layer_norm(f"{layer}.norm")]
+        return [*layers, dense("head"), gelu, layer_norm("head_norm")]
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,7 @@ _LOG = logging.getLogger(__name__)
 _SAVES_KEPT = 2
 _MAX_GRADIENT_NORM = 1.0
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+_VALUES_IN_CACHE = 1 << 15
 _CYCLE_SCHEMA = f"{CHUNK_SCHEMA}, n_sequences bigint, n_picked bigint, total_loss double"
 
 
@@ -181,31 +182,45 @@ def _run_cycle(
 def _take_steps(
     network: Network, flat: np.ndarray, batches: Iterator[pa.RecordBatch], rng: np.random.Generator
 ) -> dict[str, float]:
-    """One step of Adam with a clipped gradient per batch, changing ``flat`` in place.
-
-    Adam's moments start from nothing in each cycle, so its first steps are too noisy to take in full.
-    The mean is therefore left biased towards 0, which serves as a short warm-up.
-    """
-    gradient, mean, square = np.zeros((3, len(flat)), flat.dtype)
-    weights, gradients = network.named(flat), network.named(gradient)
-    n_steps, n_sequences, n_picked, loss = 0, 0, 0, 0.0
+    """One optimiser step per batch, changing the weights ``flat`` in place."""
+    optimiser = _Adam(flat)
+    weights, gradients = network.named(flat), network.named(optimiser.gradient)
+    n_sequences, n_picked, loss = 0, 0, 0.0
     for rows in batches:
         (ids, offsets), (labels, _) = flatten(rows["input_ids"]), flatten(rows["labels"])
         targets = np.flatnonzero(labels != IGNORED_LABEL)
         n_sequences, n_picked = n_sequences + len(rows), n_picked + len(targets)
-        if not len(targets):
-            continue
-        n_steps += 1
-        gradient.fill(0)
-        loss += network.add_gradients(weights, gradients, Batch(ids, offsets, targets), labels[targets], rng)
-        gradient /= max(len(targets), np.linalg.norm(gradient) / _MAX_GRADIENT_NORM)
-        mean += (1 - _MEAN_DECAY) * (gradient - mean)
-        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-        step_size = rows["learning_rate"][0].as_py() * math.sqrt(1 - _SQUARE_DECAY**n_steps)
-        flat -= step_size * mean / (np.sqrt(square) + 1e-8)
+        if len(targets):
+            loss += network.add_gradients(weights, gradients, Batch(ids, offsets, targets), labels[targets], rng)
+            optimiser.step(rows["learning_rate"][0].as_py(), len(targets))
     return {"n_sequences": n_sequences, "n_picked": n_picked, "total_loss": loss}
 
 
+class _Adam:
+    """Adam with a clipped gradient (Kingma and Ba, 2015).
+
+    Its moments start from nothing in each cycle, so the first steps are too noisy to take in full.
+    The mean is therefore left biased towards 0, which serves as a short warm-up.
+    """
+
+    def __init__(self, weights: np.ndarray):
+        self.gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
+        self._vectors, self._n_steps = (weights, self.gradient, mean, square), 0
+
+    def step(self, learning_rate: float, n_terms: int) -> None:
+        """Follow ``gradient``, a sum of ``n_terms``, and clear it."""
+        self._n_steps += 1
+        divisor = max(n_terms, np.linalg.norm(self.gradient) / _MAX_GRADIENT_NORM)
+        step_size = learning_rate * math.sqrt(1 - _SQUARE_DECAY**self._n_steps)
+        for start in range(0, len(self.gradient), _VALUES_IN_CACHE):
+            weights, gradient, mean, square = (vector[start : start + _VALUES_IN_CACHE] for vector in self._vectors)
+            gradient /= divisor
+            mean += (1 - _MEAN_DECAY) * (gradient - mean)
+            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+            weights -= step_size * mean / (np.sqrt(square) + 1e-8)
+            gradient.fill(0)
+
+
 def _average_chunk(versions: pa.Table) -> pa.Table:
     """The mean of all shards' versions of one chunk, always summed in the same order."""
     versions = versions.sort_by("shard")

@@ -88,13 +88,10 @@ class DeviationModel:
         """``lon`` and ``lat`` for each inner ``offset`` of distinct stretches, from their ends alone."""
         asked = self._keyed(checkpoint(_oriented(stretches)))
         sums = [F.array(*(F.sum(F.get(axis, offset - 1)) for offset in self._offsets)).alias(axis) for axis in _AXES]
-        evidence = (
-            asked_for(self._keyed(self._stretches), asked, _KEY)
-            .groupBy(*_KEY)
-            .agg(F.struct(F.count("*").alias("n"), *sums).alias("evidence"))
-        )
+        evidence = F.struct(F.count("*").alias("n"), *sums).alias("evidence")
+        learnt = asked_for(self._keyed(self._stretches).groupBy(*_KEY).agg(evidence), asked, _KEY)
         informed = (
-            asked.join(lookup_side(evidence), _KEY, "left")
+            asked.join(lookup_side(learnt), _KEY, "left")
             .groupBy(*stretches.columns, "eastward")
             .agg(F.array_compact(collect_in_order("evidence", "resolution")).alias("coarse_to_fine"))
         )

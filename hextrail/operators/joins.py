@@ -36,7 +36,10 @@ def lookup_side(rows: DataFrame) -> DataFrame:
 
 
 def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The facts whose keys occur in ``questions``. With few questions, Spark drops the others at the source."""
+    """The aggregated facts whose keys occur in ``questions``.
+
+    If those keys are few enough to broadcast, Catalyst drops the other facts before aggregating.
+    """
     return facts.join(lookup_side(questions.select(*keys).distinct()), list(keys), "left_semi")
 
 

@@ -2,8 +2,10 @@
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -88,10 +90,9 @@ def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[s
     Spark would bind every file to the first file's header by position, so files are read in
     groups of equal header. An optional column is in the result if any file has it.
     """
-    layouts = _files_by_header(spark, path, required)
+    layouts = _files_by_columns(spark, path, required)
     parts = []
-    for header, paths in sorted(layouts.items()):
-        names = [name.lower() for name in next(csv.reader([header]))]
+    for names, paths in sorted(layouts.items()):
         schema = ", ".join(f"field_{index} string" for index in range(len(names)))
         wanted = [name for name in (*optional, required) if name in names]
         rows = read_written_csv(spark, paths if len(layouts) > 1 else path, schema)
@@ -101,25 +102,23 @@ def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[s
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def _files_by_header(spark: SparkSession, path: str, required: str) -> dict[str, list[str]]:
-    """The non-empty files under each header line. This is no larger than Spark's own file list."""
+def _files_by_columns(spark: SparkSession, path: str, required: str) -> dict[tuple[str, ...], list[str]]:
+    """The non-empty files for each list of column names. This is no larger than Spark's own file list.
+
+    Only lines that could be a header take part in the search for each file's first.
+    """
     first_blocks = spark.read.options(**_ONLY_CSV).text(path).where(F.col("_metadata.file_block_start") == 0)
-    names_column = F.col("value").rlike(rf'(?i)\A(?:[^,\[]*+,)*?"?{required}"?(?:,|\z)')
+    text = F.col("value")
     lines = first_blocks.select(
         F.col("_metadata.file_path").alias("uri"),
-        F.when(names_column, F.col("value")).alias("header"),
+        F.when(~text.contains("[[") & F.lower(text).contains(required), text).alias("header"),
         F.monotonically_increasing_id().alias("line_order"),
     )
-    headers = (
-        lines.groupBy("uri", "header")
-        .agg(F.min("line_order").alias("line_order"))
-        .groupBy("uri")
-        .agg(F.min_by("header", F.when(F.col("header").isNotNull(), F.col("line_order"))).alias("header"))
-        .select("header", F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))).alias("path"))
-    )
-    layouts: dict[str, list[str]] = {}
-    for header, file_path in headers.collect():
-        if header is None:
-            raise ValueError(f"{file_path} has no column {required!r}")
-        layouts.setdefault(header, []).append(_GLOB_CHARACTER.sub(r"\\\g<0>", file_path))
+    candidates = lines.groupBy("uri", "header").agg(F.min("line_order").alias("line_order"))
+    layouts = defaultdict(list)
+    for uri, header in candidates.groupBy("uri").agg(F.min_by("header", "line_order")).collect():
+        names = tuple(next(csv.reader([(header or "").lower()])))
+        if required not in names:
+            raise ValueError(f"{unquote(uri)} has no column {required!r}")
+        layouts[names].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
     return layouts

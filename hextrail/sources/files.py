@@ -1,4 +1,4 @@
-"""Small files, folder listings and editions of a result, on whatever file system the session uses."""
+"""Small files, and editions of a result, on whatever file system the session uses."""
 
 import json
 import uuid
@@ -35,14 +35,6 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def write_text(spark: SparkSession, path: str, chunks: Iterable[str]) -> None:
     """Write a file under a hidden name and rename it, so that no reader sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs

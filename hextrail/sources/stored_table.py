@@ -6,6 +6,7 @@ a commit does nothing, which is what makes a replayed stream batch harmless.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,17 +33,26 @@ class StoredTable:
     key: Sequence[str] = ()
     merge_every: int = 16
 
-    def latest_version(self) -> int | None:
-        names = files.list_names(self.spark, f"{self.path}/versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
-
     def next_version(self) -> int:
-        latest = self.latest_version()
-        return 0 if latest is None else latest + 1
+        """How many commits there are. They are numbered without holes, so none has to be listed."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._listing_path(version))
+
+        bound = 0
+        while not is_free(bound):
+            bound = 2 * bound + 1
+        return bisect_left(range(bound), True, lo=(bound + 1) // 2, key=is_free)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest. Before version 0 there are none."""
-        return self._rows(self._folders(self.latest_version() if version is None else version))
+        folders = self._folders(self.next_version() - 1 if version is None else version)
+        if not self.key or len(folders) < 2:
+            return self._live(self._scan(folders))
+        # The first folder holds the bulk of the table, so only the later changes are sorted.
+        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
+        untouched = base.join(changes, list(self.key), "left_anti")
+        return self._live(self._newest(changes).unionByName(untouched))
 
     def matching(self, rows: DataFrame, on: Sequence[str], version: int | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key columns ``on``.
@@ -50,7 +60,8 @@ class StoredTable:
         The range of the first column reaches the scan, which skips history where ids rise with time.
         """
         low, high = rows.agg(F.min(on[0]), F.max(on[0])).first()
-        return self.read(version).where(F.col(on[0]).between(low, high)).join(rows, list(on), "left_semi")
+        in_range = self.read(version).where(F.col(on[0]).between(low, high))
+        return in_range.join(rows.select(*on).distinct(), list(on), "left_semi")
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one commit added or replaced."""
@@ -62,15 +73,17 @@ class StoredTable:
         Columns are matched by name, and those that ``rows`` lacks are null. A key that is both
         deleted and among ``rows`` is kept.
         """
-        latest = self.latest_version()
-        if latest is not None and version <= latest:
+        due = self.next_version()
+        if version < due:
             return
+        if version > due:
+            raise ValueError(f"Cannot commit version {version} of {self.path}: version {due} is missing")
         changes = rows.withColumn(_DELETED, F.lit(False))
         if deleted_keys is not None:
             deletions = deleted_keys.select(*self.key, F.lit(True).alias(_DELETED))
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         written = self._write(version, changes.withColumn(_VERSION, F.lit(version)))
-        folders = self._merged(version, [*self._folders(latest), written])
+        folders = self._merged(version, [*self._folders(version - 1), written])
         files.write_json(self.spark, self._listing_path(version), {"written": written, "folders": folders})
 
     def _merged(self, version: int, folders: list[str]) -> list[str]:
@@ -89,8 +102,8 @@ class StoredTable:
     def _listing(self, version: int) -> dict:
         return files.read_json(self.spark, self._listing_path(version))
 
-    def _folders(self, version: int | None) -> list[str]:
-        return [] if version is None or version < 0 else self._listing(version)["folders"]
+    def _folders(self, version: int) -> list[str]:
+        return [] if version < 0 else self._listing(version)["folders"]
 
     def _write(self, version: int, changes: DataFrame) -> str:
         folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
@@ -101,14 +114,6 @@ class StoredTable:
         reader = self.spark.read.schema(f"{self.schema}, {_DELETED} boolean, {_VERSION} bigint")
         return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        if not self.key or len(folders) < 2:
-            return self._live(self._scan(folders))
-        # The first folder holds the bulk of the table, so only the later changes are sorted.
-        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        untouched = base.join(changes, list(self.key), "left_anti")
-        return self._live(self._newest(changes).unionByName(untouched))
-
     def _newest(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.key, [F.desc(_VERSION), _DELETED]) if self.key else changes
 
