@@ -62,8 +62,9 @@ def with_candidates(
 ) -> DataFrame:
     """Add to distinct rows the ``candidates`` from their contexts' shortlists, best first. Ids may repeat."""
     keys = [*by, *CONTEXT_KEY]
-    asked = with_each_context(checkpoint(questions), levels)
-    listed = shortlist(checkpoint(asked_for(counts, asked, keys)), k, by, min_total)
+    questions = checkpoint(questions)
+    asked, n_asked = with_each_context(questions, levels), questions.count() * len(levels)
+    listed = shortlist(checkpoint(asked_for(counts, asked, keys, n_asked)), k, by, min_total)
 
     is_empty = F.col("context") == NO_CONTEXT
     all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1)).cast("array<string>")
@@ -74,9 +75,11 @@ def with_candidates(
         F.explode(F.when(is_empty, all_salts).otherwise(F.array("context"))).alias("context"),
         F.struct("backoff_level", "rank_no", *listed.drop(*keys, "rank_no").columns).alias("candidate"),
     )
+    # Without ``by`` there is a single empty context; with it, there may be one per question.
+    at_most = k * (n_asked + _SALTS * (n_asked if by else 1))
     return (
         asked.withColumn("context", F.when(is_empty, own_salt).otherwise(F.col("context")))
-        .join(lookup_side(lookup), keys, "left")
+        .join(lookup_side(lookup, at_most), keys, "left")
         .groupBy(*questions.columns)
         .agg(F.sort_array(F.collect_list("candidate")).alias("candidates"))
     )

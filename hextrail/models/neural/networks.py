@@ -127,7 +127,7 @@ class WindowNetwork(Network):
         return {
             **self._token_shapes(self.width),
             **_dense_shapes("expand", window, self.hidden_width),
-            **_dense_shapes("contract", self.hidden_width, window),
+            **_dense_shapes("shrink", self.hidden_width, window),
             **_dense_shapes("head", window, self.width),
         }
 
@@ -148,7 +148,7 @@ class WindowNetwork(Network):
             [START_ID, END_ID],
             batch.ids.take(places, mode="clip"),
         )
-        return [add_rows("tokens", window), residual(dense("expand"), gelu, dense("contract")), dense("head")]
+        return [add_rows("tokens", window), residual(dense("expand"), gelu, dense("shrink")), dense("head")]
 
 
 @dataclass(frozen=True)
@@ -173,7 +173,7 @@ class Bert(Network):
         for layer in range(self.n_layers):
             shapes |= _dense_shapes(f"{layer}.attend", width, 3 * width) | _dense_shapes(f"{layer}.mix", width, width)
             shapes |= _dense_shapes(f"{layer}.expand", width, 4 * width)
-            shapes |= _dense_shapes(f"{layer}.contract", 4 * width, width)
+            shapes |= _dense_shapes(f"{layer}.shrink", 4 * width, width)
             shapes |= _norm_shapes(f"{layer}.mix_norm", width) | _norm_shapes(f"{layer}.norm", width)
         return shapes | _dense_shapes("head", width, width) | _norm_shapes("head_norm", width)
 
@@ -191,7 +191,7 @@ class Bert(Network):
             if layer == self.n_layers - 1:
                 # After the last attention, no position affects another any more.
                 layers.append(keep_rows(batch.targets))
-            feed_forward = residual(dense(f"{layer}.expand"), gelu, dense(f"{layer}.contract"), drop)
+            feed_forward = residual(dense(f"{layer}.expand"), gelu, dense(f"{layer}.shrink"), drop)
             layers += [layer_norm(f"{layer}.mix_norm"), feed_forward, layer_norm(f"{layer}.norm")]
         return [*layers, dense("head"), gelu, layer_norm("head_norm")]
 

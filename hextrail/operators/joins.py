@@ -1,5 +1,6 @@
 """Joins that stay safe when one key holds much of the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,24 +24,28 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= broadcast_limit(rows)
 
 
-def lookup_side(rows: DataFrame) -> DataFrame:
+def lookup_side(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
     """Prepare a narrow, derived table for a join with facts whose keys may be skewed.
 
     It is counted, and if small broadcast, so that the facts are not shuffled at all. Otherwise it
     is joined by shuffle, where adaptive execution splits hot keys. Spark does that only if neither
     side is aggregated in the join's own stage, which the checkpoint ensures.
+
+    ``at_most`` is a proven bound on the number of rows, which saves the counting if it is small.
     """
-    rows = checkpoint(rows)
-    is_small = rows.count() <= min(broadcast_limit(rows), _BROADCAST_JOIN_ROWS)
-    return F.broadcast(rows) if is_small else rows.hint("merge")
+    limit = min(broadcast_limit(rows), _BROADCAST_JOIN_ROWS)
+    if at_most > limit:
+        rows = checkpoint(rows)
+        at_most = rows.count()
+    return F.broadcast(rows) if at_most <= limit else rows.hint("merge")
 
 
-def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The aggregated facts whose keys occur in ``questions``.
+def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> DataFrame:
+    """The aggregated facts whose keys occur in ``questions``, of which there are ``at_most`` so many.
 
     If those keys are few enough to broadcast, Catalyst drops the other facts before aggregating.
     """
-    return facts.join(lookup_side(questions.select(*keys).distinct()), list(keys), "left_semi")
+    return facts.join(lookup_side(questions.select(*keys).distinct(), at_most), list(keys), "left_semi")
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, total: str) -> DataFrame:

@@ -38,16 +38,16 @@ class Vocabulary:
 
     @classmethod
     def build(cls, cells: DataFrame) -> "Vocabulary":
-        """The special tokens, then the distinct values of ``cell`` in text order, without holes."""
+        """The special tokens, then the unique column ``cell`` in text order, without holes."""
         return cls.of_specials(cells.sparkSession)._followed_by(cells, len(SPECIAL_TOKENS))
 
     def extend(self, cells: DataFrame) -> "Vocabulary":
-        """Add the distinct values of ``cell`` that are new, after the highest id. No id changes."""
+        """Add the new values of the unique column ``cell``, after the highest id. No id changes."""
         new_cells = cells.join(self.table, F.col("cell") == F.col("token"), "left_anti")
         return self._followed_by(new_cells, self.id_limit)
 
     def _followed_by(self, cells: DataFrame, first_id: int) -> "Vocabulary":
-        tokens = checkpoint(cells.select(F.col("cell").alias("token")))
+        tokens = cells.select(F.col("cell").alias("token"))
         return Vocabulary(self.table.unionByName(number_in_order(tokens, "token", "token_id", first_id)))
 
     def validated(self) -> "Vocabulary":

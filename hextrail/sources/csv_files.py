@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hextrail.operators.joins import lookup_side
 from hextrail.scratch import checkpoint
@@ -81,7 +81,7 @@ def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
         .select(*block, (n_before - F.col("first_order") + 1).alias("offset"))
     )
     line_no = (F.col("line_order") + F.col("offset")).alias("line_no")
-    return lines.join(lookup_side(offsets), block).select(line_no, "file_name", F.col("value").alias("line_text"))
+    return lines.join(lookup_side(offsets), block).select("file_name", line_no, F.col("value").alias("line_text"))
 
 
 def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[str] = ()) -> DataFrame:
@@ -93,10 +93,10 @@ def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[s
     layouts = _files_by_columns(spark, path, required)
     parts = []
     for names, paths in sorted(layouts.items()):
-        schema = ", ".join(f"field_{index} string" for index in range(len(names)))
-        wanted = [name for name in (*optional, required) if name in names]
+        unique = [name if names.index(name) == index else f"{name}_{index}" for index, name in enumerate(names)]
+        schema = StructType([StructField(name, StringType()) for name in unique])
         rows = read_written_csv(spark, paths if len(layouts) > 1 else path, schema)
-        parts.append(rows.select(*(F.col(f"field_{names.index(name)}").alias(name) for name in wanted)))
+        parts.append(rows.select(*(name for name in (*optional, required) if name in names)))
     if not parts:
         return spark.createDataFrame([], f"{required} string")
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

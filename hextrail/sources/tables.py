@@ -11,7 +11,7 @@ SCHEMAS = {
     "trip_revisions": (
         "revision_id bigint, trip_id bigint, revised_at timestamp_ntz, is_deleted boolean, polyline string"
     ),
-    "trip_csv_lines": "line_no bigint, file_name string, line_text string",
+    "trip_csv_lines": "file_name string, line_no bigint, line_text string",
     "gps_pings": (
         "ping_id bigint, taxi_id bigint, trip_id bigint, ts timestamp_ntz, received_at timestamp_ntz, "
         "lon double, lat double"
@@ -35,8 +35,13 @@ IDENTITY = {
     "prediction_log": ["example_id", "model_name"],
 }
 
-# Tables with a whole trip in each row, where computing costs far more than reading.
-_TRIP_PER_ROW = {"trips", "trip_csv_lines", "cell_sequences", "mask_requests"}
+# Tables with a whole trip in each row, where computing costs far more than reading, and what spreads them evenly.
+_SPREAD_BY = {
+    "trips": "trip_id",
+    "trip_csv_lines": "line_no",
+    "cell_sequences": "seq_id",
+    "mask_requests": "request_id",
+}
 _ROW_GROUP_BYTES = 128 << 20
 _LEAST_BYTES_TO_SPREAD = 256 << 10
 
@@ -62,11 +67,11 @@ class Tables:
         """
         rows = self.scan(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if name not in _TRIP_PER_ROW or 2 * len(rows.inputFiles()) > cores:
+        if name not in _SPREAD_BY or 2 * len(rows.inputFiles()) > cores:
             return rows
         size = files.size_in_bytes(self.spark, self.path(name))
         if _LEAST_BYTES_TO_SPREAD <= size <= cores * _ROW_GROUP_BYTES // 2:
-            return rows.repartition(cores, rows.columns[0])
+            return rows.repartition(cores, _SPREAD_BY[name])
         return rows
 
     def read_distinct(self, name: str) -> DataFrame:

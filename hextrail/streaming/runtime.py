@@ -8,11 +8,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hextrail.sources.files import Editions
+from hextrail.sources import files
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import IDENTITY, SCHEMAS, Tables
 
 _MAX_FILES_PER_BATCH = 10_000
+_LEAST_BYTES_PER_PIECE = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,14 @@ def replay(tables: Tables, name: str, folder: str, n_batches: int = 3) -> DataFr
     A table of enough files is streamed from where it lies. Another is first cut up below ``folder``.
     """
     spark, path, rows = tables.spark, tables.path(name), tables.scan(name)
-    n_files = len(rows.inputFiles())
-    if n_files < n_batches:
-        pieces = Editions(spark, f"{folder}/replay")
+    if len(rows.inputFiles()) < n_batches:
+        pieces = files.Editions(spark, f"{folder}/replay")
         if not pieces.exists():
+            worthwhile = math.ceil(files.size_in_bytes(spark, path) / n_batches / _LEAST_BYTES_PER_PIECE)
+            n_pieces = n_batches * max(1, min(worthwhile, spark.sparkContext.defaultParallelism))
             with pieces.new() as draft:
-                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(draft)
+                rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_pieces)).parquet(draft)
         path = pieces.current()
-    files_per_batch = min(max(1, n_files // n_batches), _MAX_FILES_PER_BATCH)
+        rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files_per_batch = min(math.ceil(max(1, len(rows.inputFiles())) / n_batches), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)

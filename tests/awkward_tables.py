@@ -104,7 +104,7 @@ def _csv_lines() -> list[tuple]:
         "header_only.csv": ["POLYLINE"],
         "plain.csv.tmp": ["POLYLINE", "[]"],
     }
-    return [(number, name, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
+    return [(name, number, text) for name, lines in files.items() for number, text in enumerate(lines, 1)]
 
 
 def _pings(rng: random.Random) -> list[tuple]:

@@ -21,7 +21,7 @@ SPECIALS = {token: token_id for token_id, token in enumerate(SPECIAL_TOKENS)}
 def test_trip_columns_are_found_by_name_in_each_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('trip_id,note,POLYLINE\n1,"said ""polyline"", twice","[[1,2]]"\n2,polyline,[]\n')
     (tmp_path / "b +[1]%.csv").write_text('﻿"Polyline","TRIP_ID"\r\n"[[3,4]]","3"\r\n"","n/a"\r\n')
-    (tmp_path / "c.csv").write_text('TIMESTAMP,POLYLINE\n17,"[[5,6]]"\n18,\n')
+    (tmp_path / "c.csv").write_text(',time [s],time [s],POLYLINE\n0,17,17,"[[5,6]]"\n1,18,18,\n')
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "c.csv.tmp").write_text("POLYLINE\n[]\n")
     expected = [(1, "[[1,2]]"), (2, "[]"), (3, "[[3,4]]"), (None, ""), (None, "[[5,6]]"), (None, None)]
@@ -58,7 +58,7 @@ def test_files_that_span_many_tasks_keep_their_header_and_line_numbers(spark, tm
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
         assert_same_rows(read_trips_csv(spark, str(tmp_path)), [(n, "[]") for n in range(901)])
-        numbered = [(number, name, line) for name, lines in uploads.items() for number, line in enumerate(lines, 1)]
+        numbered = [(name, number, line) for name, lines in uploads.items() for number, line in enumerate(lines, 1)]
         assert_same_rows(read_upload_lines(spark, str(tmp_path)), numbered)
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
