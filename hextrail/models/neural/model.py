@@ -1,5 +1,6 @@
 """A trained network as a ``MaskModel``. Its weights are a table of numbered chunks."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict
 from typing import Any
@@ -24,7 +25,9 @@ from hextrail.models.neural.scoring import (
 MAX_PARAMETERS = 200_000_000
 CHUNK_SCHEMA = "chunk_no int, values binary"
 
-_VALUES_PER_CHUNK = 1 << 16
+_VALUES_PER_CHUNK = 1 << 14
+_VALUES_PER_FETCH = 1 << 22
+_CHUNKS_PER_FILE = 64
 _SEQUENCES_PER_PASS = 32
 
 
@@ -44,10 +47,25 @@ def to_chunks(flat: np.ndarray, **constants: float) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([row])
 
 
-def from_chunks(chunks: pa.Table, network: Network) -> np.ndarray:
-    flat = np.frombuffer(b"".join(chunks.sort_by("chunk_no")["values"].to_pylist()), "<f4")
-    if len(flat) != network.n_parameters:
-        raise ValueError(f"Found {len(flat):,} weights for a network of {network.n_parameters:,}")
+def write_chunks(chunks: DataFrame, folder: str) -> None:
+    """Write small files, because a Parquet writer holds several copies of an unfinished one in memory."""
+    chunks.write.option("maxRecordsPerFile", _CHUNKS_PER_FILE).parquet(f"{folder}/weights", compression="none")
+
+
+def read_chunks(spark: SparkSession, folder: str, schema: str = CHUNK_SCHEMA) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{folder}/weights")
+
+
+def fetch_weights(chunks: DataFrame, network: Network) -> np.ndarray:
+    """The flat weights, fetched some 16 MB at a time so that a small heap is enough."""
+    flat, n_found = np.empty(network.n_parameters, np.float32), 0
+    parts = chunks.select("chunk_no", "values").repartition(math.ceil(len(flat) / _VALUES_PER_FETCH), "chunk_no")
+    for chunk_no, content in parts.toLocalIterator():
+        values, start = np.frombuffer(content, "<f4"), chunk_no * _VALUES_PER_CHUNK
+        flat[start : start + len(values)] = values
+        n_found += len(values)
+    if n_found != len(flat):
+        raise ValueError(f"Found {n_found:,} weights for a network of {len(flat):,}")
     return flat
 
 
@@ -62,14 +80,14 @@ class NetworkModel:
     @classmethod
     def read(cls, spark: SparkSession, folder: str, settings: dict[str, Any]) -> "NetworkModel":
         network = NETWORKS[settings["network"]](**settings["shape"])
-        return cls(network, spark.read.schema(CHUNK_SCHEMA).parquet(f"{folder}/weights"))
+        return cls(network, read_chunks(spark, folder))
 
     def write(self, folder: str) -> dict[str, Any]:
-        self._chunks.write.parquet(f"{folder}/weights")
+        write_chunks(self._chunks, folder)
         return {"network": self.kind, "shape": asdict(self.network), "n_parameters": self.network.n_parameters}
 
     def weights(self) -> np.ndarray:
-        return from_chunks(self._chunks.toArrow(), self.network)
+        return fetch_weights(self._chunks, self.network)
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
         """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""

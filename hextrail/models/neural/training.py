@@ -19,13 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.functions.draws import DEFAULT_SEED, as_index, draw
-from hextrail.models.neural.model import CHUNK_SCHEMA, NetworkModel, check_size, from_chunks, to_chunks
+from hextrail.models.neural.model import (
+    CHUNK_SCHEMA,
+    NetworkModel,
+    check_size,
+    fetch_weights,
+    read_chunks,
+    to_chunks,
+    write_chunks,
+)
 from hextrail.models.neural.networks import Batch, Network
 from hextrail.models.neural.scoring import flatten, in_batches
 from hextrail.operators.masking import IGNORED_LABEL, corrupt
 from hextrail.operators.sampling import BATCH_SIZE
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import stored
+from hextrail.scratch import checkpoint, stored
 from hextrail.sources import files
 
 _LOG = logging.getLogger(__name__)
@@ -98,8 +106,8 @@ def train(
     progress = _Progress(**files.read_json(spark, f"{saves.current()}/progress.json")) if saves.exists() else None
     if progress and progress.task == task:
         _LOG.info("Resuming after %d cycles", len(progress.history))
-        chunks = spark.read.schema(CHUNK_SCHEMA).parquet(f"{saves.current()}/weights")
-        weights = from_chunks(chunks.toArrow(), network)
+        chunks = read_chunks(spark, saves.current())
+        weights = fetch_weights(chunks, network)
     else:
         progress = _first_progress(task, recipe, spark.sparkContext.defaultParallelism)
         weights = network.initial_weights(recipe.seed)
@@ -111,11 +119,12 @@ def train(
         chunks = _run_cycle(network, shared_weights, parts, vocabulary, recipe, progress, cycle_no)
         if (cycle_no + 1) % recipe.cycles_per_save == 0 or cycle_no + 1 == n_cycles:
             with saves.new() as path:
-                chunks = stored(chunks, f"{path}/weights")
+                write_chunks(chunks, path)
+                chunks = read_chunks(spark, path, _CYCLE_SCHEMA)
                 weights = _finish_cycle(chunks, network, progress)
                 files.write_json(spark, f"{path}/progress.json", asdict(progress))
         else:
-            weights = _finish_cycle(chunks, network, progress)
+            weights = _finish_cycle(checkpoint(chunks), network, progress)
         shared_weights.destroy()
     return NetworkModel(network, chunks), [CycleReport(*report) for report in progress.history]
 
@@ -135,13 +144,13 @@ def _in_parts(examples: DataFrame, n_parts: int, seed: int) -> DataFrame:
 
 def _finish_cycle(chunks: DataFrame, network: Network, progress: _Progress) -> np.ndarray:
     """Fetch a cycle's averaged weights, and add its report to the history."""
-    averaged, cycle_no = chunks.toArrow(), len(progress.history)
-    n_sequences, n_picked, loss = (averaged[name][0].as_py() for name in ("n_sequences", "n_picked", "total_loss"))
+    cycle_no = len(progress.history)
+    n_sequences, n_picked, loss = chunks.select("n_sequences", "n_picked", "total_loss").first()
     mean_loss = loss / n_picked if n_picked else None
     report = CycleReport(cycle_no, cycle_no // progress.cycles_per_epoch, n_sequences, n_picked, mean_loss)
     progress.history.append(report)
     _LOG.info("Finished %s", report)
-    return from_chunks(averaged, network)
+    return fetch_weights(chunks, network)
 
 
 def _run_cycle(

@@ -74,6 +74,8 @@ def test_a_stopped_training_resumes_to_the_same_weights(spark, awkward_tables, t
     unstopped, history = train(network, examples, vocabulary, recipe, f"{tmp_path}/unstopped")
     assert [report.epoch for report in history] == [0, 0, 1, 1]
     assert sum(report.n_sequences for report in history) == 2 * examples.count()
+    rarely_saved, _ = train(network, examples, vocabulary, replace(recipe, cycles_per_save=9), f"{tmp_path}/rarely")
+    assert np.array_equal(rarely_saved.weights(), unstopped.weights())
 
     run_cycle, attempts = training._run_cycle, []
 
