@@ -6,12 +6,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hextrail.broadcasts import broadcast_budget, size_in_bytes
 from hextrail.scratch import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.hextrail.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 2_000_000
 # Up to this size, building a broadcast hash table takes less time than a shuffle join would.
 _BROADCAST_JOIN_ROWS = 250_000
+_BROADCAST_JOIN_BYTES = 16 << 20
+_SALTS = 1024
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -40,6 +43,32 @@ def lookup_side(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
     return F.broadcast(rows) if at_most <= limit else rows.hint("merge")
 
 
+def salted_join(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts to a table of any size that has few rows per key, spreading each key over many tasks.
+
+    The facts of a key are dealt by their ``spread_by`` columns. A row of the table is sent only to
+    the salts that its key has, so rare keys cost nothing extra. ``facts`` is read twice.
+    """
+    salted = facts.withColumn("join_salt", F.pmod(F.hash(*spread_by), _SALTS))
+    wanted = salted.select(*keys, "join_salt").distinct()
+    return salted.join(wanted.join(table, list(keys)), [*keys, "join_salt"], how).drop("join_salt")
+
+
+class Lookup:
+    """A table with few rows per key, measured once: it is broadcast if small, and else joined with salts."""
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self._table, self._keys = checkpoint(table), list(keys)
+        self._small = size_in_bytes(self._table) <= min(broadcast_budget(table.sparkSession), _BROADCAST_JOIN_BYTES)
+
+    def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+        if self._small:
+            return facts.join(F.broadcast(self._table), self._keys, how)
+        return salted_join(facts, self._table, self._keys, spread_by, how)
+
+
 def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> DataFrame:
     """The aggregated facts whose keys occur in ``questions``, of which there are ``at_most`` so many.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hextrail.operators.joins import lookup_side
 from hextrail.scratch import checkpoint
+from hextrail.session import shuffle_partitions
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in the lowest 33 bits.
 _PLACE_BITS = 33
@@ -31,16 +32,33 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("rank_no")
 
 
-def number_in_order(rows: DataFrame, column: str, name: str, start: int = 0) -> DataFrame:
-    """Number rows without holes, ascending by a unique column.
+def number_in_order(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
+    """Number rows without holes, ascending by the ``order`` columns. Tied rows get consecutive numbers.
 
     Rows are sorted in ranges, and each range starts where the ones before it end.
     """
-    in_ranges = rows.repartitionByRange(column).sortWithinPartitions(column)
-    placed = checkpoint(in_ranges.withColumn(name, F.monotonically_increasing_id()))
-    part = F.shiftright(name, _PLACE_BITS).cast("int")
+    placed = _sorted_in_ranges(rows, order, name)
+    part = partition_of(name)
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.withColumn(name, _lookup(_bucket_starts(placed, part), part) + place + start)
+    return placed.withColumn(name, element_of(_bucket_starts(placed, part), part) + place + start)
+
+
+def total_before(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of the integer ``value`` over all rows that come earlier in ``order``."""
+    placed = _sorted_in_ranges(rows, order, name)
+    part = partition_of(name)
+    in_part = F.sum(value).over(Window.partitionBy(part).orderBy(name)) - F.col(value)
+    return placed.withColumn(name, element_of(_bucket_starts(placed, part, F.sum(value)), part) + in_part)
+
+
+def partition_of(row_no: str) -> Column:
+    """The partition in which ``monotonically_increasing_id`` gave out ``row_no``."""
+    return F.shiftright(row_no, _PLACE_BITS).cast("int")
+
+
+def _sorted_in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return checkpoint(in_ranges.withColumn(name, F.monotonically_increasing_id()))
 
 
 class RandomOrder:
@@ -51,8 +69,7 @@ class RandomOrder:
     """
 
     def __init__(self, rows: DataFrame, drawn: Column, key: str):
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._bits = (partitions * _BUCKETS_PER_PARTITION).bit_length()
+        self._bits = (shuffle_partitions(rows.sparkSession) * _BUCKETS_PER_PARTITION).bit_length()
         self._drawn, self._key = drawn, key
         self._draws = rows.select(drawn.alias("drawn"), F.col(key).alias("key"))
         self._starts = _bucket_starts(self._draws, self._bucket(F.col("drawn")))
@@ -89,16 +106,16 @@ class RandomOrder:
     def _rank(self, drawn: Column, key: str) -> Column:
         bucket = self._bucket(drawn)
         place = F.row_number().over(Window.partitionBy(bucket).orderBy(drawn, key)) - 1
-        return _lookup(self._starts, bucket) + place
+        return element_of(self._starts, bucket) + place
 
 
-def _bucket_starts(rows: DataFrame, bucket: Column) -> list[int]:
-    """How many rows lie before each bucket, and at the end how many there are in all."""
-    sizes = dict(rows.groupBy(bucket).count().collect())
+def _bucket_starts(rows: DataFrame, bucket: Column, size: Column | None = None) -> list[int]:
+    """How much lies before each bucket, by default in rows, and at the end how much there is in all."""
+    sizes = dict(rows.groupBy(bucket).agg(F.count("*") if size is None else size).collect())
     return list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0) + 1)), initial=0))
 
 
-def _lookup(values: Sequence[int], index: Column) -> Column:
+def element_of(values: Sequence[int], index: Column) -> Column:
     """``values[index]``. Parsed from JSON, a long list becomes one constant in the plan."""
     return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), index)
 

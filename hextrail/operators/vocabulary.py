@@ -48,7 +48,7 @@ class Vocabulary:
 
     def _followed_by(self, cells: DataFrame, first_id: int) -> "Vocabulary":
         tokens = cells.select(F.col("cell").alias("token"))
-        return Vocabulary(self.table.unionByName(number_in_order(tokens, "token", "token_id", first_id)))
+        return Vocabulary(self.table.unionByName(number_in_order(tokens, ["token"], "token_id", first_id)))
 
     def validated(self) -> "Vocabulary":
         """This vocabulary, or a ``ValueError`` if specials are misplaced or anything comes twice."""

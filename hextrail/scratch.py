@@ -5,6 +5,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hextrail.session import temporary_settings
+
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``.
@@ -15,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="hextrail-"))
     return context.getCheckpointDir()
@@ -35,8 +39,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and read that table.
 
-    Unlike a checkpoint, the result has true size statistics and lets scans skip columns.
+    Unlike a checkpoint, the result has true size statistics and lets scans skip columns, and the
+    shuffles that made it free their disk space at once.
     """
     path = path or new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path, partitionBy=partition_by)
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -8,7 +8,7 @@ from hextrail.operators.ranking import RandomOrder, exact_median, number_copies,
 
 def test_rows_are_numbered_in_order_across_partitions(spark):
     names = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("name"))
-    numbered = number_in_order(names, "name", "number", start=5)
+    numbered = number_in_order(names, ["name"], "number", start=5)
     assert numbered.rdd.getNumPartitions() > 1
     assert numbered.toArrow().sort_by("name")["number"].to_pylist() == list(range(5, 400_005))
 
