@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hextrail.functions.columns import columns_of
 from hextrail.session import temporary_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -45,4 +46,4 @@ def stored(rows: DataFrame, path: str | None = None, partition_by: str | None =
     path = path or new_folder(rows.sparkSession, "table")
     with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*columns_of(rows))

@@ -4,8 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from hextrail.broadcasts import BROADCAST_BYTES_SETTING
 from hextrail.operators.joins import BROADCAST_ROWS_SETTING
-from hextrail.session import build_session
+from hextrail.session import build_session, temporary_settings
 from hextrail.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_table
@@ -67,6 +68,5 @@ def tables(request) -> str:
 @pytest.fixture
 def tiny_broadcasts(spark) -> Iterator[None]:
     """Makes every lookup table count as too large to broadcast."""
-    spark.conf.set(BROADCAST_ROWS_SETTING, "7")
-    yield
-    spark.conf.unset(BROADCAST_ROWS_SETTING)
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0", BROADCAST_ROWS_SETTING: "7"}):
+        yield
