@@ -19,12 +19,13 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Stretches(NamedTuple):
-    """For each stretch: which text it is from, its first window there, how many it has, and their key."""
+    """For each stretch: its text, its first window there, how many it has, their key, and how often it holds their anchor."""
 
     text_no: np.ndarray
     first: np.ndarray
     n_windows: np.ndarray
     key: np.ndarray
+    n_anchors: np.ndarray
 
 
 def find_stretches(texts: list[np.ndarray], window: int, reach: int) -> Stretches:
@@ -46,7 +47,7 @@ def find_stretches(texts: list[np.ndarray], window: int, reach: int) -> Stretche
     opens |= opens_run((firsts - np.maximum.accumulate(firsts * opens)) // _LONGEST_STRETCH)
     firsts, text_no, keys = firsts[opens], text_no[opens], keys[opens]
     ends = np.minimum(np.append(firsts[1:], borders[-1]), past_last[text_no])
-    return Stretches(text_no, firsts - borders[text_no], ends - firsts, keys)
+    return Stretches(text_no, firsts - borders[text_no], ends - firsts, keys, np.bincount(np.cumsum(opens))[1:])
 
 
 def _lowest_within(words: np.ndarray, reach: int) -> np.ndarray:

@@ -71,7 +71,10 @@ def remove_repeats(documents: DataFrame, window: int = 200, group_limit: int = 1
 
 
 def _stretches(texts: DataFrame, window: int, reach: int, with_bytes: bool = True) -> DataFrame:
-    """The stretches of each text, leaving out the windows that a column ``unique`` may list."""
+    """The stretches of each text, leaving out the windows that a column ``unique`` may list.
+
+    ``copies`` counts the stretch, or without its bytes the anchor, which periodic text holds many times.
+    """
     if "unique" not in texts.columns:
         texts = texts.withColumn("unique", F.lit(None).cast(_RANGES))
     schema = f"{_WINDOWS}, copies bigint, anchor bigint" + ", bytes binary" * with_bytes
@@ -134,8 +137,9 @@ def _cut_stretches(
             owner = owners.take(row)
             start = owner["start"].to_numpy() + first - borders[row]
             columns = {"doc_id": owner["doc_id"], "text_hash": owner["text_hash"], "start": start}
-            columns |= {"end": start + found.n_windows, "copies": owner["copies"], "anchor": found.key}
+            columns |= {"end": start + found.n_windows, "copies": found.n_anchors, "anchor": found.key}
             if with_bytes:
+                columns["copies"] = owner["copies"]
                 lengths = found.n_windows + window - 1
                 columns["bytes"] = buffers.binary_array(data[buffers.expand(first, lengths)], buffers.borders_of(lengths))
             yield pa.record_batch(columns)
