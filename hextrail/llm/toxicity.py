@@ -17,12 +17,14 @@ from hextrail.operators.joins import lookup_side
 from hextrail.scratch import stored
 
 # Stems let a rare inflection share the weight of a common one.
-_STEM_LENGTHS = (4, 6)
+_STEM_LENGTHS = range(4, 9)
 _SLICE_BYTES = 4 << 20
 _PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _MAX_EXAMPLES = 30_000
 _MAX_TERMS = 4096
+_LONGEST_TERM = 64
 _PENALTY = 0.5
+_ABUSIVE_SHARE = 0.8
 
 
 class _Examples(NamedTuple):
@@ -57,11 +59,11 @@ class SeverityModel:
 
     @classmethod
     def fit_from_flags(
-        cls, documents: DataFrame, labels: DataFrame, steps: Sequence[int] = (3, 6), max_examples: int = _MAX_EXAMPLES
+        cls, documents: DataFrame, labels: DataFrame, steps: Sequence[int] = (2, 4), max_examples: int = _MAX_EXAMPLES
     ) -> Self:
         """Like ``fit``, where ``labels`` only say whether a document is ``toxic``.
 
-        A first fit finds the abusive terms: those that go half-way to a rejection on their own. A flagged
+        A first fit finds the abusive terms: those that it uses, and that are rare in clean texts. A flagged
         document then has grade 1, and one more for each of ``steps`` that its number of them reaches.
         """
         flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
@@ -69,7 +71,9 @@ class SeverityModel:
         first = cls._fit(examples)
         if not first.thresholds:
             return first
-        abusive = np.array([first.weights.get(term, 0) > max(0, first.thresholds[0] / 2) for term in examples.terms])
+        n_with_term = np.bincount(examples.term_nos, minlength=len(examples.terms))
+        n_flagged = np.bincount(examples.term_nos, examples.grades[examples.rows], len(examples.terms))
+        abusive = np.isin(examples.terms, list(first.weights)) & (n_flagged >= _ABUSIVE_SHARE * (n_with_term + 2))
         n_abusive = np.bincount(examples.rows, abusive[examples.term_nos], len(examples.grades))
         return cls._fit(examples._replace(grades=examples.grades * (1 + np.searchsorted(steps, n_abusive, "right"))))
 
@@ -148,16 +152,21 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, max_te
 
     table = sample.select("doc_id", "grade", term_nos("text").alias("term_nos")).toArrow().sort_by("doc_id")
     held = table["term_nos"].combine_chunks()
-    return _Examples(terms, held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), table["grade"].to_numpy())
+    rows, found = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
+    # A word and its stems often mark the very same examples. Only the most specific stays, so a word counts once.
+    marks = np.bincount(found, np.random.default_rng(0).random(len(table))[rows], len(terms))
+    stays = np.isin(found, np.unique(marks, return_index=True)[1])
+    return _Examples(terms, rows[stays], found[stays], table["grade"].to_numpy())
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic more often than chance has it, by their z-score."""
+    """The terms whose documents are toxic more often than chance has it, by z-score and then words before their stems."""
     flagged = sample.select("text", (F.col("grade") > 0).cast("int").alias("toxic"))
     share = flagged.agg(F.avg("toxic")).first()[0] or 0.0
     excess = (F.sum("n_toxic") - share * F.sum("n")) / F.sqrt(F.sum("n"))
     counts = flagged.mapInArrow(_count_terms, "term string, n bigint, n_toxic bigint")
-    ranked = counts.groupBy("term").agg(excess.alias("excess")).where("excess > 0").orderBy(F.desc("excess"), "term")
+    telling = counts.groupBy("term").agg(excess.alias("excess")).where(f"excess > 0 AND length(term) <= {_LONGEST_TERM}")
+    ranked = telling.orderBy(F.desc("excess"), F.rtrim("term", F.lit("*")).desc(), "term")
     return [row.term for row in ranked.limit(max_terms).collect()]
 
 
@@ -203,5 +212,6 @@ def _find_terms(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarr
         rows, word_nos, forms = _term_forms(texts[part])
         rows += part.start
         for form in forms:
-            pairs.append(_distinct_pairs(rows, pc.index_in(form, value_set=wanted).fill_null(-1).to_numpy()[word_nos]))
+            if (term_nos := pc.index_in(form, value_set=wanted)).null_count < len(form):
+                pairs.append(_distinct_pairs(rows, term_nos.fill_null(-1).to_numpy()[word_nos]))
     return _distinct_pairs(*np.concatenate(pairs, axis=1))
