@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hextrail.functions.columns import columns_of, unused_name
+
 
 def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
@@ -32,19 +34,6 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
 
 
-def columns_of(rows: DataFrame) -> list[Column]:
-    """All columns, whatever characters their names hold."""
-    return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns]
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until it clashes with no column of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One whole row of ``documents`` for each ``row_key`` in the single column of ``keys``.
 

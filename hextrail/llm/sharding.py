@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.llm.documents import columns_of, unused_name
+from hextrail.functions.columns import columns_of, unused_name
 from hextrail.operators.ranking import number_in_order, total_before
 from hextrail.scratch import stored
 
