@@ -21,6 +21,9 @@ def _parser() -> argparse.ArgumentParser:
     add("directory", help="where the stages keep their results")
     add("--mode", choices=MODES, default=ALL, help="one stage, or all that have not finished")
     add("--trips", help="a CSV file or folder of trips, if they are not in DIRECTORY/trips")
+    add("--sequences", help="an existing folder of CSV sequences to train on, instead of preprocessing")
+    add("--vocabulary", help="the existing JSON vocabulary of those sequences, under any file name")
+    add("--holdout", help="an existing CSV file of sequences to evaluate on, instead of splitting")
     add("--model", choices=TRAINABLE_KINDS, default=Settings.model, help="the kind of model")
     add("--resolution", type=int, default=Settings.resolution, help="cell size, from 0 (largest) to 15")
     add("--seed", type=int, default=Settings.seed, help="decides the split, the masks and the first weights")
@@ -29,18 +32,22 @@ def _parser() -> argparse.ArgumentParser:
     add("--axis-order", choices=AXIS_ORDERS, default=Settings.axis_order, help="the order within a point")
     add("--strict", action="store_true", help="fail on an invalid polyline instead of counting it")
     add("--split", choices=(TEST, EVAL), default=Settings.split, help="the held-out split to evaluate on")
+    add("--epochs", type=int, default=Settings.epochs, help="passes of a network over the train split")
+    add("--shards", type=int, default=Settings.shards, help="how many tasks train a network side by side")
+    add("--loss-reports", type=int, default=Settings.loss_reports, help="the least number of losses per epoch")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = vars(parser.parse_args(arguments))
-    mode, directory, trips = (options.pop(name) for name in ("mode", "directory", "trips"))
+    mode = options.pop("mode")
+    paths = {name: options.pop(name) for name in ("directory", "trips", "sequences", "vocabulary", "holdout")}
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hextrail").setLevel(logging.INFO)
     try:
         settings = Settings(**options)
-        figures = run(mode, Workspace(build_session(), directory, trips), settings)
+        figures = run(mode, Workspace(build_session(), **paths), settings)
     except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"hextrail: {error}\n")
     print(json.dumps(figures, indent=2))

@@ -16,6 +16,8 @@ DEFAULT_RESOLUTION = 9
 
 # Edge of a hexagon by resolution. Each resolution divides a cell's area by seven.
 EDGE_METRES = tuple(201.0 * 7 ** ((9 - resolution) / 2) for resolution in range(16))
+# Shifting by this keeps the borders of large tiles away from the earth's own axes.
+_TILE_OFFSET = 0x55555555
 
 
 class Point(NamedTuple):
@@ -63,6 +65,11 @@ class Hex(NamedTuple):
     def aliased(self, prefix: str = "") -> tuple[Column, Column]:
         return self.q.alias(f"{prefix}q"), self.r.alias(f"{prefix}r")
 
+    def tile(self, bits: int) -> Column:
+        """The number of the tile, ``2 ** bits`` cells wide, that holds the cell; 0 for null coordinates."""
+        along_q, along_r = (F.shiftright(axis + _TILE_OFFSET, bits) for axis in self)
+        return F.coalesce(F.shiftleft(along_q, 32) + along_r, F.lit(0))
+
     def steps_to(self, other: "Hex") -> Column:
         """How many moves between neighbouring cells lead to ``other``."""
         along_q, along_r = other.q - self.q, other.r - self.r

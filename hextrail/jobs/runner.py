@@ -2,20 +2,23 @@
 
 import logging
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from hextrail.jobs import stages
-from hextrail.jobs.workspace import Settings, Workspace, check_choice
+from hextrail.jobs.workspace import GRID_SETTINGS, Settings, Workspace, check_choice
 from hextrail.sources import files
 
 _LOG = logging.getLogger(__name__)
 
+Stage = Callable[[Workspace, Settings], dict[str, Any]]
+
 PREPROCESSING, PRETRAINING, EVALUATION, ALL = MODES = ("preprocessing", "pretraining", "evaluation", "all")
 
 # Each stage in order, with the settings that its results depend on.
 _STAGES = {
-    PREPROCESSING: (stages.preprocess, ("grid", "resolution", "lon_scale", "axis_order", "strict")),
-    PRETRAINING: (stages.pretrain, ("model", "seed")),
+    PREPROCESSING: (stages.preprocess, (*GRID_SETTINGS, "strict")),
+    PRETRAINING: (stages.pretrain, ("model", "seed", "epochs", "shards", "loss_reports")),
     EVALUATION: (stages.evaluate, ("model", "seed", "split")),
 }
 
@@ -24,33 +27,50 @@ def run(mode: str, workspace: Workspace, settings: Settings | None = None) -> di
     """Run the stage ``mode``, or all stages, and return their figures.
 
     A named stage always runs. ``all`` restarts at the first stage that has not finished with the
-    same settings on the same input.
+    same settings on the same input, and has nothing to preprocess if sequences or a vocabulary are given.
     """
     check_choice("mode", mode, MODES)
     settings = settings or Settings()
+    if mode == PREPROCESSING and workspace.has_given_corpus:
+        raise ValueError("Preprocessing would overwrite the given sequences or vocabulary")
     figures: dict[str, Any] = {}
-    for stage in _STAGES if mode == ALL else [mode]:
+    for stage in list(_STAGES)[workspace.has_given_corpus :] if mode == ALL else [mode]:
         function, setting_names = _STAGES[stage]
         origin = {"input": _input_mark(stage, workspace), **{name: getattr(settings, name) for name in setting_names}}
         report = workspace.report(stage)
         if mode == ALL and report.get("finished") and report["origin"] == origin:
             _LOG.info("Keeping the results of %s", stage)
+            figures |= report["figures"]
         else:
-            _LOG.info("Running %s", stage)
-            report = {"run_id": uuid.uuid4().hex, "origin": origin, "finished": False}
-            workspace.write_report(stage, report)
-            report |= {"figures": function(workspace, settings), "finished": True}
-            workspace.write_report(stage, report)
-        figures |= report["figures"]
+            figures |= run_reported(stage, function, workspace, settings, origin)
+    return figures
+
+
+def run_reported(
+    stage: str, function: Stage, workspace: Workspace, settings: Settings, origin: dict[str, Any]
+) -> dict[str, Any]:
+    """Do a stage's work and return its figures. Its report says that it is unfinished until then."""
+    _LOG.info("Running %s", stage)
+    report = {"run_id": uuid.uuid4().hex, "origin": origin, "finished": False}
+    workspace.write_report(stage, report)
+    figures = function(workspace, settings)
+    workspace.write_report(stage, report | {"figures": figures, "finished": True})
     return figures
 
 
-def _input_mark(stage: str, workspace: Workspace) -> int | str | None:
-    """A value that changes with the stage's input: the size of the trip files, or the run before it."""
+def _input_mark(stage: str, workspace: Workspace) -> dict[str, str | None]:
+    """Values that change with the stage's input: the fingerprints of its files, and the run before it."""
+    marks = {}
     if stage == PREPROCESSING:
-        return files.size_in_bytes(workspace.spark, files.require(workspace.spark, workspace.trips, "trip files"))
-    earlier = MODES[MODES.index(stage) - 1]
-    report = workspace.report(earlier)
-    if report and not report["finished"]:
-        raise RuntimeError(f"Cannot run {stage}: {earlier} was stopped before it finished")
-    return report.get("run_id")
+        inputs = {"trip files": workspace.trips}
+    else:
+        earlier = MODES[MODES.index(stage) - 1]
+        report = workspace.report(earlier)
+        if report and not report["finished"]:
+            raise RuntimeError(f"Cannot run {stage}: {earlier} was stopped before it finished")
+        marks[earlier] = report.get("run_id")
+        inputs = {"vocabulary": workspace.vocabulary, "sequence files": workspace.sequences} if stage == PRETRAINING else {}
+        if workspace.holdout:
+            inputs["hold-out file"] = workspace.holdout
+    spark = workspace.spark
+    return marks | {what: files.fingerprint(spark, files.require(spark, path, what)) for what, path in inputs.items()}

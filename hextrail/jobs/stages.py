@@ -5,16 +5,27 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hextrail.functions.tokens import EVALUATION_LENGTH, SPECIAL_TOKENS, TRAINING_LENGTH, has_tokens
+from hextrail.functions.arrays import first_elements
+from hextrail.functions.tokens import (
+    EVALUATION_LENGTH,
+    SPECIAL_TOKENS,
+    TRAINING_LENGTH,
+    has_tokens,
+    has_words,
+    sequence_text,
+    tokens_of,
+    words_of,
+)
 from hextrail.jobs.workspace import Settings, Workspace
 from hextrail.models.base import predict
 from hextrail.models.store import fit_model, load_model, save_model
 from hextrail.operators.corpus import count_tokens
 from hextrail.operators.masking import hide_id, random_position
 from hextrail.operators.metrics import weighted_metrics
-from hextrail.operators.sampling import TRAIN, assign_splits
+from hextrail.operators.ranking import number_copies
+from hextrail.operators.sampling import EVAL, TRAIN, assign_splits
 from hextrail.operators.trip_reports import length_summary, trip_counts
-from hextrail.operators.trips import parse_trips, with_sequence, with_unique_key
+from hextrail.operators.trips import parse_trips, row_digest, with_sequence
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import stored
 from hextrail.sources.csv_files import read_sequences_csv, read_trips_csv, write_csv
@@ -40,29 +51,58 @@ def preprocess(workspace: Workspace, settings: Settings) -> dict[str, Any]:
 
 
 def pretrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
-    """Sequences and vocabulary to saved splits, and to a model fitted on the train split alone."""
+    """Sequences and vocabulary to saved splits, and to a model fitted on the train split alone.
+
+    If the workspace names a hold-out file, the sequences are not split, and all are trained on.
+    """
     vocabulary = read_vocab_json(workspace.spark, workspace.vocabulary)
     sequences = read_sequences_csv(workspace.spark, workspace.sequences).where(has_tokens("trajectory_sequence"))
     if "seq_id" not in sequences.columns:
-        sequences = stored(with_unique_key(sequences, "seq_id"))
+        # Repeated rows share this key. Telling them apart would take a shuffle of the whole corpus.
+        sequences = sequences.withColumn("seq_id", row_digest(sequences))
+    if workspace.holdout:
+        return fit_and_save(workspace, settings, vocabulary, sequences)
+
     labelled, sizes = assign_splits(sequences, seed=settings.seed)
-    train = write_splits(labelled, workspace.splits).where(F.col("split_name") == TRAIN)
+    splits = write_splits(labelled, sizes, workspace.splits)
+    train, held_out = (splits.where(F.col("split_name") == name) for name in (TRAIN, EVAL))
+    return sizes._asdict() | fit_and_save(workspace, settings, vocabulary, train, held_out)
+
 
+def fit_and_save(
+    workspace: Workspace, settings: Settings, vocabulary: Vocabulary, train: DataFrame, held_out: DataFrame | None = None
+) -> dict[str, Any]:
+    """Fit a model on the first cells of the ``train`` sequences. A network reports its ``losses`` cycle by cycle."""
     examples = vocabulary.encode_texts(train, max_len=TRAINING_LENGTH)
-    model = fit_model(settings.model, examples, vocabulary, workspace.training, settings.seed)
-    save_model(model, vocabulary, workspace.model)
-    return sizes._asdict()
+    if held_out is not None:
+        held_out = vocabulary.encode_texts(held_out, max_len=TRAINING_LENGTH)
+    model, history = fit_model(settings.model, examples, vocabulary, workspace.training, settings.recipe(), held_out)
+    save_model(model, vocabulary, workspace.model, workspace.grid(settings))
+    return {"losses": [report._asdict() for report in history]}
 
 
 def evaluate(workspace: Workspace, settings: Settings) -> dict[str, Any]:
-    """Saved model and held-out split to one prediction per sequence, and the metrics of those."""
-    model, vocabulary = load_model(workspace.spark, workspace.model, settings.model)
-    held_out = read_splits(workspace.spark, workspace.splits, settings.split)
-    examples = vocabulary.encode_texts(held_out, max_len=EVALUATION_LENGTH).select("seq_id", "ids")
-    masked = hide_id(examples, random_position(F.size("ids"), seed=settings.seed))
+    """Saved model and held-out sequences to one prediction for each, and the metrics of those.
+
+    A hold-out file may come from anywhere, so its texts are split at any white space.
+    """
+    spark, text = workspace.spark, "trajectory_sequence"
+    model, vocabulary = load_model(spark, workspace.model, settings.model, workspace.grid(settings))
+    if workspace.holdout:
+        held_out, tokens = read_sequences_csv(spark, workspace.holdout).where(has_words(text)), words_of(text)
+    else:
+        held_out, tokens = read_splits(spark, workspace.splits, settings.split), tokens_of(text)
+    if "seq_id" not in held_out.columns:
+        held_out = held_out.withColumn("seq_id", row_digest(held_out))
+
+    kept = held_out.select("seq_id", sequence_text(first_elements(tokens, EVALUATION_LENGTH)).alias("kept_sequence"))
+    trials = number_copies(kept).withColumn("trial", F.concat_ws("-", "seq_id", F.nullif("copy_no", F.lit(0))))
+    examples = vocabulary.encode_texts(trials, "kept_sequence")
+    masked = hide_id(examples, random_position(F.size("ids"), "trial", settings.seed))
     predictions = vocabulary.decode(predict(model, masked), "pred_id", "pred_cell")
-    with Editions(workspace.spark, workspace.predictions).new() as path:
-        written = stored(predictions.select("seq_id", "mask_pos", "label_id", "pred_id", "pred_cell", "score"), path)
+    columns = ["seq_id", "mask_pos", "label_id", "pred_id", "pred_cell", "score", "kept_sequence"]
+    with Editions(spark, workspace.predictions).new() as path:
+        written = stored(predictions.select(*columns), path)
     return weighted_metrics(written).first().asDict()
 
 

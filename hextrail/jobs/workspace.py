@@ -10,11 +10,14 @@ from hextrail.functions.draws import DEFAULT_SEED
 from hextrail.functions.grid import DEFAULT_GRID, DEFAULT_RESOLUTION, HexGrid
 from hextrail.functions.polylines import AXIS_ORDERS
 from hextrail.functions.world_grid import WorldGrid
+from hextrail.models.neural.training import Recipe
 from hextrail.models.store import check_trainable
 from hextrail.operators.sampling import EVAL, TEST
 from hextrail.sources import files
 
 GRIDS = ("planar", "h3")
+# The settings that decide which cell a point becomes.
+GRID_SETTINGS = ("grid", "resolution", "lon_scale", "axis_order")
 
 
 def check_choice(what: str, value: str, choices: Collection[str]) -> None:
@@ -34,6 +37,9 @@ class Settings:
     axis_order: str = "lonlat"
     strict: bool = False
     split: str = TEST
+    epochs: int = Recipe.epochs
+    shards: int = Recipe.n_shards
+    loss_reports: int = Recipe.cycles_multiple
 
     def __post_init__(self) -> None:
         check_trainable(self.model)
@@ -41,19 +47,38 @@ class Settings:
         check_choice("axis order", self.axis_order, AXIS_ORDERS)
         check_choice("held-out split", self.split, (TEST, EVAL))
         self.cell_grid()
+        if min(self.epochs, self.shards, self.loss_reports) < 1:
+            raise ValueError("Epochs, shards and loss reports must each be at least 1")
+
+    def recipe(self) -> Recipe:
+        return Recipe(epochs=self.epochs, n_shards=self.shards, cycles_multiple=self.loss_reports, seed=self.seed)
 
     def cell_grid(self) -> HexGrid | WorldGrid:
         return WorldGrid(self.resolution) if self.grid == "h3" else HexGrid(self.resolution, self.lon_scale)
 
 
 class Workspace:
-    """Where each result lies below ``directory``. Raw trip files may lie elsewhere."""
-
-    def __init__(self, spark: SparkSession, directory: str, trips: str | None = None):
+    """Where each result lies below ``directory``.
+
+    Inputs may lie elsewhere, and are then only read: raw ``trips``, or an earlier run's ``sequences``,
+    ``vocabulary`` and ``holdout`` file.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        directory: str,
+        trips: str | None = None,
+        sequences: str | None = None,
+        vocabulary: str | None = None,
+        holdout: str | None = None,
+    ):
         self.spark = spark
         self.trips = trips or f"{directory}/trips"
-        self.sequences = f"{directory}/sequences"
-        self.vocabulary = f"{directory}/vocab.json"
+        self.has_given_corpus = bool(sequences or vocabulary)
+        self.sequences = sequences or f"{directory}/sequences"
+        self.vocabulary = vocabulary or f"{directory}/vocab.json"
+        self.holdout = holdout
         self.splits = f"{directory}/splits"
         self.training = f"{directory}/training"
         self.model = f"{directory}/model"
@@ -65,5 +90,10 @@ class Workspace:
         path = f"{self._reports}/{stage}.json"
         return files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
 
+    def grid(self, settings: Settings) -> dict[str, Any]:
+        """The grid of the workspace's cells: as preprocessing recorded it, or else as ``settings`` say."""
+        origin = {} if self.has_given_corpus else self.report("preprocessing").get("origin", {})
+        return {name: origin.get(name, getattr(settings, name)) for name in GRID_SETTINGS}
+
     def write_report(self, stage: str, report: dict[str, Any]) -> None:
         files.write_json(self.spark, f"{self._reports}/{stage}.json", report)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import each_element
 from hextrail.functions.tokens import is_cell_id
-from hextrail.operators.joins import asked_for, lookup_side
+from hextrail.operators.joins import Lookup, asked_for
 from hextrail.operators.ranking import top_per_group
 from hextrail.scratch import checkpoint
 
@@ -20,8 +20,8 @@ Levels = Sequence[Sequence[str]]
 CONTEXT_KEY = ["backoff_level", "context"]
 NO_CONTEXT = ""
 
-# Every question asks for the empty context, so its few rows are joined under this many names.
-_SALTS = 1024
+# No context with a candidate takes more than this.
+_ROW_BYTES = 160
 
 
 def with_each_context(rows: DataFrame, levels: Levels) -> DataFrame:
@@ -63,23 +63,12 @@ def with_candidates(
     """Add to distinct rows the ``candidates`` from their contexts' shortlists, best first. Ids may repeat."""
     keys = [*by, *CONTEXT_KEY]
     questions = checkpoint(questions)
-    asked, n_asked = with_each_context(questions, levels), questions.count() * len(levels)
-    listed = shortlist(checkpoint(asked_for(counts, asked, keys, n_asked)), k, by, min_total)
-
-    is_empty = F.col("context") == NO_CONTEXT
-    all_salts = F.sequence(F.lit(0), F.lit(_SALTS - 1)).cast("array<string>")
-    own_salt = F.pmod(F.hash(*questions.columns), F.lit(_SALTS)).cast("string")
-    lookup = listed.select(
-        *by,
-        "backoff_level",
-        F.explode(F.when(is_empty, all_salts).otherwise(F.array("context"))).alias("context"),
-        F.struct("backoff_level", "rank_no", *listed.drop(*keys, "rank_no").columns).alias("candidate"),
-    )
-    # Without ``by`` there is a single empty context; with it, there may be one per question.
-    at_most = k * (n_asked + _SALTS * (n_asked if by else 1))
+    asked, asked_bytes = with_each_context(questions, levels), questions.count() * len(levels) * _ROW_BYTES
+    listed = shortlist(checkpoint(asked_for(counts, asked, keys, asked_bytes)), k, by, min_total)
+    candidate = F.struct("backoff_level", "rank_no", *listed.drop(*keys, "rank_no").columns).alias("candidate")
     return (
-        asked.withColumn("context", F.when(is_empty, own_salt).otherwise(F.col("context")))
-        .join(lookup_side(lookup, at_most), keys, "left")
+        Lookup(listed.select(*keys, candidate), keys, k * asked_bytes)
+        .join(asked, questions.columns, "left")
         .groupBy(*questions.columns)
         .agg(F.sort_array(F.collect_list("candidate")).alias("candidates"))
     )

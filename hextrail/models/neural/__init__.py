@@ -1,3 +1 @@
-"""Neural networks for hidden cells. Spark deals the examples and averages the weights; NumPy does the
-arithmetic inside the tasks.
-"""
+"""Neural models of hidden cells. Their weights are tables, and NumPy does the arithmetic inside the tasks."""

@@ -5,42 +5,35 @@ weighted by ``softmax((x[m] Q) . (x[i] K) / sqrt(width))``. All arithmetic is in
 """
 
 import math
-from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hextrail.functions.arrays import collect_in_order
+from hextrail.broadcasts import size_in_bytes
 from hextrail.functions.tokens import EVALUATION_LENGTH
-from hextrail.models.base import carried_columns
-from hextrail.models.neural.layers import Weights, softmax
-from hextrail.models.neural.scoring import OutputLayer, each_mask, flatten, mask_schema, rank_states, with_score
-from hextrail.operators.joins import broadcast_limit
-from hextrail.operators.ranking import top_per_group
+from hextrail.models.neural.scoring import Batch, Scorer, softmax
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import checkpoint, new_folder
 from hextrail.sources.tables import Tables
 
-_MAX_MATRIX_ROWS = 16_384
+Matrices = dict[str, np.ndarray]
 
 
 class SavedEncoder:
     """``tokens`` has ``token_id``, ``embedding`` and ``bias``; ``matrices`` has the rows of P, Q, K and V.
 
-    Token weights within the broadcast limit are sent to the tasks, which then score without any
-    shuffle. Beyond it, embeddings are joined and the vocabulary is scored block by block.
+    The tokens may be of any number. The matrices go to every task, and must fit ``max_matrix_bytes``.
     """
 
     kind = "encoder"
     max_len = EVALUATION_LENGTH
 
-    def __init__(self, tokens: DataFrame, matrices: DataFrame):
+    def __init__(self, tokens: DataFrame, matrices: DataFrame, max_matrix_bytes: int = 256 << 20):
+        if size_in_bytes(matrices) > max_matrix_bytes:
+            raise ValueError(f"The encoder's matrices take more than max_matrix_bytes, {max_matrix_bytes:,}")
         self._tokens, self._matrix_rows = tokens, matrices
         self._matrices = _read_matrices(matrices, self.max_len)
 
@@ -70,70 +63,16 @@ class SavedEncoder:
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
         """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""
-        masked = masked.where(F.size("mask_positions") > 0)
-        n_blocks = math.ceil(self._tokens.count() / broadcast_limit(masked))
-        return with_score(self._rank_at_once(masked, k) if n_blocks == 1 else self._rank_in_blocks(masked, k, n_blocks))
-
-    def _rank_at_once(self, masked: DataFrame, k: int) -> DataFrame:
-        matrices, shared_layer = self._matrices, _broadcast_layer(self._tokens)
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            layer = OutputLayer(*shared_layer.value)
-            for rows in batches:
-                ids, offsets = flatten(rows["ids"])
-                states = _states(matrices, layer.embeddings, np.searchsorted(layer.ids, ids), offsets, rows)
-                yield rank_states(each_mask(rows), states, layer, k)
-
-        return masked.mapInArrow(score, mask_schema(masked))
-
-    def _rank_in_blocks(self, masked: DataFrame, k: int, n_blocks: int) -> DataFrame:
-        spark, schema = masked.sparkSession, mask_schema(masked)
-        states, folder = checkpoint(self._states_by_join(masked)), new_folder(spark, "blocks")
-        for block in range(n_blocks):
-            shared_layer = _broadcast_layer(self._tokens.where(F.pmod("token_id", F.lit(n_blocks)) == block))
-            _rank_stored_states(states, shared_layer, k, schema).write.parquet(f"{folder}/{block}")
-            shared_layer.destroy()
-
-        mask = [*carried_columns(masked), "mask_pos"]
-        of_mask = Window.partitionBy(*mask)
-        block_total = F.when(F.col("rank_no") == 1, F.exp(F.col("log_total") - F.col("peak")))
-        merged = (
-            spark.read.schema(schema)
-            .parquet(f"{folder}/*")
-            .withColumn("peak", F.max("log_total").over(of_mask))
-            .withColumn("log_total", F.col("peak") + F.log(F.sum(block_total).over(of_mask)))
-        )
-        return top_per_group(merged.drop("peak"), mask, [F.desc("logit"), "token_id"], k)
-
-    def _states_by_join(self, masked: DataFrame) -> DataFrame:
-        matrices = self._matrices
-        embedded = (
-            masked.select(*carried_columns(masked), F.posexplode("ids").alias("pos", "token_id"))
-            .join(self._tokens, "token_id")
-            .groupBy(*carried_columns(masked))
-            .agg(collect_in_order("embedding", "pos").alias("embeddings"))
-        )
-
-        def attend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in batches:
-                ids, offsets = flatten(rows["ids"])
-                states = _states(matrices, _as_matrix(rows["embeddings"].flatten()), np.arange(len(ids)), offsets, rows)
-                yield each_mask(rows.drop_columns("embeddings")).append_column("state", pa.array(list(states)))
-
-        rows = masked.join(embedded.hint("merge"), carried_columns(masked))
-        return rows.mapInArrow(attend, mask_schema(masked, "state array<double>"))
-
-
-def _as_matrix(lists: pa.ListArray) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+        width = self._matrices["P"].shape[1]
+        return Scorer(self._tokens, self._tokens.count(), width, partial(_states, self._matrices)).rank(masked, k)
 
 
-def _read_matrices(matrices: DataFrame, n_positions: int) -> Weights:
+def _read_matrices(matrices: DataFrame, n_positions: int) -> Matrices:
     """P, Q, K and V, or a ``ValueError`` if their shapes do not fit each other."""
-    rows = sorted(matrices.select("matrix_name", "row_no", "weights").take(_MAX_MATRIX_ROWS + 1))
+    rows = sorted(matrices.select("matrix_name", "row_no", "weights").collect())
     widths = {len(row.weights) for row in rows}
-    if len(rows) > _MAX_MATRIX_ROWS or len(widths) != 1:
-        raise ValueError(f"An encoder's matrices must have one width and at most {_MAX_MATRIX_ROWS} rows in all")
+    if len(widths) != 1:
+        raise ValueError("An encoder's matrices must have one width")
     (width,) = widths
     found = {}
     for name in "PQKV":
@@ -145,32 +84,12 @@ def _read_matrices(matrices: DataFrame, n_positions: int) -> Weights:
     return found
 
 
-def _broadcast_layer(tokens: DataFrame) -> Broadcast:
-    table = tokens.toArrow().sort_by("token_id")
-    embeddings = _as_matrix(table["embedding"].combine_chunks())
-    return tokens.sparkSession.sparkContext.broadcast(
-        (table["token_id"].to_numpy(), embeddings, table["bias"].to_numpy().astype(np.float64))
-    )
-
-
-def _rank_stored_states(states: DataFrame, shared_layer: Broadcast, k: int, schema: StructType) -> DataFrame:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layer = OutputLayer(*shared_layer.value)
-        for rows in batches:
-            yield rank_states(rows.drop_columns("state"), _as_matrix(rows["state"]), layer, k)
-
-    return states.mapInArrow(score, schema)
-
-
-def _states(
-    matrices: Weights, embeddings: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, rows: pa.RecordBatch
-) -> np.ndarray:
-    """The state at each of the rows' masks. ``tokens`` are rows of ``embeddings``, cut by ``offsets``."""
-    positions, mask_offsets = flatten(rows["mask_positions"])
+def _states(matrices: Matrices, embeddings: np.ndarray, batch: Batch) -> np.ndarray:
     affinity = matrices["Q"] @ matrices["K"].T / math.sqrt(embeddings.shape[1])
-    states = np.empty((len(positions), embeddings.shape[1]))
-    for (start, end), (first, last) in zip(pairwise(offsets), pairwise(mask_offsets), strict=True):
-        x = embeddings[tokens[start:end]] + matrices["P"][: end - start]
-        at_masks = x[positions[first:last]]
+    states = np.empty((len(batch.targets), embeddings.shape[1]))
+    target_offsets = np.searchsorted(batch.targets, batch.offsets)
+    for (start, end), (first, last) in zip(pairwise(batch.offsets), pairwise(target_offsets), strict=True):
+        x = embeddings[batch.ids[start:end]] + matrices["P"][: end - start]
+        at_masks = x[batch.targets[first:last] - start]
         states[first:last] = at_masks + softmax(at_masks @ affinity @ x.T) @ x @ matrices["V"]
     return states

@@ -1,105 +1,53 @@
-"""A trained network as a ``MaskModel``. Its weights are a table of numbered chunks."""
+"""A trained network as a ``MaskModel``."""
 
-import math
-from collections.abc import Iterator
 from dataclasses import asdict
+from functools import cached_property, partial
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hextrail.models.neural.networks import NETWORKS, Batch, Network
-from hextrail.models.neural.scoring import (
-    OutputLayer,
-    each_mask,
-    flatten,
-    in_batches,
-    mask_schema,
-    rank_states,
-    with_score,
-)
-
-# Every task holds one copy of the weights, 800 MB at this limit, and four while training.
-MAX_PARAMETERS = 200_000_000
-CHUNK_SCHEMA = "chunk_no int, values binary"
-
-_VALUES_PER_CHUNK = 1 << 14
-_VALUES_PER_FETCH = 1 << 22
-_CHUNKS_PER_FILE = 64
-_SEQUENCES_PER_PASS = 32
-
-
-def check_size(network: Network) -> None:
-    if network.n_parameters > MAX_PARAMETERS:
-        raise ValueError(
-            f"A network of {network.n_parameters:,} parameters is too large to send to every task. "
-            "Train by region, choose a coarser resolution, or use the 'context' model, which has no limit."
-        )
-
-
-def to_chunks(flat: np.ndarray, **constants: float) -> Iterator[pa.RecordBatch]:
-    """The weights as rows of 32-bit floats, each with the given constant columns."""
-    for chunk_no, start in enumerate(range(0, len(flat), _VALUES_PER_CHUNK)):
-        values = flat[start : start + _VALUES_PER_CHUNK].astype("<f4").tobytes()
-        row = {"chunk_no": np.int32(chunk_no), "values": values, **constants}
-        yield pa.RecordBatch.from_pylist([row])
-
-
-def write_chunks(chunks: DataFrame, folder: str) -> None:
-    """Write small files, because a Parquet writer holds several copies of an unfinished one in memory."""
-    chunks.write.option("maxRecordsPerFile", _CHUNKS_PER_FILE).parquet(f"{folder}/weights", compression="none")
-
-
-def read_chunks(spark: SparkSession, folder: str, schema: str = CHUNK_SCHEMA) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/weights")
-
-
-def fetch_weights(chunks: DataFrame, network: Network) -> np.ndarray:
-    """The flat weights, fetched some 16 MB at a time so that a small heap is enough."""
-    flat, n_found = np.empty(network.n_parameters, np.float32), 0
-    parts = chunks.select("chunk_no", "values").repartition(math.ceil(len(flat) / _VALUES_PER_FETCH), "chunk_no")
-    for chunk_no, content in parts.toLocalIterator():
-        values, start = np.frombuffer(content, "<f4"), chunk_no * _VALUES_PER_CHUNK
-        flat[start : start + len(values)] = values
-        n_found += len(values)
-    if n_found != len(flat):
-        raise ValueError(f"Found {n_found:,} weights for a network of {len(flat):,}")
-    return flat
+from hextrail.models.neural.network import WEIGHTS_SCHEMA, WindowNetwork
+from hextrail.models.neural.scoring import Scorer, as_matrix
+from hextrail.operators.masking import IGNORED_LABEL
 
 
 class NetworkModel:
-    """A network's shape together with its weights."""
+    """A network's shape together with its table of weights."""
+
+    kind = "neural"
+    max_len = None
 
-    def __init__(self, network: Network, chunks: DataFrame):
-        check_size(network)
-        self.network, self.kind, self.max_len = network, network.kind, network.max_len
-        self._chunks = chunks.select("chunk_no", "values")
+    def __init__(self, network: WindowNetwork, weights: DataFrame):
+        self.network, self.weights = network, weights
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, settings: dict[str, Any]) -> "NetworkModel":
-        network = NETWORKS[settings["network"]](**settings["shape"])
-        return cls(network, read_chunks(spark, folder))
+        return cls(WindowNetwork(**settings), spark.read.schema(WEIGHTS_SCHEMA).parquet(f"{folder}/weights"))
 
     def write(self, folder: str) -> dict[str, Any]:
-        write_chunks(self._chunks, folder)
-        return {"network": self.kind, "shape": asdict(self.network), "n_parameters": self.network.n_parameters}
-
-    def weights(self) -> np.ndarray:
-        return fetch_weights(self._chunks, self.network)
+        self.weights.write.parquet(f"{folder}/weights")
+        return asdict(self.network)
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
         """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""
-        network, shared_weights = self.network, masked.sparkSession.sparkContext.broadcast(self.weights())
-
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = network.named(shared_weights.value)
-            output = OutputLayer(np.arange(network.vocab_size), weights["tokens"], weights["tokens.bias"])
-            for rows in in_batches(batches, _SEQUENCES_PER_PASS):
-                (ids, offsets), (positions, mask_offsets) = flatten(rows["ids"]), flatten(rows["mask_positions"])
-                targets = positions + np.repeat(offsets[:-1], np.diff(mask_offsets))
-                states, _ = network.states(weights, Batch(ids, offsets, targets))
-                yield rank_states(each_mask(rows), states, output, k)
-
-        return with_score(masked.where(F.size("mask_positions") > 0).mapInArrow(score, mask_schema(masked)))
+        return self._scorer.rank(masked, k)
+
+    def mean_loss(self, corrupted: DataFrame) -> float | None:
+        """The cross-entropy per picked position of corrupted examples, over the whole vocabulary."""
+        picked = F.array_compact(F.transform("labels", lambda label, pos: F.when(label != IGNORED_LABEL, pos)))
+        labelled = corrupted.select(
+            F.monotonically_increasing_id().alias("example_no"),
+            F.col("input_ids").alias("ids"),
+            picked.alias("mask_positions"),
+            F.array_remove("labels", IGNORED_LABEL).alias("labels"),
+        )
+        return self._scorer.mean_loss(labelled)
+
+    @cached_property
+    def _scorer(self) -> Scorer:
+        width = self.network.width
+        dense = as_matrix(self.weights.where("row_no < 0").toArrow().sort_by("row_no")["values"])
+        tokens = self.weights.where("row_no >= 0").select("row_no", F.slice("values", 1, width), F.get("values", width))
+        tokens = tokens.toDF("token_id", "embedding", "bias")
+        return Scorer(tokens, self.network.vocab_size, width, partial(self.network.states, dense))

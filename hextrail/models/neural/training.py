@@ -1,36 +1,31 @@
 """Data-parallel training by local steps and periodic averaging (local SGD; Stich, 2019).
 
-An epoch is cut into cycles. In each, Spark deals that cycle's examples to shards and corrupts them,
-every shard takes a bounded number of Adam steps from the same weights, and a second shuffle averages
-the results chunk by chunk. More data means more shards and cycles, never larger tasks. Tasks are
-deterministic, so a lost one is simply run again.
+An epoch is cut into cycles. In each, examples are dealt to a fixed number of shards and corrupted. A join
+gives each shard the dense layers and the embeddings of the ids that it has, and only those ids compete
+in its softmax (Jean et al., 2015). It takes a bounded number of Adam steps, and an aggregation averages
+each row of weights over the shards that had it. The weights never leave the cluster or meet in one task.
+
+Shards are groups, not partitions, so the model depends on the recipe and the examples alone.
 """
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hextrail.functions.draws import DEFAULT_SEED, as_index, draw
-from hextrail.models.neural.model import (
-    CHUNK_SCHEMA,
-    NetworkModel,
-    check_size,
-    fetch_weights,
-    read_chunks,
-    to_chunks,
-    write_chunks,
-)
-from hextrail.models.neural.networks import Batch, Network
-from hextrail.models.neural.scoring import flatten, in_batches
+from hextrail.functions.arrays import collect_in_order
+from hextrail.functions.draws import DEFAULT_SEED, draw
+from hextrail.functions.tokens import FIRST_CELL_ID
+from hextrail.models.neural.model import NetworkModel
+from hextrail.models.neural.network import WEIGHTS_SCHEMA, WindowNetwork
+from hextrail.models.neural.scoring import Batch, as_lists, as_matrix, flatten, in_batches
 from hextrail.operators.masking import IGNORED_LABEL, corrupt
+from hextrail.operators.ranking import RandomOrder
 from hextrail.operators.sampling import BATCH_SIZE
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import checkpoint, stored
@@ -41,198 +36,175 @@ _LOG = logging.getLogger(__name__)
 _SAVES_KEPT = 2
 _MAX_GRADIENT_NORM = 1.0
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
-_VALUES_IN_CACHE = 1 << 15
-_CYCLE_SCHEMA = f"{CHUNK_SCHEMA}, n_sequences bigint, n_picked bigint, total_loss double"
+_LOGITS_AT_ONCE = 1 << 23
+# Shards are hashed to tasks, and with this many to spare they seldom share one.
+_TASKS_PER_SHARD = 4
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. Between two averagings, a shard takes ``min_steps`` to ``max_steps`` batches.
+    """How to train. ``learning_rate`` falls linearly to 0.
 
-    ``learning_rate`` is that of a single shard, and falls linearly to 0. More shards take fewer
-    steps in a row, so the rate is multiplied by their number, up to ``max_rate_factor``.
+    Between two averagings each of ``n_shards`` takes at most ``max_steps`` batches. An epoch has as few
+    cycles as that allows, rounded up to a multiple of ``cycles_multiple``.
     """
 
-    epochs: int
-    learning_rate: float
-    min_steps: int
-    max_steps: int
-    max_shards: int = 1024
-    max_rate_factor: int = 1
+    epochs: int = 2
+    learning_rate: float = 0.02
+    n_shards: int = 4
+    max_steps: int = 512
+    cycles_multiple: int = 1
     batch_size: int = BATCH_SIZE
-    cycles_per_save: int = 1
     seed: int = DEFAULT_SEED
 
-
-WINDOW_RECIPE = Recipe(epochs=2, learning_rate=0.01, min_steps=48, max_steps=512, max_rate_factor=2)
-TRANSFORMER_RECIPE = Recipe(epochs=1, learning_rate=5e-5, min_steps=4, max_steps=64, max_rate_factor=8)
+    def cycles_per_epoch(self, n_examples: int) -> int:
+        capacity = self.cycles_multiple * self.n_shards * self.max_steps * self.batch_size
+        return self.cycles_multiple * max(1, math.ceil(n_examples / capacity))
 
 
 class CycleReport(NamedTuple):
-    """What one cycle trained on, and its mean cross-entropy per picked position."""
+    """What one cycle trained on, and the mean cross-entropy per picked position there and in held-out examples."""
 
     cycle_no: int
     epoch: int
     n_sequences: int
     n_picked: int
-    mean_loss: float | None
-
-
-@dataclass
-class _Progress:
-    """All that a save needs besides the weights. ``task`` tells which training it belongs to."""
-
-    task: dict[str, Any]
-    n_shards: int
-    cycles_per_epoch: int
-    history: list[CycleReport]
+    train_loss: float | None
+    eval_loss: float | None = None
 
 
 def train(
-    network: Network, examples: DataFrame, vocabulary: Vocabulary, recipe: Recipe, folder: str
+    network: WindowNetwork,
+    examples: DataFrame,
+    vocabulary: Vocabulary,
+    recipe: Recipe,
+    folder: str,
+    held_out: DataFrame | None = None,
 ) -> tuple[NetworkModel, list[CycleReport]]:
-    """Train from random weights on ``ids``, each with a unique ``seq_id``.
+    """Train from random weights on ``ids``. Rows that share a ``seq_id`` must be copies.
+
+    ``train_loss`` is what the shards see before each step, among their own ids. With ``held_out``
+    examples, both losses are instead measured over the whole vocabulary: that of a cycle's examples
+    before the cycle, and ``eval_loss`` after it, always under the same corruption.
 
-    Progress is saved below ``folder``, where a run keeps its last two saves. If the latest is from the
+    Every cycle is saved below ``folder``, where a run keeps its last two saves. If the latest is from the
     same network, recipe and examples, training goes on from it, and ends as it would have without a stop.
     """
-    check_size(network)
     spark = examples.sparkSession
-    examples = examples.select("seq_id", "ids")
-    n_examples, digest = examples.agg(F.count("*"), F.bit_xor(F.xxhash64("seq_id", "ids"))).first()
-    task = {"kind": network.kind, **asdict(network), **asdict(recipe), "n_examples": n_examples, "digest": digest}
+    examples = checkpoint(examples.select("seq_id", "ids"))
+    n_examples, digest = examples.agg(F.count("*"), F.sum(F.hash("seq_id", "ids"))).first()
+    task = {**asdict(network), **asdict(recipe), "examples": [n_examples, digest], "measured": held_out is not None}
 
     saves = files.Editions(spark, folder, keep=_SAVES_KEPT)
-    progress = _Progress(**files.read_json(spark, f"{saves.current()}/progress.json")) if saves.exists() else None
-    if progress and progress.task == task:
-        _LOG.info("Resuming after %d cycles", len(progress.history))
-        chunks = read_chunks(spark, saves.current())
-        weights = fetch_weights(chunks, network)
+    progress = files.read_json(spark, f"{saves.current()}/progress.json") if saves.exists() else {}
+    if progress.get("task") == task:
+        history = [CycleReport(*report) for report in progress["history"]]
+        model = NetworkModel.read(spark, saves.current(), asdict(network))
+        _LOG.info("Resuming after %d cycles", len(history))
     else:
-        progress = _first_progress(task, recipe, spark.sparkContext.defaultParallelism)
-        weights = network.initial_weights(recipe.seed)
-
-    n_cycles = recipe.epochs * progress.cycles_per_epoch
-    parts = _in_parts(examples, progress.cycles_per_epoch, recipe.seed)
-    for cycle_no in range(len(progress.history), n_cycles):
-        shared_weights = spark.sparkContext.broadcast(weights)
-        chunks = _run_cycle(network, shared_weights, parts, vocabulary, recipe, progress, cycle_no)
-        if (cycle_no + 1) % recipe.cycles_per_save == 0 or cycle_no + 1 == n_cycles:
-            with saves.new() as path:
-                write_chunks(chunks, path)
-                chunks = read_chunks(spark, path, _CYCLE_SCHEMA)
-                weights = _finish_cycle(chunks, network, progress)
-                files.write_json(spark, f"{path}/progress.json", asdict(progress))
-        else:
-            weights = _finish_cycle(checkpoint(chunks), network, progress)
-        shared_weights.destroy()
-    return NetworkModel(network, chunks), [CycleReport(*report) for report in progress.history]
-
-
-def _first_progress(task: dict[str, Any], recipe: Recipe, cores: int) -> _Progress:
-    """As many shards as there are cores with enough to do, and as few cycles as those can manage."""
-    n_batches = max(1, math.ceil(task["n_examples"] / recipe.batch_size))
-    n_shards = max(1, min(n_batches // recipe.min_steps, cores, recipe.max_shards))
-    return _Progress(task, n_shards, math.ceil(n_batches / (n_shards * recipe.max_steps)), [])
-
-
-def _in_parts(examples: DataFrame, n_parts: int, seed: int) -> DataFrame:
-    """Add ``part``, the cycle within each epoch, and lay the examples out so that each reads its own."""
-    parts = examples.withColumn("part", as_index(draw(seed, "part", "seq_id"), n_parts))
-    return parts if n_parts == 1 else stored(parts.hint("rebalance", "part"), partition_by="part")
-
-
-def _finish_cycle(chunks: DataFrame, network: Network, progress: _Progress) -> np.ndarray:
-    """Fetch a cycle's averaged weights, and add its report to the history."""
-    cycle_no = len(progress.history)
-    n_sequences, n_picked, loss = chunks.select("n_sequences", "n_picked", "total_loss").first()
-    mean_loss = loss / n_picked if n_picked else None
-    report = CycleReport(cycle_no, cycle_no // progress.cycles_per_epoch, n_sequences, n_picked, mean_loss)
-    progress.history.append(report)
-    _LOG.info("Finished %s", report)
-    return fetch_weights(chunks, network)
+        history, model = [], NetworkModel(network, checkpoint(network.initial_weights(spark, recipe.seed)))
+    if held_out is not None:
+        held_out = checkpoint(corrupt(held_out, vocabulary, seed=recipe.seed))
+
+    n_parts = recipe.cycles_per_epoch(n_examples)
+    parts = _dealt(examples, n_parts, recipe)
+    for cycle_no in range(len(history), recipe.epochs * n_parts):
+        epoch, part = divmod(cycle_no, n_parts)
+        corrupted = corrupt(parts.where(F.col("part") == part), vocabulary, seed=recipe.seed, epoch=epoch)
+        order = draw(recipe.seed, f"batch:{epoch}", "seq_id").alias("order")
+        corrupted = checkpoint(corrupted.select("shard", order, "input_ids", "labels"))
+        rates = [recipe.learning_rate * (1 - done / (recipe.epochs * n_parts)) for done in (cycle_no, cycle_no + 1)]
+        trained, figures = _run_cycle(model, corrupted, recipe, rates)
+        report = CycleReport(cycle_no, epoch, **figures)
+        with saves.new() as path:
+            before, model = model, NetworkModel.read(spark, path, trained.write(path))
+            if held_out is not None:
+                report = report._replace(train_loss=before.mean_loss(corrupted), eval_loss=model.mean_loss(held_out))
+            history.append(report)
+            files.write_json(spark, f"{path}/progress.json", {"task": task, "history": history})
+        _LOG.info("Finished %s", report)
+    return model, history
+
+
+def _dealt(examples: DataFrame, n_parts: int, recipe: Recipe) -> DataFrame:
+    """Add ``part``, the cycle within each epoch, and ``shard``, in exact shares. Each cycle reads only its own rows."""
+    order = RandomOrder(examples, draw(recipe.seed, "part", "seq_id"), "seq_id")
+    dealt = examples.withColumn("rank", order.rank()).selectExpr(
+        "seq_id", "ids", f"((rank + 1) * {n_parts} - 1) div {order.size} AS part", f"rank % {recipe.n_shards} AS shard"
+    )
+    return stored(dealt.hint("rebalance", "part"), partition_by="part")
 
 
 def _run_cycle(
-    network: Network,
-    shared_weights: Broadcast,
-    parts: DataFrame,
-    vocabulary: Vocabulary,
-    recipe: Recipe,
-    progress: _Progress,
-    cycle_no: int,
-) -> DataFrame:
-    epoch, part = divmod(cycle_no, progress.cycles_per_epoch)
-    n_cycles = recipe.epochs * progress.cycles_per_epoch
-    shards = (
-        parts.where(F.col("part") == part)
-        .withColumn("order", draw(recipe.seed, f"batch:{epoch}", "seq_id"))
-        .repartition(progress.n_shards, "order")
-        .sortWithinPartitions("order", "seq_id")
-    )
-    # The draws are uniform, so a row's draw also tells how much of the cycle lies before it.
-    share_done = (cycle_no + 0.5 + F.col("order") / 2.0**64) / n_cycles
-    peak_rate = recipe.learning_rate * min(progress.n_shards, recipe.max_rate_factor)
-    corrupted = corrupt(shards, vocabulary, seed=recipe.seed, epoch=epoch).select(
-        "input_ids", "labels", ((1.0 - share_done) * peak_rate).alias("learning_rate")
+    model: NetworkModel, corrupted: DataFrame, recipe: Recipe, rates: list[float]
+) -> tuple[NetworkModel, dict[str, float]]:
+    """The model after one cycle, in which the learning rate moves from the first of ``rates`` to the second."""
+    network = model.network
+    always = F.sequence(F.lit(-network.n_dense_rows), F.lit(FIRST_CELL_ID - 1))
+    needed = (
+        corrupted.select("shard", F.explode(F.array_union("input_ids", "labels")).alias("row_no"))
+        .where(F.col("row_no") >= FIRST_CELL_ID)
+        .distinct()
+        .union(corrupted.select("shard").distinct().select("shard", F.explode(always)))
     )
 
-    def train_shard(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId()
-        weights = shared_weights.value.copy()
-        rng = np.random.default_rng([recipe.seed, cycle_no, shard])
-        totals = _take_steps(network, weights, in_batches(rows, recipe.batch_size), rng)
-        yield from to_chunks(weights, **totals, shard=shard)
+    def by_shard(rows: DataFrame):
+        return rows.repartition(_TASKS_PER_SHARD * recipe.n_shards, "shard").groupBy("shard")
 
-    trained = corrupted.mapInArrow(train_shard, f"{_CYCLE_SCHEMA}, shard bigint")
-    return trained.groupBy("chunk_no").applyInArrow(_average_chunk, _CYCLE_SCHEMA)
+    def train_shard(examples: pa.Table, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row_no")
+        weights = as_matrix(rows["values"]).copy()
+        own_ids = rows["row_no"].to_numpy()[network.n_dense_rows :]
+        n_picked, loss = _take_steps(network, weights, own_ids, examples.sort_by("order"), recipe.batch_size, rates)
+        figures = {"n_sequences": len(examples), "n_picked": n_picked, "loss": loss}
+        in_first_row = {name: np.pad([value], (0, len(rows) - 1)) for name, value in figures.items()}
+        return pa.table({"row_no": rows["row_no"], "values": as_lists(weights), "shard": rows["shard"], **in_first_row})
 
+    shards = by_shard(corrupted).cogroup(by_shard(needed.join(model.weights, "row_no").toDF("row_no", "shard", "values")))
+    versions = shards.applyInArrow(train_shard, f"{WEIGHTS_SCHEMA}, shard bigint, n_sequences bigint, n_picked bigint, loss double")
+    figures = Observation()
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_sequences", "n_picked")]
+    versions = checkpoint(versions.observe(figures, *totals, F.try_divide(F.sum("loss"), F.sum("n_picked")).alias("train_loss")))
 
-def _take_steps(
-    network: Network, flat: np.ndarray, batches: Iterator[pa.RecordBatch], rng: np.random.Generator
-) -> dict[str, float]:
-    """One optimiser step per batch, changing the weights ``flat`` in place."""
-    optimiser = _Adam(flat)
-    weights, gradients = network.named(flat), network.named(optimiser.gradient)
-    n_sequences, n_picked, loss = 0, 0, 0.0
-    for rows in batches:
-        (ids, offsets), (labels, _) = flatten(rows["input_ids"]), flatten(rows["labels"])
-        targets = np.flatnonzero(labels != IGNORED_LABEL)
-        n_sequences, n_picked = n_sequences + len(rows), n_picked + len(targets)
-        if len(targets):
-            loss += network.add_gradients(weights, gradients, Batch(ids, offsets, targets), labels[targets], rng)
-            optimiser.step(rows["learning_rate"][0].as_py(), len(targets))
-    return {"n_sequences": n_sequences, "n_picked": n_picked, "total_loss": loss}
+    changed = versions.groupBy("row_no").agg(collect_in_order("values", "shard").alias("versions"))
+    weights = model.weights.join(changed, "row_no", "left").select("row_no", F.coalesce(_mean("versions"), "values").alias("values"))
+    return NetworkModel(network, weights), figures.get
 
 
-class _Adam:
-    """Adam with a clipped gradient (Kingma and Ba, 2015).
+def _mean(vectors: str) -> Column:
+    """The mean of an array of vectors, always summed in the same order."""
+    total = F.aggregate(F.slice(vectors, 2, F.size(vectors)), F.get(vectors, 0), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    return F.transform(total, lambda value: (value / F.size(vectors)).cast("float"))
 
-    Its moments start from nothing in each cycle, so the first steps are too noisy to take in full.
-    The mean is therefore left biased towards 0, which serves as a short warm-up.
-    """
 
-    def __init__(self, weights: np.ndarray):
-        self.gradient, mean, square = np.zeros((3, len(weights)), weights.dtype)
-        self._vectors, self._n_steps = (weights, self.gradient, mean, square), 0
-
-    def step(self, learning_rate: float, n_terms: int) -> None:
-        """Follow ``gradient``, a sum of ``n_terms``, and clear it."""
-        self._n_steps += 1
-        divisor = max(n_terms, np.linalg.norm(self.gradient) / _MAX_GRADIENT_NORM)
-        step_size = learning_rate * math.sqrt(1 - _SQUARE_DECAY**self._n_steps)
-        for start in range(0, len(self.gradient), _VALUES_IN_CACHE):
-            weights, gradient, mean, square = (vector[start : start + _VALUES_IN_CACHE] for vector in self._vectors)
-            gradient /= divisor
-            mean += (1 - _MEAN_DECAY) * (gradient - mean)
-            square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-            weights -= step_size * mean / (np.sqrt(square) + 1e-8)
-            gradient.fill(0)
-
-
-def _average_chunk(versions: pa.Table) -> pa.Table:
-    """The mean of all shards' versions of one chunk, always summed in the same order."""
-    versions = versions.sort_by("shard")
-    values = np.frombuffer(b"".join(versions["values"].to_pylist()), "<f4").reshape(len(versions), -1)
-    totals = {name: [versions[name].to_numpy().sum()] for name in ("n_sequences", "n_picked", "total_loss")}
-    return pa.table({"chunk_no": versions["chunk_no"][:1], "values": [values.mean(axis=0).tobytes()], **totals})
+def _take_steps(
+    network: WindowNetwork,
+    weights: np.ndarray,
+    own_ids: np.ndarray,
+    examples: pa.Table,
+    batch_size: int,
+    rates: list[float],
+) -> tuple[int, float]:
+    """One clipped Adam step per batch, changing ``weights`` in place. Returns the picks and their summed loss.
+
+    The moments start from nothing in each cycle, so the first steps are too noisy to take in full. The
+    mean is therefore left biased towards 0, which serves as a short warm-up.
+    """
+    gradient, mean, square = np.zeros((3, *weights.shape), weights.dtype)
+    n_picked, loss, n_steps = 0, 0.0, math.ceil(len(examples) / batch_size)
+    for step, rows in enumerate(in_batches(examples.to_batches(), batch_size)):
+        (ids, offsets), (labels, _) = flatten(rows["input_ids"]), flatten(rows["labels"])
+        targets = np.flatnonzero(labels != IGNORED_LABEL)
+        if not len(targets):
+            continue
+        ids, labels = np.searchsorted(own_ids, ids), np.searchsorted(own_ids, labels)
+        for some in np.array_split(targets, min(len(targets), math.ceil(len(targets) * len(weights) / _LOGITS_AT_ONCE))):
+            loss += network.add_gradient(weights, gradient, Batch(ids, offsets, some), labels[some])
+        n_picked += len(targets)
+        gradient /= max(len(targets), math.sqrt(np.square(gradient).sum()) / _MAX_GRADIENT_NORM)
+        mean += (1 - _MEAN_DECAY) * (gradient - mean)
+        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+        rate = float(np.interp(step, [0, n_steps], rates)) * math.sqrt(1 - _SQUARE_DECAY ** (step + 1))
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        gradient.fill(0)
+    return n_picked, loss

@@ -1,114 +1,111 @@
 """Filling a request's masks one at a time, surest first, so that each fill informs the next.
 
 The surest mask is the one whose guess has the lowest level, then the highest count, then the lowest
-position. If the model's guesses are within the broadcast limit, each request is finished inside its
-task. Otherwise all requests advance together, by one join with the model per step.
+position. Masks out of each other's reach form independent clusters. The model's guesses are filed by map
+tile, and a task fills whole clusters with the tiles of the cells around them. Only a cluster whose fills
+wander into another tile needs another round, however many masks it has.
 """
 
 import heapq
 from collections.abc import Iterator
-from itertools import count
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hextrail.functions.tokens import END_ID, START_ID
+from hextrail.functions.grid import Hex
+from hextrail.functions.tokens import MASK_ID
 from hextrail.models.context import LEVELS, NEIGHBOUR_OFFSETS, ContextModel, mask_neighbourhoods
-from hextrail.operators.joins import fits_broadcast
-from hextrail.scratch import checkpoint, new_folder, stored
+from hextrail.operators.joins import Lookup, cogroup_in_lots
+from hextrail.operators.vocabulary import Vocabulary
+from hextrail.scratch import checkpoint
 
 _REACH = max(NEIGHBOUR_OFFSETS.values())
-_LEVEL_PLACES = [[_REACH + NEIGHBOUR_OFFSETS[name] for name in level] for level in LEVELS]
-_FILLS = "request_id bigint, mask_pos int, round_no int, token_id bigint, backoff_level int"
-_FILL_COLUMNS = ["request_id", "mask_pos", "round_no", "token_id", "backoff_level"]
+_LEVEL_OFFSETS = [[NEIGHBOUR_OFFSETS[name] for name in level] for level in LEVELS]
+_TILE_BITS = 6
+_CLUSTERS_PER_TASK = 20_000
 
+# A fill sorts by how unsure it is. ``more_tiles`` is empty once a cluster's fills are final.
+_FILL = pa.struct({"backoff_level": pa.int32(), "rarity": pa.int64(), "mask_pos": pa.int32(), "token_id": pa.int64()})
+_ATTEMPT = pa.schema({"request_id": pa.int64(), "cluster": pa.int64(), "fills": pa.list_(_FILL), "more_tiles": pa.list_(pa.int64())})
+_CLUSTER = ["request_id", "cluster"]
 
-def fill_stepwise(model: ContextModel, requests: DataFrame) -> DataFrame:
+
+def fill_stepwise(model: ContextModel, vocabulary: Vocabulary, requests: DataFrame, tile_bits: int = _TILE_BITS) -> DataFrame:
     """For each mask of encoded requests: its ``token_id``, its level, and its turn ``round_no``, from 1."""
-    guesses = checkpoint(model.best_guesses().select("backoff_level", "context", "n", "token_id"))
-    fill = _fill_in_tasks if fits_broadcast(guesses) else _fill_by_joins
-    return fill(guesses, requests)
+    tiles = Lookup(vocabulary.table.select(F.col("token_id").alias("id"), Hex.named("token").tile(tile_bits).alias("tile")), ["id"])
+
+    def with_tile(rows: DataFrame, token_id: Column, spread_by: list[str]) -> DataFrame:
+        return tiles.join(rows.withColumn("id", token_id), spread_by).drop("id")
+
+    # A context is filed under its highest id, which is a cell if it has any. Special tokens share one tile.
+    highest_id = F.array_max(F.transform(F.split("context", " "), lambda text: text.try_cast("bigint")))
+    guesses = with_tile(model.best_guesses(), F.col("token_id"), ["context"]).withColumnRenamed("tile", "guess_tile")
+    guesses = checkpoint(with_tile(guesses, F.coalesce(highest_id, F.lit(MASK_ID)), ["context"]))
 
+    along = Window.partitionBy("request_id").orderBy("mask_pos")
+    masks = mask_neighbourhoods(requests).withColumn("opens", F.col("mask_pos") - F.lag("mask_pos").over(along) > _REACH)
+    masks = masks.withColumn("cluster", F.count_if("opens").over(along))
+    around = F.explode(F.array_distinct(F.array(F.lit(MASK_ID), *NEIGHBOUR_OFFSETS)))
+    clusters = (
+        with_tile(masks, around, _CLUSTER)
+        .groupBy(*_CLUSTER)
+        .agg(F.collect_set(F.struct("mask_pos", *NEIGHBOUR_OFFSETS)).alias("masks"), F.collect_set("tile").alias("tiles"))
+    )
 
-def _fill_in_tasks(guesses: DataFrame, requests: DataFrame) -> DataFrame:
-    shared_guesses = guesses.sparkSession.sparkContext.broadcast(guesses.toArrow())
+    attempts = []
+    while True:
+        lots = cogroup_in_lots(clusters, guesses, _CLUSTER, _CLUSTERS_PER_TASK)
+        attempts.append(checkpoint(lots.applyInArrow(_fill_clusters, from_arrow_schema(_ATTEMPT))))
+        unfinished = attempts[-1].where(F.size("more_tiles") > 0)
+        if unfinished.isEmpty():
+            break
+        more = F.concat("tiles", "more_tiles").alias("tiles")
+        clusters = checkpoint(clusters.join(unfinished, _CLUSTER).select(*_CLUSTER, "masks", more))
+
+    # Always taking the surest head of several queues is the same as sorting by the least sure entry up to each.
+    return (
+        reduce(DataFrame.union, attempts)
+        .select(*_CLUSTER, F.posexplode("fills").alias("step", "fill"))
+        .withColumn("least_sure", F.max("fill").over(Window.partitionBy(*_CLUSTER).orderBy("step")))
+        .withColumn("round_no", F.row_number().over(Window.partitionBy("request_id").orderBy("least_sure", "step")))
+        .select("request_id", "fill.mask_pos", "round_no", "fill.token_id", "fill.backoff_level")
+    )
 
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        levels, contexts, counts, ids = (column.to_numpy().tolist() for column in shared_guesses.value.columns)
-        by_context = dict(zip(zip(levels, contexts, strict=True), zip(counts, ids, strict=True), strict=True))
-        for batch in batches:
-            fills = [
-                (request.request_id, pos, turn, token_id, level)
-                for request in batch.itertuples()
-                for turn, (level, _, pos, token_id) in enumerate(
-                    _surest_first(request.ids.tolist(), request.mask_positions.tolist(), by_context), 1
-                )
-            ]
-            if fills:
-                yield pd.DataFrame(fills, columns=_FILL_COLUMNS)
 
-    return requests.mapInPandas(fill, _FILLS)
+def _fill_clusters(clusters: pa.Table, guesses: pa.Table) -> pa.Table:
+    """Fill each cluster. If a fill lies in a tile that is not at hand, only the missing tiles are returned."""
+    keys = zip(guesses["backoff_level"].to_numpy().tolist(), guesses["context"].to_numpy().tolist(), strict=True)
+    counts, ids, tiles = (guesses[name].to_numpy().tolist() for name in ("n", "token_id", "guess_tile"))
+    by_context, tile_of = dict(zip(keys, zip(counts, ids, strict=True), strict=True)), dict(zip(ids, tiles, strict=True))
+    attempts = []
+    for cluster in clusters.to_pylist():
+        fills = list(_surest_first(cluster["masks"], by_context))
+        missing = {tile_of[token_id] for *_, token_id in fills[:-1]}.difference(cluster["tiles"])
+        attempts.append(cluster | {"fills": [] if missing else fills, "more_tiles": sorted(missing)})
+    return pa.Table.from_pylist(attempts, _ATTEMPT)
 
 
-def _surest_first(ids: list[int], masks: list[int], by_context: dict) -> Iterator[tuple[int, int, int, int]]:
-    """One request's fills in order, each as level, negated count, position and id."""
-    padded = [START_ID] * _REACH + ids + [END_ID] * _REACH
+def _surest_first(masks: list[dict[str, int]], by_context: dict) -> Iterator[tuple[int, int, int, int]]:
+    """One cluster's fills in order, each as level, negated count, position and id."""
+    ids = {mask["mask_pos"] + offset: mask[name] for mask in masks for name, offset in NEIGHBOUR_OFFSETS.items()}
 
     def guess(pos: int) -> tuple[int, int, int, int] | None:
-        for level, places in enumerate(_LEVEL_PLACES):
-            context = " ".join([str(padded[pos + place]) for place in places])
-            if found := by_context.get((level, context)):
+        for level, offsets in enumerate(_LEVEL_OFFSETS):
+            if found := by_context.get((level, " ".join([str(ids[pos + offset]) for offset in offsets]))):
                 return level, -found[0], pos, found[1]
         return None
 
-    current = {pos: best for pos in masks if (best := guess(pos))}
+    current = {mask["mask_pos"]: best for mask in masks if (best := guess(mask["mask_pos"]))}
     queue = sorted(current.values())
     while queue:
         _, _, pos, token_id = surest = heapq.heappop(queue)
         if current.get(pos) != surest:
             continue
         yield current.pop(pos)
-        padded[_REACH + pos] = token_id
+        ids[pos] = token_id
         for near in current.keys() & range(pos - _REACH, pos + _REACH + 1):
             current[near] = guess(near)
             heapq.heappush(queue, current[near])
-
-
-def _fill_by_joins(guesses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Masks out of each other's reach form independent clusters, and each step fills one per cluster.
-
-    A request's turns are worked out at the end. Always taking the surest head of several queues is
-    the same as sorting their entries by the least sure entry up to each.
-    """
-    spark, folder = requests.sparkSession, new_folder(requests.sparkSession, "steps")
-    along = Window.partitionBy("request_id").orderBy("mask_pos")
-    opens_cluster = F.col("mask_pos") - F.lag("mask_pos").over(along) > _REACH
-    unfilled = mask_neighbourhoods(requests).withColumn("opens_cluster", opens_cluster)
-    unfilled = unfilled.withColumn("cluster", F.count_if("opens_cluster").over(along)).drop("opens_cluster")
-
-    cluster = Window.partitionBy("request_id", "cluster")
-    doubt = F.struct("backoff_level", (-F.col("n")).alias("rarity"), "mask_pos", "token_id")
-    to_surest = F.col("surest.mask_pos") - F.col("mask_pos")
-    informed = {
-        name: F.when(to_surest == offset, F.col("surest.token_id")).otherwise(F.col(name))
-        for name, offset in NEIGHBOUR_OFFSETS.items()
-    }
-    for step in count():
-        guessed = ContextModel(guesses).rank_neighbourhoods(unfilled, 1).withColumns(
-            {"surest": F.min(doubt).over(cluster), "step": F.lit(step)}
-        )
-        guessed = stored(guessed, f"{folder}/{step}")
-        unfilled = guessed.where(to_surest != 0).withColumns(informed).select(*unfilled.columns)
-        if unfilled.isEmpty():
-            break
-
-    turn = F.row_number().over(Window.partitionBy("request_id").orderBy("least_sure", "step"))
-    return (
-        spark.read.schema(guessed.schema)
-        .parquet(f"{folder}/*")
-        .where((to_surest == 0) & F.col("token_id").isNotNull())
-        .withColumn("least_sure", F.max("surest").over(cluster.orderBy("step")))
-        .withColumn("round_no", turn)
-        .select(*_FILL_COLUMNS)
-    )

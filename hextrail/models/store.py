@@ -1,23 +1,22 @@
-"""Fitting, saving and loading models by kind. A saved model carries the vocabulary that its ids mean."""
+"""Fitting, saving and loading models by kind. A saved model carries the vocabulary and the grid that its ids mean."""
 
-from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hextrail.functions.draws import DEFAULT_SEED
 from hextrail.models.base import StorableModel
 from hextrail.models.context import ContextModel
 from hextrail.models.neural.encoder import SavedEncoder
 from hextrail.models.neural.model import NetworkModel
-from hextrail.models.neural.networks import NETWORKS, WindowNetwork
-from hextrail.models.neural.training import TRANSFORMER_RECIPE, WINDOW_RECIPE, train
+from hextrail.models.neural.network import WindowNetwork
+from hextrail.models.neural.training import CycleReport, Recipe, train
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.sources import files
 from hextrail.sources.tables import SCHEMAS
 
-TRAINABLE_KINDS = (ContextModel.kind, *NETWORKS)
+TRAINABLE_KINDS = (ContextModel.kind, NetworkModel.kind)
 
-_READERS = {ContextModel.kind: ContextModel, SavedEncoder.kind: SavedEncoder} | dict.fromkeys(NETWORKS, NetworkModel)
+_READERS = {model.kind: model for model in (ContextModel, NetworkModel, SavedEncoder)}
 
 
 def check_trainable(kind: str) -> None:
@@ -26,30 +25,41 @@ def check_trainable(kind: str) -> None:
 
 
 def fit_model(
-    kind: str, examples: DataFrame, vocabulary: Vocabulary, progress_folder: str, seed: int = DEFAULT_SEED
-) -> StorableModel:
-    """Fit a model of the default shape on ``ids``. Networks save their progress as they go."""
+    kind: str,
+    examples: DataFrame,
+    vocabulary: Vocabulary,
+    progress_folder: str,
+    recipe: Recipe | None = None,
+    held_out: DataFrame | None = None,
+) -> tuple[StorableModel, list[CycleReport]]:
+    """Fit a model of the default shape on ``ids``. A network saves its progress and reports its losses as it goes."""
     check_trainable(kind)
     if kind == ContextModel.kind:
-        return ContextModel.fit(examples)
-    recipe = replace(WINDOW_RECIPE if kind == WindowNetwork.kind else TRANSFORMER_RECIPE, seed=seed)
-    model, _ = train(NETWORKS[kind](vocabulary.id_limit), examples, vocabulary, recipe, progress_folder)
-    return model
+        return ContextModel.fit(examples), []
+    network = WindowNetwork(vocabulary.id_limit)
+    return train(network, examples, vocabulary, recipe or Recipe(), progress_folder, held_out)
 
 
-def save_model(model: StorableModel, vocabulary: Vocabulary, folder: str) -> None:
-    """Write the model as the folder's new edition. Jobs that have loaded an earlier one can run on."""
+def save_model(model: StorableModel, vocabulary: Vocabulary, folder: str, grid: dict[str, Any] | None = None) -> None:
+    """Write the model as the folder's new edition. Jobs that have loaded an earlier one can run on.
+
+    ``grid`` holds the settings by which points became the vocabulary's cells, where they are known.
+    """
     spark = vocabulary.table.sparkSession
     with files.Editions(spark, folder).new() as path:
         vocabulary.table.write.parquet(f"{path}/vocabulary")
-        files.write_json(spark, f"{path}/model.json", {"kind": model.kind, "settings": model.write(path)})
+        files.write_json(spark, f"{path}/model.json", {"kind": model.kind, "grid": grid, "settings": model.write(path)})
 
 
-def load_model(spark: SparkSession, folder: str, kind: str | None = None) -> tuple[StorableModel, Vocabulary]:
-    """The model last saved in ``folder``, which must be of ``kind`` if that is given, and its vocabulary."""
+def load_model(
+    spark: SparkSession, folder: str, kind: str | None = None, grid: dict[str, Any] | None = None
+) -> tuple[StorableModel, Vocabulary]:
+    """The model last saved in ``folder``, and its vocabulary. It must agree with a given ``kind`` and ``grid``."""
     path = files.Editions(spark, folder).current("saved model")
     saved = files.read_json(spark, files.require(spark, f"{path}/model.json", "saved model"))
     if saved["kind"] not in _READERS or kind not in (None, saved["kind"]):
         raise ValueError(f"{folder} holds a model of kind {saved['kind']!r}, not {kind or ' or '.join(_READERS)}")
+    if grid and saved.get("grid") not in (None, grid):
+        raise ValueError(f"{folder} holds a model of the grid {saved['grid']}, not {grid}")
     tokens = spark.read.schema(SCHEMAS["saved_vocab"]).parquet(files.require(spark, f"{path}/vocabulary", "vocabulary"))
     return _READERS[saved["kind"]].read(spark, path, saved["settings"]), Vocabulary(tokens)

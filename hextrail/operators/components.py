@@ -16,8 +16,6 @@ from hextrail.scratch import checkpoint
 
 _FIRST_TILE_BITS = 8
 _GROWTH_BITS = 4
-# Shifting by this keeps the borders of large tiles away from the earth's own axes.
-_TILE_OFFSET = 0x55555555
 
 
 def cell_components(trips: DataFrame, grid: HexGrid = DEFAULT_GRID, tile_bits: int = _FIRST_TILE_BITS) -> DataFrame:
@@ -28,23 +26,25 @@ def cell_components(trips: DataFrame, grid: HexGrid = DEFAULT_GRID, tile_bits: i
         .select(*grid.locate(Point.of("point")).aliased(), *grid.locate(Point.of("next_point")).aliased("next_"))
         .distinct()
     )
-    labels = moves.select(grid.name(here).alias("cell")).distinct().withColumn("component", F.col("cell"))
-    links = moves.where(here.steps_to(there) == 1).withColumns({"one": grid.name(here), "other": grid.name(there)})
+    cells = moves.select(grid.name(here).alias("cell")).distinct()
+    links = moves.where(here.steps_to(there) == 1).select(grid.name(here).alias("one"), grid.name(there).alias("other"))
+    members = label_components(cells, links, tile_bits).withColumn("n", F.lit(1))
+    return with_group_total(members, ["component"], "n", "n_cells").select("cell", "component", "n_cells")
+
 
+def label_components(cells: DataFrame, links: DataFrame, tile_bits: int = _FIRST_TILE_BITS) -> DataFrame:
+    """Each distinct ``cell`` with its ``component``: the lowest cell that links of ``one`` and ``other`` lead to."""
+    here, there = Hex.columns(), Hex.columns("next_")
+    labels = cells.withColumn("component", F.col("cell"))
+    links = links.select("*", *Hex.named("one").aliased(), *Hex.named("other").aliased("next_"))
     while not links.isEmpty():
-        tile = _tile(here, tile_bits)
-        inside = links.where(tile == _tile(there, tile_bits)).select(tile.alias("tile"), "one", "other")
+        tile = here.tile(tile_bits)
+        inside = links.where(tile == there.tile(tile_bits)).select(tile.alias("tile"), "one", "other")
         merges = lookup_side(inside.groupBy("tile").applyInPandas(_merge_linked, "label string, merged_into string"))
         labels = _relabel(labels, "component", merges)
         links = checkpoint(_relabel(_relabel(links, "one", merges), "other", merges).where("one <> other"))
         tile_bits += _GROWTH_BITS
-
-    members = checkpoint(labels).withColumn("n", F.lit(1))
-    return with_group_total(members, ["component"], "n", "n_cells").select("cell", "component", "n_cells")
-
-
-def _tile(cell: Hex, bits: int) -> Column:
-    return F.shiftleft(F.shiftright(cell.q + _TILE_OFFSET, bits), 32) + F.shiftright(cell.r + _TILE_OFFSET, bits)
+    return checkpoint(labels.select("cell", "component"))
 
 
 def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:

@@ -5,42 +5,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from hextrail.broadcasts import broadcast_budget, size_in_bytes
 from hextrail.scratch import checkpoint
+from hextrail.session import shuffle_partitions
 
-BROADCAST_ROWS_SETTING = "spark.hextrail.maxBroadcastRows"
-_DEFAULT_BROADCAST_ROWS = 2_000_000
 # Up to this size, building a broadcast hash table takes less time than a shuffle join would.
-_BROADCAST_JOIN_ROWS = 250_000
-_BROADCAST_JOIN_BYTES = 16 << 20
+_BROADCAST_JOIN_BYTES = 32 << 20
 _SALTS = 1024
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """The most rows of a narrow lookup table that may be copied to every executor."""
-    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Count a narrow table, best a checkpointed one, against the broadcast limit."""
-    return rows.count() <= broadcast_limit(rows)
-
-
-def lookup_side(rows: DataFrame, at_most: float = math.inf) -> DataFrame:
+def lookup_side(rows: DataFrame, max_bytes: float = math.inf) -> DataFrame:
     """Prepare a narrow, derived table for a join with facts whose keys may be skewed.
 
-    It is counted, and if small broadcast, so that the facts are not shuffled at all. Otherwise it
+    It is measured, and if small broadcast, so that the facts are not shuffled at all. Otherwise it
     is joined by shuffle, where adaptive execution splits hot keys. Spark does that only if neither
     side is aggregated in the join's own stage, which the checkpoint ensures.
 
-    ``at_most`` is a proven bound on the number of rows, which saves the counting if it is small.
+    ``max_bytes`` is a proven bound on its size, which saves the measuring if it is small.
     """
-    limit = min(broadcast_limit(rows), _BROADCAST_JOIN_ROWS)
-    if at_most > limit:
+    if max_bytes > _join_budget(rows):
         rows = checkpoint(rows)
-        at_most = rows.count()
-    return F.broadcast(rows) if at_most <= limit else rows.hint("merge")
+        max_bytes = size_in_bytes(rows)
+    return F.broadcast(rows) if max_bytes <= _join_budget(rows) else rows.hint("merge")
+
+
+def _join_budget(rows: DataFrame) -> int:
+    return min(broadcast_budget(rows.sparkSession), _BROADCAST_JOIN_BYTES)
 
 
 def salted_join(
@@ -57,11 +49,16 @@ def salted_join(
 
 
 class Lookup:
-    """A table with few rows per key, measured once: it is broadcast if small, and else joined with salts."""
+    """A table with few rows per key, measured once: it is broadcast if small, and else joined with salts.
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self._table, self._keys = checkpoint(table), list(keys)
-        self._small = size_in_bytes(self._table) <= min(broadcast_budget(table.sparkSession), _BROADCAST_JOIN_BYTES)
+    ``max_bytes`` is a proven bound on its size, which saves the measuring if it is small.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], max_bytes: float = math.inf):
+        if max_bytes > _join_budget(table):
+            table = checkpoint(table)
+            max_bytes = size_in_bytes(table)
+        self._table, self._keys, self._small = table, list(keys), max_bytes <= _join_budget(table)
 
     def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
         if self._small:
@@ -69,12 +66,29 @@ class Lookup:
         return salted_join(facts, self._table, self._keys, spread_by, how)
 
 
-def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str], at_most: float = math.inf) -> DataFrame:
-    """The aggregated facts whose keys occur in ``questions``, of which there are ``at_most`` so many.
+def cogroup_in_lots(jobs: DataFrame, table: DataFrame, key: Sequence[str], lot_size: int) -> PandasCogroupedOps:
+    """Pair lots of about ``lot_size`` jobs with the rows of ``table`` whose ``tile`` is among the jobs' ``tiles``.
+
+    A lot's jobs all need the same tiles. A busy tile gets as many lots as its jobs fill, dealt by their ``key``.
+    """
+    jobs = checkpoint(jobs.withColumn("tiles", F.sort_array("tiles")))
+    sizes = checkpoint(jobs.groupBy("tiles").agg(F.ceil(F.count("*") / lot_size).alias("n_lots")))
+    n_lots = sizes.agg(F.sum("n_lots")).first()[0] or 1
+    dealt = Lookup(sizes, ["tiles"]).join(jobs, key).withColumn("lot", F.pmod(F.xxhash64(*key), "n_lots"))
+    lots = sizes.select("tiles", F.explode(F.sequence(F.lit(0), F.col("n_lots") - 1)).alias("lot"))
+    copies = lots.select(F.col("tiles").alias("tiles"), "lot", F.explode("tiles").alias("tile")).join(table, "tile")
+    # Lots are few bytes but much work, so their tasks must not be merged by size.
+    n_tasks = min(n_lots, shuffle_partitions(jobs.sparkSession))
+    left, right = (rows.repartition(n_tasks, "tiles", "lot").groupBy("tiles", "lot") for rows in (dealt, copies))
+    return left.cogroup(right)
+
+
+def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str], max_bytes: float = math.inf) -> DataFrame:
+    """The aggregated facts whose keys occur in ``questions``, where they take at most ``max_bytes``.
 
     If those keys are few enough to broadcast, Catalyst drops the other facts before aggregating.
     """
-    return facts.join(lookup_side(questions.select(*keys).distinct(), at_most), list(keys), "left_semi")
+    return facts.join(lookup_side(questions.select(*keys).distinct(), max_bytes), list(keys), "left_semi")
 
 
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, total: str) -> DataFrame:

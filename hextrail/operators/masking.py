@@ -94,6 +94,15 @@ def hide_id(examples: DataFrame, position: Column) -> DataFrame:
     return examples.withColumn("hidden_pos", position.cast("int")).withColumns(columns).drop("hidden_pos")
 
 
+def around_mask(masked: DataFrame, max_len: int | None) -> DataFrame:
+    """Narrow rows with one mask to the ``max_len`` ids that have it nearest their middle."""
+    if max_len is None:
+        return masked
+    position = F.get("mask_positions", 0)
+    start = F.greatest(F.least(position - max_len // 2, F.size("ids") - max_len), F.lit(0))
+    return masked.withColumns({"ids": F.slice("ids", start + 1, max_len), "mask_positions": F.array(position - start)})
+
+
 def _may_have_masks(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "masked_sequence").where(F.col("masked_sequence").contains(MASK_TOKEN))
 

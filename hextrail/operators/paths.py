@@ -1,165 +1,251 @@
-"""Cheapest paths between many pairs of cells.
+"""Cheapest paths between many pairs of cells, on a graph of any size.
 
-Searches are shared by all pairs with the same first cell and spread over the cluster by that cell.
-A graph within the broadcast limit, such as any one city's, is searched inside the tasks. A larger
-one stays a table and is searched by one join per move. Both ways are exact.
+The graph is cut into overlapping regions, one per tile. A task takes one region and a bounded number of
+searches, and runs each as far as it goes inside. Where a search could still gain by leaving the region, it
+hands over to the next one. So a Spark round is spent per region crossed, not per move, and a city takes one.
+
+Of equally cheap paths, the one that crosses the fewest regions wins, then the one with the fewest moves,
+then the one that arrives from the lowest cell names.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import count
-from typing import NamedTuple
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from hextrail.operators.joins import fits_broadcast
+from hextrail.functions.grid import Hex
+from hextrail.operators.components import label_components
+from hextrail.operators.joins import cogroup_in_lots, salted_join
 from hextrail.operators.ranking import first_per_group
-from hextrail.scratch import checkpoint, new_folder, stored
+from hextrail.scratch import checkpoint, stored
 
 ANY_LENGTH = 2**31 - 1
 PATH_KEY = ["from_cell", "to_cell", "n_moves"]
 
-_PATHS = "from_cell string, to_cell string, n_moves int, cost double, via array<string>"
-
-
-def cheapest_paths(edges: DataFrame, wanted: DataFrame, exact_length: bool = False) -> DataFrame:
+# One search serves the pairs with the same first cell, the same target tile and similar lengths.
+_SEARCH = ["from_cell", "goal"]
+_LENGTHS_PER_SEARCH = 64
+_SEARCHES_PER_TASK = 256
+_TILE_BITS = 8
+
+# A leg runs through one region from an entry, and ends at a target or in an exit. ``via`` excludes the entry.
+# An open row names a target that can be reached from outside its own region.
+_ARRIVAL, _EXIT, _OPEN = range(3)
+_LEG = pa.schema(
+    {
+        "kind": pa.int32(),
+        "from_cell": pa.string(),
+        "goal": pa.int64(),
+        "to_cell": pa.string(),
+        "n_moves": pa.int32(),
+        "moves": pa.int32(),
+        "cost": pa.float64(),
+        "entry_cell": pa.string(),
+        "entry_moves": pa.int32(),
+        "via": pa.list_(pa.string()),
+    }
+)
+
+
+def cheapest_paths(
+    edges: DataFrame, wanted: DataFrame, exact_length: bool = False, tile_bits: int = _TILE_BITS
+) -> DataFrame:
     """For each distinct ``from_cell``, ``to_cell`` and ``n_moves`` that has one, a cheapest path.
 
     ``edges`` has ``from_cell``, ``to_cell`` and a ``cost`` of at least 0. A path has at most
     ``n_moves`` edges, or exactly that many with ``exact_length``. The result adds its ``cost``
-    and ``via``, the cells strictly between its ends.
+    and ``via``, the cells strictly between its ends. Tiles are ``2 ** tile_bits`` cells wide.
     """
-    edges = checkpoint(edges.select("from_cell", "to_cell", "cost"))
-    wanted = wanted.select(*PATH_KEY).distinct()
-    search = _search_in_tasks if fits_broadcast(edges) else _search_by_joins
-    return stored(search(edges, wanted, exact_length))
-
-
-def _search_by_joins(edges: DataFrame, wanted: DataFrame, exact_length: bool) -> DataFrame:
-    """Grow all searches one move at a time. Each layer of trails is written once and then kept."""
-    spark, folder = edges.sparkSession, new_folder(edges.sparkSession, "trails")
-    wanted = stored(wanted)
-    moves = edges.toDF("to_cell", "next_cell", "move_cost")
-    ends = ["from_cell", "to_cell"]
-    starts = wanted.select(
-        "from_cell",
-        F.col("from_cell").alias("to_cell"),
-        F.lit(0.0).alias("cost"),
-        F.array().cast("array<string>").alias("trail"),
-    )
-    trails = layer = stored(starts.distinct(), f"{folder}/0")
-    for n_moves in count(1):
-        unfinished = wanted.where(F.col("n_moves") >= n_moves)
-        longer = (
-            layer.join(unfinished, "from_cell", "left_semi")
-            .join(moves, "to_cell")
-            .select(
-                "from_cell",
-                F.col("next_cell").alias("to_cell"),
-                (F.col("cost") + F.col("move_cost")).alias("cost"),
-                F.array_append("trail", F.col("to_cell")).alias("trail"),
-            )
-        )
-        longer = first_per_group(longer, ends, ["cost", "trail"])
-        if not exact_length:
-            longer = _worth_extending(longer, trails, unfinished)
-        layer = stored(longer, f"{folder}/{n_moves}")
-        if layer.isEmpty():
+    regions = checkpoint(_in_regions(edges, tile_bits))
+    target_tile = Hex.named("to_cell").tile(tile_bits)
+    goal = F.xxhash64(target_tile, F.floor(F.col("n_moves") / _LENGTHS_PER_SEARCH)).alias("goal")
+    targets = checkpoint(wanted.select(*PATH_KEY).distinct().select("*", goal, target_tile.alias("tile")))
+
+    # Searches begin in their targets' region, which sees at once whether those can be reached from elsewhere.
+    entries = targets.selectExpr(*_SEARCH, "tile", "from_cell AS to_cell", "0 AS moves", "0.0D AS cost").distinct()
+    targets, arrivals, exits = targets.drop("tile"), None, []
+    for round_no in count():
+        best = targets.withColumn("cost", F.lit(None).cast("double")) if arrivals is None else _with_cost(targets, arrivals)
+        legs = stored(_search_regions(regions, entries, best, exact_length, at_home=round_no == 0))
+        arrived = legs.where(F.col("kind") == _ARRIVAL).withColumn("round_no", F.lit(round_no))
+        arrivals = arrived if arrivals is None else checkpoint(first_per_group(arrivals.union(arrived), PATH_KEY, _order()))
+        leaving = legs.where(F.col("kind") == _EXIT)
+        if leaving.isEmpty():
             break
-        trails = spark.read.schema(layer.schema).parquet(f"{folder}/*")
-
-    length = F.size("trail")
-    fits = length == F.col("n_moves") if exact_length else length <= F.col("n_moves")
-    best = first_per_group(wanted.join(trails, ends).where(fits), PATH_KEY, ["cost", length])
-    return best.select(*PATH_KEY, "cost", F.slice("trail", 2, length).alias("via"))
-
-
-def _worth_extending(longer: DataFrame, trails: DataFrame, unfinished: DataFrame) -> DataFrame:
-    """The trails that beat all shorter ones to their cell and could still improve on a target."""
-    ends = ["from_cell", "to_cell"]
-    known = trails.groupBy(*ends).agg(F.min("cost").alias("known_cost"))
-    known_cost = F.coalesce("known_cost", F.lit(float("inf")))
-    budgets = unfinished.join(known, ends, "left").groupBy("from_cell").agg(F.max(known_cost).alias("budget"))
-    compared = longer.join(known, ends, "left").join(budgets, "from_cell")
-    return compared.where(F.col("cost") < F.least(known_cost, "budget")).select(*longer.columns)
-
-
-class _Graph(NamedTuple):
-    """Edges sorted by their first node: those of node ``i`` are ``offsets[i]:offsets[i + 1]``."""
-
-    offsets: np.ndarray
-    heads: np.ndarray
-    costs: np.ndarray
-
-
-def _search_in_tasks(edges: DataFrame, wanted: DataFrame, exact_length: bool) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    shared_edges = context.broadcast(edges.toArrow().sort_by([("from_cell", "ascending"), ("to_cell", "ascending")]))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = shared_edges.value.to_pandas()
-        nodes, cells = pd.factorize(pd.concat([table["from_cell"], table["to_cell"]]))
-        tails, heads = np.split(nodes, 2)
-        graph = _Graph(np.searchsorted(tails, np.arange(len(cells) + 1)), heads, table["cost"].to_numpy())
-        names = cells.to_numpy()
-        for batch in batches:
-            sources, targets = cells.get_indexer(batch["from_cell"]), cells.get_indexer(batch["to_cell"])
-            limits = batch["n_moves"].to_numpy()
-            off_graph_stays = batch[(sources < 0) & (batch["from_cell"] == batch["to_cell"]) & (not exact_length)]
-            found = [(*stay, 0.0, []) for stay in off_graph_stays.itertuples(index=False)]
-            for source in np.unique(sources[(sources >= 0) & (targets >= 0)]):
-                rows = np.flatnonzero((sources == source) & (targets >= 0))
-                for index, cost, via in _paths_from(graph, source, targets[rows], limits[rows], exact_length):
-                    row = rows[index]
-                    found.append((names[source], names[targets[row]], limits[row], cost, list(names[via])))
-            if found:
-                yield pd.DataFrame(found, columns=[*PATH_KEY, "cost", "via"])
-
-    by_source = wanted.repartition(context.defaultParallelism, "from_cell").sortWithinPartitions("from_cell")
-    return by_source.mapInPandas(search, _PATHS)
-
-
-def _paths_from(
-    graph: _Graph, source: int, targets: np.ndarray, limits: np.ndarray, exact_length: bool
-) -> Iterator[tuple[int, float, list[int]]]:
-    """The same layered search as by joins, for one source: each reached target's index, cost and via."""
-    nodes, costs = np.array([source]), np.zeros(1)
-    known = np.full(len(graph.offsets), np.inf)
-    known[source] = 0.0
-    best = np.where((targets == source) & (not exact_length), 0.0, np.inf)
-    end_layer, end_index = np.zeros((2, len(targets)), dtype=np.int64)
-    layers = []
-    while (unfinished := limits > len(layers)).any():
-        nodes, costs, parents = _one_move_on(graph, nodes, costs)
-        if not exact_length:
+        if round_no == 0:
+            targets = checkpoint(_in_one_network(legs.where(F.col("kind") == _OPEN).select(*targets.columns), regions))
+            passed = leaving.select(*_SEARCH, "to_cell", "moves", "cost").limit(0)
+        leaving = first_per_group(leaving, [*_SEARCH, "to_cell", "moves"], ["cost", "entry_cell", "entry_moves"])
+        exits.append(stored(_unbeaten(leaving, passed, exact_length)))
+        passed = checkpoint(passed.union(exits[-1].select(*passed.columns)))
+        entries = exits[-1].withColumn("tile", target_tile)
+
+    for round_no, earlier in reversed(list(enumerate(exits))):
+        arrivals = _with_leg_before(arrivals, earlier.withColumn("round_no", F.lit(round_no + 1)))
+    inner = F.slice("via", 1, F.greatest(F.size("via") - 1, F.lit(0))).alias("via")
+    return stored(arrivals.select(*PATH_KEY, "cost", inner))
+
+
+def _order() -> list[Column | str]:
+    return ["cost", "round_no", "moves", F.reverse("via")]
+
+
+def _in_regions(edges: DataFrame, tile_bits: int) -> DataFrame:
+    """Each edge once for every region that holds one of its ends. A region is a tile and a sixteenth more all round."""
+    margin = (1 << tile_bits) // 16
+
+    def tiles_near(cell: Hex) -> Column:
+        corners = [Hex(cell.q + along_q, cell.r + along_r) for along_q in (-margin, margin) for along_r in (-margin, margin)]
+        return F.array(*(corner.tile(tile_bits) for corner in corners))
+
+    located = edges.select("from_cell", "to_cell", "cost", *Hex.named("from_cell").aliased("from_"), *Hex.named("to_cell").aliased("to_"))
+    return (
+        located.withColumns({f"{end}_tiles": tiles_near(Hex.columns(f"{end}_")) for end in ("from", "to")})
+        .withColumn("tile", F.explode(F.array_union("from_tiles", "to_tiles")))
+        .withColumns({f"{end}_inside": F.array_contains(f"{end}_tiles", F.col("tile")) for end in ("from", "to")})
+        .select("tile", "from_cell", "to_cell", "cost", "from_inside", "to_inside")
+    )
+
+
+def _with_cost(targets: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return targets.join(arrivals.select(*PATH_KEY, "cost"), PATH_KEY, "left")
+
+
+def _in_one_network(targets: DataFrame, regions: DataFrame) -> DataFrame:
+    """Drop the pairs that no number of moves limits and no road joins, since their searches would cover everything."""
+    unlimited = F.col("n_moves") == ANY_LENGTH
+    pairs = targets.where(unlimited)
+    if pairs.isEmpty():
+        return targets
+    cells = pairs.select(F.explode(F.array("from_cell", "to_cell")).alias("cell")).distinct()
+    labels = label_components(cells, regions.select(F.col("from_cell").alias("one"), F.col("to_cell").alias("other")))
+    for end in ("from", "to"):
+        pairs = salted_join(pairs, labels.toDF(f"{end}_cell", f"{end}_network"), [f"{end}_cell"], PATH_KEY)
+    return pairs.where("from_network = to_network").select(*targets.columns).union(targets.where(~unlimited))
+
+
+def _unbeaten(exits: DataFrame, passed: DataFrame, exact_length: bool) -> DataFrame:
+    """The exits that the same search has not already taken as cheaply and as early."""
+    same = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in (*_SEARCH, "to_cell")]
+    beaten = F.expr(f"old.cost <= new.cost AND old.moves {'=' if exact_length else '<='} new.moves")
+    return exits.alias("new").join(passed.alias("old"), [*same, beaten], "left_anti")
+
+
+def _with_leg_before(arrivals: DataFrame, exits: DataFrame) -> DataFrame:
+    """Follow the parent pointers of one round's paths back through the exits that they began at."""
+    before = exits.select(
+        *_SEARCH,
+        "round_no",
+        F.col("to_cell").alias("entry_cell"),
+        F.col("moves").alias("entry_moves"),
+        F.struct((F.col("round_no") - 1).alias("round_no"), "entry_cell", "entry_moves", "via").alias("before"),
+    )
+    pointer = ["round_no", "entry_cell", "entry_moves"]
+    earlier = {name: F.coalesce(f"before.{name}", name) for name in pointer}
+    earlier["via"] = F.coalesce(F.concat("before.via", "via"), "via")
+    return checkpoint(arrivals.join(before, [*_SEARCH, *pointer], "left").withColumns(earlier).drop("before"))
+
+
+def _search_regions(regions: DataFrame, entries: DataFrame, targets: DataFrame, exact_length: bool, at_home: bool) -> DataFrame:
+    listed = targets.groupBy(*_SEARCH).agg(F.collect_list(F.struct("to_cell", "n_moves", "cost")).alias("targets"))
+    searches = entries.groupBy("tile", *_SEARCH).agg(F.collect_list(F.struct("to_cell", "moves", "cost")).alias("entries"))
+
+    def search_region(searches: pa.Table, edges: pa.Table) -> pa.Table:
+        searches = searches.to_pylist()
+        region = _Region(edges, {end["to_cell"] for search in searches for end in search["entries"] + search["targets"]})
+        legs = [
+            {"from_cell": search["from_cell"], "goal": search["goal"], **leg}
+            for search in searches
+            for leg in region.search(search["entries"], search["targets"], exact_length, at_home)
+        ]
+        return pa.Table.from_pylist(legs, _LEG)
+
+    lots = cogroup_in_lots(searches.join(listed, _SEARCH).withColumn("tiles", F.array("tile")), regions, _SEARCH, _SEARCHES_PER_TASK)
+    return lots.applyInArrow(search_region, from_arrow_schema(_LEG))
+
+
+class _Region:
+    """One region's edges. Nodes are numbered by name, and those of node ``i`` are ``offsets[i]:offsets[i + 1]``."""
+
+    def __init__(self, edges: pa.Table, other_cells: set[str]):
+        edges = edges.sort_by("from_cell")
+        ends = [edges[f"{end}_cell"].to_pylist() for end in ("from", "to")]
+        self._names = sorted(other_cells.union(*ends))
+        self._node = {name: node for node, name in enumerate(self._names)}
+        tails, self._heads = (np.array([self._node[name] for name in names], np.int64) for names in ends)
+        self._offsets, self._costs = np.searchsorted(tails, np.arange(len(self._names) + 1)), edges["cost"].to_numpy()
+        self._outside = np.ones(len(self._names), bool)
+        self._outside[tails[edges["from_inside"].to_numpy()]] = self._outside[self._heads[edges["to_inside"].to_numpy()]] = False
+
+        self._entered, nodes = np.zeros(len(self._names), bool), np.flatnonzero(self._outside)
+        while len(nodes):
+            nodes = np.unique(self._heads[self._edges_from(nodes)[0]])
+            nodes = nodes[~self._entered[nodes]]
+            self._entered[nodes] = True
+
+    def search(self, entries: list[dict], wanted: list[dict], exact_length: bool, at_home: bool) -> Iterator[dict]:
+        """Grow one search move by move from its entries, while it can still beat a target's cost so far."""
+        targets = np.array([self._node[target["to_cell"]] for target in wanted])
+        limits = np.array([target["n_moves"] for target in wanted])
+        best = np.array([math.inf if target["cost"] is None else target["cost"] for target in wanted])
+        waiting = {moves: list(some) for moves, some in groupby(sorted(entries, key=itemgetter("moves")), itemgetter("moves"))}
+        known, layers, arrived_after = np.full(len(self._names), math.inf), {}, np.full(len(targets), -1)
+
+        nodes, costs, moves = np.empty(0, np.int64), np.empty(0), min(waiting)
+        while (unfinished := limits >= moves).any():
+            nodes, costs, parents = self._one_move_on(nodes, costs, waiting.pop(moves, []))
             worthwhile = costs < np.minimum(known[nodes], best[unfinished].max())
-            nodes, costs, parents = nodes[worthwhile], costs[worthwhile], parents[worthwhile]
-            known[nodes] = costs
-        if not len(nodes):
-            break
-        layers.append((nodes, parents))
-        index = np.minimum(np.searchsorted(nodes, targets), len(nodes) - 1)
-        reached = (nodes[index] == targets) & (limits == len(layers) if exact_length else unfinished)
-        best[reached], end_layer[reached], end_index[reached] = costs[index[reached]], len(layers), index[reached]
-
-    for target in np.flatnonzero(np.isfinite(best)):
-        backwards, index = [], end_index[target]
-        for nodes, parents in reversed(layers[: end_layer[target]]):
-            backwards.append(nodes[index])
-            index = parents[index]
-        yield target, best[target], backwards[:0:-1]
-
-
-def _one_move_on(graph: _Graph, nodes: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ascending nodes one move away, each with its least cost and the index it is reached from."""
-    degrees = graph.offsets[nodes + 1] - graph.offsets[nodes]
-    parents = np.repeat(np.arange(len(nodes)), degrees)
-    edges = np.arange(len(parents)) + (graph.offsets[nodes + 1] - np.cumsum(degrees))[parents]
-    reached, slots = np.unique(graph.heads[edges], return_inverse=True)
-    totals, least = costs[parents] + graph.costs[edges], np.full(len(reached), np.inf)
-    np.minimum.at(least, slots, totals)
-    is_least, best_parents = totals == least[slots], np.empty(len(reached), np.int64)
-    best_parents[slots[is_least]] = parents[is_least]
-    return reached, least, best_parents
+            nodes, costs, parents = layers[moves] = nodes[worthwhile], costs[worthwhile], parents[worthwhile]
+            if not len(nodes):
+                moves = min(waiting, default=math.inf)
+                continue
+            if not exact_length:
+                known[nodes] = costs
+            at = np.minimum(np.searchsorted(nodes, targets), len(nodes) - 1)
+            better = (nodes[at] == targets) & (costs[at] < best) & (limits == moves if exact_length else unfinished)
+            best[better], arrived_after[better] = costs[at[better]], moves
+            inside = ~self._outside[nodes]
+            nodes, costs, moves = nodes[inside], costs[inside], moves + 1
+
+        for target in np.flatnonzero(arrived_after >= 0):
+            yield {"kind": _ARRIVAL, "n_moves": limits[target], **self._leg(layers, targets[target], arrived_after[target])}
+        still_open = self._entered[targets] if at_home else np.ones(len(targets), bool)
+        exits = [
+            {"kind": _EXIT, **self._leg(layers, node, moves)}
+            for moves, (nodes, costs, _) in layers.items()
+            for node in nodes[self._outside[nodes] & (costs < best[still_open & (limits > moves)].max(initial=0))]
+        ]
+        yield from exits
+        if exits and at_home:
+            yield from ({"kind": _OPEN, **wanted[target]} for target in np.flatnonzero(still_open))
+
+    def _edges_from(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The edges that leave ``nodes``, and for each the index of the node that it leaves."""
+        degrees = self._offsets[nodes + 1] - self._offsets[nodes]
+        owners = np.repeat(np.arange(len(nodes)), degrees)
+        return np.arange(len(owners)) + (self._offsets[nodes + 1] - np.cumsum(degrees))[owners], owners
+
+    def _one_move_on(self, nodes: np.ndarray, costs: np.ndarray, entries: list[dict]) -> tuple[np.ndarray, ...]:
+        """The ascending nodes one move away or just entered, each with its least cost and its parent, -1 for an entry."""
+        edges, owners = self._edges_from(nodes)
+        reached, costs, parents = self._heads[edges], costs[owners] + self._costs[edges], nodes[owners]
+        if entries:
+            reached = np.append(reached, [self._node[entry["to_cell"]] for entry in entries])
+            costs, parents = np.append(costs, [entry["cost"] for entry in entries]), np.append(parents, [-1] * len(entries))
+        order = np.lexsort((costs, reached))
+        cheapest = order[np.diff(reached[order], prepend=-1) > 0]
+        return reached[cheapest], costs[cheapest], parents[cheapest]
+
+    def _leg(self, layers: dict, node: int, moves: int) -> dict:
+        nodes, costs, _ = layers[moves]
+        leg = {"to_cell": self._names[node], "moves": moves, "cost": costs[nodes.searchsorted(node)], "via": []}
+        while (parent := layers[moves][2][layers[moves][0].searchsorted(node)]) >= 0:
+            leg["via"].append(self._names[node])
+            node, moves = parent, moves - 1
+        return leg | {"entry_cell": self._names[node], "entry_moves": moves, "via": leg["via"][::-1]}

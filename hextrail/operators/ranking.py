@@ -3,7 +3,9 @@
 import json
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,7 +64,7 @@ def _sorted_in_ranges(rows: DataFrame, order: Sequence[str], name: str) -> DataF
 
 
 class RandomOrder:
-    """The exact order of rows by a uniform 64-bit draw, with a unique key to break ties.
+    """The exact order of rows by a uniform 64-bit draw, with a key to break ties. Rows with one key must be copies.
 
     The leading bits of a draw cut the order into even buckets, several per shuffle partition.
     Only the bucket sizes are collected. How many buckets there are has no effect on the order.
@@ -80,34 +82,46 @@ class RandomOrder:
 
     def rank(self) -> Column:
         """Each row's rank from 0. This shuffles the rows that it is selected on."""
-        return self._rank(self._drawn, self._key)
+        bucket = self._bucket(self._drawn)
+        place = F.row_number().over(Window.partitionBy(bucket).orderBy(self._drawn, self._key)) - 1
+        return element_of(self._starts, bucket) + place
 
-    def among_first(self, *counts: int) -> list[Column]:
-        """For each count, whether a row is among that many first rows.
+    def cut(self, rows: DataFrame, name: str, ends: Mapping[str, int]) -> DataFrame:
+        """Add ``name``: the first label in ``ends`` whose number exceeds the row's rank. The last must cover all.
 
-        Only the last row of each prefix is looked up, so selecting these needs no shuffle.
+        Only the key at each border is looked up, so the rows are not shuffled. If a border parts the
+        copies of a row, those alone are numbered.
         """
-        ranks = [count - 1 for count in counts if count > 0]
-        buckets = [bisect_right(self._starts, rank) - 1 for rank in ranks]
+        *inner, (last_label, _) = ((label, end) for label, end in ends.items() if end > 0 or self.size == 0)
+        last_ranks = [end - 1 for _, end in inner if end > 0]
+        bucket = self._bucket(F.col("drawn"))
+        n_up_to = element_of(self._starts, bucket) + F.sum("count").over(Window.partitionBy(bucket).orderBy("drawn", "key"))
         borders = (
-            self._draws.where(self._bucket(F.col("drawn")).isin(buckets))
-            .withColumn("rank", self._rank(F.col("drawn"), "key"))
-            .where(F.col("rank").isin(ranks))
+            self._draws.where(bucket.isin([bisect_right(self._starts, rank) - 1 for rank in last_ranks]))
+            .groupBy("drawn", "key")
+            .count()
+            .select("drawn", "key", (n_up_to - F.col("count")).alias("first"), n_up_to.alias("end"))
+            .where(reduce(or_, ((F.col("first") <= rank) & (F.col("end") > rank) for rank in last_ranks), F.lit(False)))
+            .collect()
         )
-        up_to = {
-            rank + 1: (self._drawn < drawn) | ((self._drawn == drawn) & (F.col(self._key) <= key))
-            for drawn, key, rank in borders.collect()
-        }
-        return [up_to[count] if count > 0 else F.lit(False) for count in counts]
+        by_key, by_rank, parted = F.lit(last_label), F.lit(last_label), {}
+        for label, end in reversed(inner):
+            for border in (border for border in borders if border.first < end <= border.end):
+                tied = (self._drawn == border.drawn) & (F.col(self._key) <= border.key)
+                by_key = F.when((self._drawn < border.drawn) | tied, label).otherwise(by_key)
+                by_rank = F.when(F.col("copy_no") < end, label).otherwise(by_rank)
+                if end < border.end:
+                    parted[border.key] = border.first
+
+        labelled = rows.where(~F.col(self._key).isin(list(parted))).withColumn(name, by_key)
+        for key, first in parted.items():
+            copies = number_copies(rows.where(F.col(self._key) == key)).withColumn("copy_no", F.col("copy_no") + first)
+            labelled = labelled.unionByName(copies.withColumn(name, by_rank).drop("copy_no"))
+        return labelled
 
     def _bucket(self, drawn: Column) -> Column:
         return (F.shiftright(drawn, 64 - self._bits) + (1 << (self._bits - 1))).cast("int")
 
-    def _rank(self, drawn: Column, key: str) -> Column:
-        bucket = self._bucket(drawn)
-        place = F.row_number().over(Window.partitionBy(bucket).orderBy(drawn, key)) - 1
-        return element_of(self._starts, bucket) + place
-
 
 def _bucket_starts(rows: DataFrame, bucket: Column, size: Column | None = None) -> list[int]:
     """How much lies before each bucket, by default in rows, and at the end how much there is in all."""

@@ -35,15 +35,15 @@ def assign_splits(
     holdout_share: Fraction = HOLDOUT_SHARE,
     test_share: Fraction = TEST_SHARE,
 ) -> tuple[DataFrame, SplitSizes]:
-    """Add ``split_name`` to rows with a unique ``key``. Held-out sizes are rounded up.
+    """Add ``split_name`` to rows, by a draw on their ``key``. Held-out sizes are rounded up.
 
-    The two borders are found on the keys alone; the rows themselves are not shuffled.
+    The two borders are found on the keys alone; the rows themselves are not shuffled. Rows that share
+    a key must be copies. They stay together, unless a border has to part them for the sizes to be exact.
     """
     order = RandomOrder(checkpoint(rows.select(key)), draw(seed, "split", key), key)
     n_holdout = math.ceil(order.size * holdout_share)
     n_test = math.ceil(n_holdout * test_share)
-    in_test, in_holdout = order.among_first(n_test, n_holdout)
-    labelled = rows.withColumn("split_name", F.when(in_test, TEST).when(in_holdout, EVAL).otherwise(TRAIN))
+    labelled = order.cut(rows, "split_name", {TEST: n_test, EVAL: n_holdout, TRAIN: order.size})
     return labelled, SplitSizes(order.size - n_holdout, n_holdout - n_test, n_test)
 
 

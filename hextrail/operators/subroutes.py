@@ -1,16 +1,16 @@
-"""Stretches of road that recur in a corpus: the frequent ones, and those that fit a run of masks."""
+"""Stretches of road that many sequences of a corpus share."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.functions.arrays import collect_in_order, computed_once, each_element, neighbour
+from hextrail.functions.arrays import collect_in_order, computed_once, each_element
 from hextrail.functions.tokens import is_cell_id, sequence_text
-from hextrail.operators.corpus import token_positions, with_tokens
-from hextrail.operators.joins import fits_broadcast, lookup_side
+from hextrail.operators.corpus import with_tokens
+from hextrail.operators.joins import lookup_side
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import checkpoint, stored
+from hextrail.scratch import checkpoint
 
 _SHORTEST_SUBROUTE = 3
 _FIRST_PASS_LENGTH = 6
@@ -78,39 +78,3 @@ def _count_stretches(routes: DataFrame, stems: DataFrame | None, shortest: int,
         .groupBy("stretch")
         .agg(F.sum(F.when(F.col("owner").isNull(), F.col("n")).otherwise(1)).alias("n_sequences"))
     )
-
-
-def fill_from_history(spans: DataFrame, sequences: DataFrame) -> DataFrame:
-    """For each span, the commonest run of its length between the same two tokens in a corpus."""
-    pattern = ["from_cell", "span_len", "to_cell"]
-    spans = checkpoint(spans)
-    patterns = checkpoint(spans.select(*pattern).distinct())
-    starts = token_positions(sequences).withColumnRenamed("token", "from_cell")
-
-    def ends(with_lengths: DataFrame) -> DataFrame:
-        each_length = with_lengths.withColumn("span_len", F.explode("span_lens"))
-        return each_length.withColumn("to_cell", neighbour("tokens", F.col("span_len") + 1))
-
-    def count_fillings(matches: DataFrame) -> DataFrame:
-        filling = sequence_text(F.slice("tokens", F.col("pos") + 2, F.col("span_len")))
-        return matches.groupBy(*pattern, filling.alias("filling")).agg(F.count("*").alias("n"))
-
-    lengths = F.collect_set("span_len").alias("span_lens")
-    if fits_broadcast(patterns):
-        # Only the lengths wanted after a token are tried, and only matches are shuffled.
-        tried = ends(starts.join(F.broadcast(patterns.groupBy("from_cell").agg(lengths)), "from_cell"))
-        fillings = count_fillings(tried.join(F.broadcast(patterns), pattern, "left_semi"))
-    else:
-        # A shuffle join would copy a whole sequence for each position, so runs are cut out first.
-        tried = ends(starts.withColumn("span_lens", patterns.agg(lengths).scalar()))
-        fillings = count_fillings(tried).join(patterns, pattern)
-
-    commonest = F.min(F.struct((-F.col("n")).alias("rank"), "filling", "n"))
-    best = fillings.groupBy(*pattern).agg(
-        commonest["filling"].alias("filling"), commonest["n"].alias("n_best"), F.sum("n").alias("n_matches")
-    )
-    return (
-        spans.join(stored(best), pattern, "left")
-        .fillna(0, ["n_best", "n_matches"])
-        .select("request_id", "start_pos", "span_len", "filling", "n_best", "n_matches")
-    )

@@ -3,6 +3,8 @@
 All take valid trips with ``points``. Only the flows need a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,8 +62,10 @@ def measure_trips(trips: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     return measured.withColumn("detour_ratio", F.try_divide("length_m", "direct_m"))
 
 
-def mask_spikes(trips: DataFrame, limit_m: float = SPIKE_METRES, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
-    """Each trip's sequence with a mask for every point that is far from all of its neighbours."""
+def mask_spikes(
+    trips: DataFrame, limit_m: float = SPIKE_METRES, grid: HexGrid = DEFAULT_GRID, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Each trip's sequence with a mask for every point far from all its neighbours, and the columns ``keep``."""
 
     def is_spike(_: Column, pos: Column) -> Column:
         nearest = F.least(F.get("hops", pos - 1), F.get("hops", pos))
@@ -77,6 +81,7 @@ def mask_spikes(trips: DataFrame, limit_m: float = SPIKE_METRES, grid: HexGrid =
             "trip_id",
             F.size(F.array_remove("spikes", False)).alias("n_spikes"),
             sequence_text(F.zip_with("points", "spikes", token)).alias("masked_sequence"),
+            *keep,
         )
     )
 

@@ -1,6 +1,6 @@
 """From raw trips to points, cells and cell sequences."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import computed_once, each_element, neighbour
@@ -30,12 +30,17 @@ def valid_trips(trips: DataFrame, axis_order: str = "lonlat") -> DataFrame:
     return parse_trips(trips, axis_order).where(F.col("points").isNotNull()).drop("polyline", "status")
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A text key that only identical rows share."""
+    return F.md5(F.to_json(F.struct(*rows.columns)))
+
+
 def with_unique_key(rows: DataFrame, name: str) -> DataFrame:
     """Give rows without a reliable id a text key that is unique and independent of row order.
 
     It is a digest of the whole row, followed by the row's number among its copies.
     """
-    key = F.concat_ws("-", F.md5(F.to_json(F.struct(*rows.columns))), "copy_no")
+    key = F.concat_ws("-", row_digest(rows), "copy_no")
     return number_copies(rows).select(key.alias(name), *rows.columns)
 
 

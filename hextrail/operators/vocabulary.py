@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from hextrail.broadcasts import broadcast_budget
 from hextrail.functions.arrays import collect_in_order, computed_once, first_elements
 from hextrail.functions.tokens import (
     SPECIAL_TOKENS,
@@ -16,7 +17,7 @@ from hextrail.functions.tokens import (
     is_cell_id,
     tokens_of,
 )
-from hextrail.operators.joins import broadcast_limit
+from hextrail.operators.joins import salted_join
 from hextrail.operators.ranking import number_in_order
 from hextrail.scratch import checkpoint
 
@@ -92,14 +93,20 @@ class Vocabulary:
     def encode(self, rows: DataFrame, token: str, token_id: str) -> DataFrame:
         """Add the id of the column ``token``; a token that is not in the vocabulary gets 1."""
         ids = self.table.select(F.col("token").alias(token), F.col("token_id").alias(token_id))
-        joined = rows.join(ids, token, "left")
+        joined = self._join(rows, ids, token)
         return joined.select(*rows.columns, F.coalesce(token_id, F.lit(UNKNOWN_ID)).alias(token_id))
 
     def decode(self, rows: DataFrame, token_id: str, token: str) -> DataFrame:
         """Add the token of the column ``token_id``: ``[UNK]`` for a foreign id, null for null."""
         tokens = self.table.select(F.col("token").alias(token), F.col("token_id").alias(token_id))
         fallback = F.when(F.col(token_id).isNotNull(), UNKNOWN_TOKEN)
-        return rows.join(tokens, token_id, "left").select(*rows.columns, F.coalesce(token, fallback).alias(token))
+        return self._join(rows, tokens, token_id).select(*rows.columns, F.coalesce(token, fallback).alias(token))
+
+    def _join(self, rows: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+        """A left join in which the busiest cell is no single task's work."""
+        if self._inline_rows is not None:
+            return rows.join(F.broadcast(entries), key, "left")
+        return salted_join(checkpoint(rows), entries, [key], rows.columns, "left")
 
     def keep_known(self, rows: DataFrame, *tokens: str) -> DataFrame:
         """The rows in which each of the given columns holds a known cell.
@@ -136,9 +143,9 @@ class Vocabulary:
     @cached_property
     def _inline_rows(self) -> list[Row] | None:
         """All rows with their tokens' hashes, or ``None`` if there are too many to hold."""
-        limit = min(_MAX_INLINE_TOKENS, broadcast_limit(self.table))
-        rows = self.table.withColumn("token_hash", F.hash("token")).take(limit + 1)
-        return rows if len(rows) <= limit else None
+        rows = self.table.withColumn("token_hash", F.hash("token")).take(_MAX_INLINE_TOKENS + 1)
+        n_bytes = sum(len(row.token.encode()) + 16 for row in rows)
+        return rows if len(rows) <= _MAX_INLINE_TOKENS and n_bytes <= broadcast_budget(self.table.sparkSession) else None
 
     @cached_property
     def _inline_buckets(self) -> Column:

@@ -2,16 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hextrail.functions.grid import DEFAULT_GRID, Hex
 from hextrail.models.base import fill_requests, rank_cells
 from hextrail.models.context import ContextModel
 from hextrail.models.neural.encoder import SavedEncoder
+from hextrail.models.repair import repair_spikes
 from hextrail.models.stepwise import fill_stepwise
 from hextrail.operators.corpus import count_pairs
+from hextrail.operators.history import fill_from_history
 from hextrail.operators.masking import enclosed_spans, encode_requests
 from hextrail.operators.routes import decode_spans, densify
-from hextrail.operators.subroutes import fill_from_history
-from hextrail.operators.trip_shapes import mask_spikes
 from hextrail.plans.inputs import (
     corpus,
     distinct_valid_trips,
@@ -21,7 +20,7 @@ from hextrail.plans.inputs import (
     saved_vocabulary,
     valid_rows,
 )
-from hextrail.scratch import checkpoint, stored
+from hextrail.scratch import stored
 
 
 def _known_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,19 +43,16 @@ def impute_masked(spark: SparkSession, tables_dir: str, output_dir: str | None =
 
 
 def repair_gps_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A replacement for every impossible point of the export: the centre of the likeliest cell."""
+    """A replacement for every impossible point of the export: the likeliest cell that the taxi could reach."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)
-    masked = mask_spikes(valid_rows(spark, tables_dir)).where("n_spikes > 0").withColumnRenamed("trip_id", "request_id")
-    best = rank_cells(ContextModel.fit(examples), vocabulary, checkpoint(masked.distinct()), 1)
-    centre = DEFAULT_GRID.centre(Hex.named("cell"))
-    named = best.withColumnsRenamed({"request_id": "trip_id", "mask_pos": "pos"})
-    return named.select("trip_id", "pos", "cell", *centre.aliased(), "score")
+    return repair_spikes(ContextModel.fit(examples), vocabulary, valid_rows(spark, tables_dir))
 
 
 def fill_masks_stepwise(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each request's masks filled one at a time, surest first, so that each fill informs the next."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)
-    fills = fill_stepwise(ContextModel.fit(examples), encode_requests(requests(spark, tables_dir), vocabulary))
+    masked = encode_requests(requests(spark, tables_dir), vocabulary)
+    fills = fill_stepwise(ContextModel.fit(examples), vocabulary, masked)
     decoded = vocabulary.decode(fills, "token_id", "cell")
     return decoded.select("request_id", "mask_pos", "round_no", "cell", "backoff_level")
 

@@ -1,7 +1,6 @@
 """What the imputation plans return, in DuckDB SQL, where no search or tie is left open."""
 
 from hextrail.plans.inputs_sql import CONTEXT_COUNTS, REQUEST_TOKENS, TOKENS, in_contexts
-from hextrail.plans.trips_sql import MASK_GPS_SPIKES
 
 FILL_MASK_TOPK = f"""
 WITH {CONTEXT_COUNTS}, {REQUEST_TOKENS},
@@ -31,13 +30,6 @@ LEFT JOIN ({BEST_FILLS}) f ON f.request_id = r.request_id AND mask_pos = pos
 GROUP BY r.request_id, masked_sequence
 """
 
-REPAIR_GPS_SPIKES = f"""
-WITH mask_requests AS (SELECT trip_id AS request_id, masked_sequence FROM ({MASK_GPS_SPIKES}))
-SELECT request_id AS trip_id, mask_pos AS pos, cell, 201 * sqrt(3) * (q + r / 2) / (111320 * 0.753) AS lon,
-       301.5 * r / 111320 AS lat, score
-FROM (SELECT *, split_part(cell, '_', 2)::DOUBLE AS q, split_part(cell, '_', 3)::DOUBLE AS r FROM ({BEST_FILLS}))
-"""
-
 ENCLOSED_SPANS = f"""
 WITH {REQUEST_TOKENS},
 runs AS (

@@ -14,12 +14,12 @@ from hextrail.models.context import ContextModel
 from hextrail.models.continuation import backtest_endings
 from hextrail.models.embeddings import learn_embeddings
 from hextrail.models.neural.encoder import SavedEncoder
-from hextrail.models.neural.networks import Bert, WindowNetwork
+from hextrail.models.neural.model import NetworkModel
 from hextrail.models.restoration import backtest_thinning
 from hextrail.models.store import fit_model, load_model, save_model
-from hextrail.operators.masking import hide_id, random_position
+from hextrail.operators.history import backtest_spans
+from hextrail.operators.masking import around_mask, hide_id, random_position
 from hextrail.operators.metrics import weighted_metrics
-from hextrail.operators.sampling import TRAIN, assign_splits
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.plans.inputs import corpus, distinct_valid_trips, encoded_corpus, output_path, saved_vocabulary
 from hextrail.scratch import new_folder, stored
@@ -29,15 +29,12 @@ def _fit_and_reload(kind: str, examples: DataFrame, vocabulary: Vocabulary, outp
     """Fit and save a model, and return it as a separate run would load it."""
     spark = examples.sparkSession
     folder = output_dir or new_folder(spark, "model")
-    save_model(fit_model(kind, examples, vocabulary, f"{folder}/training"), vocabulary, f"{folder}/model")
+    model, _ = fit_model(kind, examples, vocabulary, f"{folder}/training")
+    save_model(model, vocabulary, f"{folder}/model")
     model, _ = load_model(spark, f"{folder}/model", kind)
     return model
 
 
-def _for_training(examples: DataFrame) -> DataFrame:
-    return examples.withColumn("ids", first_elements("ids", TRAINING_LENGTH))
-
-
 def fit_context_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count which cell lies between which neighbours, at five levels of context, and save that model."""
     return _fit_and_reload(ContextModel.kind, *encoded_corpus(spark, tables_dir), output_dir).counts_with_totals()
@@ -54,11 +51,12 @@ def model_store(spark: SparkSession, tables_dir: str, output_dir: str | None = N
 def fit_neural_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the window network, and score each position of the held-out sequences as if it were hidden.
 
+    It learns from the first 128 ids of a sequence and is scored on the first 500.
     Given the same ``output_dir`` again, a stopped training goes on from its latest save.
     """
     examples, vocabulary = encoded_corpus(spark, tables_dir, EVALUATION_LENGTH)
-    training = _for_training(examples.where(~is_held_out("seq_id")))
-    model = _fit_and_reload(WindowNetwork.kind, training, vocabulary, output_dir)
+    training = examples.where(~is_held_out("seq_id")).withColumn("ids", first_elements("ids", TRAINING_LENGTH))
+    model = _fit_and_reload(NetworkModel.kind, training, vocabulary, output_dir)
 
     held_out = examples.where(is_held_out("seq_id")).select("seq_id", "ids")
     predictions = predict(model, held_out.withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1)))
@@ -66,20 +64,6 @@ def fit_neural_model(spark: SparkSession, tables_dir: str, output_dir: str | Non
     return labels.join(predictions.withColumnRenamed("mask_pos", "pos").hint("merge"), ["seq_id", "pos"])
 
 
-def pretrain_transformer(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train the full-size transformer on the train split, and predict one hidden cell per other sequence.
-
-    It has 6 layers of width 768 with 12 heads, and trains for one epoch in batches of 32. That costs
-    about 270 million operations per token, so give it many cores.
-    """
-    examples, vocabulary = encoded_corpus(spark, tables_dir, EVALUATION_LENGTH)
-    labelled, _ = assign_splits(examples.drop("n_tokens"))
-    in_train = F.col("split_name") == TRAIN
-    model = _fit_and_reload(Bert.kind, _for_training(labelled.where(in_train)), vocabulary, output_dir)
-    predictions = predict(model, hide_id(labelled.where(~in_train), random_position(F.size("ids"))))
-    return predictions.select("seq_id", "split_name", "mask_pos", "label_id", "pred_id", "score")
-
-
 def evaluate_saved_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved encoder's four metrics over the whole corpus, with one cell hidden per sequence.
 
@@ -92,19 +76,28 @@ def evaluate_saved_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_model_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The four metrics of the context model, the window network and the saved encoder on the same masks."""
-    examples, vocabulary = encoded_corpus(spark, tables_dir, EVALUATION_LENGTH)
-    training = _for_training(examples.where(~is_held_out("seq_id")))
-    models = [
-        ContextModel.fit(training),
-        fit_model(WindowNetwork.kind, training, vocabulary, new_folder(spark, "training")),
-        SavedEncoder.read(spark, tables_dir).checked_against(vocabulary),
-    ]
+    """The four metrics of the context model, the window network and the saved encoder on the same masks.
+
+    Both trained models learn from whole sequences, and a mask may lie anywhere. The encoder has only so
+    many positions, so it reads the stretch around the mask.
+    """
+    examples, vocabulary = encoded_corpus(spark, tables_dir)
+    training = examples.where(~is_held_out("seq_id"))
+    network, _ = fit_model(NetworkModel.kind, training, vocabulary, new_folder(spark, "training"))
+    models = [ContextModel.fit(training), network, SavedEncoder.read(spark, tables_dir).checked_against(vocabulary)]
     masked = hide_id(examples.where(is_held_out("seq_id")), random_position(F.size("ids")))
-    logs = [predict(model, masked).select(F.lit(model.kind).alias("kind"), "label_id", "pred_id") for model in models]
+    logs = [
+        predict(model, around_mask(masked, model.max_len)).select(F.lit(model.kind).alias("kind"), "label_id", "pred_id")
+        for model in models
+    ]
     return weighted_metrics(reduce(DataFrame.unionByName, logs), "kind").drop("n_failed")
 
 
+def evaluate_span_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hide half a minute to four minutes of each held-out sequence, fill it from history, and count the right cells."""
+    return backtest_spans(corpus(spark, tables_dir), saved_vocabulary(spark, tables_dir))
+
+
 def learn_cell_embeddings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and store a vector for each cell from the company that it keeps in trips."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)

@@ -1,18 +1,21 @@
-"""Plans that export tables into a workspace, as the files that the stages exchange, and run the stages.
+"""Plans that export tables as the files that the stages exchange, and run the stages on those.
 
-``output_dir`` is the workspace, so the command line can carry on with the next stage.
+``output_dir`` is the workspace. Given the same one again, a plan reuses what it exported from an unchanged table.
 """
 
+from collections.abc import Callable
+from itertools import batched
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hextrail.functions.draws import is_held_out
 from hextrail.functions.tokens import TRAINING_LENGTH, has_tokens
-from hextrail.jobs.runner import ALL, EVALUATION, PREPROCESSING, PRETRAINING, run
-from hextrail.jobs.stages import read_predictions
-from hextrail.jobs.workspace import Workspace
+from hextrail.jobs.runner import ALL, EVALUATION, PREPROCESSING, PRETRAINING, run, run_reported
+from hextrail.jobs.stages import fit_and_save, read_predictions
+from hextrail.jobs.workspace import Settings, Workspace
 from hextrail.models.base import predict
 from hextrail.models.store import load_model
 from hextrail.operators.masking import hide_id
@@ -20,10 +23,12 @@ from hextrail.operators.metrics import METRIC_NAMES
 from hextrail.operators.sampling import EVAL, TEST, assign_splits
 from hextrail.operators.trips import count_cells
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.plans.inputs import corpus, raw_trips, saved_vocabulary, valid_rows
+from hextrail.plans.inputs import corpus, saved_vocabulary, valid_rows
 from hextrail.scratch import new_folder
 from hextrail.sources import csv_files
+from hextrail.sources.files import Editions, fingerprint
 from hextrail.sources.splits import read_splits, write_splits
+from hextrail.sources.tables import Tables
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
 
 _CORPUS_FIGURES = "n_cells bigint, vocab_size bigint, mean_len double, min_len int, max_len int"
@@ -31,21 +36,45 @@ _SPLIT_FIGURES = "n_train bigint, n_eval bigint, n_test bigint"
 _METRIC_FIGURES = ", ".join(f"{name} double" for name in METRIC_NAMES)
 
 
-def _workspace(spark: SparkSession, output_dir: str | None, trips: str | None = None) -> Workspace:
-    return Workspace(spark, output_dir or new_folder(spark, "workspace"), trips)
+def _directory(spark: SparkSession, output_dir: str | None) -> str:
+    return output_dir or new_folder(spark, "workspace")
+
+
+def _exported(tables: Tables, name: str, folder: str, write: Callable[[DataFrame, str], Any]) -> str:
+    """The path below ``folder`` at which ``write`` has put the present rows of a table."""
+    spark = tables.spark
+    editions = Editions(spark, f"{folder}/{fingerprint(spark, tables.path(name))}")
+    if not editions.exists():
+        with editions.new() as path:
+            write(tables.read(name), path)
+    return editions.current()
 
 
 def _workspace_with_trips(spark: SparkSession, tables_dir: str, output_dir: str | None) -> Workspace:
-    workspace = _workspace(spark, output_dir, trips=new_folder(spark, "trips"))
-    csv_files.write_csv(raw_trips(spark, tables_dir), workspace.trips)
-    return workspace
+    directory = _directory(spark, output_dir)
+    trips = _exported(Tables(spark, tables_dir), "trips", f"{directory}/exports/trips", csv_files.write_csv)
+    return Workspace(spark, directory, trips)
+
+
+def _workspace_with_corpus(
+    spark: SparkSession, tables_dir: str, output_dir: str | None, with_holdout: bool = False
+) -> Workspace:
+    """A workspace that is given the corpus and its vocabulary, and perhaps the fixed hold-out as a file of its own."""
+    tables, directory = Tables(spark, tables_dir), _directory(spark, output_dir)
 
+    def export(name: str, choose: Callable[[DataFrame], DataFrame]) -> str:
+        folder = f"{directory}/exports/{name}"
+        return _exported(tables, "cell_sequences", folder, lambda rows, path: csv_files.write_csv(choose(rows), path))
 
-def _workspace_with_corpus(spark: SparkSession, tables_dir: str, output_dir: str | None) -> Workspace:
-    workspace = _workspace(spark, output_dir)
-    csv_files.write_csv(corpus(spark, tables_dir), workspace.sequences)
-    write_vocab_json(saved_vocabulary(spark, tables_dir), workspace.vocabulary)
-    return workspace
+    vocabulary = _exported(
+        tables, "saved_vocab", f"{directory}/exports/vocabulary", lambda rows, path: write_vocab_json(Vocabulary(rows), path)
+    )
+    if not with_holdout:
+        return Workspace(spark, directory, sequences=export("corpus", lambda rows: rows), vocabulary=vocabulary)
+    text = F.col("trajectory_sequence").alias("Trajectory_Sequence")
+    sequences = export("train", lambda rows: rows.where(~is_held_out("seq_id")).select(text))
+    holdout = export("holdout", lambda rows: rows.where(is_held_out("seq_id")).select(text).hint("rebalance"))
+    return Workspace(spark, directory, sequences=sequences, vocabulary=vocabulary, holdout=holdout)
 
 
 def _as_row(spark: SparkSession, figures: dict[str, Any], schema: str) -> DataFrame:
@@ -59,8 +88,9 @@ def read_trips_csv(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 
 def write_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the corpus as a folder of headed CSV files; the rows in that folder."""
-    return csv_files.write_csv(corpus(spark, tables_dir), _workspace(spark, output_dir).sequences)
+    """Write the corpus as a folder of headed CSV files, which supersedes an earlier one; the rows in that folder."""
+    with Editions(spark, f"{_directory(spark, output_dir)}/corpus").new() as path:
+        return csv_files.write_csv(corpus(spark, tables_dir), path)
 
 
 def read_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,16 +101,16 @@ def read_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def vocab_store(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the export's vocabulary as one JSON object; the tokens and ids that loading it gives."""
-    path = _workspace(spark, output_dir).vocabulary
+    path = Workspace(spark, _directory(spark, output_dir)).vocabulary
     write_vocab_json(Vocabulary.build(count_cells(valid_rows(spark, tables_dir))), path)
     return read_vocab_json(spark, path).table
 
 
 def holdout_store(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the corpus by split; the test split as evaluation reads it, from its own files alone."""
-    folder = _workspace(spark, output_dir).splits
-    labelled, _ = assign_splits(corpus(spark, tables_dir).where(has_tokens("trajectory_sequence")))
-    write_splits(labelled, folder)
+    folder = Workspace(spark, _directory(spark, output_dir)).splits
+    labelled, sizes = assign_splits(corpus(spark, tables_dir).where(has_tokens("trajectory_sequence")))
+    write_splits(labelled, sizes, folder)
     return read_splits(spark, folder, TEST).select(F.col("seq_id").cast("bigint"), "trajectory_sequence")
 
 
@@ -125,7 +155,7 @@ def _evaluated(spark: SparkSession, tables_dir: str, output_dir: str | None) ->
 def evaluate(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run training and evaluation on the corpus; the cell imputed for each test sequence."""
     workspace, _ = _evaluated(spark, tables_dir, output_dir)
-    return read_predictions(workspace).withColumn("seq_id", F.col("seq_id").cast("bigint"))
+    return read_predictions(workspace).withColumn("seq_id", F.col("seq_id").cast("bigint")).drop("kept_sequence")
 
 
 def evaluate_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -138,3 +168,40 @@ def run_all_stages(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Run all three stages on the export, from raw trip files on; their reports in one row."""
     figures = run(ALL, _workspace_with_trips(spark, tables_dir, output_dir))
     return _as_row(spark, figures, f"n_trips bigint, {_CORPUS_FIGURES}, {_SPLIT_FIGURES}, {_METRIC_FIGURES}")
+
+
+def run_global_stages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all three stages on worldwide H3 cells; each trip's cells and split, and the guess for each test trip."""
+    workspace = _workspace_with_trips(spark, tables_dir, output_dir)
+    run(ALL, workspace, Settings(grid="h3"))
+    splits, in_test = read_splits(spark, workspace.splits), F.col("split_name") == TEST
+    guessed = splits.where(in_test).distinct().join(read_predictions(workspace), "seq_id")
+    rows = guessed.unionByName(splits.where(~in_test), allowMissingColumns=True)
+    return rows.select(F.col("trip_id").cast("bigint"), "trajectory_sequence", "split_name", "mask_pos", "pred_cell")
+
+
+def evaluate_holdout_file(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train on an existing sequence folder and vocabulary, and guess a hidden cell of each text of a hold-out CSV."""
+    workspace = _workspace_with_corpus(spark, tables_dir, output_dir, with_holdout=True)
+    run(ALL, workspace)
+    return read_predictions(workspace).select("kept_sequence", "mask_pos", "label_id", "pred_id")
+
+
+def report_training_loss(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the network for one epoch, and after each tenth of it report the loss there and on the fixed hold-out."""
+    workspace, settings = Workspace(spark, _directory(spark, output_dir)), Settings("neural", epochs=1, loss_reports=10)
+    sequences = corpus(spark, tables_dir).where(has_tokens("trajectory_sequence"))
+    train, held_out = sequences.where(~is_held_out("seq_id")), sequences.where(is_held_out("seq_id"))
+
+    def train_on_the_rest(workspace: Workspace, settings: Settings) -> dict[str, Any]:
+        losses = fit_and_save(workspace, settings, saved_vocabulary(spark, tables_dir), train, held_out)
+        return {"n_train": train.count(), "n_eval": held_out.count(), "n_test": 0, **losses}
+
+    cycles = run_reported(PRETRAINING, train_on_the_rest, workspace, settings, origin={"tables": tables_dir})["losses"]
+    rows, n_seen = [], 0
+    for tenth_no, tenth in enumerate(batched(cycles, len(cycles) // settings.loss_reports), 1):
+        n_seen += sum(cycle["n_sequences"] for cycle in tenth)
+        n_picked = sum(cycle["n_picked"] for cycle in tenth)
+        total_loss = sum(cycle["n_picked"] * (cycle["train_loss"] or 0.0) for cycle in tenth)
+        rows.append((tenth_no, n_seen, n_picked, total_loss / n_picked if n_picked else None, tenth[-1]["eval_loss"]))
+    return spark.createDataFrame(rows, "tenth_no int, n_seen bigint, n_picked bigint, train_loss double, eval_loss double")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.functions.grid import Point
-from hextrail.functions.polylines import EMPTY
+from hextrail.functions.polylines import AXIS_ORDERS, EMPTY, points_of
 from hextrail.functions.tokens import is_cell_id
 from hextrail.functions.world_grid import WorldGrid
 from hextrail.jobs.ingest import UploadStore
@@ -49,14 +49,18 @@ def explode_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.select("trip_id", "taxi_id", trip_shapes.time_at("pos").alias("visit_ts"), "cell")
 
 
-def assign_global_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The H3 cell of every point, with its pair read as longitude first and as latitude first.
+def assign_global_cells(spark: SparkSession, tables_dir: str, axis_order: str | None = None) -> DataFrame:
+    """The H3 cell of every point, with its pair read in ``axis_order``, or without one in both orders.
 
-    Vocabularies that were built with the axes swapped hold the cells of the second reading.
+    Each reading has the trips that are valid in its own order. Vocabularies that were built with the axes
+    swapped hold the cells of the ``latlon`` reading.
     """
-    lon, lat = Point.of("point")
-    readings = F.stack(F.lit(2), F.lit("lonlat"), lon, lat, F.lit("latlon"), lat, lon).alias("axis_order", "lon", "lat")
-    points = trip_points(valid_rows(spark, tables_dir)).select("trip_id", "pos", readings)
+    readings = [
+        F.struct(F.lit(order).alias("axis_order"), points_of(F.col("polyline"), order).alias("points"))
+        for order in ([axis_order] if axis_order else AXIS_ORDERS)
+    ]
+    trips = raw_trips(spark, tables_dir).select("trip_id", F.inline_outer(F.array(*readings)))
+    points = trip_points(trips.where(F.col("points").isNotNull())).select("trip_id", "pos", "axis_order", "point.*")
     return WorldGrid().with_cell(points, Point.columns(), "cell").drop("lon", "lat")
 
 

@@ -1,18 +1,20 @@
 """Headed CSV files of trips and of cell sequences."""
 
 import csv
+import json
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from hextrail.operators.joins import lookup_side
 from hextrail.scratch import checkpoint
+from hextrail.session import temporary_settings
 from hextrail.sources import files
 
 # RFC 4180: quotes are doubled, and white space belongs to the field.
@@ -25,6 +27,11 @@ _DIALECT = {
 }
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _ONLY_CSV = {"pathGlobFilter": "*.csv"}
+_ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "256g",
+    "spark.sql.files.openCostInBytes": "256g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 # With a null marker that never occurs, a quoted empty field stays an empty string.
 _READ_OPTIONS = {**_DIALECT, **_ONLY_CSV, "nullValue": "\0"}
 
@@ -95,7 +102,7 @@ def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[s
     for names, paths in sorted(layouts.items()):
         unique = [name if names.index(name) == index else f"{name}_{index}" for index, name in enumerate(names)]
         schema = StructType([StructField(name, StringType()) for name in unique])
-        rows = read_written_csv(spark, paths if len(layouts) > 1 else path, schema)
+        rows = read_written_csv(spark, paths, schema)
         parts.append(rows.select(*(name for name in (*optional, required) if name in names)))
     if not parts:
         return spark.createDataFrame([], f"{required} string")
@@ -103,22 +110,33 @@ def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[s
 
 
 def _files_by_columns(spark: SparkSession, path: str, required: str) -> dict[tuple[str, ...], list[str]]:
-    """The non-empty files for each list of column names. This is no larger than Spark's own file list.
+    """The paths to read for each list of column names. Single files are listed only if their headers differ."""
+
+    def names_in(header: str) -> tuple[str, ...]:
+        return tuple(next(csv.reader([header.lower()])))
+
+    header = F.when(F.lower("value").contains(required), F.col("value")).otherwise("")
+    layouts = set(map(names_in, _of_first_lines(spark, path, header)))
+    if len(layouts) <= 1 and all(required in names for names in layouts):
+        return dict.fromkeys(layouts, [path])
+    paths = defaultdict(list)
+    for uri, text in sorted(_of_first_lines(spark, path, F.array("_metadata.file_path", header))):
+        if required not in names_in(text):
+            raise ValueError(f"{unquote(uri)} has no column {required!r}")
+        paths[names_in(text)].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+    return paths
+
 
-    Only lines that could be a header take part in the search for each file's first.
+def _of_first_lines(spark: SparkSession, path: str, value: Column) -> list:
+    """The distinct values that ``value`` takes on the first lines of the files, of which no more is read.
+
+    Each file gets a task of its own. A limit stops every task after one row, and an observation below
+    the limit gathers what the tasks saw.
     """
-    first_blocks = spark.read.options(**_ONLY_CSV).text(path).where(F.col("_metadata.file_block_start") == 0)
-    text = F.col("value")
-    lines = first_blocks.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.when(~text.contains("[[") & F.lower(text).contains(required), text).alias("header"),
-        F.monotonically_increasing_id().alias("line_order"),
-    )
-    candidates = lines.groupBy("uri", "header").agg(F.min("line_order").alias("line_order"))
-    layouts = defaultdict(list)
-    for uri, header in candidates.groupBy("uri").agg(F.min_by("header", "line_order")).collect():
-        names = tuple(next(csv.reader([(header or "").lower()])))
-        if required not in names:
-            raise ValueError(f"{unquote(uri)} has no column {required!r}")
-        layouts[names].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
-    return layouts
+    seen = Observation()
+    with temporary_settings(spark, _ONE_TASK_PER_FILE):
+        lines = spark.read.options(**_ONLY_CSV).text(path)
+        firsts = lines.select(F.when(F.col("_metadata.file_block_start") == 0, value).alias("first"))
+        observed = firsts.observe(seen, F.to_json(F.collect_set("first")).alias("values"))
+        observed.limit(1).write.format("noop").mode("append").save()
+    return json.loads(seen.get["values"])

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -35,6 +36,13 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A value that changes with the name, size or modification time of any file at ``path``. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    n_files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{n_files}-{(digest or 0) % 2**64:016x}"
+
+
 def write_text(spark: SparkSession, path: str, chunks: Iterable[str]) -> None:
     """Write a file under a hidden name and rename it, so that no reader sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs

@@ -3,23 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hextrail.operators.sampling import SplitSizes
 from hextrail.scratch import stored
-from hextrail.sources.files import Editions
+from hextrail.sources import files
 
-_SCHEMA = "seq_id string, trajectory_sequence string, split_name string"
+_SCHEMA = "seq_id string, trip_id string, trajectory_sequence string, split_name string"
 
 
-def write_splits(sequences: DataFrame, folder: str) -> DataFrame:
+def write_splits(sequences: DataFrame, sizes: SplitSizes, folder: str) -> DataFrame:
     """Store sequences by ``split_name``, unmasked, as the folder's new edition, and return those rows.
 
     ``seq_id`` is stored as text, since sequences that came without one have a digest for it.
     """
-    rows = sequences.select(F.col("seq_id").cast("string"), "trajectory_sequence", "split_name")
-    with Editions(rows.sparkSession, folder).new() as path:
-        return stored(rows, path, partition_by="split_name")
+    spark = sequences.sparkSession
+    trip_id = F.col("trip_id") if "trip_id" in sequences.columns else F.lit(None)
+    ids = F.col("seq_id").cast("string"), trip_id.cast("string").alias("trip_id")
+    with files.Editions(spark, folder).new() as path:
+        rows = stored(sequences.select(*ids, "trajectory_sequence", "split_name"), path, partition_by="split_name")
+        files.write_json(spark, f"{path}/_sizes.json", sizes._asdict())
+    return rows
 
 
 def read_splits(spark: SparkSession, folder: str, *names: str) -> DataFrame:
-    """The named splits, or all of them. A split may be empty."""
-    rows = spark.read.schema(_SCHEMA).parquet(Editions(spark, folder).current("saved splits"))
-    return rows.where(F.col("split_name").isin(*names)) if names else rows
+    """The named splits, or all of them, or a ``FileNotFoundError`` if they lack rows that were saved."""
+    path = files.Editions(spark, folder).current("saved splits")
+    sizes = files.read_json(spark, files.require(spark, f"{path}/_sizes.json", "saved splits"))
+    names = names or tuple(name.removeprefix("n_") for name in sizes)
+    rows = spark.read.schema(_SCHEMA).parquet(path).where(F.col("split_name").isin(*names))
+    if (n_found := rows.count()) != (n_saved := sum(sizes[f"n_{name}"] for name in names)):
+        raise FileNotFoundError(f"The {', '.join(names)} split at {path} has {n_found} of its {n_saved} sequences")
+    return rows

@@ -36,16 +36,21 @@ def read_vocab_json(spark: SparkSession, path: str) -> Vocabulary:
     """Read and check a vocabulary, keeping its ids.
 
     The file is cut at its commas, so that tasks share a large one even if it is a single line.
-    No cell name has a comma; in other tokens it must be escaped, as ``write_vocab_json`` does.
+    No cell name has a comma, and ``write_vocab_json`` escapes others. A file in which a token has a
+    plain one is parsed whole instead.
     """
     pieces = spark.read.text(files.require(spark, path, "vocabulary"), lineSep=",")
     member = F.regexp_replace("value", r"\A\s*\{|\}\s*\z", "")
     entry = F.from_json(F.concat(F.lit("{"), member, F.lit("}")), "map<string, bigint>")
     braces = Observation()
-    pieces = pieces.observe(braces, F.count_if(F.col("value").rlike(r"\}\s*\z")).alias("n_closing"))
-    table = checkpoint(pieces.select(F.explode_outer(entry).alias("token", "token_id")))
+    n_closing = F.count_if(F.col("value").rlike(r"\}\s*\z")).alias("n_closing")
+    pieces = pieces.withColumn("entry", entry).observe(braces, n_closing, F.count_if(F.isnull("entry")).alias("n_broken"))
+    table = checkpoint(pieces.select(F.explode_outer("entry").alias("token", "token_id")))
     try:
-        if braces.get["n_closing"] != 1:
+        if braces.get["n_broken"]:
+            whole = F.explode_outer(F.from_json("value", "map<string, bigint>")).alias("token", "token_id")
+            table = checkpoint(spark.read.text(path, wholetext=True).select(whole))
+        elif braces.get["n_closing"] != 1:
             raise ValueError("It is cut off, or holds more than one object")
         return Vocabulary(table).validated()
     except ValueError as error:

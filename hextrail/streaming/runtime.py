@@ -8,12 +8,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from hextrail.session import temporary_settings
 from hextrail.sources import files
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import IDENTITY, SCHEMAS, Tables
 
 _MAX_FILES_PER_BATCH = 10_000
 _LEAST_BYTES_PER_PIECE = 256 << 10
+# Streams remember every key that they have seen, which must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -31,9 +39,10 @@ class StreamJob:
     output_mode: str = "append"
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start with a trigger such as ``processingTime="1 minute"``."""
+        """Start with a trigger such as ``processingTime="1 minute"``. State is kept in RocksDB."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+        with temporary_settings(self.rows.sparkSession, _STATE_ON_DISK):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 
     def drain(self) -> DataFrame:
         """Work off everything that has arrived, stop, and return the stored table."""

@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hextrail.broadcasts import BROADCAST_BYTES_SETTING
-from hextrail.operators.joins import BROADCAST_ROWS_SETTING
 from hextrail.session import build_session, temporary_settings
 from hextrail.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
@@ -68,5 +67,5 @@ def tables(request) -> str:
 @pytest.fixture
 def tiny_broadcasts(spark) -> Iterator[None]:
     """Makes every lookup table count as too large to broadcast."""
-    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0", BROADCAST_ROWS_SETTING: "7"}):
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
         yield

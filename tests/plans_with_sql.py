@@ -66,7 +66,6 @@ SQL_OF = {
     models.accuracy_by_resolution: models_sql.ACCURACY_BY_RESOLUTION,
     imputation.fill_mask_topk: imputation_sql.FILL_MASK_TOPK,
     imputation.impute_masked: imputation_sql.IMPUTE_MASKED,
-    imputation.repair_gps_spikes: imputation_sql.REPAIR_GPS_SPIKES,
     imputation.fill_spans_from_history: imputation_sql.FILL_SPANS_FROM_HISTORY,
     predictions.decode_ids: predictions_sql.DECODE_IDS,
     predictions.prediction_metrics: predictions_sql.PREDICTION_METRICS,

@@ -10,7 +10,7 @@ from hextrail.functions.world_grid import WorldGrid
 from hextrail.plans.trips import assign_global_cells
 from hextrail.plans.trips_sql import ASSIGN_CELLS
 from tests import brute_force
-from tests.support import as_tuples, sql_rows
+from tests.support import as_tuples, sql_rows, write_table
 
 # Examples that are widely published for H3: latitude, longitude, resolution and cell.
 PUBLISHED_CELLS = [
@@ -90,3 +90,10 @@ def test_every_point_gets_a_world_cell_in_each_axis_order(spark, small_tables):
         commonest_base_cell[order] = Counter(int(row.cell, 16) >> 45 & 127 for row in own).most_common(1)[0][0]
     # Base cells are numbered from north to south, and swapping the axes moves the city south of the equator.
     assert commonest_base_cell["lonlat"] < 61 <= commonest_base_cell["latlon"]
+
+
+def test_each_reading_is_validated_in_its_own_order(spark, tmp_path):
+    write_table(tmp_path, "trips", [(1, 1, None, None, "[[37.7759,-122.4179]]"), (2, 1, None, None, "[[-122.4179,37.7759]]")])
+    expected = [(1, 0, "latlon", "8928308280fffff"), (2, 0, "lonlat", "8928308280fffff")]
+    assert sorted(assign_global_cells(spark, str(tmp_path)).collect()) == expected
+    assert assign_global_cells(spark, str(tmp_path), "latlon").collect() == expected[:1]

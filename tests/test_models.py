@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from hextrail.functions.draws import is_held_out
+from hextrail.models import stepwise
 from hextrail.models.base import fill_requests, predict
 from hextrail.models.context import ContextModel
 from hextrail.models.continuation import backtest_endings
 from hextrail.models.restoration import backtest_thinning
 from hextrail.models.store import load_model
-from hextrail.operators.masking import hide_id, random_position
+from hextrail.operators.masking import encode_requests, hide_id, random_position
+from hextrail.operators.vocabulary import Vocabulary
 from hextrail.plans import imputation, inputs, models
 from hextrail.plans.inputs_sql import DISTINCT_TRIPS, parsed
 from tests import brute_force
@@ -31,6 +33,33 @@ def test_masks_are_filled_in_the_same_order_by_joins(spark, awkward_tables, tiny
     assert_same_rows(imputation.fill_masks_stepwise(spark, awkward_tables), brute_force.stepwise_fills(awkward_tables))
 
 
+def test_a_long_run_of_masks_costs_a_round_per_tile_not_per_mask(spark, monkeypatch):
+    cogroup_in_lots, rounds = stepwise.cogroup_in_lots, []
+    monkeypatch.setattr(stepwise, "cogroup_in_lots", lambda *given: rounds.append(1) or cogroup_in_lots(*given))
+    road = [f"9_{q}_0" for q in range(502)]
+    vocabulary = Vocabulary.build(spark.createDataFrame([(cell,) for cell in road], ["cell"]))
+    model = ContextModel.fit(vocabulary.encode_texts(spark.createDataFrame([(" ".join(road),)], ["trajectory_sequence"])))
+    request = spark.createDataFrame([(1, " ".join(road[:2] + ["[MASK]"] * 500))], ["request_id", "masked_sequence"])
+    fills = stepwise.fill_stepwise(model, vocabulary, encode_requests(request, vocabulary), tile_bits=8)
+    assert [row.cell for row in vocabulary.decode(fills, "token_id", "cell").orderBy("round_no").collect()] == road[2:]
+    assert len(rounds) == 3
+
+
+def test_votes_from_history_fill_spans_better_than_copying_their_ends(spark, large_tables):
+    rows = models.evaluate_span_filling(spark, large_tables).collect()
+    known, gains = brute_force.known_cells(large_tables), {2: [], 4: [], 8: [], 16: []}
+    held_out = {key: tokens for key, tokens in brute_force.sequences(large_tables).items() if key % 20 == 0}
+    trials = [(key, n, (len(tokens) - n) // 2) for key, tokens in held_out.items() for n in gains if n <= len(tokens) - 2]
+    assert sorted(row[:3] for row in rows) == sorted(trials)
+    for key, n, start, filling, n_correct, n_copy_correct in rows:
+        before, *hidden, after = held_out[key][start - 1 : start + n + 1]
+        assert known.issuperset(filling.split(" "))
+        for count, cells in ((n_correct, filling.split(" ")), (n_copy_correct, [before] * (n // 2) + [after] * (n // 2))):
+            assert count == sum(cell == truth and cell in known for cell, truth in zip(cells, hidden, strict=True))
+        gains[n].append((n_correct - n_copy_correct) / n)
+    assert all(len(values) >= 500 and np.mean(values) >= 0.18 for values in gains.values())
+
+
 def test_masks_stay_if_the_model_has_seen_nothing(spark, awkward_tables):
     examples, vocabulary = inputs.encoded_corpus(spark, awkward_tables)
     requests = inputs.requests(spark, awkward_tables)
@@ -51,14 +80,19 @@ def test_the_tuned_model_is_saved_with_its_settings_and_scores_as_reported(spark
 
 def test_model_kinds_are_compared_on_the_same_masks(spark, city_tables):
     report = {row.kind: row[1:] for row in models.compare_model_kinds(spark, city_tables).collect()}
-    examples, _ = inputs.encoded_corpus(spark, city_tables, 500)
+    examples, _ = inputs.encoded_corpus(spark, city_tables)
     masked = hide_id(examples.where(is_held_out("seq_id")), random_position(F.size("ids"))).collect()
-    training = [ids[:128] for key, ids in brute_force.encoded(city_tables).items() if key % 20]
+    training = [ids for key, ids in brute_force.encoded(city_tables).items() if key % 20]
     guess = brute_force.context_guesser(training)
     encode, labels = brute_force.saved_encoder(city_tables), [row.label_id for row in masked]
+
+    def around(ids: list[int], pos: int) -> tuple[list[int], int]:
+        start = max(0, min(pos - 250, len(ids) - 500))
+        return ids[start : start + 500], pos - start
+
     for kind, predictions in {
         "context": [guess(row.ids, *row.mask_positions)[-1] for row in masked],
-        "encoder": [encode(row.ids, *row.mask_positions)[0][0] for row in masked],
+        "encoder": [encode(*around(row.ids, *row.mask_positions))[0][0] for row in masked],
     }.items():
         assert report[kind] == pytest.approx((len(labels), *brute_force.metrics(labels, predictions)))
     assert report["neural"][0] == len(labels) and report["neural"][1] > 0.4

@@ -1,60 +1,60 @@
+import json
+import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hextrail.models.base import predict, rank_cells
+from hextrail.broadcasts import BROADCAST_BYTES_SETTING
+from hextrail.functions.draws import is_held_out
+from hextrail.models.base import predict
 from hextrail.models.neural import training
 from hextrail.models.neural.encoder import SavedEncoder
-from hextrail.models.neural.external import ExternalModel
-from hextrail.models.neural.networks import Batch, Bert, Roberta, WindowNetwork
-from hextrail.models.neural.training import WINDOW_RECIPE, Recipe, train
-from hextrail.models.store import load_model, save_model
-from hextrail.operators.masking import hide_id
+from hextrail.models.neural.model import NetworkModel
+from hextrail.models.neural.network import WindowNetwork
+from hextrail.models.neural.scoring import Batch, as_matrix
+from hextrail.models.neural.training import Recipe, train
+from hextrail.models.store import load_model
+from hextrail.operators.masking import IGNORED_LABEL, corrupt
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.plans import imputation, inputs, models
+from hextrail.plans import imputation, inputs, models, stages
+from hextrail.session import temporary_settings
 from hextrail.sources.tables import Tables
 from tests import brute_force
 from tests.support import assert_same_rows
 
 BATCH = Batch(ids=np.array([5, 4, 6, 7, 4, 8, 8, 4, 5]), offsets=np.array([0, 4, 5, 9]), targets=np.array([1, 4, 5, 8]))
-TINY_NETWORKS = [
-    WindowNetwork(9, width=4, hidden_width=6),
-    Bert(9, n_layers=2, width=8, n_heads=2, n_positions=6),
-    Roberta(9, n_layers=1, width=8, n_heads=4, n_positions=6),
-]
+TINY = WindowNetwork(9, width=4, hidden_width=6)
+WEIGHTS = np.random.default_rng(1).normal(0, 0.3, (TINY.n_dense_rows + 9, 5))
 
 
-def _shaken_weights(network) -> np.ndarray:
-    return network.initial_weights(0) + np.random.default_rng(1).normal(0, 0.3, network.n_parameters)
+def _states(batch: Batch) -> np.ndarray:
+    return TINY.states(WEIGHTS[:-9], WEIGHTS[-9:, :-1], batch)
 
 
-@pytest.mark.parametrize("network", TINY_NETWORKS, ids=lambda network: network.kind)
-def test_gradients_match_finite_differences(network):
-    def loss_and_gradient(flat: np.ndarray) -> tuple[float, np.ndarray]:
-        gradient, labels, rng = np.zeros_like(flat), np.array([6, 5, 8, 7]), np.random.default_rng(2)
-        return network.add_gradients(network.named(flat), network.named(gradient), BATCH, labels, rng), gradient
+def _weights(model: NetworkModel) -> np.ndarray:
+    return as_matrix(model.weights.toArrow().sort_by("row_no")["values"])
 
-    weights = _shaken_weights(network)
-    nudges = np.eye(len(weights)) * 1e-5
-    above, below = (np.array([loss_and_gradient(weights + sign * nudge)[0] for nudge in nudges]) for sign in (1, -1))
-    slopes = (above - below) / 2e-5
-    assert np.allclose(loss_and_gradient(weights)[1], slopes, atol=1e-6)
 
+def test_gradients_match_finite_differences():
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        gradient = np.zeros_like(weights)
+        return TINY.add_gradient(weights, gradient, BATCH, np.array([6, 5, 8, 7])), gradient
 
-@pytest.mark.parametrize("network", TINY_NETWORKS, ids=lambda network: network.kind)
-def test_a_sequence_is_not_affected_by_the_others_in_its_batch(network):
-    weights = network.named(_shaken_weights(network))
-    alone = Batch(BATCH.ids[5:], np.array([0, 4]), np.array([0, 3]))
-    assert np.allclose(network.states(weights, BATCH)[0][2:], network.states(weights, alone)[0])
+    nudges = np.eye(WEIGHTS.size).reshape(-1, *WEIGHTS.shape) * 1e-6
+    above, below = (np.array([loss_and_gradient(WEIGHTS + sign * nudge)[0] for nudge in nudges]) for sign in (1, -1))
+    assert np.allclose(loss_and_gradient(WEIGHTS)[1].ravel(), (above - below) / 2e-6, atol=1e-6)
+
+
+def test_a_sequence_is_not_affected_by_the_others_in_its_batch():
+    assert np.allclose(_states(BATCH)[2:], _states(Batch(BATCH.ids[5:], np.array([0, 4]), np.array([0, 3]))))
 
 
 def test_the_window_network_never_reads_the_position_that_it_predicts():
-    network = TINY_NETWORKS[0]
-    weights, batch = network.named(_shaken_weights(network)), BATCH._replace(targets=np.array([2]))
-    other = batch._replace(ids=np.where(np.arange(9) == 2, 8, batch.ids))
-    assert np.array_equal(network.states(weights, batch)[0], network.states(weights, other)[0])
+    batch = BATCH._replace(targets=np.array([2]))
+    assert np.array_equal(_states(batch), _states(batch._replace(ids=np.where(np.arange(9) == 2, 8, batch.ids))))
 
 
 def test_the_trained_network_beats_the_previous_cell(spark, city_tables):
@@ -70,17 +70,16 @@ def test_the_trained_network_beats_the_previous_cell(spark, city_tables):
 def test_a_stopped_training_resumes_to_the_same_weights(spark, awkward_tables, tmp_path, monkeypatch):
     examples, vocabulary = inputs.encoded_corpus(spark, awkward_tables, 128)
     network = WindowNetwork(vocabulary.size, width=8, hidden_width=8)
-    recipe = Recipe(epochs=2, learning_rate=0.01, min_steps=1, max_steps=4, max_shards=2, batch_size=8)
+    recipe = Recipe(epochs=2, learning_rate=0.01, n_shards=2, max_steps=4, batch_size=8)
     unstopped, history = train(network, examples, vocabulary, recipe, f"{tmp_path}/unstopped")
     assert [report.epoch for report in history] == [0, 0, 1, 1]
     assert sum(report.n_sequences for report in history) == 2 * examples.count()
-    rarely_saved, _ = train(network, examples, vocabulary, replace(recipe, cycles_per_save=9), f"{tmp_path}/rarely")
-    assert np.array_equal(rarely_saved.weights(), unstopped.weights())
 
     run_cycle, attempts = training._run_cycle, []
 
     def stop_once_in_the_last_cycle(*arguments):
-        attempts.append(arguments[-1])
+        first_rate, _ = arguments[-1]
+        attempts.append(round(4 * (1 - first_rate / recipe.learning_rate)))
         if attempts == [0, 1, 2, 3]:
             raise InterruptedError
         return run_cycle(*arguments)
@@ -91,41 +90,59 @@ def test_a_stopped_training_resumes_to_the_same_weights(spark, awkward_tables, t
     resumed, resumed_history = train(network, examples, vocabulary, recipe, f"{tmp_path}/stopped")
     assert attempts == [0, 1, 2, 3, 3]
     assert resumed_history == history
-    assert np.array_equal(resumed.weights(), unstopped.weights())
+    assert np.array_equal(_weights(resumed), _weights(unstopped))
     assert len(list(tmp_path.glob("unstopped/*/progress.json"))) == 2
 
     train(network, examples.where("seq_id > 55"), vocabulary, replace(recipe, epochs=1), f"{tmp_path}/stopped")
     assert attempts[-1] == 0, "saves of another training must not be resumed"
 
 
-def test_a_small_transformer_learns_and_survives_saving(spark, awkward_tables, tmp_path):
-    vocabulary = inputs.saved_vocabulary(spark, awkward_tables)
-    # Made-up trips that each stand in one cell, so a hidden cell can be read off any other position.
-    examples = spark.range(2000).toDF("seq_id").withColumn("ids", F.array_repeat(F.col("seq_id") % 10 + 5, 8))
-    network = Roberta(vocabulary.size, n_layers=1, width=16, n_heads=2, n_positions=16)
-    recipe = Recipe(epochs=2, learning_rate=0.01, min_steps=60, max_steps=500, batch_size=16)
-    model, history = train(network, examples, vocabulary, recipe, f"{tmp_path}/training")
-    assert history[-1].mean_loss < history[0].mean_loss
-
-    save_model(model, vocabulary, f"{tmp_path}/model")
-    loaded, _ = load_model(spark, f"{tmp_path}/model", "roberta")
-    rows = predict(loaded, hide_id(examples, F.col("seq_id") % 8)).collect()
-    assert np.mean([row.pred_id == row.label_id for row in rows]) > 0.95
+def test_the_weights_do_not_depend_on_cores_or_partitions(spark, awkward_tables, tmp_path, monkeypatch):
+    examples, vocabulary = inputs.encoded_corpus(spark, awkward_tables, 128)
+    network, recipe, results = WindowNetwork(vocabulary.size), Recipe(epochs=1, n_shards=3, batch_size=8), []
+    for cores in (1, 4, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            results.append(_weights(train(network, examples.repartition(cores), vocabulary, recipe, f"{tmp_path}/{cores}")[0]))
+    assert all(np.array_equal(weights, results[0]) for weights in results)
 
 
-def test_the_full_size_transformer_is_trained_and_saved(spark, awkward_tables, tmp_path):
-    rows = models.pretrain_transformer(spark, awkward_tables, str(tmp_path)).collect()
-    ids = brute_force.encoded(awkward_tables)
-    assert sorted(row.split_name for row in rows) == ["eval"] * 4 + ["test"] * 2
-    assert all(row.label_id == ids[row.seq_id][row.mask_pos] for row in rows)
-    assert all(row.pred_id >= 5 and 0 < row.score <= 1 for row in rows)
-    model, vocabulary = load_model(spark, f"{tmp_path}/model", "bert")
-    assert model.network == Bert(vocabulary.size, n_layers=6, width=768, n_heads=12, n_positions=512)
+def test_many_shards_still_beat_the_previous_cell(spark, large_tables, tmp_path):
+    examples, vocabulary = inputs.encoded_corpus(spark, large_tables, 128)
+    network, held_out = WindowNetwork(vocabulary.size), is_held_out("seq_id")
+    model, _ = train(network, examples.where(~held_out), vocabulary, Recipe(n_shards=16), str(tmp_path))
+    everywhere = examples.where(held_out).withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1))
+    rows, ids = predict(model, everywhere).collect(), brute_force.encoded(large_tables)
+    previous_right = sum(row.mask_pos > 0 and len(set(ids[row.seq_id][row.mask_pos - 1 : row.mask_pos + 1])) == 1 for row in rows)
+    assert sum(row.pred_id == ids[row.seq_id][row.mask_pos] for row in rows) > previous_right
 
 
-def test_a_network_too_large_for_a_task_is_refused(spark, awkward_tables, tmp_path):
-    with pytest.raises(ValueError, match="too large"):
-        train(WindowNetwork(10**8), *inputs.encoded_corpus(spark, awkward_tables), WINDOW_RECIPE, str(tmp_path))
+def test_the_loss_is_exact_also_for_a_network_too_large_to_broadcast(spark, awkward_tables):
+    examples, vocabulary = inputs.encoded_corpus(spark, awkward_tables, 128)
+    network, corrupted = WindowNetwork(vocabulary.size), corrupt(examples, vocabulary)
+    model = NetworkModel(network, network.initial_weights(spark, 0))
+    weights, total, n_picked = _weights(model).astype(float), 0.0, 0
+    for ids, labels in (map(np.array, row) for row in corrupted.select("input_ids", "labels").collect()):
+        if len(picked := np.flatnonzero(labels != IGNORED_LABEL)):
+            total += network.add_gradient(weights, weights.copy(), Batch(ids, np.array([0, len(ids)]), picked), labels[picked])
+            n_picked += len(picked)
+    assert model.mean_loss(corrupted) == pytest.approx(total / n_picked)
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        assert NetworkModel(network, model.weights).mean_loss(corrupted) == pytest.approx(total / n_picked)
+
+
+def test_the_losses_fall_tenth_by_tenth_and_are_in_the_training_report(spark, large_tables, tmp_path):
+    rows = sorted(stages.report_training_loss(spark, large_tables, str(tmp_path)).collect())
+    trained_on = [ids[:128] for key, ids in brute_force.encoded(large_tables).items() if key % 20]
+    cells = Counter(token_id for ids in trained_on for token_id in ids if token_id >= 5)
+    n_cells = cells.total()
+    entropy = -sum(n * math.log(n / n_cells) for n in cells.values()) / n_cells
+    assert [row[:2] for row in rows] == [(tenth, tenth * len(trained_on) // 10) for tenth in range(1, 11)]
+    assert abs(sum(row.n_picked for row in rows) - 0.15 * n_cells) < 5 * math.sqrt(0.15 * 0.85 * n_cells)
+    assert all(rows[-1][loss] < min(rows[0][loss], entropy) for loss in ("train_loss", "eval_loss"))
+    figures = json.loads((tmp_path / "reports/pretraining.json").read_text())["figures"]
+    assert figures["n_train"] == len(trained_on) and figures["losses"][-1]["eval_loss"] == rows[-1].eval_loss
+    load_model(spark, f"{tmp_path}/model", "neural")
 
 
 def _encoder_answers(tables: str) -> list[tuple]:
@@ -148,19 +165,6 @@ def test_the_saved_encoder_ranks_the_same_block_by_block(spark, awkward_tables,
     assert_same_rows(imputation.score_with_encoder(spark, awkward_tables), _encoder_answers(awkward_tables))
 
 
-def test_an_outside_model_is_scored_in_padded_batches(spark, awkward_tables):
-    apply = brute_force.saved_encoder(awkward_tables)
-
-    def logits(input_ids, attention_mask, rows, positions):
-        unpadded = [ids[mask == 1].tolist() for ids, mask in zip(input_ids, attention_mask, strict=True)]
-        return np.log([apply(unpadded[row], pos)[1] for row, pos in zip(rows, positions, strict=True)]) + 3
-
-    vocabulary = inputs.saved_vocabulary(spark, awkward_tables)
-    ranked = rank_cells(ExternalModel(lambda: logits, batch_size=8), vocabulary, inputs.requests(spark, awkward_tables))
-    answers = ranked.select("request_id", "mask_pos", "rank_no", "cell", "score")
-    assert_same_rows(answers, _encoder_answers(awkward_tables))
-
-
 def test_the_saved_encoder_is_measured_on_every_sequence(spark, tables):
     apply, labels, predictions = brute_force.saved_encoder(tables), [], []
     for seq_id, all_ids in brute_force.encoded(tables).items():

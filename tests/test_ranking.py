@@ -1,9 +1,12 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from hextrail.functions.draws import draw
-from hextrail.operators.ranking import RandomOrder, exact_median, number_copies, number_in_order
+from hextrail.operators.joins import salted_join
+from hextrail.operators.ranking import RandomOrder, exact_median, number_copies, number_in_order, total_before
+from hextrail.session import temporary_settings
 
 
 def test_rows_are_numbered_in_order_across_partitions(spark):
@@ -16,11 +19,33 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
 def test_random_order_is_exact_even_when_draws_tie(spark):
     rows = spark.range(3000).withColumn("group", F.col("id") % 40).withColumn("drawn", draw(1, "test", "group"))
     order = RandomOrder(rows, F.col("drawn"), "id")
-    (is_early,) = order.among_first(1234)
-    ranked = sorted(rows.select("drawn", "id", order.rank(), is_early).collect())
+    parts = order.cut(rows, "part", {"early": 1234, "late": 3000})
+    ranked = sorted(parts.select("drawn", "id", order.rank(), F.col("part") == "early").collect())
     assert [row[2:] for row in ranked] == [(rank, rank < 1234) for rank in range(3000)]
 
 
+def test_a_border_parts_copies_only_where_the_sizes_need_it(spark):
+    rows = spark.range(100).select((F.col("id") % 4).alias("key"))
+    parts = RandomOrder(rows, F.col("key"), "key").cut(rows, "part", {"none": 0, "a": 30, "b": 35, "c": 75, "d": 100})
+    expected = [(0, "a", 25), (1, "a", 5), (1, "b", 5), (1, "c", 15), (2, "c", 25), (3, "d", 25)]
+    assert sorted(parts.groupBy("key", "part").count().collect()) == expected
+
+
+def test_totals_run_across_partitions(spark):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = total_before(spark.range(500), ["id"], "id", "before")
+    assert sorted(totals.collect()) == [(n, n * (n - 1) // 2) for n in range(500)]
+
+
+def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_one(spark):
+    facts, table = spark.range(4000).withColumn("key", F.least("id", F.lit(9))), spark.range(5, 12).toDF("key")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with temporary_settings(spark, settings):
+        rows = salted_join(facts, table, ["key"], ["id"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == list(range(5, 4000))
+    assert max(Counter(row.task for row in rows).values()) < 1000
+
+
 def test_a_huge_group_of_copies_is_numbered_by_several_tasks(spark):
     copies = number_copies(spark.range(450_001).select(F.least("id", F.lit(1)).alias("value"))).where("value = 1")
     summary = copies.withColumn("task", F.spark_partition_id()).agg(

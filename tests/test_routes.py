@@ -9,6 +9,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from hextrail.operators import paths as paths_module
 from hextrail.operators.components import cell_components
 from hextrail.operators.paths import ANY_LENGTH, cheapest_paths
 from hextrail.plans import feed, imputation, inputs
@@ -30,22 +31,48 @@ def _known_pairs(tables: str) -> dict[tuple[str, str], int]:
     return {pair: n for pair, n in brute_force.pair_counts(tables).items() if known.issuperset(pair)}
 
 
-@pytest.mark.parametrize("exact_length", [False, True])
-@pytest.mark.parametrize("by_joins", [False, True])
-def test_both_searches_find_cheapest_paths(spark, request, by_joins, exact_length):
-    if by_joins:
-        request.getfixturevalue("tiny_broadcasts")
-    rng = random.Random(5)
-    # Free cycles, a dead end, a cell that nothing leads to, and one that is not in the graph.
-    costs = {cell: {to: rng.choice([0.0, 0.5, 1.0, 4.0]) for to in rng.sample("abcdefg", 2)} for cell in "abcdefh"}
+def _search(spark, costs: dict[str, dict[str, float]], wanted: list[tuple], **options) -> list:
     edges = [(source, target, cost) for source, targets in costs.items() for target, cost in targets.items()]
-    wanted = list(product("abcdefghz", "abcdefghz", [1, 2, 4] if exact_length else [1, 2, ANY_LENGTH]))
-    paths = cheapest_paths(
-        spark.createDataFrame(edges, "from_cell string, to_cell string, cost double"),
-        spark.createDataFrame(wanted * 2, "from_cell string, to_cell string, n_moves int"),
-        exact_length,
+    return cheapest_paths(
+        spark.createDataFrame(edges, "from_cell string, to_cell string, cost double").coalesce(2),
+        spark.createDataFrame(wanted * 2, "from_cell string, to_cell string, n_moves int").coalesce(2),
+        **options,
     ).collect()
 
+
+@pytest.fixture
+def rounds(monkeypatch) -> list:
+    """Gains an entry for each Spark round of a search."""
+    search_regions, seen = paths_module._search_regions, []
+    monkeypatch.setattr(paths_module, "_search_regions", lambda *given, **named: seen.append(1) or search_regions(*given, **named))
+    return seen
+
+
+def _road(r: int, length: int) -> dict[str, dict[str, float]]:
+    return {f"9_{q}_{r}": {f"9_{to}_{r}": 1.0 for to in (q - 1, q + 1) if 0 <= to <= length} for q in range(length + 1)}
+
+
+def test_a_long_road_costs_a_round_per_region_not_per_move(spark, rounds):
+    (path,) = _search(spark, _road(0, 500), [("9_0_0", "9_500_0", ANY_LENGTH)])
+    assert (path.cost, path.via) == (500, [f"9_{q}_0" for q in range(1, 500)])
+    assert len(rounds) <= 4
+
+
+def test_an_unreachable_target_does_not_flood_the_graph(spark, rounds):
+    costs = _road(0, 5000) | _road(5, 5000) | {"9_3_1": {"9_3_0": 1.0}}
+    assert _search(spark, costs, [("9_0_0", target, ANY_LENGTH) for target in ("9_3_1", "9_0_5", "9_9999_9")]) == []
+    assert len(rounds) <= 2
+
+
+@pytest.mark.parametrize("exact_length", [False, True])
+@pytest.mark.parametrize("tile_bits", [8, 2])
+def test_paths_are_cheapest_within_one_region_and_across_many(spark, tile_bits, exact_length):
+    rng, cells = random.Random(5), [f"9_{q}_0" for q in range(9)]
+    # Free cycles, a dead end, a cell that nothing leads to, and one that is not in the graph.
+    costs = {cell: {to: rng.choice([0.0, 0.5, 1.0, 4.0]) for to in rng.sample(cells[:7], 2)} for cell in [*cells[:6], cells[7]]}
+    wanted = list(product(cells, cells, [1, 2, 4] if exact_length else [1, 2, ANY_LENGTH]))
+    paths = _search(spark, costs, wanted, exact_length=exact_length, tile_bits=tile_bits)
+
     expected = {}
     for source, target, n_moves in wanted:
         lengths = [n_moves] if exact_length else range(min(n_moves, 9) + 1)

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -12,9 +13,9 @@ from hextrail.jobs import stages as stage_functions
 from hextrail.jobs.runner import run
 from hextrail.jobs.workspace import Settings, Workspace
 from hextrail.models.store import load_model
-from hextrail.plans import feed, inputs, stages
+from hextrail.plans import feed, stages
 from hextrail.plans.trips_sql import CELL_COUNTS, CELLS_TO_SEQUENCE, CORPUS_STATS
-from hextrail.sources.csv_files import read_sequences_csv, write_csv
+from hextrail.sources.csv_files import read_sequences_csv
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, sql_rows
 
@@ -79,10 +80,9 @@ def test_all_stages_restart_at_the_first_unfinished_one(spark, awkward_tables, t
         raise InterruptedError
 
     workspace = Workspace(spark, str(tmp_path))
-    write_csv(inputs.raw_trips(spark, awkward_tables), workspace.trips)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(stage_functions, "save_model", stop)
-        run("all", workspace)
+        stages.run_all_stages(spark, awkward_tables, str(tmp_path))
     stopped = _run_ids(workspace)
     with pytest.raises(RuntimeError, match="pretraining was stopped"):
         run("evaluation", workspace)
@@ -93,7 +93,8 @@ def test_all_stages_restart_at_the_first_unfinished_one(spark, awkward_tables, t
     n_valid = len(sql_rows(awkward_tables, CELLS_TO_SEQUENCE))
     assert (report.n_train, report.n_eval + report.n_test) == (n_valid * 19 // 20, math.ceil(n_valid / 20))
 
-    figures = run("all", workspace, Settings(split="eval"))
+    (exported,) = tmp_path.glob("exports/trips/*/*/")
+    figures = run("all", Workspace(spark, str(tmp_path), str(exported)), Settings(split="eval"))
     assert figures["n_scored"] == report.n_eval
     assert _run_ids(workspace)[:2] == finished[:2]
 
@@ -128,3 +129,74 @@ def test_assembled_trips_can_be_preprocessed(spark, awkward_tables, tmp_path):
     run("preprocessing", workspace)
     expected = assembled.select(assembled.trip_id.cast("string"), "trajectory_sequence")
     assert_same_rows(read_sequences_csv(spark, workspace.sequences), expected)
+
+
+def _staying_share(sequences) -> float:
+    return sum(one == other for cells in sequences for one, other in pairwise(cells)) / sum(map(len, sequences))
+
+
+def test_both_evaluations_beat_the_previous_cell(spark, large_tables):
+    trips = [text.split(" ") for _, text in sql_rows(large_tables, CELLS_TO_SEQUENCE)]
+    for plan, sequences in ((stages.evaluate_model, brute_force.sequences(large_tables).values()), (stages.run_all_stages, trips)):
+        report = plan(spark, large_tables).first()
+        assert report.n_test >= 100 and report.accuracy > _staying_share(sequences)
+
+
+def test_a_run_on_world_cells_beats_the_previous_cell_and_saves_its_grid(spark, large_tables, tmp_path):
+    rows = stages.run_global_stages(spark, large_tables, str(tmp_path)).collect()
+    assert Counter(row.trip_id for row in rows) == Counter(key for key, _ in sql_rows(large_tables, CELLS_TO_SEQUENCE))
+    assert all((row.pred_cell is None) == (row.mask_pos is None) == (row.split_name != "test") for row in rows)
+    right = [row.trajectory_sequence.split()[row.mask_pos] == row.pred_cell for row in rows if row.split_name == "test"]
+    assert len(right) == math.ceil(math.ceil(len(rows) / 20) / 5) >= 100
+    assert sum(right) / len(right) > _staying_share([row.trajectory_sequence.split() for row in rows])
+
+    grid = Workspace(spark, str(tmp_path)).grid(Settings())
+    assert (grid["grid"], grid["resolution"], grid["axis_order"]) == ("h3", 9, "lonlat")
+    with pytest.raises(ValueError, match="model of the grid"):
+        load_model(spark, f"{tmp_path}/model", grid=grid | {"axis_order": "latlon"})
+
+
+def test_an_edit_that_keeps_the_file_size_is_preprocessed_again(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path / "work"), str(tmp_path / "trips.csv"))
+    for n_places in (1, 9):
+        # Made-up trips of one point each.
+        (tmp_path / "trips.csv").write_text("POLYLINE\n" + "".join(f'"[[{n % n_places},41]]"\n' for n in range(30)))
+        assert run("all", workspace)["n_cells"] == n_places
+
+
+def test_a_workspace_can_be_reused_but_not_with_its_test_split_gone(spark, awkward_tables, tmp_path):
+    for plan in (stages.write_sequences, stages.evaluate_model):
+        first, second = (plan(spark, awkward_tables, str(tmp_path)) for _ in range(2))
+        assert_same_rows(first, second)
+    for part in tmp_path.glob("splits/*/split_name=test/*.parquet"):
+        part.unlink()
+    with pytest.raises(FileNotFoundError, match="test split .* has 0 of its 2 sequences"):
+        run("evaluation", Workspace(spark, str(tmp_path)))
+
+
+def test_existing_files_are_used_where_they_lie(spark, tmp_path):
+    # Made-up files of an earlier run.
+    given = {
+        "sequences": ("train.csv", "Trajectory_Sequence\n" + "a b c\n" * 3),
+        "vocabulary": ("tokens.txt", json.dumps({token: n for n, token in enumerate([*SPECIAL_TOKENS, *"cba"])})),
+        "holdout": ("held_out.csv", 'Trajectory_Sequence\na b c\na b c\n" a\tb  c "\n" "\n'),
+    }
+    for name, text in given.values():
+        (tmp_path / name).write_text(text)
+    workspace = Workspace(spark, str(tmp_path / "work"), **{what: str(tmp_path / name) for what, (name, _) in given.items()})
+    figures = run("all", workspace)
+    assert (figures["n_scored"], figures["accuracy"]) == (3, 1.0)
+    with pytest.raises(ValueError, match="would overwrite"):
+        run("preprocessing", workspace)
+    assert all((tmp_path / name).read_text() == text for name, text in given.values())
+    (tmp_path / "held_out.csv").write_text("cells\na b c\n")
+    with pytest.raises(ValueError, match="no column 'trajectory_sequence'"):
+        run("evaluation", workspace)
+
+
+def test_every_text_of_the_holdout_file_gets_a_guess(spark, tables):
+    rows, ids = stages.evaluate_holdout_file(spark, tables).collect(), brute_force.vocabulary(tables)
+    texts = sql_rows(tables, "SELECT trajectory_sequence FROM cell_sequences WHERE seq_id % 20 = 0")
+    kept = [b" ".join(text.encode().split()[:500]).decode() for (text,) in texts if text]
+    assert Counter(row.kept_sequence for row in rows) == Counter(filter(None, kept))
+    assert all(row.label_id == ids.get(row.kept_sequence.split(" ")[row.mask_pos], 1) and row.pred_id >= 5 for row in rows)

@@ -24,6 +24,7 @@ def test_a_stream_resumes_after_a_stop_between_two_commits(spark, awkward_tables
         patch.setattr(StoredTable, "commit", stop_after_the_second_batch_is_stored)
         plan(spark, awkward_tables, str(tmp_path))
     assert_matches_sql(plan(spark, awkward_tables, str(tmp_path)), awkward_tables, SQL_OF[plan])
+    assert not list(tmp_path.rglob("*.delta")), "state must be in RocksDB, not on the heap"
 
     if plan is streams.stream_preprocess_trips:
         quarantine = StoredTable(spark, f"{tmp_path}/quarantine", SCHEMAS["trips"]).read()
