@@ -115,7 +115,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, group_limit: int = 10
         members = stored(crowded.join(members, ["fingerprint"], "left_semi").repartition("signature", "fingerprint"))
 
     index = reduce(DataFrame.unionByName, settled, members).select("signature", "side", "fingerprint")
-    ordered = index.repartition("signature").sortWithinPartitions("signature", "side")
+    # Many forests span the same pairs. Only a total order makes a retried task choose the same one again.
+    ordered = index.repartition("signature").sortWithinPartitions(*index.columns)
     return ordered.mapInArrow(partial(_spanning_links, max_distance=max_distance), LINKS)
 
 
@@ -129,7 +130,9 @@ def _segment(segment_no: int, width: int) -> Column:
     else:
         segment = from_low.bitwiseAND((1 << width) - 1)
         rest = below.bitwiseOR(F.shiftleft(F.shiftrightunsigned("rest", high), low))
-    return F.struct(F.xxhash64("signature", F.lit(segment_no)).alias("scope"), segment.alias("segment"), rest.alias("rest"))
+    return F.struct(
+        F.xxhash64("signature", F.lit(segment_no)).alias("scope"), segment.alias("segment"), rest.alias("rest")
+    )
 
 
 def _wildcard_variants(segments: DataFrame, width: int) -> DataFrame:
