@@ -19,7 +19,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Stretches(NamedTuple):
-    """For each stretch: its text, its first window there, how many it has, their key, and how often it holds their anchor."""
+    """For each stretch: its text, its first window, their number and key, and how often it holds their anchor."""
 
     text_no: np.ndarray
     first: np.ndarray

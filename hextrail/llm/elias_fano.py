@@ -8,7 +8,7 @@ _ONES_PER_SAMPLE = 128
 
 
 class EliasFano(NamedTuple):
-    """Value ``i`` has its low bits at ``i * low_width`` of ``low``, and sets bit ``(value >> low_width) + i`` of ``high``.
+    """Value ``i`` has its low bits in ``low``, end to end, and sets bit ``(value >> low_width) + i`` of ``high``.
 
     ``samples`` holds the position of every 128th set bit of ``high``, in 32 bits. Bits count from the
     lowest of each byte.

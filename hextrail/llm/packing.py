@@ -53,7 +53,7 @@ DEFAULT_SEARCH = Search()
 
 
 def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
-    """Encode each text, append ``end_id``, and cut it into pieces of ``capacity`` ids, of which the first may be shorter.
+    """Encode each text, append ``end_id``, and cut it into pieces of ``capacity`` ids; the first may be shorter.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, and ``ids`` as
     little-endian uint32. A null or empty text is the end id alone. Rows are independent, so null ids and
@@ -83,7 +83,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = DEFAULT_SEARC
     short = ranked.where(F.col("length") < capacity)
     n_short = short.count()
     n_lots = max(1, math.ceil(n_short / search.lot_size))
-    lots = short.groupBy((F.col("rank") % n_lots).alias("lot")).agg(F.sort_array(F.collect_list("length")).alias("lengths"))
+    lengths = F.sort_array(F.collect_list("length")).alias("lengths")
+    lots = short.groupBy((F.col("rank") % n_lots).alias("lot")).agg(lengths)
     # A lot has no more bins than items, so these sequence ids stay below the ranks of the full pieces.
     bins = (
         _best_packings(lots, n_lots, capacity, search)
@@ -100,7 +101,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = DEFAULT_SEARC
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed pieces: its ``ids`` end to end, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: its pieces' ``ids`` end to end, and their ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")
@@ -156,7 +157,13 @@ def _epoch(capacity: int, search: Search, epoch: int) -> Callable[[pa.Table], pa
         else:
             population = island.found(search.population)
         members = [
-            {"lot": lot, "island": home, "lengths": lengths, "packing": packing, "cost": [*island.cost(packing), home, place]}
+            {
+                "lot": lot,
+                "island": home,
+                "lengths": lengths,
+                "packing": packing,
+                "cost": [*island.cost(packing), home, place],
+            }
             for place, packing in enumerate(island.evolve(population, search.population, search.generations))
         ]
         return pa.Table.from_pylist([*members, members[0] | {"island": (home + 1) % search.islands}], _INDIVIDUAL)

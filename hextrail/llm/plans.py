@@ -37,7 +37,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     patterns = ("assign", "access", "hex")
     return scan_secrets(read_table(spark, tables_dir)).select(
@@ -118,7 +119,8 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as byte-level BPE ids that end in 0, in pieces that fit a sequence, each with a checksum."""
-    pieces = cut_pieces(documents, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=0, capacity=SEQUENCE_TOKENS)
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    pieces = cut_pieces(documents, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

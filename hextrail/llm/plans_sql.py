@@ -26,7 +26,8 @@ hits AS (
     FROM (SELECT doc_id, item_id, unnest(range(pos, pos + width)) AS word_no FROM matches) GROUP BY doc_id),
 runs AS (
     SELECT doc_id, count(*) + width - 1 AS n_words
-    FROM (SELECT *, pos - row_number() OVER (PARTITION BY doc_id, item_id, pos - item_pos ORDER BY pos) AS run FROM matches)
+    FROM (SELECT *, pos - row_number() OVER (PARTITION BY doc_id, item_id, pos - item_pos ORDER BY pos) AS run
+          FROM matches)
     GROUP BY doc_id, item_id, width, pos - item_pos, run)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
        sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated,

@@ -141,7 +141,8 @@ def _cut_stretches(
             if with_bytes:
                 columns["copies"] = owner["copies"]
                 lengths = found.n_windows + window - 1
-                columns["bytes"] = buffers.binary_array(data[buffers.expand(first, lengths)], buffers.borders_of(lengths))
+                copied = data[buffers.expand(first, lengths)]
+                columns["bytes"] = buffers.binary_array(copied, buffers.borders_of(lengths))
             yield pa.record_batch(columns)
 
 

@@ -60,8 +60,8 @@ def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataF
         for axis in axes:
             # Where this bit is set the first axis is mirrored; elsewhere it swaps its lower bits with this one.
             is_set, differing = f"getbit({axis}, {level}) = 1", f"({first} ^ {axis}) & {lower}"
-            turned = {axis: f"{axis} ^ if({is_set}, 0, {differing})", first: f"{first} ^ if({is_set}, {lower}, {differing})"}
-            rows = rows.withColumns({name: F.expr(value) for name, value in turned.items()})
+            turned = {axis: F.expr(f"{axis} ^ if({is_set}, 0, {differing})")}
+            rows = rows.withColumns(turned | {first: F.expr(f"{first} ^ if({is_set}, {lower}, {differing})")})
 
     interleaved = " | ".join(
         f"shiftleft(bigint(getbit({axis}, {level})), {level * len(axes) + place})"
@@ -92,7 +92,9 @@ def _quantiles(rows: DataFrame, columns: Sequence[str], n_cells: int) -> list[Co
     Values are counted before they are sorted, and one sort of (axis, value) serves all columns.
     """
     alone = [
-        F.struct(F.lit(axis).alias("axis"), *(F.when(F.lit(other == column), F.col(other)).alias(other) for other in columns))
+        F.struct(
+            F.lit(axis).alias("axis"), *(F.when(F.lit(other == column), F.col(other)).alias(other) for other in columns)
+        )
         for axis, column in enumerate(columns)
     ]
     filled = reduce(Column.__or__, (F.col(column).isNotNull() for column in columns))

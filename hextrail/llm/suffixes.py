@@ -112,7 +112,9 @@ class WordSuffixArray:
         self.positions = np.argsort(keys)
         finish_by_doubling(self.positions, opens_run(keys[self.positions]), depth)
 
-    def search(self, patterns: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def search(
+        self, patterns: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Binary-search the suffixes of ``patterns`` at ``starts``, a word deeper each time, until none matches.
 
         Yields the depth, the starts that match that far, and for each the range of ``positions`` where

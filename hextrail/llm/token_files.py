@@ -39,7 +39,9 @@ _SEGMENT = pa.schema(
         "doc_ids": pa.list_(pa.int64()),
         "id_bytes": pa.int32(),
         "ids": pa.binary(),
-        "boundaries": pa.struct({"low_width": pa.int32(), "low": pa.binary(), "high": pa.binary(), "samples": pa.binary()}),
+        "boundaries": pa.struct(
+            {"low_width": pa.int32(), "low": pa.binary(), "high": pa.binary(), "samples": pa.binary()}
+        ),
     }
 )
 _SEGMENT_TOKENS = 1 << 18
@@ -56,7 +58,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """
     spark = documents.sparkSession
     order = [F.col("doc_id"), F.xxhash64("bytes")]
-    ordered = documents.select(doc_id(), text_bytes().alias("bytes")).repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = documents.select(doc_id(), text_bytes().alias("bytes"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encode = partial(_segments, encoder=shared_encoder(spark, tokenizer_path), end_id=end_id)
     segments = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, from_arrow_schema(_SEGMENT))
     segments.write.options(**_WRITER_OPTIONS).parquet(f"{path}/segments")
@@ -73,7 +76,8 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
     hold them. Nothing is shuffled.
     """
     index = files.read_json(spark, files.require(spark, f"{path}/index.json", "finished token files"))
-    segments = _scan(spark, path).withColumn("start", element_of(index["part_starts"], F.col("part")) + F.col("part_offset"))
+    start = element_of(index["part_starts"], F.col("part")) + F.col("part_offset")
+    segments = _scan(spark, path).withColumn("start", start)
     if between:
         segments = segments.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
     return segments.mapInArrow(
@@ -85,7 +89,9 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(from_arrow_schema(_SEGMENT)).parquet(f"{path}/segments")
 
 
-def _segments(batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int) -> Iterator[pa.RecordBatch]:
+def _segments(
+    batches: Iterable[pa.RecordBatch], encoder: Callable[[], Encoder], end_id: int
+) -> Iterator[pa.RecordBatch]:
     written = 0
     for batch in (whole[part] for whole in batches for part in buffers.text_slices(whole["bytes"], ENCODE_BYTES)):
         all_ids, borders = encoder().encode(batch["bytes"], end_id)

@@ -82,8 +82,9 @@ class SeverityModel:
         grades, ranks = np.unique(examples.grades, return_inverse=True)
         if len(grades) < 2:
             return cls({}, (), tuple(grades.tolist()) or (0,))
-        weights, thresholds = fit_cumulative_link(examples.rows, examples.term_nos, ranks, len(examples.terms), _PENALTY)
-        used = {term: weight for term, weight in zip(examples.terms, weights.tolist(), strict=True) if weight > 0}
+        terms, rows, term_nos, _ = examples
+        weights, thresholds = fit_cumulative_link(rows, term_nos, ranks, len(terms), _PENALTY)
+        used = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight > 0}
         return cls(used, tuple(thresholds.tolist()), tuple(grades.tolist()))
 
     def predict(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -160,13 +161,13 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, max_te
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic more often than chance has it, by z-score and then words before their stems."""
+    """The terms whose documents are toxic more often than by chance: by z-score, and words before their stems."""
     flagged = sample.select("text", (F.col("grade") > 0).cast("int").alias("toxic"))
     share = flagged.agg(F.avg("toxic")).first()[0] or 0.0
     excess = (F.sum("n_toxic") - share * F.sum("n")) / F.sqrt(F.sum("n"))
     counts = flagged.mapInArrow(_count_terms, "term string, n bigint, n_toxic bigint")
-    telling = counts.groupBy("term").agg(excess.alias("excess")).where(f"excess > 0 AND length(term) <= {_LONGEST_TERM}")
-    ranked = telling.orderBy(F.desc("excess"), F.rtrim("term", F.lit("*")).desc(), "term")
+    scored = counts.where(F.length("term") <= _LONGEST_TERM).groupBy("term").agg(excess.alias("excess"))
+    ranked = scored.where("excess > 0").orderBy(F.desc("excess"), F.rtrim("term", F.lit("*")).desc(), "term")
     return [row.term for row in ranked.limit(max_terms).collect()]
 
 

@@ -48,7 +48,8 @@ class UrlModel:
             return cls(None, share)
         weight = F.when(F.col("label") == 1, 1 - share).otherwise(share).alias("weight")
         regression = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=30)
-        return cls(regression.fit(_with_features(examples.select(*_host_and_path(), "label", weight), n_features)), share)
+        featured = _with_features(examples.select(*_host_and_path(), "label", weight), n_features)
+        return cls(regression.fit(featured), share)
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_probability`` to rows with ``host`` and ``path``."""

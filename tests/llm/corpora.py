@@ -17,7 +17,9 @@ from hextrail.session import temporary_settings
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING_NAMES = "key KEY_ bytes start end copies unique found digest row row_no rank run copy_no a.b length offset".split()
+CLASHING_NAMES = (
+    "key KEY_ bytes start end copies unique found digest row row_no rank run copy_no a.b length offset".split()
+)
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -76,6 +78,8 @@ def words_of(text: str | None) -> list[bytes]:
 @contextmanager
 def many_small_tasks(spark: SparkSession) -> Iterator[None]:
     """Keeps shuffle partitions apart and Arrow batches tiny, as a large input would have it."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "37"
+    }
     with temporary_settings(spark, settings):
         yield

@@ -44,7 +44,9 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tables_dir
         assert after.schema == before.schema and after.exceptAll(before).isEmpty()
         assert Counter(row.doc_id for row in before.exceptAll(after).collect()) == Counter(dropped), name
         before = after
-    assert_same_rows([(*row[:4], bytes(row.ids)) for row in packed], plain_pieces(before.select("doc_id", "text").collect(), 2048))
+    assert_same_rows(
+        [(*row[:4], bytes(row.ids)) for row in packed], plain_pieces(before.select("doc_id", "text").collect(), 2048)
+    )
     assert count_gapless_sequences(packed, 2048) < len(packed)
 
 

@@ -50,7 +50,9 @@ def check(spark, rows: list[Document], items: list[Document], window: int) -> No
     assert_same_rows([(*row[:2], list(map(tuple, row.spans)), *row[3:]) for row in found], expected)
     clean = drop_contaminated(documents, benchmark, window)
     assert clean.columns == documents.columns
-    assert_same_rows(clean.select("doc_id", "text"), [row for row, result in zip(rows, expected, strict=True) if not result[2]])
+    assert_same_rows(
+        clean.select("doc_id", "text"), [row for row, result in zip(rows, expected, strict=True) if not result[2]]
+    )
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,9 @@ def test_colliding_digests_merge_no_different_texts(spark):
 
 
 def test_runs_are_merged_by_sorting_in_as_many_levels_as_the_tree_has(spark):
-    entries = spark.range(90, numPartitions=9).select(F.struct(F.col("id").alias("doc_id")).alias("key"), F.lit(7).alias("digest"))
+    entries = spark.range(90, numPartitions=9).select(
+        F.struct(F.col("id").alias("doc_id")).alias("key"), F.lit(7).alias("digest")
+    )
     merged = exact_dedup._merge_runs(exact_dedup._as_runs(entries), ["digest"], "smallest", fan_in=2)
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 4 and "HashAggregate" not in plan

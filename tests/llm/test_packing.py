@@ -22,7 +22,9 @@ def plain_pieces(rows: list[Document], capacity: int) -> list[tuple]:
     pieces = []
     for key, ids in ((key, plain_ids(BYTE_BPE, text, 0)) for key, text in rows):
         cuts = [0, *reversed(range(len(ids) // 4, 0, -capacity))]
-        pieces += [(key, no, start, end - start, ids[4 * start : 4 * end]) for no, (start, end) in enumerate(pairwise(cuts))]
+        pieces += [
+            (key, no, start, end - start, ids[4 * start : 4 * end]) for no, (start, end) in enumerate(pairwise(cuts))
+        ]
     return pieces
 
 
@@ -59,16 +61,22 @@ def test_crossover_injects_whole_bins_and_frees_the_items_beside_their_duplicate
 
 def test_evolution_beats_best_fit_decreasing_whatever_the_partitioning(spark):
     lengths = triplets(80).tolist()
-    pieces, search = frame(spark, [(key, 0, length) for key, length in enumerate(lengths)], PIECES), Search(lot_size=120)
+    pieces, search = frame(
+        spark, [(key, 0, length) for key, length in enumerate(lengths)], PIECES
+    ), Search(lot_size=120)
     rows = pack_pieces(pieces, 1000, search).collect()
     assert count_gapless_sequences(rows, 1000) < best_fit_decreasing(lengths, 1000)
     with many_small_tasks(spark):
         assert sorted(pack_pieces(pieces.repartition(7), 1000, search).collect()) == sorted(rows)
 
 
-@pytest.mark.parametrize(("rows", "capacity"), [(ODD_DOCUMENTS, 128), (ODD_DOCUMENTS[:4], 1), ([], 128)], ids=["odd", "all full", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "capacity"), [(ODD_DOCUMENTS, 128), (ODD_DOCUMENTS[:4], 1), ([], 128)], ids=["odd", "all full", "empty"]
+)
 def test_odd_rows_are_cut_packed_and_joined_without_loss(spark, rows, capacity):
-    placed = pack_pieces(cut_pieces(frame(spark, rows), tokenizer_file(BYTE_BPE), 0, capacity), capacity, Search(lot_size=6))
+    placed = pack_pieces(
+        cut_pieces(frame(spark, rows), tokenizer_file(BYTE_BPE), 0, capacity), capacity, Search(lot_size=6)
+    )
     found = placed.collect()
     assert_same_rows([(*row[:4], bytes(row.ids)) for row in found], plain_pieces(rows, capacity))
     sequences = {row.sequence_id: row.ids for row in join_sequences(placed).collect()}
@@ -86,4 +94,6 @@ def test_the_plan_holds_every_piece_in_nearly_the_fewest_sequences(spark, city_t
     rows, expected = plans.packed_pieces(spark, city_tables).collect(), plain_pieces(read_rows(city_tables), 2048)
     assert_same_rows([row[:5] for row in rows], [(*piece[:4], zlib.crc32(piece[4])) for piece in expected])
     lengths = [row.length for row in rows]
-    assert count_gapless_sequences(rows, 2048) <= min(best_fit_decreasing(lengths, 2048), math.ceil(sum(lengths) / 2048) + 2)
+    assert count_gapless_sequences(rows, 2048) <= min(
+        best_fit_decreasing(lengths, 2048), math.ceil(sum(lengths) / 2048) + 2
+    )

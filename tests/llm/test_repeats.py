@@ -20,7 +20,9 @@ def brute_force(rows: list[Document], window: int) -> list[tuple]:
         for start in range(len(text) - window + 1):
             if counts[text[start : start + window]] > 1:
                 stays[start : start + window] = bytes(window)
-        results.append((key, len(text), [run.span() for run in re.finditer(b"\0+", stays)], bytes(compress(text, stays))))
+        results.append(
+            (key, len(text), [run.span() for run in re.finditer(b"\0+", stays)], bytes(compress(text, stays)))
+        )
     return results
 
 
@@ -66,7 +68,12 @@ def test_a_passage_in_every_document_is_split_into_small_groups(spark, monkeypat
 
     monkeypatch.setattr(repeats, "_in_small_groups", measured)
     common = [prose(-1, 20), prose(-2, 60)]
-    check(spark, [(key, f"{prose(key, 40)}{common[key % 2]}{prose(key + 500, 40)}") for key in range(3, 200)], 200, group_limit=4)
+    check(
+        spark,
+        [(key, f"{prose(key, 40)}{common[key % 2]}{prose(key + 500, 40)}") for key in range(3, 200)],
+        200,
+        group_limit=4,
+    )
     assert largest[0] <= 4
 
 

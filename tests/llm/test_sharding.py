@@ -29,7 +29,9 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, axes, bits):
     assert {sum(abs(a - b) for a, b in zip(one.cell, other.cell, strict=True)) for one, other in pairwise(walk)} == {1}
 
 
-@pytest.mark.parametrize(("rows", "n_shards"), [(ODD_DOCUMENTS, 3), (ODD_DOCUMENTS[:2], 8), ([], 8)], ids=["odd", "few", "empty"])
+@pytest.mark.parametrize(
+    ("rows", "n_shards"), [(ODD_DOCUMENTS, 3), (ODD_DOCUMENTS[:2], 8), ([], 8)], ids=["odd", "few", "empty"]
+)
 def test_odd_rows_are_all_placed(spark, rows, n_shards):
     documents = frame(spark, rows).withColumns({"n_chars": F.length("text"), "lang": F.lit(None).cast("string")})
     placed = assign_shards(documents.withColumn("shard", F.lit("stale")), ["n_chars", "lang", "rank"], n_shards, bits=4)
@@ -49,7 +51,9 @@ def test_a_filter_on_either_dimension_can_skip_most_files(spark, tmp_path):
     assert_even_runs_of_the_curve(placed.collect(), 8)
     write_shards(placed, str(tmp_path / "shards"), rows_per_file=100)
     files = [pq.read_table(path).to_pydict() for path in tmp_path.glob("shards/*/*.parquet")]
-    assert len(files) == 64 and all(file["slot"] == list(range(file["slot"][0], file["slot"][0] + 100)) for file in files)
+    assert len(files) == 64 and all(
+        file["slot"] == list(range(file["slot"][0], file["slot"][0] + 100)) for file in files
+    )
     for column, value in (("source", "5"), ("size", 700.0**3)):
         assert sum(min(file[column]) <= value <= max(file[column]) for file in files) <= 16
 
@@ -57,5 +61,7 @@ def test_a_filter_on_either_dimension_can_skip_most_files(spark, tmp_path):
 def test_the_report_describes_every_document(spark, city_tables):
     rows = plans.hilbert_shards(spark, city_tables).collect()
     assert_even_runs_of_the_curve(rows, 8)
-    expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for key, text in read_rows(city_tables)]
+    expected = [
+        (key, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for key, text in read_rows(city_tables)
+    ]
     assert_same_rows([row[:4] for row in rows], expected)

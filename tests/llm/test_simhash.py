@@ -33,7 +33,9 @@ def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) ->
 
 
 def all_pairs_components(values: set[int], distance: int) -> dict[int, int]:
-    near = [(one, other) for one, other in combinations(values, 2) if ((one ^ other) & ALL_BITS).bit_count() <= distance]
+    near = [
+        (one, other) for one, other in combinations(values, 2) if ((one ^ other) & ALL_BITS).bit_count() <= distance
+    ]
     return lowest_reachable(values, near)
 
 
@@ -45,13 +47,22 @@ def brute_force(rows: list[Document]) -> list[tuple]:
 
 
 def test_odd_rows_match_brute_force(spark):
-    rows = [*ODD_DOCUMENTS, (20, prose(9, 3000)), (21, prose(9, 3000) + " more"), (22, "a\x0bB"), (23, "A b"), (24, "a\xa0b")]
+    rows = [
+        *ODD_DOCUMENTS,
+        (20, prose(9, 3000)),
+        (21, prose(9, 3000) + " more"),
+        (22, "a\x0bB"),
+        (23, "A b"),
+        (24, "a\xa0b"),
+    ]
     documents, expected = frame(spark, rows), brute_force(rows)
     found = find_near_copies(documents).collect()
     assert_same_rows([(row.doc_id, row.fingerprint & ALL_BITS, row.component_id) for row in found], expected)
     kept = drop_near_copies(documents)
     assert kept.columns == documents.columns
-    assert Counter(row.doc_id for row in kept.collect()) == Counter(key for key, _, keeper in set(expected) if key == keeper)
+    assert Counter(row.doc_id for row in kept.collect()) == Counter(
+        key for key, _, keeper in set(expected) if key == keeper
+    )
 
 
 def test_no_rows_give_no_rows(spark):

@@ -6,7 +6,8 @@ from hextrail.llm.anchors import find_stretches
 from hextrail.llm.suffixes import COVER, PERIOD, BlockwiseSorter, WordSuffixArray
 
 # Short pieces, each repeated, so that suffixes tie for much longer than the cover's period.
-REPETITIVE = st.lists(st.tuples(st.text("\0ab\x7f", min_size=1, max_size=5), st.integers(1, 90)), min_size=1, max_size=6).map(
+PIECES = st.tuples(st.text("\0ab\x7f", min_size=1, max_size=5), st.integers(1, 90))
+REPETITIVE = st.lists(PIECES, min_size=1, max_size=6).map(
     lambda pieces: "".join(piece * times for piece, times in pieces * 2).encode()
 )
 
@@ -27,7 +28,9 @@ def test_buckets_add_up_to_the_suffix_array(text, every):
 @given(REPETITIVE)
 def test_word_suffixes_are_sorted(text):
     words = [*text, 0]
-    assert WordSuffixArray(np.array(words)).positions.tolist() == sorted(range(len(words)), key=lambda start: words[start:])
+    assert WordSuffixArray(np.array(words)).positions.tolist() == sorted(
+        range(len(words)), key=lambda start: words[start:]
+    )
 
 
 @settings(deadline=None)
@@ -35,7 +38,11 @@ def test_word_suffixes_are_sorted(text):
 def test_every_window_is_in_one_stretch_and_equal_windows_share_a_key(texts, reach):
     texts = [text.ljust(20) for text in texts]
     stretches = find_stretches([np.frombuffer(text, np.uint8) for text in texts], 20, reach)
-    windows = [(no, start, key) for no, first, n, key in zip(*stretches, strict=True) for start in range(first, first + n)]
-    assert [window[:2] for window in windows] == [(no, start) for no, text in enumerate(texts) for start in range(len(text) - 19)]
+    windows = [
+        (no, start, key) for no, first, n, key in zip(*stretches, strict=True) for start in range(first, first + n)
+    ]
+    assert [window[:2] for window in windows] == [
+        (no, start) for no, text in enumerate(texts) for start in range(len(text) - 19)
+    ]
     keys = {}
     assert all(keys.setdefault(texts[no][start : start + 20], key) == key for no, start, key in windows)

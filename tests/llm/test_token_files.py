@@ -58,7 +58,9 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
     definition = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
     text, spaced = prose(1, 200), json.dumps(definition)
-    assert encoded(Encoder(spaced), [text]) == [np.array([*Tokenizer.from_str(spaced).encode(text).ids, 1], "<u4").tobytes()]
+    assert encoded(Encoder(spaced), [text]) == [
+        np.array([*Tokenizer.from_str(spaced).encode(text).ids, 1], "<u4").tobytes()
+    ]
 
 
 @settings(deadline=None)
@@ -79,8 +81,13 @@ def test_odd_rows_come_back_as_one_gapless_array(spark, tmp_path, rows):
     with many_small_tasks(spark):
         write_token_files(frame(spark, rows), str(tmp_path), tokenizer_file(WORD_BPE), end_id=70_000)
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
-    assert_same_rows([(row.doc_id, bytes(row.ids)) for row in found], [(key, plain_ids(WORD_BPE, text, 70_000)) for key, text in rows])
-    assert [row.doc_id for row in found] == sorted((key for key, _ in rows), key=lambda key: (key is not None, key or 0))
+    assert_same_rows(
+        [(row.doc_id, bytes(row.ids)) for row in found],
+        [(key, plain_ids(WORD_BPE, text, 70_000)) for key, text in rows],
+    )
+    assert [row.doc_id for row in found] == sorted(
+        (key for key, _ in rows), key=lambda key: (key is not None, key or 0)
+    )
     assert [row.start + row.n_tokens for row in found] == list(accumulate(len(row.ids) // 4 for row in found))
     some = read_token_files(spark, str(tmp_path), between=(2, 7)).orderBy("start").collect()
     assert some == [row for row in found if row.doc_id in range(2, 8)]

@@ -19,13 +19,18 @@ INSULTS = {0: [""], 1: ["blorp", "wuzz"], 2: ["gromk", "klib"], 5: ["zaxxo", "vy
 def graded_texts(keys: range) -> list[tuple[int, str, int]]:
     draws = random.Random(keys.start)
     grades = draws.choices(list(INSULTS), [5, 1, 1, 1], k=len(keys))
-    return [(key, f"{prose(key, 30)} {draws.choice(INSULTS[grade])}", grade) for key, grade in zip(keys, grades, strict=True)]
+    return [
+        (key, f"{prose(key, 30)} {draws.choice(INSULTS[grade])}", grade)
+        for key, grade in zip(keys, grades, strict=True)
+    ]
 
 
 @pytest.fixture(scope="module")
 def model(spark) -> SeverityModel:
     rows = graded_texts(range(100, 700))
-    labels = [(key, grade) for key, _, grade in rows] + [(None, 1), (4, None), (1, 0), (5, 0), (5, 0), (7, 0), (10**9, 2)]
+    labels = [(key, grade) for key, _, grade in rows] + [
+        (None, 1), (4, None), (1, 0), (5, 0), (5, 0), (7, 0), (10**9, 2)
+    ]
     return SeverityModel.fit(frame(spark, ODD_DOCUMENTS + [row[:2] for row in rows]), frame(spark, labels, GRADED))
 
 
@@ -54,7 +59,9 @@ def test_odd_rows_are_clean_and_an_insult_is_found_anywhere(spark, model):
     assert model.predict(frame(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize(("flags", "toxic"), [([], False), ([(4, 0)], False), ([(4, 1)], True), ([(1, 0), (3, 0), (4, 1)], None)])
+@pytest.mark.parametrize(
+    ("flags", "toxic"), [([], False), ([(4, 0)], False), ([(4, 1)], True), ([(1, 0), (3, 0), (4, 1)], None)]
+)
 def test_hardly_any_labels_still_give_a_model(spark, flags, toxic):
     documents = frame(spark, ODD_DOCUMENTS[:5])
     fitted = SeverityModel.fit_from_flags(documents, frame(spark, flags, "doc_id bigint, toxic int"))

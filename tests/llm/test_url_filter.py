@@ -52,7 +52,9 @@ def test_the_longest_rule_decides_and_odd_urls_go_to_the_model(spark, model):
     assert judge_urls(pages.limit(0), model, RULES).collect() == []
 
 
-@pytest.mark.parametrize(("rows", "verdict"), [([], "allow"), ([("a://b", False)], "allow"), ([("a://b", True)], "block")])
+@pytest.mark.parametrize(
+    ("rows", "verdict"), [([], "allow"), ([("a://b", False)], "allow"), ([("a://b", True)], "block")]
+)
 def test_without_two_labels_the_verdict_is_constant(spark, rows, verdict):
     constant = UrlModel.fit(frame(spark, rows, LABELLED))
     assert judge_urls(frame(spark, [(1, "http://example.org/")], PAGES), constant).first().verdict == verdict
