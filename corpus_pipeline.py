@@ -16,7 +16,7 @@ from hextrail.scratch import new_folder, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a severity model, learned from the folder's labelled documents, rejects; repeats share a fate."""
+    """Drop the rows that a severity model of the folder's labelled documents rejects; repeats share a fate."""
     return plans.severity_model(spark, sf_dir).drop_toxic(docs)
 
 
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. Each stage's table is kept under its name in a new ``output_dir``."""
+    """Apply all stages to the folder's ``documents``, keeping each one's table by its name in a new ``output_dir``."""
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = plans.read_table(spark, sf_dir)
     for name, stage in STAGES:
