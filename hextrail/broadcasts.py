@@ -39,7 +39,9 @@ def _size_of(value: Column, kind: DataType) -> Column:
     return F.coalesce(content, F.lit(0)) + _FIELD_BYTES
 
 
-def once_per_worker[Data, Built](spark: SparkSession, data: Data, build: Callable[[Data], Built]) -> Callable[[], Built]:
+def once_per_worker[Data, Built](
+    spark: SparkSession, data: Data, build: Callable[[Data], Built]
+) -> Callable[[], Built]:
     """Broadcast plain ``data`` of a checked size, and return a function for tasks that gives ``build(data)``.
 
     A Python worker keeps a broadcast between tasks, so it builds the result once, not once per task.

@@ -69,8 +69,8 @@ def _input_mark(stage: str, workspace: Workspace) -> dict[str, str | None]:
         if report and not report["finished"]:
             raise RuntimeError(f"Cannot run {stage}: {earlier} was stopped before it finished")
         marks[earlier] = report.get("run_id")
-        inputs = {"vocabulary": workspace.vocabulary, "sequence files": workspace.sequences} if stage == PRETRAINING else {}
-        if workspace.holdout:
-            inputs["hold-out file"] = workspace.holdout
+        inputs = {"hold-out file": workspace.holdout} if workspace.holdout else {}
+        if stage == PRETRAINING:
+            inputs |= {"vocabulary": workspace.vocabulary, "sequence files": workspace.sequences}
     spark = workspace.spark
     return marks | {what: files.fingerprint(spark, files.require(spark, path, what)) for what, path in inputs.items()}

@@ -70,7 +70,11 @@ def pretrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
 
 
 def fit_and_save(
-    workspace: Workspace, settings: Settings, vocabulary: Vocabulary, train: DataFrame, held_out: DataFrame | None = None
+    workspace: Workspace,
+    settings: Settings,
+    vocabulary: Vocabulary,
+    train: DataFrame,
+    held_out: DataFrame | None = None,
 ) -> dict[str, Any]:
     """Fit a model on the first cells of the ``train`` sequences. A network reports its ``losses`` cycle by cycle."""
     examples = vocabulary.encode_texts(train, max_len=TRAINING_LENGTH)

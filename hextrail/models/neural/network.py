@@ -30,6 +30,10 @@ class WindowNetwork:
     def n_dense_rows(self) -> int:
         return math.ceil(sum(map(math.prod, self._shapes())) / (self.width + 1))
 
+    @property
+    def _offsets(self) -> np.ndarray:
+        return np.r_[-self.radius : 0, 1 : self.radius + 1]
+
     def _shapes(self) -> list[tuple[int, int]]:
         """Inputs and outputs of each dense layer. The last input row is the layer's bias."""
         window = 2 * self.radius * self.width
@@ -40,17 +44,17 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts[:-1], self._shapes(), strict=True)]
 
     def initial_weights(self, spark: SparkSession, seed: int) -> DataFrame:
-        """Random weights. The head starts near the sum of the neighbours' embeddings, which favours those cells."""
+        """Random weights. The head starts as a sum of the neighbours' embeddings, which favours the nearest."""
 
         def fill(batches):
             dense = np.zeros((self.n_dense_rows, self.width + 1))
             layers, draws = self._layers(dense), np.random.default_rng(seed)
-            for layer, spread in zip(layers, (0.1, 0.1, 0.02), strict=True):
+            for layer, spread in zip(layers, (0.1, 0.03, 0.02), strict=True):
                 layer[:-1] = draws.normal(0, spread, layer[:-1].shape)
-            layers[-1][:-1] += np.tile(np.eye(self.width), (2 * self.radius, 1)) / self.radius
+            layers[-1][:-1] += np.kron(1.5 / np.abs(self._offsets)[:, None], np.eye(self.width))
             for batch in batches:
                 rows = [
-                    dense[row] if row < 0 else [*np.random.default_rng([seed, row]).normal(0, 0.1, self.width), 0]
+                    dense[row] if row < 0 else [*np.random.default_rng([seed, row]).normal(0, 0.2, self.width), 0]
                     for row in batch["id"].to_pylist()
                 ]
                 yield pa.record_batch({"row_no": batch["id"], "values": as_lists(np.array(rows, np.float32))})
@@ -88,7 +92,7 @@ class WindowNetwork:
         return float(loss)
 
     def _windows(self, batch: Batch) -> np.ndarray:
-        places = batch.targets[:, None] + np.r_[-self.radius : 0, 1 : self.radius + 1]
+        places = batch.targets[:, None] + self._offsets
         sequence = np.searchsorted(batch.offsets, batch.targets, side="right")[:, None] - 1
         outside = [places < batch.offsets[sequence], places >= batch.offsets[sequence + 1]]
         return np.select(outside, [START_ID, END_ID], batch.ids.take(places, mode="clip"))

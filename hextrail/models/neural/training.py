@@ -15,18 +15,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import collect_in_order
 from hextrail.functions.draws import DEFAULT_SEED, draw
+from hextrail.functions.numbers import sum_or_zero
 from hextrail.functions.tokens import FIRST_CELL_ID
 from hextrail.models.neural.model import NetworkModel
 from hextrail.models.neural.network import WEIGHTS_SCHEMA, WindowNetwork
 from hextrail.models.neural.scoring import Batch, as_lists, as_matrix, flatten, in_batches
 from hextrail.operators.masking import IGNORED_LABEL, corrupt
 from hextrail.operators.ranking import RandomOrder
-from hextrail.operators.sampling import BATCH_SIZE
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import checkpoint, stored
 from hextrail.sources import files
@@ -39,6 +39,7 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _LOGITS_AT_ONCE = 1 << 23
 # Shards are hashed to tasks, and with this many to spare they seldom share one.
 _TASKS_PER_SHARD = 4
+_VERSIONS_SCHEMA = f"{WEIGHTS_SCHEMA}, shard bigint, n_sequences bigint, n_picked bigint, loss double"
 
 
 @dataclass(frozen=True)
@@ -50,11 +51,11 @@ class Recipe:
     """
 
     epochs: int = 2
-    learning_rate: float = 0.02
+    learning_rate: float = 0.03
     n_shards: int = 4
     max_steps: int = 512
     cycles_multiple: int = 1
-    batch_size: int = BATCH_SIZE
+    batch_size: int = 16
     seed: int = DEFAULT_SEED
 
     def cycles_per_epoch(self, n_examples: int) -> int:
@@ -160,20 +161,22 @@ def _run_cycle(
         in_first_row = {name: np.pad([value], (0, len(rows) - 1)) for name, value in figures.items()}
         return pa.table({"row_no": rows["row_no"], "values": as_lists(weights), "shard": rows["shard"], **in_first_row})
 
-    shards = by_shard(corrupted).cogroup(by_shard(needed.join(model.weights, "row_no").toDF("row_no", "shard", "values")))
-    versions = shards.applyInArrow(train_shard, f"{WEIGHTS_SCHEMA}, shard bigint, n_sequences bigint, n_picked bigint, loss double")
-    figures = Observation()
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_sequences", "n_picked")]
-    versions = checkpoint(versions.observe(figures, *totals, F.try_divide(F.sum("loss"), F.sum("n_picked")).alias("train_loss")))
+    # Both sides descend from the examples, and Spark tells their ``shard`` columns apart only after a renaming.
+    own_rows = needed.join(model.weights, "row_no").toDF("row_no", "shard", "values")
+    versions = checkpoint(by_shard(corrupted).cogroup(by_shard(own_rows)).applyInArrow(train_shard, _VERSIONS_SCHEMA))
+    totals = [sum_or_zero(name).alias(name) for name in ("n_sequences", "n_picked")]
+    figures = versions.agg(*totals, F.try_divide(F.sum("loss"), F.sum("n_picked")).alias("train_loss")).first()
 
     changed = versions.groupBy("row_no").agg(collect_in_order("values", "shard").alias("versions"))
-    weights = model.weights.join(changed, "row_no", "left").select("row_no", F.coalesce(_mean("versions"), "values").alias("values"))
-    return NetworkModel(network, weights), figures.get
+    values = F.coalesce(_mean("versions"), "values").alias("values")
+    weights = model.weights.join(changed, "row_no", "left").select("row_no", values)
+    return NetworkModel(network, weights), figures.asDict()
 
 
 def _mean(vectors: str) -> Column:
     """The mean of an array of vectors, always summed in the same order."""
-    total = F.aggregate(F.slice(vectors, 2, F.size(vectors)), F.get(vectors, 0), lambda a, b: F.zip_with(a, b, lambda x, y: x + y))
+    first, others = F.get(vectors, 0), F.slice(vectors, 2, F.size(vectors))
+    total = F.aggregate(others, first, lambda so_far, vector: F.zip_with(so_far, vector, lambda x, y: x + y))
     return F.transform(total, lambda value: (value / F.size(vectors)).cast("float"))
 
 
@@ -198,7 +201,8 @@ def _take_steps(
         if not len(targets):
             continue
         ids, labels = np.searchsorted(own_ids, ids), np.searchsorted(own_ids, labels)
-        for some in np.array_split(targets, min(len(targets), math.ceil(len(targets) * len(weights) / _LOGITS_AT_ONCE))):
+        n_passes = math.ceil(len(targets) * len(own_ids) / _LOGITS_AT_ONCE)
+        for some in np.array_split(targets, min(len(targets), n_passes)):
             loss += network.add_gradient(weights, gradient, Batch(ids, offsets, some), labels[some])
         n_picked += len(targets)
         gradient /= max(len(targets), math.sqrt(np.square(gradient).sum()) / _MAX_GRADIENT_NORM)

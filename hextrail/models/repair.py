@@ -16,14 +16,17 @@ from hextrail.scratch import checkpoint
 _LEEWAY_METRES = SPIKE_METRES / 3 - 1
 
 
-def repair_spikes(model: MaskModel, vocabulary: Vocabulary, trips: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+def repair_spikes(
+    model: MaskModel, vocabulary: Vocabulary, trips: DataFrame, grid: HexGrid = DEFAULT_GRID
+) -> DataFrame:
     """A replacement for each spike of valid trips, which is never a spike itself. Copies of a trip count once.
 
     ``method`` is ``model`` for the centre of the likeliest cell near the line between the nearest good
     points, with its ``score``; ``line`` for the point on that line, if the model offers no such cell;
     and ``none``, without coordinates, in a trip that has no good point at all.
     """
-    masked = checkpoint(mask_spikes(trips, grid=grid, keep=["points"]).where("n_spikes > 0").dropDuplicates(["trip_id"]))
+    masked = mask_spikes(trips, grid=grid, keep=["points"]).where("n_spikes > 0")
+    masked = checkpoint(masked.dropDuplicates(["trip_id"]))
     on_line = checkpoint(_between_good_points(masked, grid))
     ranked = rank_cells(model, vocabulary, masked.withColumnRenamed("trip_id", "request_id"))
     ranked = ranked.withColumnsRenamed({"request_id": "trip_id", "mask_pos": "pos"})
@@ -39,17 +42,24 @@ def repair_spikes(model: MaskModel, vocabulary: Vocabulary, trips: DataFrame, gr
 
 def _between_good_points(masked: DataFrame, grid: HexGrid) -> DataFrame:
     """Each spike's place on the way from its nearer good point to the other, held back where those are far apart."""
-    spikes = masked.select("trip_id", each_element(positions_of(tokens_of("masked_sequence"), MASK_TOKEN), "pos", "spike_no"))
+    positions = positions_of(tokens_of("masked_sequence"), MASK_TOKEN)
+    spikes = masked.select("trip_id", each_element(positions, "pos", "spike_no"))
     run = Window.partitionBy("trip_id", F.col("pos") - F.col("spike_no"))
     spikes = spikes.withColumns({"before": F.min("pos").over(run) - 1, "after": F.max("pos").over(run) + 1})
     listed = spikes.groupBy("trip_id").agg(F.collect_list(F.struct("pos", "before", "after")).alias("spikes"))
 
     ends = [
-        F.struct(F.get("points", end).isNull().alias("absent"), F.abs(F.col(end) - F.col("pos")).alias("steps"), F.get("points", end).alias("point"))
+        F.struct(
+            F.get("points", end).isNull().alias("absent"),
+            F.abs(F.col(end) - F.col("pos")).alias("steps"),
+            F.get("points", end).alias("point"),
+        )
         for end in ("before", "after")
     ]
     near, far = Point.of("near.point"), Point.of(F.coalesce("far.point", "near.point"))
-    per_step = F.least(1 / (F.col("after") - F.col("before")), F.try_divide(F.lit(_LEEWAY_METRES), grid.distance(near, far)))
+    per_step = F.least(
+        1 / (F.col("after") - F.col("before")), F.try_divide(F.lit(_LEEWAY_METRES), grid.distance(near, far))
+    )
     return (
         masked.join(listed, "trip_id")
         .select("trip_id", "points", F.inline("spikes"))

@@ -29,13 +29,17 @@ _CLUSTERS_PER_TASK = 20_000
 
 # A fill sorts by how unsure it is. ``more_tiles`` is empty once a cluster's fills are final.
 _FILL = pa.struct({"backoff_level": pa.int32(), "rarity": pa.int64(), "mask_pos": pa.int32(), "token_id": pa.int64()})
-_ATTEMPT = pa.schema({"request_id": pa.int64(), "cluster": pa.int64(), "fills": pa.list_(_FILL), "more_tiles": pa.list_(pa.int64())})
+_ATTEMPT = pa.schema(
+    {"request_id": pa.int64(), "cluster": pa.int64(), "fills": pa.list_(_FILL), "more_tiles": pa.list_(pa.int64())}
+)
 _CLUSTER = ["request_id", "cluster"]
 
 
-def fill_stepwise(model: ContextModel, vocabulary: Vocabulary, requests: DataFrame, tile_bits: int = _TILE_BITS) -> DataFrame:
+def fill_stepwise(
+    model: ContextModel, vocabulary: Vocabulary, requests: DataFrame, tile_bits: int = _TILE_BITS
+) -> DataFrame:
     """For each mask of encoded requests: its ``token_id``, its level, and its turn ``round_no``, from 1."""
-    tiles = Lookup(vocabulary.table.select(F.col("token_id").alias("id"), Hex.named("token").tile(tile_bits).alias("tile")), ["id"])
+    tiles = Lookup(vocabulary.table.select("token_id", Hex.named("token").tile(tile_bits)).toDF("id", "tile"), ["id"])
 
     def with_tile(rows: DataFrame, token_id: Column, spread_by: list[str]) -> DataFrame:
         return tiles.join(rows.withColumn("id", token_id), spread_by).drop("id")
@@ -46,14 +50,12 @@ def fill_stepwise(model: ContextModel, vocabulary: Vocabulary, requests: DataFra
     guesses = checkpoint(with_tile(guesses, F.coalesce(highest_id, F.lit(MASK_ID)), ["context"]))
 
     along = Window.partitionBy("request_id").orderBy("mask_pos")
-    masks = mask_neighbourhoods(requests).withColumn("opens", F.col("mask_pos") - F.lag("mask_pos").over(along) > _REACH)
+    opens = F.col("mask_pos") - F.lag("mask_pos").over(along) > _REACH
+    masks = mask_neighbourhoods(requests).withColumn("opens", opens)
     masks = masks.withColumn("cluster", F.count_if("opens").over(along))
-    around = F.explode(F.array_distinct(F.array(F.lit(MASK_ID), *NEIGHBOUR_OFFSETS)))
-    clusters = (
-        with_tile(masks, around, _CLUSTER)
-        .groupBy(*_CLUSTER)
-        .agg(F.collect_set(F.struct("mask_pos", *NEIGHBOUR_OFFSETS)).alias("masks"), F.collect_set("tile").alias("tiles"))
-    )
+    around = with_tile(masks, F.explode(F.array_distinct(F.array(F.lit(MASK_ID), *NEIGHBOUR_OFFSETS))), _CLUSTER)
+    mask = F.struct("mask_pos", *NEIGHBOUR_OFFSETS)
+    clusters = around.groupBy(*_CLUSTER).agg(F.collect_set(mask).alias("masks"), F.collect_set("tile").alias("tiles"))
 
     attempts = []
     while True:
@@ -79,7 +81,8 @@ def _fill_clusters(clusters: pa.Table, guesses: pa.Table) -> pa.Table:
     """Fill each cluster. If a fill lies in a tile that is not at hand, only the missing tiles are returned."""
     keys = zip(guesses["backoff_level"].to_numpy().tolist(), guesses["context"].to_numpy().tolist(), strict=True)
     counts, ids, tiles = (guesses[name].to_numpy().tolist() for name in ("n", "token_id", "guess_tile"))
-    by_context, tile_of = dict(zip(keys, zip(counts, ids, strict=True), strict=True)), dict(zip(ids, tiles, strict=True))
+    by_context = dict(zip(keys, zip(counts, ids, strict=True), strict=True))
+    tile_of = dict(zip(ids, tiles, strict=True))
     attempts = []
     for cluster in clusters.to_pylist():
         fills = list(_surest_first(cluster["masks"], by_context))

@@ -1,12 +1,12 @@
 """Connected components of the cells that trips link.
 
-Links only join neighbouring cells, so the graph is contracted tile by tile, with tiles that grow
+Links mostly join nearby cells, so the graph is contracted tile by tile, with tiles that grow
 sixteenfold per pass. A task's work is bounded by the geometry of its tile, not by the traffic, and
 the whole earth takes four passes however long its roads are.
 """
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point

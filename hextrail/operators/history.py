@@ -11,7 +11,7 @@ from hextrail.operators.corpus import token_positions, with_tokens
 from hextrail.operators.joins import Lookup, for_each, salted_join
 from hextrail.operators.ranking import first_per_group
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import checkpoint
+from hextrail.scratch import checkpoint, stored
 
 _PATTERN = ["from_cell", "span_len", "to_cell"]
 # Half a minute to four minutes.
@@ -42,7 +42,8 @@ def vote_on_places(spans: DataFrame, sequences: DataFrame, vocabulary: Vocabular
     spans = checkpoint(spans)
     places = spans.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("span_len") - 1)))
     key = [*_PATTERN, "place"]
-    votes = _count_fillings(spans, sequences).select(*_PATTERN, each_element(F.split("filling", " "), "cell", "place"), "n")
+    fillings = _count_fillings(spans, sequences)
+    votes = fillings.select(*_PATTERN, each_element(F.split("filling", " "), "cell", "place"), "n")
     nearness = (F.col("place") + 0.5) / F.col("span_len")
     stand_ins = F.stack(
         F.lit(3), "from_cell", (1 - nearness) / 2, "to_cell", nearness / 2, "first_cell", F.lit(0.0)
@@ -64,10 +65,15 @@ def backtest_spans(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         .where(F.col("span_len") <= F.size("tokens") - 2)
         .withColumn("start_pos", F.shiftright(F.size("tokens") - F.col("span_len"), 1))
     )
-    ends = {"from_cell": neighbour("tokens", -1, "start_pos"), "to_cell": neighbour("tokens", F.col("span_len"), "start_pos")}
-    filled = vote_on_places(hidden.withColumns(ends).drop("tokens"), sequences.where(~is_held_out("seq_id")), vocabulary)
-
-    truth = hidden.select(*trial, each_element(F.slice("tokens", F.col("start_pos") + 1, F.col("span_len")), "truth", "place"))
+    ends = {
+        "from_cell": neighbour("tokens", -1, "start_pos"),
+        "to_cell": neighbour("tokens", F.col("span_len"), "start_pos"),
+    }
+    training = sequences.where(~is_held_out("seq_id"))
+    filled = vote_on_places(hidden.withColumns(ends).drop("tokens"), training, vocabulary)
+
+    true_cells = F.slice("tokens", F.col("start_pos") + 1, F.col("span_len"))
+    truth = hidden.select(*trial, each_element(true_cells, "truth", "place"))
     copy = F.when(F.col("place") * 2 < F.col("span_len"), F.col("from_cell")).otherwise(F.col("to_cell"))
     return (
         filled.join(vocabulary.keep_known(truth, "truth"), [*trial, "place"], "left")
@@ -90,7 +96,8 @@ def _count_fillings(spans: DataFrame, sequences: DataFrame) -> DataFrame:
     starts = token_positions(sequences).withColumnRenamed("token", "from_cell")
 
     def with_each_end(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("span_len", F.explode("span_lens")).withColumn("to_cell", neighbour("tokens", F.col("span_len") + 1))
+        each_length = rows.withColumn("span_len", F.explode("span_lens"))
+        return each_length.withColumn("to_cell", neighbour("tokens", F.col("span_len") + 1))
 
     def back_in_sequences(places: DataFrame, *columns: str) -> DataFrame:
         """Add ``tokens`` by sending each sequence its list of places, which copies no sequence."""
@@ -98,10 +105,12 @@ def _count_fillings(spans: DataFrame, sequences: DataFrame) -> DataFrame:
         return with_tokens(sequences.join(listed, "seq_id")).select("seq_id", "tokens", F.inline_outer("places"))
 
     if fits_broadcast(patterns):
-        matches = with_each_end(starts.join(F.broadcast(lengths), "from_cell")).join(F.broadcast(patterns), _PATTERN, "left_semi")
+        tried = with_each_end(starts.join(F.broadcast(lengths), "from_cell"))
+        matches = tried.join(F.broadcast(patterns), _PATTERN, "left_semi")
     else:
         asked = salted_join(starts.select("seq_id", "pos", "from_cell"), lengths, ["from_cell"], ["seq_id"])
-        tried = checkpoint(with_each_end(back_in_sequences(asked, "from_cell", "span_lens")).select("seq_id", "pos", *_PATTERN))
+        tried = with_each_end(back_in_sequences(asked, "from_cell", "span_lens"))
+        tried = stored(tried.select("seq_id", "pos", *_PATTERN))
         matches = back_in_sequences(salted_join(tried, patterns, _PATTERN, ["seq_id"], "left_semi"), *_PATTERN)
     filling = sequence_text(F.slice("tokens", F.col("pos") + 2, F.col("span_len")))
     return matches.groupBy(*_PATTERN, filling.alias("filling")).agg(F.count("*").alias("n"))

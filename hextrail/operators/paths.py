@@ -9,9 +9,10 @@ then the one that arrives from the lowest cell names.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count, groupby
-from operator import itemgetter
+from functools import reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hextrail.functions.grid import Hex
 from hextrail.operators.components import label_components
-from hextrail.operators.joins import cogroup_in_lots, salted_join
+from hextrail.operators.joins import Lookup, cogroup_in_lots, salted_join
 from hextrail.operators.ranking import first_per_group
 from hextrail.scratch import checkpoint, stored
 
@@ -63,37 +64,36 @@ def cheapest_paths(
     and ``via``, the cells strictly between its ends. Tiles are ``2 ** tile_bits`` cells wide.
     """
     regions = checkpoint(_in_regions(edges, tile_bits))
-    target_tile = Hex.named("to_cell").tile(tile_bits)
-    goal = F.xxhash64(target_tile, F.floor(F.col("n_moves") / _LENGTHS_PER_SEARCH)).alias("goal")
-    targets = checkpoint(wanted.select(*PATH_KEY).distinct().select("*", goal, target_tile.alias("tile")))
+    tile = Hex.named("to_cell").tile(tile_bits).alias("tile")
+    goal = F.xxhash64(tile, F.floor(F.col("n_moves") / _LENGTHS_PER_SEARCH)).alias("goal")
+    pairs, stays = wanted.select(*PATH_KEY).distinct(), F.col("from_cell") == F.col("to_cell")
+    starts = regions.select("from_cell", F.lit(True).alias("has_edges")).distinct()
+    hopeful = Lookup(starts, ["from_cell"]).join(pairs, PATH_KEY, "left").where(stays | F.col("has_edges"))
+    targets = checkpoint(hopeful.select(*PATH_KEY, goal, F.lit(None).cast("double").alias("cost")))
 
     # Searches begin in their targets' region, which sees at once whether those can be reached from elsewhere.
-    entries = targets.selectExpr(*_SEARCH, "tile", "from_cell AS to_cell", "0 AS moves", "0.0D AS cost").distinct()
-    targets, arrivals, exits = targets.drop("tile"), None, []
-    for round_no in count():
-        best = targets.withColumn("cost", F.lit(None).cast("double")) if arrivals is None else _with_cost(targets, arrivals)
-        legs = stored(_search_regions(regions, entries, best, exact_length, at_home=round_no == 0))
-        arrived = legs.where(F.col("kind") == _ARRIVAL).withColumn("round_no", F.lit(round_no))
-        arrivals = arrived if arrivals is None else checkpoint(first_per_group(arrivals.union(arrived), PATH_KEY, _order()))
-        leaving = legs.where(F.col("kind") == _EXIT)
-        if leaving.isEmpty():
-            break
-        if round_no == 0:
-            targets = checkpoint(_in_one_network(legs.where(F.col("kind") == _OPEN).select(*targets.columns), regions))
-            passed = leaving.select(*_SEARCH, "to_cell", "moves", "cost").limit(0)
-        leaving = first_per_group(leaving, [*_SEARCH, "to_cell", "moves"], ["cost", "entry_cell", "entry_moves"])
-        exits.append(stored(_unbeaten(leaving, passed, exact_length)))
-        passed = checkpoint(passed.union(exits[-1].select(*passed.columns)))
-        entries = exits[-1].withColumn("tile", target_tile)
-
-    for round_no, earlier in reversed(list(enumerate(exits))):
-        arrivals = _with_leg_before(arrivals, earlier.withColumn("round_no", F.lit(round_no + 1)))
+    entries = targets.select(*_SEARCH, tile).distinct().selectExpr(
+        "*", "from_cell AS to_cell", "0 AS moves", "0D AS cost"
+    )
+    legs = _search_regions(regions, entries, targets, exact_length, round_no=0)
+    arrivals, exits = _of_kind(legs, _ARRIVAL), [_of_kind(legs, _EXIT)]
+    if not exits[0].isEmpty():
+        targets = checkpoint(_in_one_network(_of_kind(legs, _OPEN).select(*PATH_KEY, "goal"), regions))
+    while not exits[-1].isEmpty():
+        best_so_far = targets.join(arrivals.select(*PATH_KEY, "cost"), PATH_KEY, "left")
+        legs = _search_regions(regions, exits[-1].select("*", tile), best_so_far, exact_length, round_no=len(exits))
+        preferred = ["cost", "round_no", "moves", F.reverse("via")]
+        arrivals = checkpoint(first_per_group(arrivals.union(_of_kind(legs, _ARRIVAL)), PATH_KEY, preferred))
+        exits.append(stored(_unbeaten(_of_kind(legs, _EXIT), reduce(DataFrame.union, exits), exact_length)))
+
+    for earlier in reversed(exits[:-1]):
+        arrivals = _with_leg_before(arrivals, earlier)
     inner = F.slice("via", 1, F.greatest(F.size("via") - 1, F.lit(0))).alias("via")
-    return stored(arrivals.select(*PATH_KEY, "cost", inner))
+    return arrivals.select(*PATH_KEY, "cost", inner)
 
 
-def _order() -> list[Column | str]:
-    return ["cost", "round_no", "moves", F.reverse("via")]
+def _of_kind(legs: DataFrame, kind: int) -> DataFrame:
+    return legs.where(F.col("kind") == kind)
 
 
 def _in_regions(edges: DataFrame, tile_bits: int) -> DataFrame:
@@ -101,22 +101,18 @@ def _in_regions(edges: DataFrame, tile_bits: int) -> DataFrame:
     margin = (1 << tile_bits) // 16
 
     def tiles_near(cell: Hex) -> Column:
-        corners = [Hex(cell.q + along_q, cell.r + along_r) for along_q in (-margin, margin) for along_r in (-margin, margin)]
-        return F.array(*(corner.tile(tile_bits) for corner in corners))
+        corners = product((cell.q - margin, cell.q + margin), (cell.r - margin, cell.r + margin))
+        return F.array(*(Hex(*corner).tile(tile_bits) for corner in corners))
 
-    located = edges.select("from_cell", "to_cell", "cost", *Hex.named("from_cell").aliased("from_"), *Hex.named("to_cell").aliased("to_"))
     return (
-        located.withColumns({f"{end}_tiles": tiles_near(Hex.columns(f"{end}_")) for end in ("from", "to")})
+        edges.select("*", *Hex.named("from_cell").aliased("from_"), *Hex.named("to_cell").aliased("to_"))
+        .withColumns({f"{end}_tiles": tiles_near(Hex.columns(f"{end}_")) for end in ("from", "to")})
         .withColumn("tile", F.explode(F.array_union("from_tiles", "to_tiles")))
         .withColumns({f"{end}_inside": F.array_contains(f"{end}_tiles", F.col("tile")) for end in ("from", "to")})
         .select("tile", "from_cell", "to_cell", "cost", "from_inside", "to_inside")
     )
 
 
-def _with_cost(targets: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return targets.join(arrivals.select(*PATH_KEY, "cost"), PATH_KEY, "left")
-
-
 def _in_one_network(targets: DataFrame, regions: DataFrame) -> DataFrame:
     """Drop the pairs that no number of moves limits and no road joins, since their searches would cover everything."""
     unlimited = F.col("n_moves") == ANY_LENGTH
@@ -132,6 +128,7 @@ def _in_one_network(targets: DataFrame, regions: DataFrame) -> DataFrame:
 
 def _unbeaten(exits: DataFrame, passed: DataFrame, exact_length: bool) -> DataFrame:
     """The exits that the same search has not already taken as cheaply and as early."""
+    exits = first_per_group(exits, [*_SEARCH, "to_cell", "moves"], ["cost", "entry_cell", "entry_moves"])
     same = [F.col(f"new.{name}") == F.col(f"old.{name}") for name in (*_SEARCH, "to_cell")]
     beaten = F.expr(f"old.cost <= new.cost AND old.moves {'=' if exact_length else '<='} new.moves")
     return exits.alias("new").join(passed.alias("old"), [*same, beaten], "left_anti")
@@ -141,10 +138,10 @@ def _with_leg_before(arrivals: DataFrame, exits: DataFrame) -> DataFrame:
     """Follow the parent pointers of one round's paths back through the exits that they began at."""
     before = exits.select(
         *_SEARCH,
-        "round_no",
+        (F.col("round_no") + 1).alias("round_no"),
         F.col("to_cell").alias("entry_cell"),
         F.col("moves").alias("entry_moves"),
-        F.struct((F.col("round_no") - 1).alias("round_no"), "entry_cell", "entry_moves", "via").alias("before"),
+        F.struct("round_no", "entry_cell", "entry_moves", "via").alias("before"),
     )
     pointer = ["round_no", "entry_cell", "entry_moves"]
     earlier = {name: F.coalesce(f"before.{name}", name) for name in pointer}
@@ -152,22 +149,28 @@ def _with_leg_before(arrivals: DataFrame, exits: DataFrame) -> DataFrame:
     return checkpoint(arrivals.join(before, [*_SEARCH, *pointer], "left").withColumns(earlier).drop("before"))
 
 
-def _search_regions(regions: DataFrame, entries: DataFrame, targets: DataFrame, exact_length: bool, at_home: bool) -> DataFrame:
-    listed = targets.groupBy(*_SEARCH).agg(F.collect_list(F.struct("to_cell", "n_moves", "cost")).alias("targets"))
-    searches = entries.groupBy("tile", *_SEARCH).agg(F.collect_list(F.struct("to_cell", "moves", "cost")).alias("entries"))
+def _search_regions(
+    regions: DataFrame, entries: DataFrame, targets: DataFrame, exact_length: bool, round_no: int
+) -> DataFrame:
+    """One round: the legs that lead on from ``entries`` through their regions."""
+
+    def listed(rows: DataFrame, keys: list[str], moves: str, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.collect_list(F.struct("to_cell", moves, "cost")).alias(name))
 
     def search_region(searches: pa.Table, edges: pa.Table) -> pa.Table:
         searches = searches.to_pylist()
-        region = _Region(edges, {end["to_cell"] for search in searches for end in search["entries"] + search["targets"]})
+        region = _Region(edges, {end["to_cell"] for one in searches for end in one["entries"] + one["targets"]})
         legs = [
             {"from_cell": search["from_cell"], "goal": search["goal"], **leg}
             for search in searches
-            for leg in region.search(search["entries"], search["targets"], exact_length, at_home)
+            for leg in region.search(search["entries"], search["targets"], exact_length, at_home=round_no == 0)
         ]
         return pa.Table.from_pylist(legs, _LEG)
 
-    lots = cogroup_in_lots(searches.join(listed, _SEARCH).withColumn("tiles", F.array("tile")), regions, _SEARCH, _SEARCHES_PER_TASK)
-    return lots.applyInArrow(search_region, from_arrow_schema(_LEG))
+    searches = listed(entries.withColumn("tiles", F.array("tile")), ["tiles", *_SEARCH], "moves", "entries")
+    searches = searches.join(listed(targets, _SEARCH, "n_moves", "targets"), _SEARCH)
+    lots = cogroup_in_lots(searches, regions, _SEARCH, _SEARCHES_PER_TASK)
+    return stored(lots.applyInArrow(search_region, from_arrow_schema(_LEG)).withColumn("round_no", F.lit(round_no)))
 
 
 class _Region:
@@ -181,7 +184,8 @@ class _Region:
         tails, self._heads = (np.array([self._node[name] for name in names], np.int64) for names in ends)
         self._offsets, self._costs = np.searchsorted(tails, np.arange(len(self._names) + 1)), edges["cost"].to_numpy()
         self._outside = np.ones(len(self._names), bool)
-        self._outside[tails[edges["from_inside"].to_numpy()]] = self._outside[self._heads[edges["to_inside"].to_numpy()]] = False
+        for end, nodes in (("from", tails), ("to", self._heads)):
+            self._outside[nodes[edges[f"{end}_inside"].to_numpy()]] = False
 
         self._entered, nodes = np.zeros(len(self._names), bool), np.flatnonzero(self._outside)
         while len(nodes):
@@ -194,7 +198,9 @@ class _Region:
         targets = np.array([self._node[target["to_cell"]] for target in wanted])
         limits = np.array([target["n_moves"] for target in wanted])
         best = np.array([math.inf if target["cost"] is None else target["cost"] for target in wanted])
-        waiting = {moves: list(some) for moves, some in groupby(sorted(entries, key=itemgetter("moves")), itemgetter("moves"))}
+        waiting = defaultdict(list)
+        for entry in entries:
+            waiting[entry["moves"]].append(entry)
         known, layers, arrived_after = np.full(len(self._names), math.inf), {}, np.full(len(targets), -1)
 
         nodes, costs, moves = np.empty(0, np.int64), np.empty(0), min(waiting)
@@ -214,7 +220,8 @@ class _Region:
             nodes, costs, moves = nodes[inside], costs[inside], moves + 1
 
         for target in np.flatnonzero(arrived_after >= 0):
-            yield {"kind": _ARRIVAL, "n_moves": limits[target], **self._leg(layers, targets[target], arrived_after[target])}
+            leg = self._leg(layers, targets[target], arrived_after[target])
+            yield {"kind": _ARRIVAL, "n_moves": limits[target], **leg}
         still_open = self._entered[targets] if at_home else np.ones(len(targets), bool)
         exits = [
             {"kind": _EXIT, **self._leg(layers, node, moves)}
@@ -232,12 +239,13 @@ class _Region:
         return np.arange(len(owners)) + (self._offsets[nodes + 1] - np.cumsum(degrees))[owners], owners
 
     def _one_move_on(self, nodes: np.ndarray, costs: np.ndarray, entries: list[dict]) -> tuple[np.ndarray, ...]:
-        """The ascending nodes one move away or just entered, each with its least cost and its parent, -1 for an entry."""
+        """The ascending nodes one move away or just entered, their least costs, and their parents or -1."""
         edges, owners = self._edges_from(nodes)
         reached, costs, parents = self._heads[edges], costs[owners] + self._costs[edges], nodes[owners]
         if entries:
             reached = np.append(reached, [self._node[entry["to_cell"]] for entry in entries])
-            costs, parents = np.append(costs, [entry["cost"] for entry in entries]), np.append(parents, [-1] * len(entries))
+            costs = np.append(costs, [entry["cost"] for entry in entries])
+            parents = np.append(parents, [-1] * len(entries))
         order = np.lexsort((costs, reached))
         cheapest = order[np.diff(reached[order], prepend=-1) > 0]
         return reached[cheapest], costs[cheapest], parents[cheapest]

@@ -95,7 +95,8 @@ class RandomOrder:
         *inner, (last_label, _) = ((label, end) for label, end in ends.items() if end > 0 or self.size == 0)
         last_ranks = [end - 1 for _, end in inner if end > 0]
         bucket = self._bucket(F.col("drawn"))
-        n_up_to = element_of(self._starts, bucket) + F.sum("count").over(Window.partitionBy(bucket).orderBy("drawn", "key"))
+        in_bucket = F.sum("count").over(Window.partitionBy(bucket).orderBy("drawn", "key"))
+        n_up_to = element_of(self._starts, bucket) + in_bucket
         borders = (
             self._draws.where(bucket.isin([bisect_right(self._starts, rank) - 1 for rank in last_ranks]))
             .groupBy("drawn", "key")

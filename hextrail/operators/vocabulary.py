@@ -144,8 +144,8 @@ class Vocabulary:
     def _inline_rows(self) -> list[Row] | None:
         """All rows with their tokens' hashes, or ``None`` if there are too many to hold."""
         rows = self.table.withColumn("token_hash", F.hash("token")).take(_MAX_INLINE_TOKENS + 1)
-        n_bytes = sum(len(row.token.encode()) + 16 for row in rows)
-        return rows if len(rows) <= _MAX_INLINE_TOKENS and n_bytes <= broadcast_budget(self.table.sparkSession) else None
+        fits = sum(len(row.token.encode()) + 16 for row in rows) <= broadcast_budget(self.table.sparkSession)
+        return rows if fits and len(rows) <= _MAX_INLINE_TOKENS else None
 
     @cached_property
     def _inline_buckets(self) -> Column:

@@ -86,11 +86,9 @@ def compare_model_kinds(spark: SparkSession, tables_dir: str) -> DataFrame:
     network, _ = fit_model(NetworkModel.kind, training, vocabulary, new_folder(spark, "training"))
     models = [ContextModel.fit(training), network, SavedEncoder.read(spark, tables_dir).checked_against(vocabulary)]
     masked = hide_id(examples.where(is_held_out("seq_id")), random_position(F.size("ids")))
-    logs = [
-        predict(model, around_mask(masked, model.max_len)).select(F.lit(model.kind).alias("kind"), "label_id", "pred_id")
-        for model in models
-    ]
-    return weighted_metrics(reduce(DataFrame.unionByName, logs), "kind").drop("n_failed")
+    logs = [predict(one, around_mask(masked, one.max_len)).withColumn("kind", F.lit(one.kind)) for one in models]
+    together = reduce(DataFrame.union, (log.select("kind", "label_id", "pred_id") for log in logs))
+    return weighted_metrics(together, "kind").drop("n_failed")
 
 
 def evaluate_span_filling(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,9 +66,10 @@ def _workspace_with_corpus(
         folder = f"{directory}/exports/{name}"
         return _exported(tables, "cell_sequences", folder, lambda rows, path: csv_files.write_csv(choose(rows), path))
 
-    vocabulary = _exported(
-        tables, "saved_vocab", f"{directory}/exports/vocabulary", lambda rows, path: write_vocab_json(Vocabulary(rows), path)
-    )
+    def write_vocabulary(rows: DataFrame, path: str) -> None:
+        write_vocab_json(Vocabulary(rows), path)
+
+    vocabulary = _exported(tables, "saved_vocab", f"{directory}/exports/vocabulary", write_vocabulary)
     if not with_holdout:
         return Workspace(spark, directory, sequences=export("corpus", lambda rows: rows), vocabulary=vocabulary)
     text = F.col("trajectory_sequence").alias("Trajectory_Sequence")
@@ -204,4 +205,6 @@ def report_training_loss(spark: SparkSession, tables_dir: str, output_dir: str |
         n_picked = sum(cycle["n_picked"] for cycle in tenth)
         total_loss = sum(cycle["n_picked"] * (cycle["train_loss"] or 0.0) for cycle in tenth)
         rows.append((tenth_no, n_seen, n_picked, total_loss / n_picked if n_picked else None, tenth[-1]["eval_loss"]))
-    return spark.createDataFrame(rows, "tenth_no int, n_seen bigint, n_picked bigint, train_loss double, eval_loss double")
+    return spark.createDataFrame(
+        rows, "tenth_no int, n_seen bigint, n_picked bigint, train_loss double, eval_loss double"
+    )

@@ -44,7 +44,8 @@ def read_vocab_json(spark: SparkSession, path: str) -> Vocabulary:
     entry = F.from_json(F.concat(F.lit("{"), member, F.lit("}")), "map<string, bigint>")
     braces = Observation()
     n_closing = F.count_if(F.col("value").rlike(r"\}\s*\z")).alias("n_closing")
-    pieces = pieces.withColumn("entry", entry).observe(braces, n_closing, F.count_if(F.isnull("entry")).alias("n_broken"))
+    n_broken = F.count_if(F.isnull("entry")).alias("n_broken")
+    pieces = pieces.withColumn("entry", entry).observe(braces, n_closing, n_broken)
     table = checkpoint(pieces.select(F.explode_outer("entry").alias("token", "token_id")))
     try:
         if braces.get["n_broken"]:

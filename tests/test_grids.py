@@ -93,7 +93,9 @@ def test_every_point_gets_a_world_cell_in_each_axis_order(spark, small_tables):
 
 
 def test_each_reading_is_validated_in_its_own_order(spark, tmp_path):
-    write_table(tmp_path, "trips", [(1, 1, None, None, "[[37.7759,-122.4179]]"), (2, 1, None, None, "[[-122.4179,37.7759]]")])
+    write_table(
+        tmp_path, "trips", [(1, 1, None, None, "[[37.7759,-122.4179]]"), (2, 1, None, None, "[[-122.4179,37.7759]]")]
+    )
     expected = [(1, 0, "latlon", "8928308280fffff"), (2, 0, "lonlat", "8928308280fffff")]
     assert sorted(assign_global_cells(spark, str(tmp_path)).collect()) == expected
     assert assign_global_cells(spark, str(tmp_path), "latlon").collect() == expected[:1]

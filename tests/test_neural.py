@@ -103,7 +103,9 @@ def test_the_weights_do_not_depend_on_cores_or_partitions(spark, awkward_tables,
     for cores in (1, 4, 16):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
         with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            results.append(_weights(train(network, examples.repartition(cores), vocabulary, recipe, f"{tmp_path}/{cores}")[0]))
+            results.append(
+                _weights(train(network, examples.repartition(cores), vocabulary, recipe, f"{tmp_path}/{cores}")[0])
+            )
     assert all(np.array_equal(weights, results[0]) for weights in results)
 
 
@@ -113,7 +115,9 @@ def test_many_shards_still_beat_the_previous_cell(spark, large_tables, tmp_path)
     model, _ = train(network, examples.where(~held_out), vocabulary, Recipe(n_shards=16), str(tmp_path))
     everywhere = examples.where(held_out).withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1))
     rows, ids = predict(model, everywhere).collect(), brute_force.encoded(large_tables)
-    previous_right = sum(row.mask_pos > 0 and len(set(ids[row.seq_id][row.mask_pos - 1 : row.mask_pos + 1])) == 1 for row in rows)
+    previous_right = sum(
+        row.mask_pos > 0 and len(set(ids[row.seq_id][row.mask_pos - 1 : row.mask_pos + 1])) == 1 for row in rows
+    )
     assert sum(row.pred_id == ids[row.seq_id][row.mask_pos] for row in rows) > previous_right
 
 
@@ -124,7 +128,9 @@ def test_the_loss_is_exact_also_for_a_network_too_large_to_broadcast(spark, awkw
     weights, total, n_picked = _weights(model).astype(float), 0.0, 0
     for ids, labels in (map(np.array, row) for row in corrupted.select("input_ids", "labels").collect()):
         if len(picked := np.flatnonzero(labels != IGNORED_LABEL)):
-            total += network.add_gradient(weights, weights.copy(), Batch(ids, np.array([0, len(ids)]), picked), labels[picked])
+            total += network.add_gradient(
+                weights, weights.copy(), Batch(ids, np.array([0, len(ids)]), picked), labels[picked]
+            )
             n_picked += len(picked)
     assert model.mean_loss(corrupted) == pytest.approx(total / n_picked)
     with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):

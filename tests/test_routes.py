@@ -44,7 +44,9 @@ def _search(spark, costs: dict[str, dict[str, float]], wanted: list[tuple], **op
 def rounds(monkeypatch) -> list:
     """Gains an entry for each Spark round of a search."""
     search_regions, seen = paths_module._search_regions, []
-    monkeypatch.setattr(paths_module, "_search_regions", lambda *given, **named: seen.append(1) or search_regions(*given, **named))
+    monkeypatch.setattr(
+        paths_module, "_search_regions", lambda *given, **named: seen.append(1) or search_regions(*given, **named)
+    )
     return seen
 
 
@@ -55,7 +57,7 @@ def _road(r: int, length: int) -> dict[str, dict[str, float]]:
 def test_a_long_road_costs_a_round_per_region_not_per_move(spark, rounds):
     (path,) = _search(spark, _road(0, 500), [("9_0_0", "9_500_0", ANY_LENGTH)])
     assert (path.cost, path.via) == (500, [f"9_{q}_0" for q in range(1, 500)])
-    assert len(rounds) <= 4
+    assert len(rounds) == 5, "a look at the target, the three regions, and a last exit that proves no gain"
 
 
 def test_an_unreachable_target_does_not_flood_the_graph(spark, rounds):
@@ -69,7 +71,10 @@ def test_an_unreachable_target_does_not_flood_the_graph(spark, rounds):
 def test_paths_are_cheapest_within_one_region_and_across_many(spark, tile_bits, exact_length):
     rng, cells = random.Random(5), [f"9_{q}_0" for q in range(9)]
     # Free cycles, a dead end, a cell that nothing leads to, and one that is not in the graph.
-    costs = {cell: {to: rng.choice([0.0, 0.5, 1.0, 4.0]) for to in rng.sample(cells[:7], 2)} for cell in [*cells[:6], cells[7]]}
+    costs = {
+        cell: {to: rng.choice([0.0, 0.5, 1.0, 4.0]) for to in rng.sample(cells[:7], 2)}
+        for cell in [*cells[:6], cells[7]]
+    }
     wanted = list(product(cells, cells, [1, 2, 4] if exact_length else [1, 2, ANY_LENGTH]))
     paths = _search(spark, costs, wanted, exact_length=exact_length, tile_bits=tile_bits)
 

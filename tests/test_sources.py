@@ -70,7 +70,9 @@ def test_finding_the_headers_reads_only_the_first_line_of_each_file(spark, tmp_p
         (tmp_path / f"{name}.csv").write_text(f"polyline,{name}\n" + "[],1\n" * 50_000)
     header_only = F.when(F.col("value").startswith("polyline"), F.col("value")).otherwise(F.raise_error("read on"))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        assert sorted(csv_files._of_first_lines(spark, str(tmp_path), header_only)) == [f"polyline,{name}" for name in "abc"]
+        assert sorted(csv_files._of_first_lines(spark, str(tmp_path), header_only)) == [
+            f"polyline,{name}" for name in "abc"
+        ]
 
 
 def test_a_token_may_hold_a_plain_comma(spark, tmp_path):

@@ -137,7 +137,9 @@ def _staying_share(sequences) -> float:
 
 def test_both_evaluations_beat_the_previous_cell(spark, large_tables):
     trips = [text.split(" ") for _, text in sql_rows(large_tables, CELLS_TO_SEQUENCE)]
-    for plan, sequences in ((stages.evaluate_model, brute_force.sequences(large_tables).values()), (stages.run_all_stages, trips)):
+    for plan, sequences in (
+        (stages.evaluate_model, brute_force.sequences(large_tables).values()), (stages.run_all_stages, trips)
+    ):
         report = plan(spark, large_tables).first()
         assert report.n_test >= 100 and report.accuracy > _staying_share(sequences)
 
@@ -183,7 +185,9 @@ def test_existing_files_are_used_where_they_lie(spark, tmp_path):
     }
     for name, text in given.values():
         (tmp_path / name).write_text(text)
-    workspace = Workspace(spark, str(tmp_path / "work"), **{what: str(tmp_path / name) for what, (name, _) in given.items()})
+    workspace = Workspace(
+        spark, str(tmp_path / "work"), **{what: str(tmp_path / name) for what, (name, _) in given.items()}
+    )
     figures = run("all", workspace)
     assert (figures["n_scored"], figures["accuracy"]) == (3, 1.0)
     with pytest.raises(ValueError, match="would overwrite"):
@@ -199,4 +203,6 @@ def test_every_text_of_the_holdout_file_gets_a_guess(spark, tables):
     texts = sql_rows(tables, "SELECT trajectory_sequence FROM cell_sequences WHERE seq_id % 20 = 0")
     kept = [b" ".join(text.encode().split()[:500]).decode() for (text,) in texts if text]
     assert Counter(row.kept_sequence for row in rows) == Counter(filter(None, kept))
-    assert all(row.label_id == ids.get(row.kept_sequence.split(" ")[row.mask_pos], 1) and row.pred_id >= 5 for row in rows)
+    assert all(
+        row.label_id == ids.get(row.kept_sequence.split(" ")[row.mask_pos], 1) and row.pred_id >= 5 for row in rows
+    )
