@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting in use by ``temporary_settings``: the caller's value, then that of each open block.
+_OVERRIDES: dict[tuple[SparkSession, str], list[str | None]] = {}
+_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -26,18 +31,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to what is started inside the block, and then put the caller's back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings to what is started inside the block, and then put the caller's back.
+
+    Blocks of several threads may overlap. The caller's value returns when the last of them ends.
+    """
+    with _LOCK:
+        for name, value in settings.items():
+            _OVERRIDES.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _LOCK:
+            for name in settings:
+                values = _OVERRIDES.pop((spark, name))[:-1]
+                if len(values) > 1:
+                    _OVERRIDES[spark, name] = values
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,6 +1,7 @@
 """Exchange files, stored tables and scratch space. The files here are made up, some broken on purpose."""
 
 import json
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -155,6 +156,15 @@ def test_an_edition_counts_once_finished_and_only_own_ones_are_pruned(spark, tmp
     assert sorted(json.loads(path.read_text()) for path in tmp_path.glob("*/value.json")) == [0, 2, 3]
 
 
+def test_overlapping_temporary_settings_hold_until_the_last_ends(spark):
+    name = "spark.sql.files.openCostInBytes"
+    with ExitStack() as second:
+        with temporary_settings(spark, {name: "7"}):
+            second.enter_context(temporary_settings(spark, {name: "7"}))
+        assert spark.conf.get(name) == "7"
+    assert spark.conf.get(name, None) is None
+
+
 def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster(spark):
     assert spark.conf.get("spark.checkpoint.dir") in shared_folder(spark)
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
