@@ -45,7 +45,7 @@ def split_dataset(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Split the corpus at random into exactly 95% train, 4% eval and 1% test, and store it by split."""
     folder = output_dir or new_folder(spark, "splits")
     labelled, sizes = assign_splits(corpus(spark, tables_dir).where(has_tokens("trajectory_sequence")))
-    written = write_splits(labelled, f"{folder}/splits")
+    written = write_splits(labelled, sizes, f"{folder}/splits")
     files.write_json(spark, f"{folder}/split_sizes.json", sizes._asdict())
     n_tokens = F.size(tokens_of("trajectory_sequence")).alias("n_tokens")
     return written.select(F.col("seq_id").cast("bigint"), "split_name", n_tokens)

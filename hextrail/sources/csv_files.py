@@ -4,7 +4,7 @@ import csv
 import json
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from urllib.parse import unquote
 
@@ -25,6 +25,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SEQUENCE = "trajectory_sequence"
+_PICTURE_OF = {"\n": "\N{SYMBOL FOR LINE FEED}", "\r": "\N{SYMBOL FOR CARRIAGE RETURN}"}
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _ONLY_CSV = {"pathGlobFilter": "*.csv"}
 _ONE_TASK_PER_FILE = {
@@ -39,11 +41,11 @@ _READ_OPTIONS = {**_DIALECT, **_ONLY_CSV, "nullValue": "\0"}
 def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
     """Write a folder of headed CSV parts, and return the rows as they are in those.
 
-    Line breaks inside a value become tabs. Both are plain white space in polylines and sequences,
-    and files with one record per line can be split between tasks.
+    Files with one record per line can be split between tasks. So a sequence's line breaks are written as
+    their control pictures, which reading turns back. In other columns, such as polylines, they become tabs.
     """
     on_one_line = {
-        name: F.replace(F.replace(name, F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
+        name: _replaced(name, _PICTURE_OF if name.lower() == _SEQUENCE else dict.fromkeys(_PICTURE_OF, "\t"))
         for name, kind in rows.dtypes
         if kind == "string"
     }
@@ -53,7 +55,15 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> Data
 
 def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """CSV files whose columns are known to be those of ``schema``, in that order."""
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    rows = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    line_break_of = {picture: line_break for line_break, picture in _PICTURE_OF.items()}
+    return rows.withColumns(
+        {name: _replaced(name, line_break_of) for name in rows.columns if name.lower() == _SEQUENCE}
+    )
+
+
+def _replaced(column: str, replacements: Mapping[str, str]) -> Column:
+    return reduce(lambda text, old: F.replace(text, F.lit(old), F.lit(replacements[old])), replacements, F.col(column))
 
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -66,7 +76,7 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_sequences_csv(spark: SparkSession, path: str) -> DataFrame:
     """``trajectory_sequence`` from a CSV file or folder, with ``seq_id`` and ``trip_id`` if there."""
     path = files.require(spark, path, "sequence files")
-    return read_csv(spark, path, "trajectory_sequence", ["seq_id", "trip_id"])
+    return read_csv(spark, path, _SEQUENCE, ["seq_id", "trip_id"])
 
 
 def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:

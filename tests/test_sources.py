@@ -46,8 +46,8 @@ def test_sequence_parts_are_read_with_their_repeats_and_other_files_skipped(spar
 
 
 def test_a_line_break_in_a_value_does_not_make_a_new_row(spark, tmp_path):
-    rows = spark.createDataFrame([(1, "a\r\nb c")], "seq_id bigint, trajectory_sequence string")
-    assert as_tuples(write_csv(rows, str(tmp_path / "out"))) == [(1, "a\t\tb c")]
+    rows = spark.createDataFrame([("[\n]", "a\r\nb c")], "polyline string, trajectory_sequence string")
+    assert as_tuples(write_csv(rows, str(tmp_path / "out"))) == [("[\t]", "a\r\nb c")]
 
 
 def test_files_that_span_many_tasks_keep_their_header_and_line_numbers(spark, tmp_path):
