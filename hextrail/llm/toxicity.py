@@ -154,20 +154,20 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, max_te
     table = sample.select("doc_id", "grade", term_nos("text").alias("term_nos")).toArrow().sort_by("doc_id")
     held = table["term_nos"].combine_chunks()
     rows, found = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
-    # A word and its stems often mark the very same examples. Only the most specific stays, so a word counts once.
+    # A word and its stems often mark the very same examples. Only the longest stem stays, so a word counts once.
     marks = np.bincount(found, np.random.default_rng(0).random(len(table))[rows], len(terms))
     stays = np.isin(found, np.unique(marks, return_index=True)[1])
     return _Examples(terms, rows[stays], found[stays], table["grade"].to_numpy())
 
 
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic more often than by chance: by z-score, and words before their stems."""
+    """The terms whose documents are toxic more often than by chance: by z-score, and the longest stems first."""
     flagged = sample.select("text", (F.col("grade") > 0).cast("int").alias("toxic"))
     share = flagged.agg(F.avg("toxic")).first()[0] or 0.0
     excess = (F.sum("n_toxic") - share * F.sum("n")) / F.sqrt(F.sum("n"))
     counts = flagged.mapInArrow(_count_terms, "term string, n bigint, n_toxic bigint")
     scored = counts.where(F.length("term") <= _LONGEST_TERM).groupBy("term").agg(excess.alias("excess"))
-    ranked = scored.where("excess > 0").orderBy(F.desc("excess"), F.rtrim("term", F.lit("*")).desc(), "term")
+    ranked = scored.where("excess > 0").orderBy(F.desc("excess"), ~F.col("term").endswith("*"), F.desc("term"))
     return [row.term for row in ranked.limit(max_terms).collect()]
 
 

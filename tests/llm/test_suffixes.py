@@ -39,7 +39,7 @@ def test_every_window_is_in_one_stretch_and_equal_windows_share_a_key(texts, rea
     texts = [text.ljust(20) for text in texts]
     stretches = find_stretches([np.frombuffer(text, np.uint8) for text in texts], 20, reach)
     windows = [
-        (no, start, key) for no, first, n, key in zip(*stretches, strict=True) for start in range(first, first + n)
+        (no, start, key) for no, first, n, key, _ in zip(*stretches, strict=True) for start in range(first, first + n)
     ]
     assert [window[:2] for window in windows] == [
         (no, start) for no, text in enumerate(texts) for start in range(len(text) - 19)
