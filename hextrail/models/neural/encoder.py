@@ -64,7 +64,8 @@ class SavedEncoder:
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
         """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""
         width = self._matrices["P"].shape[1]
-        return Scorer(self._tokens, self._tokens.count(), width, partial(_states, self._matrices)).rank(masked, k)
+        tokens = self._tokens.select("token_id", F.col("embedding").cast("array<double>"), F.col("bias").cast("double"))
+        return Scorer(tokens, tokens.count(), width, partial(_states, self._matrices)).rank(masked, k)
 
 
 def _read_matrices(matrices: DataFrame, n_positions: int) -> Matrices:

@@ -73,18 +73,18 @@ class WindowNetwork:
         (dense, tokens), (of_dense, of_tokens) = (np.split(rows, [self.n_dense_rows]) for rows in (weights, gradient))
         windows = self._windows(batch)
         inputs, hidden, mixed, states = self._activations(dense, tokens[windows, :-1])
-        errors = softmax(states @ tokens[:, :-1].T + tokens[:, -1])
+        with_bias = np.column_stack([states, np.ones_like(states[:, 0])])
+        errors = softmax(with_bias @ tokens.T)
         at_labels = np.arange(len(labels)), labels
         loss = -np.log(errors[at_labels]).sum()
         errors[at_labels] -= 1
-        of_tokens[:, :-1] += errors.T @ states
-        of_tokens[:, -1] += errors.sum(axis=0)
+        of_tokens += errors.T @ with_bias
+        layers, of_layers = self._layers(dense), self._layers(of_dense)
 
         def back(layer_no: int, given: np.ndarray, of_output: np.ndarray) -> np.ndarray:
-            of_layer = self._layers(of_dense)[layer_no]
-            of_layer[:-1] += given.T @ of_output
-            of_layer[-1] += of_output.sum(axis=0)
-            return of_output @ self._layers(dense)[layer_no][:-1].T
+            of_layers[layer_no][:-1] += given.T @ of_output
+            of_layers[layer_no][-1] += of_output.sum(axis=0)
+            return of_output @ layers[layer_no][:-1].T
 
         of_mixed = back(2, mixed, errors @ tokens[:, :-1])
         of_inputs = of_mixed + back(0, inputs, back(1, hidden, of_mixed) * (hidden > 0))

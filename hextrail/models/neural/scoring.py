@@ -51,7 +51,10 @@ class _OutputLayer(NamedTuple):
 
 
 class Scorer:
-    """``tokens`` has ``token_id``, ``embedding`` and ``bias``; ``states`` maps embeddings and a batch to its states."""
+    """``tokens`` has ``token_id``, ``embedding`` and ``bias``, in the precision to compute in.
+
+    ``states`` maps embeddings and a batch to the states of its targets.
+    """
 
     def __init__(self, tokens: DataFrame, n_tokens: int, width: int, states: Callable[[np.ndarray, Batch], np.ndarray]):
         self._tokens, self._states = tokens, states
@@ -116,8 +119,8 @@ class Scorer:
         def find_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in in_batches(batches, 1):
                 own_ids = np.union1d(np.arange(FIRST_CELL_ID), flatten(row["ids"])[0])
-                found = states(as_matrix(row["embeddings"].flatten()).astype(np.float64), _batch(row, own_ids))
-                yield _each_mask(row.drop_columns("embeddings")).append_column("state", as_lists(found))
+                found = states(as_matrix(row["embeddings"].flatten()), _batch(row, own_ids))
+                yield _each_mask(row.drop_columns("embeddings")).append_column("state", as_lists(found.astype(float)))
 
         rows = masked.join(embedded.hint("merge"), key)
         return rows.mapInArrow(find_states, _mask_schema(masked, "label bigint, state array<double>"))
@@ -174,8 +177,8 @@ def _each_mask(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 def _broadcast_layer(tokens: DataFrame) -> Broadcast:
     table = tokens.toArrow().sort_by("token_id")
-    weights = (as_matrix(table["embedding"]).astype(np.float64), table["bias"].to_numpy().astype(np.float64))
-    return tokens.sparkSession.sparkContext.broadcast((table["token_id"].to_numpy(), *weights))
+    layer = table["token_id"].to_numpy(), as_matrix(table["embedding"]), table["bias"].to_numpy()
+    return tokens.sparkSession.sparkContext.broadcast(layer)
 
 
 def _rank_stored_states(states: DataFrame, shared_layer: Broadcast, k: int, schema: StructType) -> DataFrame:

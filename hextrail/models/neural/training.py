@@ -29,6 +29,7 @@ from hextrail.operators.masking import IGNORED_LABEL, corrupt
 from hextrail.operators.ranking import RandomOrder
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import checkpoint, stored
+from hextrail.session import shuffle_partitions
 from hextrail.sources import files
 
 _LOG = logging.getLogger(__name__)
@@ -37,9 +38,7 @@ _SAVES_KEPT = 2
 _MAX_GRADIENT_NORM = 1.0
 _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
 _LOGITS_AT_ONCE = 1 << 23
-# Shards are hashed to tasks, and with this many to spare they seldom share one.
-_TASKS_PER_SHARD = 4
-_VERSIONS_SCHEMA = f"{WEIGHTS_SCHEMA}, shard bigint, n_sequences bigint, n_picked bigint, loss double"
+_VERSIONS_SCHEMA = f"{WEIGHTS_SCHEMA}, shard int, n_sequences bigint, n_picked bigint, loss double"
 
 
 @dataclass(frozen=True)
@@ -130,10 +129,9 @@ def train(
 def _dealt(examples: DataFrame, n_parts: int, recipe: Recipe) -> DataFrame:
     """Add ``part``, the cycle within each epoch, and ``shard``, in exact shares. Each cycle reads only its own rows."""
     order = RandomOrder(examples, draw(recipe.seed, "part", "seq_id"), "seq_id")
-    dealt = examples.withColumn("rank", order.rank()).selectExpr(
-        "seq_id", "ids", f"((rank + 1) * {n_parts} - 1) div {order.size} AS part", f"rank % {recipe.n_shards} AS shard"
-    )
-    return stored(dealt.hint("rebalance", "part"), partition_by="part")
+    part, shard = f"((rank + 1) * {n_parts} - 1) div {order.size} AS part", f"int(rank % {recipe.n_shards}) AS shard"
+    dealt = examples.withColumn("rank", order.rank()).selectExpr("seq_id", "ids", part, shard)
+    return stored(dealt.repartition(shuffle_partitions(examples.sparkSession), "part", "shard"), partition_by="part")
 
 
 def _run_cycle(
@@ -150,7 +148,7 @@ def _run_cycle(
     )
 
     def by_shard(rows: DataFrame):
-        return rows.repartition(_TASKS_PER_SHARD * recipe.n_shards, "shard").groupBy("shard")
+        return rows.repartitionById(recipe.n_shards, "shard").groupBy("shard")
 
     def train_shard(examples: pa.Table, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("row_no")
@@ -193,7 +191,7 @@ def _take_steps(
     The moments start from nothing in each cycle, so the first steps are too noisy to take in full. The
     mean is therefore left biased towards 0, which serves as a short warm-up.
     """
-    gradient, mean, square = np.zeros((3, *weights.shape), weights.dtype)
+    gradient, mean, square, change = np.zeros((4, *weights.shape), weights.dtype)
     n_picked, loss, n_steps = 0, 0.0, math.ceil(len(examples) / batch_size)
     for step, rows in enumerate(in_batches(examples.to_batches(), batch_size)):
         (ids, offsets), (labels, _) = flatten(rows["input_ids"]), flatten(rows["labels"])
@@ -205,10 +203,17 @@ def _take_steps(
         for some in np.array_split(targets, min(len(targets), n_passes)):
             loss += network.add_gradient(weights, gradient, Batch(ids, offsets, some), labels[some])
         n_picked += len(targets)
-        gradient /= max(len(targets), math.sqrt(np.square(gradient).sum()) / _MAX_GRADIENT_NORM)
-        mean += (1 - _MEAN_DECAY) * (gradient - mean)
-        square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-        rate = float(np.interp(step, [0, n_steps], rates)) * math.sqrt(1 - _SQUARE_DECAY ** (step + 1))
-        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+        # These arrays are large, so every operation is in place. The moments are kept as decayed sums.
+        gradient /= max(len(targets), math.sqrt(np.square(gradient, out=change).sum()) / _MAX_GRADIENT_NORM)
+        mean *= _MEAN_DECAY
+        mean += gradient
+        square *= _SQUARE_DECAY
+        square += np.square(gradient, out=change)
+        np.sqrt(square, out=change)
+        change += 1e-7
+        np.divide(mean, change, out=change)
+        n_squares = (1 - _SQUARE_DECAY ** (step + 1)) / (1 - _SQUARE_DECAY)
+        change *= float(np.interp(step, [0, n_steps], rates)) * (1 - _MEAN_DECAY) * math.sqrt(n_squares)
+        weights -= change
         gradient.fill(0)
     return n_picked, loss
