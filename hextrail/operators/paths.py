@@ -97,8 +97,8 @@ def _of_kind(legs: DataFrame, kind: int) -> DataFrame:
 
 
 def _in_regions(edges: DataFrame, tile_bits: int) -> DataFrame:
-    """Each edge once for every region that holds one of its ends. A region is a tile and a sixteenth more all round."""
-    margin = (1 << tile_bits) // 16
+    """Each edge once for every region that holds one of its ends. A region is a tile and a quarter more all round."""
+    margin = (1 << tile_bits) // 4
 
     def tiles_near(cell: Hex) -> Column:
         corners = product((cell.q - margin, cell.q + margin), (cell.r - margin, cell.r + margin))
