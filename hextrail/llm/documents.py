@@ -30,8 +30,9 @@ def row_key() -> Column:
     """What a document is found by again: its id, and a hash of its text for ids that are null or used twice.
 
     Structs with a null field are equal to each other, so a plain join on this key loses no row.
+    It has the type that it would have after being stored, or a join with stored keys would shuffle again.
     """
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:

@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hextrail.llm import exact_dedup, plans, plans_sql
+from hextrail.llm.documents import one_row_each, row_key
 from hextrail.llm.exact_dedup import drop_copies, find_copies
+from hextrail.scratch import stored
+from hextrail.session import temporary_settings
 from tests.llm.corpora import ODD_DOCUMENTS, Document, frame, lowered, run_sql
 from tests.support import as_tuples, assert_same_rows
 
@@ -51,5 +54,12 @@ def test_runs_are_merged_by_sorting_in_as_many_levels_as_the_tree_has(spark):
     assert merged.select("keeper.key.doc_id", "group_size").collect() == [(0, 90)]
 
 
+def test_picking_the_kept_rows_shuffles_each_side_once(spark, small_tables):
+    documents = plans.read_table(spark, small_tables)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picked = one_row_each(documents, stored(documents.select(row_key().alias("key"))))
+        assert picked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_the_report_matches_its_sql(spark, city_tables):
     assert_same_rows(plans.exact_copies(spark, city_tables), as_tuples(run_sql(city_tables, plans_sql.EXACT_COPIES)))
