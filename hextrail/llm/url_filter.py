@@ -1,12 +1,13 @@
 """Allowing or blocking URLs: by explicit rules where one fits, and else by a learned model of how they are spelled."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple, Self
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +28,14 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Logistic regression on the hashed character 3- to 5-grams of host and path."""
+    """Logistic regression on the hashed character 3- to 5-grams of host and path.
 
-    regression: LogisticRegressionModel | None
-    block_share: float
+    Only the numbers of MLlib's fit are kept. Its model object holds on to the session, which cannot
+    always be sent to tasks.
+    """
+
+    weights: tuple[float, ...]
+    intercept: float
 
     @classmethod
     def fit(
@@ -45,18 +50,21 @@ class UrlModel:
         examples = checkpoint(examples.orderBy(F.xxhash64("url"), "url", "label").limit(max_examples))
         share = examples.agg(F.avg("label")).first()[0] or 0.0
         if share in (0, 1):
-            return cls(None, share)
+            return cls((0.0,), math.inf if share else -math.inf)
         weight = F.when(F.col("label") == 1, 1 - share).otherwise(share).alias("weight")
         regression = LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=30)
-        featured = _with_features(examples.select(*_host_and_path(), "label", weight), n_features)
-        return cls(regression.fit(featured), share)
+        described = examples.select(*_host_and_path(), "label", weight).withColumn("grams", _gram_hashes())
+        hashing = HashingTF(numFeatures=n_features, binary=True, inputCol="grams", outputCol="features")
+        fitted = regression.fit(hashing.transform(described))
+        return cls(tuple(fitted.coefficients.toArray().tolist()), fitted.intercept)
 
     def score(self, urls: DataFrame) -> DataFrame:
         """Add ``block_probability`` to rows with ``host`` and ``path``."""
-        if self.regression is None:
-            return urls.withColumn("block_probability", F.lit(self.block_share))
-        scored = self.regression.transform(_with_features(urls, self.regression.numFeatures))
-        return scored.select(*urls.columns, vector_to_array("probability")[1].alias("block_probability"))
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<double>")
+        # For an integer term, this is the feature that ``HashingTF`` chooses.
+        features = F.array_distinct(F.transform(_gram_hashes(), lambda gram: F.pmod(F.hash(gram), len(self.weights))))
+        margin = F.aggregate(features, F.lit(self.intercept), lambda total, feature: total + weights[feature])
+        return urls.withColumn("block_probability", 1 / (1 + F.exp(-margin)))
 
 
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), threshold: float = 0.5) -> DataFrame:
@@ -89,13 +97,12 @@ def _host_and_path() -> list[Column]:
     return [lower_ascii(host).alias("host"), path.alias("path")]
 
 
-def _with_features(urls: DataFrame, n_features: int) -> DataFrame:
-    with_grams = urls.withColumn("grams", F.concat(_grams("host"), _grams("path")))
-    return HashingTF(numFeatures=n_features, binary=True, inputCol="grams", outputCol="features").transform(with_grams)
+def _gram_hashes() -> Column:
+    """The character n-grams of host and path, with marks at their ends, each hashed with the name of its part."""
 
+    def of_part(part: str) -> Column:
+        marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
+        grams = (F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))")) for length in _GRAM_LENGTHS)
+        return F.transform(F.concat(*grams), lambda gram: F.hash(F.lit(part), gram))
 
-def _grams(part: str) -> Column:
-    """The character n-grams of a part with marks at its ends, each tagged with the part's name."""
-    marked = F.concat(F.lit("^"), F.lower(part), F.lit("$"))
-    grams = F.concat(*(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{length}}}))")) for length in _GRAM_LENGTHS))
-    return F.transform(grams, lambda gram: F.concat(F.lit(part), gram))
+    return F.concat(of_part("host"), of_part("path"))

@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from hextrail.llm.url_filter import Rule, UrlModel, judge_urls
 from tests.llm.corpora import frame, prose
@@ -35,6 +37,11 @@ def test_unseen_urls_are_judged_by_their_spelling(spark, model):
     assert sum((row.verdict == "block") == blocked[row.page_id] for row in rows) >= 297
 
 
+def test_a_session_that_has_observed_a_query_can_still_score(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert judge_urls(frame(spark, [(1, "http://casino.example.org/page/1")], PAGES), model).first().verdict == "block"
+
+
 def test_the_longest_rule_decides_and_odd_urls_go_to_the_model(spark, model):
     long_path = "/news" * 20_000
     cases = [
