@@ -16,8 +16,7 @@ def write_splits(sequences: DataFrame, sizes: SplitSizes, folder: str) -> DataFr
     ``seq_id`` is stored as text, since sequences that came without one have a digest for it.
     """
     spark = sequences.sparkSession
-    trip_id = F.col("trip_id") if "trip_id" in sequences.columns else F.lit(None)
-    ids = F.col("seq_id").cast("string"), trip_id.cast("string").alias("trip_id")
+    ids = [F.col(name).cast("string") for name in ("seq_id", "trip_id") if name in sequences.columns]
     with files.Editions(spark, folder).new() as path:
         rows = stored(sequences.select(*ids, "trajectory_sequence", "split_name"), path, partition_by="split_name")
         files.write_json(spark, f"{path}/_sizes.json", sizes._asdict())
