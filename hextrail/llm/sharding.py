@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hextrail.functions.arrays import computed_together
 from hextrail.functions.columns import columns_of, unused_name
 from hextrail.operators.ranking import number_in_order, total_before
 from hextrail.scratch import stored
@@ -55,6 +56,8 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 250_000) -
 def with_hilbert_index(rows: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
     """Replace integer coordinates of ``bits`` bits by their ``curve_index`` (Skilling, 2004)."""
     first = axes[0]
+    # Without this, Catalyst would inline constant coordinates into every turn, doubling the plan each time.
+    rows = rows.select(*columns_of(rows.drop(*axes)), computed_together(*axes))
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1
         for axis in axes:

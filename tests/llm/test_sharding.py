@@ -34,11 +34,17 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, axes, bits):
 )
 def test_odd_rows_are_all_placed(spark, rows, n_shards):
     documents = frame(spark, rows).withColumns({"n_chars": F.length("text"), "lang": F.lit(None).cast("string")})
-    placed = assign_shards(documents.withColumn("shard", F.lit("stale")), ["n_chars", "lang", "rank"], n_shards, bits=4)
+    placed = assign_shards(documents.withColumn("shard", F.lit("stale")), ["n_chars", "lang", "rank"], n_shards)
     assert_even_runs_of_the_curve(placed.collect(), n_shards)
     assert_same_rows(placed.drop("curve_index", "shard", "slot"), documents)
 
 
+def test_rows_without_any_metadata_are_dealt_by_id(spark):
+    rows = spark.range(16).selectExpr("id AS doc_id", "string(null) AS lang", "int(null) AS size", "date(null) AS day")
+    placed = assign_shards(rows, ["lang", "size", "day"], 8).select("doc_id", "shard", "slot")
+    assert sorted(placed.collect()) == [(key, *divmod(key, 2)) for key in range(16)]
+
+
 def test_a_filter_on_either_dimension_can_skip_most_files(spark, tmp_path):
     is_hot = F.col("id") % 3 == 0
     rows = spark.range(6400).select(
