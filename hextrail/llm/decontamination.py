@@ -2,11 +2,13 @@
 
 Each task cuts its documents into shards of a few megabytes and sorts each shard's word suffixes. Every
 suffix of every benchmark item is then binary-searched in every shard, for as many words as it matches.
-The corpus is never shuffled. A benchmark of any size is handled in blocks, one pass for each.
+The search never shuffles or copies the corpus. A benchmark of any size is handled in blocks, one scan for
+each. The first block is judged in the documents' own rows; of the others, only the hits are stored and joined.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.broadcasts import broadcast_budget, once_per_worker
+from hextrail.functions.arrays import computed_once
+from hextrail.functions.columns import columns_of, unused_name
 from hextrail.llm import buffers
-from hextrail.llm.documents import doc_id, text_bytes
+from hextrail.llm.documents import row_key, text_bytes
 from hextrail.llm.suffixes import WordSuffixArray
+from hextrail.operators.joins import lookup_side
 from hextrail.operators.ranking import total_before
 from hextrail.scratch import stored
 
@@ -42,11 +47,13 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     With an empty benchmark nothing is quoted.
     """
     first, *others = _searches(benchmark, window)
-    rows = documents.select(doc_id(), "text", F.array(first).alias("found"))
-    for search in others:
-        rows = stored(rows).withColumn("found", F.array_append("found", search))
+    rows = documents.select(row_key().alias("key"), F.array(first).alias("found"))
+    if others:
+        later = _hits(documents, others).groupBy("key").agg(F.collect_list("hit").alias("later"))
+        found = F.concat("found", F.coalesce("later", F.array()))
+        rows = rows.join(lookup_side(later), "key", "left").withColumn("found", found)
     return rows.select(
-        "doc_id",
+        "key.doc_id",
         F.col("found.n_words")[0].alias("n_words"),
         _merged(F.flatten("found.spans")).alias("spans"),
         F.array_max("found.longest_match").alias("longest_match"),
@@ -56,9 +63,19 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_overlaps`` finds no span."""
-    for block, search in enumerate(_searches(benchmark, window)):
-        documents = (stored(documents) if block else documents).where(search["longest_match"] == 0)
-    return documents
+    first, *others = _searches(benchmark, window)
+    clean = documents.where(first["longest_match"] == 0)
+    if not others:
+        return clean
+    key = unused_name(documents, "key")
+    quoting = lookup_side(_hits(documents, others).select(F.col("key").alias(key)).distinct())
+    return clean.withColumn(key, row_key()).join(quoting, key, "left_anti").select(*columns_of(documents))
+
+
+def _hits(documents: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """A document's ``key`` and its overlap as ``hit``, once for each search that finds a span in it."""
+    scans = (documents.select(row_key().alias("key"), computed_once(search).alias("hit")) for search in searches)
+    return reduce(DataFrame.union, (stored(scan.where("hit.longest_match > 0").distinct()) for scan in scans))
 
 
 def _merged(spans: Column) -> Column:

@@ -6,8 +6,9 @@ from os.path import commonprefix
 import pytest
 
 from hextrail.broadcasts import BROADCAST_BYTES_SETTING
-from hextrail.llm import plans, plans_sql
+from hextrail.llm import decontamination, plans, plans_sql
 from hextrail.llm.decontamination import drop_contaminated, find_overlaps
+from hextrail.scratch import stored
 from hextrail.session import temporary_settings
 from tests.llm.corpora import ODD_DOCUMENTS, Document, frame, many_small_tasks, prose, run_sql, words_of
 from tests.support import as_tuples, assert_same_rows
@@ -74,6 +75,14 @@ def test_dense_overlaps_match_brute_force(spark, budget):
         check(spark, rows, items, 6)
 
 
+def test_a_benchmark_of_several_blocks_takes_odd_rows_and_stores_no_texts(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(decontamination, "stored", lambda rows: written.append(rows.columns) or stored(rows))
+    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "700"}):
+        check(spark, ODD_DOCUMENTS + ODD_DOCUMENTS[3:12], ODD_ITEMS, 10)
+    assert written and all(columns == ["key", "hit"] for columns in written)
+
+
 def test_the_report_matches_its_sql(spark, city_tables):
     expected = run_sql(city_tables, plans_sql.BENCHMARK_OVERLAP)
     assert any(expected["contaminated"].to_pylist())
