@@ -7,7 +7,8 @@ for one text, however many copies it has.
 
 The tree is climbed twice. Bare digests show which rows may have a copy at all. Only those climb again
 with their text, and merge, at every level, only where the texts are equal byte for byte. So the result
-does not rest on the digest, and the texts of unique documents never enter the tree.
+does not rest on the digest, and the texts of unique documents never enter the tree. A group then finds
+its members by digest, and by text only where the second climb showed that a digest has several texts.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.llm.documents import lower_ascii, one_row_each, row_key, whole_text
-from hextrail.operators.joins import lookup_side, salted_join
+from hextrail.operators.joins import Lookup, lookup_side, salted_join
 from hextrail.operators.ranking import partition_of
 from hextrail.scratch import stored
 
@@ -48,16 +49,15 @@ def find_copies(
     normalised = normalise(whole_text())
 
     entries = _as_runs(texts.select("key", digest(normalised).alias("digest")))
-    repeated = _merge_runs(entries, ["digest"], keep, fan_in).where("group_size > 1").drop("keeper")
-    entries = stored(salted_join(entries, repeated, ["digest"], ["row_no"], "left"))
+    counted = _merge_runs(entries, ["digest"], keep, fan_in).select("digest", F.col("group_size").alias("n_alike"))
+    entries = stored(salted_join(entries, counted.where("n_alike > 1"), ["digest"], ["row_no"], "left"))
 
-    suspects = lookup_side(entries.where("group_size > 1").select("key", "digest").distinct())
-    witnessed = _as_runs(texts.join(suspects, "key").select("key", "digest", normalised.alias("text")))
-    groups = _merge_runs(witnessed, ["digest", "text"], keep, fan_in)
+    suspects = lookup_side(entries.where("n_alike > 1").drop("row_no").distinct())
+    witnessed = _as_runs(texts.join(suspects, "key").withColumn("text", normalised))
 
     columns = ["key", "row_no", "digest", "keeper", "group_size"]
-    alone = entries.where("group_size IS NULL").withColumns(_own_group(keep)).select(*columns)
-    grouped = salted_join(witnessed, groups, ["digest", "text"], ["row_no"]).select(*columns)
+    alone = entries.where("n_alike IS NULL").withColumns(_own_group(keep)).select(*columns)
+    grouped = _with_verified_group(witnessed, keep, fan_in).select(*columns)
     kept = (F.col("row_no") == F.col("keeper.row_no")).alias("kept")
     keep_id = F.col("keeper.key.doc_id").alias("keep_id")
     return alone.union(grouped).select("key.doc_id", keep_id, "group_size", kept, "digest", "key")
@@ -73,6 +73,20 @@ def _as_runs(entries: DataFrame) -> DataFrame:
     return stored(entries.withColumn("row_no", F.monotonically_increasing_id()))
 
 
+def _with_verified_group(witnessed: DataFrame, keep: str, fan_in: int) -> DataFrame:
+    """Replace the ``text`` of entries, of which ``n_alike`` share a digest, by its ``keeper`` and ``group_size``."""
+    groups = _merge_runs(witnessed, ["digest", "n_alike", "text"], keep, fan_in)
+    collides = F.col("group_size") < F.col("n_alike")
+    groups = stored(groups.select("digest", F.when(collides, F.col("text")).alias("text"), "keeper", "group_size"))
+    sole, colliding = groups.where("text IS NULL").drop("text"), groups.where("text IS NOT NULL")
+
+    by_digest = salted_join(witnessed.drop("text"), sole, ["digest"], ["row_no"])
+    if colliding.isEmpty():
+        return by_digest
+    ambiguous = Lookup(colliding.select("digest").distinct(), ["digest"]).join(witnessed, ["row_no"], "left_semi")
+    return by_digest.unionByName(salted_join(ambiguous, colliding, ["digest", "text"], ["row_no"]).drop("text"))
+
+
 def _own_group(keep: str) -> dict[str, Column]:
     """An entry as a group of one. The smallest ``keeper`` wins, so to keep the largest id its bits are flipped."""
     identifier = F.col("key.doc_id") if keep == "smallest" else F.bitwise_not("key.doc_id")

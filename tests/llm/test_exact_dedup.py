@@ -44,6 +44,17 @@ def test_colliding_digests_merge_no_different_texts(spark):
     assert_same_rows(copies.drop("digest", "key"), brute_force(rows, min))
 
 
+def test_colliding_sound_and_lone_digests_can_be_mixed(spark):
+    rows = list(enumerate(["a", "b", "A", "cc", "CC", "ddd", "", None]))
+    copies = find_copies(frame(spark, rows), digest=F.length)
+    assert_same_rows(copies.drop("digest", "key"), brute_force(rows, min))
+
+
+def test_groups_find_their_members_without_shuffling_texts(spark):
+    plan = find_copies(frame(spark, ODD_DOCUMENTS[:7]))._jdf.queryExecution().executedPlan().toString()
+    assert not any("text#" in line for line in plan.splitlines() if "Exchange" in line or "Join" in line)
+
+
 def test_runs_are_merged_by_sorting_in_as_many_levels_as_the_tree_has(spark):
     entries = spark.range(90, numPartitions=9).select(
         F.struct(F.col("id").alias("doc_id")).alias("key"), F.lit(7).alias("digest")
