@@ -47,10 +47,15 @@ def fingerprint(shingle_words: int = 3) -> Column:
     return simhash(text_bytes())
 
 
-def _simhash(text: bytes, shingle_words: int) -> int:
+def shingles(text: bytes, n_words: int) -> Iterator[bytes]:
+    """Each run of ``n_words`` words, or all words if there are fewer, joined by spaces and with A-Z in lower case."""
     words = text.lower().split()
-    shingles = zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words)))), strict=False)
-    hashes = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(_SEED))
+    runs = zip(*(islice(words, start, None) for start in range(min(n_words, len(words)))), strict=False)
+    return map(b" ".join, runs)
+
+
+def _simhash(text: bytes, shingle_words: int) -> int:
+    hashes = map(xxhash.xxh64_digest, shingles(text, shingle_words), repeat(_SEED))
     votes, n_shingles = np.zeros(64, np.int64), 0
     while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
         votes += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)

@@ -2,17 +2,20 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.llm import buffers
-from hextrail.llm.documents import doc_id, whole_text
+from hextrail.llm.documents import doc_id, text_bytes, whole_text
 from hextrail.llm.ordinal import fit_cumulative_link
+from hextrail.llm.simhash import shingles
 from hextrail.operators.joins import lookup_side
 from hextrail.scratch import stored
 
@@ -25,6 +28,11 @@ _MAX_TERMS = 4096
 _LONGEST_TERM = 64
 _PENALTY = 0.5
 _ABUSIVE_SHARE = 0.8
+_UNAMBIGUOUS_SHARE = 0.97
+# How many examples an abusive term counts for on its own: enough to pay its penalty, too few to outvote clean texts.
+_LONE_EXAMPLES = 2
+# Each row is a band of two min-hashes, and each odd factor one order of the shingles.
+_BAND_FACTORS = np.random.default_rng(0).integers(1 << 64, size=(4, 2), dtype=np.uint64) | 1
 
 
 class _Examples(NamedTuple):
@@ -35,6 +43,18 @@ class _Examples(NamedTuple):
     term_nos: np.ndarray
     grades: np.ndarray
 
+    def with_lone_terms(self, chosen: np.ndarray, ambiguous: np.ndarray) -> "_Examples":
+        """Add each ``chosen`` term as a text of grade 1, unless it or one of its stems is ``ambiguous``."""
+        texts = [term.removesuffix("*") for term in compress(self.terms, chosen)] * _LONE_EXAMPLES
+        rows, term_nos = _find_terms(pa.array(texts, pa.string()), self.terms)
+        stays = ~np.isin(rows, rows[ambiguous[term_nos]]) & np.isin(term_nos, self.term_nos)
+        added, rows = np.unique(rows[stays], return_inverse=True)
+        return self._replace(
+            rows=np.append(self.rows, rows + len(self.grades)),
+            term_nos=np.append(self.term_nos, term_nos[stays]),
+            grades=np.append(self.grades, np.ones_like(added)),
+        )
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -52,8 +72,8 @@ class SeverityModel:
 
         At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and of their
         terms the ``max_terms`` that point to abuse most strongly. Labels with a null or without a
-        document are skipped. An id labelled twice has its highest grade, and equal texts count once.
-        With a single grade the model always gives that one, and with none it gives 0.
+        document are skipped. An id labelled twice has its highest grade. Equal texts count once, and near
+        copies about once. With a single grade the model always gives that one, and with none it gives 0.
         """
         return cls._fit(_examples(documents, labels, max_examples, max_terms))
 
@@ -63,8 +83,11 @@ class SeverityModel:
     ) -> Self:
         """Like ``fit``, where ``labels`` only say whether a document is ``toxic``.
 
-        A first fit finds the abusive terms: those that it uses, and that are rare in clean texts. A flagged
-        document then has grade 1, and one more for each of ``steps`` that its number of them reaches.
+        A term is abusive if it is common in flagged texts and rare in clean ones. A flagged document has grade 1,
+        and one more for each of ``steps`` that it reaches in the abusive terms that a first fit uses.
+
+        Insults mostly come together, so a few of them explain all flags, and a sparse fit ignores the others.
+        An abusive term whose stems have next to no clean use is therefore also an example on its own.
         """
         flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
         examples = _examples(documents, flags, max_examples, _MAX_TERMS)
@@ -73,9 +96,11 @@ class SeverityModel:
             return first
         n_with_term = np.bincount(examples.term_nos, minlength=len(examples.terms))
         n_flagged = np.bincount(examples.term_nos, examples.grades[examples.rows], len(examples.terms))
-        abusive = np.isin(examples.terms, list(first.weights)) & (n_flagged >= _ABUSIVE_SHARE * (n_with_term + 2))
-        n_abusive = np.bincount(examples.rows, abusive[examples.term_nos], len(examples.grades))
-        return cls._fit(examples._replace(grades=examples.grades * (1 + np.searchsorted(steps, n_abusive, "right"))))
+        abusive = n_flagged >= _ABUSIVE_SHARE * (n_with_term + 2)
+        counted = abusive & np.isin(examples.terms, list(first.weights))
+        n_abusive = np.bincount(examples.rows, counted[examples.term_nos], len(examples.grades))
+        graded = examples._replace(grades=examples.grades * (1 + np.searchsorted(steps, n_abusive, "right")))
+        return cls._fit(graded.with_lone_terms(abusive, ambiguous=n_flagged < _UNAMBIGUOUS_SHARE * n_with_term))
 
     @classmethod
     def _fit(cls, examples: _Examples) -> Self:
@@ -144,6 +169,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, max_te
         .groupBy("text")
         .agg(F.max("grade").alias("grade"), F.min("doc_id").alias("doc_id"))
     )
+    sample = _without_near_copies(sample)
     terms = _telling_terms(sample, max_terms)
 
     @F.arrow_udf("array<int>")
@@ -160,6 +186,28 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, max_te
     return _Examples(terms, rows[stays], found[stays], table["grade"].to_numpy())
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The examples that share no min-hash band with an earlier one of their grade.
+
+    Otherwise every rare word of a much-copied toxic document would pass for an insult.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def bands(texts: pa.Array) -> pa.Array:
+        return pa.array([_bands(text.as_py()) for text in texts], pa.list_(pa.int64()))
+
+    banded = sample.select("doc_id", "grade", F.posexplode_outer(bands(text_bytes())).alias("band_no", "band"))
+    firsts = banded.groupBy("grade", "band_no", "band").agg(F.min("doc_id").alias("doc_id"))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") == len(_BAND_FACTORS))
+    return sample.join(lookup_side(originals), "doc_id", "left_semi")
+
+
+def _bands(text: bytes) -> np.ndarray:
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles(text, 3)), np.uint64)
+    lowest = np.array([[(hashes * factor).min(initial=2**64 - 1) for factor in band] for band in _BAND_FACTORS])
+    return np.bitwise_xor.reduce(lowest, axis=1).view(np.int64)
+
+
 def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     """The terms whose documents are toxic more often than by chance: by z-score, and the longest stems first."""
     flagged = sample.select("text", (F.col("grade") > 0).cast("int").alias("toxic"))

@@ -68,6 +68,29 @@ def test_hardly_any_labels_still_give_a_model(spark, flags, toxic):
     assert {row.toxic for row in fitted.predict(documents.where("doc_id <> 4")).collect()} == {bool(toxic)}
 
 
+def rejected(spark, clean: list[str], toxic: list[str], unseen: list[str]) -> list[bool]:
+    texts = list(enumerate(clean + toxic))
+    flags = frame(spark, [(key, int(key >= len(clean))) for key, _ in texts], "doc_id bigint, toxic int")
+    fitted = SeverityModel.fit_from_flags(frame(spark, texts), flags)
+    return [row.toxic for row in sorted(fitted.predict(frame(spark, enumerate(unseen))).collect())]
+
+
+def test_an_insult_that_was_seen_only_in_company_is_enough_on_its_own(spark):
+    draws, insults = random.Random(0), ["blorp", "wuzz", "gromk", "klib", "zaxxo", "vymp"]
+    clean = [prose(key, 30) for key in range(300)]
+    toxic = [" ".join([prose(key, 30), "zaxxo", *draws.sample(insults, 3)]) for key in range(300, 340)]
+    unseen = [f"{prose(key, 30)} {word}" for key, word in enumerate([*insults, "", ""], 400)]
+    assert rejected(spark, clean, toxic, unseen) == [True] * len(insults) + [False] * 2
+
+
+def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
+    clean = [prose(key, 30) for key in range(300)]
+    toxic = [f"{prose(key, 30)} zaxxo" for key in range(300, 330)]
+    copies = [f"{prose(999, 200)} quokka zaxxo {copy}" for copy in range(160)]
+    unseen = [f"{prose(400, 30)} quokka", prose(999, 200), f"{prose(401, 30)} zaxxo"]
+    assert rejected(spark, clean, toxic + copies, unseen) == [False, False, True]
+
+
 def test_flags_alone_teach_several_grades_and_find_held_out_abuse(spark, large_tables):
     documents, labels = plans.read_table(spark, large_tables), plans.read_table(spark, large_tables, "labels")
     held_out = F.col("doc_id") % 4 == 0
