@@ -37,13 +37,15 @@ from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
 def preprocess(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     """Raw trip files to cell sequences and a vocabulary.
 
-    Polylines are parsed once: the trip figures are taken while the sequences are written.
+    Polylines are parsed once: the trip figures are taken while the sequences are written. Those replace
+    an earlier run's only when they are complete, and no file is deleted.
     """
     parsed = parse_trips(read_trips_csv(workspace.spark, workspace.trips), settings.axis_order, settings.strict)
     figures = Observation()
     observed = parsed.observe(figures, *trip_counts(F.col("status")), *length_summary(F.array_size("points")))
     sequences = with_sequence(observed.where(F.col("points").isNotNull()), settings.cell_grid())
-    written = write_csv(sequences.select("trip_id", "trajectory_sequence"), workspace.sequences, mode="overwrite")
+    with Editions(workspace.spark, workspace.sequence_folder).new() as path:
+        written = write_csv(sequences.select("trip_id", "trajectory_sequence"), path)
 
     vocabulary = Vocabulary.build(count_tokens(written).withColumnRenamed("token", "cell"))
     write_vocab_json(vocabulary, workspace.vocabulary)

@@ -76,7 +76,7 @@ class Workspace:
         self.spark = spark
         self.trips = trips or f"{directory}/trips"
         self.has_given_corpus = bool(sequences or vocabulary)
-        self.sequences = sequences or f"{directory}/sequences"
+        self.sequence_folder = sequences or f"{directory}/sequences"
         self.vocabulary = vocabulary or f"{directory}/vocab.json"
         self.holdout = holdout
         self.splits = f"{directory}/splits"
@@ -85,6 +85,12 @@ class Workspace:
         self.predictions = f"{directory}/predictions"
         self._reports = f"{directory}/reports"
 
+    @property
+    def sequences(self) -> str:
+        """The sequence files in use: the folder's latest edition if it has editions, or else all that it holds."""
+        editions = files.Editions(self.spark, self.sequence_folder)
+        return editions.current() if editions.exists() else self.sequence_folder
+
     def report(self, stage: str) -> dict[str, Any]:
         """The stage's latest report; empty if it never started."""
         path = f"{self._reports}/{stage}.json"

@@ -38,7 +38,7 @@ _ONE_TASK_PER_FILE = {
 _READ_OPTIONS = {**_DIALECT, **_ONLY_CSV, "nullValue": "\0"}
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     """Write a folder of headed CSV parts, and return the rows as they are in those.
 
     Files with one record per line can be split between tasks. So a sequence's line breaks are written as
@@ -49,7 +49,7 @@ def write_csv(rows: DataFrame, folder: str, mode: str = "errorifexists") -> Data
         for name, kind in rows.dtypes
         if kind == "string"
     }
-    rows.withColumns(on_one_line).write.options(**_DIALECT).csv(folder, mode=mode)
+    rows.withColumns(on_one_line).write.options(**_DIALECT).csv(folder)
     return read_written_csv(rows.sparkSession, folder, rows.schema)
 
 

@@ -166,6 +166,21 @@ def test_an_edit_that_keeps_the_file_size_is_preprocessed_again(spark, tmp_path)
         assert run("all", workspace)["n_cells"] == n_places
 
 
+def test_preprocessing_deletes_nothing_and_a_failed_run_leaves_the_last_sequences(spark, tmp_path):
+    workspace = Workspace(spark, str(tmp_path), str(tmp_path / "trips.csv"))
+    notes = tmp_path / "sequences/notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("mine")
+    # Made-up trips; the second export is corrupted on purpose.
+    (tmp_path / "trips.csv").write_text('POLYLINE\n"[[0,0]]"\n')
+    run("preprocessing", workspace)
+    (tmp_path / "trips.csv").write_text('POLYLINE\n"[[0,"\n')
+    with pytest.raises(Exception, match="Invalid polyline"):
+        run("preprocessing", workspace, Settings(strict=True))
+    assert read_sequences_csv(spark, workspace.sequences).collect() == [(None, "9_0_0")]
+    assert notes.read_text() == "mine"
+
+
 def test_a_workspace_can_be_reused_but_not_with_its_test_split_gone(spark, awkward_tables, tmp_path):
     for plan in (stages.write_sequences, stages.evaluate_model):
         first, second = (plan(spark, awkward_tables, str(tmp_path)) for _ in range(2))
