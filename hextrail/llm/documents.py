@@ -23,7 +23,9 @@ def text_bytes() -> Column:
 
 
 def lower_ascii(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """A-Z in lower case, and nothing else. On pure ASCII the much faster ``lower`` does just that."""
+    by_character = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(by_character)
 
 
 def row_key() -> Column:
