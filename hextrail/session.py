@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of an iterative job generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The jobs add no classes of their own, and a class loader per session slows every compilation down.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For each setting in use by ``temporary_settings``: the caller's value, then that of each open block.
