@@ -1,5 +1,6 @@
 """Helpers for tasks that treat an Arrow batch of texts as one array of bytes."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -66,6 +67,21 @@ def text_slices(texts: pa.Array, limit: int) -> Iterator[slice]:
     return slices(np.diff(flat_bytes(texts)[1]), limit)
 
 
+def cut_long_texts(texts: pa.Array, limit: int, before: re.Pattern[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The texts in binary pieces, and the number of each piece's text. No bytes are copied.
+
+    A piece ends with its text, or at the first match of ``before`` after ``limit`` bytes.
+    """
+    data, borders = flat_bytes(texts)
+    cuts = []
+    for row in np.flatnonzero(np.diff(borders) > limit):
+        start = borders[row]
+        while match := before.search(data.data, start + limit, borders[row + 1]):
+            cuts.append(start := match.start())
+    places = np.searchsorted(borders, cuts)
+    return binary_array(data, np.insert(borders, places, cuts)), np.insert(np.arange(len(texts)), places, places - 1)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by an integer ``key``, so that no group is split. Groups must be bounded."""
     held = None

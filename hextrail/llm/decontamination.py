@@ -7,6 +7,7 @@ each. The first block is judged in the documents' own rows; of the others, only
 """
 
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
@@ -31,6 +32,7 @@ _OVERLAP = f"n_words bigint, longest_match bigint, spans {_SPANS}, item_ids arra
 _SHARD_BYTES = 4 << 20
 _BLOCK_BYTES = 8 << 20
 _ITEM_OVERHEAD = 32
+_BETWEEN_WORDS = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
 
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -41,9 +43,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     ``spans`` as maximal (start, end) in words, the ``longest_match`` in words (0 without a span), and
     the quoted ``item_ids`` as sorted strings.
 
-    A null or empty text has no words and matches nothing, on either side; a long one is a shard by
-    itself. Rows are independent, so null ids and repeated rows come back as they are. An item id is
-    listed once, and an item without one marks spans but is not listed. Other columns are ignored.
+    A null or empty text has no words and matches nothing, on either side; a long one is searched in
+    overlapping shards. Rows are independent, so null ids and repeated rows come back as they are. An item
+    id is listed once, and an item without one marks spans but is not listed. Other columns are ignored.
     With an empty benchmark nothing is quoted.
     """
     first, *others = _searches(benchmark, window)
@@ -119,12 +121,35 @@ class _TestSuffixes:
         self._item_at = np.repeat(np.arange(len(counts)), counts + 1)
         self._needed = np.minimum(counts, window)[self._item_at]
         self._starts = np.flatnonzero(self._words >= 0)
+        self._longest_item = int(counts.max(initial=1))
 
     def search(self, texts: pa.Array) -> pa.StructArray:
-        """Build the suffix array of one shard of training texts, and report each text's overlap."""
-        words, counts = buffers.split_words(texts)
+        """The overlap of each text of one shard, or of a single longer text."""
+        pieces, _ = buffers.cut_long_texts(texts, _SHARD_BYTES, _BETWEEN_WORDS)
+        if len(pieces) > len(texts):
+            return self._search_in_turn(pieces)
+        return self._search_shard(*buffers.split_words(texts))
+
+    def _search_in_turn(self, pieces: pa.Array) -> pa.StructArray:
+        """The overlap of one text in pieces. Its spans may overlap, and its items repeat.
+
+        Each shard begins with as many words of the one before as the longest item has, so no match is cut.
+        """
+        n_words, longest, spans, item_ids, carried = 0, 0, [], [], []
+        for piece in pieces:
+            words, counts = buffers.split_words(pa.array([b" ".join([*carried, piece.as_py()])]))
+            overlap = self._search_shard(words, counts)
+            found, shift = overlap[0].as_py(), n_words - len(carried)
+            spans += [(span["start"] + shift, span["end"] + shift) for span in found["spans"]]
+            item_ids += found["item_ids"]
+            n_words, longest = shift + len(words), max(longest, found["longest_match"])
+            carried = words[-self._longest_item :].dictionary_decode().to_pylist()
+        return pa.array([(n_words, longest, spans, item_ids)], overlap.type)
+
+    def _search_shard(self, words: pa.DictionaryArray, counts: np.ndarray) -> pa.StructArray:
+        """Build the suffix array of the words of some training texts, and report each text's overlap."""
         index = WordSuffixArray(np.insert(words.indices.to_numpy() + 1, np.cumsum(counts), 0))
-        row_at = np.repeat(np.arange(len(texts)), counts + 1)
+        row_at = np.repeat(np.arange(len(counts)), counts + 1)
         in_shard = pc.index_in(self._vocabulary, value_set=words.dictionary).fill_null(-2).to_numpy() + 1
 
         matched = np.zeros(len(row_at), np.int64)
@@ -148,8 +173,8 @@ class _TestSuffixes:
         columns = {
             "n_words": counts,
             "longest_match": np.maximum.reduceat(matched, text_starts),
-            "spans": buffers.merge_spans(row_at[locations], starts, starts + matched[locations], len(texts)),
-            "item_ids": buffers.list_array(self._item_ids.take(items), rows, len(texts)),
+            "spans": buffers.merge_spans(row_at[locations], starts, starts + matched[locations], len(counts)),
+            "item_ids": buffers.list_array(self._item_ids.take(items), rows, len(counts)),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 

@@ -9,9 +9,10 @@ the same way, on the bits outside its segment. So every group that is joined is
 """
 
 import math
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import islice, repeat
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from hextrail.operators.joins import Lookup, salted_join
 from hextrail.scratch import checkpoint, stored
 
 _SEED = 42
+# A text is split into words about 64 KB at a time.
+_WHOLE_WORDS = re.compile(rb".{1,65536}\S*", re.DOTALL)
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _PAIRS_AT_ONCE = 1 << 20
 # A signature's side is the bit that its wildcard hides, and side 0 is joined with side 1. Equal segments
@@ -49,8 +52,10 @@ def fingerprint(shingle_words: int = 3) -> Column:
 
 def shingles(text: bytes, n_words: int) -> Iterator[bytes]:
     """Each run of ``n_words`` words, or all words if there are fewer, joined by spaces and with A-Z in lower case."""
-    words = text.lower().split()
-    runs = zip(*(islice(words, start, None) for start in range(min(n_words, len(words)))), strict=False)
+    words = chain.from_iterable(piece[0].lower().split() for piece in _WHOLE_WORDS.finditer(text))
+    first_run = list(islice(words, n_words))
+    copies = tee(chain(first_run, words), len(first_run))
+    runs = zip(*(islice(copy, start, None) for start, copy in enumerate(copies)), strict=False)
     return map(b" ".join, runs)
 
 

@@ -1,5 +1,6 @@
 """Grading how abusive documents are, by ordinal regression on the words and word stems that they hold."""
 
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
@@ -22,6 +23,7 @@ from hextrail.scratch import stored
 # Stems let a rare inflection share the weight of a common one.
 _STEM_LENGTHS = range(4, 9)
 _SLICE_BYTES = 4 << 20
+_WHITE_SPACE = re.compile(rb"\s")
 _PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _MAX_EXAMPLES = 30_000
 _MAX_TERMS = 4096
@@ -219,10 +221,22 @@ def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in ranked.limit(max_terms).collect()]
 
 
+def _words(pieces: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    lowered = pc.utf8_lower(pieces.view(pa.string()))
+    return buffers.split_words(pc.replace_substring_regex(lowered, _PUNCTUATION_BEYOND_ASCII, " "))
+
+
 def _term_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """Each word's row and number, and by that number the whole word and each of its stems."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION_BEYOND_ASCII, " ")
-    words, counts = buffers.split_words(plain)
+    """Each word's row and number, and by that number the whole word and each of its stems.
+
+    A long text is split a piece at a time, and of each piece only the distinct words are kept.
+    """
+    pieces, rows = buffers.cut_long_texts(texts, _SLICE_BYTES, _WHITE_SPACE)
+    if len(pieces) == len(texts):
+        words, counts = _words(pieces)
+    else:
+        distinct = [_words(pieces.slice(piece_no, 1))[0].dictionary for piece_no in range(len(pieces))]
+        words, counts = pa.concat_arrays(distinct).dictionary_encode(), list(map(len, distinct))
     whole = words.dictionary.cast(pa.string())
     stems = [
         pc.if_else(
@@ -232,7 +246,7 @@ def _term_forms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[pa.Array]
         )
         for length in _STEM_LENGTHS
     ]
-    return np.repeat(np.arange(len(texts)), counts), words.indices.to_numpy(), [whole, *stems]
+    return np.repeat(rows, counts), words.indices.to_numpy(), [whole, *stems]
 
 
 def _distinct_pairs(rows: np.ndarray, term_nos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

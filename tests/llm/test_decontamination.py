@@ -87,3 +87,8 @@ def test_the_report_matches_its_sql(spark, city_tables):
     expected = run_sql(city_tables, plans_sql.BENCHMARK_OVERLAP)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(plans.benchmark_overlap(spark, city_tables), as_tuples(expected))
+
+
+def test_texts_of_several_shards_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_SHARD_BYTES", 50)
+    check(spark, ODD_DOCUMENTS[:14], ODD_ITEMS, 10)
