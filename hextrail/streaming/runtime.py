@@ -1,11 +1,13 @@
 """What all streaming jobs share: starting them, resuming them, and replaying a table through them."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hextrail.session import temporary_settings
@@ -64,14 +66,17 @@ def once_each(rows: DataFrame, table: str) -> DataFrame:
 
     On a stream, ``dropDuplicates`` sends every copy of a row to one task. So copies that arrive close
     together are dropped before the shuffle, and a device stuck on one message cannot stall the job.
+    Only the identifying columns leave the JVM for that.
     """
     key = IDENTITY[table]
 
-    def drop_close_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(keys: pa.Array) -> pa.Array:
+        places = np.arange(len(keys))
+        numbered = pa.Table.from_struct_array(keys).append_column("place", pa.array(places))
+        return pa.array(np.isin(places, numbered.group_by(key).aggregate([("place", "min")])["place_min"]))
 
-    return rows.mapInArrow(drop_close_copies, rows.schema).dropDuplicates(key)
+    return rows.where(is_first_in_batch.asNondeterministic()(F.struct(*key))).dropDuplicates(key)
 
 
 def replay(tables: Tables, name: str, folder: str, n_batches: int = 3) -> DataFrame:

@@ -7,8 +7,9 @@ from hextrail.plans import streams
 from hextrail.plans.inputs_sql import DISTINCT_TRIPS, parsed
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import SCHEMAS
+from hextrail.streaming.runtime import once_each
 from tests.plans_with_sql import SQL_OF
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 @pytest.mark.parametrize("plan", [plan for plan in SQL_OF if plan.__module__ == streams.__name__])
@@ -30,3 +31,13 @@ def test_a_stream_resumes_after_a_stop_between_two_commits(spark, awkward_tables
         quarantine = StoredTable(spark, f"{tmp_path}/quarantine", SCHEMAS["trips"]).read()
         invalid = f"SELECT * EXCLUDE (points, status) FROM {parsed(DISTINCT_TRIPS)} WHERE status = 'invalid'"
         assert_matches_sql(quarantine, awkward_tables, invalid)
+
+
+def test_repeats_are_told_by_their_exact_keys_and_only_those_reach_python(spark):
+    # Neighbouring ids of this size are equal as doubles.
+    distinct = [(2**60, "a"), (2**60 + 1, "b"), (None, "c")]
+    trips = spark.createDataFrame(distinct * 4, "trip_id bigint, polyline string").coalesce(1)
+    kept = once_each(trips, "trips")
+    assert_same_rows(kept, distinct)
+    (python_step,) = (step for step in kept._jdf.queryExecution().sparkPlan().toString().split("\n") if "Arrow" in step)
+    assert "polyline" not in python_step
