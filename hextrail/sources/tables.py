@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hextrail.sources import files
+READ_PARTITIONS_SETTING = "spark.hextrail.readPartitions"
 
 SCHEMAS = {
     "trips": "trip_id bigint, taxi_id bigint, start_ts timestamp_ntz, missing_data boolean, polyline string",
@@ -42,8 +42,6 @@ _SPREAD_BY = {
     "cell_sequences": "seq_id",
     "mask_requests": "request_id",
 }
-_ROW_GROUP_BYTES = 128 << 20
-_LEAST_BYTES_TO_SPREAD = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -61,18 +59,12 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
-        """The table, spread over all cores if it has too few row groups to keep half of them busy.
+        """The table, unshuffled unless the session asks for trips to be spread over a number of tasks.
 
-        A large table is never shuffled by this.
+        That pays for files with fewer row groups than there are cores, which Spark cannot split.
         """
-        rows = self.scan(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if name not in _SPREAD_BY or 2 * len(rows.inputFiles()) > cores:
-            return rows
-        size = files.size_in_bytes(self.spark, self.path(name))
-        if _LEAST_BYTES_TO_SPREAD <= size <= cores * _ROW_GROUP_BYTES // 2:
-            return rows.repartition(cores, _SPREAD_BY[name])
-        return rows
+        rows, n_tasks = self.scan(name), self.spark.conf.get(READ_PARTITIONS_SETTING, None)
+        return rows.repartition(int(n_tasks), _SPREAD_BY[name]) if n_tasks and name in _SPREAD_BY else rows
 
     def read_distinct(self, name: str) -> DataFrame:
         """The table with one row for each group of copies."""
