@@ -9,7 +9,7 @@ from hextrail.functions.csv_fields import field_value, fields_of
 from hextrail.functions.polylines import EMPTY, INVALID
 from hextrail.operators.joins import lookup_side
 from hextrail.operators.trips import parse_trips
-from hextrail.scratch import stored
+from hextrail.scratch import expiring_tables, stored
 from hextrail.sources.stored_table import StoredTable
 
 MALFORMED = "malformed"
@@ -85,7 +85,8 @@ class UploadStore:
 
     def load(self, lines: DataFrame) -> None:
         """Add the lines that are not stored yet, so a load can be repeated or finished after a stop."""
-        classified = stored(classify_lines(lines))
         is_bad = F.col("reason").isNotNull()
-        for table, rows in ((self.trips, classified.where(~is_bad)), (self.quarantine, classified.where(is_bad))):
-            table.commit(table.next_version(), rows.join(table.read(), _LINE_KEY, "left_anti"))
+        with expiring_tables(lines.sparkSession):
+            classified = stored(classify_lines(lines))
+            for table, rows in ((self.trips, classified.where(~is_bad)), (self.quarantine, classified.where(is_bad))):
+                table.commit(table.next_version(), rows.join(table.read(), _LINE_KEY, "left_anti"))

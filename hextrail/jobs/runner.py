@@ -7,6 +7,7 @@ from typing import Any
 
 from hextrail.jobs import stages
 from hextrail.jobs.workspace import GRID_SETTINGS, Settings, Workspace, check_choice
+from hextrail.scratch import expiring_tables
 from hextrail.sources import files
 
 _LOG = logging.getLogger(__name__)
@@ -53,7 +54,8 @@ def run_reported(
     _LOG.info("Running %s", stage)
     report = {"run_id": uuid.uuid4().hex, "origin": origin, "finished": False}
     workspace.write_report(stage, report)
-    figures = function(workspace, settings)
+    with expiring_tables(workspace.spark):
+        figures = function(workspace, settings)
     workspace.write_report(stage, report | {"figures": figures, "finished": True})
     return figures
 

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from hextrail.functions.columns import columns_of
 from hextrail.session import temporary_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The scratch tables made in this thread's innermost block of ``expiring_tables``.
+_EXPIRING: ContextVar[list[str]] = ContextVar("expiring")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +48,26 @@ def stored(rows: DataFrame, path: str | None = None, partition_by: str | None =
     Unlike a checkpoint, the result has true size statistics and lets scans skip columns, and the
     shuffles that made it free their disk space at once.
     """
-    path = path or new_folder(rows.sparkSession, "table")
+    if not path:
+        path = new_folder(rows.sparkSession, "table")
+        _EXPIRING.get([]).append(path)
     with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*columns_of(rows))
+
+
+@contextmanager
+def expiring_tables(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, also with an error, remove the scratch tables that ``stored`` made in it.
+
+    A table stored under a path of the caller's is never removed, so that is how a result leaves the block.
+    """
+    made: list[str] = []
+    outer = _EXPIRING.set(made)
+    try:
+        yield
+    finally:
+        _EXPIRING.reset(outer)
+        for path in made:
+            location = spark._jvm.org.apache.hadoop.fs.Path(path)
+            location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)

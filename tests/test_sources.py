@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from hextrail.functions.tokens import SPECIAL_TOKENS
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import shared_folder
+from hextrail.scratch import expiring_tables, new_folder, shared_folder, stored
 from hextrail.session import temporary_settings
 from hextrail.sources import csv_files, files
 from hextrail.sources.csv_files import read_sequences_csv, read_trips_csv, read_upload_lines, write_csv
 from hextrail.sources.stored_table import StoredTable
+from hextrail.sources.tables import READ_PARTITIONS_SETTING, Tables
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
 from tests.support import as_tuples, assert_same_rows
 
@@ -170,3 +171,29 @@ def test_scratch_space_is_the_configured_folder_and_never_local_on_a_cluster(spa
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_block_removes_its_own_scratch_tables_and_nothing_else(spark):
+    rows = spark.range(3, numPartitions=1)
+
+    def exists(table) -> bool:
+        return files.exists(spark, table.inputFiles()[0])
+
+    earlier = stored(rows)
+    with expiring_tables(spark):
+        outer = stored(rows)
+        with pytest.raises(InterruptedError), expiring_tables(spark):
+            inner = stored(rows)
+            raise InterruptedError
+        assert exists(outer) and not exists(inner)
+        named = stored(outer, new_folder(spark, "result"))
+    assert exists(earlier) and not exists(outer)
+    assert_same_rows(named, rows)
+
+
+def test_a_table_is_shuffled_on_reading_only_if_the_session_asks(spark, large_tables):
+    tables = Tables(spark, large_tables)
+    assert tables.read("trips").sameSemantics(tables.scan("trips"))
+    with temporary_settings(spark, {READ_PARTITIONS_SETTING: "5"}):
+        assert tables.read("trips").select(F.spark_partition_id()).distinct().count() == 5
+        assert tables.read("gps_pings").sameSemantics(tables.scan("gps_pings"))
