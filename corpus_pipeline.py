@@ -12,7 +12,7 @@ from hextrail.llm.decontamination import drop_contaminated
 from hextrail.llm.exact_dedup import drop_copies
 from hextrail.llm.packing import pack_pieces
 from hextrail.llm.simhash import drop_near_copies
-from hextrail.scratch import new_folder, stored
+from hextrail.scratch import expiring_tables, new_folder, stored
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +55,6 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     output_dir = output_dir or new_folder(spark, "corpus")
     docs = plans.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
+        with expiring_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), f"{output_dir}/{name}")
     return docs
