@@ -1,10 +1,13 @@
 """The stages in turn, on planted cases. The insult is a nonsense word, made up for the test."""
 
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
+from hextrail.scratch import shared_folder
 from tests.llm.corpora import ODD_DOCUMENTS, frame, prose
 from tests.llm.test_packing import count_gapless_sequences, plain_pieces
 from tests.support import assert_same_rows
@@ -37,7 +40,10 @@ def tables_dir(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_drops_its_own_cases_and_the_rest_is_packed(spark, tables_dir, tmp_path):
+    scratch = Path(urlparse(shared_folder(spark)).path)
+    earlier_tables = set(scratch.glob("table-*"))
     packed = corpus_pipeline.run(spark, tables_dir, str(tmp_path)).collect()
+    assert set(scratch.glob("table-*")) == earlier_tables, "a run leaves no scratch table behind"
     before = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, dropped in DROPPED.items():
         after = spark.read.parquet(f"{tmp_path}/{name}")
