@@ -83,12 +83,11 @@ def cut_long_texts(texts: pa.Array, limit: int, before: re.Pattern[bytes]) -> tu
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by an integer ``key``, so that no group is split. Groups must be bounded."""
+    """Recut batches in which equal values of an integer ``key`` are adjacent, so that no bounded group is split."""
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])
-        keys = held[key].to_numpy()
-        if len(keys) and (last := int(np.searchsorted(keys, keys[-1]))):
+        if last := int(np.flatnonzero(opens_run(held[key].to_numpy())).max(initial=0)):
             yield held.slice(0, last)
             held = held.slice(last)
     if held is not None and len(held):
@@ -102,13 +101,22 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """
     data, borders = flat_bytes(texts)
     folded = np.frombuffer(data.tobytes().translate(_WORD_BYTES), np.uint8)
-    inside = folded != 0
+    return _words_in(folded, borders, folded != 0)
+
+
+def split_at_spaces(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All that lies between ASCII white space in the texts, unchanged, and how many such words each text has."""
+    data, borders = flat_bytes(texts)
+    return _words_in(data, borders, (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r"))))
+
+
+def _words_in(data: np.ndarray, borders: np.ndarray, inside: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
     after_word = np.concatenate([[False], inside])
     after_word[borders] = False
     before_word = np.concatenate([inside, [False]])
     before_word[borders] = False
     starts, lasts = np.flatnonzero(inside & ~after_word[:-1]), np.flatnonzero(inside & ~before_word[1:])
-    words = binary_array(folded[inside], borders_of(lasts + 1 - starts))
+    words = binary_array(data[inside], borders_of(lasts + 1 - starts))
     return words.dictionary_encode(), np.diff(np.searchsorted(starts, borders))
 
 
