@@ -11,6 +11,9 @@ from hextrail.llm.decontamination import find_overlaps
 from hextrail.llm.documents import doc_id, text_bytes
 from hextrail.llm.exact_dedup import find_copies
 from hextrail.llm.packing import cut_pieces, pack_pieces
+from hextrail.llm.periodic import find_runs
+from hextrail.llm.pii import PATTERN_KINDS, Tagger, find_personal_data
+from hextrail.llm.pii_examples import starter_examples
 from hextrail.llm.repeats import remove_repeats
 from hextrail.llm.secret_scan import scan_secrets
 from hextrail.llm.sharding import assign_shards
@@ -36,16 +39,12 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
-        return F.array_join(spans, ",")
-
     patterns = ("assign", "access", "hex")
     return scan_secrets(read_table(spark, tables_dir)).select(
         "doc_id",
         *map(count, patterns),
-        F.sha2(listed(of_kinds(*patterns)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        F.sha2(_listed(of_kinds(*patterns)), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
         count("novel"),
     )
 
@@ -129,5 +128,41 @@ def packed_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     return pack_pieces(training_pieces(read_table(spark, tables_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count each document's pattern matches and digest them, and list them together with what the tagger finds."""
+    matches = F.filter("spans", lambda span: span["matched"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matches, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_table(spark, tables_dir), Tagger.fit(starter_examples(spark))).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(_listed(matches), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        F.size(F.array_remove("spans.tagged", False)).cast("long").alias("n_tagged"),
+    )
+
+
+def summarise_runs(documents: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the first of its longest, and digest all runs and the rest."""
+    greatest_length = F.array_max("runs.length")
+    longest = F.get("runs", F.array_position("runs.length", greatest_length).cast("int") - 1)
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    return find_runs(documents, min_length=6, min_exponent=4).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+        "n_words",
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
