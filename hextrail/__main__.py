@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--strict", action="store_true", help="fail on an invalid polyline instead of counting it")
     add("--split", choices=(TEST, EVAL), default=Settings.split, help="the held-out split to evaluate on")
     add("--epochs", type=int, default=Settings.epochs, help="passes of a network over the train split")
-    add("--shards", type=int, default=Settings.shards, help="how many tasks train a network side by side")
+    add("--steps", type=int, help="a network's steps per epoch; without it, more for more sequences")
     add("--loss-reports", type=int, default=Settings.loss_reports, help="the least number of losses per epoch")
     return parser
 

@@ -55,18 +55,20 @@ _HOME_FACES = """
 
 # H3's digit for each direction, in sixths of a turn from the first axis. A pentagon has no digit 1:
 # anticlockwise from its home face, its five faces lie in these directions.
-_DIGITS = (4, 6, 2, 3, 1, 5)
+DIGITS = (4, 6, 2, 3, 1, 5)
 _PENTAGON_DIRECTIONS = (3, 5, 0, 1, 2)
 
-_W = cmath.rect(1, math.tau / 3)
-_UNITS = ((1, 0), (1, 1), (0, 1), (-1, 0), (-1, -1), (0, -1))
-_CENTRE = len(_UNITS)
-_BASE_SPACING = (3 - math.sqrt(5)) / 2
-_MAX_RESOLUTION = 15
+W = cmath.rect(1, math.tau / 3)
+UNITS = ((1, 0), (1, 1), (0, 1), (-1, 0), (-1, -1), (0, -1))
+_CENTRE = len(UNITS)
+# The corners of a face, as lattice points.
+PENTAGON_PLACES = ((2, 0), (0, 2), (-2, -2))
+BASE_SPACING = (3 - math.sqrt(5)) / 2
+MAX_RESOLUTION = 15
 
 
 @cache
-def _face_frames() -> np.ndarray:
+def face_frames() -> np.ndarray:
     """Per face, three unit vectors: its centre, its first axis, and a quarter turn on from that."""
     frames = []
     for lat, lon, azimuth in _FACES:
@@ -77,36 +79,49 @@ def _face_frames() -> np.ndarray:
     return np.array(frames)
 
 
+def is_on_face(a: int, b: int) -> bool:
+    return min(2 * a - b, 2 * b - a, -a - b) >= -2
+
+
+def zoom_at(resolution: int) -> complex:
+    """What a point's coordinates among the base cells are multiplied by at this resolution."""
+    return 7 ** (resolution // 2) * (2 - W if resolution % 2 else 1)
+
+
+def digit_shift(level: int) -> int:
+    return 3 * (MAX_RESOLUTION - level)
+
+
 def _angle(start: np.ndarray, end: np.ndarray, around: np.ndarray) -> float:
     """The anticlockwise turn from one vector to another, seen from above ``around``, in full turns."""
     return math.atan2(np.cross(start, end) @ around, start @ end - (start @ around) * (end @ around)) / math.tau
 
 
 @cache
-def _base_cells() -> list[dict | None]:
+def base_cells() -> list[dict | None]:
     """For each face and ``a``, ``b`` from -2 to 2: the base cell, and by how many sixths of a turn
     digits must be turned to its home face, for each direction of the first off-centre digit.
     """
-    frames, home_faces = _face_frames(), [int(face) for face in _HOME_FACES.split()]
+    frames, home_faces = face_frames(), [int(face) for face in _HOME_FACES.split()]
     places = list(product(range(len(_FACES)), range(-2, 3), range(-2, 3)))
 
     def on_sphere(face: int, a: int, b: int) -> np.ndarray:
-        flat = (a + b * _W) * _BASE_SPACING
+        flat = (a + b * W) * BASE_SPACING
         point = np.array([1.0, flat.real, flat.imag]) @ frames[face]
         return point / np.linalg.norm(point)
 
     # The lattice points on the faces, edges included, are the base cells, numbered from north to south.
-    on_faces = [on_sphere(face, a, b) for face, a, b in places if min(2 * a - b, 2 * b - a, -a - b) >= -2]
+    on_faces = [on_sphere(face, a, b) for face, a, b in places if is_on_face(a, b)]
     by_height = {round(point[2], 7): point for point in on_faces}
     centres = np.array([by_height[height] for height in sorted(by_height, reverse=True)])
 
     def describe(face: int, a: int, b: int) -> dict:
         number = int(np.argmax(centres @ on_sphere(face, a, b)))
         own, home, centre = frames[face], frames[home_faces[number]], centres[number]
-        if (a, b) not in ((2, 0), (0, 2), (-2, -2)):
+        if (a, b) not in PENTAGON_PLACES:
             return {"number": number, "turns": [round(6 * _angle(home[1], own[1], centre)) % 6] * 6}
         faces_from_home = round(5 * _angle(home[0], own[0], centre))
-        inwards = _UNITS.index((-a // 2, -b // 2))
+        inwards = UNITS.index((-a // 2, -b // 2))
         branches = (faces_from_home + (leading - inwards + 3) % 6 - 3 for leading in range(6))
         turns = [(_PENTAGON_DIRECTIONS[branch % 5] - leading) % 6 for leading, branch in enumerate(branches)]
         return {"number": number, "turns": turns}
@@ -114,10 +129,14 @@ def _base_cells() -> list[dict | None]:
     return [describe(face, a, b) if abs(a - b) <= 2 else None for face, a, b in places]
 
 
-def _constant(values: list, element_type: str) -> str:
+def constant(values: list, element_type: str) -> str:
     return f"from_json('{json.dumps(values)}', 'array<{element_type}>')"
 
 
+def as_structs(steps: list[dict[str, str]]) -> list[str]:
+    return [f"struct({', '.join(f'{formula} AS {field}' for field, formula in step.items())})" for step in steps]
+
+
 def _dot(vector: np.ndarray) -> str:
     return " + ".join(f"s.{axis} * {weight!r}D" for axis, weight in zip("xyz", vector.tolist(), strict=True))
 
@@ -129,8 +148,8 @@ class WorldGrid:
     resolution: int = DEFAULT_RESOLUTION
 
     def __post_init__(self) -> None:
-        if self.resolution not in range(_MAX_RESOLUTION + 1):
-            raise ValueError(f"Resolution must be 0 to {_MAX_RESOLUTION}, not {self.resolution!r}")
+        if self.resolution not in range(MAX_RESOLUTION + 1):
+            raise ValueError(f"Resolution must be 0 to {MAX_RESOLUTION}, not {self.resolution!r}")
 
     def with_cell(self, rows: DataFrame, point: Point, name: str) -> DataFrame:
         """Add the cell of one point per row. This form is compiled, and so is the faster of the two."""
@@ -148,17 +167,17 @@ class WorldGrid:
 
     def _steps(self) -> list[str]:
         """The calculation in steps, each a SQL struct of formulas over the struct ``s`` before it."""
-        steps = [*self._to_lattice(), *map(self._to_parent, range(self.resolution, 0, -1)), *self._to_index()]
-        return [f"struct({', '.join(f'{formula} AS {field}' for field, formula in step.items())})" for step in steps]
+        to_base_cell = map(self._to_parent, range(self.resolution, 0, -1))
+        return as_structs([*self._to_lattice(), *to_base_cell, *self._to_index()])
 
     def _to_lattice(self) -> list[dict[str, str]]:
         """From ``lon`` and ``lat`` to the nearest ``face``, and to the nearest lattice point on it."""
-        frames = _face_frames()
-        zoom = 7 ** (self.resolution // 2) * (2 - _W if self.resolution % 2 else 1) / _BASE_SPACING
+        frames = face_frames()
+        zoom = zoom_at(self.resolution) / BASE_SPACING
         plane = (frames[:, 1] + 1j * frames[:, 2]) * zoom
 
         def on_face(vectors: np.ndarray) -> str:
-            columns = (_constant(weights, "double") for weights in vectors.T.tolist())
+            columns = (constant(weights, "double") for weights in vectors.T.tolist())
             return " + ".join(f"s.{axis} * {column}[s.face]" for axis, column in zip("xyz", columns, strict=True))
 
         position = {axis: f"s.{axis}" for axis in "xyz"}
@@ -193,34 +212,30 @@ class WorldGrid:
             seven_a, seven_b, w_remainder = "3 * s.a - s.b", "s.a + 2 * s.b", 2
         else:
             seven_a, seven_b, w_remainder = "2 * s.a + s.b", "3 * s.b - s.a", 4
-        by_remainder = {(a + w_remainder * b) % 7: direction for direction, (a, b) in enumerate(_UNITS)}
-        noted = [by_remainder.get(remainder, _CENTRE) << self._shift(level) for remainder in range(7)]
+        by_remainder = {(a + w_remainder * b) % 7: direction for direction, (a, b) in enumerate(UNITS)}
+        noted = [by_remainder.get(remainder, _CENTRE) << digit_shift(level) for remainder in range(7)]
         return {
             "face": "s.face",
             "a": f"floor(({seven_a} + 3) / 7D)",
             "b": f"floor(({seven_b} + 3) / 7D)",
-            "path": f"s.path + {_constant(noted, 'bigint')}[pmod(s.a + {w_remainder} * s.b, 7)]",
+            "path": f"s.path + {constant(noted, 'bigint')}[pmod(s.a + {w_remainder} * s.b, 7)]",
         }
 
     def _to_index(self) -> list[dict[str, str]]:
         """Look the base cell up, turn the path to its home face, and set the index's bits."""
-        shifts = [self._shift(level) for level in range(1, self.resolution + 1)]
+        shifts = [digit_shift(level) for level in range(1, self.resolution + 1)]
         directions = [f"(shiftright(s.path, {shift}) & 7)" for shift in shifts]
         leading = f"coalesce({''.join(f'nullif({direction}, {_CENTRE}), ' for direction in directions)}0)"
-        base_cells = _constant(_base_cells(), "struct<number: bigint, turns: array<int>>")
-        base = f"{base_cells}[s.face * 25 + (s.a + 2) * 5 + (s.b + 2)]"
-        turned = [digit for turn in range(6) for digit in (*_DIGITS[turn:], *_DIGITS[:turn], 0)]
+        bases = constant(base_cells(), "struct<number: bigint, turns: array<int>>")
+        base = f"{bases}[s.face * 25 + (s.a + 2) * 5 + (s.b + 2)]"
+        turned = [digit for turn in range(6) for digit in (*DIGITS[turn:], *DIGITS[:turn], 0)]
         digits = "".join(
-            f" | shiftleft({_constant(turned, 'bigint')}[s.turn * 7 + {direction}], {shift})"
+            f" | shiftleft({constant(turned, 'bigint')}[s.turn * 7 + {direction}], {shift})"
             for direction, shift in zip(directions, shifts, strict=True)
         )
         # The cell mode and the resolution, and ones in place of the digits of finer resolutions.
-        header = 1 << 59 | self.resolution << 52 | (1 << self._shift(self.resolution)) - 1
+        header = 1 << 59 | self.resolution << 52 | (1 << digit_shift(self.resolution)) - 1
         return [
             {"path": "s.path", "base": f"{base}.number", "turn": f"{base}.turns[{leading}]"},
             {"cell": f"lower(hex({header}L | shiftleft(s.base, 45){digits}))"},
         ]
-
-    @staticmethod
-    def _shift(level: int) -> int:
-        return 3 * (_MAX_RESOLUTION - level)

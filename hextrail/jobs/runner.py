@@ -19,7 +19,7 @@ PREPROCESSING, PRETRAINING, EVALUATION, ALL = MODES = ("preprocessing", "pretrai
 # Each stage in order, with the settings that its results depend on.
 _STAGES = {
     PREPROCESSING: (stages.preprocess, (*GRID_SETTINGS, "strict")),
-    PRETRAINING: (stages.pretrain, ("model", "seed", "epochs", "shards", "loss_reports")),
+    PRETRAINING: (stages.pretrain, ("model", "seed", "epochs", "steps", "loss_reports")),
     EVALUATION: (stages.evaluate, ("model", "seed", "split")),
 }
 

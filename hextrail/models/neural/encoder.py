@@ -1,12 +1,6 @@
-"""Scoring with a one-layer attention encoder that was trained elsewhere and is given as two tables.
+"""A one-layer attention encoder that is given as two tables: scoring with it, and training it further."""
 
-With ``x[i] = E[id at i] + P[i]``, the state at a mask ``m`` is ``x[m]`` plus the sum of ``x[i] V``
-weighted by ``softmax((x[m] Q) . (x[i] K) / sqrt(width))``. All arithmetic is in double precision.
-"""
-
-import math
 from functools import partial
-from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -14,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.broadcasts import size_in_bytes
+from hextrail.functions.numbers import whole_quotient
 from hextrail.functions.tokens import EVALUATION_LENGTH
-from hextrail.models.neural.scoring import Batch, Scorer, softmax
+from hextrail.models.neural.attention import MATRIX_NAMES, AttentionNetwork
+from hextrail.models.neural.scoring import Scorer
+from hextrail.models.neural.training import CycleReport, Recipe, train
+from hextrail.models.neural.weights import SHARED, token_groups
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.sources.tables import Tables
 
-Matrices = dict[str, np.ndarray]
+# Weights that are already good want smaller steps than random ones.
+FURTHER_TRAINING = Recipe(learning_rate=0.01)
 
 
 class SavedEncoder:
@@ -36,6 +35,7 @@ class SavedEncoder:
             raise ValueError(f"The encoder's matrices take more than max_matrix_bytes, {max_matrix_bytes:,}")
         self._tokens, self._matrix_rows = tokens, matrices
         self._matrices = _read_matrices(matrices, self.max_len)
+        self._width = self._matrices.shape[1]
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, settings: dict[str, Any] | None = None) -> "SavedEncoder":
@@ -50,7 +50,7 @@ class SavedEncoder:
 
     def checked_against(self, vocabulary: Vocabulary) -> "SavedEncoder":
         """This encoder, or a ``ValueError`` unless each id has exactly one embedding of the right width."""
-        width = self._matrices["P"].shape[1]
+        width = self._width
         weighted = self._tokens.select("token_id", F.size("embedding").alias("width"))
         per_id = (
             vocabulary.table.unionByName(weighted, allowMissingColumns=True)
@@ -62,35 +62,73 @@ class SavedEncoder:
         return self
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
-        """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""
-        width = self._matrices["P"].shape[1]
+        """See ``MaskModel``. ``score`` is the probability among all tokens, specials included, in double precision."""
         tokens = self._tokens.select("token_id", F.col("embedding").cast("array<double>"), F.col("bias").cast("double"))
-        return Scorer(tokens, tokens.count(), width, partial(_states, self._matrices)).rank(masked, k)
+        network = self._network(tokens.count())
+        return Scorer(tokens, network.vocab_size, self._width, partial(network.states, self._matrices)).rank(masked, k)
+
+    def all_weights(self) -> DataFrame:
+        """``matrix_name``, ``row_no`` and ``weights``: the four matrices, and ``E`` and ``bias`` by token id."""
+        tokens = self._tokens.selectExpr("stack(2, 'E', token_id, embedding, 'bias', token_id, array(bias))")
+        rows = self._matrix_rows.select("matrix_name", "row_no", "weights").union(tokens)
+        return rows.withColumn("weights", F.col("weights").cast("array<double>"))
+
+    def trained_further(
+        self,
+        examples: DataFrame,
+        vocabulary: Vocabulary,
+        folder: str,
+        recipe: Recipe = FURTHER_TRAINING,
+        held_out: DataFrame | None = None,
+        rivals: int = 4096,
+    ) -> tuple["SavedEncoder", list[CycleReport]]:
+        """This encoder with all its weights trained on ``ids``, and the losses on the way; see ``train``.
+
+        No task can score a huge vocabulary. So cells are grouped on the map by ``rivals``, and a lot's softmax runs
+        over the groups of its labels and the ids that it reads (Jean et al., 2015). With one group, that is exact.
+        """
+        weights = self.checked_against(vocabulary)._as_weights(token_groups(vocabulary, rivals))
+        network = self._network(vocabulary.size)
+        trained, history = train(network, weights, examples, vocabulary, recipe, folder, held_out)
+        return self._with_weights(trained), history
+
+    def _as_weights(self, groups: DataFrame) -> DataFrame:
+        matrix_no = F.instr(F.lit(MATRIX_NAMES), F.col("matrix_name")) - 1
+        matrices = self._matrix_rows.where(F.col("matrix_name").isin(*MATRIX_NAMES)).select(
+            matrix_no * self._width + F.col("row_no") - len(self._matrices),
+            F.lit(SHARED),
+            F.array_append("weights", F.lit(0).cast("float")),
+        )
+        tokens = self._tokens.select("token_id", F.array_append("embedding", F.col("bias"))).toDF("row_no", "values")
+        return groups.join(tokens, "row_no").union(matrices)
+
+    def _with_weights(self, weights: DataFrame) -> "SavedEncoder":
+        leading, place = F.slice("values", 1, self._width), F.col("row_no") + len(self._matrices)
+        matrix_no = F.least(whole_quotient(place, self._width), F.lit(len(MATRIX_NAMES) - 1)).cast("int")
+        matrices = weights.where("row_no < 0").select(
+            F.get(F.lit(list(MATRIX_NAMES)), matrix_no).alias("matrix_name"),
+            (place - matrix_no * self._width).alias("row_no"),
+            leading.alias("weights"),
+        )
+        tokens = weights.where("row_no >= 0").select("row_no", leading, F.get("values", self._width))
+        return SavedEncoder(tokens.toDF("token_id", "embedding", "bias"), matrices)
+
+    def _network(self, vocab_size: int) -> AttentionNetwork:
+        return AttentionNetwork(vocab_size, self._width, n_positions=len(self._matrices) - 3 * self._width)
 
 
-def _read_matrices(matrices: DataFrame, n_positions: int) -> Matrices:
-    """P, Q, K and V, or a ``ValueError`` if their shapes do not fit each other."""
+def _read_matrices(matrices: DataFrame, n_positions: int) -> np.ndarray:
+    """The rows of all matrices in turn, or a ``ValueError`` if their shapes do not fit each other."""
     rows = sorted(matrices.select("matrix_name", "row_no", "weights").collect())
     widths = {len(row.weights) for row in rows}
     if len(widths) != 1:
         raise ValueError("An encoder's matrices must have one width")
     (width,) = widths
-    found = {}
-    for name in "PQKV":
+    found = []
+    for name in MATRIX_NAMES:
         own = [row for row in rows if row.matrix_name == name]
         n_rows = max(len(own), n_positions) if name == "P" else width
         if [row.row_no for row in own] != list(range(n_rows)):
             raise ValueError(f"Matrix {name} must have each of the rows 0 to {n_rows - 1} once")
-        found[name] = np.array([row.weights for row in own])
-    return found
-
-
-def _states(matrices: Matrices, embeddings: np.ndarray, batch: Batch) -> np.ndarray:
-    affinity = matrices["Q"] @ matrices["K"].T / math.sqrt(embeddings.shape[1])
-    states = np.empty((len(batch.targets), embeddings.shape[1]))
-    target_offsets = np.searchsorted(batch.targets, batch.offsets)
-    for (start, end), (first, last) in zip(pairwise(batch.offsets), pairwise(target_offsets), strict=True):
-        x = embeddings[batch.ids[start:end]] + matrices["P"][: end - start]
-        at_masks = x[batch.targets[first:last] - start]
-        states[first:last] = at_masks + softmax(at_masks @ affinity @ x.T) @ x @ matrices["V"]
-    return states
+        found += [row.weights for row in own]
+    return np.array(found)

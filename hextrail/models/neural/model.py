@@ -1,15 +1,34 @@
-"""A trained network as a ``MaskModel``."""
+"""A trained window network as a ``MaskModel``, which finds the best cells without scoring all of them.
 
+Weights within the broadcast budget are sent to the tasks, which then search without any shuffle. Beyond it,
+masks travel to the groups of cells instead: first to their likeliest, and then to all that can still win.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import asdict
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hextrail.broadcasts import broadcast_budget, once_per_worker
+from hextrail.functions.tokens import FIRST_CELL_ID
+from hextrail.models.neural.batches import as_matrix, in_batches, log_softmax
+from hextrail.models.neural.network import WindowNetwork
+from hextrail.models.neural.scoring import batch_of, each_mask, each_rank, mask_key, mask_schema, states_by_join
+from hextrail.models.neural.search import CellGroups
+from hextrail.models.neural.weights import WEIGHTS_SCHEMA, Weights, row_bytes
+from hextrail.operators.joins import Lookup, cogroup_in_lots
+from hextrail.operators.ranking import top_per_group
+from hextrail.scratch import checkpoint
 
-from hextrail.models.neural.network import WEIGHTS_SCHEMA, WindowNetwork
-from hextrail.models.neural.scoring import Scorer, as_matrix
-from hextrail.operators.masking import IGNORED_LABEL
+_RANK_FIELDS = "rank_no int, token_id bigint, log_prob double, n_logits bigint"
+_ROWS_AT_ONCE = 4096
+_LOGITS_AT_ONCE = 1 << 21
 
 
 class NetworkModel:
@@ -30,24 +49,90 @@ class NetworkModel:
         return asdict(self.network)
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
-        """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""
-        return self._scorer.rank(masked, k)
-
-    def mean_loss(self, corrupted: DataFrame) -> float | None:
-        """The cross-entropy per picked position of corrupted examples, over the whole vocabulary."""
-        picked = F.array_compact(F.transform("labels", lambda label, pos: F.when(label != IGNORED_LABEL, pos)))
-        labelled = corrupted.select(
-            F.monotonically_increasing_id().alias("example_no"),
-            F.col("input_ids").alias("ids"),
-            picked.alias("mask_positions"),
-            F.array_remove("labels", IGNORED_LABEL).alias("labels"),
-        )
-        return self._scorer.mean_loss(labelled)
+        """See ``MaskModel``. ``score`` is the probability among all cells, and ``n_logits`` the mask's cost."""
+        network, k = self.network, min(k, self.network.vocab_size - FIRST_CELL_ID)
+        masked = masked.where((F.size("mask_positions") > 0) & F.lit(k > 0))
+        fits = network.n_rows * row_bytes(network.width) <= broadcast_budget(masked.sparkSession)
+        ranked = self._in_place(masked, k) if fits else self._by_visits(checkpoint(masked), k)
+        return ranked.withColumn("score", F.exp("log_prob")).drop("log_prob")
+
+    @property
+    def _masks_at_once(self) -> int:
+        return _LOGITS_AT_ONCE // max(self.network.group_size, self.network.hidden_width)
 
     @cached_property
-    def _scorer(self) -> Scorer:
-        width = self.network.width
-        dense = as_matrix(self.weights.where("row_no < 0").toArrow().sort_by("row_no")["values"])
-        tokens = self.weights.where("row_no >= 0").select("row_no", F.slice("values", 1, width), F.get("values", width))
-        tokens = tokens.toDF("token_id", "embedding", "bias")
-        return Scorer(tokens, self.network.vocab_size, width, partial(self.network.states, dense))
+    def _whole_network(self) -> Callable[[], tuple]:
+        network = self.network
+
+        def unpack(columns: tuple[np.ndarray, ...]) -> tuple:
+            weights = Weights(*columns[:2], columns[2].astype(float))
+            layers, groups, _ = network.parts(weights.values)
+            return layers, groups, network.embeddings(weights), CellGroups(weights)
+
+        return once_per_worker(self.weights.sparkSession, tuple(Weights.of(self.weights.toArrow())), unpack)
+
+    def _in_place(self, masked: DataFrame, k: int) -> DataFrame:
+        network, whole_network, at_once = self.network, self._whole_network, self._masks_at_once
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            layers, groups, embeddings, cells = whole_network()
+            for rows in in_batches(batches, _ROWS_AT_ONCE):
+                masks, batch = each_mask(rows), batch_of(rows, np.arange(network.vocab_size))
+                for part in (slice(start, start + at_once) for start in range(0, len(masks), at_once)):
+                    states = network.states(layers, embeddings, batch._replace(targets=batch.targets[part]))
+                    best, n_logits = cells.best_first(states, groups, k)
+                    yield _as_ranks(masks[part], *best, n_logits[:, None])
+
+        return masked.mapInArrow(search, mask_schema(masked, _RANK_FIELDS))
+
+    def _by_visits(self, masked: DataFrame, k: int) -> DataFrame:
+        network, key, at_once = self.network, mask_key(masked), self._masks_at_once
+        # These rows grow only with the square root of the vocabulary.
+        shared = Weights.of(self.weights.where("row_no < 0").toArrow())
+        layers, groups, _ = network.parts(shared.values.astype(float))
+        states = checkpoint(states_by_join(masked, self._embeddings(), partial(network.states, layers)))
+
+        def choose_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """The likeliest group of a mask without a ``floor``, and else all others that reach it."""
+            for rows in in_batches(batches, at_once):
+                log_probs = log_softmax(as_matrix(rows["state"]), groups)
+                chosen = np.arange(len(groups)) == log_probs.argmax(axis=1, keepdims=True)
+                if "floor" in rows.column_names:
+                    chosen = ~chosen & (log_probs >= rows["floor"].to_numpy()[:, None])
+                masks, group_nos = np.nonzero(chosen)
+                visits = rows.select([*key, "state"]).take(masks).append_column("group_no", pa.array(group_nos))
+                yield visits.append_column("group_log_prob", pa.array(log_probs[chosen]))
+
+        def search_group(visits: pa.Table, rows: pa.Table) -> pa.Table:
+            (visits,), cells = visits.combine_chunks().to_batches(), CellGroups(Weights.of(rows))
+            group_no, log_probs = visits["group_no"][0].as_py(), visits["group_log_prob"].to_numpy()
+            best = cells.cells_of(group_no, as_matrix(visits["state"]), log_probs).best(k)
+            return pa.table(_as_ranks(visits.select(key), *best, np.array(len(rows))))
+
+        def visit(masks: DataFrame) -> DataFrame:
+            schema = StructType([*states.schema, *StructType.fromDDL("group_no bigint, group_log_prob double")])
+            visits = masks.mapInArrow(choose_groups, schema).withColumn("tiles", F.array("group_no"))
+            lots = cogroup_in_lots(visits, self.weights.withColumn("tile", F.col("group_no")), key, at_once)
+            return lots.applyInArrow(search_group, mask_schema(masked, _RANK_FIELDS))
+
+        first = checkpoint(visit(states))
+        floors = first.where(F.col("rank_no") == k).select(*key, F.col("log_prob").alias("floor"))
+        found = first.union(visit(states.join(floors.hint("merge"), key, "left").fillna(-np.inf, ["floor"])))
+        in_groups = F.sum(F.when(F.col("rank_no") == 1, F.col("n_logits"))).over(Window.partitionBy(*key))
+        found = found.withColumn("n_logits", in_groups + len(groups))
+        return top_per_group(found, key, [F.desc("log_prob"), "token_id"], k)
+
+    def _embeddings(self) -> DataFrame:
+        """``WindowNetwork.embeddings`` as a table of ``token_id`` and ``embedding``."""
+        network = self.network
+        rows = self.weights.withColumn("own", F.slice("values", 1, network.width).cast("array<double>"))
+        groups = rows.where(F.col("row_no").between(-network.n_groups, -1))
+        groups = groups.select((F.col("row_no") + network.n_groups).alias("group_no"), F.col("own").alias("of_group"))
+        lookup = Lookup(groups, ["group_no"], network.n_groups * row_bytes(network.width))
+        embedding = F.coalesce(F.zip_with("own", "of_group", lambda own, of_group: own + of_group), "own")
+        tokens = lookup.join(rows.where("row_no >= 0"), ["row_no"], "left")
+        return tokens.select(F.col("row_no").alias("token_id"), embedding.alias("embedding"))
+
+
+def _as_ranks(masks: pa.RecordBatch, ids: np.ndarray, log_probs: np.ndarray, n_logits: np.ndarray) -> pa.RecordBatch:
+    return each_rank(masks, {"token_id": ids, "log_prob": log_probs, "n_logits": n_logits})

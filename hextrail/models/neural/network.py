@@ -1,20 +1,35 @@
 """A small network that predicts a cell from the embeddings of the ids on each side of it.
 
-Its weights are rows of one table. Row ``i`` holds the embedding of id ``i`` followed by its output
-bias, and the rows with negative numbers hold the three dense layers.
+Its softmax has two levels (Goodman, 2001): first a group of near cells, then a cell of that group. With
+about as many groups as cells in each, an exact probability costs the square root of the vocabulary's size.
+A group's embedding is also part of its cells' embeddings, so rare cells learn from their neighbours.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hextrail.functions.tokens import END_ID, START_ID
-from hextrail.models.neural.scoring import Batch, as_lists, softmax
+from hextrail.functions.tokens import END_ID, FIRST_CELL_ID, START_ID
+from hextrail.models.neural.batches import Batch, add_rows, as_lists, cross_entropy
+from hextrail.models.neural.weights import SHARED, WEIGHTS_SCHEMA, Weights, token_groups
+from hextrail.operators.vocabulary import Vocabulary
 
-WEIGHTS_SCHEMA = "row_no bigint, values array<float>"
+_EMBEDDING_SPREAD = 0.15
+_NEIGHBOUR_WEIGHT = 4
+
+
+class Parts(NamedTuple):
+    """Views of a matrix of weights: three dense layers, whose last rows are biases, then groups and tokens."""
+
+    layers: list[np.ndarray]
+    groups: np.ndarray
+    tokens: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -27,7 +42,19 @@ class WindowNetwork:
     hidden_width: int = 128
 
     @property
-    def n_dense_rows(self) -> int:
+    def group_size(self) -> int:
+        return math.isqrt(self.vocab_size)
+
+    @property
+    def n_groups(self) -> int:
+        return math.ceil((self.vocab_size - FIRST_CELL_ID) / self.group_size)
+
+    @property
+    def n_rows(self) -> int:
+        return self._n_dense_rows + self.n_groups + self.vocab_size
+
+    @property
+    def _n_dense_rows(self) -> int:
         return math.ceil(sum(map(math.prod, self._shapes())) / (self.width + 1))
 
     @property
@@ -35,61 +62,66 @@ class WindowNetwork:
         return np.r_[-self.radius : 0, 1 : self.radius + 1]
 
     def _shapes(self) -> list[tuple[int, int]]:
-        """Inputs and outputs of each dense layer. The last input row is the layer's bias."""
         window = 2 * self.radius * self.width
         return [(window + 1, self.hidden_width), (self.hidden_width + 1, window), (window + 1, self.width)]
 
-    def _layers(self, dense: np.ndarray) -> list[np.ndarray]:
-        parts = np.split(dense.reshape(-1), np.cumsum([math.prod(shape) for shape in self._shapes()]))
-        return [part.reshape(shape) for part, shape in zip(parts[:-1], self._shapes(), strict=True)]
+    def parts(self, values: np.ndarray) -> Parts:
+        dense, groups, tokens = np.split(values, [self._n_dense_rows, self._n_dense_rows + self.n_groups])
+        flat = np.split(dense.reshape(-1), np.cumsum([math.prod(shape) for shape in self._shapes()]))
+        return Parts(list(map(np.reshape, flat, self._shapes())), groups, tokens)
 
-    def initial_weights(self, spark: SparkSession, seed: int) -> DataFrame:
+    def initial_values(self, row_nos: np.ndarray, seed: int) -> np.ndarray:
         """Random weights. The head starts as a sum of the neighbours' embeddings, which favours the nearest."""
-
-        def fill(batches):
-            dense = np.zeros((self.n_dense_rows, self.width + 1))
-            layers, draws = self._layers(dense), np.random.default_rng(seed)
-            for layer, spread in zip(layers, (0.1, 0.03, 0.02), strict=True):
-                layer[:-1] = draws.normal(0, spread, layer[:-1].shape)
-            layers[-1][:-1] += np.kron(1.5 / np.abs(self._offsets)[:, None], np.eye(self.width))
-            for batch in batches:
-                rows = [
-                    dense[row] if row < 0 else [*np.random.default_rng([seed, row]).normal(0, 0.2, self.width), 0]
-                    for row in batch["id"].to_pylist()
-                ]
-                yield pa.record_batch({"row_no": batch["id"], "values": as_lists(np.array(rows, np.float32))})
-
-        return spark.range(-self.n_dense_rows, self.vocab_size).mapInArrow(fill, WEIGHTS_SCHEMA)
-
-    def states(self, dense: np.ndarray, embeddings: np.ndarray, batch: Batch) -> np.ndarray:
-        """One state per target, to be compared with every id's embedding."""
-        return self._activations(dense, embeddings[self._windows(batch)])[-1]
-
-    def add_gradient(self, weights: np.ndarray, gradient: np.ndarray, batch: Batch, labels: np.ndarray) -> float:
-        """Add the gradient of the summed cross-entropy at the batch's targets, and return that sum.
-
-        ``weights`` has the dense rows and then the rows of the ids that compete, by which ids are numbered.
-        """
-        (dense, tokens), (of_dense, of_tokens) = (np.split(rows, [self.n_dense_rows]) for rows in (weights, gradient))
-        windows = self._windows(batch)
-        inputs, hidden, mixed, states = self._activations(dense, tokens[windows, :-1])
-        with_bias = np.column_stack([states, np.ones_like(states[:, 0])])
-        errors = softmax(with_bias @ tokens.T)
-        at_labels = np.arange(len(labels)), labels
-        loss = -np.log(errors[at_labels]).sum()
-        errors[at_labels] -= 1
-        of_tokens += errors.T @ with_bias
-        layers, of_layers = self._layers(dense), self._layers(of_dense)
+        dense, draws = np.zeros((self._n_dense_rows, self.width + 1)), np.random.default_rng(seed)
+        layers = self.parts(dense).layers
+        for layer, spread in zip(layers, (0.1, 0.03, 0.02), strict=True):
+            layer[:-1] = draws.normal(0, spread, layer[:-1].shape)
+        layers[-1][:-1] += np.kron(_NEIGHBOUR_WEIGHT / np.square(self._offsets)[:, None], np.eye(self.width))
+
+        def random_row(place: int) -> np.ndarray:
+            return np.append(np.random.default_rng([seed, place]).normal(0, _EMBEDDING_SPREAD, self.width), 0)
+
+        places = row_nos + self.n_rows - self.vocab_size
+        return np.array([dense[place] if place < len(dense) else random_row(place) for place in places], np.float32)
+
+    def embeddings(self, weights: Weights) -> np.ndarray:
+        """What the network reads for each token: its own embedding, and for a cell also its group's."""
+        _, groups, tokens = self.parts(weights.values)
+        embeddings = tokens[:, :-1].copy()
+        embeddings[FIRST_CELL_ID:] += groups[weights.group_nos[weights.group_nos != SHARED], :-1]
+        return embeddings
+
+    def states(self, layers: list[np.ndarray], embeddings: np.ndarray, batch: Batch) -> np.ndarray:
+        """One state per target, to be compared with the embeddings of groups and of cells."""
+        return self._activations(layers, embeddings[self._windows(batch)])[-1]
+
+    def gradient(self, weights: Weights, batch: Batch, labels: np.ndarray) -> tuple[float, np.ndarray]:
+        """See ``Trainable``. Only the labels' own groups take part, so the result is exact."""
+        gradient = np.zeros_like(weights.values)
+        (layers, groups, tokens), (of_layers, of_groups, of_tokens) = self.parts(weights.values), self.parts(gradient)
+        windows, group_of = self._windows(batch), weights.group_nos[-len(tokens) :]
+        inputs, hidden, mixed, states = self._activations(layers, self.embeddings(weights)[windows])
+
+        loss, of_states = cross_entropy(states, groups, group_of[labels], of_groups)
+        for group in np.unique(group_of[labels]):
+            picks, members = np.flatnonzero(group_of[labels] == group), np.flatnonzero(group_of == group)
+            of_members, places = of_tokens[members], np.searchsorted(members, labels[picks])
+            loss_in_group, of_picks = cross_entropy(states[picks], tokens[members], places, of_members)
+            of_tokens[members] = of_members
+            of_states[picks] += of_picks
+            loss += loss_in_group
 
         def back(layer_no: int, given: np.ndarray, of_output: np.ndarray) -> np.ndarray:
-            of_layers[layer_no][:-1] += given.T @ of_output
-            of_layers[layer_no][-1] += of_output.sum(axis=0)
+            of_layers[layer_no][:-1], of_layers[layer_no][-1] = given.T @ of_output, of_output.sum(axis=0)
             return of_output @ layers[layer_no][:-1].T
 
-        of_mixed = back(2, mixed, errors @ tokens[:, :-1])
+        of_mixed = back(2, mixed, of_states)
         of_inputs = of_mixed + back(0, inputs, back(1, hidden, of_mixed) * (hidden > 0))
-        np.add.at(of_tokens[:, :-1], windows, of_inputs.reshape(*windows.shape, -1))
-        return float(loss)
+        of_embeddings = np.zeros_like(of_tokens)
+        add_rows(of_embeddings, windows.ravel(), of_inputs.reshape(-1, self.width))
+        add_rows(of_groups, group_of[FIRST_CELL_ID:], of_embeddings[FIRST_CELL_ID:])
+        of_tokens += of_embeddings
+        return loss, gradient
 
     def _windows(self, batch: Batch) -> np.ndarray:
         places = batch.targets[:, None] + self._offsets
@@ -97,9 +129,22 @@ class WindowNetwork:
         outside = [places < batch.offsets[sequence], places >= batch.offsets[sequence + 1]]
         return np.select(outside, [START_ID, END_ID], batch.ids.take(places, mode="clip"))
 
-    def _activations(self, dense: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, ...]:
-        expand, shrink, head = self._layers(dense)
+    @staticmethod
+    def _activations(layers: list[np.ndarray], neighbours: np.ndarray) -> tuple[np.ndarray, ...]:
+        expand, shrink, head = layers
         inputs = neighbours.reshape(len(neighbours), -1)
         hidden = np.maximum(inputs @ expand[:-1] + expand[-1], 0)
         mixed = inputs + hidden @ shrink[:-1] + shrink[-1]
         return inputs, hidden, mixed, mixed @ head[:-1] + head[-1]
+
+
+def initial_weights(network: WindowNetwork, vocabulary: Vocabulary, seed: int) -> DataFrame:
+    """The table of weights that training starts from."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("values", as_lists(network.initial_values(batch["row_no"].to_numpy(), seed)))
+
+    shared = vocabulary.table.sparkSession.range(network.vocab_size - network.n_rows, 0, numPartitions=1)
+    rows = token_groups(vocabulary, network.group_size).union(shared.select("id", F.lit(SHARED)))
+    return rows.mapInArrow(fill, WEIGHTS_SCHEMA)

@@ -6,7 +6,7 @@ the best few scores leave a task.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from typing import NamedTuple
 
@@ -21,27 +21,20 @@ from pyspark.sql.types import StructType
 from hextrail.broadcasts import broadcast_budget
 from hextrail.functions.arrays import collect_in_order
 from hextrail.functions.tokens import FIRST_CELL_ID
+from hextrail.models.neural.batches import Batch, as_lists, as_matrix, flatten, in_batches
 from hextrail.operators.joins import salted_join
 from hextrail.operators.ranking import top_per_group
 from hextrail.scratch import checkpoint, new_folder
 
+# Maps embeddings and a batch to the states of its targets.
+States = Callable[[np.ndarray, Batch], np.ndarray]
+
 _LOGITS_PER_BLOCK = 1 << 18
 _LEAST_IDS_PER_BLOCK = 8
-_PER_ROW = ("ids", "mask_positions", "labels")
+_PER_ROW = ("ids", "mask_positions")
 _RANK_FIELDS = "rank_no int, token_id bigint, logit double, log_total double"
 
 
-class Batch(NamedTuple):
-    """Sequences laid end to end, which needs no padding, and the places among them to predict.
-
-    ``ids`` are rows of an embedding matrix that begins with the special tokens.
-    """
-
-    ids: np.ndarray
-    offsets: np.ndarray
-    targets: np.ndarray
-
-
 class _OutputLayer(NamedTuple):
     """Tokens by ascending id. A state's logit for one is ``state . embedding + bias``."""
 
@@ -51,28 +44,18 @@ class _OutputLayer(NamedTuple):
 
 
 class Scorer:
-    """``tokens`` has ``token_id``, ``embedding`` and ``bias``, in the precision to compute in.
+    """``tokens`` has ``token_id``, ``embedding`` and ``bias``, in the precision to compute in."""
 
-    ``states`` maps embeddings and a batch to the states of its targets.
-    """
-
-    def __init__(self, tokens: DataFrame, n_tokens: int, width: int, states: Callable[[np.ndarray, Batch], np.ndarray]):
+    def __init__(self, tokens: DataFrame, n_tokens: int, width: int, states: States):
         self._tokens, self._states = tokens, states
         ids_per_block = broadcast_budget(tokens.sparkSession) // (8 * (width + 2))
         self._n_blocks = math.ceil(n_tokens / max(ids_per_block, _LEAST_IDS_PER_BLOCK))
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
         """See ``MaskModel``. ``score`` is the probability among all tokens, specials included."""
-        ranked = self._logits(masked.withColumn("labels", F.lit(None).cast("array<bigint>")), k)
-        return ranked.withColumn("score", F.exp(F.col("logit") - F.col("log_total"))).drop("logit", "log_total")
-
-    def mean_loss(self, labelled: DataFrame) -> float | None:
-        """The mean of -ln(probability) of the ``labels`` that belong at ``mask_positions``; ``None`` without any."""
-        return self._logits(labelled, 1).agg(F.avg(F.col("log_total") - F.col("logit"))).first()[0]
-
-    def _logits(self, masked: DataFrame, k: int) -> DataFrame:
         masked = masked.where(F.size("mask_positions") > 0)
-        return self._at_once(masked, k) if self._n_blocks == 1 else self._in_blocks(checkpoint(masked), k)
+        ranked = self._at_once(masked, k) if self._n_blocks == 1 else self._in_blocks(checkpoint(masked), k)
+        return ranked.withColumn("score", F.exp(F.col("logit") - F.col("log_total"))).drop("logit", "log_total")
 
     @cached_property
     def _whole_layer(self) -> Broadcast:
@@ -84,20 +67,19 @@ class Scorer:
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             layer = _OutputLayer(*shared_layer.value)
             for rows in in_batches(batches, 256):
-                yield _rank_states(_each_mask(rows), states(layer.embeddings, _batch(rows, layer.ids)), layer, k)
+                yield _rank_states(each_mask(rows), states(layer.embeddings, batch_of(rows, layer.ids)), layer, k)
 
-        return masked.mapInArrow(score, _mask_schema(masked, _RANK_FIELDS))
+        return masked.mapInArrow(score, mask_schema(masked, _RANK_FIELDS))
 
     def _in_blocks(self, masked: DataFrame, k: int) -> DataFrame:
-        spark, schema = masked.sparkSession, _mask_schema(masked, _RANK_FIELDS)
-        states, folder = checkpoint(self._states_by_join(masked)), new_folder(spark, "blocks")
+        spark, schema = masked.sparkSession, mask_schema(masked, _RANK_FIELDS)
+        states, folder = checkpoint(states_by_join(masked, self._tokens, self._states)), new_folder(spark, "blocks")
         for block in range(self._n_blocks):
             shared_layer = _broadcast_layer(self._tokens.where(F.pmod("token_id", F.lit(self._n_blocks)) == block))
             _rank_stored_states(states, shared_layer, k, schema).write.parquet(f"{folder}/{block}")
             shared_layer.destroy()
 
-        mask = [*masked.drop(*_PER_ROW).columns, "mask_pos"]
-        of_mask = Window.partitionBy(*mask)
+        of_mask = Window.partitionBy(*mask_key(masked))
         block_total = F.when(F.col("rank_no") == 1, F.exp(F.col("log_total") - F.col("peak")))
         merged = (
             spark.read.schema(schema)
@@ -105,74 +87,55 @@ class Scorer:
             .withColumn("peak", F.max("log_total").over(of_mask))
             .withColumn("log_total", F.col("peak") + F.log(F.sum(block_total).over(of_mask)))
         )
-        return top_per_group(merged.drop("peak"), mask, [F.desc("logit"), "token_id"], k)
-
-    def _states_by_join(self, masked: DataFrame) -> DataFrame:
-        states, key = self._states, masked.drop(*_PER_ROW).columns
-        needed = F.array_union(F.sequence(F.lit(0), F.lit(FIRST_CELL_ID - 1)), "ids")
-        embedded = (
-            salted_join(masked.select(*key, F.explode(needed).alias("token_id")), self._tokens, ["token_id"], key)
-            .groupBy(*key)
-            .agg(collect_in_order("embedding", "token_id").alias("embeddings"))
-        )
+        return top_per_group(merged.drop("peak"), mask_key(masked), [F.desc("logit"), "token_id"], k)
 
-        def find_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in in_batches(batches, 1):
-                own_ids = np.union1d(np.arange(FIRST_CELL_ID), flatten(row["ids"])[0])
-                found = states(as_matrix(row["embeddings"].flatten()), _batch(row, own_ids))
-                yield _each_mask(row.drop_columns("embeddings")).append_column("state", as_lists(found.astype(float)))
 
-        rows = masked.join(embedded.hint("merge"), key)
-        return rows.mapInArrow(find_states, _mask_schema(masked, "label bigint, state array<double>"))
-
-
-def softmax(logits: np.ndarray) -> np.ndarray:
-    shares = logits - logits.max(axis=-1, keepdims=True)
-    # Shares this small change no sum, but as subnormal floats they would slow every product down.
-    np.exp(np.maximum(shares, -50.0, out=shares), out=shares)
-    shares /= shares.sum(axis=-1, keepdims=True)
-    return shares
-
-
-def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists' values end to end, and where each list starts, followed by where the last ends."""
-    return lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py()
-
-
-def as_matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
-def as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+def states_by_join(masked: DataFrame, tokens: DataFrame, states: States) -> DataFrame:
+    """Each mask's ``state``, from the ``embedding`` of just those of the ``tokens`` that its row has."""
+    key = masked.drop(*_PER_ROW).columns
+    needed = F.array_union(F.sequence(F.lit(0), F.lit(FIRST_CELL_ID - 1)), "ids")
+    embedded = (
+        salted_join(masked.select(*key, F.explode(needed).alias("token_id")), tokens, ["token_id"], key)
+        .groupBy(*key)
+        .agg(collect_in_order("embedding", "token_id").alias("embeddings"))
+    )
 
+    def find_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in in_batches(batches, 1):
+            own_ids = np.union1d(np.arange(FIRST_CELL_ID), flatten(row["ids"])[0])
+            found = states(as_matrix(row["embeddings"].flatten()), batch_of(row, own_ids))
+            yield each_mask(row.drop_columns("embeddings")).append_column("state", as_lists(found))
 
-def in_batches(rows: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Cut a stream of rows into batches of ``size``; only the last may be short."""
-    rest = None
-    for more in rows:
-        rest = more if rest is None else pa.concat_batches([rest, more])
-        while len(rest) >= size:
-            yield rest.slice(0, size)
-            rest = rest.slice(size)
-    if rest:
-        yield rest
+    rows = masked.join(embedded.hint("merge"), key)
+    return rows.mapInArrow(find_states, mask_schema(masked, "state array<double>"))
 
 
-def _batch(rows: pa.RecordBatch, known_ids: np.ndarray) -> Batch:
+def batch_of(rows: pa.RecordBatch, known_ids: np.ndarray) -> Batch:
     (ids, offsets), (positions, mask_offsets) = flatten(rows["ids"]), flatten(rows["mask_positions"])
     return Batch(np.searchsorted(known_ids, ids), offsets, positions + np.repeat(offsets[:-1], np.diff(mask_offsets)))
 
 
-def _mask_schema(masked: DataFrame, fields: str) -> StructType:
+def mask_key(masked: DataFrame) -> list[str]:
+    return [*masked.drop(*_PER_ROW).columns, "mask_pos"]
+
+
+def mask_schema(masked: DataFrame, fields: str) -> StructType:
     return StructType([*masked.drop(*_PER_ROW).schema, *StructType.fromDDL(f"mask_pos int, {fields}")])
 
 
-def _each_mask(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per mask, with the carried columns, its ``mask_pos``, and its ``label`` if there are any."""
+def each_mask(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per mask, with the carried columns and its ``mask_pos``."""
     carried = rows.drop_columns(list(_PER_ROW)).take(pc.list_parent_indices(rows["mask_positions"]))
-    labels = pa.nulls(len(carried), pa.int64()) if rows["labels"].null_count else rows["labels"].flatten()
-    return carried.append_column("mask_pos", rows["mask_positions"].flatten()).append_column("label", labels)
+    return carried.append_column("mask_pos", rows["mask_positions"].flatten())
+
+
+def each_rank(masks: pa.RecordBatch, columns: Mapping[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per mask and ``rank_no``, from matrices with a column per rank, or a single one for all ranks."""
+    n_masks, k = shape = np.broadcast_shapes(*(matrix.shape for matrix in columns.values()))
+    columns = {"rank_no": np.arange(1, k + 1, dtype=np.int32), **columns}
+    added = [np.broadcast_to(matrix, shape).ravel() for matrix in columns.values()]
+    repeated = masks.take(np.repeat(np.arange(n_masks), k))
+    return pa.record_batch([*repeated.columns, *added], [*masks.column_names, *columns])
 
 
 def _broadcast_layer(tokens: DataFrame) -> Broadcast:
@@ -203,14 +166,10 @@ def _rank_logits(masks: pa.RecordBatch, logits: np.ndarray, ids: np.ndarray, k:
     """Each mask's ``k`` best cell ids and logits, and the log of the sum over all ids' ``exp(logit)``.
 
     ``logits`` has a row per mask and a column for each of the ascending ``ids``, and is overwritten.
-    Where masks have a ``label``, that is their only candidate.
     """
     peaks = logits.max(axis=1, keepdims=True)
     odds = logits - peaks
-    log_totals = peaks[:, 0] + np.log(np.exp(odds, out=odds).sum(axis=1), dtype=np.float64)
-    if not masks["label"].null_count:
-        logits[ids != masks["label"].to_numpy()[:, None]] = -np.inf
-    masks = masks.drop_columns("label")
+    log_totals = peaks + np.log(np.exp(odds, out=odds).sum(axis=1, keepdims=True), dtype=np.float64)
     n_specials = np.searchsorted(ids, FIRST_CELL_ID)
     of_cells, rows, k = logits[:, n_specials:], np.arange(len(logits)), min(k, len(ids) - n_specials)
     best, best_logits = np.empty((len(rows), k), np.int64), np.empty((len(rows), k))
@@ -218,10 +177,4 @@ def _rank_logits(masks: pa.RecordBatch, logits: np.ndarray, ids: np.ndarray, k:
         best[:, rank] = winners = of_cells.argmax(axis=1)
         best_logits[:, rank] = of_cells[rows, winners]
         of_cells[rows, winners] = -np.inf
-    added = {
-        "rank_no": np.tile(np.arange(1, k + 1, dtype=np.int32), len(rows)),
-        "token_id": ids[n_specials + best.ravel()],
-        "logit": best_logits.ravel(),
-        "log_total": np.repeat(log_totals, k),
-    }
-    return pa.record_batch([*masks.take(np.repeat(rows, k)).columns, *added.values()], [*masks.column_names, *added])
+    return each_rank(masks, {"token_id": ids[n_specials + best], "logit": best_logits, "log_total": log_totals})

@@ -1,11 +1,8 @@
-"""Data-parallel training by local steps and periodic averaging (local SGD; Stich, 2019).
+"""Synchronous training on the whole cluster, by Adam (Kingma and Ba, 2015) on large batches.
 
-An epoch is cut into cycles. In each, examples are dealt to a fixed number of shards and corrupted. A join
-gives each shard the dense layers and the embeddings of the ids that it has, and only those ids compete
-in its softmax (Jean et al., 2015). It takes a bounded number of Adam steps, and an aggregation averages
-each row of weights over the shards that had it. The weights never leave the cluster or meet in one task.
-
-Shards are groups, not partitions, so the model depends on the recipe and the examples alone.
+Every step sums one batch's gradient over all tasks, and joins it to a table that holds the weights beside
+the optimiser's two moments. A larger corpus mostly makes the batches larger, so it takes more tasks and
+only a few more steps. The model depends on the recipe and the examples alone, not on cores or partitions.
 """
 
 import logging
@@ -13,53 +10,59 @@ import math
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import collect_in_order
 from hextrail.functions.draws import DEFAULT_SEED, draw
-from hextrail.functions.numbers import sum_or_zero
-from hextrail.functions.tokens import FIRST_CELL_ID
-from hextrail.models.neural.model import NetworkModel
-from hextrail.models.neural.network import WEIGHTS_SCHEMA, WindowNetwork
-from hextrail.models.neural.scoring import Batch, as_lists, as_matrix, flatten, in_batches
-from hextrail.operators.masking import IGNORED_LABEL, corrupt
+from hextrail.functions.numbers import sum_or_zero, whole_quotient
+from hextrail.models.neural.gradients import FIGURES, FIXED_POINT, Trainable, summed_gradient
+from hextrail.models.neural.weights import WEIGHTS_SCHEMA
+from hextrail.operators.joins import Lookup, for_each
+from hextrail.operators.masking import corrupt
 from hextrail.operators.ranking import RandomOrder
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import checkpoint, stored
+from hextrail.scratch import checkpoint, scratch_table_path, stored
 from hextrail.session import shuffle_partitions
 from hextrail.sources import files
 
 _LOG = logging.getLogger(__name__)
 
 _SAVES_KEPT = 2
-_MAX_GRADIENT_NORM = 1.0
-_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
-_LOGITS_AT_ONCE = 1 << 23
-_VERSIONS_SCHEMA = f"{WEIGHTS_SCHEMA}, shard int, n_sequences bigint, n_picked bigint, loss double"
+_LEAST_STEPS = 8
+_MEAN_DECAY, _SQUARE_DECAY = 0.6, 0.9
+# Gradients are sums over a batch. One that is far below a single example's moves nothing.
+_LEAST_GRADIENT = 0.1
+# A row that is no token's bears on many predictions at once, and so takes smaller steps.
+_SHARED_PACE = 0.15
+# So many examples of a batch are sorted by place together before they are cut into lots.
+_SORTED_TOGETHER = 1 << 16
+_STATE_SCHEMA = f"{WEIGHTS_SCHEMA}, mean array<double>, square array<double>"
+_LOTS_SCHEMA = "lot bigint, input_ids array<array<bigint>>, labels array<array<bigint>>"
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. ``learning_rate`` falls linearly to 0.
+    """How to train. ``learning_rate`` holds for half the steps, and then falls linearly to 0.
 
-    Between two averagings each of ``n_shards`` takes at most ``max_steps`` batches. An epoch has as few
-    cycles as that allows, rounded up to a multiple of ``cycles_multiple``.
+    Without ``steps`` per epoch, their number grows with the cube root of the examples: 10 for 20,000 and
+    about 330 for a billion. They are grouped into equal cycles of at most ``save_every``, and the cycles
+    of an epoch into ``reports`` equal parts. ``lot_size`` examples are the least work of a task.
     """
 
-    epochs: int = 2
-    learning_rate: float = 0.03
-    n_shards: int = 4
-    max_steps: int = 512
-    cycles_multiple: int = 1
-    batch_size: int = 16
+    epochs: int = 1
+    learning_rate: float = 0.05
+    steps: int | None = None
+    reports: int = 1
+    save_every: int = 5
+    lot_size: int = 256
     seed: int = DEFAULT_SEED
 
-    def cycles_per_epoch(self, n_examples: int) -> int:
-        capacity = self.cycles_multiple * self.n_shards * self.max_steps * self.batch_size
-        return self.cycles_multiple * max(1, math.ceil(n_examples / capacity))
+    def schedule(self, n_examples: int) -> tuple[int, int]:
+        """The cycles per epoch, and the steps per cycle."""
+        steps = self.steps or max(_LEAST_STEPS, math.ceil(math.cbrt(n_examples) / 3))
+        cycles = self.reports * math.ceil(steps / (self.reports * self.save_every))
+        return cycles, math.ceil(steps / cycles)
 
 
 class CycleReport(NamedTuple):
@@ -74,146 +77,120 @@ class CycleReport(NamedTuple):
 
 
 def train(
-    network: WindowNetwork,
+    network: Trainable,
+    weights: DataFrame,
     examples: DataFrame,
     vocabulary: Vocabulary,
     recipe: Recipe,
     folder: str,
     held_out: DataFrame | None = None,
-) -> tuple[NetworkModel, list[CycleReport]]:
-    """Train from random weights on ``ids``. Rows that share a ``seq_id`` must be copies.
+) -> tuple[DataFrame, list[CycleReport]]:
+    """Train a table of ``weights`` on corrupted ``ids``. Rows that share a ``seq_id`` must be copies.
 
-    ``train_loss`` is what the shards see before each step, among their own ids. With ``held_out``
-    examples, both losses are instead measured over the whole vocabulary: that of a cycle's examples
-    before the cycle, and ``eval_loss`` after it, always under the same corruption.
+    ``train_loss`` is that of each pick just before it is learned from. With ``held_out`` examples, the last
+    cycle of each report also has their ``eval_loss``, always under the same corruption.
 
-    Every cycle is saved below ``folder``, where a run keeps its last two saves. If the latest is from the
-    same network, recipe and examples, training goes on from it, and ends as it would have without a stop.
+    Weights and moments are saved below ``folder`` after every cycle, and a run keeps its last two saves. If the
+    latest is from the same task, training goes on from it, and ends as it would have without a stop.
     """
     spark = examples.sparkSession
+    zeros = F.array_repeat(F.lit(0.0), network.width + 1)
+    state = checkpoint(weights.withColumns({"mean": zeros, "square": zeros}))
     examples = checkpoint(examples.select("seq_id", "ids"))
-    n_examples, digest = examples.agg(F.count("*"), F.sum(F.hash("seq_id", "ids"))).first()
-    task = {**asdict(network), **asdict(recipe), "examples": [n_examples, digest], "measured": held_out is not None}
+    hashes = examples.select(F.hash("seq_id", "ids").alias("hash")).union(state.select(F.hash("row_no", "values")))
+    (digest,) = hashes.agg(F.sum("hash")).first()
+    task = {**asdict(network), **asdict(recipe), "inputs": digest, "measured": held_out is not None}
+
+    groups = Lookup(state.select("row_no", "group_no"), ["row_no"], max_bytes=16 * network.n_rows)
+    order = _order_of(examples, recipe)
+    n_cycles, cycle_steps = recipe.schedule(order.size)
+    epoch_steps, lots_path = n_cycles * cycle_steps, scratch_table_path(spark)
+    step = F.expr(f"epoch * {epoch_steps} + ((rank + 1) * {epoch_steps} - 1) div {order.size}")
+    passes = for_each(examples.withColumn("rank", order.rank()), "epoch", range(recipe.epochs))
+    _in_lots(passes, step, groups, vocabulary, recipe).write.parquet(lots_path, partitionBy="step")
+    if held_out is not None:
+        held_out_order = _order_of(held_out, recipe)
+        held_out = held_out.withColumns({"rank": held_out_order.rank(), "epoch": F.lit(0)})
+        held_out = stored(_in_lots(held_out, F.lit(0), groups, vocabulary, recipe))
+
+    def n_tasks(n_examples: float) -> int:
+        return max(1, min(math.ceil(n_examples / recipe.lot_size), shuffle_partitions(spark)))
 
-    saves = files.Editions(spark, folder, keep=_SAVES_KEPT)
+    saves, history = files.Editions(spark, folder, keep=_SAVES_KEPT), []
     progress = files.read_json(spark, f"{saves.current()}/progress.json") if saves.exists() else {}
     if progress.get("task") == task:
         history = [CycleReport(*report) for report in progress["history"]]
-        model = NetworkModel.read(spark, saves.current(), asdict(network))
+        state = spark.read.schema(_STATE_SCHEMA).parquet(f"{saves.current()}/state")
         _LOG.info("Resuming after %d cycles", len(history))
-    else:
-        history, model = [], NetworkModel(network, checkpoint(network.initial_weights(spark, recipe.seed)))
-    if held_out is not None:
-        held_out = checkpoint(corrupt(held_out, vocabulary, seed=recipe.seed))
-
-    n_parts = recipe.cycles_per_epoch(n_examples)
-    parts = _dealt(examples, n_parts, recipe)
-    for cycle_no in range(len(history), recipe.epochs * n_parts):
-        epoch, part = divmod(cycle_no, n_parts)
-        corrupted = corrupt(parts.where(F.col("part") == part), vocabulary, seed=recipe.seed, epoch=epoch)
-        order = draw(recipe.seed, f"batch:{epoch}", "seq_id").alias("order")
-        corrupted = checkpoint(corrupted.select("shard", order, "input_ids", "labels"))
-        rates = [recipe.learning_rate * (1 - done / (recipe.epochs * n_parts)) for done in (cycle_no, cycle_no + 1)]
-        trained, figures = _run_cycle(model, corrupted, recipe, rates)
-        report = CycleReport(cycle_no, epoch, **figures)
+
+    for cycle_no in range(len(history), recipe.epochs * n_cycles):
+        state = state.withColumns(dict.fromkeys(FIGURES, F.lit(0).cast("bigint")))
+        steps = range(cycle_no * cycle_steps, (cycle_no + 1) * cycle_steps)
         with saves.new() as path:
-            before, model = model, NetworkModel.read(spark, path, trained.write(path))
-            if held_out is not None:
-                report = report._replace(train_loss=before.mean_loss(corrupted), eval_loss=model.mean_loss(held_out))
+            for step_no in steps:
+                # With fewer examples than steps, some steps have none.
+                present = [part for part in [f"{lots_path}/step={step_no}"] if files.exists(spark, part)]
+                lots = spark.read.schema(_LOTS_SCHEMA).parquet(*present)
+                rate = recipe.learning_rate * min(1, 2 - 2 * step_no / (recipe.epochs * epoch_steps))
+                with summed_gradient(network, state, lots, n_tasks(order.size / epoch_steps)) as gradient:
+                    state = _adam_step(state, gradient, step_no, rate)
+                    state = stored(state, f"{path}/state") if step_no == steps[-1] else checkpoint(state)
+            report = CycleReport(cycle_no, cycle_no // n_cycles, *_figures(state))
+            if held_out is not None and (cycle_no + 1) % (n_cycles // recipe.reports) == 0:
+                with summed_gradient(network, state, held_out, n_tasks(held_out_order.size)) as gradient:
+                    report = report._replace(eval_loss=_figures(gradient)[-1])
             history.append(report)
             files.write_json(spark, f"{path}/progress.json", {"task": task, "history": history})
         _LOG.info("Finished %s", report)
-    return model, history
-
-
-def _dealt(examples: DataFrame, n_parts: int, recipe: Recipe) -> DataFrame:
-    """Add ``part``, the cycle within each epoch, and ``shard``, in exact shares. Each cycle reads only its own rows."""
-    order = RandomOrder(examples, draw(recipe.seed, "part", "seq_id"), "seq_id")
-    part, shard = f"((rank + 1) * {n_parts} - 1) div {order.size} AS part", f"int(rank % {recipe.n_shards}) AS shard"
-    dealt = examples.withColumn("rank", order.rank()).selectExpr("seq_id", "ids", part, shard)
-    return stored(dealt.repartition(shuffle_partitions(examples.sparkSession), "part", "shard"), partition_by="part")
-
-
-def _run_cycle(
-    model: NetworkModel, corrupted: DataFrame, recipe: Recipe, rates: list[float]
-) -> tuple[NetworkModel, dict[str, float]]:
-    """The model after one cycle, in which the learning rate moves from the first of ``rates`` to the second."""
-    network = model.network
-    always = F.sequence(F.lit(-network.n_dense_rows), F.lit(FIRST_CELL_ID - 1))
-    needed = (
-        corrupted.select("shard", F.explode(F.array_union("input_ids", "labels")).alias("row_no"))
-        .where(F.col("row_no") >= FIRST_CELL_ID)
-        .distinct()
-        .union(corrupted.select("shard").distinct().select("shard", F.explode(always)))
-    )
+    return state.select(*weights.columns), history
+
+
+def _order_of(examples: DataFrame, recipe: Recipe) -> RandomOrder:
+    return RandomOrder(examples, draw(recipe.seed, "part", "seq_id"), "seq_id")
+
 
-    def by_shard(rows: DataFrame):
-        return rows.repartitionById(recipe.n_shards, "shard").groupBy("shard")
-
-    def train_shard(examples: pa.Table, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("row_no")
-        weights = as_matrix(rows["values"]).copy()
-        own_ids = rows["row_no"].to_numpy()[network.n_dense_rows :]
-        n_picked, loss = _take_steps(network, weights, own_ids, examples.sort_by("order"), recipe.batch_size, rates)
-        figures = {"n_sequences": len(examples), "n_picked": n_picked, "loss": loss}
-        in_first_row = {name: np.pad([value], (0, len(rows) - 1)) for name, value in figures.items()}
-        return pa.table({"row_no": rows["row_no"], "values": as_lists(weights), "shard": rows["shard"], **in_first_row})
-
-    # Both sides descend from the examples, and Spark tells their ``shard`` columns apart only after a renaming.
-    own_rows = needed.join(model.weights, "row_no").toDF("row_no", "shard", "values")
-    versions = checkpoint(by_shard(corrupted).cogroup(by_shard(own_rows)).applyInArrow(train_shard, _VERSIONS_SCHEMA))
-    totals = [sum_or_zero(name).alias(name) for name in ("n_sequences", "n_picked")]
-    figures = versions.agg(*totals, F.try_divide(F.sum("loss"), F.sum("n_picked")).alias("train_loss")).first()
-
-    changed = versions.groupBy("row_no").agg(collect_in_order("values", "shard").alias("versions"))
-    values = F.coalesce(_mean("versions"), "values").alias("values")
-    weights = model.weights.join(changed, "row_no", "left").select("row_no", values)
-    return NetworkModel(network, weights), figures.asDict()
-
-
-def _mean(vectors: str) -> Column:
-    """The mean of an array of vectors, always summed in the same order."""
-    first, others = F.get(vectors, 0), F.slice(vectors, 2, F.size(vectors))
-    total = F.aggregate(others, first, lambda so_far, vector: F.zip_with(so_far, vector, lambda x, y: x + y))
-    return F.transform(total, lambda value: (value / F.size(vectors)).cast("float"))
-
-
-def _take_steps(
-    network: WindowNetwork,
-    weights: np.ndarray,
-    own_ids: np.ndarray,
-    examples: pa.Table,
-    batch_size: int,
-    rates: list[float],
-) -> tuple[int, float]:
-    """One clipped Adam step per batch, changing ``weights`` in place. Returns the picks and their summed loss.
-
-    The moments start from nothing in each cycle, so the first steps are too noisy to take in full. The
-    mean is therefore left biased towards 0, which serves as a short warm-up.
+def _in_lots(ranked: DataFrame, step: Column, groups: Lookup, vocabulary: Vocabulary, recipe: Recipe) -> DataFrame:
+    """Corrupt examples that have a ``rank`` and an ``epoch``, and gather those of each ``step`` into lots.
+
+    A lot holds trips that start near each other, so that on a large map it needs few groups of weights.
     """
-    gradient, mean, square, change = np.zeros((4, *weights.shape), weights.dtype)
-    n_picked, loss, n_steps = 0, 0.0, math.ceil(len(examples) / batch_size)
-    for step, rows in enumerate(in_batches(examples.to_batches(), batch_size)):
-        (ids, offsets), (labels, _) = flatten(rows["input_ids"]), flatten(rows["labels"])
-        targets = np.flatnonzero(labels != IGNORED_LABEL)
-        if not len(targets):
-            continue
-        ids, labels = np.searchsorted(own_ids, ids), np.searchsorted(own_ids, labels)
-        n_passes = math.ceil(len(targets) * len(own_ids) / _LOGITS_AT_ONCE)
-        for some in np.array_split(targets, min(len(targets), n_passes)):
-            loss += network.add_gradient(weights, gradient, Batch(ids, offsets, some), labels[some])
-        n_picked += len(targets)
-        # These arrays are large, so every operation is in place. The moments are kept as decayed sums.
-        gradient /= max(len(targets), math.sqrt(np.square(gradient, out=change).sum()) / _MAX_GRADIENT_NORM)
-        mean *= _MEAN_DECAY
-        mean += gradient
-        square *= _SQUARE_DECAY
-        square += np.square(gradient, out=change)
-        np.sqrt(square, out=change)
-        change += 1e-7
-        np.divide(mean, change, out=change)
-        n_squares = (1 - _SQUARE_DECAY ** (step + 1)) / (1 - _SQUARE_DECAY)
-        change *= float(np.interp(step, [0, n_steps], rates)) * (1 - _MEAN_DECAY) * math.sqrt(n_squares)
-        weights -= change
-        gradient.fill(0)
-    return n_picked, loss
+    placed = groups.join(ranked.withColumn("row_no", F.get("ids", 0)), ["seq_id"], "left")
+    placed = placed.withColumns({"step": step, "bundle": whole_quotient(F.col("rank"), _SORTED_TOGETHER)})
+    place = F.row_number().over(Window.partitionBy("step", "bundle").orderBy("group_no", "rank")) - 1
+    lot = F.col("bundle") * math.ceil(_SORTED_TOGETHER / recipe.lot_size) + whole_quotient(place, recipe.lot_size)
+    # Corrupting is much work on few bytes, so its tasks must not be merged by size.
+    numbered = placed.repartition(shuffle_partitions(ranked.sparkSession), "step", "bundle").withColumn("lot", lot)
+    return (
+        corrupt(numbered, vocabulary, seed=recipe.seed, epoch=F.col("epoch"))
+        .groupBy("step", "bundle", "lot")
+        .agg(collect_in_order(F.struct("input_ids", "labels"), "rank").alias("examples"))
+        .select("step", "lot", "examples.input_ids", "examples.labels")
+    )
+
+
+def _adam_step(state: DataFrame, gradient: DataFrame, step_no: int, rate: float) -> DataFrame:
+    """The weights and moments after one step, and the figures with this step's added."""
+
+    def decayed(moment: str, decay: float, news: str) -> str:
+        of_row = f"zip_with({moment}, gradient, (old, g) -> {decay}D * old + {1 - decay}D * {news})"
+        return f"coalesce({of_row}, transform({moment}, old -> {decay}D * old)) AS {moment}"
+
+    moments = state.toDF(*(f"{name}_before" if name in FIGURES else name for name in state.columns))
+    moments = moments.join(gradient.hint("merge"), "row_no", "left").selectExpr(
+        "row_no",
+        "group_no",
+        "values",
+        decayed("mean", _MEAN_DECAY, f"g / {FIXED_POINT}"),
+        decayed("square", _SQUARE_DECAY, f"pow(g / {FIXED_POINT}, 2)"),
+        *(f"{name}_before + coalesce({name}, 0) AS {name}" for name in FIGURES),
+    )
+    mean_weight, square_weight = (1 - decay ** (step_no + 1) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
+    pace = f"if(row_no < 0, {_SHARED_PACE}D, 1) * {rate / mean_weight}D"
+    change = f"{pace} * mean[i] / (sqrt(square[i] / {square_weight}D) + {_LEAST_GRADIENT}D)"
+    return moments.withColumn("values", F.expr(f"transform(values, (value, i) -> float(value - {change}))"))
+
+
+def _figures(rows: DataFrame) -> tuple[int, int, float | None]:
+    """The sequences, the picks and the mean loss."""
+    n_sequences, n_picked, loss = rows.agg(*map(sum_or_zero, FIGURES)).first()
+    return n_sequences, n_picked, loss / FIXED_POINT / n_picked if n_picked else None

@@ -8,7 +8,7 @@ from hextrail.models.base import StorableModel
 from hextrail.models.context import ContextModel
 from hextrail.models.neural.encoder import SavedEncoder
 from hextrail.models.neural.model import NetworkModel
-from hextrail.models.neural.network import WindowNetwork
+from hextrail.models.neural.network import WindowNetwork, initial_weights
 from hextrail.models.neural.training import CycleReport, Recipe, train
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.sources import files
@@ -36,8 +36,10 @@ def fit_model(
     check_trainable(kind)
     if kind == ContextModel.kind:
         return ContextModel.fit(examples), []
-    network = WindowNetwork(vocabulary.id_limit)
-    return train(network, examples, vocabulary, recipe or Recipe(), progress_folder, held_out)
+    network, recipe = WindowNetwork(vocabulary.id_limit), recipe or Recipe()
+    weights = initial_weights(network, vocabulary, recipe.seed)
+    weights, history = train(network, weights, examples, vocabulary, recipe, progress_folder, held_out)
+    return NetworkModel(network, weights), history
 
 
 def save_model(model: StorableModel, vocabulary: Vocabulary, folder: str, grid: dict[str, Any] | None = None) -> None:

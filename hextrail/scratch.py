@@ -36,6 +36,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_table_path(spark: SparkSession) -> str:
+    """A new path in the shared folder, for a table that ``expiring_tables`` may remove."""
+    path = new_folder(spark, "table")
+    _EXPIRING.get([]).append(path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for a result that is read more than once."""
     shared_folder(rows.sparkSession)
@@ -48,9 +55,7 @@ def stored(rows: DataFrame, path: str | None = None, partition_by: str | None =
     Unlike a checkpoint, the result has true size statistics and lets scans skip columns, and the
     shuffles that made it free their disk space at once.
     """
-    if not path:
-        path = new_folder(rows.sparkSession, "table")
-        _EXPIRING.get([]).append(path)
+    path = path or scratch_table_path(rows.sparkSession)
     with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*columns_of(rows))

@@ -5,47 +5,78 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.broadcasts import BROADCAST_BYTES_SETTING
 from hextrail.functions.draws import is_held_out
 from hextrail.models.base import predict
-from hextrail.models.neural import training
+from hextrail.models.neural import gradients, training
+from hextrail.models.neural.attention import AttentionNetwork
+from hextrail.models.neural.batches import Batch
 from hextrail.models.neural.encoder import SavedEncoder
 from hextrail.models.neural.model import NetworkModel
-from hextrail.models.neural.network import WindowNetwork
-from hextrail.models.neural.scoring import Batch, as_matrix
+from hextrail.models.neural.network import WindowNetwork, initial_weights
 from hextrail.models.neural.training import Recipe, train
-from hextrail.models.store import load_model
-from hextrail.operators.masking import IGNORED_LABEL, corrupt
+from hextrail.models.neural.weights import SHARED, Weights
+from hextrail.models.store import fit_model, load_model
+from hextrail.operators.masking import IGNORED_LABEL, corrupt, encode_requests
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.plans import imputation, inputs, models, stages
 from hextrail.session import temporary_settings
 from hextrail.sources.tables import Tables
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_table
 
 BATCH = Batch(ids=np.array([5, 4, 6, 7, 4, 8, 8, 4, 5]), offsets=np.array([0, 4, 5, 9]), targets=np.array([1, 4, 5, 8]))
 TINY = WindowNetwork(9, width=4, hidden_width=6)
-WEIGHTS = np.random.default_rng(1).normal(0, 0.3, (TINY.n_dense_rows + 9, 5))
+
+
+def _random_weights(network: WindowNetwork | AttentionNetwork) -> Weights:
+    row_nos = np.arange(9 - network.n_rows, 9)
+    group_nos = np.concatenate([np.full(network.n_rows - 4, SHARED), [0, 1, 0, 0]])
+    return Weights(row_nos, group_nos, np.random.default_rng(1).normal(0, 0.3, (network.n_rows, 5)))
 
 
 def _states(batch: Batch) -> np.ndarray:
-    return TINY.states(WEIGHTS[:-9], WEIGHTS[-9:, :-1], batch)
+    weights = _random_weights(TINY)
+    return TINY.states(TINY.parts(weights.values).layers, TINY.embeddings(weights), batch)
+
+
+def _fetched(weights: DataFrame) -> Weights:
+    return Weights.of(weights.withColumn("values", F.col("values").cast("array<double>")).toArrow())
+
 
+def _all_chances(network: WindowNetwork, weights: Weights, ids: list[int], positions: list[int]) -> np.ndarray:
+    """Every id's probability at each position, from the logits of all groups and all cells."""
+    (layers, groups, tokens), group_of = network.parts(weights.values), weights.group_nos[-network.vocab_size :]
+    batch = Batch(np.array(ids), np.array([0, len(ids)]), np.array(positions))
+    states = network.states(layers, network.embeddings(weights), batch)
+    of_groups, of_tokens = (np.exp(states @ rows[:, :-1].T + rows[:, -1]) for rows in (groups, tokens))
+    group_totals = np.array([np.bincount(group_of[5:], odds[5:]) for odds in of_tokens])
+    return (of_groups / of_groups.sum(axis=1, keepdims=True) / group_totals)[:, group_of] * of_tokens * (group_of >= 0)
+
+
+def _top_five(model: NetworkModel, tables: str) -> list[tuple]:
+    weights, answers = _fetched(model.weights), []
+    for request_id, ids in brute_force.encoded(tables, brute_force.requests(tables)).items():
+        if positions := [pos for pos, token_id in enumerate(ids) if token_id == 4]:
+            for pos, chances in zip(positions, _all_chances(model.network, weights, ids, positions), strict=True):
+                best = np.argsort(-chances, kind="stable")[:5].tolist()
+                answers += [(request_id, pos, rank, one, float(chances[one])) for rank, one in enumerate(best, 1)]
+    return answers
 
-def _weights(model: NetworkModel) -> np.ndarray:
-    return as_matrix(model.weights.toArrow().sort_by("row_no")["values"])
 
+@pytest.mark.parametrize("network", [TINY, AttentionNetwork(9, width=4, n_positions=6)])
+def test_gradients_match_finite_differences(network):
+    weights = _random_weights(network)
 
-def test_gradients_match_finite_differences():
-    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        gradient = np.zeros_like(weights)
-        return TINY.add_gradient(weights, gradient, BATCH, np.array([6, 5, 8, 7])), gradient
+    def loss_and_gradient(nudge: np.ndarray | int = 0) -> tuple[float, np.ndarray]:
+        return network.gradient(weights._replace(values=weights.values + nudge), BATCH, np.array([6, 5, 8, 7]))
 
-    nudges = np.eye(WEIGHTS.size).reshape(-1, *WEIGHTS.shape) * 1e-6
-    above, below = (np.array([loss_and_gradient(WEIGHTS + sign * nudge)[0] for nudge in nudges]) for sign in (1, -1))
-    assert np.allclose(loss_and_gradient(WEIGHTS)[1].ravel(), (above - below) / 2e-6, atol=1e-6)
+    nudges = np.eye(weights.values.size).reshape(-1, *weights.values.shape) * 1e-6
+    above, below = (np.array([loss_and_gradient(sign * nudge)[0] for nudge in nudges]) for sign in (1, -1))
+    assert np.allclose(loss_and_gradient()[1].ravel(), (above - below) / 2e-6, atol=1e-6)
 
 
 def test_a_sequence_is_not_affected_by_the_others_in_its_batch():
@@ -70,71 +101,84 @@ def test_the_trained_network_beats_the_previous_cell(spark, city_tables):
 def test_a_stopped_training_resumes_to_the_same_weights(spark, awkward_tables, tmp_path, monkeypatch):
     examples, vocabulary = inputs.encoded_corpus(spark, awkward_tables, 128)
     network = WindowNetwork(vocabulary.size, width=8, hidden_width=8)
-    recipe = Recipe(epochs=2, learning_rate=0.01, n_shards=2, max_steps=4, batch_size=8)
-    unstopped, history = train(network, examples, vocabulary, recipe, f"{tmp_path}/unstopped")
-    assert [report.epoch for report in history] == [0, 0, 1, 1]
-    assert sum(report.n_sequences for report in history) == 2 * examples.count()
+    start, recipe = initial_weights(network, vocabulary, 0), Recipe(epochs=3, steps=2, lot_size=16)
+    unstopped, history = train(network, start, examples, vocabulary, recipe, f"{tmp_path}/unstopped")
+    assert [(report.epoch, report.n_sequences) for report in history] == [(n, examples.count()) for n in range(3)]
 
-    run_cycle, attempts = training._run_cycle, []
+    adam_step, attempts = training._adam_step, []
 
-    def stop_once_in_the_last_cycle(*arguments):
-        first_rate, _ = arguments[-1]
-        attempts.append(round(4 * (1 - first_rate / recipe.learning_rate)))
-        if attempts == [0, 1, 2, 3]:
+    def stop_once_in_the_last_step(state, gradient, step_no, rate):
+        attempts.append(step_no)
+        if attempts == [0, 1, 2, 3, 4, 5]:
             raise InterruptedError
-        return run_cycle(*arguments)
+        return adam_step(state, gradient, step_no, rate)
 
-    monkeypatch.setattr(training, "_run_cycle", stop_once_in_the_last_cycle)
+    monkeypatch.setattr(training, "_adam_step", stop_once_in_the_last_step)
     with pytest.raises(InterruptedError):
-        train(network, examples, vocabulary, recipe, f"{tmp_path}/stopped")
-    resumed, resumed_history = train(network, examples, vocabulary, recipe, f"{tmp_path}/stopped")
-    assert attempts == [0, 1, 2, 3, 3]
+        train(network, start, examples, vocabulary, recipe, f"{tmp_path}/stopped")
+    resumed, resumed_history = train(network, start, examples, vocabulary, recipe, f"{tmp_path}/stopped")
+    assert attempts == [0, 1, 2, 3, 4, 5, 4, 5]
     assert resumed_history == history
-    assert np.array_equal(_weights(resumed), _weights(unstopped))
+    assert np.array_equal(_fetched(resumed).values, _fetched(unstopped).values)
     assert len(list(tmp_path.glob("unstopped/*/progress.json"))) == 2
 
-    train(network, examples.where("seq_id > 55"), vocabulary, replace(recipe, epochs=1), f"{tmp_path}/stopped")
-    assert attempts[-1] == 0, "saves of another training must not be resumed"
+    fewer = examples.where("seq_id = 55")
+    train(network, start, fewer, vocabulary, replace(recipe, epochs=1), f"{tmp_path}/stopped")
+    assert attempts[-2:] == [0, 1], "saves of another training must not be resumed"
 
 
-def test_the_weights_do_not_depend_on_cores_or_partitions(spark, awkward_tables, tmp_path, monkeypatch):
-    examples, vocabulary = inputs.encoded_corpus(spark, awkward_tables, 128)
-    network, recipe, results = WindowNetwork(vocabulary.size), Recipe(epochs=1, n_shards=3, batch_size=8), []
-    for cores in (1, 4, 16):
-        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
-            results.append(
-                _weights(train(network, examples.repartition(cores), vocabulary, recipe, f"{tmp_path}/{cores}")[0])
-            )
-    assert all(np.array_equal(weights, results[0]) for weights in results)
-
-
-def test_many_shards_still_beat_the_previous_cell(spark, large_tables, tmp_path):
+def test_4_and_64_tasks_predict_alike_and_beat_the_previous_cell(spark, large_tables, tmp_path, monkeypatch):
     examples, vocabulary = inputs.encoded_corpus(spark, large_tables, 128)
-    network, held_out = WindowNetwork(vocabulary.size), is_held_out("seq_id")
-    model, _ = train(network, examples.where(~held_out), vocabulary, Recipe(n_shards=16), str(tmp_path))
-    everywhere = examples.where(held_out).withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1))
-    rows, ids = predict(model, everywhere).collect(), brute_force.encoded(large_tables)
+    everywhere = examples.where(is_held_out("seq_id")).selectExpr("*", "sequence(0, size(ids) - 1) AS mask_positions")
+    dealt, tasks_used, results = gradients._dealt, set(), []
+    monkeypatch.setattr(gradients, "_dealt", lambda lots, n_tasks: tasks_used.add(n_tasks) or dealt(lots, n_tasks))
+    for n_tasks in (4, 64):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(n_tasks)}):
+            shuffled = examples.where(~is_held_out("seq_id")).repartition(n_tasks // 4)
+            model, _ = fit_model("neural", shuffled, vocabulary, f"{tmp_path}/{n_tasks}", Recipe(steps=4, lot_size=64))
+        results.append(sorted(predict(model, everywhere).collect()))
+    assert tasks_used == {4, 64} and results[0] == results[1]
+
+    ids = brute_force.encoded(large_tables)
     previous_right = sum(
-        row.mask_pos > 0 and len(set(ids[row.seq_id][row.mask_pos - 1 : row.mask_pos + 1])) == 1 for row in rows
+        row.mask_pos > 0 and len(set(ids[row.seq_id][row.mask_pos - 1 : row.mask_pos + 1])) == 1 for row in results[0]
     )
-    assert sum(row.pred_id == ids[row.seq_id][row.mask_pos] for row in rows) > previous_right
+    assert sum(row.pred_id == ids[row.seq_id][row.mask_pos] for row in results[0]) > previous_right
 
 
-def test_the_loss_is_exact_also_for_a_network_too_large_to_broadcast(spark, awkward_tables):
+def test_weights_too_large_to_broadcast_train_alike_and_the_loss_is_exact(spark, awkward_tables, tmp_path):
     examples, vocabulary = inputs.encoded_corpus(spark, awkward_tables, 128)
-    network, corrupted = WindowNetwork(vocabulary.size), corrupt(examples, vocabulary)
-    model = NetworkModel(network, network.initial_weights(spark, 0))
-    weights, total, n_picked = _weights(model).astype(float), 0.0, 0
-    for ids, labels in (map(np.array, row) for row in corrupted.select("input_ids", "labels").collect()):
-        if len(picked := np.flatnonzero(labels != IGNORED_LABEL)):
-            total += network.add_gradient(
-                weights, weights.copy(), Batch(ids, np.array([0, len(ids)]), picked), labels[picked]
-            )
-            n_picked += len(picked)
-    assert model.mean_loss(corrupted) == pytest.approx(total / n_picked)
-    with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
-        assert NetworkModel(network, model.weights).mean_loss(corrupted) == pytest.approx(total / n_picked)
+    network, results = WindowNetwork(vocabulary.size, width=8, hidden_width=8), []
+    start, recipe = initial_weights(network, vocabulary, 0), Recipe(steps=1, lot_size=3)
+    for budget in ("0", "1000000"):
+        with temporary_settings(spark, {BROADCAST_BYTES_SETTING: budget}):
+            results.append(train(network, start, examples, vocabulary, recipe, f"{tmp_path}/{budget}", examples))
+    (joined, history), (broadcast, (report,)) = results
+    assert np.array_equal(_fetched(joined).values, _fetched(broadcast).values) and history == [report]
+
+    rows = corrupt(examples, vocabulary).select("input_ids", "labels").collect()
+    picks = [(ids, pos, label) for ids, labels in rows for pos, label in enumerate(labels) if label != IGNORED_LABEL]
+    for weights, reported in ((_fetched(start), report.train_loss), (_fetched(joined), report.eval_loss)):
+        chances = [_all_chances(network, weights, ids, [pos])[0, label] for ids, pos, label in picks]
+        assert reported == pytest.approx(-np.log(chances).mean(), rel=1e-5)
+
+
+def test_the_search_finds_the_exact_top_five_with_few_logits(spark, city_tables, tmp_path):
+    rows = models.rank_with_network(spark, city_tables, str(tmp_path)).collect()
+    (model, _), ids = load_model(spark, f"{tmp_path}/model"), brute_force.vocabulary(city_tables)
+    assert_same_rows([(*row[:3], ids[row.cell], row.score) for row in rows], _top_five(model, city_tables))
+    assert np.mean([row.n_logits for row in rows]) < len(ids) / 8
+
+
+@pytest.mark.parametrize("tied", [False, True], ids=["random", "all equal"])
+def test_the_search_is_exact_also_for_weights_too_large_to_broadcast(spark, awkward_tables, tiny_broadcasts, tied):
+    vocabulary = inputs.saved_vocabulary(spark, awkward_tables)
+    network = WindowNetwork(vocabulary.size, width=8, hidden_width=8)
+    values = F.transform("values", lambda value: (value * (0 if tied else 2)).cast("float"))
+    model = NetworkModel(network, initial_weights(network, vocabulary, 0).withColumn("values", values).checkpoint())
+    masked = encode_requests(inputs.requests(spark, awkward_tables), vocabulary)
+    k, expected = 5 if tied else 2, _top_five(model, awkward_tables)
+    assert_same_rows(model.rank(masked, k).drop("n_logits"), [row for row in expected if row[2] <= k])
 
 
 def test_the_losses_fall_tenth_by_tenth_and_are_in_the_training_report(spark, large_tables, tmp_path):
@@ -199,3 +243,24 @@ def test_encoder_weights_that_do_not_fit_are_rejected(spark, awkward_tables, tab
     rows[table] = damage(rows[table])
     with pytest.raises(ValueError, match="embedding|Matrix"):
         SavedEncoder(rows["encoder_tokens"], rows["encoder_matrices"]).checked_against(Vocabulary(rows["saved_vocab"]))
+
+
+def test_retraining_lowers_the_held_out_loss_and_moves_every_matrix(spark, city_tables, tmp_path):
+    rows = models.retrain_saved_encoder(spark, city_tables, str(tmp_path)).collect()
+    before = {row[:2]: row.weights for row in SavedEncoder.read(spark, city_tables).all_weights().collect()}
+    after = {row[:2]: row.weights for row in rows}
+    assert len(rows) == len(before) and all(len(after[key]) == len(before[key]) for key in before)
+    assert {name for (name, row_no) in before if after[name, row_no] != before[name, row_no]} == {*"PQKVE", "bias"}
+    assert len(list(tmp_path.glob("training/*/progress.json"))) == 2
+
+    tokens = [(row_no, weights, after["bias", row_no][0]) for name, row_no, weights in rows if name == "E"]
+    write_table(tmp_path, "encoder_tokens", tokens)
+    write_table(tmp_path, "encoder_matrices", [row for row in rows if row.matrix_name in "PQKV"])
+    held_out = [ids[:128] for key, ids in brute_force.encoded(city_tables).items() if key % 20 == 0]
+    hidden = [(ids, pos) for ids in held_out for pos, token_id in enumerate(ids) if token_id >= 5]
+
+    def loss(tables: str) -> float:
+        apply = brute_force.saved_encoder(tables)
+        return -np.log([apply([*ids[:pos], 4, *ids[pos + 1 :]], pos)[1][ids[pos]] for ids, pos in hidden]).mean()
+
+    assert loss(str(tmp_path)) <= 0.8 * loss(city_tables)
