@@ -1,13 +1,19 @@
-"""Strict splitting of one CSV line, for files in which every bad line must be accounted for.
+"""The fields of CSV text, in the dialect of RFC 4180: quotes are doubled, and white space belongs to the field.
 
-Spark's own CSV functions repair misplaced quotes silently and need one schema for all rows.
+Spark's own CSV functions repair misplaced quotes silently and need one schema for all rows. Here, ``fields_of``
+rejects such a line, for files in which every bad one must be accounted for. ``values_of`` takes a misplaced
+quote as an ordinary character, as Python's ``csv`` module does.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_IN_QUOTES = r'(?:[^"]++|"")*+'
 # A field is quoted, with quotes inside it doubled, or has neither quotes nor commas.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = rf'(?:"{_IN_QUOTES}"|[^",]*+)'
+_LENIENT_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,\r]*+'
 
 
 def fields_of(line: Column) -> Column:
@@ -18,6 +24,44 @@ def fields_of(line: Column) -> Column:
 
 def field_value(field: Column) -> Column:
     """The text that a field stands for; null if that is empty."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    text = F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    text = F.when(field.startswith('"'), _unescaped(_between_ends(field))).otherwise(field)
     return F.when(~field.isin("", '""'), text)
+
+
+def column_name(value: Column) -> Column:
+    """What a column is found by: its header value, with A-Z in lower case."""
+    return F.translate(F.coalesce(value, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def ends_in_quotes(text: Column | str) -> Column:
+    """Whether a text that begins with a record ends inside a quoted field."""
+    is_closed = F.regexp_like(text, F.lit(rf"\A{_LENIENT_FIELD}(?:[,\r]{_LENIENT_FIELD})*+\z"))
+    return F.contains(text, F.lit('"')) & ~is_closed
+
+
+def records_in(text: str) -> Column:
+    """The non-empty records between the unquoted carriage returns of a text. A quote left open is closed."""
+    closed = F.when(ends_in_quotes(text), F.concat(text, F.lit('"'))).otherwise(F.col(text))
+    return F.array_remove(F.regexp_extract_all(closed, F.lit(f"{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+"), 0), "")
+
+
+def values_of(record: Column | str) -> Column:
+    """The texts of a record's fields. An empty field is null, unless it is quoted."""
+
+    def value(field: Column) -> Column:
+        quoted = F.regexp_extract(field, rf'\A"({_IN_QUOTES})"', 1)
+        return (
+            F.when(~field.startswith('"'), F.when(field != "", field))
+            .when(~_between_ends(field).contains('"'), _between_ends(field))
+            .otherwise(F.concat(_unescaped(quoted), F.substr(field, F.length(quoted) + 3)))
+        )
+
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"), 1), value)
+
+
+def _between_ends(field: Column) -> Column:
+    return field.substr(F.lit(2), F.length(field) - 2)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.replace(text, F.lit('""'), F.lit('"'))

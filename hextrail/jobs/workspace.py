@@ -38,8 +38,8 @@ class Settings:
     strict: bool = False
     split: str = TEST
     epochs: int = Recipe.epochs
-    shards: int = Recipe.n_shards
-    loss_reports: int = Recipe.cycles_multiple
+    steps: int | None = Recipe.steps
+    loss_reports: int = Recipe.reports
 
     def __post_init__(self) -> None:
         check_trainable(self.model)
@@ -47,11 +47,11 @@ class Settings:
         check_choice("axis order", self.axis_order, AXIS_ORDERS)
         check_choice("held-out split", self.split, (TEST, EVAL))
         self.cell_grid()
-        if min(self.epochs, self.shards, self.loss_reports) < 1:
-            raise ValueError("Epochs, shards and loss reports must each be at least 1")
+        if min(self.epochs, self.loss_reports) < 1 or (self.steps is not None and self.steps < 1):
+            raise ValueError("Epochs, steps and loss reports must each be at least 1")
 
     def recipe(self) -> Recipe:
-        return Recipe(epochs=self.epochs, n_shards=self.shards, cycles_multiple=self.loss_reports, seed=self.seed)
+        return Recipe(epochs=self.epochs, steps=self.steps, reports=self.loss_reports, seed=self.seed)
 
     def cell_grid(self) -> HexGrid | WorldGrid:
         return WorldGrid(self.resolution) if self.grid == "h3" else HexGrid(self.resolution, self.lon_scale)
@@ -74,7 +74,7 @@ class Workspace:
         holdout: str | None = None,
     ):
         self.spark = spark
-        self.trips = trips or f"{directory}/trips"
+        self._trip_folder = trips or f"{directory}/trips"
         self.has_given_corpus = bool(sequences or vocabulary)
         self.sequence_folder = sequences or f"{directory}/sequences"
         self.vocabulary = vocabulary or f"{directory}/vocab.json"
@@ -85,11 +85,14 @@ class Workspace:
         self.predictions = f"{directory}/predictions"
         self._reports = f"{directory}/reports"
 
+    @property
+    def trips(self) -> str:
+        return files.Editions(self.spark, self._trip_folder).current_or_folder()
+
     @property
     def sequences(self) -> str:
         """The sequence files in use: the folder's latest edition if it has editions, or else all that it holds."""
-        editions = files.Editions(self.spark, self.sequence_folder)
-        return editions.current() if editions.exists() else self.sequence_folder
+        return files.Editions(self.spark, self.sequence_folder).current_or_folder()
 
     def report(self, stage: str) -> dict[str, Any]:
         """The stage's latest report; empty if it never started."""

@@ -1,74 +1,55 @@
-"""Headed CSV files of trips and of cell sequences."""
+"""Headed CSV files of trips and of cell sequences, read as Python's ``csv`` module reads them."""
 
 import csv
-import json
+import io
 import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
+from itertools import compress
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from hextrail.operators.joins import lookup_side
-from hextrail.scratch import checkpoint
-from hextrail.session import temporary_settings
+from hextrail.functions.arrays import computed_once
+from hextrail.functions.csv_fields import column_name, values_of
+from hextrail.operators.inference import infer_types, value_named, with_types
+from hextrail.operators.joins import Lookup, lookup_side
+from hextrail.scratch import checkpoint, expiring_tables, scratch_table_path
 from hextrail.sources import files
+from hextrail.sources.csv_records import ONLY_CSV, read_records
+
+# The column name under which other tools expect sequences.
+SEQUENCE_HEADER = "Trajectory_Sequence"
 
 # RFC 4180: quotes are doubled, and white space belongs to the field.
-_DIALECT = {
-    "header": True,
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_SEQUENCE = "trajectory_sequence"
-_PICTURE_OF = {"\n": "\N{SYMBOL FOR LINE FEED}", "\r": "\N{SYMBOL FOR CARRIAGE RETURN}"}
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_ONLY_CSV = {"pathGlobFilter": "*.csv"}
-_ONE_TASK_PER_FILE = {
-    "spark.sql.files.maxPartitionBytes": "256g",
-    "spark.sql.files.openCostInBytes": "256g",
-    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
-}
-# With a null marker that never occurs, a quoted empty field stays an empty string.
-_READ_OPTIONS = {**_DIALECT, **_ONLY_CSV, "nullValue": "\0"}
-
-
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a folder of headed CSV parts, and return the rows as they are in those.
-
-    Files with one record per line can be split between tasks. So a sequence's line breaks are written as
-    their control pictures, which reading turns back. In other columns, such as polylines, they become tabs.
-    """
-    on_one_line = {
-        name: _replaced(name, _PICTURE_OF if name.lower() == _SEQUENCE else dict.fromkeys(_PICTURE_OF, "\t"))
-        for name, kind in rows.dtypes
-        if kind == "string"
-    }
-    rows.withColumns(on_one_line).write.options(**_DIALECT).csv(folder)
-    return read_written_csv(rows.sparkSession, folder, rows.schema)
-
-
-def read_written_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """CSV files whose columns are known to be those of ``schema``, in that order."""
-    rows = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
-    line_break_of = {picture: line_break for line_break, picture in _PICTURE_OF.items()}
-    return rows.withColumns(
-        {name: _replaced(name, line_break_of) for name in rows.columns if name.lower() == _SEQUENCE}
-    )
+_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write a folder of headed CSV parts. Every text is kept as it is, in quotes where it needs them."""
+    rows.write.options(**_DIALECT).csv(folder, header=True)
 
-def _replaced(column: str, replacements: Mapping[str, str]) -> Column:
-    return reduce(lambda text, old: F.replace(text, F.lit(old), F.lit(replacements[old])), replacements, F.col(column))
 
+def write_one_csv(rows: DataFrame, path: str) -> None:
+    """Write a single headed CSV file, for tools that take no folder. Tasks write parts, which are then joined."""
+    spark, header = rows.sparkSession, io.StringIO()
+    csv.writer(header, lineterminator="\n").writerow(rows.columns)
+    with expiring_tables(spark):
+        rows.hint("rebalance").write.options(**_DIALECT).csv(parts := scratch_table_path(spark))
+        files.concatenate(spark, header.getvalue(), f"{parts}/*.csv", path)
 
-def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
-    """``trip_id`` and ``polyline`` from a CSV file or folder. An absent or bad id is null."""
-    rows = read_csv(spark, files.require(spark, path, "trip files"), "polyline", ["trip_id"])
+
+def read_trips_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
+    """``trip_id`` and ``polyline`` from a CSV file or folder. An absent or bad id is null.
+
+    With ``infer_schema``, all columns of all files instead, each of the narrowest type that holds all its values.
+    That costs one more scan.
+    """
+    path = files.require(spark, path, "trip files")
+    if infer_schema:
+        headers, records, _ = _named_values(spark, path, "polyline")
+        return with_types(records.drop("file_path"), infer_types(headers, records, "file_path"))
+    rows = read_csv(spark, path, "polyline", ["trip_id"])
     trip_id = F.col("trip_id") if "trip_id" in rows.columns else F.lit(None)
     return rows.select(trip_id.try_cast("bigint").alias("trip_id"), "polyline")
 
@@ -76,7 +57,7 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_sequences_csv(spark: SparkSession, path: str) -> DataFrame:
     """``trajectory_sequence`` from a CSV file or folder, with ``seq_id`` and ``trip_id`` if there."""
     path = files.require(spark, path, "sequence files")
-    return read_csv(spark, path, _SEQUENCE, ["seq_id", "trip_id"])
+    return read_csv(spark, path, SEQUENCE_HEADER.lower(), ["seq_id", "trip_id"])
 
 
 def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,51 +83,43 @@ def read_upload_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, required: str, optional: Sequence[str] = ()) -> DataFrame:
-    """All rows of the ``*.csv`` files at ``path``, as text, finding columns by name in each file.
+    """All records of the ``*.csv`` files at ``path``, as text, finding columns by name in each file.
 
-    Spark would bind every file to the first file's header by position, so files are read in
-    groups of equal header. An optional column is in the result if any file has it.
-    """
-    layouts = _files_by_columns(spark, path, required)
-    parts = []
-    for names, paths in sorted(layouts.items()):
-        unique = [name if names.index(name) == index else f"{name}_{index}" for index, name in enumerate(names)]
-        schema = StructType([StructField(name, StringType()) for name in unique])
-        rows = read_written_csv(spark, paths, schema)
-        parts.append(rows.select(*(name for name in (*optional, required) if name in names)))
-    if not parts:
-        return spark.createDataFrame([], f"{required} string")
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _files_by_columns(spark: SparkSession, path: str, required: str) -> dict[tuple[str, ...], list[str]]:
-    """The paths to read for each list of column names. Single files are listed only if their headers differ."""
-
-    def names_in(header: str) -> tuple[str, ...]:
-        return tuple(next(csv.reader([header.lower()])))
-
-    header = F.when(F.lower("value").contains(required), F.col("value")).otherwise("")
-    layouts = set(map(names_in, _of_first_lines(spark, path, header)))
-    if len(layouts) <= 1 and all(required in names for names in layouts):
-        return dict.fromkeys(layouts, [path])
-    paths = defaultdict(list)
-    for uri, text in sorted(_of_first_lines(spark, path, F.array("_metadata.file_path", header))):
-        if required not in names_in(text):
-            raise ValueError(f"{unquote(uri)} has no column {required!r}")
-        paths[names_in(text)].append(_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
-    return paths
-
-
-def _of_first_lines(spark: SparkSession, path: str, value: Column) -> list:
-    """The distinct values that ``value`` takes on the first lines of the files, of which no more is read.
-
-    Each file gets a task of its own. A limit stops every task after one row, and an observation below
-    the limit gathers what the tasks saw.
+    An optional column is in the result if any file has it. A quoted field may hold line breaks. An empty field is
+    null, unless it is quoted. Empty lines and empty files are skipped. It is an error if there is no such file,
+    if none has a header, or if a header lacks the required column.
     """
-    seen = Observation()
-    with temporary_settings(spark, _ONE_TASK_PER_FILE):
-        lines = spark.read.options(**_ONLY_CSV).text(path)
-        firsts = lines.select(F.when(F.col("_metadata.file_block_start") == 0, value).alias("first"))
-        observed = firsts.observe(seen, F.to_json(F.collect_set("first")).alias("values"))
-        observed.limit(1).write.format("noop").mode("append").save()
-    return json.loads(seen.get["values"])
+    _, records, present = _named_values(spark, path, required, optional)
+    return records.select(*(value_named(name).alias(name) for name in (*present, required)))
+
+
+def _named_values(
+    spark: SparkSession, path: str, required: str, optional: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Each ``file_path`` with its column ``names``; its records with those and their ``values``; the optional found."""
+    line = F.col("value")
+    may_be_header = F.lower(line).contains(required) & line.rlike(f'(?i)(^|,)"?{re.escape(required)}"?(,|$)')
+    headers, rows, hold_headers = read_records(spark, path, may_be_header)
+    headers = headers.withColumn("names", F.transform(values_of("header"), column_name))
+    layout, is_complete = F.struct("header", "names"), F.coalesce(F.array_contains("names", required), F.lit(False))
+    first, last, incomplete, *has_optional = headers.agg(
+        F.min(layout),
+        F.max(layout),
+        F.min(F.when(~is_complete, F.col("file_path"))),
+        *(F.bool_or(F.array_contains("names", name)) for name in optional),
+    ).first()
+    if incomplete:
+        raise ValueError(f"{unquote(incomplete)} has no column {required!r}")
+    if first is None and spark.read.options(**ONLY_CSV).text(path).inputFiles():
+        raise ValueError(f"No CSV file at {path} has a header")
+    if first is None:
+        raise FileNotFoundError(f"No file ending in .csv at {path}")
+
+    if first == last:
+        rows = rows.withColumns({"header": F.lit(first.header), "names": F.lit(first.names)})
+    else:
+        rows = Lookup(headers, ["file_path"]).join(rows, ["record"])
+    if hold_headers:
+        rows = rows.where("record <> header")
+    records = rows.select("file_path", "names", computed_once(values_of("record")).alias("values"))
+    return headers, records, list(compress(optional, has_optional))

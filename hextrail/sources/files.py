@@ -3,7 +3,7 @@
 import json
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -44,16 +44,29 @@ def fingerprint(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, chunks: Iterable[str]) -> None:
-    """Write a file under a hidden name and rename it, so that no reader sees half of it."""
+    with _new_file(spark, path) as stream:
+        for chunk in chunks:
+            stream.write(chunk.encode())
+
+
+def concatenate(spark: SparkSession, head: str, pattern: str, path: str) -> None:
+    """Write ``head`` and then all files that match a glob ``pattern``, streaming them through a small buffer."""
+    file_system, parts = _resolve(spark, pattern)
+    with _new_file(spark, path) as stream:
+        stream.write(head.encode())
+        for part in file_system.globStatus(parts):
+            with closing(file_system.open(part.getPath())) as source:
+                source.transferTo(stream)
+
+
+@contextmanager
+def _new_file(spark: SparkSession, path: str) -> Iterator[Any]:
+    """A stream to a file under a hidden name, which is renamed at the end, so that no reader sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, location = _resolve(spark, path)
     draft = hadoop.Path(location.getParent(), f".draft-{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
-    try:
-        for chunk in chunks:
-            stream.write(chunk.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(draft)) as stream:
+        yield stream
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
@@ -92,6 +105,10 @@ class Editions:
         """The folder of the latest finished edition, or a ``FileNotFoundError`` that names ``what``."""
         return f"{self._folder}/{read_json(self._spark, require(self._spark, self._pointer, what))}"
 
+    def current_or_folder(self) -> str:
+        """The latest edition, or the folder itself if it holds its files directly."""
+        return self.current() if self.exists() else self._folder
+
     @contextmanager
     def new(self) -> Iterator[str]:
         """A folder to write to, which becomes the current edition if the block ends without an error."""

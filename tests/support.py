@@ -31,6 +31,10 @@ def as_tuples(rows: pa.Table | DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def write_table(folder: Path, name: str, rows: Iterable[tuple]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -11,8 +11,8 @@ from hextrail.functions.tokens import SPECIAL_TOKENS
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import expiring_tables, new_folder, shared_folder, stored
 from hextrail.session import temporary_settings
-from hextrail.sources import csv_files, files
-from hextrail.sources.csv_files import read_sequences_csv, read_trips_csv, read_upload_lines, write_csv
+from hextrail.sources import files
+from hextrail.sources.csv_files import read_csv, read_sequences_csv, read_trips_csv, read_upload_lines, write_csv
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import READ_PARTITIONS_SETTING, Tables
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
@@ -48,7 +48,8 @@ def test_sequence_parts_are_read_with_their_repeats_and_other_files_skipped(spar
 
 def test_a_line_break_in_a_value_does_not_make_a_new_row(spark, tmp_path):
     rows = spark.createDataFrame([("[\n]", "a\r\nb c")], "polyline string, trajectory_sequence string")
-    assert as_tuples(write_csv(rows, str(tmp_path / "out"))) == [("[\t]", "a\r\nb c")]
+    write_csv(rows, str(tmp_path / "out"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "out"), "trajectory_sequence", ["polyline"]), rows)
 
 
 def test_files_that_span_many_tasks_keep_their_header_and_line_numbers(spark, tmp_path):
@@ -67,16 +68,6 @@ def test_files_that_span_many_tasks_keep_their_header_and_line_numbers(spark, tm
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_finding_the_headers_reads_only_the_first_line_of_each_file(spark, tmp_path):
-    for name in "abc":
-        (tmp_path / f"{name}.csv").write_text(f"polyline,{name}\n" + "[],1\n" * 50_000)
-    header_only = F.when(F.col("value").startswith("polyline"), F.col("value")).otherwise(F.raise_error("read on"))
-    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
-        assert sorted(csv_files._of_first_lines(spark, str(tmp_path), header_only)) == [
-            f"polyline,{name}" for name in "abc"
-        ]
-
-
 def test_a_token_may_hold_a_plain_comma(spark, tmp_path):
     (tmp_path / "vocab.json").write_text(json.dumps(entries := {**SPECIALS, "a,b": 5, "},": 6}))
     assert dict(read_vocab_json(spark, str(tmp_path / "vocab.json")).entries()) == entries
