@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.broadcasts import broadcast_budget
-from hextrail.functions.arrays import collect_in_order, computed_once, first_elements
+from hextrail.functions.arrays import computed_once, first_elements
 from hextrail.functions.tokens import (
     SPECIAL_TOKENS,
     UNKNOWN_ID,
@@ -17,9 +17,10 @@ from hextrail.functions.tokens import (
     is_cell_id,
     tokens_of,
 )
+from hextrail.operators.dictionary import SharedDictionary, entry_bytes
 from hextrail.operators.joins import salted_join
-from hextrail.operators.ranking import number_in_order
-from hextrail.scratch import checkpoint
+from hextrail.operators.ranking import number_in_order, total_before
+from hextrail.scratch import checkpoint, stored
 
 # A vocabulary of up to this many tokens is sent along with the plan, as a constant.
 _MAX_INLINE_TOKENS = 100_000
@@ -92,6 +93,8 @@ class Vocabulary:
 
     def encode(self, rows: DataFrame, token: str, token_id: str) -> DataFrame:
         """Add the id of the column ``token``; a token that is not in the vocabulary gets 1."""
+        if self._inline_rows is None and self._dictionary is not None:
+            return rows.withColumn(token_id, self._dictionary.ids_of(F.array(token), UNKNOWN_ID)[0])
         ids = self.table.select(F.col("token").alias(token), F.col("token_id").alias(token_id))
         joined = self._join(rows, ids, token)
         return joined.select(*rows.columns, F.coalesce(token_id, F.lit(UNKNOWN_ID)).alias(token_id))
@@ -129,16 +132,41 @@ class Vocabulary:
     def encode_arrays(self, rows: DataFrame, tokens: str) -> DataFrame:
         """Add ``ids``, the id of each element of the non-empty array ``tokens``.
 
-        A small vocabulary is looked up inside each row, without a shuffle. A large one is joined
-        to the exploded tokens, which are then put back in order.
+        Ids are looked up inside each row, without a shuffle: those of a small vocabulary in a constant of the plan,
+        and those of a few million tokens in a compact dictionary. Beyond the broadcast budget, the dictionary
+        holds the tokens that the rows use most, and only the others are joined.
         """
         if self._inline_rows is not None:
             return rows.withColumn("ids", F.transform(tokens, self._inline_id))
-        numbered = checkpoint(rows.withColumn("row_no", F.monotonically_increasing_id()))
-        exploded = numbered.select("row_no", F.posexplode(tokens).alias("pos", "token"))
-        encoded = self.encode(exploded, "token", "token_id")
-        ids = encoded.groupBy("row_no").agg(collect_in_order("token_id", "pos").alias("ids"))
-        return numbered.join(ids.hint("merge"), "row_no").drop("row_no")
+        if self._dictionary is not None:
+            return rows.withColumn("ids", self._dictionary.ids_of(tokens, UNKNOWN_ID))
+        ids = self._commonest(rows.select(F.explode_outer(tokens).alias("token"))).ids_of(tokens)
+        numbered = stored(rows.withColumns({"ids": ids, "row_no": F.monotonically_increasing_id()}))
+        return self._with_rare_ids(numbered, tokens)
+
+    def _commonest(self, used: DataFrame) -> SharedDictionary:
+        """As many of the most used tokens as the broadcast budget holds, unknown ones included."""
+        counts = used.groupBy("token").agg((-F.count("*")).alias("rarity")).withColumn("size", entry_bytes())
+        placed = total_before(counts, ["rarity", "token"], "size", "before")
+        fitting = placed.where(F.col("before") + F.col("size") <= broadcast_budget(used.sparkSession))
+        return SharedDictionary(fitting.join(self.table, "token", "left").fillna(UNKNOWN_ID, ["token_id"]))
+
+    def _with_rare_ids(self, numbered: DataFrame, tokens: str) -> DataFrame:
+        """Fill the nulls in ``ids`` by a join. Rows without any stay where they are."""
+        has_holes = F.exists("ids", F.isnull)
+        holes = numbered.select("row_no", tokens, F.posexplode("ids")).where("col IS NULL")
+        rare = self.encode(holes.select("row_no", "pos", F.get(tokens, "pos").alias("token")), "token", "token_id")
+        patches = rare.groupBy("row_no").agg(F.collect_list(F.struct("pos", "token_id")).alias("patches"))
+        placed = F.transform("ids", lambda token_id, pos: F.struct(pos.alias("pos"), token_id.alias("token_id")))
+        patched = numbered.where(has_holes).join(patches.hint("merge"), "row_no")
+        patched = patched.withColumn("ids", F.array_compact(F.sort_array(F.concat(placed, "patches"))["token_id"]))
+        return numbered.where(~has_holes).unionByName(patched.drop("patches")).drop("row_no")
+
+    @cached_property
+    def _dictionary(self) -> SharedDictionary | None:
+        """All tokens, or ``None`` if they exceed the broadcast budget."""
+        size = self.table.agg(F.sum(entry_bytes())).first()[0]
+        return SharedDictionary(self.table) if size <= broadcast_budget(self.table.sparkSession) else None
 
     @cached_property
     def _inline_rows(self) -> list[Row] | None:
