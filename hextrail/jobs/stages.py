@@ -23,7 +23,7 @@ from hextrail.operators.corpus import count_tokens
 from hextrail.operators.masking import hide_id, random_position
 from hextrail.operators.metrics import weighted_metrics
 from hextrail.operators.ranking import number_copies
-from hextrail.operators.sampling import EVAL, TRAIN, assign_splits
+from hextrail.operators.sampling import EVAL, TRAIN, assign_splits, with_copy_keys
 from hextrail.operators.trip_reports import length_summary, trip_counts
 from hextrail.operators.trips import parse_trips, row_digest, with_sequence
 from hextrail.operators.vocabulary import Vocabulary
@@ -45,9 +45,10 @@ def preprocess(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     observed = parsed.observe(figures, *trip_counts(F.col("status")), *length_summary(F.array_size("points")))
     sequences = with_sequence(observed.where(F.col("points").isNotNull()), settings.cell_grid())
     with Editions(workspace.spark, workspace.sequence_folder).new() as path:
-        written = write_csv(sequences.select("trip_id", "trajectory_sequence"), path)
+        write_csv(sequences.select("trip_id", "trajectory_sequence"), path)
 
-    vocabulary = Vocabulary.build(count_tokens(written).withColumnRenamed("token", "cell"))
+    cells = count_tokens(read_sequences_csv(workspace.spark, path)).withColumnRenamed("token", "cell")
+    vocabulary = Vocabulary.build(cells)
     write_vocab_json(vocabulary, workspace.vocabulary)
     return {**figures.get, "n_cells": vocabulary.size - len(SPECIAL_TOKENS), "vocab_size": vocabulary.size}
 
@@ -60,8 +61,7 @@ def pretrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     vocabulary = read_vocab_json(workspace.spark, workspace.vocabulary)
     sequences = read_sequences_csv(workspace.spark, workspace.sequences).where(has_tokens("trajectory_sequence"))
     if "seq_id" not in sequences.columns:
-        # Repeated rows share this key. Telling them apart would take a shuffle of the whole corpus.
-        sequences = sequences.withColumn("seq_id", row_digest(sequences))
+        sequences = with_copy_keys(sequences)
     if workspace.holdout:
         return fit_and_save(workspace, settings, vocabulary, sequences)
 

@@ -141,16 +141,26 @@ def number_copies(rows: DataFrame) -> DataFrame:
     Copies are counted before the shuffle and written out again after it. A row with very many
     copies is written out by many tasks.
     """
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("last_copy"))
+    return each_copy(count_copies(rows))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row, with the number ``last_copy`` of the last of its copies."""
+    return rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("last_copy"))
+
+
+def each_copy(counted: DataFrame) -> DataFrame:
+    """Each row once for every ``copy_no`` from 0 to its ``last_copy``."""
+    columns = counted.drop("last_copy").columns
     few = counted.where(F.col("last_copy") < _COPIES_PER_TASK).withColumn("first_copy", F.lit(0))
     many = (
         counted.where(F.col("last_copy") >= _COPIES_PER_TASK)
         .withColumn("first_copy", F.explode(F.sequence(F.lit(0), "last_copy", F.lit(_COPIES_PER_TASK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "first_copy", *rows.columns)
+        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "first_copy", *columns)
     )
     last_of_task = F.least("last_copy", F.col("first_copy") + (_COPIES_PER_TASK - 1))
     copy_no = F.explode(F.sequence("first_copy", last_of_task)).alias("copy_no")
-    return few.unionByName(many).select(*rows.columns, copy_no)
+    return few.unionByName(many).select(*columns, copy_no)
 
 
 def percentiles_from_counts(

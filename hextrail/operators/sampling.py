@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from hextrail.functions.arrays import pad_right
 from hextrail.functions.draws import DEFAULT_SEED, draw
 from hextrail.functions.numbers import whole_quotient
-from hextrail.operators.ranking import RandomOrder
-from hextrail.scratch import checkpoint
+from hextrail.operators.ranking import RandomOrder, count_copies, each_copy
+from hextrail.operators.trips import row_digest
+from hextrail.scratch import checkpoint, stored
 
 TRAIN, EVAL, TEST = "train", "eval", "test"
 
@@ -28,6 +29,18 @@ class SplitSizes(NamedTuple):
     n_test: int
 
 
+def with_copy_keys(rows: DataFrame, key: str = "seq_id") -> DataFrame:
+    """Give rows that have no id a ``key`` to draw on: a digest of the row, and its number among its copies.
+
+    Each copy then has a draw of its own. ``assign_splits`` takes the lowest draws without replacement, so it
+    deals a row's copies over the splits hypergeometrically, as it would deal so many different rows.
+
+    Only the distinct rows are stored, with their counts. A scan of the keys alone reads no text.
+    """
+    counted = stored(count_copies(rows).withColumn(key, row_digest(rows)))
+    return each_copy(counted).withColumn(key, F.concat_ws("-", key, "copy_no")).drop("copy_no")
+
+
 def assign_splits(
     rows: DataFrame,
     key: str = "seq_id",

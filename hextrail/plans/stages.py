@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import batched
 from typing import Any
 
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from hextrail.functions.draws import is_held_out
 from hextrail.functions.tokens import TRAINING_LENGTH, has_tokens
 from hextrail.jobs.runner import ALL, EVALUATION, PREPROCESSING, PRETRAINING, run, run_reported
+from hextrail.jobs.splitting import read_split_files, split_files
 from hextrail.jobs.stages import fit_and_save, read_predictions
 from hextrail.jobs.workspace import Settings, Workspace
 from hextrail.models.base import predict
@@ -62,20 +64,30 @@ def _workspace_with_corpus(
     """A workspace that is given the corpus and its vocabulary, and perhaps the fixed hold-out as a file of its own."""
     tables, directory = Tables(spark, tables_dir), _directory(spark, output_dir)
 
-    def export(name: str, choose: Callable[[DataFrame], DataFrame]) -> str:
-        folder = f"{directory}/exports/{name}"
-        return _exported(tables, "cell_sequences", folder, lambda rows, path: csv_files.write_csv(choose(rows), path))
+    def export(name: str, write: Callable[[DataFrame, str], Any]) -> str:
+        return _exported(tables, "cell_sequences", f"{directory}/exports/{name}", write)
 
     def write_vocabulary(rows: DataFrame, path: str) -> None:
         write_vocab_json(Vocabulary(rows), path)
 
+    def write_holdout(rows: DataFrame, path: str) -> None:
+        csv_files.write_one_csv(_texts(rows.where(is_held_out("seq_id"))), f"{path}/held_out.csv")
+
     vocabulary = _exported(tables, "saved_vocab", f"{directory}/exports/vocabulary", write_vocabulary)
     if not with_holdout:
-        return Workspace(spark, directory, sequences=export("corpus", lambda rows: rows), vocabulary=vocabulary)
-    text = F.col("trajectory_sequence").alias("Trajectory_Sequence")
-    sequences = export("train", lambda rows: rows.where(~is_held_out("seq_id")).select(text))
-    holdout = export("holdout", lambda rows: rows.where(is_held_out("seq_id")).select(text).hint("rebalance"))
-    return Workspace(spark, directory, sequences=sequences, vocabulary=vocabulary, holdout=holdout)
+        return Workspace(spark, directory, sequences=export("corpus", csv_files.write_csv), vocabulary=vocabulary)
+    train = export("train", lambda rows, path: csv_files.write_csv(_texts(rows.where(~is_held_out("seq_id"))), path))
+    holdout = f"{export('holdout', write_holdout)}/held_out.csv"
+    return Workspace(spark, directory, sequences=train, vocabulary=vocabulary, holdout=holdout)
+
+
+def _texts(sequences: DataFrame) -> DataFrame:
+    """Sequences as other tools exchange them: one column, and no id."""
+    return sequences.select("trajectory_sequence").toDF(csv_files.SEQUENCE_HEADER)
+
+
+def _read_numbered(spark: SparkSession, path: str, key: str) -> DataFrame:
+    return csv_files.read_sequences_csv(spark, path).withColumn(key, F.col(key).cast("bigint"))
 
 
 def _as_row(spark: SparkSession, figures: dict[str, Any], schema: str) -> DataFrame:
@@ -91,13 +103,27 @@ def read_trips_csv(spark: SparkSession, tables_dir: str, output_dir: str | None
 def write_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corpus as a folder of headed CSV files, which supersedes an earlier one; the rows in that folder."""
     with Editions(spark, f"{_directory(spark, output_dir)}/corpus").new() as path:
-        return csv_files.write_csv(corpus(spark, tables_dir), path)
+        csv_files.write_csv(corpus(spark, tables_dir), path)
+    return _read_numbered(spark, path, "seq_id")
 
 
 def read_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The corpus as CSV files, read as training reads them: by column name, and only rows with tokens."""
-    rows = csv_files.read_sequences_csv(spark, _workspace_with_corpus(spark, tables_dir, output_dir).sequences)
-    return rows.where(has_tokens("trajectory_sequence")).withColumn("seq_id", F.col("seq_id").cast("bigint"))
+    rows = _read_numbered(spark, _workspace_with_corpus(spark, tables_dir, output_dir).sequences, "seq_id")
+    return rows.where(has_tokens("trajectory_sequence"))
+
+
+def split_sequence_files(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split the corpus, as CSV files without ids, into training files and a hold-out file; the rows in those."""
+    tables, directory = Tables(spark, tables_dir), _directory(spark, output_dir)
+
+    def write_texts(rows: DataFrame, path: str) -> None:
+        csv_files.write_csv(_texts(rows), path)
+
+    source = _exported(tables, "cell_sequences", f"{directory}/exports/texts", write_texts)
+    split_files(spark, source, f"{directory}/split_files")
+    splits = read_split_files(spark, f"{directory}/split_files")
+    return reduce(DataFrame.union, (rows.withColumn("split_name", F.lit(name)) for name, rows in splits.items()))
 
 
 def vocab_store(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,7 +151,7 @@ def preprocess_trips(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Run preprocessing on the export; the cell sequences that it saved."""
     workspace = _workspace_with_trips(spark, tables_dir, output_dir)
     run(PREPROCESSING, workspace)
-    return csv_files.read_written_csv(spark, workspace.sequences, "trip_id bigint, trajectory_sequence string")
+    return _read_numbered(spark, workspace.sequences, "trip_id")
 
 
 def pretrain(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -176,7 +202,7 @@ def run_global_stages(spark: SparkSession, tables_dir: str, output_dir: str | No
     workspace = _workspace_with_trips(spark, tables_dir, output_dir)
     run(ALL, workspace, Settings(grid="h3"))
     splits, in_test = read_splits(spark, workspace.splits), F.col("split_name") == TEST
-    guessed = splits.where(in_test).distinct().join(read_predictions(workspace), "seq_id")
+    guessed = splits.where(in_test).join(read_predictions(workspace), "seq_id")
     rows = guessed.unionByName(splits.where(~in_test), allowMissingColumns=True)
     return rows.select(F.col("trip_id").cast("bigint"), "trajectory_sequence", "split_name", "mask_pos", "pred_cell")
 

@@ -1,9 +1,12 @@
 """The three stages and their hand-over through files."""
 
+import csv
+import io
 import json
 import math
 from collections import Counter
 from itertools import pairwise
+from statistics import variance
 
 import pytest
 
@@ -11,11 +14,13 @@ from hextrail.__main__ import main
 from hextrail.functions.tokens import SPECIAL_TOKENS
 from hextrail.jobs import stages as stage_functions
 from hextrail.jobs.runner import run
+from hextrail.jobs.splitting import read_split_files, split_files
 from hextrail.jobs.workspace import Settings, Workspace
 from hextrail.models.store import load_model
-from hextrail.plans import feed, stages
+from hextrail.plans import feed, imputation, stages, trips
 from hextrail.plans.trips_sql import CELL_COUNTS, CELLS_TO_SEQUENCE, CORPUS_STATS
 from hextrail.sources.csv_files import read_sequences_csv
+from hextrail.sources.splits import read_splits
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, run_sql, sql_rows
 
@@ -221,3 +226,43 @@ def test_every_text_of_the_holdout_file_gets_a_guess(spark, tables):
     assert all(
         row.label_id == ids.get(row.kept_sequence.split(" ")[row.mask_pos], 1) and row.pred_id >= 5 for row in rows
     )
+
+
+def test_copies_of_a_text_are_split_like_independent_rows(spark, tmp_path):
+    # Made-up sequences: 200 copies each of 50 routes, without ids.
+    texts, found = [f"a r{n % 50} b" for n in range(10_000)], []
+    for folder, parts in (("given", [texts]), ("reordered", [sorted(texts)[:777], sorted(texts)[777:]])):
+        (tmp_path / folder).mkdir()
+        for part_no, part in enumerate(parts):
+            (tmp_path / folder / f"{part_no}.csv").write_text("\n".join(["Trajectory_Sequence", *part]))
+        assert split_files(spark, str(tmp_path / folder), str(tmp_path / "out")) == (9500, 400, 100)
+        splits = read_split_files(spark, str(tmp_path / "out"))
+        found.append({name: Counter(rows.collect()) for name, rows in splits.items()})
+    assert found[0] == found[1] and [rows.total() for rows in found[0].values()] == [9500, 400, 100]
+    # A route's held-out copies are hypergeometric, with mean 10 and variance 9.3.
+    assert len(found[0]["test"]) > 35 and 5 < variance((found[0]["eval"] + found[0]["test"]).values()) < 16
+
+    (tmp_path / "vocab.json").write_text(json.dumps({token: n for n, token in enumerate([*SPECIAL_TOKENS, "a"])}))
+    workspace = Workspace(spark, str(tmp_path), sequences=str(tmp_path / "given"))
+    run("pretraining", workspace)
+    in_test = read_splits(spark, workspace.splits, "test").select("trajectory_sequence")
+    assert Counter(in_test.collect()) == found[0]["test"]
+
+
+def test_split_files_hold_every_text_and_the_test_split_is_one_file(spark, tables, tmp_path):
+    rows = stages.split_sequence_files(spark, tables, str(tmp_path)).collect()
+    assert Counter(text for text, _ in rows) == Counter(map(" ".join, brute_force.sequences(tables).values()))
+    n_held_out = math.ceil(len(rows) / 20)
+    sizes = Counter(row.split_name for row in rows)
+    assert (sizes["train"], sizes["test"]) == (len(rows) - n_held_out, math.ceil(n_held_out / 5))
+    (test_file,) = tmp_path.glob("split_files/*/test.csv")
+    header, *records = csv.reader(io.StringIO(test_file.read_bytes().decode(), newline=""))
+    assert header == ["Trajectory_Sequence"]
+    assert sorted(records) == sorted([text] for text, name in rows if name == "test")
+    assert json.loads(test_file.with_name("sizes.json").read_text()) == {f"n_{name}": n for name, n in sizes.items()}
+
+
+@pytest.mark.parametrize("plan", [trips.build_vocab, imputation.impute_masked, feed.assemble_trips])
+def test_a_plan_can_run_twice_into_one_folder(spark, awkward_tables, tmp_path, plan):
+    first, second = (plan(spark, awkward_tables, str(tmp_path)) for _ in range(2))
+    assert_same_rows(first, second)
