@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import each_element, neighbour
+from hextrail.functions.numbers import sum_or_zero
 from hextrail.functions.tokens import END_ID, START_ID
-from hextrail.models.backoff import CONTEXT_KEY, count_contexts, shortlist, with_candidates
+from hextrail.models.backoff import CONTEXT_KEY, count_contexts, shortlist, with_candidates, with_each_context
 from hextrail.models.base import carried_columns
-from hextrail.operators.joins import with_group_total
+from hextrail.operators.joins import lookup_side, with_group_total
+from hextrail.scratch import checkpoint
+from hextrail.sources.buckets import BucketedTable, bucket_of, buckets_asked, write_buckets
 
 NEIGHBOUR_OFFSETS = {"far_left_id": -2, "left_id": -1, "right_id": 1, "far_right_id": 2}
 
@@ -58,13 +61,16 @@ class ContextModel:
 
     A mask is answered from the lowest level, from ``first_level`` on, whose context was seen at
     least ``min_total`` times. The last level has no context and always qualifies.
+
+    Saved counts are filed in buckets by context, and a loaded model reads only those that its masks ask for.
     """
 
     kind = "context"
     max_len = None
 
-    def __init__(self, counts: DataFrame, first_level: int = 0, min_total: int = 1):
-        self.counts = counts
+    def __init__(self, counts: DataFrame | BucketedTable, first_level: int = 0, min_total: int = 1):
+        self._saved = counts if isinstance(counts, BucketedTable) else None
+        self.counts = self._saved.read() if self._saved else counts
         self.first_level = first_level
         self.min_total = min_total
 
@@ -75,19 +81,23 @@ class ContextModel:
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str, settings: dict[str, Any]) -> "ContextModel":
-        return cls(spark.read.schema(_COUNTS_SCHEMA).parquet(f"{folder}/counts"), **settings)
+        return cls(BucketedTable(spark, f"{folder}/counts", _COUNTS_SCHEMA), **settings)
 
     def write(self, folder: str) -> dict[str, Any]:
-        self.counts.write.parquet(f"{folder}/counts")
+        write_buckets(self.counts, f"{folder}/counts", CONTEXT_KEY)
         return {"first_level": self.first_level, "min_total": self.min_total}
 
+    @property
+    def n_buckets(self) -> int:
+        return self._saved.n_buckets if self._saved else 1
+
     def counts_with_totals(self) -> DataFrame:
         """All counts, each with its context's ``n_total``."""
         return with_group_total(self.counts, CONTEXT_KEY, "n", "n_total")
 
     def best_guesses(self) -> DataFrame:
         """The commonest id of each context that qualifies."""
-        return shortlist(self._levels_in_use(), 1, min_total=self.min_total if self.min_total > 1 else None)
+        return shortlist(self._in_use(self.counts), 1, min_total=self.min_total if self.min_total > 1 else None)
 
     def rank(self, masked: DataFrame, k: int) -> DataFrame:
         """See ``MaskModel``. ``score`` is the id's share of its context, at ``backoff_level``."""
@@ -98,7 +108,11 @@ class ContextModel:
         first_mentions = F.filter(
             "candidates", lambda entry, pos: F.array_position("candidates.token_id", entry["token_id"]) == pos + 1
         )
-        answered = with_candidates(rows, self._levels_in_use(), LEVELS, k, min_total=self.min_total)
+        counts = self.counts
+        if self.n_buckets > 1:
+            rows = checkpoint(rows)
+            counts = self._saved.read(buckets_asked(with_each_context(rows, LEVELS), CONTEXT_KEY, self.n_buckets))
+        answered = with_candidates(rows, self._in_use(counts), LEVELS, k, min_total=self.min_total)
         return answered.select(*rows.columns, each_element(F.slice(first_mentions, 1, k), "best", "place")).select(
             *rows.columns,
             (F.col("place") + 1).alias("rank_no"),
@@ -108,5 +122,22 @@ class ContextModel:
             (F.col("best.n") / F.col("best.n_total")).alias("score"),
         )
 
-    def _levels_in_use(self) -> DataFrame:
-        return self.counts.where(F.col("backoff_level") >= self.first_level)
+    def reads_for(self, masked: DataFrame, batch: str) -> DataFrame:
+        """Per value of the column ``batch``: its masks, and the buckets and counts that ranking them would read."""
+        bucket = bucket_of(CONTEXT_KEY, self.n_buckets).alias("bucket")
+        sizes = self.counts.groupBy(bucket).agg(F.count("*").alias("size"))
+        asked = with_each_context(mask_neighbourhoods(masked), LEVELS)
+        return (
+            asked.groupBy(batch, bucket)
+            .agg(F.count_if(F.col("backoff_level") == 0).alias("n_masks"))
+            .join(lookup_side(sizes, max_bytes=16 * self.n_buckets), "bucket", "left")
+            .groupBy(batch)
+            .agg(
+                F.sum("n_masks").alias("n_masks"),
+                F.count("size").alias("n_buckets_read"),
+                sum_or_zero("size").alias("n_counts_read"),
+            )
+        )
+
+    def _in_use(self, counts: DataFrame) -> DataFrame:
+        return counts.where(F.col("backoff_level") >= self.first_level)

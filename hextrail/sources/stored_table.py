@@ -9,12 +9,14 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.operators.ranking import first_per_group
 from hextrail.sources import files
+from hextrail.sources.buckets import BucketedTable, buckets_asked, write_buckets
 
 _VERSION, _DELETED = "commit_version", "commit_deletes"
 
@@ -25,6 +27,8 @@ class StoredTable:
 
     Every ``merge_every`` commits are merged into one folder, as many of those into a larger one, and
     so on. Reads then stay cheap however long a stream runs, and a row is rewritten only a few times.
+
+    With ``bucket_by``, some of the key columns, each folder is filed in as many buckets as it fills.
     """
 
     spark: SparkSession
@@ -32,6 +36,7 @@ class StoredTable:
     schema: str
     key: Sequence[str] = ()
     merge_every: int = 16
+    bucket_by: Sequence[str] = ()
 
     def next_version(self) -> int:
         """How many commits there are. They are numbered without holes, so none has to be listed."""
@@ -46,22 +51,29 @@ class StoredTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as of ``version``, by default the latest. Before version 0 there are none."""
-        folders = self._folders(self.next_version() - 1 if version is None else version)
-        if not self.key or len(folders) < 2:
-            return self._live(self._scan(folders))
-        # The first folder holds the bulk of the table, so only the later changes are sorted.
-        base, changes = self._scan(folders[:1]), self._scan(folders[1:])
-        untouched = base.join(changes, list(self.key), "left_anti")
-        return self._live(self._newest(changes).unionByName(untouched))
+        return self._read(self._folders(version))
 
     def matching(self, rows: DataFrame, on: Sequence[str], version: int | None = None) -> DataFrame:
         """The stored rows that agree with one of ``rows`` in the key columns ``on``.
 
-        The range of the first column reaches the scan, which skips history where ids rise with time.
+        If those include ``bucket_by``, only their buckets are read. Otherwise the range of the first column
+        reaches the scan, which skips history where ids rise with time.
         """
-        low, high = rows.agg(F.min(on[0]), F.max(on[0])).first()
-        in_range = self.read(version).where(F.col(on[0]).between(low, high))
-        return in_range.join(rows.select(*on).distinct(), list(on), "left_semi")
+        folders = self._folders(version)
+        if self.bucket_by and set(self.bucket_by) <= set(on):
+            n_buckets = max((self._in_buckets(folder).n_buckets for folder in folders), default=1)
+            near = self._read(folders, buckets_asked(rows, self.bucket_by, n_buckets))
+        else:
+            near = self._read(folders).where(F.col(on[0]).between(*rows.agg(F.min(on[0]), F.max(on[0])).first()))
+        return near.join(rows.select(*on).distinct(), list(on), "left_semi")
+
+    def _read(self, folders: list[str], buckets: set[int] | None = None) -> DataFrame:
+        if not self.key or len(folders) < 2:
+            return self._live(self._scan(folders, buckets))
+        # The first folder holds the bulk of the table, so only the later changes are sorted.
+        base, changes = self._scan(folders[:1], buckets), self._scan(folders[1:], buckets)
+        untouched = base.join(changes, list(self.key), "left_anti")
+        return self._live(self._newest(changes).unionByName(untouched))
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one commit added or replaced."""
@@ -102,17 +114,29 @@ class StoredTable:
     def _listing(self, version: int) -> dict:
         return files.read_json(self.spark, self._listing_path(version))
 
-    def _folders(self, version: int) -> list[str]:
+    def _folders(self, version: int | None) -> list[str]:
+        version = self.next_version() - 1 if version is None else version
         return [] if version < 0 else self._listing(version)["folders"]
 
     def _write(self, version: int, changes: DataFrame) -> str:
-        folder = f"{version:010d}-{uuid.uuid4().hex[:8]}"
-        changes.to(self._scan([]).schema).write.parquet(f"{self.path}/data/{folder}")
+        folder, changes = f"{version:010d}-{uuid.uuid4().hex[:8]}", changes.to(self._scan([]).schema)
+        if self.bucket_by:
+            write_buckets(changes, f"{self.path}/data/{folder}", self.bucket_by)
+        else:
+            changes.write.parquet(f"{self.path}/data/{folder}")
         return folder
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_DELETED} boolean, {_VERSION} bigint")
-        return reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+    def _scan(self, folders: Sequence[str], buckets: set[int] | None = None) -> DataFrame:
+        if self.bucket_by and folders:
+            return reduce(DataFrame.union, (self._in_buckets(folder).read(buckets) for folder in folders))
+        return self.spark.read.schema(self._file_schema).parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+
+    def _in_buckets(self, folder: str) -> BucketedTable:
+        return BucketedTable(self.spark, f"{self.path}/data/{folder}", self._file_schema)
+
+    @property
+    def _file_schema(self) -> str:
+        return f"{self.schema}, {_DELETED} boolean, {_VERSION} bigint"
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         return first_per_group(changes, self.key, [F.desc(_VERSION), _DELETED]) if self.key else changes

@@ -26,10 +26,11 @@ def context_model_job(sequences: DataFrame, vocabulary: Vocabulary, folder: str)
     """Keep the commonest cell id between each two neighbours, as a fit on all sequences so far would.
 
     All counts are kept beside the model, since an id that trails now can still win. A batch
-    rewrites only the contexts that it saw.
+    reads only the buckets of the contexts that it saw, and rewrites only those contexts.
     """
-    counts = StoredTable(sequences.sparkSession, f"{folder}/counts", _COUNTS, [*_CONTEXT, "token_id"])
-    model = StoredTable(sequences.sparkSession, f"{folder}/model", _MODEL, _CONTEXT)
+    spark = sequences.sparkSession
+    counts = StoredTable(spark, f"{folder}/counts", _COUNTS, [*_CONTEXT, "token_id"], bucket_by=_CONTEXT)
+    model = StoredTable(spark, f"{folder}/model", _MODEL, _CONTEXT)
 
     def on_batch(batch: DataFrame, version: int) -> None:
         cells = neighbourhoods(vocabulary.encode_texts(batch)).where(is_cell_id("token_id"))

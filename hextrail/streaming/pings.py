@@ -103,7 +103,7 @@ def unknown_cells_job(
 ) -> StreamJob:
     """Keep an alert for each cell that the vocabulary lacks, from when ``min_taxis`` taxis were in it."""
     spark = pings.sparkSession
-    sightings = StoredTable(spark, f"{folder}/sightings", _SIGHTINGS, ["cell", "taxi_id"])
+    sightings = StoredTable(spark, f"{folder}/sightings", _SIGHTINGS, ["cell", "taxi_id"], bucket_by=["cell"])
     alerts = StoredTable(spark, f"{folder}/alerts", _ALERTS, ["cell"])
     totals = [F.min("first_ts").alias("first_ts"), F.sum("n_pings").alias("n_pings")]
 
