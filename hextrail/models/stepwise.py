@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hextrail.functions.grid import Hex
+from hextrail.functions.tiles import tile_of
 from hextrail.functions.tokens import MASK_ID
 from hextrail.models.context import LEVELS, NEIGHBOUR_OFFSETS, ContextModel, mask_neighbourhoods
 from hextrail.operators.joins import Lookup, cogroup_in_lots
@@ -39,7 +39,7 @@ def fill_stepwise(
     model: ContextModel, vocabulary: Vocabulary, requests: DataFrame, tile_bits: int = _TILE_BITS
 ) -> DataFrame:
     """For each mask of encoded requests: its ``token_id``, its level, and its turn ``round_no``, from 1."""
-    tiles = Lookup(vocabulary.table.select("token_id", Hex.named("token").tile(tile_bits)).toDF("id", "tile"), ["id"])
+    tiles = Lookup(vocabulary.table.select("token_id", tile_of("token", tile_bits)).toDF("id", "tile"), ["id"])
 
     def with_tile(rows: DataFrame, token_id: Column, spread_by: list[str]) -> DataFrame:
         return tiles.join(rows.withColumn("id", token_id), spread_by).drop("id")

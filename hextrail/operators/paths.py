@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hextrail.functions.grid import Hex
+from hextrail.functions.tiles import tile_of
 from hextrail.operators.components import label_components
 from hextrail.operators.joins import Lookup, cogroup_in_lots, salted_join
 from hextrail.operators.ranking import first_per_group
@@ -64,7 +65,7 @@ def cheapest_paths(
     and ``via``, the cells strictly between its ends. Tiles are ``2 ** tile_bits`` cells wide.
     """
     regions = checkpoint(_in_regions(edges, tile_bits))
-    tile = Hex.named("to_cell").tile(tile_bits).alias("tile")
+    tile = tile_of("to_cell", tile_bits).alias("tile")
     goal = F.xxhash64(tile, F.floor(F.col("n_moves") / _LENGTHS_PER_SEARCH)).alias("goal")
     pairs, stays = wanted.select(*PATH_KEY).distinct(), F.col("from_cell") == F.col("to_cell")
     starts = regions.select("from_cell", F.lit(True).alias("has_edges")).distinct()
@@ -97,16 +98,17 @@ def _of_kind(legs: DataFrame, kind: int) -> DataFrame:
 
 
 def _in_regions(edges: DataFrame, tile_bits: int) -> DataFrame:
-    """Each edge once for every region that holds one of its ends. A region is a tile and a quarter more all round."""
+    """Each edge once for every region that holds one of its ends: a tile, and on a plane a quarter more all round."""
     margin = (1 << tile_bits) // 4
 
-    def tiles_near(cell: Hex) -> Column:
+    def tiles_near(end: str) -> Column:
+        cell, own_tile = Hex.columns(f"{end}_"), F.array(tile_of(f"{end}_cell", tile_bits))
         corners = product((cell.q - margin, cell.q + margin), (cell.r - margin, cell.r + margin))
-        return F.array(*(Hex(*corner).tile(tile_bits) for corner in corners))
+        return F.when(cell.q.isNull(), own_tile).otherwise(F.array(*(Hex(*one).tile(tile_bits) for one in corners)))
 
     return (
         edges.select("*", *Hex.named("from_cell").aliased("from_"), *Hex.named("to_cell").aliased("to_"))
-        .withColumns({f"{end}_tiles": tiles_near(Hex.columns(f"{end}_")) for end in ("from", "to")})
+        .withColumns({f"{end}_tiles": tiles_near(end) for end in ("from", "to")})
         .withColumn("tile", F.explode(F.array_union("from_tiles", "to_tiles")))
         .withColumns({f"{end}_inside": F.array_contains(f"{end}_tiles", F.col("tile")) for end in ("from", "to")})
         .select("tile", "from_cell", "to_cell", "cost", "from_inside", "to_inside")

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from hextrail.functions.arrays import computed_once, each_element, neighbour
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
 from hextrail.functions.tokens import sequence_text
+from hextrail.functions.world_cells import centres_of, neighbours_of
+from hextrail.functions.world_grid import WorldGrid
 from hextrail.operators.corpus import with_probability
-from hextrail.operators.joins import lookup_side
+from hextrail.operators.joins import Lookup, lookup_side
 from hextrail.operators.paths import ANY_LENGTH, PATH_KEY, cheapest_paths
 from hextrail.operators.tracks import instant_in_gap, interpolate_gaps
 from hextrail.operators.trip_shapes import find_jumps
@@ -31,7 +33,7 @@ def decode_spans(spans: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each span, the likeliest ``filling`` of its length under the pair counts, and its ``log_prob``."""
     spans = checkpoint(spans.withColumn("n_moves", F.col("span_len") + 1))
     paths = cheapest_paths(_with_cost(pairs), spans, exact_length=True)
-    return spans.join(paths, PATH_KEY, "left").select(
+    return Lookup(paths, PATH_KEY).join(spans, ["request_id"], "left").select(
         "request_id",
         "start_pos",
         "span_len",
@@ -52,7 +54,8 @@ def densify(trips: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID) ->
 
     chain = placed(F.col("pos") * 2 + 1, sequence_text("via"))
     repairs = (
-        jumps.join(chains, ["from_cell", "to_cell"], "left")
+        Lookup(chains, PATH_KEY)
+        .join(jumps, ["trip_id"], "left")
         .groupBy("trip_id")
         .agg(
             F.count("*").cast("int").alias("n_jumps"),
@@ -70,6 +73,21 @@ def densify(trips: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID) ->
     )
 
 
+def bridge_world_jumps(pairs: DataFrame, grid: WorldGrid) -> DataFrame:
+    """For each counted pair of worldwide cells that do not touch, the likeliest chain of neighbours between them.
+
+    The pairs that do touch are the roads. The chain comes as cells and as their centres; null if no road leads there.
+    """
+    touch = F.array_contains(neighbours_of("from_cell", grid), F.col("to_cell"))
+    moves = checkpoint(pairs.where("from_cell <> to_cell").withColumn("touch", touch))
+    # Jumps and roads descend from the same rows, and Spark tells their columns apart only after a renaming.
+    jumps = moves.where("NOT touch").toDF(*moves.columns).withColumn("n_moves", F.lit(ANY_LENGTH))
+    chains = cheapest_paths(_with_cost(moves.where("touch")), jumps).withColumn("centres", centres_of("via", grid))
+    return jumps.join(chains, PATH_KEY, "left").selectExpr(
+        "from_cell", "to_cell", "n_transitions AS n_jumps", "cost", "via", "centres.lon AS lons", "centres.lat AS lats"
+    )
+
+
 def impute_gaps(gaps: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Every missing point of each gap, on the likeliest route that fits into the gap's time.
 
@@ -85,11 +103,11 @@ def impute_gaps(gaps: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID)
     )
     ends = {f"{side}_cell": grid.cell_of(Point.columns(f"{side}_")) for side in ("from", "to")}
     gaps = checkpoint(gaps.withColumns({**ends, "n_moves": F.col("n_missing") + 1}))
-    paths = cheapest_paths(edges, gaps)
+    paths = Lookup(cheapest_paths(edges, gaps), PATH_KEY)
 
     columns = ["trip_id", "ts", "gap_start", "lon", "lat"]
-    on_route = _points_in_visits(_timed_visits(gaps.join(paths, PATH_KEY), lingering), grid)
-    on_line = interpolate_gaps(gaps.join(paths, PATH_KEY, "left_anti"))
+    on_route = _points_in_visits(_timed_visits(paths.join(gaps, ["trip_id"]), lingering), grid)
+    on_line = interpolate_gaps(paths.join(gaps, ["trip_id"], "left_anti"))
     points = on_route.select(*columns).unionByName(on_line.select(*columns))
     return points.withColumn("cell", grid.cell_of(Point.columns()))
 
