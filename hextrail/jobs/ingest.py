@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import computed_once
 from hextrail.functions.clock import seconds
-from hextrail.functions.csv_fields import field_value, fields_of
+from hextrail.functions.csv_fields import column_name, field_value, fields_of
 from hextrail.functions.polylines import EMPTY, INVALID
+from hextrail.operators.inference import infer_types, with_types
 from hextrail.operators.joins import lookup_side
 from hextrail.operators.trips import parse_trips
-from hextrail.scratch import expiring_tables, stored
+from hextrail.scratch import checkpoint, expiring_tables, stored
+from hextrail.sources import files
 from hextrail.sources.stored_table import StoredTable
 
 MALFORMED = "malformed"
@@ -73,6 +75,33 @@ def _whole_number(text: str, max_digits: int) -> Column:
     return F.when(F.col(text).rlike(rf"\A[0-9]{{1,{max_digits}}}\z"), F.col(text)).cast("bigint")
 
 
+def load_with_inferred_types(lines: DataFrame, folder: str) -> DataFrame:
+    """Load uploads whose columns nobody has declared, and return the types that ``infer_types`` finds.
+
+    Only ``.csv`` files with a well-formed header count. Their records are the later well-formed lines that
+    differ from the header and have as many fields. The folder's new edition gets the typed table ``records``,
+    the table ``types``, and ``report.json``, which says how many lines were no records.
+    """
+    spark, text = lines.sparkSession, F.col("line_text")
+    values = F.transform(fields_of(text), field_value)
+    filled = lines.where(F.col("file_name").endswith(".csv") & (text != ""))
+    headers = filled.where("line_no = 1").select("file_name", text, F.transform(values, column_name))
+    headers = checkpoint(headers.toDF("file_name", "header", "names").dropna())
+    records = (
+        filled.where("line_no > 1")
+        .join(lookup_side(headers), "file_name")
+        .where(text != F.col("header"))
+        .select(*_LINE_KEY, "names", computed_once(values).alias("values"))
+        .where(F.array_size("values") == F.array_size("names"))
+    )
+    with files.Editions(spark, folder).new() as path:
+        types = stored(infer_types(headers, records, "file_name"), f"{path}/types")
+        n_records, n_files = stored(with_types(records, types), f"{path}/records").count(), headers.count()
+        report = {"n_files": n_files, "n_records": n_records, "n_other_lines": lines.count() - n_files - n_records}
+        files.write_json(spark, f"{path}/report.json", report)
+    return types
+
+
 class UploadStore:
     """The typed ``trips`` and the ``quarantine`` of bad lines. A line is in one of them, once.
 
