@@ -70,8 +70,8 @@ def mask_one_token(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_training_batches(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split, encode, corrupt and pad the corpus into stored batches for an outside trainer."""
-    folder = output_dir or new_folder(spark, "batches")
-    splits = export_batches(corpus(spark, tables_dir), saved_vocabulary(spark, tables_dir), folder)
+    with files.Editions(spark, output_dir or new_folder(spark, "batches")).new() as path:
+        splits = export_batches(corpus(spark, tables_dir), saved_vocabulary(spark, tables_dir), path)
     named = [rows.withColumn("split_name", F.lit(name)) for name, rows in splits.items()]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
     return rows.select("seq_id", "split_name", "n_ids", "batch_id", "input_ids", "labels", "attention_mask")

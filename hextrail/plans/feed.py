@@ -7,15 +7,17 @@ from hextrail.functions.grid import DEFAULT_GRID, Point
 from hextrail.operators import tracks
 from hextrail.operators.corpus import count_pairs
 from hextrail.operators.routes import impute_gaps
-from hextrail.plans.inputs import corpus, feed_hops, feed_points, output_path
-from hextrail.scratch import checkpoint, stored
+from hextrail.plans.inputs import corpus, feed_hops, feed_points, output_path, saved
+from hextrail.scratch import checkpoint
 from hextrail.sources.csv_files import write_csv
+from hextrail.sources.files import Editions
 
 
 def assemble_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The feed as trips with cell sequences. They are also written as CSV files for preprocessing."""
     trips = checkpoint(tracks.assemble_tracks(feed_points(spark, tables_dir)))
-    write_csv(trips.select("trip_id", "taxi_id", "start_ts", "polyline"), output_path(spark, output_dir, "trips"))
+    with Editions(spark, output_path(spark, output_dir, "trips")).new() as path:
+        write_csv(trips.select("trip_id", "taxi_id", "start_ts", "polyline"), path)
     return trips.drop("polyline")
 
 
@@ -34,7 +36,7 @@ def impute_track_gaps(spark: SparkSession, tables_dir: str, output_dir: str | No
     observed = points.drop("taxi_id").withColumn("cell", DEFAULT_GRID.cell_of(Point.columns()))
     completed = inserted.unionByName(observed, allowMissingColumns=True)
     completed = completed.withColumn("is_inserted", F.col("gap_start").isNotNull())
-    written = stored(completed, output_path(spark, output_dir, "completed_tracks"))
+    written = saved(completed, output_dir, "completed_tracks")
     return written.where("is_inserted").drop("is_inserted")
 
 

@@ -1,7 +1,9 @@
 """Plans that fill in what is missing: masks, runs of masks and jumps."""
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from hextrail.ml import CellImputer
 from hextrail.models.base import fill_requests, rank_cells
 from hextrail.models.context import ContextModel
 from hextrail.models.neural.encoder import SavedEncoder
@@ -17,10 +19,12 @@ from hextrail.plans.inputs import (
     encoded_corpus,
     output_path,
     requests,
+    saved,
     saved_vocabulary,
     valid_rows,
 )
-from hextrail.scratch import stored
+from hextrail.sources.files import Editions
+from hextrail.sources.vocab_json import write_vocab_json
 
 
 def _known_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +43,17 @@ def impute_masked(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Store each request with every mask replaced by its likeliest cell."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)
     filled = fill_requests(ContextModel.fit(examples), vocabulary, requests(spark, tables_dir))
-    return stored(filled, output_path(spark, output_dir, "filled_sequences"))
+    return saved(filled, output_dir, "filled_sequences")
+
+
+def impute_with_pipeline(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit a ``pyspark.ml`` pipeline on the corpus, save it, and fill every request with the reloaded one."""
+    with Editions(spark, output_path(spark, output_dir, "pipeline")).new() as path:
+        write_vocab_json(saved_vocabulary(spark, tables_dir), f"{path}/vocab.json")
+        pipeline = Pipeline(stages=[CellImputer(vocabularyPath=f"{path}/vocab.json")])
+        pipeline.fit(corpus(spark, tables_dir)).save(f"{path}/model")
+    filled = PipelineModel.load(f"{path}/model").transform(requests(spark, tables_dir))
+    return filled.select("request_id", "filled_sequence")
 
 
 def repair_gps_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,4 +94,4 @@ def decode_mask_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def densify_trips(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each trip with the likeliest chain of cells inserted wherever it skips some."""
     dense = densify(distinct_valid_trips(spark, tables_dir), _known_pairs(spark, tables_dir))
-    return stored(dense, output_path(spark, output_dir, "dense_sequences"))
+    return saved(dense, output_dir, "dense_sequences")

@@ -30,6 +30,8 @@ LEFT JOIN ({BEST_FILLS}) f ON f.request_id = r.request_id AND mask_pos = pos
 GROUP BY r.request_id, masked_sequence
 """
 
+FILLED_REQUESTS = f"SELECT request_id, filled_sequence FROM ({IMPUTE_MASKED})"
+
 ENCLOSED_SPANS = f"""
 WITH {REQUEST_TOKENS},
 runs AS (

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hextrail.operators.tracks import track_hops, track_points
 from hextrail.operators.trips import valid_trips
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import new_folder
+from hextrail.scratch import new_folder, stored
+from hextrail.sources.files import Editions
 from hextrail.sources.tables import Tables
 
 
@@ -14,6 +15,12 @@ def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
     return f"{output_dir}/{name}" if output_dir else new_folder(spark, name)
 
 
+def saved(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
+    """Store a result as the new edition of its ``output_path``, and read it from there."""
+    with Editions(rows.sparkSession, output_path(rows.sparkSession, output_dir, name)).new() as path:
+        return stored(rows, path)
+
+
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Tables(spark, tables_dir).read("trips")
 

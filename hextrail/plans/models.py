@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import first_elements
+from hextrail.functions.clock import slot_start
 from hextrail.functions.draws import is_held_out
 from hextrail.functions.tokens import EVALUATION_LENGTH, TRAINING_LENGTH
 from hextrail.models import studies
-from hextrail.models.base import StorableModel, predict
+from hextrail.models.base import StorableModel, predict, rank_cells
 from hextrail.models.context import ContextModel
 from hextrail.models.continuation import backtest_endings
 from hextrail.models.embeddings import learn_embeddings
@@ -18,11 +19,19 @@ from hextrail.models.neural.model import NetworkModel
 from hextrail.models.restoration import backtest_thinning
 from hextrail.models.store import fit_model, load_model, save_model
 from hextrail.operators.history import backtest_spans
-from hextrail.operators.masking import around_mask, hide_id, random_position
+from hextrail.operators.masking import around_mask, encode_requests, hide_id, random_position
 from hextrail.operators.metrics import weighted_metrics
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.plans.inputs import corpus, distinct_valid_trips, encoded_corpus, output_path, saved_vocabulary
-from hextrail.scratch import new_folder, stored
+from hextrail.plans.inputs import (
+    corpus,
+    distinct_valid_trips,
+    encoded_corpus,
+    output_path,
+    requests,
+    saved,
+    saved_vocabulary,
+)
+from hextrail.scratch import new_folder
 
 
 def _fit_and_reload(kind: str, examples: DataFrame, vocabulary: Vocabulary, output_dir: str | None) -> StorableModel:
@@ -48,6 +57,15 @@ def model_store(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     )
 
 
+def model_reads_by_hour(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How much of a saved context model each hour's requests would read, for choosing the size of its buckets."""
+    examples, vocabulary = encoded_corpus(spark, tables_dir)
+    model, asked = _fit_and_reload(ContextModel.kind, examples, vocabulary, output_dir), requests(spark, tables_dir)
+    hours = asked.select("request_id", slot_start("requested_at", 3600).alias("hour_start"))
+    reads = model.reads_for(encode_requests(asked, vocabulary).join(hours, "request_id"), "hour_start")
+    return reads.withColumn("share_read", F.try_divide("n_counts_read", F.lit(model.counts.count())))
+
+
 def fit_neural_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the window network, and score each position of the held-out sequences as if it were hidden.
 
@@ -59,9 +77,32 @@ def fit_neural_model(spark: SparkSession, tables_dir: str, output_dir: str | Non
     model = _fit_and_reload(NetworkModel.kind, training, vocabulary, output_dir)
 
     held_out = examples.where(is_held_out("seq_id")).select("seq_id", "ids")
-    predictions = predict(model, held_out.withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1)))
+    everywhere = held_out.withColumn("mask_positions", F.sequence(F.lit(0), F.size("ids") - 1))
+    predictions = predict(model, everywhere).select("seq_id", F.col("mask_pos").alias("pos"), "pred_id", "score")
     labels = held_out.select("seq_id", F.posexplode_outer("ids").alias("pos", "label_id"))
-    return labels.join(predictions.withColumnRenamed("mask_pos", "pos").hint("merge"), ["seq_id", "pos"])
+    return labels.join(predictions.hint("merge"), ["seq_id", "pos"])
+
+
+def rank_with_network(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """A window network's five likeliest cells for every mask, their exact probabilities, and the logits it took."""
+    examples, vocabulary = encoded_corpus(spark, tables_dir)
+    model = _fit_and_reload(NetworkModel.kind, examples, vocabulary, output_dir)
+    ranked = rank_cells(model, vocabulary, requests(spark, tables_dir))
+    return ranked.select("request_id", "mask_pos", "rank_no", "cell", "score", "n_logits")
+
+
+def retrain_saved_encoder(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Train the saved encoder for one more epoch, without the fixed hold-out, and save it; its weights as reloaded.
+
+    It learns from the first 128 ids of a sequence.
+    Given the same ``output_dir`` again, a stopped training goes on from its latest save.
+    """
+    examples, vocabulary = encoded_corpus(spark, tables_dir, TRAINING_LENGTH)
+    folder, training = output_dir or new_folder(spark, "encoder"), examples.where(~is_held_out("seq_id"))
+    encoder, _ = SavedEncoder.read(spark, tables_dir).trained_further(training, vocabulary, f"{folder}/training")
+    save_model(encoder, vocabulary, f"{folder}/model")
+    reloaded, _ = load_model(spark, f"{folder}/model", SavedEncoder.kind)
+    return reloaded.all_weights()
 
 
 def evaluate_saved_encoder(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +141,7 @@ def learn_cell_embeddings(spark: SparkSession, tables_dir: str, output_dir: str
     """Learn and store a vector for each cell from the company that it keeps in trips."""
     examples, vocabulary = encoded_corpus(spark, tables_dir)
     vectors = vocabulary.decode(learn_embeddings(examples), "token_id", "cell").select("cell", "n_tokens", "embedding")
-    return stored(vectors, output_path(spark, output_dir, "embeddings"))
+    return saved(vectors, output_dir, "embeddings")
 
 
 def restore_thinned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

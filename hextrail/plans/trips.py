@@ -3,18 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hextrail.functions.grid import Point
+from hextrail.functions.grid import HexGrid, Point
 from hextrail.functions.polylines import AXIS_ORDERS, EMPTY, points_of
-from hextrail.functions.tokens import is_cell_id
+from hextrail.functions.tokens import TRAINING_LENGTH, is_cell_id
+from hextrail.functions.world_cells import centre_of, neighbours_of, parent_of
 from hextrail.functions.world_grid import WorldGrid
-from hextrail.jobs.ingest import UploadStore
+from hextrail.jobs.ingest import UploadStore, load_with_inferred_types
 from hextrail.jobs.revisions import SequenceStore
 from hextrail.operators import sketches, trip_reports, trip_shapes
 from hextrail.operators.components import cell_components
-from hextrail.operators.corpus import count_tokens
+from hextrail.operators.corpus import count_pairs, count_tokens
+from hextrail.operators.routes import bridge_world_jumps
 from hextrail.operators.trips import cell_visits, count_cells, parse_trips, trip_points, with_sequence, with_unique_key
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.plans.inputs import corpus, distinct_valid_trips, output_path, raw_trips, saved_vocabulary, valid_rows
+from hextrail.plans.inputs import (
+    corpus,
+    distinct_valid_trips,
+    output_path,
+    raw_trips,
+    saved,
+    saved_vocabulary,
+    valid_rows,
+)
 from hextrail.scratch import new_folder, stored
 from hextrail.sources.stored_table import StoredTable
 from hextrail.sources.tables import Tables
@@ -64,6 +74,21 @@ def assign_global_cells(spark: SparkSession, tables_dir: str, axis_order: str |
     return WorldGrid().with_cell(points, Point.columns(), "cell").drop("lon", "lat")
 
 
+def locate_global_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every H3 cell that holds a point, with its centre, its parent, and the cells that share an edge with it."""
+    grid, points = WorldGrid(), trip_points(valid_rows(spark, tables_dir).select("points")).select("point.*")
+    cells = grid.with_cell(points, Point.columns(), "cell").select("cell").distinct()
+    return cells.withColumn("centre", centre_of("cell", grid)).select(
+        "cell", "centre.*", parent_of("cell").alias("parent_cell"), neighbours_of("cell", grid).alias("neighbours")
+    )
+
+
+def bridge_global_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wherever trips skip H3 cells, the likeliest chain of neighbouring cells in between, as ids and coordinates."""
+    sequences = with_sequence(distinct_valid_trips(spark, tables_dir), WorldGrid())
+    return bridge_world_jumps(count_pairs(stored(sequences.select("trajectory_sequence"))), WorldGrid())
+
+
 def cells_to_sequence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid row as a sentence of cells."""
     return with_sequence(valid_rows(spark, tables_dir)).select("trip_id", "trajectory_sequence")
@@ -92,8 +117,7 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_vocab(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give the special tokens and every visited cell a dense id, and save that as a table."""
     vocabulary = Vocabulary.build(cell_counts(spark, tables_dir))
-    saved = stored(vocabulary.table, output_path(spark, output_dir, "vocabulary"))
-    return saved.withColumn("is_special", ~is_cell_id("token_id"))
+    return saved(vocabulary.table, output_dir, "vocabulary").withColumn("is_special", ~is_cell_id("token_id"))
 
 
 def vocab_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,14 +126,22 @@ def vocab_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.agg(F.count_if(is_cell_id("token_id")).alias("n_cells"), F.count("*").alias("vocab_size"))
 
 
+def encode_fine_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training examples on cells a few metres wide, by a vocabulary of their own that soon has millions of tokens."""
+    trips, grid = valid_rows(spark, tables_dir), HexGrid(resolution=14)
+    vocabulary = Vocabulary.build(count_cells(trips, grid=grid))
+    examples = vocabulary.encode_texts(with_sequence(trips, grid), max_len=TRAINING_LENGTH)
+    return examples.select("trip_id", F.col("ids").alias("input_ids"), "n_tokens")
+
+
 def extend_vocab(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the export's new cells to the saved vocabulary's JSON form, keeping every id."""
     folder = output_dir or new_folder(spark, "vocab")
     write_vocab_json(saved_vocabulary(spark, tables_dir), f"{folder}/vocab.json")
-    saved = read_vocab_json(spark, f"{folder}/vocab.json")
-    extended = saved.extend(cell_counts(spark, tables_dir))
+    earlier = read_vocab_json(spark, f"{folder}/vocab.json")
+    extended = earlier.extend(cell_counts(spark, tables_dir))
     write_vocab_json(extended, f"{folder}/extended_vocab.json")
-    is_new = F.col("token_id") >= saved.id_limit
+    is_new = F.col("token_id") >= earlier.id_limit
     return extended.table.withColumns({"saved_id": F.when(~is_new, F.col("token_id")), "is_new": is_new})
 
 
@@ -188,6 +220,12 @@ def ingest_trip_files(spark: SparkSession, tables_dir: str, output_dir: str | No
     return lines.select("file_name", "line_no", "status", "trip_id", "n_points")
 
 
+def infer_trip_schema(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the uploaded CSV lines without a declared schema; each column's type in its file and across all files."""
+    lines = Tables(spark, tables_dir).read("trip_csv_lines")
+    return load_with_inferred_types(lines, output_path(spark, output_dir, "typed_uploads"))
+
+
 def _revised_store(spark: SparkSession, tables_dir: str, output_dir: str | None) -> SequenceStore:
     tables, store = Tables(spark, tables_dir), SequenceStore(spark, output_dir or new_folder(spark, "revisions"))
     store.initialise(tables.read_distinct("trips"))

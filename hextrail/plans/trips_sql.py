@@ -36,6 +36,12 @@ WITH {trip_points(ALL_ROWS)}
 SELECT avg(length) AS mean_len, min(length) AS min_len, max(length) AS max_len FROM valid
 """
 
+FINE_CELL_IDS = f"""
+WITH {trip_points(ALL_ROWS, "[14]")}
+SELECT trip_id, list(token_id ORDER BY pos)[:128] AS input_ids, length AS n_tokens
+FROM (SELECT *, dense_rank() OVER (ORDER BY cell) + 4 AS token_id FROM points) GROUP BY row_no, trip_id, length
+"""
+
 VOCAB_STATS = f"SELECT count(*) AS n_cells, count(*) + 5 AS vocab_size FROM ({CELL_COUNTS})"
 
 CORPUS_STATS = f"""
@@ -157,12 +163,15 @@ SELECT cell, min(origin) AS component, count(*) OVER (PARTITION BY min(origin))
 
 _FIELD = '("([^"]|"")*"|[^",]*)'
 
-INGEST_TRIP_FILES = rf"""
-WITH lines AS (
+_CSV_LINES = rf"""
+lines AS (
     SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN
                   [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
                    FOR field IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] END AS fields
-    FROM trip_csv_lines WHERE file_name LIKE '%.csv'),
+    FROM trip_csv_lines WHERE file_name LIKE '%.csv')"""
+
+INGEST_TRIP_FILES = f"""
+WITH {_CSV_LINES},
 headers AS (
     SELECT file_name, line_text AS header, [lower(name) FOR name IN fields] AS names FROM lines WHERE line_no = 1),
 records AS (
@@ -177,6 +186,30 @@ SELECT file_name, line_no, if(is_well_formed, status, 'malformed') AS status,
 FROM {parsed("records")}
 """
 
+_FIRST_FITTING_TYPE = r"""
+CASE WHEN count(value) = 0 THEN 'void'
+     WHEN bool_and(regexp_full_match(value, '[+-]?[0-9]+')) AND count(TRY_CAST(value AS BIGINT)) = count(value)
+          THEN if(count(TRY_CAST(value AS INT)) = count(value), 'int', 'bigint')
+     WHEN bool_and(regexp_full_match(value, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+     WHEN bool_and(lower(value) IN ('true', 'false')) THEN 'boolean'
+     ELSE 'string' END"""
+
+INFERRED_TYPES = f"""
+WITH {_CSV_LINES},
+columns AS (
+    SELECT file_name, line_text AS header, len(fields) AS n_fields, unnest(range(len(fields)))::INT AS column_no,
+           translate(coalesce(unnest(fields), ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS column_name
+    FROM lines WHERE line_no = 1 AND line_text <> ''),
+cells AS (
+    SELECT c.file_name, column_no, column_name, fields[column_no + 1] AS value
+    FROM columns c LEFT JOIN lines l
+      ON l.file_name = c.file_name AND line_no > 1 AND line_text NOT IN ('', header) AND len(fields) = n_fields),
+merged AS (SELECT column_name, {_FIRST_FITTING_TYPE} AS merged_type FROM cells GROUP BY column_name)
+SELECT file_name, column_no, column_name, count(value) AS n_values, {_FIRST_FITTING_TYPE} AS file_type, merged_type
+FROM cells JOIN merged USING (column_name) GROUP BY file_name, column_no, column_name, merged_type
+"""
+
 _REVISED_TRIPS = """(
     SELECT trip_id, revision_id, if(is_deleted, NULL, polyline) AS polyline FROM trip_revisions
     QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY revised_at DESC, revision_id DESC) = 1

@@ -36,6 +36,7 @@ SQL_OF = {
     trips.corpus_stats: trips_sql.CORPUS_STATS,
     trips.build_vocab: trips_sql.BUILD_VOCAB,
     trips.vocab_stats: trips_sql.VOCAB_STATS,
+    trips.encode_fine_cells: trips_sql.FINE_CELL_IDS,
     trips.extend_vocab: trips_sql.EXTEND_VOCAB,
     trips.resolution_sweep: trips_sql.RESOLUTION_SWEEP,
     trips.vocab_coverage_by_day: trips_sql.VOCAB_COVERAGE_BY_DAY,
@@ -48,6 +49,7 @@ SQL_OF = {
     trips.origin_destination_flows: trips_sql.ORIGIN_DESTINATION_FLOWS,
     trips.cell_graph_components: trips_sql.CELL_GRAPH_COMPONENTS,
     trips.ingest_trip_files: trips_sql.INGEST_TRIP_FILES,
+    trips.infer_trip_schema: trips_sql.INFERRED_TYPES,
     trips.merge_trip_revisions: trips_sql.MERGE_TRIP_REVISIONS,
     trips.refresh_cell_counts: trips_sql.REFRESH_CELL_COUNTS,
     corpus.tokenize_sequences: corpus_sql.TOKENIZE_SEQUENCES,
@@ -66,6 +68,7 @@ SQL_OF = {
     models.accuracy_by_resolution: models_sql.ACCURACY_BY_RESOLUTION,
     imputation.fill_mask_topk: imputation_sql.FILL_MASK_TOPK,
     imputation.impute_masked: imputation_sql.IMPUTE_MASKED,
+    imputation.impute_with_pipeline: imputation_sql.FILLED_REQUESTS,
     imputation.fill_spans_from_history: imputation_sql.FILL_SPANS_FROM_HISTORY,
     predictions.decode_ids: predictions_sql.DECODE_IDS,
     predictions.prediction_metrics: predictions_sql.PREDICTION_METRICS,

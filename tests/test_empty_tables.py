@@ -2,7 +2,7 @@
 
 import pytest
 
-from hextrail.plans import feed, imputation, models, stages
+from hextrail.plans import feed, imputation, models, stages, trips
 
 
 @pytest.mark.parametrize(
@@ -14,8 +14,12 @@ from hextrail.plans import feed, imputation, models, stages
         imputation.repair_gps_spikes,
         models.evaluate_span_filling,
         models.fit_neural_model,
+        models.model_reads_by_hour,
         stages.evaluate_holdout_file,
         stages.run_global_stages,
+        stages.split_sequence_files,
+        trips.bridge_global_jumps,
+        trips.locate_global_cells,
     ],
 )
 def test_no_rows_give_no_rows(spark, empty_tables, plan):

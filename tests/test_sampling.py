@@ -119,7 +119,7 @@ def test_exported_batches_are_split_corrupted_and_padded(spark, tables, tmp_path
         _assert_padded_batches(by_split[name], {"input_ids": 0, "labels": -100})
     _assert_corrupted_fairly(by_split["train"] + by_split["eval"], tables)
     assert all(row[3:] == (None,) * 4 for row in by_split["test"])
-    saved = spark.read.parquet(f"{tmp_path}/test").collect()
+    saved = spark.read.parquet(f"{tmp_path}/*/test").collect()
     assert [row.trajectory_sequence.split(" ") for row in saved] == [sequences[row.seq_id] for row in saved]
 
 
