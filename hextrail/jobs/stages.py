@@ -28,7 +28,7 @@ from hextrail.operators.trip_reports import length_summary, trip_counts
 from hextrail.operators.trips import parse_trips, row_digest, with_sequence
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.scratch import stored
-from hextrail.sources.csv_files import read_sequences_csv, read_trips_csv, write_csv
+from hextrail.sources.csv_files import read_plain_csv, read_sequences_csv, read_trips_csv, write_csv
 from hextrail.sources.files import Editions
 from hextrail.sources.splits import read_splits, write_splits
 from hextrail.sources.vocab_json import read_vocab_json, write_vocab_json
@@ -47,12 +47,16 @@ def preprocess(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     with Editions(workspace.spark, workspace.sequence_folder).new() as path:
         write_csv(sequences.select("trip_id", "trajectory_sequence"), path)
 
-    cells = count_tokens(read_sequences_csv(workspace.spark, path)).withColumnRenamed("token", "cell")
-    vocabulary = Vocabulary.build(cells)
+    vocabulary = Vocabulary.build(count_tokens(read_preprocessed(workspace)).withColumnRenamed("token", "cell"))
     write_vocab_json(vocabulary, workspace.vocabulary)
     return {**figures.get, "n_cells": vocabulary.size - len(SPECIAL_TOKENS), "vocab_size": vocabulary.size}
 
 
+def read_preprocessed(workspace: Workspace) -> DataFrame:
+    """The ``trip_id`` and ``trajectory_sequence`` of each trip in the latest preprocessing."""
+    return read_plain_csv(workspace.spark, workspace.sequences, "trip_id bigint, trajectory_sequence string")
+
+
 def pretrain(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     """Sequences and vocabulary to saved splits, and to a model fitted on the train split alone.
 

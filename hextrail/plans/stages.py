@@ -16,7 +16,7 @@ from hextrail.functions.draws import is_held_out
 from hextrail.functions.tokens import TRAINING_LENGTH, has_tokens
 from hextrail.jobs.runner import ALL, EVALUATION, PREPROCESSING, PRETRAINING, run, run_reported
 from hextrail.jobs.splitting import read_split_files, split_files
-from hextrail.jobs.stages import fit_and_save, read_predictions
+from hextrail.jobs.stages import fit_and_save, read_predictions, read_preprocessed
 from hextrail.jobs.workspace import Settings, Workspace
 from hextrail.models.base import predict
 from hextrail.models.store import load_model
@@ -86,8 +86,8 @@ def _texts(sequences: DataFrame) -> DataFrame:
     return sequences.select("trajectory_sequence").toDF(csv_files.SEQUENCE_HEADER)
 
 
-def _read_numbered(spark: SparkSession, path: str, key: str) -> DataFrame:
-    return csv_files.read_sequences_csv(spark, path).withColumn(key, F.col(key).cast("bigint"))
+def _read_numbered(spark: SparkSession, path: str) -> DataFrame:
+    return csv_files.read_sequences_csv(spark, path).withColumn("seq_id", F.col("seq_id").cast("bigint"))
 
 
 def _as_row(spark: SparkSession, figures: dict[str, Any], schema: str) -> DataFrame:
@@ -104,12 +104,12 @@ def write_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Write the corpus as a folder of headed CSV files, which supersedes an earlier one; the rows in that folder."""
     with Editions(spark, f"{_directory(spark, output_dir)}/corpus").new() as path:
         csv_files.write_csv(corpus(spark, tables_dir), path)
-    return _read_numbered(spark, path, "seq_id")
+    return _read_numbered(spark, path)
 
 
 def read_sequences(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The corpus as CSV files, read as training reads them: by column name, and only rows with tokens."""
-    rows = _read_numbered(spark, _workspace_with_corpus(spark, tables_dir, output_dir).sequences, "seq_id")
+    rows = _read_numbered(spark, _workspace_with_corpus(spark, tables_dir, output_dir).sequences)
     return rows.where(has_tokens("trajectory_sequence"))
 
 
@@ -151,7 +151,7 @@ def preprocess_trips(spark: SparkSession, tables_dir: str, output_dir: str | Non
     """Run preprocessing on the export; the cell sequences that it saved."""
     workspace = _workspace_with_trips(spark, tables_dir, output_dir)
     run(PREPROCESSING, workspace)
-    return _read_numbered(spark, workspace.sequences, "trip_id")
+    return read_preprocessed(workspace)
 
 
 def pretrain(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

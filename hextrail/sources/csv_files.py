@@ -39,6 +39,11 @@ def write_one_csv(rows: DataFrame, path: str) -> None:
         files.concatenate(spark, header.getvalue(), f"{parts}/*.csv", path)
 
 
+def read_plain_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What ``write_csv`` wrote from rows of ``schema`` whose texts need no quotes. That saves surveying the files."""
+    return spark.read.schema(schema).options(**_DIALECT, **ONLY_CSV).csv(folder, header=True)
+
+
 def read_trips_csv(spark: SparkSession, path: str, infer_schema: bool = False) -> DataFrame:
     """``trip_id`` and ``polyline`` from a CSV file or folder. An absent or bad id is null.
 

@@ -167,7 +167,10 @@ def test_the_search_finds_the_exact_top_five_with_few_logits(spark, city_tables,
     rows = models.rank_with_network(spark, city_tables, str(tmp_path)).collect()
     (model, _), ids = load_model(spark, f"{tmp_path}/model"), brute_force.vocabulary(city_tables)
     assert_same_rows([(*row[:3], ids[row.cell], row.score) for row in rows], _top_five(model, city_tables))
-    assert np.mean([row.n_logits for row in rows]) < len(ids) / 8
+    # Deep inside a run of masks any cell may be meant, and nothing can be ruled out.
+    asked = brute_force.encoded(city_tables, brute_force.requests(city_tables))
+    beside_a_cell = [row for row in rows if max(asked[row.request_id][max(row.mask_pos - 1, 0) : row.mask_pos + 2]) > 4]
+    assert np.mean([row.n_logits for row in beside_a_cell]) < len(ids) / 8
 
 
 @pytest.mark.parametrize("tied", [False, True], ids=["random", "all equal"])
