@@ -20,7 +20,9 @@ _VALUES = {
     ],
     "ip": ["<##|###>.<#|##|###>.<#|##|###>.<#|##|###>"],
     "card": ["#### #### #### ####", "####-####-####-####", "################", "#### ###### #####"],
-    "phone": ["(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ## #### ####", "+###########"],
+    "phone": [
+        "(###) ###-####", "###-###-####", "###.###.####", "+# (###) ###-####", "+## ## #### ####", "+###########"
+    ],
     "phone/plain": ["##########", "### ### ####", "## ## ## ## ##", "####/######", "###-####", "### ### ###"],
     "name": ["<W> <W>", "<W> <W>", "<W>", "<W> <W> <W>", "<W> <W>-<W>", "<W> ^. <W>", "<W> ^'<W>"],
     "address": [
@@ -85,6 +87,8 @@ _HARMLESS = [
     "<St|Way|Drive|Rue|Name|Miss|Cher|Call> <w>",
     "<is|was|at|on|in|to|le|en> <W><| <W>|, <W>>",
 ]
+_OPENINGS = ["", "<W> <w> ", "<w>, <<w>|to|in> ", "<w> <w>. ", "<w>. <W> ", "<w> | "]
+_CLOSINGS = ["", ".", " <w> <<w>|<W>|^>.", ", <w> <w>", ". <W> <w>", " <<w>|at|in> <w>", " | <w>"]
 _NOISE = "<<w>|<w>|<W>|<W>|<W>|<WW>|^|#|##|<Is|IN|To|was|St|ST|Way>>"
 
 
@@ -96,8 +100,7 @@ def starter_examples(spark: SparkSession, n_lines: int = 2400, seed: int = 0) ->
 
 
 def _line(draws: random.Random, personal: bool) -> dict:
-    before = _filled(draws, draws.choice(["", "<W> <w> ", "<w>, <<w>|to|in> ", "<w> <w>. ", "<w>. <W> ", "<w> | "]))
-    after = _filled(draws, draws.choice(["", ".", " <w> <<w>|<W>|^>.", ", <w> <w>", ". <W> <w>", " <<w>|at|in> <w>", " | <w>"]))
+    before, after = (_filled(draws, draws.choice(forms)) for forms in (_OPENINGS, _CLOSINGS))
     if not personal:
         harmless = _noise(draws) if draws.random() < 0.25 else _filled(draws, draws.choice(_HARMLESS))
         return {"text": before + harmless + after, "spans": []}

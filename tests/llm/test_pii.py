@@ -92,7 +92,8 @@ def test_the_gradient_is_that_of_the_likelihood_over_all_labellings():
 
     values = np.random.default_rng(0).normal(size=9 + 6 * len(OFFSETS))
     slopes = [(loss(values + nudge) - loss(values - nudge)) / 2e-6 for nudge in np.eye(len(values)) * 1e-6]
-    assert np.allclose(np.concatenate(field_of(values).gradient(chain, np.array(labels))[::-1], None), slopes, atol=1e-6)
+    of_weights, of_transitions = field_of(values).gradient(chain, np.array(labels))
+    assert np.allclose(np.append(of_transitions, of_weights), slopes, atol=1e-6)
 
 
 @settings(deadline=None, max_examples=300)
