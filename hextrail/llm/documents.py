@@ -5,7 +5,11 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hextrail.broadcasts import broadcast_budget
 from hextrail.functions.columns import columns_of, unused_name
+from hextrail.scratch import stored
+
+_SIEVE_WORDS = 1 << 21
 
 
 def doc_id() -> Column:
@@ -37,17 +41,35 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
-def one_row_each(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """One whole row of ``documents`` for each ``row_key`` in the single column of ``keys``.
+def sieve(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` is surely not in the single column of ``keys``, and the others, without a shuffle.
+
+    The keys are broadcast as a bitmap of bounded size. The more there are, the more rows pass in error.
+    """
+    n_words = max(1, min(_SIEVE_WORDS, broadcast_budget(rows.sparkSession) // 16))
+    word_no, word = unused_name(rows, "word_no"), unused_name(rows, "word")
+    place = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(n_words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = keys.toDF(key).groupBy(place.alias(word_no)).agg(F.bit_or(bit).alias(word))
+    marked = rows.withColumn(word_no, place).join(F.broadcast(bitmap), word_no, "left")
+    passes = F.zeroifnull(word).bitwiseAND(bit) != 0
+    return marked.where(~passes).drop(word_no, word), marked.where(passes).drop(word_no, word)
+
+
+def kept_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One whole row of ``documents`` for each ``row_key`` that is ``kept``, given a ``key`` and verdict per row.
 
-    Of rows with the same id and text, the one whose other columns hash lowest is taken.
+    Of rows with the same id and text, the one whose other columns hash lowest is taken. Only the rows
+    that may be dropped or repeated are shuffled.
     """
     key, copy_no = unused_name(documents, "key"), unused_name(documents, "copy_no")
+    fates = verdicts.groupBy(F.col("key").alias(key)).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    affected = stored(fates.where("n > 1 OR NOT kept"))
+    untouched, doubtful = sieve(documents.withColumn(key, row_key()), key, affected.select(key))
     others = F.xxhash64(F.to_json(F.struct(*columns_of(documents.drop("text")))))
-    return (
-        documents.withColumn(key, row_key())
-        .withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(others)))
+    survivors = (
+        doubtful.withColumn(copy_no, F.row_number().over(Window.partitionBy(key).orderBy(others)))
         .where(F.col(copy_no) == 1)
-        .join(keys.toDF(key).distinct(), key)
-        .drop(key, copy_no)
+        .join(affected.where("NOT kept").select(key).hint("merge"), key, "left_anti")
     )
+    return untouched.drop(key).union(survivors.select(*columns_of(documents)))

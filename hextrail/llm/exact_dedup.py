@@ -1,14 +1,12 @@
-"""Exact deduplication by a tree merge of sorted digest runs, in built-in DataFrame operations only.
+"""Exact deduplication by a binomial tree merge of sorted digest runs, in built-in DataFrame operations only.
 
-Each input partition gives one run. At every level ``fan_in`` runs meet and are merged in digest order,
-keeping one identifier and a count per entry. A merged run is itself spread over tasks by digest, so
-the top of the tree is as parallel as its leaves, and no task ever receives more than ``fan_in`` rows
-for one text, however many copies it has.
+Each input partition gives one run. In round ``k``, every run whose number has bit ``k`` set is sent to its
+partner without that bit, and the two are merged in digest order, keeping one identifier and a count per entry.
+A run is itself spread over tasks by digest, so the top of the tree is as parallel as its leaves, and no task
+ever receives more than two rows for one text, however many copies it has. Each round is stored before the next.
 
-The tree is climbed twice. Bare digests show which rows may have a copy at all. Only those climb again
-with their text, and merge, at every level, only where the texts are equal byte for byte. So the result
-does not rest on the digest, and the texts of unique documents never enter the tree. A group then finds
-its members by digest, and by text only where the second climb showed that a digest has several texts.
+At every level, two entries merge only if a second, independent checksum agrees too. Afterwards the texts of
+each group are compared byte for byte, once, so the result rests on no hash. Other texts are sieved out first.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,10 +15,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hextrail.llm.documents import lower_ascii, one_row_each, row_key, whole_text
-from hextrail.operators.joins import Lookup, lookup_side, salted_join
+from hextrail.llm.documents import kept_rows, lower_ascii, row_key, sieve, whole_text
+from hextrail.operators.joins import salted_join
 from hextrail.operators.ranking import partition_of
-from hextrail.scratch import stored
+from hextrail.scratch import expiring_tables, scratch_table_path, stored
+
+_IDENTITY = ["digest", "checksum"]
 
 
 def sha256(text: Column) -> Column:
@@ -32,59 +32,56 @@ def find_copies(
     keep: Literal["smallest", "largest"] = "smallest",
     normalise: Callable[[Column], Column] = lower_ascii,
     digest: Callable[[Column], Column] = sha256,
-    fan_in: int = 8,
+    checksum: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
     """Group the rows whose normalised texts are equal, and ``keep`` the smallest or largest id of each.
 
     Returns per input row ``doc_id``, ``keep_id``, ``group_size``, ``kept``, the normalised text's
-    ``digest``, and the row's ``key``. A ``fan_in`` of 2 gives the binomial tree; more give fewer levels.
+    ``digest``, and the row's ``key``.
 
     A null text equals the empty one, and long texts are compared whole. Repeated rows each count, and
     exactly one row of a group is ``kept``, also when ids tie. A null id stays only if its group has no
     other. Other columns are ignored, and no rows give no rows.
     """
-    if keep not in ("smallest", "largest") or fan_in < 2:
-        raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")
-    texts = documents.select(row_key().alias("key"), "text")
-    normalised = normalise(whole_text())
-
-    entries = _as_runs(texts.select("key", digest(normalised).alias("digest")))
-    counted = _merge_runs(entries, ["digest"], keep, fan_in).select("digest", F.col("group_size").alias("n_alike"))
-    entries = stored(salted_join(entries, counted.where("n_alike > 1"), ["digest"], ["row_no"], "left"))
+    if keep not in ("smallest", "largest"):
+        raise ValueError("keep must be 'smallest' or 'largest'")
+    keyed, text = documents.select(row_key().alias("key"), "text"), F.col("text")
+    digests = keyed.withColumn("text", normalise(whole_text())).select("key", digest(text), checksum(text))
+    # Entries are stored under numbers that tell their partition, so that a retried task cannot renumber them.
+    entries = stored(digests.toDF("key", *_IDENTITY).withColumn("row_no", F.monotonically_increasing_id()))
+    members = stored(_with_groups(entries, _IDENTITY, keep))
+
+    copies = members.where("group_size > 1")
+    _, suspects = sieve(keyed, "key", copies.select("key"))
+    texts = suspects.withColumn("text", normalise(whole_text()))
+    identities = texts.select("text").distinct().select(digest(text), checksum(text)).toDF(*_IDENTITY)
+    collisions = stored(identities.groupBy(*_IDENTITY).count().where("count > 1"))
+    if not collisions.isEmpty():
+        members = _told_apart(members, collisions.drop("count"), texts, keep)
 
-    suspects = lookup_side(entries.where("n_alike > 1").drop("row_no").distinct())
-    witnessed = _as_runs(texts.join(suspects, "key").withColumn("text", normalised))
-
-    columns = ["key", "row_no", "digest", "keeper", "group_size"]
-    alone = entries.where("n_alike IS NULL").withColumns(_own_group(keep)).select(*columns)
-    grouped = _with_verified_group(witnessed, keep, fan_in).select(*columns)
     kept = (F.col("row_no") == F.col("keeper.row_no")).alias("kept")
     keep_id = F.col("keeper.key.doc_id").alias("keep_id")
-    return alone.union(grouped).select("key.doc_id", keep_id, "group_size", kept, "digest", "key")
+    return members.select("key.doc_id", keep_id, "group_size", kept, "digest", "key")
 
 
 def drop_copies(documents: DataFrame, keep: Literal["smallest", "largest"] = "smallest") -> DataFrame:
     """The row that ``find_copies`` keeps of each group, with all its columns."""
-    return one_row_each(documents, find_copies(documents, keep).where("kept").select("key"))
-
+    return kept_rows(documents, find_copies(documents, keep))
 
-def _as_runs(entries: DataFrame) -> DataFrame:
-    """Store entries under numbers that tell their partition, so that a retried task cannot renumber them."""
-    return stored(entries.withColumn("row_no", F.monotonically_increasing_id()))
 
+def _told_apart(members: DataFrame, collisions: DataFrame, texts: DataFrame, keep: str) -> DataFrame:
+    """The members of groups that hold different texts climb the tree again, this time with their texts."""
+    sound, doubtful = (salted_join(members, collisions, _IDENTITY, ["row_no"], how) for how in ("anti", "semi"))
+    witnessed = doubtful.drop("keeper", "group_size").join(texts.distinct(), "key")
+    return sound.unionByName(_with_groups(stored(witnessed), ["text"], keep).drop("text"))
 
-def _with_verified_group(witnessed: DataFrame, keep: str, fan_in: int) -> DataFrame:
-    """Replace the ``text`` of entries, of which ``n_alike`` share a digest, by its ``keeper`` and ``group_size``."""
-    groups = _merge_runs(witnessed, ["digest", "n_alike", "text"], keep, fan_in)
-    collides = F.col("group_size") < F.col("n_alike")
-    groups = stored(groups.select("digest", F.when(collides, F.col("text")).alias("text"), "keeper", "group_size"))
-    sole, colliding = groups.where("text IS NULL").drop("text"), groups.where("text IS NOT NULL")
 
-    by_digest = salted_join(witnessed.drop("text"), sole, ["digest"], ["row_no"])
-    if colliding.isEmpty():
-        return by_digest
-    ambiguous = Lookup(colliding.select("digest").distinct(), ["digest"]).join(witnessed, ["row_no"], "left_semi")
-    return by_digest.unionByName(salted_join(ambiguous, colliding, ["digest", "text"], ["row_no"]).drop("text"))
+def _with_groups(entries: DataFrame, identity: Sequence[str], keep: str) -> DataFrame:
+    """Add the ``keeper`` and ``group_size`` of the entries with the same ``identity``."""
+    own = _own_group(keep)
+    groups = _merge_runs(entries.withColumns(own), identity).where("group_size > 1")
+    joined = salted_join(entries, groups, identity, ["row_no"], "left")
+    return joined.withColumns({name: F.coalesce(name, alone) for name, alone in own.items()})
 
 
 def _own_group(keep: str) -> dict[str, Column]:
@@ -94,17 +91,28 @@ def _own_group(keep: str) -> dict[str, Column]:
     return {"keeper": keeper, "group_size": F.lit(1).cast("long")}
 
 
-def _merge_runs(entries: DataFrame, identity: Sequence[str], keep: str, fan_in: int) -> DataFrame:
-    """One row per ``identity``, with its ``keeper`` and ``group_size``.
-
-    Spark takes the minimum of a struct by sorting, so each level sorts, exchanges and merges its runs.
-    """
-    runs = entries.withColumns({"run": partition_of("row_no"), **_own_group(keep)})
-    last_run = runs.agg(F.max("run")).first()[0] or 1
-    while last_run:
-        receiver = F.expr(f"run div {fan_in}").alias("run")
-        runs = runs.groupBy(receiver, *identity).agg(
-            F.min("keeper").alias("keeper"), F.sum("group_size").alias("group_size")
-        )
-        last_run //= fan_in
+def _merge_runs(entries: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One row per ``identity``, with its least ``keeper`` and its total ``group_size``."""
+    last_run = entries.agg(F.max(partition_of("row_no"))).first()[0] or 0
+    runs = entries.groupBy(partition_of("row_no").alias("run"), *identity).agg(
+        F.min("keeper").alias("keeper"), F.sum("group_size").alias("group_size")
+    )
+    root, n_rounds = scratch_table_path(entries.sparkSession), last_run.bit_length()
+    with expiring_tables(entries.sparkSession):
+        for round_no in range(n_rounds):
+            runs = stored(_merge_partners(runs, identity, 1 << round_no), root if round_no == n_rounds - 1 else None)
     return runs.drop("run")
+
+
+def _merge_partners(runs: DataFrame, identity: Sequence[str], distance: int) -> DataFrame:
+    """One round: each run with the bit ``distance`` goes to the run that far before it, for a sort-merge join."""
+    sends = F.col("run").bitwiseAND(distance) > 0
+    sent = runs.where(sends).withColumn("run", F.col("run") - distance)
+    sent = sent.withColumnsRenamed({"keeper": "sent_keeper", "group_size": "sent_size"})
+    return (
+        runs.where(~sends)
+        .join(sent.hint("merge"), ["run", *identity], "full")
+        .withColumn("keeper", F.least("keeper", "sent_keeper"))
+        .withColumn("group_size", F.zeroifnull("group_size") + F.zeroifnull("sent_size"))
+        .drop("sent_keeper", "sent_size")
+    )

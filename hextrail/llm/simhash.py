@@ -9,63 +9,68 @@ the same way, on the bits outside its segment. So every group that is joined is
 """
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hextrail.functions.arrays import computed_once, each_element
+from hextrail.functions.tokens import words_of
 from hextrail.llm import buffers
 from hextrail.llm.components import LINKS, as_stars, with_component
-from hextrail.llm.documents import one_row_each, row_key, text_bytes
+from hextrail.llm.documents import kept_rows, lower_ascii, row_key, whole_text
 from hextrail.operators.joins import Lookup, salted_join
+from hextrail.operators.ranking import each_copy
 from hextrail.scratch import checkpoint, stored
 
-_SEED = 42
-# A text is split into words about 64 KB at a time.
-_WHOLE_WORDS = re.compile(rb".{1,65536}\S*", re.DOTALL)
-_SHINGLES_AT_ONCE = (1 << 16) - 1
+_PIECE_LENGTH = 1 << 16
 _PAIRS_AT_ONCE = 1 << 20
 # A signature's side is the bit that its wildcard hides, and side 0 is joined with side 1. Equal segments
 # share all their signatures, so they are joined only under the first, whose members all have this side.
 _EITHER_SIDE = 2
 
 
-def fingerprint(shingle_words: int = 3) -> Column:
-    """The 64-bit SimHash of ``text``: each bit is set if it is in over half of the shingles' XXH64 hashes.
+def shingle_hashes(rows: DataFrame, n_words: int) -> DataFrame:
+    """Each row once per run of ``n_words`` words in its ``text``, which gives way to that shingle's XXH64 ``hash``.
 
-    Words are split at ASCII white space, with A-Z in lower case. A text of fewer words is one shingle,
-    and one without words has the fingerprint 0.
+    Words are split at ASCII white space, with A-Z in lower case, and joined by spaces. A text of fewer words is
+    one shingle, and one without words gets a null hash. ``is_first`` marks one row of each text.
     """
+    # A long text is split a piece at a time. Each piece brings along the words that its last shingles need.
+    own = rf"\S.{{0,{_PIECE_LENGTH}}}+\S*+"
+    cut = F.regexp_extract_all(whole_text(), F.lit(rf"(?s)(?=({own}(?:\s++\S++){{0,{n_words - 1}}}+)){own}"))
+    pieces = F.when(F.octet_length(whole_text()) <= _PIECE_LENGTH, F.array(whole_text())).otherwise(cut)
+    in_first_piece, places = F.zeroifnull("piece_no") == 0, [f"word_{place}" for place in range(n_words)]
+    n_shingles = F.greatest(F.size("words") - n_words + 1, (in_first_piece & (F.size("words") > 0)).cast("int"))
+    shingles = F.arrays_zip(*(F.slice("words", start, n_shingles).alias(name) for start, name in enumerate(places, 1)))
+    joined = F.concat_ws(" ", *(F.col("shingle")[name] for name in places))
+    others = rows.drop("text").columns
+    return (
+        rows.select(*others, each_element(pieces, "piece", "piece_no"))
+        .select(*others, "piece_no", computed_once(words_of(lower_ascii(F.col("piece")))).alias("words"))
+        .select(*others, "piece_no", each_element(shingles, "shingle"))
+        .where(in_first_piece | F.col("pos").isNotNull())
+        .withColumn("hash", F.when(F.col("pos").isNotNull(), F.xxhash64(joined)))
+        .select(*others, "hash", (in_first_piece & (F.zeroifnull("pos") == 0)).alias("is_first"))
+    )
 
-    @F.arrow_udf("bigint")
-    def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text.as_py(), shingle_words) for text in texts], pa.int64())
-
-    return simhash(text_bytes())
-
-
-def shingles(text: bytes, n_words: int) -> Iterator[bytes]:
-    """Each run of ``n_words`` words, or all words if there are fewer, joined by spaces and with A-Z in lower case."""
-    words = chain.from_iterable(piece[0].lower().split() for piece in _WHOLE_WORDS.finditer(text))
-    first_run = list(islice(words, n_words))
-    copies = tee(chain(first_run, words), len(first_run))
-    runs = zip(*(islice(copy, start, None) for start, copy in enumerate(copies)), strict=False)
-    return map(b" ".join, runs)
 
+def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Per input row, its ``key`` and its ``fingerprint``, whose bits are those set in over half of its shingles.
 
-def _simhash(text: bytes, shingle_words: int) -> int:
-    hashes = map(xxhash.xxh64_digest, shingles(text, shingle_words), repeat(_SEED))
-    votes, n_shingles = np.zeros(64, np.int64), 0
-    while digests := b"".join(islice(hashes, _SHINGLES_AT_ONCE)):
-        votes += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-        n_shingles += len(digests) // 8
-    return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
+    Votes are summed before the shuffle. Repeated rows vote together, which changes no majority.
+    """
+    bits = (f"shiftleft(bigint(2 * sum(shiftright(hash, {bit}) & 1) > count(hash)), {bit})" for bit in range(64))
+    fingerprint = F.coalesce(F.expr(" | ".join(bits)), F.lit(0)).alias("fingerprint")
+    voted = (
+        shingle_hashes(documents.select(row_key().alias("key"), "text"), shingle_words)
+        .groupBy("key.doc_id", "key.text_hash")
+        .agg(fingerprint, (F.count_if("is_first") - 1).alias("last_copy"))
+    )
+    return each_copy(stored(voted)).select(F.struct("doc_id", "text_hash").alias("key"), "fingerprint")
 
 
 def find_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -78,7 +83,7 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
     whole. Repeated rows come back repeated. A null id names a group only if it has no other, and of
     different texts under one id, one is kept. Other columns are ignored, and no rows give no rows.
     """
-    rows = stored(documents.select(row_key().alias("key"), fingerprint(shingle_words).alias("fingerprint")))
+    rows = stored(fingerprints(documents, shingle_words))
     candidate = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min(candidate).alias("candidate")))
 
@@ -96,11 +101,11 @@ def find_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance:
 
 def drop_near_copies(documents: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """One row, with all its columns, of each group that ``find_near_copies`` finds: that of the smallest id."""
-    return one_row_each(documents, find_near_copies(documents, shingle_words, max_distance).where("kept").select("key"))
+    return kept_rows(documents, find_near_copies(documents, shingle_words, max_distance))
 
 
-def near_links(fingerprints: DataFrame, max_distance: int, group_limit: int = 1024) -> DataFrame:
-    """Links (``one``, ``other``) that connect the same distinct fingerprints as all near pairs would.
+def near_links(distinct: DataFrame, max_distance: int, group_limit: int = 1024) -> DataFrame:
+    """Links (``one``, ``other``) that connect the same ``distinct`` fingerprints as all near pairs would.
 
     ``group_limit`` is how many fingerprints may share a segment before they are indexed again; it has
     no effect on the result.
@@ -108,7 +113,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, group_limit: int = 10
     if not 0 <= max_distance < 16:
         raise ValueError("max_distance must be between 0 and 15")
     n_segments, n_bits = max_distance // 2 + 1, 64
-    members = fingerprints.select("fingerprint", F.lit(0).alias("signature"), F.col("fingerprint").alias("rest"))
+    members = distinct.select("fingerprint", F.lit(0).alias("signature"), F.col("fingerprint").alias("rest"))
     settled = []
     while True:
         width = math.ceil(n_bits / n_segments)

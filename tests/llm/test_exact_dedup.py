@@ -4,12 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hextrail.llm import exact_dedup, plans, plans_sql
-from hextrail.llm.documents import one_row_each, row_key
+from hextrail.llm.documents import sieve
 from hextrail.llm.exact_dedup import drop_copies, find_copies
-from hextrail.scratch import stored
-from hextrail.session import temporary_settings
 from tests.llm.corpora import ODD_DOCUMENTS, Document, frame, lowered, run_sql
-from tests.support import as_tuples, assert_same_rows
+from tests.support import as_tuples, assert_same_rows, physical_plan
 
 
 def brute_force(rows: list[Document], choose) -> list[tuple]:
@@ -40,13 +38,13 @@ def test_no_rows_give_no_rows(spark):
 
 def test_colliding_digests_merge_no_different_texts(spark):
     rows = [(key, "hot" if key % 3 == 0 else f"T{key % 70}") for key in range(600)]
-    copies = find_copies(frame(spark, rows).repartition(9), digest=lambda text: F.length(text) % 2, fan_in=2)
+    copies = find_copies(frame(spark, rows).repartition(9), digest=lambda text: F.length(text) % 2, checksum=F.isnull)
     assert_same_rows(copies.drop("digest", "key"), brute_force(rows, min))
 
 
 def test_colliding_sound_and_lone_digests_can_be_mixed(spark):
     rows = list(enumerate(["a", "b", "A", "cc", "CC", "ddd", "", None]))
-    copies = find_copies(frame(spark, rows), digest=F.length)
+    copies = find_copies(frame(spark, rows), digest=F.length, checksum=F.length)
     assert_same_rows(copies.drop("digest", "key"), brute_force(rows, min))
 
 
@@ -55,21 +53,30 @@ def test_groups_find_their_members_without_shuffling_texts(spark):
     assert not any("text#" in line for line in plan.splitlines() if "Exchange" in line or "Join" in line)
 
 
-def test_runs_are_merged_by_sorting_in_as_many_levels_as_the_tree_has(spark):
-    entries = spark.range(90, numPartitions=9).select(
-        F.struct(F.col("id").alias("doc_id")).alias("key"), F.lit(7).alias("digest")
-    )
-    merged = exact_dedup._merge_runs(exact_dedup._as_runs(entries), ["digest"], "smallest", fan_in=2)
-    plan = merged._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange") == 4 and "HashAggregate" not in plan
-    assert merged.select("keeper.key.doc_id", "group_size").collect() == [(0, 90)]
+def test_partner_runs_are_merged_in_binomial_rounds(spark, monkeypatch):
+    merge_partners, rounds = exact_dedup._merge_partners, []
 
+    def observed(*given):
+        merged = merge_partners(*given)
+        assert "SortMergeJoin" in physical_plan(merged) and "text" not in merged.columns
+        rounds.append(dict(merged.where("keeper.key.doc_id % 2 = 0").select("run", "group_size").collect()))
+        return merged
 
-def test_picking_the_kept_rows_shuffles_each_side_once(spark, small_tables):
-    documents = plans.read_table(spark, small_tables)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        picked = one_row_each(documents, stored(documents.select(row_key().alias("key"))))
-        assert picked._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    monkeypatch.setattr(exact_dedup, "_merge_partners", observed)
+    text = F.expr("if(id % 2 = 0, 'hot', string(id))")
+    documents = spark.range(110, numPartitions=11).select("id", text).toDF("doc_id", "text")
+    assert_same_rows(find_copies(documents).drop("digest", "key"), brute_force(documents.collect(), min))
+    assert rounds == [{0: 10, 2: 10, 4: 10, 6: 10, 8: 10, 10: 5}, {0: 20, 4: 20, 8: 15}, {0: 40, 8: 15}, {0: 55}]
+
+
+def test_a_sieve_passes_all_its_keys_and_few_others(spark):
+    rest, passed = ({key for (key,) in side.collect()} for side in sieve(spark.range(9000), "id", spark.range(1000)))
+    assert set(range(1000)) <= passed and len(passed) < 1010 and rest == set(range(9000)) - passed
+
+
+def test_a_sieve_too_small_for_its_keys_changes_no_result(spark, tiny_broadcasts):
+    rows = [(key, f"T{key % 150}") for key in range(250)] * 2
+    assert_same_rows(drop_copies(frame(spark, rows)).select("doc_id", "text"), rows[:150])
 
 
 def test_the_report_matches_its_sql(spark, city_tables):
