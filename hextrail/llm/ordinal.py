@@ -14,6 +14,12 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def misfits(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each example's chance of a lower grade than its own, and of a higher. The loss's slope is their difference."""
+    borders = np.concatenate([[-np.inf], thresholds, [np.inf]])
+    return sigmoid(borders[grades] - scores), sigmoid(scores - borders[grades + 1])
+
+
 def fit_cumulative_link(
     rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -32,9 +38,8 @@ def fit_cumulative_link(
 
     for step in range(1, _STEPS + 1):
         scores = np.bincount(rows, weights[features], len(grades))
-        borders = np.concatenate([[-np.inf], thresholds, [np.inf]])
-        too_low, too_high = sigmoid(borders[grades] - scores), sigmoid(scores - borders[grades + 1])
-        gaps = np.diff(borders)
+        too_low, too_high = misfits(scores, thresholds, grades)
+        gaps = np.diff(thresholds, prepend=-np.inf, append=np.inf)
         apart = (np.exp(-gaps) / -np.expm1(-gaps))[grades]
         gradient = np.concatenate(
             [

@@ -1,23 +1,29 @@
-"""Grading how abusive documents are, by ordinal regression on the words and word stems that they hold."""
+"""Grading how abusive documents are, by ordinal regression on the words and word stems that they hold.
+
+Every term of the labelled texts is a feature, but the best fit gives nearly all of them no weight. So the fit
+holds only a working set. After each fit, the cluster finds the other terms whose slope exceeds the penalty,
+and they join the set, until there is none. The result is the best fit over all terms.
+"""
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from functools import partial
+from itertools import batched, compress
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.llm import buffers
-from hextrail.llm.documents import doc_id, text_bytes, whole_text
-from hextrail.llm.ordinal import fit_cumulative_link
-from hextrail.llm.simhash import shingles
+from hextrail.llm.documents import doc_id, whole_text
+from hextrail.llm.ordinal import fit_cumulative_link, misfits
+from hextrail.llm.simhash import shingle_hashes
 from hextrail.operators.joins import lookup_side
+from hextrail.operators.ranking import first_per_group
 from hextrail.scratch import stored
 
 # Stems let a rare inflection share the weight of a common one.
@@ -26,30 +32,39 @@ _SLICE_BYTES = 4 << 20
 _WHITE_SPACE = re.compile(rb"\s")
 _PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 _MAX_EXAMPLES = 30_000
-_MAX_TERMS = 4096
-_LONGEST_TERM = 64
 _PENALTY = 0.5
+# A slope this little above the penalty is within the error of the fit itself.
+_TOLERANCE = 0.05
+_TERMS_PER_PASS = 2048
 _ABUSIVE_SHARE = 0.8
 _UNAMBIGUOUS_SHARE = 0.97
 # How many examples an abusive term counts for on its own: enough to pay its penalty, too few to outvote clean texts.
 _LONE_EXAMPLES = 2
-# Each row is a band of two min-hashes, and each odd factor one order of the shingles.
-_BAND_FACTORS = np.random.default_rng(0).integers(1 << 64, size=(4, 2), dtype=np.uint64) | 1
+_N_BANDS = 4
 
 
 class _Examples(NamedTuple):
-    """A sparse matrix of which example holds which term, and each example's grade."""
+    """A sparse matrix of which example holds which term of the working set, and each example's grade."""
 
     terms: list[str]
     rows: np.ndarray
     term_nos: np.ndarray
     grades: np.ndarray
 
+    def with_terms(self, postings: pa.Table) -> "_Examples":
+        """Add each ``term``, which the examples numbered in its ``rows`` hold."""
+        rows = postings["rows"].combine_chunks()
+        return self._replace(
+            terms=self.terms + postings["term"].to_pylist(),
+            rows=np.append(self.rows, rows.flatten()),
+            term_nos=np.append(self.term_nos, rows.value_parent_indices().to_numpy() + len(self.terms)),
+        )
+
     def with_lone_terms(self, chosen: np.ndarray, ambiguous: np.ndarray) -> "_Examples":
         """Add each ``chosen`` term as a text of grade 1, unless it or one of its stems is ``ambiguous``."""
         texts = [term.removesuffix("*") for term in compress(self.terms, chosen)] * _LONE_EXAMPLES
         rows, term_nos = _find_terms(pa.array(texts, pa.string()), self.terms)
-        stays = ~np.isin(rows, rows[ambiguous[term_nos]]) & np.isin(term_nos, self.term_nos)
+        stays = ~np.isin(rows, rows[ambiguous[term_nos]])
         added, rows = np.unique(rows[stays], return_inverse=True)
         return self._replace(
             rows=np.append(self.rows, rows + len(self.grades)),
@@ -67,17 +82,16 @@ class SeverityModel:
     grades: tuple[int, ...]
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_examples: int = _MAX_EXAMPLES, max_terms: int = _MAX_TERMS
-    ) -> Self:
+    def fit(cls, documents: DataFrame, labels: DataFrame, max_examples: int = _MAX_EXAMPLES) -> Self:
         """Learn from ``labels`` with ``doc_id`` and an integer ``grade``, where 0 is clean.
 
-        At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and of their
-        terms the ``max_terms`` that point to abuse most strongly. Labels with a null or without a
-        document are skipped. An id labelled twice has its highest grade. Equal texts count once, and near
-        copies about once. With a single grade the model always gives that one, and with none it gives 0.
+        At most ``max_examples`` labelled documents are used, chosen by a hash of their id, with all their
+        terms, however many and however long. Labels with a null or without a document are skipped. An id
+        labelled twice has its highest grade. Equal texts count once, and near copies about once. With a
+        single grade the model always gives that one, and with none it gives 0.
         """
-        return cls._fit(_examples(documents, labels, max_examples, max_terms))
+        index = _TermIndex(_sample(documents, labels, max_examples))
+        return cls._fit(index, index.no_terms())[0]
 
     @classmethod
     def fit_from_flags(
@@ -92,8 +106,8 @@ class SeverityModel:
         An abusive term whose stems have next to no clean use is therefore also an example on its own.
         """
         flags = labels.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
-        examples = _examples(documents, flags, max_examples, _MAX_TERMS)
-        first = cls._fit(examples)
+        index = _TermIndex(_sample(documents, flags, max_examples))
+        first, examples = cls._fit(index, index.no_terms().with_terms(index.abusive()))
         if not first.thresholds:
             return first
         n_with_term = np.bincount(examples.term_nos, minlength=len(examples.terms))
@@ -102,24 +116,32 @@ class SeverityModel:
         counted = abusive & np.isin(examples.terms, list(first.weights))
         n_abusive = np.bincount(examples.rows, counted[examples.term_nos], len(examples.grades))
         graded = examples._replace(grades=examples.grades * (1 + np.searchsorted(steps, n_abusive, "right")))
-        return cls._fit(graded.with_lone_terms(abusive, ambiguous=n_flagged < _UNAMBIGUOUS_SHARE * n_with_term))
+        ambiguous = n_flagged < _UNAMBIGUOUS_SHARE * n_with_term
+        return cls._fit(index, graded.with_lone_terms(abusive, ambiguous))[0]
 
     @classmethod
-    def _fit(cls, examples: _Examples) -> Self:
+    def _fit(cls, index: "_TermIndex", examples: _Examples) -> tuple[Self, _Examples]:
+        """The best fit over all terms of the index, and the working set that it took."""
         grades, ranks = np.unique(examples.grades, return_inverse=True)
         if len(grades) < 2:
-            return cls({}, (), tuple(grades.tolist()) or (0,))
-        terms, rows, term_nos, _ = examples
-        weights, thresholds = fit_cumulative_link(rows, term_nos, ranks, len(terms), _PENALTY)
+            return cls({}, (), tuple(grades.tolist()) or (0,)), examples
+        while True:
+            terms, rows, term_nos, _ = examples
+            weights, thresholds = fit_cumulative_link(rows, term_nos, ranks, len(terms), _PENALTY)
+            too_low, too_high = misfits(np.bincount(rows, weights[term_nos], len(ranks)), thresholds, ranks)
+            if not len(wanted := index.pulled_by(too_low - too_high, except_for=terms)):
+                break
+            examples = examples.with_terms(wanted)
         used = {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight > 0}
-        return cls(used, tuple(thresholds.tolist()), tuple(grades.tolist()))
+        return cls(used, tuple(thresholds.tolist()), tuple(grades.tolist())), examples
 
     def predict(self, documents: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Per input row: ``doc_id``, ``expected_severity``, the median ``grade``, ``toxic_probability`` and ``toxic``.
 
         A document is toxic if the probability of a grade above 0 exceeds ``threshold``. A null or empty
         text has no terms and gets the lowest score, and a long one is read whole. Rows are independent,
-        so null ids and repeated rows come back as they are. Other columns are ignored; nothing is shuffled.
+        so null ids and repeated rows come back as they are, and no rows give no rows. Other columns are
+        ignored; nothing is shuffled.
         """
         score = F.col("score")
         rises = list(zip(np.diff(self.grades).tolist(), self.thresholds, strict=True))
@@ -158,8 +180,8 @@ def _exceeds(score: Column, threshold: float) -> Column:
     return 1 / (1 + F.exp(threshold - score))
 
 
-def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, max_terms: int) -> _Examples:
-    """Draw the training sample, choose its terms on the cluster, and fetch only which example has which."""
+def _sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The ``doc_id``, ``text`` and ``grade`` of the examples to train on."""
     graded = labels.groupBy(doc_id()).agg(F.max(F.col("grade").cast("int")).alias("grade")).dropna()
     present = graded.join(documents.select(doc_id()).distinct(), "doc_id", "left_semi")
     chosen = lookup_side(present.orderBy(F.xxhash64("doc_id")).limit(max_examples))
@@ -171,21 +193,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int, max_te
         .groupBy("text")
         .agg(F.max("grade").alias("grade"), F.min("doc_id").alias("doc_id"))
     )
-    sample = _without_near_copies(sample)
-    terms = _telling_terms(sample, max_terms)
-
-    @F.arrow_udf("array<int>")
-    def term_nos(texts: pa.Array) -> pa.Array:
-        rows, found = _find_terms(texts, terms)
-        return buffers.list_array(found.astype(np.int32), rows, len(texts))
-
-    table = sample.select("doc_id", "grade", term_nos("text").alias("term_nos")).toArrow().sort_by("doc_id")
-    held = table["term_nos"].combine_chunks()
-    rows, found = held.value_parent_indices().to_numpy(), held.flatten().to_numpy()
-    # A word and its stems often mark the very same examples. Only the longest stem stays, so a word counts once.
-    marks = np.bincount(found, np.random.default_rng(0).random(len(table))[rows], len(terms))
-    stays = np.isin(found, np.unique(marks, return_index=True)[1])
-    return _Examples(terms, rows[stays], found[stays], table["grade"].to_numpy())
+    return _without_near_copies(sample)
 
 
 def _without_near_copies(sample: DataFrame) -> DataFrame:
@@ -193,32 +201,54 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
     Otherwise every rare word of a much-copied toxic document would pass for an insult.
     """
-
-    @F.arrow_udf("array<bigint>")
-    def bands(texts: pa.Array) -> pa.Array:
-        return pa.array([_bands(text.as_py()) for text in texts], pa.list_(pa.int64()))
-
-    banded = sample.select("doc_id", "grade", F.posexplode_outer(bands(text_bytes())).alias("band_no", "band"))
+    lowest = (F.min(F.xxhash64("hash", F.lit(order_no))) for order_no in range(2 * _N_BANDS))
+    bands = [F.xxhash64(*pair) for pair in batched(lowest, 2)]
+    signed = shingle_hashes(sample, 3).groupBy("doc_id", "grade").agg(F.array(*bands).alias("bands"))
+    banded = signed.select("doc_id", "grade", F.posexplode_outer("bands").alias("band_no", "band"))
     firsts = banded.groupBy("grade", "band_no", "band").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == len(_BAND_FACTORS))
+    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _N_BANDS)
     return sample.join(lookup_side(originals), "doc_id", "left_semi")
 
 
-def _bands(text: bytes) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles(text, 3)), np.uint64)
-    lowest = np.array([[(hashes * factor).min(initial=2**64 - 1) for factor in band] for band in _BAND_FACTORS])
-    return np.bitwise_xor.reduce(lowest, axis=1).view(np.int64)
+class _TermIndex:
+    """A table on the cluster: per ``term``, the ``rows`` of the examples that hold it, numbered by their ids.
 
+    Weights are not negative, so a term that only examples of the lowest grade hold can never get one, and is
+    left out. Of terms that mark the very same examples, such as a word and its stems, the longest stem stands for all.
+    """
+
+    def __init__(self, sample: DataFrame):
+        graded = sample.select("doc_id", "grade").toArrow().sort_by("doc_id")
+        ids, self._grades = graded["doc_id"].to_numpy(), graded["grade"].to_numpy()
+        list_terms = partial(_list_terms, ids=ids, flagged=self._grades > min(self._grades, default=0))
+        postings = (
+            sample.mapInArrow(list_terms, "term string, rows array<int>, n_flagged bigint")
+            .groupBy("term")
+            .agg(F.sort_array(F.flatten(F.collect_list("rows"))).alias("rows"), F.sum("n_flagged").alias("n_flagged"))
+            .where("n_flagged > 0")
+            .withColumn("marks", F.xxhash64("rows"))
+        )
+        self._postings = stored(first_per_group(postings, ["marks"], [~F.col("term").endswith("*"), F.desc("term")]))
+
+    def no_terms(self) -> _Examples:
+        return _Examples([], np.empty(0, np.int64), np.empty(0, np.int64), self._grades)
+
+    def abusive(self) -> pa.Table:
+        """The terms that are common in flagged examples and rare in the others."""
+        is_abusive = F.col("n_flagged") >= _ABUSIVE_SHARE * (F.size("rows") + 2)
+        return self._postings.where(is_abusive).toArrow().sort_by("term")
+
+    def pulled_by(self, pulls: np.ndarray, except_for: list[str]) -> pa.Table:
+        """The next terms whose examples together pull harder than the penalty, the least likely by chance first."""
+
+        @F.arrow_udf("double")
+        def pull(terms: pa.Array, rows: pa.Array) -> pa.Array:
+            totals = np.bincount(rows.value_parent_indices(), pulls[rows.flatten().to_numpy()], len(rows))
+            return pc.if_else(pc.is_in(terms, pa.array(except_for, pa.string())), 0.0, totals)
 
-def _telling_terms(sample: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose documents are toxic more often than by chance: by z-score, and the longest stems first."""
-    flagged = sample.select("text", (F.col("grade") > 0).cast("int").alias("toxic"))
-    share = flagged.agg(F.avg("toxic")).first()[0] or 0.0
-    excess = (F.sum("n_toxic") - share * F.sum("n")) / F.sqrt(F.sum("n"))
-    counts = flagged.mapInArrow(_count_terms, "term string, n bigint, n_toxic bigint")
-    scored = counts.where(F.length("term") <= _LONGEST_TERM).groupBy("term").agg(excess.alias("excess"))
-    ranked = scored.where("excess > 0").orderBy(F.desc("excess"), ~F.col("term").endswith("*"), F.desc("term"))
-    return [row.term for row in ranked.limit(max_terms).collect()]
+        pulled = self._postings.withColumn("pull", pull.asNondeterministic()("term", "rows"))
+        ranked = pulled.where(F.col("pull") > _PENALTY + _TOLERANCE).orderBy(-F.expr("pull / sqrt(size(rows))"), "term")
+        return ranked.limit(_TERMS_PER_PASS).toArrow()
 
 
 def _words(pieces: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -257,14 +287,17 @@ def _distinct_pairs(rows: np.ndarray, term_nos: np.ndarray) -> tuple[np.ndarray,
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_terms(batches: Iterable[pa.RecordBatch], ids: np.ndarray, flagged: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For a few texts at a time: each term, the places in ``ids`` of those that hold it, and how many are flagged."""
     for batch in (whole[part] for whole in batches for part in buffers.text_slices(whole["text"], _SLICE_BYTES)):
         word_rows, word_nos, forms = _term_forms(batch["text"])
+        word_rows = np.searchsorted(ids, batch["doc_id"])[word_rows]
         for terms in map(pc.dictionary_encode, forms):
             rows, term_nos = _distinct_pairs(word_rows, terms.indices.fill_null(-1).to_numpy()[word_nos])
-            in_toxic = term_nos[batch["toxic"].to_numpy()[rows] > 0]
-            n, n_toxic = (np.bincount(found, minlength=len(terms.dictionary)) for found in (term_nos, in_toxic))
-            yield pa.record_batch({"term": terms.dictionary, "n": n, "n_toxic": n_toxic})
+            by_term, n_terms = np.argsort(term_nos), len(terms.dictionary)
+            holders = buffers.list_array(rows[by_term].astype(np.int32), term_nos[by_term], n_terms)
+            n_flagged = np.bincount(term_nos[flagged[rows]], minlength=n_terms)
+            yield pa.record_batch({"term": terms.dictionary, "rows": holders, "n_flagged": n_flagged})
 
 
 def _find_terms(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:

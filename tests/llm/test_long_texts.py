@@ -1,16 +1,19 @@
 """A long text is worked on in pieces. That must bound the memory and change no result."""
 
+import random
 import re
-import tracemalloc
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
+import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hextrail.llm import buffers, decontamination, simhash, toxicity
-from tests.llm.corpora import prose
 from tests.llm.test_decontamination import brute_force
+from tests.support import assert_same_rows, physical_plan
 
 PIECES = ["a", "B", "stem", "Stems", "é", "Σ", "雨", "—", "\x1c", ".", " ", " ", " ", "\n", "\x0b"]
 TEXTS = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
@@ -28,34 +31,31 @@ def test_pieces_add_up_to_their_texts_and_end_at_the_first_chance(texts, limit):
     assert joined == [text.encode() for text in texts]
 
 
-@settings(deadline=None)
-@given(TEXTS, st.integers(1, 5), st.integers(65_500, 65_540))
-def test_shingles_run_across_pieces(text, n_words, n_spaces):
-    words = text.encode().lower().split()
-    starts = range(max(len(words) - n_words + 1, bool(words)))
-    expected = [b" ".join(words[start : start + n_words]) for start in starts]
-    assert list(simhash.shingles(b" " * n_spaces + text.encode(), n_words)) == expected
-
-
-def test_shingling_takes_less_memory_than_the_text():
-    text = prose(1, 5000).encode() * 70
-    tracemalloc.start()
-    try:
-        max(simhash.shingles(text, 3))
-        assert tracemalloc.get_traced_memory()[1] < len(text)
-    finally:
-        tracemalloc.stop()
+@pytest.mark.parametrize("n_words", [1, 3, 5])
+def test_shingles_run_across_pieces(spark, monkeypatch, n_words):
+    monkeypatch.setattr(simhash, "_PIECE_LENGTH", 7)
+    draws, rows, expected = random.Random(n_words), [], []
+    for key in range(300):
+        rows.append((key, " " * draws.choice([0, 9]) + "".join(draws.choices(PIECES, k=key % 60))))
+        words = rows[-1][1].encode().lower().split()
+        starts = range(max(len(words) - n_words + 1, bool(words)))
+        hashes = [xxhash.xxh64_digest(b" ".join(words[start : start + n_words]), 42) for start in starts]
+        expected += [(key, one and int.from_bytes(one, signed=True), not at) for at, one in enumerate(hashes or [None])]
+    hashed = simhash.shingle_hashes(spark.createDataFrame(rows, "doc_id bigint, text string"), n_words)
+    assert_same_rows(hashed, expected)
+    assert "Python" not in physical_plan(hashed) and "Arrow" not in physical_plan(hashed)
 
 
 @settings(deadline=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4), LIMITS)
 def test_a_term_counts_once_for_its_text_however_that_is_cut(texts, limit):
-    batch = pa.record_batch({"text": texts, "toxic": [row % 2 for row in range(len(texts))]})
+    ids = np.arange(len(texts))
+    batch = pa.record_batch({"text": texts, "doc_id": ids})
 
-    def found_and_counted() -> tuple[list, dict]:
+    def found_and_counted() -> tuple[list, list]:
         pairs = toxicity._find_terms(batch["text"], ["a", "ab", "stem*", "stems", "σ", "雨"])
-        counts = pa.Table.from_batches(toxicity._count_terms([batch])).to_pandas().groupby("term").sum()
-        return list(zip(*pairs, strict=True)), counts.to_dict()
+        listed = pa.Table.from_batches(toxicity._list_terms([batch], ids, ids % 2 == 1)).to_pylist()
+        return list(zip(*pairs, strict=True)), sorted((one["term"], row) for one in listed for row in one["rows"])
 
     whole = found_and_counted()
     with patch.object(toxicity, "_SLICE_BYTES", limit):

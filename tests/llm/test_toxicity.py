@@ -1,13 +1,15 @@
 """The insults here are nonsense words, made up for the test."""
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hextrail.llm import plans
-from hextrail.llm.ordinal import fit_cumulative_link
+from hextrail.llm import plans, toxicity
+from hextrail.llm.ordinal import fit_cumulative_link, misfits
 from hextrail.llm.toxicity import SeverityModel
 from tests.llm.corpora import ODD_DOCUMENTS, frame, prose, read_rows
 from tests.support import assert_same_rows
@@ -91,6 +93,39 @@ def test_near_copies_of_a_toxic_text_do_not_taint_its_harmless_words(spark):
     assert rejected(spark, clean, toxic + copies, unseen) == [False, False, True]
 
 
+def terms_of(text: str | None) -> set[str]:
+    words = set(re.findall(r"[^\W_]+", (text or "").lower()))
+    return words | {f"{word[:length]}*" for word in words for length in range(4, min(len(word), 8) + 1)}
+
+
+def score_of(model: SeverityModel, text: str | None) -> float:
+    return sum(model.weights.get(term, 0) for term in terms_of(text))
+
+
+def test_the_fit_is_the_best_over_all_terms_however_many_and_long(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_TERMS_PER_PASS", 20)
+    insults = [f"{'z' * 70}{number}" for number in range(45)]
+    texts = [f"{prose(key, 8)} {insults[key % 45] if key < 180 else 'z' * 70}" for key in range(600)]
+    grades = np.array([int(key < 180) for key in range(600)])
+    fitted = SeverityModel.fit(frame(spark, enumerate(texts)), frame(spark, enumerate(grades.tolist()), GRADED))
+    assert fitted.weights.keys() >= set(insults)
+
+    too_low, too_high = misfits(np.array([score_of(fitted, text) for text in texts]), fitted.thresholds, grades)
+    slopes = Counter()
+    for text, pull in zip(texts, too_low - too_high, strict=True):
+        slopes.update(dict.fromkeys(terms_of(text), pull))
+    assert max(slopes.values()) <= toxicity._PENALTY + toxicity._TOLERANCE
+
+
+def test_the_report_matches_a_plain_scorer(spark, city_tables):
+    model, expected = plans.severity_model(spark, city_tables), []
+    for key, text in read_rows(city_tables):
+        above = 1 / (1 + np.exp(np.array(model.thresholds) - score_of(model, text)))
+        mean = -np.diff([1, *above, 0]) @ model.grades
+        expected.append((key, float(mean), model.grades[sum(above > 0.5)], float(above[0]), bool(above[0] > 0.5)))
+    assert_same_rows(plans.toxicity_grades(spark, city_tables), expected)
+
+
 def test_flags_alone_teach_several_grades_and_find_held_out_abuse(spark, large_tables):
     documents, labels = plans.read_table(spark, large_tables), plans.read_table(spark, large_tables, "labels")
     held_out = F.col("doc_id") % 4 == 0
