@@ -1,15 +1,19 @@
 """Finding benchmark passages in training documents, with suffix arrays of the training text.
 
 Each task cuts its documents into shards of a few megabytes and sorts each shard's word suffixes. Every
-suffix of every benchmark item is then binary-searched in every shard, for as many words as it matches.
-The search never shuffles or copies the corpus. A benchmark of any size is handled in blocks, one scan for
-each. The first block is judged in the documents' own rows; of the others, only the hits are stored and joined.
+suffix of every benchmark item is then binary-searched in every shard, one window deep, which gives the
+locations. How far the matches go on follows from the common prefixes of the located suffixes, in time
+that is near linear however long or repetitive a quote is.
+
+The search never shuffles or copies the corpus. One scan serves as much of the benchmark as the broadcast
+budget holds, and builds each suffix array once. If more scans are needed, only their hits are stored and joined.
 """
 
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from hextrail.functions.arrays import computed_once
 from hextrail.functions.columns import columns_of, unused_name
 from hextrail.llm import buffers
 from hextrail.llm.documents import row_key, text_bytes
+from hextrail.llm.lcp import EnhancedSuffixArray, between_sentinels
 from hextrail.llm.suffixes import WordSuffixArray
 from hextrail.operators.joins import lookup_side
 from hextrail.operators.ranking import total_before
@@ -46,12 +51,12 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     A null or empty text has no words and matches nothing, on either side; a long one is searched in
     overlapping shards. Rows are independent, so null ids and repeated rows come back as they are. An item
     id is listed once, and an item without one marks spans but is not listed. Other columns are ignored.
-    With an empty benchmark nothing is quoted.
+    With an empty benchmark nothing is quoted, and no documents give no rows.
     """
-    first, *others = _searches(benchmark, window)
-    rows = documents.select(row_key().alias("key"), F.array(first).alias("found"))
-    if others:
-        later = _hits(documents, others).groupBy("key").agg(F.collect_list("hit").alias("later"))
+    searches = _searches(benchmark, window)
+    rows = documents.select(row_key().alias("key"), F.array(next(searches)).alias("found"))
+    if (hits := _hits(documents, searches)) is not None:
+        later = hits.groupBy("key").agg(F.collect_list("hit").alias("later"))
         found = F.concat("found", F.coalesce("later", F.array()))
         rows = rows.join(lookup_side(later), "key", "left").withColumn("found", found)
     return rows.select(
@@ -65,19 +70,23 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = 10)
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, with all their columns, in which ``find_overlaps`` finds no span."""
-    first, *others = _searches(benchmark, window)
-    clean = documents.where(first["longest_match"] == 0)
-    if not others:
+    searches = _searches(benchmark, window)
+    clean = documents.where(next(searches)["longest_match"] == 0)
+    if (hits := _hits(documents, searches)) is None:
         return clean
     key = unused_name(documents, "key")
-    quoting = lookup_side(_hits(documents, others).select(F.col("key").alias(key)).distinct())
+    quoting = lookup_side(hits.select(F.col("key").alias(key)).distinct())
     return clean.withColumn(key, row_key()).join(quoting, key, "left_anti").select(*columns_of(documents))
 
 
-def _hits(documents: DataFrame, searches: Iterable[Column]) -> DataFrame:
-    """A document's ``key`` and its overlap as ``hit``, once for each search that finds a span in it."""
+def _hits(documents: DataFrame, searches: Iterable[Column]) -> DataFrame | None:
+    """A document's ``key`` and its overlap as ``hit``, once for each search that finds a span; ``None`` without any.
+
+    Each search is stored before the next is made, so only one more part of the benchmark is in use at a time.
+    """
     scans = (documents.select(row_key().alias("key"), computed_once(search).alias("hit")) for search in searches)
-    return reduce(DataFrame.union, (stored(scan.where("hit.longest_match > 0").distinct()) for scan in scans))
+    hits = [stored(scan.where("hit.longest_match > 0").distinct()) for scan in scans]
+    return reduce(DataFrame.union, hits) if hits else None
 
 
 def _merged(spans: Column) -> Column:
@@ -89,18 +98,18 @@ def _merged(spans: Column) -> Column:
 
 
 def _searches(benchmark: DataFrame, window: int) -> Iterator[Column]:
-    """For each block of the benchmark, and at least one, a column with a document's overlap."""
+    """For each part of the benchmark that can be broadcast, and at least one, a column with a document's overlap."""
     spark = benchmark.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("bytes"))
     items = items.withColumn("size", F.octet_length("bytes") + _ITEM_OVERHEAD)
-    block_bytes = min(_BLOCK_BYTES, broadcast_budget(spark))
-    n_blocks = math.ceil((items.agg(F.sum("size")).first()[0] or 1) / block_bytes)
-    blocks = [items]
-    if n_blocks > 1:
+    part_bytes = max(broadcast_budget(spark), _ITEM_OVERHEAD)
+    n_parts = math.ceil((items.agg(F.sum("size")).first()[0] or 1) / part_bytes)
+    parts = [items]
+    if n_parts > 1:
         placed = total_before(items, ["item_id", "bytes"], "size", "before")
-        blocks = [placed.where(F.floor(F.col("before") / block_bytes) == block) for block in range(n_blocks)]
-    for block in blocks:
-        yield _overlap(once_per_worker(spark, block.toArrow(), lambda table: _TestSuffixes(table, window)))
+        parts = [placed.where(F.floor(F.col("before") / part_bytes) == part_no) for part_no in range(n_parts)]
+    for part in parts:
+        yield _overlap(once_per_worker(spark, part.toArrow(), lambda table: _TestSuffixes(table, window)))
 
 
 def _overlap(tests: Callable[[], "_TestSuffixes"]) -> Column:
@@ -111,17 +120,29 @@ def _overlap(tests: Callable[[], "_TestSuffixes"]) -> Column:
     return overlap(text_bytes())
 
 
+class _Block:
+    """The words of a few megabytes of benchmark items, and how far the suffix at each must match to count."""
+
+    def __init__(self, texts: pa.Array, first_item: int, window: int):
+        words, counts = buffers.split_words(texts)
+        self._vocabulary, self._words = words.dictionary, np.insert(words.indices.to_numpy(), np.cumsum(counts), -1)
+        self.item_at = np.repeat(np.arange(first_item, first_item + len(counts), dtype=np.int32), counts + 1)
+        self.needed = np.repeat(np.minimum(counts, window).astype(np.int32), counts + 1)
+        self.longest_item = int(counts.max())
+
+    def numbered_by(self, vocabulary: pa.Array) -> np.ndarray:
+        """The words by their numbers in a shard, from 1. A word that it lacks is -1, like the end of an item."""
+        numbers = pc.index_in(self._vocabulary, value_set=vocabulary).fill_null(-2).to_numpy() + 1
+        return np.append(numbers, -1)[self._words]
+
+
 class _TestSuffixes:
-    """The words of a block of benchmark items, and how far the suffix at each must match to count."""
+    """The suffixes of some benchmark items, ready to be searched in one shard after another."""
 
     def __init__(self, items: pa.Table, window: int):
-        words, counts = buffers.split_words(items["bytes"].combine_chunks())
-        self._item_ids, self._vocabulary = items["item_id"].combine_chunks(), words.dictionary
-        self._words = np.insert(words.indices.to_numpy(), np.cumsum(counts), -1)
-        self._item_at = np.repeat(np.arange(len(counts)), counts + 1)
-        self._needed = np.minimum(counts, window)[self._item_at]
-        self._starts = np.flatnonzero(self._words >= 0)
-        self._longest_item = int(counts.max(initial=1))
+        texts, self._item_ids, self._window = items["bytes"].combine_chunks(), items["item_id"].combine_chunks(), window
+        self._blocks = [_Block(texts[part], part.start, window) for part in buffers.text_slices(texts, _BLOCK_BYTES)]
+        self._longest_item = max([1, *(block.longest_item for block in self._blocks)])
 
     def search(self, texts: pa.Array) -> pa.StructArray:
         """The overlap of each text of one shard, or of a single longer text."""
@@ -150,21 +171,20 @@ class _TestSuffixes:
         """Build the suffix array of the words of some training texts, and report each text's overlap."""
         index = WordSuffixArray(np.insert(words.indices.to_numpy() + 1, np.cumsum(counts), 0))
         row_at = np.repeat(np.arange(len(counts)), counts + 1)
-        in_shard = pc.index_in(self._vocabulary, value_set=words.dictionary).fill_null(-2).to_numpy() + 1
-
-        matched = np.zeros(len(row_at), np.int64)
-        quotes = [np.empty((0, 2), np.int64)]
-        for depth, starts, low, high in index.search(np.append(in_shard, -1)[self._words], self._starts):
-            counted = self._needed[starts] <= depth
-            if not counted.any():
-                continue
-            # Equal test suffixes share a range, and different ones do not overlap.
-            low, first, range_of = np.unique(low[counted], return_index=True, return_inverse=True)
-            starts, sizes = starts[counted], high[counted][first] - low
-            locations = index.positions[buffers.expand(low, sizes)]
-            matched[locations] = depth
-            if (new := self._needed[starts] == depth).any():
-                quotes.append(_rows_with_items(row_at[locations], sizes, range_of[new], self._item_at[starts[new]]))
+
+        matched, quotes = np.zeros(len(row_at), np.int64), [np.empty((0, 2), np.int64)]
+        for block in self._blocks:
+            patterns = block.numbered_by(words.dictionary)
+            for depth, starts, low, high in islice(index.search(patterns, np.flatnonzero(patterns > 0)), self._window):
+                if not (counted := block.needed[starts] == depth).any():
+                    continue
+                # Equal windows share a range, and different ones do not overlap.
+                low, first, range_of = np.unique(low[counted], return_index=True, return_inverse=True)
+                starts, sizes = starts[counted], high[counted][first] - low
+                locations = index.positions[buffers.expand(low, sizes)]
+                n_windows = _windows_in_a_row(locations, np.repeat(np.arange(len(low)), sizes), starts, range_of)
+                matched[locations] = np.maximum(matched[locations], n_windows + depth - 1)
+                quotes.append(_rows_with_items(row_at[locations], sizes, range_of, block.item_at[starts]))
 
         text_starts = buffers.borders_of(counts + 1)[:-1]
         locations = np.flatnonzero(matched)
@@ -179,6 +199,29 @@ class _TestSuffixes:
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
+def _windows_in_a_row(locations: np.ndarray, found: np.ndarray, starts: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """For each location in a shard, the most consecutive windows that it shares with one place in an item.
+
+    ``found`` numbers the windows at the ``locations``, and ``sought`` those at the ``starts`` in the items.
+    Consecutive places spell texts of such numbers. In their joint suffix array, a suffix of the shard shares
+    most with the nearest suffix of an item before or after it.
+    """
+    places = np.concatenate([locations, starts + locations.max() + 2])
+    order = np.argsort(places)
+    stretch_lengths = np.unique(places[order] - np.arange(len(places)), return_counts=True)[1]
+    windows = between_sentinels(np.concatenate([found, sought])[order], stretch_lengths)
+    index, ranks = EnhancedSuffixArray.of(windows), np.empty(len(places), np.int64)
+    ranks[order] = index.ranks[windows >= 0]
+    of_item = np.bincount(ranks[len(locations) :], minlength=len(windows))
+
+    def shared_with_last_item(marks: np.ndarray, lcp: np.ndarray) -> np.ndarray:
+        floors = (np.cumsum(marks) - marks) * len(windows)
+        return np.minimum.accumulate(lcp - floors) + floors
+
+    after = shared_with_last_item(of_item[::-1], np.roll(index.lcp, -1)[::-1])[::-1]
+    return np.maximum(shared_with_last_item(of_item, index.lcp), after)[ranks[: len(locations)]]
+
+
 def _rows_with_items(rows: np.ndarray, sizes: np.ndarray, ranges: np.ndarray, items: np.ndarray) -> np.ndarray:
     """Distinct (row, item) pairs, from the rows of ranges of the given sizes and the range that each item matched."""
     range_no, rows = np.unique(np.stack([np.repeat(np.arange(len(sizes)), sizes), rows]), axis=1)

@@ -3,11 +3,13 @@ import re
 from collections import defaultdict
 from os.path import commonprefix
 
+import pyarrow as pa
 import pytest
 
 from hextrail.broadcasts import BROADCAST_BYTES_SETTING
 from hextrail.llm import decontamination, plans, plans_sql
 from hextrail.llm.decontamination import drop_contaminated, find_overlaps
+from hextrail.llm.suffixes import WordSuffixArray
 from hextrail.scratch import stored
 from hextrail.session import temporary_settings
 from tests.llm.corpora import ODD_DOCUMENTS, Document, frame, many_small_tasks, prose, run_sql, words_of
@@ -65,7 +67,7 @@ def test_odd_rows_match_brute_force(spark, rows, items):
     check(spark, rows, items, 10)
 
 
-@pytest.mark.parametrize("budget", [1 << 20, 300], ids=["one block", "several blocks"])
+@pytest.mark.parametrize("budget", [1 << 20, 300], ids=["one scan", "several scans"])
 def test_dense_overlaps_match_brute_force(spark, budget):
     draws = random.Random(3)
     rows, items = (
@@ -75,7 +77,7 @@ def test_dense_overlaps_match_brute_force(spark, budget):
         check(spark, rows, items, 6)
 
 
-def test_a_benchmark_of_several_blocks_takes_odd_rows_and_stores_no_texts(spark, monkeypatch):
+def test_a_benchmark_of_several_scans_takes_odd_rows_and_stores_no_texts(spark, monkeypatch):
     written = []
     monkeypatch.setattr(decontamination, "stored", lambda rows: written.append(rows.columns) or stored(rows))
     with temporary_settings(spark, {BROADCAST_BYTES_SETTING: "700"}):
@@ -92,3 +94,25 @@ def test_the_report_matches_its_sql(spark, city_tables):
 def test_texts_of_several_shards_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_SHARD_BYTES", 50)
     check(spark, ODD_DOCUMENTS[:14], ODD_ITEMS, 10)
+
+
+def test_one_suffix_array_serves_all_blocks_and_long_quotes_need_no_deeper_search(monkeypatch):
+    built, depths = [], []
+
+    class Counted(WordSuffixArray):
+        def __init__(self, words):
+            super().__init__(words)
+            built.append(len(words))
+
+        def _first_at_least(self, wanted, depth, low, high):
+            depths.append(depth)
+            return super()._first_at_least(wanted, depth, low, high)
+
+    monkeypatch.setattr(decontamination, "WordSuffixArray", Counted)
+    monkeypatch.setattr(decontamination, "_BLOCK_BYTES", 1000)
+    quote, loop = prose(1, 20_000), "on and " * 10_000
+    items = pa.table({"item_id": ["quote", "loop", "short"], "bytes": [quote.encode(), loop.encode(), b"and on"]})
+    found = decontamination._TestSuffixes(items, 10).search(pa.array([f"x {quote} y", loop * 3])).to_pylist()
+    assert [row["item_ids"] for row in found] == [["quote"], ["loop", "short"]]
+    assert [row["longest_match"] for row in found] == [20_000, 20_000]
+    assert len(built) == 1 and max(depths) < 10
