@@ -21,9 +21,18 @@ from hextrail.llm.simhash import find_near_copies
 from hextrail.llm.token_files import read_token_files, write_token_files
 from hextrail.llm.tokenizing import tokenizer_file
 from hextrail.llm.toxicity import SeverityModel
+from hextrail.llm.url_examples import starter_urls
+from hextrail.llm.url_filter import Rule, UrlModel, judge_urls
 from hextrail.scratch import new_folder
 
 SEQUENCE_TOKENS = 2048
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str = "documents") -> DataFrame:
@@ -83,6 +92,12 @@ def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, tables_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Judge every page's URL by the rules, and where none fits by a model of ``labelled`` URLs or the starter table."""
+    model = UrlModel.fit(starter_urls(spark) if labelled is None else labelled)
+    return judge_urls(read_table(spark, tables_dir, "pages"), model, URL_RULES)
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the texts that differ only in the case of A-Z, keeping the largest id of each group."""
     copies = find_copies(read_table(spark, tables_dir), keep="largest")

@@ -74,8 +74,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     and path. Without one, ``rule`` is null, and the URL is blocked if its probability exceeds ``threshold``.
 
     A null URL, or one without ``://``, has an empty host and path and is judged as such. Long URLs are
-    read whole. Rows are independent, so null ids and repeated rows come back as they are. Other
-    columns are ignored; nothing is shuffled.
+    read whole. Rows are independent, so null ids and repeated rows come back as they are, and no rows
+    give no rows. Other columns are ignored; nothing is shuffled.
     """
     scored = model.score(pages.select("page_id", *_host_and_path()))
     fitting = [

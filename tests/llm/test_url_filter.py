@@ -1,13 +1,16 @@
 """The URLs and their labels are made up for the test."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from hextrail.llm import plans
+from hextrail.llm.url_examples import starter_urls
 from hextrail.llm.url_filter import Rule, UrlModel, judge_urls
-from tests.llm.corpora import frame, prose
+from tests.llm.corpora import frame, lowered, prose, read_rows
 from tests.support import assert_same_rows
 
 PAGES, LABELLED = "page_id bigint, url string", "url string, blocked boolean"
@@ -65,3 +68,37 @@ def test_the_longest_rule_decides_and_odd_urls_go_to_the_model(spark, model):
 def test_without_two_labels_the_verdict_is_constant(spark, rows, verdict):
     constant = UrlModel.fit(frame(spark, rows, LABELLED))
     assert judge_urls(frame(spark, [(1, "http://example.org/")], PAGES), constant).first().verdict == verdict
+
+
+def test_the_first_of_equally_long_rules_decides(spark, model):
+    rules = [Rule("block", "a.org", "/"), Rule("allow", "org", "/en")]
+    pages = frame(spark, [(1, "http://a.org/en")], PAGES)
+    assert [judge_urls(pages, model, listed).first().rule for listed in (rules, rules[::-1])] == ["a.org/", "org/en"]
+
+
+def test_the_starter_table_carries_over_to_sites_that_were_held_out(spark):
+    labelled, judged = starter_urls(spark).withColumn("fold", F.pmod(F.crc32("site"), F.lit(5))).checkpoint(), []
+    for fold in range(5):
+        model = UrlModel.fit(labelled.where(F.col("fold") != fold))
+        held_out = labelled.where(F.col("fold") == fold).withColumnRenamed("blocked", "page_id")
+        judged += [(row.page_id, row.verdict) for row in judge_urls(held_out, model).collect()]
+    recall, false_alarms = (
+        judged.count((label, "block")) / sum(blocked == label for blocked, _ in judged) for label in (True, False)
+    )
+    assert recall >= 0.9 and false_alarms <= 0.1, (recall, false_alarms)
+
+
+def test_the_report_follows_all_five_rules(spark, city_tables, tmp_path):
+    urls = [url for _, url in read_rows(city_tables, "pages", ("page_id", "url"))]
+    urls += ["HTTP://WWW.example.com/en/", "http://net/fr/", "http://inet/fr/", "http://a.net/es", None]
+    spark.createDataFrame(enumerate(urls), PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    rows = sorted(plans.url_verdicts(spark, str(tmp_path)).collect())
+    for row, url in zip(rows, urls, strict=True):
+        host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+        host, path = lowered(host).decode(), slash + path
+        domains = {".".join(host.split(".")[start:]) for start in range(host.count(".") + 1)}
+        of_host = (rule for rule in plans.URL_RULES if rule.host in domains)
+        fitting = {rule.host + rule.path: rule.verdict for rule in of_host if path.startswith(rule.path)}
+        rule = max(fitting, key=len, default=None)
+        assert row[1:5] == (host, path, rule, fitting.get(rule, "block" if row.block_probability > 0.5 else "allow"))
+    assert len({row.rule for row in rows}) == 6 and {row.verdict for row in rows if not row.rule} == {"allow", "block"}
