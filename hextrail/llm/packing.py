@@ -56,8 +56,9 @@ def cut_pieces(documents: DataFrame, tokenizer_path: str, end_id: int, capacity:
     """Encode each text, append ``end_id``, and cut it into pieces of ``capacity`` ids; the first may be shorter.
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` in the document, ``length``, and ``ids`` as
-    little-endian uint32. A null or empty text is the end id alone. Rows are independent, so null ids and
-    repeated rows give pieces like any other. Other columns are ignored; nothing is shuffled.
+    little-endian uint32. A null or empty text is the end id alone, and a long one is encoded whole, in about
+    seven times its size. Rows are independent, so null ids and repeated rows give pieces like any other, and
+    no rows give none. Other columns are ignored; nothing is shuffled.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_path)
     return documents.select(doc_id(), text_bytes().alias("bytes")).mapInArrow(
@@ -101,7 +102,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = DEFAULT_SEARC
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its pieces' ``ids`` end to end, and their ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: its pieces' ``ids`` end to end, and their ``doc_ids`` and ``lengths``.
+
+    Null and repeated ids are listed as they are. Other columns are ignored, and no rows give no rows.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     return (
         placed.groupBy("sequence_id")

@@ -69,8 +69,8 @@ def scan_secrets(
     of 16 or more characters, other than one plain word, that holds or closely follows a sensitive
     word on its line and reaches ``min_novelty``. Kinds may overlap.
 
-    A null or empty text has no findings, and a long one is scanned whole. Rows are independent, so
-    null ids and repeated rows come back as they are. Other columns are ignored; nothing is shuffled.
+    A null or empty text has no findings, and a long one is scanned whole. Rows are independent, so null ids
+    and repeated rows come back as they are, and no rows give none. Other columns are ignored; nothing is shuffled.
     """
     dictionary = " ".join(f"{word}_{word.upper()}_{word.title()}" for word in identifiers).encode()
 

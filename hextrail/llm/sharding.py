@@ -46,7 +46,10 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
-    """Write the result of ``assign_shards`` to a new folder: one folder per shard, one file per run of the curve."""
+    """Write the result of ``assign_shards`` to a new folder: one folder per shard, one file per run of the curve.
+
+    All columns are written as they are, whatever their names, nulls and repeats. No rows give a folder without files.
+    """
     run = unused_name(assigned, "run")
     runs = assigned.withColumn(run, F.expr(f"slot div {rows_per_file}")).repartition("shard", run)
     ordered = runs.drop(run).sortWithinPartitions("shard", "slot")

@@ -1,6 +1,7 @@
+import random
 import zlib
 from collections import Counter
-from itertools import pairwise, product
+from itertools import groupby, pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -71,3 +72,30 @@ def test_the_report_describes_every_document(spark, city_tables):
         (key, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows") for key, text in read_rows(city_tables)
     ]
     assert_same_rows([row[:4] for row in rows], expected)
+
+
+def test_shards_and_slots_match_a_curve_drawn_by_recursion(spark):
+    curve = [(0, 0)]
+    for half in (1, 2, 4):
+        first, last = [(y, x) for x, y in curve], [(2 * half - 1 - y, half - 1 - x) for x, y in curve]
+        curve = first + [(x + shift, y + half) for shift in (0, half) for x, y in curve] + last
+
+    draws = random.Random(0)
+    rows = [(key, draws.choice([None, "hot", "hot", *"abcdefgh"]), draws.randrange(40)) for key in range(203)]
+
+    def cell(row: tuple, axis: int) -> int:
+        values = [other[axis] for other in rows if other[axis] is not None]
+        return 0 if row[axis] is None else 8 * sum(value < row[axis] for value in values) // len(values)
+
+    ordered = sorted((curve.index((cell(row, 1), cell(row, 2))), row[0]) for row in rows)
+    shards = groupby(enumerate(ordered), key=lambda ranked: 5 * ranked[0] // len(rows))
+    expected = [(key, index, shard, slot) for shard, run in shards for slot, (_, (index, key)) in enumerate(run)]
+    placed = assign_shards(frame(spark, rows, "doc_id bigint, source string, size int"), ["source", "size"], 5, bits=3)
+    assert_same_rows(placed.select("doc_id", "curve_index", "shard", "slot"), expected)
+
+
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
+def test_shards_are_written_with_all_their_columns(spark, tmp_path, rows):
+    placed = frame(spark, rows).withColumns({"slot": F.lit(0), "shard": F.pmod(F.hash("doc_id"), F.lit(2))})
+    write_shards(placed, str(tmp_path / "shards"))
+    assert_same_rows(spark.read.schema(placed.schema).parquet(str(tmp_path / "shards")), placed)
