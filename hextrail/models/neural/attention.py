@@ -24,6 +24,8 @@ class AttentionNetwork:
     width: int
     n_positions: int
 
+    first_embedding_row = 0
+
     @property
     def n_rows(self) -> int:
         return 3 * self.width + self.n_positions + self.vocab_size

@@ -30,10 +30,14 @@ _LOGITS_AT_ONCE = 1 << 24
 
 
 class Trainable(Protocol):
-    """The shape and arithmetic of a network whose weights are a table of ``n_rows`` rows. It is a dataclass."""
+    """The shape and arithmetic of a network whose weights are a table of ``n_rows`` rows. It is a dataclass.
+
+    The rows before ``first_embedding_row`` hold its layers.
+    """
 
     width: int
     n_rows: int
+    first_embedding_row: int
 
     def gradient(self, weights: Weights, batch: Batch, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """The summed cross-entropy of the labels at the batch's targets, and its gradient by ``weights.values``.

@@ -53,6 +53,10 @@ class WindowNetwork:
     def n_rows(self) -> int:
         return self._n_dense_rows + self.n_groups + self.vocab_size
 
+    @property
+    def first_embedding_row(self) -> int:
+        return -self.n_groups
+
     @property
     def _n_dense_rows(self) -> int:
         return math.ceil(sum(map(math.prod, self._shapes())) / (self.width + 1))

@@ -33,8 +33,8 @@ _LEAST_STEPS = 8
 _MEAN_DECAY, _SQUARE_DECAY = 0.6, 0.9
 # Gradients are sums over a batch. One that is far below a single example's moves nothing.
 _LEAST_GRADIENT = 0.1
-# A row that is no token's bears on many predictions at once, and so takes smaller steps.
-_SHARED_PACE = 0.15
+# Unlike an embedding, a layer bears on every prediction, and so takes smaller steps.
+_LAYER_PACE = 0.15
 # So many examples of a batch are sorted by place together before they are cut into lots.
 _SORTED_TOGETHER = 1 << 16
 _STATE_SCHEMA = f"{WEIGHTS_SCHEMA}, mean array<double>, square array<double>"
@@ -133,7 +133,7 @@ def train(
                 lots = spark.read.schema(_LOTS_SCHEMA).parquet(*present)
                 rate = recipe.learning_rate * min(1, 2 - 2 * step_no / (recipe.epochs * epoch_steps))
                 with summed_gradient(network, state, lots, n_tasks(order.size / epoch_steps)) as gradient:
-                    state = _adam_step(state, gradient, step_no, rate)
+                    state = _adam_step(network, state, gradient, step_no, rate)
                     state = stored(state, f"{path}/state") if step_no == steps[-1] else checkpoint(state)
             report = CycleReport(cycle_no, cycle_no // n_cycles, *_figures(state))
             if held_out is not None and (cycle_no + 1) % (n_cycles // recipe.reports) == 0:
@@ -168,7 +168,7 @@ def _in_lots(ranked: DataFrame, step: Column, groups: Lookup, vocabulary: Vocabu
     )
 
 
-def _adam_step(state: DataFrame, gradient: DataFrame, step_no: int, rate: float) -> DataFrame:
+def _adam_step(network: Trainable, state: DataFrame, gradient: DataFrame, step_no: int, rate: float) -> DataFrame:
     """The weights and moments after one step, and the figures with this step's added."""
 
     def decayed(moment: str, decay: float, news: str) -> str:
@@ -185,7 +185,7 @@ def _adam_step(state: DataFrame, gradient: DataFrame, step_no: int, rate: float)
         *(f"{name}_before + coalesce({name}, 0) AS {name}" for name in FIGURES),
     )
     mean_weight, square_weight = (1 - decay ** (step_no + 1) for decay in (_MEAN_DECAY, _SQUARE_DECAY))
-    pace = f"if(row_no < 0, {_SHARED_PACE}D, 1) * {rate / mean_weight}D"
+    pace = f"if(row_no < {network.first_embedding_row}, {_LAYER_PACE}D, 1) * {rate / mean_weight}D"
     change = f"{pace} * mean[i] / (sqrt(square[i] / {square_weight}D) + {_LEAST_GRADIENT}D)"
     return moments.withColumn("values", F.expr(f"transform(values, (value, i) -> float(value - {change}))"))
 

@@ -107,11 +107,11 @@ def test_a_stopped_training_resumes_to_the_same_weights(spark, awkward_tables, t
 
     adam_step, attempts = training._adam_step, []
 
-    def stop_once_in_the_last_step(state, gradient, step_no, rate):
+    def stop_once_in_the_last_step(network, state, gradient, step_no, rate):
         attempts.append(step_no)
         if attempts == [0, 1, 2, 3, 4, 5]:
             raise InterruptedError
-        return adam_step(state, gradient, step_no, rate)
+        return adam_step(network, state, gradient, step_no, rate)
 
     monkeypatch.setattr(training, "_adam_step", stop_once_in_the_last_step)
     with pytest.raises(InterruptedError):
