@@ -19,6 +19,7 @@ from hextrail.operators.masking import encode_requests, hide_id, random_position
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.plans import imputation, inputs, models
 from hextrail.plans.inputs_sql import DISTINCT_TRIPS, parsed
+from hextrail.sources.files import Editions
 from tests import brute_force
 from tests.support import assert_same_rows, sql_rows
 
@@ -109,7 +110,7 @@ def test_embeddings_put_neighbouring_cells_close_together(spark, city_tables, tm
     known, texts = brute_force.known_cells(city_tables), brute_force.sequences(city_tables).values()
     counts = Counter(token for tokens in texts for token in tokens if token in known)
     assert {row.cell: row.n_tokens for row in rows} == counts
-    assert spark.read.parquet(f"{tmp_path}/embeddings").count() == len(counts)
+    assert spark.read.parquet(Editions(spark, f"{tmp_path}/embeddings").current()).count() == len(counts)
 
     vectors = np.array([row.embedding for row in rows])
     assert vectors.shape[1] == 32 and np.allclose(np.linalg.norm(vectors, axis=1), 1)

@@ -18,6 +18,7 @@ from hextrail.plans.imputation_sql import ENCLOSED_SPANS
 from hextrail.plans.inputs_sql import TRACKS
 from hextrail.plans.streams_sql import TRACK_GAPS
 from hextrail.plans.trips_sql import CELL_GRAPH_COMPONENTS, CELLS_TO_SEQUENCE
+from hextrail.sources.files import Editions
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
 
@@ -134,7 +135,8 @@ def test_every_instant_of_a_gap_gets_a_point_and_tracks_are_stored_whole(spark,
     rows = feed.impute_track_gaps(spark, tables, str(tmp_path)).collect()
     assert sorted(row[:3] for row in rows) == sorted(row[:3] for row in sql_rows(tables, INTERPOLATE_TRACK_GAPS))
     assert all(row.cell == brute_force.nearest_cell(row.lon, row.lat) for row in rows)
-    observed = spark.read.parquet(f"{tmp_path}/completed_tracks").where(~F.col("is_inserted"))
+    completed = spark.read.parquet(Editions(spark, f"{tmp_path}/completed_tracks").current())
+    observed = completed.where(~F.col("is_inserted"))
     sql = f"WITH {TRACKS} SELECT trip_id, ts, lon, lat, cell FROM tracks"
     assert_matches_sql(observed.select("trip_id", "ts", "lon", "lat", "cell"), tables, sql)
 
