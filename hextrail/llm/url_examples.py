@@ -28,7 +28,7 @@ UNWANTED_SITES = """
     popup-banners tracker-ads affiliate-traffic followers-bot pixel-ads spam-links backlink-farm
     giftcard-giveaway prize-winner money-doubler crypto-cash loans-fast crack-torrents warez-keygens
 """.split()
-# News, learning, public services, hobbies, trade, and names that mean nothing.
+# News, learning, public services, hobbies, trade, names that mean nothing, and harmless uses of words from above.
 WANTED_SITES = """
     daily-herald morning-post city-gazette world-report weather-watch science-weekly tech-review local-radio
     open-library public-archive state-university math-notes physics-lab history-museum language-school study-guide
@@ -42,6 +42,7 @@ WANTED_SITES = """
     belora quindle tavix morrowin zephra nolanda kestin arvelo dunmere felsted orinth haldren wyverly ostara
     pemberly ilvane corvane thessaly brindon eskerin lumara yarrow novella ardent meridian juniper sorrel
     anna-writes peters-blog the-millers maria-lopez chen-family stadtwerke zeitung le-journal ecole biblioteca
+    team-chat support-chat nature-clips lecture-videos online-atlas time-server live-scores royal-society
 """.split()
 
 _PREFIXES = ("https://", "https://www.", "http://m.", "http://blog.")
