@@ -3,6 +3,7 @@
 The graph is cut into overlapping regions, one per tile. A task takes one region and a bounded number of
 searches, and runs each as far as it goes inside. Where a search could still gain by leaving the region, it
 hands over to the next one. So a Spark round is spent per region crossed, not per move, and a city takes one.
+A hand-over is only a cost and a pointer back. One last round traces the legs of the paths that won.
 
 Of equally cheap paths, the one that crosses the fewest regions wins, then the one with the fewest moves,
 then the one that arrives from the lowest cell names.
@@ -13,13 +14,16 @@ from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from hextrail.functions.arrays import collect_in_order
 from hextrail.functions.grid import Hex
 from hextrail.functions.tiles import tile_of
 from hextrail.operators.components import label_components
@@ -36,8 +40,8 @@ _LENGTHS_PER_SEARCH = 64
 _SEARCHES_PER_TASK = 256
 _TILE_BITS = 8
 
-# A leg runs through one region from an entry, and ends at a target or in an exit. ``via`` excludes the entry.
-# An open row names a target that can be reached from outside its own region.
+# A leg runs through one region from an entry, and ends at a target or in an exit. Only the former has its
+# cells in ``via``, without the entry. An open row names a target that can be reached from outside its own region.
 _ARRIVAL, _EXIT, _OPEN = range(3)
 _LEG = pa.schema(
     {
@@ -48,11 +52,13 @@ _LEG = pa.schema(
         "n_moves": pa.int32(),
         "moves": pa.int32(),
         "cost": pa.float64(),
+        "region": pa.int64(),
         "entry_cell": pa.string(),
         "entry_moves": pa.int32(),
         "via": pa.list_(pa.string()),
     }
 )
+_EARLIER_LEG = "struct<region: bigint, entry_cell: string, entry_moves: int, to_cell: string, moves: int>"
 
 
 def cheapest_paths(
@@ -73,10 +79,7 @@ def cheapest_paths(
     targets = checkpoint(hopeful.select(*PATH_KEY, goal, F.lit(None).cast("double").alias("cost")))
 
     # Searches begin in their targets' region, which sees at once whether those can be reached from elsewhere.
-    entries = targets.select(*_SEARCH, tile).distinct().selectExpr(
-        "*", "from_cell AS to_cell", "0 AS moves", "0D AS cost"
-    )
-    legs = _search_regions(regions, entries, targets, exact_length, round_no=0)
+    legs = _search_regions(regions, _starts(targets.select("*", tile)), targets, exact_length, round_no=0)
     arrivals, exits = _of_kind(legs, _ARRIVAL), [_of_kind(legs, _EXIT)]
     if not exits[0].isEmpty():
         targets = checkpoint(_in_one_network(_of_kind(legs, _OPEN).select(*PATH_KEY, "goal"), regions))
@@ -87,8 +90,9 @@ def cheapest_paths(
         arrivals = checkpoint(first_per_group(arrivals.union(_of_kind(legs, _ARRIVAL)), PATH_KEY, preferred))
         exits.append(stored(_unbeaten(_of_kind(legs, _EXIT), reduce(DataFrame.union, exits), exact_length)))
 
-    for earlier in reversed(exits[:-1]):
-        arrivals = _with_leg_before(arrivals, earlier)
+    if len(exits) > 1:
+        arrivals = arrivals.withColumn("legs", F.array().cast(f"array<{_EARLIER_LEG}>"))
+        arrivals = _with_legs_traced(reduce(_with_leg_before, reversed(exits[:-1]), arrivals), regions)
     inner = F.slice("via", 1, F.greatest(F.size("via") - 1, F.lit(0))).alias("via")
     return arrivals.select(*PATH_KEY, "cost", inner)
 
@@ -143,12 +147,43 @@ def _with_leg_before(arrivals: DataFrame, exits: DataFrame) -> DataFrame:
         (F.col("round_no") + 1).alias("round_no"),
         F.col("to_cell").alias("entry_cell"),
         F.col("moves").alias("entry_moves"),
-        F.struct("round_no", "entry_cell", "entry_moves", "via").alias("before"),
+        F.struct("round_no", "entry_cell", "entry_moves").alias("before"),
+        F.when(F.expr("moves > entry_moves"), F.struct(*StructType.fromDDL(_EARLIER_LEG).names)).alias("leg"),
     )
     pointer = ["round_no", "entry_cell", "entry_moves"]
     earlier = {name: F.coalesce(f"before.{name}", name) for name in pointer}
-    earlier["via"] = F.coalesce(F.concat("before.via", "via"), "via")
-    return checkpoint(arrivals.join(before, [*_SEARCH, *pointer], "left").withColumns(earlier).drop("before"))
+    earlier["legs"] = F.array_compact(F.array_append("legs", F.col("leg")))
+    return checkpoint(arrivals.join(before, [*_SEARCH, *pointer], "left").withColumns(earlier).drop("before", "leg"))
+
+
+def _with_legs_traced(arrivals: DataFrame, regions: DataFrame) -> DataFrame:
+    """Put the cells of a path's earlier ``legs`` before its ``via``, by searching each distinct leg once more."""
+    n_moves = F.col("leg.moves") - F.col("leg.entry_moves")
+    legs = arrivals.select(F.struct(*PATH_KEY).alias("path"), F.explode("legs").alias("leg")).select(
+        "path",
+        "leg.entry_moves",
+        F.col("leg.region").alias("tile"),
+        F.col("leg.entry_cell").alias("from_cell"),
+        "leg.to_cell",
+        n_moves.alias("n_moves"),
+        F.xxhash64("leg.region", F.floor(n_moves / _LENGTHS_PER_SEARCH)).alias("goal"),
+    )
+    if legs.isEmpty():
+        return arrivals
+    key = [*PATH_KEY, "goal"]
+    targets = legs.select(*key, F.lit(None).cast("double").alias("cost")).distinct()
+    traced = _of_kind(_search_regions(regions, _starts(legs), targets, exact_length=True, round_no=0), _ARRIVAL)
+    before = (
+        salted_join(legs, traced.select(*key, "via"), key, ["path"])
+        .groupBy(*(f"path.{name}" for name in PATH_KEY))
+        .agg(F.flatten(collect_in_order("via", "entry_moves")).alias("before"))
+    )
+    return arrivals.join(before, PATH_KEY, "left").withColumn("via", F.coalesce(F.concat("before", "via"), "via"))
+
+
+def _starts(searches: DataFrame) -> DataFrame:
+    """The entry of each search into its ``tile``, at its first cell."""
+    return searches.selectExpr(*_SEARCH, "tile", "from_cell AS to_cell", "0 AS moves", "0D AS cost").distinct()
 
 
 def _search_regions(
@@ -163,7 +198,7 @@ def _search_regions(
         searches = searches.to_pylist()
         region = _Region(edges, {end["to_cell"] for one in searches for end in one["entries"] + one["targets"]})
         legs = [
-            {"from_cell": search["from_cell"], "goal": search["goal"], **leg}
+            {"from_cell": search["from_cell"], "goal": search["goal"], "region": search["tiles"][0], **leg}
             for search in searches
             for leg in region.search(search["entries"], search["targets"], exact_length, at_home=round_no == 0)
         ]
@@ -175,6 +210,15 @@ def _search_regions(
     return stored(lots.applyInArrow(search_region, from_arrow_schema(_LEG)).withColumn("round_no", F.lit(round_no)))
 
 
+class _Layer(NamedTuple):
+    """The ascending nodes reached after some moves: their least costs, their parents or -1, and their entries."""
+
+    nodes: np.ndarray
+    costs: np.ndarray
+    parents: np.ndarray
+    origins: np.ndarray
+
+
 class _Region:
     """One region's edges. Nodes are numbered by name, and those of node ``i`` are ``offsets[i]:offsets[i + 1]``."""
 
@@ -201,15 +245,15 @@ class _Region:
         limits = np.array([target["n_moves"] for target in wanted])
         best = np.array([math.inf if target["cost"] is None else target["cost"] for target in wanted])
         waiting = defaultdict(list)
-        for entry in entries:
-            waiting[entry["moves"]].append(entry)
+        for entry_no, entry in enumerate(entries):
+            waiting[entry["moves"]].append(entry | {"entry_no": entry_no})
         known, layers, arrived_after = np.full(len(self._names), math.inf), {}, np.full(len(targets), -1)
 
-        nodes, costs, moves = np.empty(0, np.int64), np.empty(0), min(waiting)
+        nodes, costs, origins, moves = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64), min(waiting)
         while (unfinished := limits >= moves).any():
-            nodes, costs, parents = self._one_move_on(nodes, costs, waiting.pop(moves, []))
+            nodes, costs, _, _ = layer = self._one_move_on(nodes, costs, origins, waiting.pop(moves, []))
             worthwhile = costs < np.minimum(known[nodes], best[unfinished].max())
-            nodes, costs, parents = layers[moves] = nodes[worthwhile], costs[worthwhile], parents[worthwhile]
+            nodes, costs, _, origins = layers[moves] = _Layer(*(column[worthwhile] for column in layer))
             if not len(nodes):
                 moves = min(waiting, default=math.inf)
                 continue
@@ -219,15 +263,21 @@ class _Region:
             better = (nodes[at] == targets) & (costs[at] < best) & (limits == moves if exact_length else unfinished)
             best[better], arrived_after[better] = costs[at[better]], moves
             inside = ~self._outside[nodes]
-            nodes, costs, moves = nodes[inside], costs[inside], moves + 1
+            nodes, costs, origins, moves = nodes[inside], costs[inside], origins[inside], moves + 1
+
+        def leg_to(node: int, moves: int) -> dict:
+            at = layers[moves].nodes.searchsorted(node)
+            entry = entries[layers[moves].origins[at]]
+            end = {"to_cell": self._names[node], "moves": moves, "cost": layers[moves].costs[at]}
+            return end | {"entry_cell": entry["to_cell"], "entry_moves": entry["moves"]}
 
         for target in np.flatnonzero(arrived_after >= 0):
-            leg = self._leg(layers, targets[target], arrived_after[target])
-            yield {"kind": _ARRIVAL, "n_moves": limits[target], **leg}
+            end = targets[target], arrived_after[target]
+            yield {"kind": _ARRIVAL, "n_moves": limits[target], "via": self._trail(layers, *end), **leg_to(*end)}
         still_open = self._entered[targets] if at_home else np.ones(len(targets), bool)
         exits = [
-            {"kind": _EXIT, **self._leg(layers, node, moves)}
-            for moves, (nodes, costs, _) in layers.items()
+            {"kind": _EXIT, **leg_to(node, moves)}
+            for moves, (nodes, costs, _, _) in layers.items()
             for node in nodes[self._outside[nodes] & (costs < best[still_open & (limits > moves)].max(initial=0))]
         ]
         yield from exits
@@ -240,22 +290,23 @@ class _Region:
         owners = np.repeat(np.arange(len(nodes)), degrees)
         return np.arange(len(owners)) + (self._offsets[nodes + 1] - np.cumsum(degrees))[owners], owners
 
-    def _one_move_on(self, nodes: np.ndarray, costs: np.ndarray, entries: list[dict]) -> tuple[np.ndarray, ...]:
-        """The ascending nodes one move away or just entered, their least costs, and their parents or -1."""
+    def _one_move_on(self, nodes: np.ndarray, costs: np.ndarray, origins: np.ndarray, entries: list[dict]) -> _Layer:
+        """The nodes that are one move away or just entered."""
         edges, owners = self._edges_from(nodes)
         reached, costs, parents = self._heads[edges], costs[owners] + self._costs[edges], nodes[owners]
+        origins = origins[owners]
         if entries:
             reached = np.append(reached, [self._node[entry["to_cell"]] for entry in entries])
             costs = np.append(costs, [entry["cost"] for entry in entries])
             parents = np.append(parents, [-1] * len(entries))
+            origins = np.append(origins, [entry["entry_no"] for entry in entries])
         order = np.lexsort((costs, reached))
         cheapest = order[np.diff(reached[order], prepend=-1) > 0]
-        return reached[cheapest], costs[cheapest], parents[cheapest]
+        return _Layer(reached[cheapest], costs[cheapest], parents[cheapest], origins[cheapest])
 
-    def _leg(self, layers: dict, node: int, moves: int) -> dict:
-        nodes, costs, _ = layers[moves]
-        leg = {"to_cell": self._names[node], "moves": moves, "cost": costs[nodes.searchsorted(node)], "via": []}
-        while (parent := layers[moves][2][layers[moves][0].searchsorted(node)]) >= 0:
-            leg["via"].append(self._names[node])
+    def _trail(self, layers: dict[int, _Layer], node: int, moves: int) -> list[str]:
+        cells = []
+        while (parent := layers[moves].parents[layers[moves].nodes.searchsorted(node)]) >= 0:
+            cells.append(self._names[node])
             node, moves = parent, moves - 1
-        return leg | {"entry_cell": self._names[node], "entry_moves": moves, "via": leg["via"][::-1]}
+        return cells[::-1]

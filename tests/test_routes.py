@@ -43,10 +43,10 @@ def _search(spark, costs: dict[str, dict[str, float]], wanted: list[tuple], **op
 
 @pytest.fixture
 def rounds(monkeypatch) -> list:
-    """Gains an entry for each Spark round of a search."""
+    """Gains the legs of each Spark round of a search, and last those of the round that traces the winners."""
     search_regions, seen = paths_module._search_regions, []
     monkeypatch.setattr(
-        paths_module, "_search_regions", lambda *given, **named: seen.append(1) or search_regions(*given, **named)
+        paths_module, "_search_regions", lambda *given, **more: seen.append(search_regions(*given, **more)) or seen[-1]
     )
     return seen
 
@@ -58,7 +58,9 @@ def _road(r: int, length: int) -> dict[str, dict[str, float]]:
 def test_a_long_road_costs_a_round_per_region_not_per_move(spark, rounds):
     (path,) = _search(spark, _road(0, 500), [("9_0_0", "9_500_0", ANY_LENGTH)])
     assert (path.cost, path.via) == (500, [f"9_{q}_0" for q in range(1, 500)])
-    assert 2 < len(rounds) <= 5, "a look at the target, the three regions, and a last exit that proves no gain"
+    *searches, _ = rounds
+    assert 2 < len(searches) <= 5, "a look at the target, the three regions, and a last exit that proves no gain"
+    assert all(legs.where(f"kind = {paths_module._EXIT} AND via IS NOT NULL").isEmpty() for legs in searches)
 
 
 def test_an_unreachable_target_does_not_flood_the_graph(spark, rounds):
