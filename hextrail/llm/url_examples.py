@@ -27,6 +27,13 @@ UNWANTED_SITES = """
     potency-pills diet-meds replica-bags rx-discount-meds miracle-potency
     popup-banners tracker-ads affiliate-traffic followers-bot pixel-ads spam-links backlink-farm
     giftcard-giveaway prize-winner money-doubler crypto-cash loans-fast crack-torrents warez-keygens
+    casino-poker poker-slots jackpot-casino betting-jackpot roulette-bonus lotto-bonus spins-bonus adult-escorts
+    xxx-porn sex-cams nude-dating replica-discount diet-miracle popup-tracker banner-traffic click-followers
+    bulk-backlinks spam-farms prize-giveaway payday-money crypto-prize torrents-keygen
+    vegas-jackpot vegas-roulette lucky-lotto lucky-spins slots-bonus poker-odds casino-betting winner-bets
+    sexy-escorts porn-xxx adult-sex-tube nude-sexy-dating potency-rx pills-and-meds discount-replica
+    popunder-ads affiliate-ads pixel-popup seo-traffic followers-for-cash bulk-followers spam-backlinks
+    claim-bonus giftcard-winner cash-loans payday-loans24 cash-doubler crypto-casino warez-cracks keygen-torrents
 """.split()
 # News, learning, public services, hobbies, trade, names that mean nothing, and harmless uses of words from above.
 WANTED_SITES = """
@@ -43,6 +50,12 @@ WANTED_SITES = """
     pemberly ilvane corvane thessaly brindon eskerin lumara yarrow novella ardent meridian juniper sorrel
     anna-writes peters-blog the-millers maria-lopez chen-family stadtwerke zeitung le-journal ecole biblioteca
     team-chat support-chat nature-clips lecture-videos online-atlas time-server live-scores royal-society
+    sports-academy fast-trains easy-recipes money-advice hot-springs girls-school content-strategy link-library
+    farm-supplies dairy-farmers traffic-office best-books mailing-lists bulk-grains texas-history catering-guild
+    ceramics-studio cinema-listings classical-scores coastal-ferries community-centre drama-workshop energy-council
+    forestry-service geology-survey harbour-pilots island-guides justice-watch lakeside-hotel marine-biology
+    mountain-rescue nursing-college opera-house parent-network pottery-classes printing-press rowing-league
+    sailing-lessons solar-panels teachers-union textile-mill veterinary-notes wildlife-trust woodwork-plans
 """.split()
 
 _PREFIXES = ("https://", "https://www.", "http://m.", "http://blog.")

@@ -76,7 +76,7 @@ def test_the_first_of_equally_long_rules_decides(spark, model):
     assert [judge_urls(pages, model, listed).first().rule for listed in (rules, rules[::-1])] == ["a.org/", "org/en"]
 
 
-def test_the_starter_table_carries_over_to_sites_that_were_held_out(spark):
+def test_the_starter_table_carries_over_to_sites_that_were_held_out(spark, record_property):
     labelled, judged = starter_urls(spark).withColumn("fold", F.pmod(F.crc32("site"), F.lit(5))).checkpoint(), []
     for fold in range(5):
         model = UrlModel.fit(labelled.where(F.col("fold") != fold))
@@ -85,7 +85,8 @@ def test_the_starter_table_carries_over_to_sites_that_were_held_out(spark):
     recall, false_alarms = (
         judged.count((label, "block")) / sum(blocked == label for blocked, _ in judged) for label in (True, False)
     )
-    assert recall >= 0.9 and false_alarms <= 0.1, (recall, false_alarms)
+    record_property("recall and false alarms", (recall, false_alarms))
+    assert recall >= 0.9 and false_alarms <= 0.1
 
 
 def test_the_report_follows_all_five_rules(spark, city_tables, tmp_path):
