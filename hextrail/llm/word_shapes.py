@@ -7,7 +7,6 @@ counts is that of a few cue words, each of which stands for its group.
 import re
 import unicodedata
 from collections.abc import Mapping, Sequence
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +47,7 @@ def split_into_shapes(texts: Sequence[str], cues: Mapping[str, str]) -> Words:
     """
     joined = (_AFTER_TEXT.join(texts) + _AFTER_TEXT).encode("utf-32-le")
     points = np.frombuffer(joined, np.uint32)
-    shapes, folded = (table.take(points, mode="clip") for table in _character_tables())
+    shapes, folded = (table.take(points, mode="clip") for table in _CHARACTER_TABLES)
     inside = _IS_ALPHANUMERIC[shapes]
     inside[1:-1] |= inside[:-2] & inside[2:] & _IS_JOINER[shapes[1:-1]]
     visible, goes_on = shapes != ord(" "), inside & np.roll(inside, -1)
@@ -87,7 +86,6 @@ def _features(shape: str, cue: str | None) -> list[str]:
     ]
 
 
-@cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """Per code point of the basic plane, as one byte each: its shape, and its lower case if Latin-1 has that."""
 
@@ -102,3 +100,6 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     characters = list(map(chr, range(1 << 16)))
     lowered = "".join(character.lower()[0] for character in characters).encode("latin-1", "replace")
     return np.frombuffer("".join(map(shape_of, characters)).encode(), np.uint8), np.frombuffer(lowered, np.uint8)
+
+
+_CHARACTER_TABLES = _character_tables()

@@ -2,6 +2,8 @@
 
 import hashlib
 import re
+import subprocess
+import sys
 from itertools import product
 
 import numpy as np
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from hextrail.llm import pii, plans
 from hextrail.llm.crf import OFFSETS, Chain, RandomField, viterbi
@@ -128,6 +131,11 @@ def test_a_text_is_tagged_alike_in_any_company(tagger):
     assert tagger.tag(texts) == [tagger.tag([text])[0] for text in texts] == [[], [], [], [("name", 5, 10)], [], []]
 
 
+def test_a_tagger_works_where_the_package_is_not_installed(tagger):
+    task = "import pickle, sys; print(*pickle.load(sys.stdin.buffer).tag(['Mr Askew'])[0][0])"
+    assert subprocess.check_output([sys.executable, "-I", "-c", task], input=cloudpickle.dumps(tagger)) == b"name 3 8\n"
+
+
 def test_odd_rows_are_clean_and_a_name_is_found_at_the_end_of_one_long_line(spark, tagger):
     long_line = prose(8, 60_000).replace("\n", " ") + " Mr Askew"
     rows = [*ODD_DOCUMENTS, (None, "a@b.cc"), (None, "a@b.cc"), (30, long_line)]
