@@ -4,6 +4,7 @@ The graph is cut into overlapping regions, one per tile. A task takes one region
 searches, and runs each as far as it goes inside. Where a search could still gain by leaving the region, it
 hands over to the next one. So a Spark round is spent per region crossed, not per move, and a city takes one.
 A hand-over is only a cost and a pointer back. One last round traces the legs of the paths that won.
+A search of unlimited length leaves its first region only for targets that it is known to reach.
 
 Of equally cheap paths, the one that crosses the fewest regions wins, then the one with the fewest moves,
 then the one that arrives from the lowest cell names.
@@ -26,9 +27,9 @@ from pyspark.sql.types import StructType
 from hextrail.functions.arrays import collect_in_order
 from hextrail.functions.grid import Hex
 from hextrail.functions.tiles import tile_of
-from hextrail.operators.components import label_components
 from hextrail.operators.joins import Lookup, cogroup_in_lots, salted_join
 from hextrail.operators.ranking import first_per_group
+from hextrail.operators.reachability import ENDS, label_reachable
 from hextrail.scratch import checkpoint, stored
 
 ANY_LENGTH = 2**31 - 1
@@ -82,7 +83,7 @@ def cheapest_paths(
     legs = _search_regions(regions, _starts(targets.select("*", tile)), targets, exact_length, round_no=0)
     arrivals, exits = _of_kind(legs, _ARRIVAL), [_of_kind(legs, _EXIT)]
     if not exits[0].isEmpty():
-        targets = checkpoint(_in_one_network(_of_kind(legs, _OPEN).select(*PATH_KEY, "goal"), regions))
+        targets = checkpoint(_within_reach(_of_kind(legs, _OPEN).select(*PATH_KEY, "goal"), regions, tile_bits))
     while not exits[-1].isEmpty():
         best_so_far = targets.join(arrivals.select(*PATH_KEY, "cost"), PATH_KEY, "left")
         legs = _search_regions(regions, exits[-1].select("*", tile), best_so_far, exact_length, round_no=len(exits))
@@ -119,17 +120,14 @@ def _in_regions(edges: DataFrame, tile_bits: int) -> DataFrame:
     )
 
 
-def _in_one_network(targets: DataFrame, regions: DataFrame) -> DataFrame:
+def _within_reach(targets: DataFrame, regions: DataFrame, tile_bits: int) -> DataFrame:
     """Drop the pairs that no number of moves limits and no road joins, since their searches would cover everything."""
     unlimited = F.col("n_moves") == ANY_LENGTH
     pairs = targets.where(unlimited)
     if pairs.isEmpty():
         return targets
-    cells = pairs.select(F.explode(F.array("from_cell", "to_cell")).alias("cell")).distinct()
-    labels = label_components(cells, regions.select(F.col("from_cell").alias("one"), F.col("to_cell").alias("other")))
-    for end in ("from", "to"):
-        pairs = salted_join(pairs, labels.toDF(f"{end}_cell", f"{end}_network"), [f"{end}_cell"], PATH_KEY)
-    return pairs.where("from_network = to_network").select(*targets.columns).union(targets.where(~unlimited))
+    joined = label_reachable(regions, pairs, tile_bits).where("reachable")
+    return pairs.join(joined, ENDS, "left_semi").unionByName(targets.where(~unlimited))
 
 
 def _unbeaten(exits: DataFrame, passed: DataFrame, exact_length: bool) -> DataFrame:

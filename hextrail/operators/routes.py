@@ -11,6 +11,7 @@ from hextrail.functions.world_grid import WorldGrid
 from hextrail.operators.corpus import with_probability
 from hextrail.operators.joins import Lookup, lookup_side
 from hextrail.operators.paths import ANY_LENGTH, PATH_KEY, cheapest_paths
+from hextrail.operators.reachability import ENDS, label_reachable
 from hextrail.operators.tracks import instant_in_gap, interpolate_gaps
 from hextrail.operators.trip_shapes import find_jumps
 from hextrail.scratch import checkpoint
@@ -73,6 +74,18 @@ def densify(trips: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID) ->
     )
 
 
+def unroutable_jumps(trips: DataFrame, pairs: DataFrame, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+    """The pairs of cells between which valid trips jump ``n_jumps`` times, and which ``densify`` cannot join.
+
+    ``has_way_back`` says that a chain of neighbouring cells leads the other way.
+    """
+    jumps = checkpoint(find_jumps(trips.select("points"), grid).groupBy(*ENDS).agg(F.count("*").alias("n_jumps")))
+    both_ways = jumps.select(*ENDS).union(jumps.select(*reversed(ENDS)))
+    known = label_reachable(pairs.where(_steps() == 1), both_ways)
+    unroutable = jumps.join(known.where("NOT reachable"), ENDS, "left_semi")
+    return unroutable.join(known.toDF(*reversed(ENDS), "has_way_back"), ENDS)
+
+
 def bridge_world_jumps(pairs: DataFrame, grid: WorldGrid) -> DataFrame:
     """For each counted pair of worldwide cells that do not touch, the likeliest chain of neighbours between them.
 

@@ -12,7 +12,7 @@ from hextrail.models.stepwise import fill_stepwise
 from hextrail.operators.corpus import count_pairs
 from hextrail.operators.history import fill_from_history
 from hextrail.operators.masking import enclosed_spans, encode_requests
-from hextrail.operators.routes import decode_spans, densify
+from hextrail.operators.routes import decode_spans, densify, unroutable_jumps
 from hextrail.plans.inputs import (
     corpus,
     distinct_valid_trips,
@@ -95,3 +95,8 @@ def densify_trips(spark: SparkSession, tables_dir: str, output_dir: str | None =
     """Store each trip with the likeliest chain of cells inserted wherever it skips some."""
     dense = densify(distinct_valid_trips(spark, tables_dir), _known_pairs(spark, tables_dir))
     return saved(dense, output_dir, "dense_sequences")
+
+
+def find_unroutable_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The jumps that no chain of known moves closes: where the corpus lacks a road, or has it only the other way."""
+    return unroutable_jumps(distinct_valid_trips(spark, tables_dir), _known_pairs(spark, tables_dir))

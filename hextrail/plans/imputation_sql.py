@@ -1,6 +1,8 @@
 """What the imputation plans return, in DuckDB SQL, where no search or tie is left open."""
 
-from hextrail.plans.inputs_sql import CONTEXT_COUNTS, REQUEST_TOKENS, TOKENS, in_contexts
+from hextrail.plans.corpus_sql import CELL_TRANSITIONS
+from hextrail.plans.inputs_sql import CONTEXT_COUNTS, REQUEST_TOKENS, TOKENS, in_contexts, steps
+from hextrail.plans.trips_sql import DETECT_CELL_JUMPS
 
 FILL_MASK_TOPK = f"""
 WITH {CONTEXT_COUNTS}, {REQUEST_TOKENS},
@@ -62,3 +64,17 @@ SELECT request_id, start_pos, span_len, first(filling ORDER BY n DESC, filling)
 FROM spans LEFT JOIN fillings USING (from_cell, span_len, to_cell)
 GROUP BY request_id, start_pos, span_len
 """
+
+UNROUTABLE_JUMPS = f"""
+WITH RECURSIVE
+jumps AS MATERIALIZED (SELECT from_cell, to_cell, count(*) AS n_jumps FROM ({DETECT_CELL_JUMPS}) GROUP BY ALL),
+roads AS MATERIALIZED (SELECT * FROM ({CELL_TRANSITIONS}) WHERE {steps("from_cell", "to_cell")} = 1),
+reached(origin, cell) AS (
+    SELECT from_cell, to_cell FROM roads WHERE from_cell IN (SELECT unnest([from_cell, to_cell]) FROM jumps)
+    UNION
+    SELECT origin, to_cell FROM reached JOIN roads ON from_cell = cell)
+SELECT jumps.*, back.cell IS NOT NULL AS has_way_back
+FROM jumps
+ANTI JOIN reached there ON there.origin = from_cell AND there.cell = to_cell
+LEFT JOIN reached back ON back.origin = to_cell AND back.cell = from_cell
+"""

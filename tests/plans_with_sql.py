@@ -70,6 +70,7 @@ SQL_OF = {
     imputation.impute_masked: imputation_sql.IMPUTE_MASKED,
     imputation.impute_with_pipeline: imputation_sql.FILLED_REQUESTS,
     imputation.fill_spans_from_history: imputation_sql.FILL_SPANS_FROM_HISTORY,
+    imputation.find_unroutable_jumps: imputation_sql.UNROUTABLE_JUMPS,
     predictions.decode_ids: predictions_sql.DECODE_IDS,
     predictions.prediction_metrics: predictions_sql.PREDICTION_METRICS,
     predictions.accuracy: predictions_sql.ACCURACY,

@@ -69,6 +69,13 @@ def test_an_unreachable_target_does_not_flood_the_graph(spark, rounds):
     assert len(rounds) <= 2
 
 
+def test_a_target_behind_a_long_one_way_road_does_not_flood_the_graph(spark, rounds):
+    one_way = {f"9_{q}_1": {f"9_{q - 1}_1": 1.0} for q in range(1, 3000)} | {"9_0_1": {"9_0_0": 1.0}}
+    wanted = [("9_0_0", target, ANY_LENGTH) for target in ("9_5_1", "9_1500_1")]
+    assert _search(spark, _road(0, 5000) | one_way, wanted) == []
+    assert len(rounds) <= 2
+
+
 @pytest.mark.parametrize("exact_length", [False, True])
 @pytest.mark.parametrize("tile_bits", [8, 2])
 def test_paths_are_cheapest_within_one_region_and_across_many(spark, tile_bits, exact_length):
