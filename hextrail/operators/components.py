@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.functions.grid import DEFAULT_GRID, Hex, HexGrid, Point
-from hextrail.operators.joins import lookup_side, with_group_total
+from hextrail.operators.joins import Lookup, with_group_total
 from hextrail.operators.trips import trip_points
 from hextrail.scratch import checkpoint
 
@@ -40,16 +40,18 @@ def label_components(cells: DataFrame, links: DataFrame, tile_bits: int = _FIRST
     while not links.isEmpty():
         tile = here.tile(tile_bits)
         inside = links.where(tile == there.tile(tile_bits)).select(tile.alias("tile"), "one", "other")
-        merges = lookup_side(inside.groupBy("tile").applyInPandas(_merge_linked, "label string, merged_into string"))
-        labels = _relabel(labels, "component", merges)
+        merged = inside.groupBy("tile").applyInPandas(_merge_linked, "label string, merged_into string")
+        merges = Lookup(merged, ["label"])
+        labels = checkpoint(_relabel(labels, "component", merges))
         links = checkpoint(_relabel(_relabel(links, "one", merges), "other", merges).where("one <> other"))
         tile_bits += _GROWTH_BITS
-    return checkpoint(labels.select("cell", "component"))
+    return labels.select("cell", "component")
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    joined = rows.join(merges.withColumnRenamed("label", column), column, "left")
-    return joined.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")
+def _relabel(rows: DataFrame, column: str, merges: Lookup) -> DataFrame:
+    """One network soon holds most of the cells, so its label is a hot key."""
+    joined = merges.join(rows.withColumn("label", F.col(column)), rows.columns, "left")
+    return joined.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)
 
 
 def _merge_linked(links: pd.DataFrame) -> pd.DataFrame:

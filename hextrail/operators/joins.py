@@ -94,7 +94,7 @@ def asked_for(facts: DataFrame, questions: DataFrame, keys: Sequence[str], max_b
 def with_group_total(rows: DataFrame, keys: Sequence[str], value: str, total: str) -> DataFrame:
     """Add each group's sum of ``value`` to its rows. Unlike a window, no task needs a whole group."""
     totals = rows.groupBy(*keys).agg(F.sum(value).alias(total))
-    return rows.join(lookup_side(totals), list(keys))
+    return Lookup(totals, keys).join(rows, rows.columns)
 
 
 def for_each(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:

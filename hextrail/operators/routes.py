@@ -9,7 +9,7 @@ from hextrail.functions.tokens import sequence_text
 from hextrail.functions.world_cells import centres_of, neighbours_of
 from hextrail.functions.world_grid import WorldGrid
 from hextrail.operators.corpus import with_probability
-from hextrail.operators.joins import Lookup, lookup_side
+from hextrail.operators.joins import Lookup
 from hextrail.operators.paths import ANY_LENGTH, PATH_KEY, cheapest_paths
 from hextrail.operators.reachability import ENDS, label_reachable
 from hextrail.operators.tracks import instant_in_gap, interpolate_gaps
@@ -142,9 +142,8 @@ def _timed_visits(routed_gaps: DataFrame, lingering: DataFrame) -> DataFrame:
             }
         )
         .drop("route", "via")
-        .join(lookup_side(lingering), "cell", "left")
-        .fillna(1.0, ["stays_per_visit"])
     )
+    visits = Lookup(lingering, ["cell"]).join(visits, ["trip_id"], "left").fillna(1.0, ["stays_per_visit"])
     gap = Window.partitionBy("trip_id", "gap_start")
     share_so_far = F.sum("stays_per_visit").over(gap.orderBy("pos")) / F.sum("stays_per_visit").over(gap)
     timed = visits.withColumn("last_step", F.col("pos") + F.rint(F.col("n_spare") * share_so_far).cast("int"))

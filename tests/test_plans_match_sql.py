@@ -11,12 +11,14 @@ from tests.support import assert_matches_sql
 FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 PLANS_WITH_LOOKUPS = [
+    corpus.cell_transitions,
     corpus.encode_dataset,
     corpus.frequent_subroutes,
     feed.signal_loss_by_cell,
     imputation.fill_mask_topk,
     imputation.fill_spans_from_history,
     models.accuracy_by_resolution,
+    trips.cell_graph_components,
     trips.extend_vocab,
     trips.vocab_coverage_by_day,
 ]

@@ -150,6 +150,12 @@ def test_every_instant_of_a_gap_gets_a_point_and_tracks_are_stored_whole(spark,
     assert_matches_sql(observed.select("trip_id", "ts", "lon", "lat", "cell"), tables, sql)
 
 
+def test_gaps_get_the_same_points_when_nothing_may_be_broadcast(spark, awkward_tables, request):
+    expected = feed.impute_track_gaps(spark, awkward_tables).collect()
+    request.getfixturevalue("tiny_broadcasts")
+    assert_same_rows(feed.impute_track_gaps(spark, awkward_tables).collect(), expected)
+
+
 def test_gaps_are_filled_with_moves_that_the_corpus_shows(spark, large_tables):
     inserted = defaultdict(list)
     for row in sorted(feed.impute_track_gaps(spark, large_tables).collect()):
