@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hextrail.llm import buffers
-from hextrail.llm.crf import Chain, RandomField
+from hextrail.llm.crf import REACH, Chain, RandomField
 from hextrail.llm.documents import doc_id, whole_text
 from hextrail.llm.word_shapes import ANY_WORD, Words, split_into_shapes
 
@@ -42,6 +42,7 @@ _CUE_GROUPS = {
 CUES = {word: group for group, words in _CUE_GROUPS.items() for word in words.split()}
 
 _SLICE_BYTES = 1 << 20
+_PIECE_LENGTH = 1 << 19
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "matched": pa.bool_(), "tagged": pa.bool_()}
 )
@@ -117,8 +118,26 @@ class Tagger:
         field = RandomField.fit(_as_chain(words, feature_nos), labels, len(feature_nos), 2 * len(kinds) + 1, penalty)
         return cls(kinds, cues, feature_nos, field)
 
-    def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text under its likeliest labels."""
+    def tag(self, texts: Sequence[str], piece_length: int = _PIECE_LENGTH) -> list[list[Span]]:
+        """The spans of each text under its likeliest labels. ``piece_length`` bounds memory, and changes no span."""
+        whole = iter(self._tag_together([text for text in texts if len(text) <= piece_length]))
+        return [next(whole) if len(text) <= piece_length else self._tag_in_pieces(text, piece_length) for text in texts]
+
+    def _tag_in_pieces(self, text: str, piece_length: int) -> list[Span]:
+        """No label depends on those beyond a line break, so a piece of whole lines needs only the words around it."""
+        spans, start = [], 0
+        while start < len(text):
+            end = _line_end(text, start + piece_length)
+            first, last = start, end
+            for _ in range(REACH - 1):
+                first, last = max(text.rfind("\n", 0, first), 0), _line_end(text, last + 1)
+            (found,) = self._tag_together([text[first : last + 1]])
+            placed = (Span(span.kind, first + span.start, first + span.end) for span in found)
+            spans += [span for span in placed if start <= span.start < end]
+            start = end
+        return spans
+
+    def _tag_together(self, texts: Sequence[str]) -> list[list[Span]]:
         words = split_into_shapes(texts, self.cues)
         kind_nos, goes_on = np.divmod(self.field.decode(_as_chain(words, self.feature_nos)) - 1, 2)
         goes_on = (goes_on == 1) & (kind_nos == np.roll(kind_nos, 1))
@@ -131,6 +150,10 @@ class Tagger:
         return spans
 
 
+def _line_end(text: str, start: int) -> int:
+    return end if (end := text.find("\n", start)) >= 0 else len(text)
+
+
 def _as_chain(words: Words, feature_nos: Mapping[str, int]) -> Chain:
     known = [[feature_nos[name] for name in names if name in feature_nos] for names in words.features]
     features = np.fromiter(chain.from_iterable(known), np.int64)
@@ -145,9 +168,9 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     Luhn test for ``card``, and 9 to 15 digits for ``phone``. A match overrules a tag of another kind that it
     touches. Spans are ordered by kind, as in ``PATTERN_KINDS`` and then by name, and within a kind by their place.
 
-    A null or empty text has no spans. A long one is decoded whole, in about 60 bytes a character. Rows are
-    independent, so null ids and repeated rows come back as they are, and no rows give no rows. Other columns
-    are ignored; nothing is shuffled.
+    A null or empty text has no spans. A long one is decoded in pieces of whole lines, with the same result; a piece
+    takes about 60 bytes a character. Rows are independent, so null ids and repeated rows come back as they are, and
+    no rows give no rows. Other columns are ignored; nothing is shuffled.
     """
 
     @F.arrow_udf(_SPANS)

@@ -4,6 +4,7 @@ import hashlib
 import re
 import subprocess
 import sys
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -22,6 +23,7 @@ from tests.support import assert_same_rows
 
 LABELLED = "text string, spans array<struct<kind: string, start: int, end: int>>"
 PIECES = ["a", "é", "_", "@", "x.y", ".", "-", " ", "+", "(", ")", "0", "255", "256", "1.2", "4111 1111", "1111", "\n"]
+FRAGMENTS = ["\n", "\n\n", "Mr", "Dr.", "Askew", "dear", "born", "14 March 1985", "call", "555-0199", "12", "Road", ","]
 # Sentences in natural language, with what they hold in braces.
 SENTENCES = [
     "Please contact Dr. {name Ilse Vornholt} or Mrs {name Paquette} at {phone (415) 555-0199} before noon.",
@@ -131,6 +133,25 @@ def test_a_text_is_tagged_alike_in_any_company(tagger):
     assert tagger.tag(texts) == [tagger.tag([text])[0] for text in texts] == [[], [], [], [("name", 5, 10)], [], []]
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map(" ".join), st.integers(1, 60))
+def test_a_text_is_tagged_alike_in_pieces_of_any_length(tagger, text, piece_length):
+    assert tagger.tag(["", text, "Mr Askew"], piece_length) == tagger.tag(["", text, "Mr Askew"])
+
+
+def test_ten_times_the_text_is_tagged_in_less_than_twice_the_memory(tagger):
+    def peak_bytes(n_lines: int) -> int:
+        text = "the parcel for Mr Askew has come\n" * n_lines
+        tracemalloc.start()
+        try:
+            assert len(tagger.tag([text], piece_length=100_000)[0]) == n_lines
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(30_000) < 2 * peak_bytes(3_000)
+
+
 def test_a_tagger_works_where_the_package_is_not_installed(tagger):
     task = "import pickle, sys; print(*pickle.load(sys.stdin.buffer).tag(['Mr Askew'])[0][0])"
     assert subprocess.check_output([sys.executable, "-I", "-c", task], input=cloudpickle.dumps(tagger)) == b"name 3 8\n"
