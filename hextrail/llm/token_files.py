@@ -57,9 +57,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     columns are ignored. No rows give a readable folder without documents.
     """
     spark = documents.sparkSession
-    order = [F.col("doc_id"), F.xxhash64("bytes")]
-    texts = documents.select(doc_id(), text_bytes().alias("bytes"))
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The last key lets the repeats of a row spread over tasks, and does not depend on the order of a retried input.
+    order = [F.col("doc_id"), F.xxhash64("bytes"), F.col("origin")]
+    texts = documents.select(doc_id(), text_bytes().alias("bytes"), F.spark_partition_id().alias("origin"))
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).drop("origin")
     encode = partial(_segments, encoder=shared_encoder(spark, tokenizer_path), end_id=end_id)
     segments = ordered.withColumn("part", F.spark_partition_id()).mapInArrow(encode, from_arrow_schema(_SEGMENT))
     segments.write.options(**_WRITER_OPTIONS).parquet(f"{path}/segments")

@@ -93,6 +93,16 @@ def test_odd_rows_come_back_as_one_gapless_array(spark, tmp_path, rows):
     assert some == [row for row in found if row.doc_id in range(2, 8)]
 
 
+def test_the_repeats_of_one_row_are_written_by_many_tasks(spark, tmp_path):
+    repeats = spark.range(4000, numPartitions=8).selectExpr("7 AS doc_id", "'the same again' AS text")
+    with many_small_tasks(spark):
+        write_token_files(repeats, str(tmp_path), tokenizer_file(WORD_BPE), end_id=1)
+    length = len(plain_ids(WORD_BPE, "the same again", 1)) // 4
+    starts = sorted(row.start for row in read_token_files(spark, str(tmp_path)).collect())
+    assert starts == list(range(0, 4000 * length, length))
+    assert len({*json.loads((tmp_path / "index.json").read_text())["part_starts"]}) >= 4
+
+
 def test_unfinished_files_are_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="finished token files"):
         read_token_files(spark, str(tmp_path))
