@@ -1,10 +1,13 @@
 """What keeps training and scoring cheap on a large corpus, and that it changes no result."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
 from hextrail.models.neural import gradients, training
+from hextrail.models.neural.batches import cross_entropy, log_softmax
 from hextrail.models.neural.network import WindowNetwork, initial_weights
 from hextrail.models.neural.training import Recipe, train
 from hextrail.operators.vocabulary import Vocabulary
@@ -44,3 +47,16 @@ def test_a_long_epoch_starts_one_task_per_core_and_step(spark):
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
         assert training._tasks_per_step(spark, n_lots=5000, epoch_steps=300) == spark.sparkContext.defaultParallelism
         assert training._tasks_per_step(spark, n_lots=0, epoch_steps=8) == 1
+
+
+def test_the_cross_entropy_holds_its_logits_only_once():
+    draws = np.random.default_rng(0)
+    states, rows, labels = draws.normal(size=(500, 4)), draws.normal(size=(2000, 5)), draws.integers(2000, size=500)
+    tracemalloc.start()
+    try:
+        loss, _ = cross_entropy(states, rows, labels, np.zeros_like(rows))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert loss == pytest.approx(-log_softmax(states, rows)[np.arange(500), labels].sum())
+    assert peak < 1.2 * 8 * len(states) * len(rows)
