@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from hextrail.models.neural import gradients, training
 from hextrail.models.neural.batches import cross_entropy, log_softmax
 from hextrail.models.neural.network import WindowNetwork, initial_weights
+from hextrail.models.neural.search import CellGroups, Shortlist
 from hextrail.models.neural.training import Recipe, train
+from hextrail.models.neural.weights import Weights
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.session import temporary_settings
 
@@ -60,3 +62,16 @@ def test_the_cross_entropy_holds_its_logits_only_once():
         tracemalloc.stop()
     assert loss == pytest.approx(-log_softmax(states, rows)[np.arange(500), labels].sum())
     assert peak < 1.2 * 8 * len(states) * len(rows)
+
+
+def test_the_search_never_sorts_a_whole_group(monkeypatch):
+    draws, best, widths = np.random.default_rng(0), Shortlist.best, set()
+    states, groups, cells = draws.normal(size=(50, 4)), draws.normal(size=(10, 5)), draws.normal(size=(10, 40, 5))
+    in_groups = np.stack([log_softmax(states, rows) for rows in cells], axis=1)
+    log_probs = (log_softmax(states, groups)[:, :, None] + in_groups).reshape(50, 400)
+
+    monkeypatch.setattr(Shortlist, "best", lambda self, k: widths.add(self.ids.shape[1]) or best(self, k))
+    filed = CellGroups(Weights(np.arange(400), np.arange(400) // 40, cells.reshape(400, 5)))
+    found, _ = filed.best_first(states, groups, 3)
+    assert np.array_equal(found.ids, np.argsort(-log_probs)[:, :3])
+    assert widths == {6}
