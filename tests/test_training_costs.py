@@ -3,11 +3,13 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
 from hextrail.models.neural import gradients, training
 from hextrail.models.neural.batches import cross_entropy, log_softmax
+from hextrail.models.neural.lots import pack_lot, unpack_lot
 from hextrail.models.neural.network import WindowNetwork, initial_weights
 from hextrail.models.neural.search import CellGroups, Shortlist
 from hextrail.models.neural.training import Recipe, train
@@ -75,3 +77,12 @@ def test_the_search_never_sorts_a_whole_group(monkeypatch):
     found, _ = filed.best_first(states, groups, 3)
     assert np.array_equal(found.ids, np.argsort(-log_probs)[:, :3])
     assert widths == {6}
+
+
+def test_a_packed_lot_gives_its_examples_back_in_order():
+    examples = {"rank": [8, 3], "input_ids": [[4, 6, 6], [7, 4]], "labels": [[9, -100, -100], [-100, 5]]}
+    (lot,) = pack_lot(pa.table({"step": [1, 1], "lot": [2, 2], **examples})).to_batches()
+    batch, labels = unpack_lot(lot)
+    assert [values.tolist() for values in (*batch, labels)] == [[7, 4, 4, 6, 6], [0, 2, 5], [1, 2], [5, 9]]
+    open_columns = {"step": 1, "lot": 2, "distinct_ids": [4, 6, 7], "distinct_labels": [5, 9]}
+    assert lot.select(list(open_columns)).to_pylist() == [open_columns]
