@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 
 from hextrail.models.neural import gradients, training
-from hextrail.models.neural.batches import cross_entropy, log_softmax
+from hextrail.models.neural.attention import AttentionNetwork
+from hextrail.models.neural.batches import Batch, cross_entropy, log_softmax
 from hextrail.models.neural.lots import pack_lot, unpack_lot
 from hextrail.models.neural.network import WindowNetwork, initial_weights
 from hextrail.models.neural.search import CellGroups, Shortlist
 from hextrail.models.neural.training import Recipe, train
-from hextrail.models.neural.weights import Weights
+from hextrail.models.neural.weights import SHARED, Weights
 from hextrail.operators.vocabulary import Vocabulary
 from hextrail.session import temporary_settings
 
@@ -86,3 +87,19 @@ def test_a_packed_lot_gives_its_examples_back_in_order():
     assert [values.tolist() for values in (*batch, labels)] == [[7, 4, 4, 6, 6], [0, 2, 5], [1, 2], [5, 9]]
     open_columns = {"step": 1, "lot": 2, "distinct_ids": [4, 6, 7], "distinct_labels": [5, 9]}
     assert lot.select(list(open_columns)).to_pylist() == [open_columns]
+
+
+def test_the_held_out_loss_is_measured_without_a_gradient(train_one_step, monkeypatch):
+    summed, sent = gradients._summed, []
+    monkeypatch.setattr(gradients, "_summed", lambda rows, width: sent.append(rows.count()) or summed(rows, width))
+    assert train_one_step(measured=True).eval_loss > 0
+    assert sent == [2 * NETWORK.n_rows, 2]
+
+
+@pytest.mark.parametrize("network", [NETWORK, AttentionNetwork(14, width=4, n_positions=6)])
+def test_the_loss_alone_is_that_of_the_gradient(network):
+    group_nos = np.concatenate([np.full(network.n_rows - 9, SHARED), np.arange(9) % 3])
+    values = np.random.default_rng(0).normal(0, 0.3, (network.n_rows, 5))
+    weights = Weights(np.arange(14 - network.n_rows, 14), group_nos, values)
+    batch, labels = Batch(np.array([5, 4, 6, 4, 9, 4]), np.array([0, 4, 6]), np.array([1, 3, 5])), np.array([6, 13, 9])
+    assert network.loss(weights, batch, labels) == network.gradient(weights, batch, labels)[0]
