@@ -11,6 +11,7 @@ from hextrail.operators.corpus import token_positions, with_tokens
 from hextrail.operators.joins import Lookup, for_each, salted_join
 from hextrail.operators.ranking import first_per_group
 from hextrail.operators.vocabulary import Vocabulary
+from hextrail.operators.votes import VoteCounter
 from hextrail.scratch import checkpoint, stored
 
 _PATTERN = ["from_cell", "span_len", "to_cell"]
@@ -42,8 +43,7 @@ def vote_on_places(spans: DataFrame, sequences: DataFrame, vocabulary: Vocabular
     spans = checkpoint(spans)
     places = spans.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("span_len") - 1)))
     key = [*_PATTERN, "place"]
-    fillings = _count_fillings(spans, sequences)
-    votes = fillings.select(*_PATTERN, each_element(F.split("filling", " "), "cell", "place"), "n")
+    votes = _count_votes(spans, sequences, vocabulary)
     nearness = (F.col("place") + 0.5) / F.col("span_len")
     stand_ins = F.stack(
         F.lit(3), "from_cell", (1 - nearness) / 2, "to_cell", nearness / 2, "first_cell", F.lit(0.0)
@@ -86,6 +86,15 @@ def backtest_spans(sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def _count_votes(spans: DataFrame, sequences: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Rows whose ``n`` add up to the matches per pattern of the spans, ``place`` and known ``cell``."""
+    counter = VoteCounter(spans.select(*_PATTERN).distinct(), vocabulary)
+    if counter.fits_broadcast():
+        return counter.count(sequences)
+    fillings = _count_fillings(spans, sequences)
+    return fillings.select(*_PATTERN, each_element(F.split("filling", " "), "cell", "place"), "n")
+
+
 def _count_fillings(spans: DataFrame, sequences: DataFrame) -> DataFrame:
     """``n`` matches per pattern of the spans and ``filling``.
 
