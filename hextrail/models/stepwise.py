@@ -7,10 +7,12 @@ wander into another tile needs another round, however many masks it has.
 """
 
 import heapq
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -26,6 +28,8 @@ _REACH = max(NEIGHBOUR_OFFSETS.values())
 _LEVEL_OFFSETS = [[NEIGHBOUR_OFFSETS[name] for name in level] for level in LEVELS]
 _TILE_BITS = 6
 _CLUSTERS_PER_TASK = 20_000
+_ROWS_AT_ONCE = 1024
+_LOOKUPS_KEPT = 1 << 14
 
 # A fill sorts by how unsure it is. ``more_tiles`` is empty once a cluster's fills are final.
 _FILL = pa.struct({"backoff_level": pa.int32(), "rarity": pa.int64(), "mask_pos": pa.int32(), "token_id": pa.int64()})
@@ -34,6 +38,9 @@ _ATTEMPT = pa.schema(
 )
 _CLUSTER = ["request_id", "cluster"]
 
+# From ``level:context`` to its guess's count, id and tile, if that context was seen.
+_LookUp = Callable[[bytes], tuple[int, ...] | None]
+
 
 def fill_stepwise(
     model: ContextModel, vocabulary: Vocabulary, requests: DataFrame, tile_bits: int = _TILE_BITS
@@ -47,7 +54,9 @@ def fill_stepwise(
     # A context is filed under its highest id, which is a cell if it has any. Special tokens share one tile.
     highest_id = F.array_max(F.transform(F.split("context", " "), lambda text: text.try_cast("bigint")))
     guesses = with_tile(model.best_guesses(), F.col("token_id"), ["context"]).withColumnRenamed("tile", "guess_tile")
-    guesses = checkpoint(with_tile(guesses, F.coalesce(highest_id, F.lit(MASK_ID)), ["context"]))
+    guesses = with_tile(guesses, F.coalesce(highest_id, F.lit(MASK_ID)), ["context"])
+    key = F.concat_ws(":", F.col("backoff_level").cast("string"), "context").cast("binary")
+    guesses = checkpoint(guesses.select("tile", key.alias("key"), "n", "token_id", "guess_tile"))
 
     along = Window.partitionBy("request_id").orderBy("mask_pos")
     opens = F.col("mask_pos") - F.lag("mask_pos").over(along) > _REACH
@@ -79,32 +88,50 @@ def fill_stepwise(
 
 def _fill_clusters(clusters: pa.Table, guesses: pa.Table) -> pa.Table:
     """Fill each cluster. If a fill lies in a tile that is not at hand, only the missing tiles are returned."""
-    keys = zip(guesses["backoff_level"].to_numpy().tolist(), guesses["context"].to_numpy().tolist(), strict=True)
-    counts, ids, tiles = (guesses[name].to_numpy().tolist() for name in ("n", "token_id", "guess_tile"))
-    by_context = dict(zip(keys, zip(counts, ids, strict=True), strict=True))
-    tile_of = dict(zip(ids, tiles, strict=True))
-    attempts = []
-    for cluster in clusters.to_pylist():
-        fills = list(_surest_first(cluster["masks"], by_context))
-        missing = {tile_of[token_id] for *_, token_id in fills[:-1]}.difference(cluster["tiles"])
-        attempts.append(cluster | {"fills": [] if missing else fills, "more_tiles": sorted(missing)})
-    return pa.Table.from_pylist(attempts, _ATTEMPT)
+    look_up = _guess_finder(guesses)
+
+    def attempt(cluster: dict) -> dict:
+        fills = list(_surest_first(cluster["masks"], look_up))
+        missing = {tile for *_, tile in fills[:-1]}.difference(cluster["tiles"])
+        return cluster | {"fills": [] if missing else [fill[:-1] for fill in fills], "more_tiles": sorted(missing)}
+
+    attempts = (list(map(attempt, some.to_pylist())) for some in clusters.to_batches(_ROWS_AT_ONCE))
+    return pa.Table.from_batches([pa.RecordBatch.from_pylist(some, _ATTEMPT) for some in attempts], _ATTEMPT)
+
+
+def _guess_finder(guesses: pa.Table) -> _LookUp:
+    """Search the guesses by a sorted array of their keys. As Python objects they would take many times the memory."""
+    width = pc.max(pc.binary_length(guesses["key"])).as_py() or 1
+    keys = np.empty(len(guesses), f"S{width}")
+    for start in range(0, len(keys), _ROWS_AT_ONCE):
+        keys[start : start + _ROWS_AT_ONCE] = guesses["key"].slice(start, _ROWS_AT_ONCE).to_numpy()
+    order, columns = np.argsort(keys, kind="stable"), guesses.select(["n", "token_id", "guess_tile"]).columns
+
+    @lru_cache(_LOOKUPS_KEPT)
+    def look_up(key: bytes) -> tuple[int, ...] | None:
+        place = keys.searchsorted(key, sorter=order) if len(key) <= width else len(keys)
+        if place == len(keys) or keys[row := order[place]] != key:
+            return None
+        return tuple(column[row].as_py() for column in columns)
+
+    return look_up
 
 
-def _surest_first(masks: list[dict[str, int]], by_context: dict) -> Iterator[tuple[int, int, int, int]]:
-    """One cluster's fills in order, each as level, negated count, position and id."""
+def _surest_first(masks: list[dict[str, int]], look_up: _LookUp) -> Iterator[tuple[int, ...]]:
+    """One cluster's fills in order, each as level, negated count, position, id and the id's tile."""
     ids = {mask["mask_pos"] + offset: mask[name] for mask in masks for name, offset in NEIGHBOUR_OFFSETS.items()}
 
-    def guess(pos: int) -> tuple[int, int, int, int] | None:
+    def guess(pos: int) -> tuple[int, ...] | None:
         for level, offsets in enumerate(_LEVEL_OFFSETS):
-            if found := by_context.get((level, " ".join([str(ids[pos + offset]) for offset in offsets]))):
-                return level, -found[0], pos, found[1]
+            context = " ".join([str(ids[pos + offset]) for offset in offsets])
+            if found := look_up(f"{level}:{context}".encode()):
+                return level, -found[0], pos, *found[1:]
         return None
 
     current = {mask["mask_pos"]: best for mask in masks if (best := guess(mask["mask_pos"]))}
     queue = sorted(current.values())
     while queue:
-        _, _, pos, token_id = surest = heapq.heappop(queue)
+        _, _, pos, token_id, _ = surest = heapq.heappop(queue)
         if current.get(pos) != surest:
             continue
         yield current.pop(pos)

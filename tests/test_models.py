@@ -2,9 +2,11 @@
 
 import json
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,23 @@ def test_a_long_run_of_masks_costs_a_round_per_tile_not_per_mask(spark, monkeypa
     assert 1 < len(rounds) <= 3, "the road crosses three tiles"
 
 
+def test_a_task_finds_guesses_without_a_python_object_for_each():
+    n, ids = 200_000, np.arange(200_000)
+    keys = [f"0:{far_left} 6 7 8".encode() for far_left in range(n)]
+    guesses = pa.table({"key": keys, "n": ids + 1, "token_id": ids + 5, "guess_tile": ids * 0})
+    mask = {"mask_pos": 2, "left_id": 6, "right_id": 7, "far_right_id": 8}
+    asked = [{"request_id": far, "masks": [mask | {"far_left_id": far}]} for far in (70, n, 10**12)]
+    clusters = pa.Table.from_pylist([request | {"cluster": 0, "tiles": [0]} for request in asked])
+    tracemalloc.start()
+    try:
+        filled = stepwise._fill_clusters(clusters, guesses)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert filled["fills"].to_pylist() == [[{"backoff_level": 0, "rarity": -71, "mask_pos": 2, "token_id": 75}], [], []]
+    assert peak < 40 * n
+
+
 def test_votes_from_history_fill_spans_better_than_copying_their_ends(spark, large_tables):
     rows = models.evaluate_span_filling(spark, large_tables).collect()
     known, gains = brute_force.known_cells(large_tables), {2: [], 4: [], 8: [], 16: []}
