Back off only unsettled positions in cross_validate_context_model

Symptom: Cross-validating 15 MB of sequences shuffled 983 MB, spilled 98 MB and broadcast a 128 MB table.
Evidence: All counted positions were looked up at all five context levels; the stages that join and regroup their candidates moved 16.4 million rows and wrote 170 MB and 297 MB.
Fix: Rank every id within its widest context in one shuffle, without a join, and look up in the narrower contexts only the positions whose rank is still open. Results are unchanged.
Effect: at 1 GB of input CPU 1061 -> 499 s, shuffle 3.52 -> 0.82 GB, spill 0.02 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 386 -> 198 MB; at 6 GB of input CPU 2435 -> 1398 s, shuffle 9.65 -> 2.48 GB, spill 0.27 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 403 -> 445 MB; with hot keys, at 1 GB of input CPU 1091 -> 582 s, shuffle 3.52 -> 0.82 GB, spill 0.01 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 386 -> 198 MB.

@@ -5,7 +5,7 @@ Each study reads the corpus once for all of its folds or settings. None refits i
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hextrail.functions.arrays import each_element, neighbour
@@ -31,23 +31,25 @@ def _positions_where(condition: Column) -> Column:
 def cross_validate(examples: DataFrame, n_folds: int = 5) -> DataFrame:
     """Per fold of ``seq_id``: how a context model of the other folds ranks each of its positions.
 
-    A fold's training counts are the counts of all folds less its own.
+    A fold's training counts are the counts of all folds less its own. The widest context settles most
+    positions, and only the others are looked up in the narrower ones.
     """
     fold_no = F.pmod("seq_id", F.lit(n_folds)).cast("int").alias("fold_no")
-    counted = checkpoint(count_neighbourhoods(examples, fold_no))
+    counted = checkpoint(_ranked_in_widest_context(count_neighbourhoods(examples, fold_no), n_folds))
+    narrower, rank = LEVELS[1:], F.col("rank")
     outside_fold = [_positions_where(F.col("fold_no") != fold) for fold in range(n_folds)]
     counts = (
-        with_each_context(counted.where(is_cell_id("token_id")), LEVELS)
+        with_each_context(counted.where(is_cell_id("token_id")), narrower)
         .groupBy(*CONTEXT_KEY, "token_id")
         .agg(F.array(*outside_fold).alias("by_fold"))
         .select(*CONTEXT_KEY, "token_id", each_element("by_fold", "n", "fold_no"))
         .where(F.col("n") > 0)
     )
-    top_five = F.slice(F.array_distinct("candidates.token_id"), 1, 5)
-    rank = F.col("rank")
+    top_five = F.slice(F.array_distinct(F.concat("ids_ahead", "candidates.token_id")), 1, 5)
+    backed_off = with_candidates(counted.where(rank.isNull()), counts, narrower, 5, by=["fold_no"])
     return (
-        with_candidates(counted, counts, LEVELS, 5, by=["fold_no"])
-        .withColumn("rank", F.array_position(top_five, F.col("token_id")))
+        backed_off.select("fold_no", "n", F.array_position(top_five, F.col("token_id")).alias("rank"))
+        .unionByName(counted.where(rank.isNotNull()).select("fold_no", "n", "rank"))
         .groupBy("fold_no")
         .agg(
             F.sum("n").alias("n_scored"),
@@ -58,6 +60,42 @@ def cross_validate(examples: DataFrame, n_folds: int = 5) -> DataFrame:
     )
 
 
+def _ranked_in_widest_context(counted: DataFrame, n_folds: int) -> DataFrame:
+    """``n`` positions per fold, id, nearest neighbours and ``rank`` at level 0, which is 0 beyond the top five.
+
+    Where a narrower context may still bring the id into the top five, ``rank`` is null, and ``ids_ahead`` has
+    the candidates of level 0. Positions and counts are the same rows here, so one shuffle by context serves
+    both. However busy a context is, it has only a row per id and fold.
+    """
+    fold_no, is_cell, is_seen = F.col("fold_no"), is_cell_id("token_id"), F.col("n_outside") > 0
+    # Sequences without an id form a null fold, which neither learns from the others nor teaches them.
+    folds = [
+        F.struct(
+            F.lit(fold).cast("int").alias("fold_no"),
+            _positions_where(fold_no.eqNullSafe(fold)).alias("n"),
+            _positions_where(is_cell & (fold_no != fold)).alias("n_outside"),
+        )
+        for fold in [*range(n_folds), None]
+    ]
+    context = Window.partitionBy(*LEVELS[0], "fold_no")
+    is_listed = is_seen & (F.col("place") <= 5)
+    is_open = is_cell & ~is_seen & (F.size("listed_ids") < 5)
+    return (
+        counted.repartition(*LEVELS[0])
+        .groupBy(*LEVELS[0], "token_id")
+        .agg(F.array(*folds).alias("folds"))
+        .select(*LEVELS[0], "token_id", F.inline_outer("folds"))
+        .where(is_seen | (F.col("n") > 0))
+        .withColumn("place", F.row_number().over(context.orderBy(F.desc("n_outside"), "token_id")))
+        .withColumn("listed_ids", F.collect_list(F.when(is_listed, F.col("token_id"))).over(context))
+        .where(F.col("n") > 0)
+        .withColumn("rank", F.when(is_listed, F.col("place")).when(is_open, None).otherwise(0))
+        .withColumn("ids_ahead", F.when(is_open, F.sort_array("listed_ids")))
+        .groupBy("fold_no", *LEVELS[1], "token_id", "rank", "ids_ahead")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
 def tune(
     examples: DataFrame, first_levels: Sequence[int] = (0, 1, 2), min_totals: Sequence[int] = (1, 3, 10)
 ) -> tuple[DataFrame, ContextModel]:
