@@ -27,7 +27,7 @@ from hextrail.operators.sampling import EVAL, TRAIN, assign_splits, with_copy_ke
 from hextrail.operators.trip_reports import length_summary, trip_counts
 from hextrail.operators.trips import parse_trips, row_digest, with_sequence
 from hextrail.operators.vocabulary import Vocabulary
-from hextrail.scratch import stored
+from hextrail.scratch import checkpoint, stored
 from hextrail.sources.csv_files import read_plain_csv, read_sequences_csv, read_trips_csv, write_csv
 from hextrail.sources.files import Editions
 from hextrail.sources.splits import read_splits, write_splits
@@ -47,7 +47,9 @@ def preprocess(workspace: Workspace, settings: Settings) -> dict[str, Any]:
     with Editions(workspace.spark, workspace.sequence_folder).new() as path:
         write_csv(sequences.select("trip_id", "trajectory_sequence"), path)
 
-    vocabulary = Vocabulary.build(count_tokens(read_preprocessed(workspace)).withColumnRenamed("token", "cell"))
+    # Numbering reads the cells twice, to choose its ranges and to sort. They are merged from all tasks only once.
+    cells = checkpoint(count_tokens(read_preprocessed(workspace)).select(F.col("token").alias("cell")))
+    vocabulary = Vocabulary.build(cells)
     write_vocab_json(vocabulary, workspace.vocabulary)
     return {**figures.get, "n_cells": vocabulary.size - len(SPECIAL_TOKENS), "vocab_size": vocabulary.size}
 

@@ -22,7 +22,7 @@ from hextrail.plans.trips_sql import CELL_COUNTS, CELLS_TO_SEQUENCE, CORPUS_STAT
 from hextrail.sources.csv_files import read_sequences_csv
 from hextrail.sources.splits import read_splits
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, sql_rows
 
 
 def _run_ids(workspace: Workspace) -> list[str | None]:
@@ -38,6 +38,28 @@ def test_preprocessing_reports_saves_a_vocabulary_and_can_be_repeated(spark, awk
     assert_matches_sql(stages.preprocess_trips(spark, awkward_tables, str(tmp_path)), awkward_tables, CELLS_TO_SEQUENCE)
 
 
+@pytest.mark.parametrize(
+    ("lines", "sequences"),
+    [
+        # Made-up trips: a repeated one, one without an id, and an empty, a null and a corrupted polyline.
+        (['1,"[[0,0]]"'] * 2 + [',"[[0,0]]"', "2,[]", "3,", '4,"[[0,"'], [(1, "9_0_0")] * 2 + [(None, "9_0_0")]),
+        ([], []),
+    ],
+)
+def test_cells_are_gathered_once_before_they_are_numbered(spark, tmp_path, monkeypatch, lines, sequences):
+    build, plans = stage_functions.Vocabulary.build, []
+    monkeypatch.setattr(
+        stage_functions.Vocabulary, "build", lambda cells: plans.append(physical_plan(cells)) or build(cells)
+    )
+    (tmp_path / "trips.csv").write_text("\n".join(["TRIP_ID,POLYLINE", *lines]))
+    workspace = Workspace(spark, str(tmp_path / "work"), str(tmp_path / "trips.csv"))
+    assert run("preprocessing", workspace)["n_trips"] == len(lines)
+    assert_same_rows(stage_functions.read_preprocessed(workspace), sequences)
+    tokens = [*SPECIAL_TOKENS, *{cell for _, cell in sequences}]
+    assert json.loads((tmp_path / "work/vocab.json").read_text()) == {token: n for n, token in enumerate(tokens)}
+    assert not {"Exchange", "FileScan"} & set(plans[0].split())
+
+
 def test_training_sees_only_the_beginnings_of_the_train_split(spark, large_tables, tmp_path):
     rows = stages.pretrain_model(spark, large_tables, str(tmp_path)).collect()
     ids = {key: sequence[:128] for key, sequence in brute_force.encoded(large_tables).items()}
